@@ -1,0 +1,256 @@
+"""Command line for the jobs that a scheduler calls. Exit code 1 means that the data was refused."""
+
+import argparse
+import json
+import logging
+import sys
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from datetime import date
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.operators.quality import Gate, QualityReport
+from tallyhouse.plans import loads, runs, transforms
+from tallyhouse.plans.catch_up import PASSED, CatchUp
+from tallyhouse.plans.legacy import ConstrainedEvents, ConstraintViolation, upsert_balances
+from tallyhouse.plans.monitoring import gate_day
+from tallyhouse.plans.warehouse import DailyMart, Warehouse
+from tallyhouse.schema import CHANGE_SCHEMA, MAX_AMOUNT, MAX_ERROR_RATE, MESSAGE_SCHEMA, RAW_SCHEMA
+from tallyhouse.session import build_session
+from tallyhouse.sources.exports import MalformedExport, write_export
+from tallyhouse.sources.scratch import scratch_scope
+from tallyhouse.sources.uploads import read_uploads, watch_uploads
+from tallyhouse.streaming import alerts, ingest, ledger, metrics, redeliveries
+
+Arguments = argparse.Namespace
+
+# Streaming jobs by name, each with the layout of the Parquet files that it reads.
+STREAMS = {
+    "messages": (ingest.MessageIngest, MESSAGE_SCHEMA),
+    "staging": (ledger.LiveStaging, RAW_SCHEMA),
+    "balances": (ledger.LiveBalances, RAW_SCHEMA),
+    "change-adjustments": (ledger.ChangeAdjustments, CHANGE_SCHEMA),
+    "redeliveries": (redeliveries.RedeliveryFilter, RAW_SCHEMA),
+    "hourly-flows": (metrics.HourlyFlows, RAW_SCHEMA),
+    "quality": (metrics.QualityMetrics, RAW_SCHEMA),
+    "overdrafts": (alerts.OverdraftAlerts, RAW_SCHEMA),
+    "payout-velocity": (alerts.PayoutVelocity, RAW_SCHEMA),
+    "refund-bursts": (alerts.RefundBursts, RAW_SCHEMA),
+}
+UPLOAD_STREAM = "uploads"
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    spark = spark or build_session(f"tallyhouse {args.command}")
+    try:
+        with scratch_scope(spark):
+            return 0 if args.handler(spark, args) else 1
+    except (MalformedExport, ConstraintViolation) as refusal:
+        print(f"refused: {refusal}", file=sys.stderr)
+        return 1
+
+
+def run_day(spark: SparkSession, args: Arguments) -> bool:
+    """Reload a day from CSV, gate it, rebuild the mart and test it."""
+    outcomes = runs.run_day(
+        _warehouse(spark, args), args.csv, args.day, _gate(args), multiline=args.multiline
+    )
+    return _print_outcomes(outcomes)
+
+
+def rebuild(spark: SparkSession, args: Arguments) -> bool:
+    """Load a whole export, build the mart and test it, or do only some of that."""
+    outcomes = runs.rebuild(_warehouse(spark, args), args.csv, args.only, multiline=args.multiline)
+    return _print_outcomes(outcomes)
+
+
+def load_day(spark: SparkSession, args: Arguments) -> bool:
+    """Replace one day of the raw table."""
+    rows = loads.load_day(_warehouse(spark, args), args.csv, args.day, args.multiline)
+    print(f"loaded {rows} rows for {args.day}")
+    return True
+
+
+def load_all(spark: SparkSession, args: Arguments) -> bool:
+    """Replace the whole raw table."""
+    print(f"loaded {loads.load_all(_warehouse(spark, args), args.csv, args.multiline)} rows")
+    return True
+
+
+def backfill(spark: SparkSession, args: Arguments) -> bool:
+    """Reload those days of a range that pass the gate."""
+    days = loads.backfill(
+        _warehouse(spark, args), args.csv, args.first, args.last, _gate(args), args.multiline
+    )
+    _print_rows(days.orderBy("ds"))
+    return days.where("NOT published").isEmpty()
+
+
+def catch_up(spark: SparkSession, args: Arguments) -> bool:
+    """Serve a Parquet table of requests to reload and gate single days."""
+    queue = CatchUp(_warehouse(spark, args), args.exports, _gate(args), args.multiline)
+    requests = spark.read.parquet(args.requests)
+    queue.serve(requests)
+    served = queue.log.read().join(requests, "request_id", "left_semi")
+    _print_rows(served.orderBy("requested_at", "request_id"))
+    return served.where(served.status != PASSED).isEmpty()
+
+
+def salvage(spark: SparkSession, args: Arguments) -> bool:
+    """Rescue the readable lines of a damaged export and quarantine the others."""
+    job = loads.Salvage(_warehouse(spark, args), args.name)
+    job.load_files(args.csv)
+    _print_rows(job.outcome().groupBy("status").count().orderBy("status"))
+    return True
+
+
+def refresh(spark: SparkSession, args: Arguments) -> bool:
+    """Recompute the mart from a reloaded day on."""
+    transforms.refresh_mart_from(_warehouse(spark, args), args.day)
+    return True
+
+
+def close_months(spark: SparkSession, args: Arguments) -> bool:
+    """Store the opening balances that follow each month of a range."""
+    warehouse = _warehouse(spark, args)
+    transforms.close_months(warehouse, warehouse.raw.read(), args.first, args.last)
+    return True
+
+
+def gate(spark: SparkSession, args: Arguments) -> bool:
+    """Check one loaded day of the raw table."""
+    return _print_reports([gate_day(_warehouse(spark, args), args.day, _gate(args))], args.json)
+
+
+def check(spark: SparkSession, args: Arguments) -> bool:
+    """Check an untrusted CSV file, or each entry of a folder."""
+    rows = read_uploads(spark, args.csv, args.multiline)
+    reports = _gate(args).reports(rows, by=["file_name"])
+    return _print_reports([_gate(args).report(rows)] if rows.isEmpty() else reports, args.json)
+
+
+def export(spark: SparkSession, args: Arguments) -> bool:
+    """Write the raw table as time-ordered CSV files."""
+    write_export(_warehouse(spark, args).raw.read(), args.out)
+    return True
+
+
+def legacy_load(spark: SparkSession, args: Arguments) -> bool:
+    """Append an export to the constrained event table, all or nothing."""
+    print(f"loaded {_legacy_events(spark, args).bulk_load(args.csv, args.multiline)} rows")
+    return True
+
+
+def legacy_upsert(spark: SparkSession, args: Arguments) -> bool:
+    """Upsert the balances of the constrained event table into its own mart."""
+    mart = DailyMart(spark, _warehouse(spark, args).path("legacy/seller_balance_daily"))
+    upsert_balances(mart, _legacy_events(spark, args).read())
+    return True
+
+
+def stream(spark: SparkSession, args: Arguments) -> bool:
+    """Run a streaming job on the files that arrive in a folder."""
+    if args.job == UPLOAD_STREAM:
+        job, source = ingest.UploadAdmission, watch_uploads(spark, args.inbox)
+    else:
+        job, schema = STREAMS[args.job]
+        reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", args.batch_bytes)
+        source = reader.parquet(args.inbox)
+    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
+    job(spark, args.state).start(source, **trigger).awaitTermination()
+    return True
+
+
+_DAY = {"type": date.fromisoformat, "required": True, "metavar": "YYYY-MM-DD"}
+_OPTIONS = {
+    "warehouse": {"required": True, "help": "root folder of the warehouse"},
+    "prefix": {"default": "", "help": "prefix of the raw, staging and dwh namespaces"},
+    "csv": {"required": True, "help": "a CSV file or a folder of them"},
+    "multiline": {"action": "store_true", "help": "allow line breaks inside quoted cells"},
+    "day": _DAY,
+    "first": _DAY,
+    "last": _DAY,
+    "max-amount": {"type": Decimal, "default": MAX_AMOUNT},
+    "max-error-rate": {"type": Decimal, "default": MAX_ERROR_RATE},
+    "json": {"action": "store_true", "help": "print reports as JSON lines"},
+    "requests": {"required": True, "help": "Parquet table of run requests"},
+    "exports": {"required": True, "help": "folder with one entry per export"},
+    "name": {"required": True, "help": "name of this salvage; using it again replaces its tables"},
+    "out": {"required": True, "help": "folder to write"},
+    "inbox": {"required": True, "help": "folder to watch"},
+    "state": {"required": True, "help": "folder for the job's checkpoint and tables"},
+    "every": {"help": "keep running at this interval, e.g. '1 minute'; default: catch up and stop"},
+    "batch-bytes": {"type": int, "default": 64 * 2**30, "help": "most Parquet input per batch"},
+}
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def add(handler: Callable, *options: str) -> argparse.ArgumentParser:
+        name, purpose = handler.__name__.replace("_", "-"), handler.__doc__
+        command = commands.add_parser(name, help=purpose, description=purpose)
+        for option in options:
+            command.add_argument(f"--{option}", **_OPTIONS[option])
+        command.set_defaults(handler=handler)
+        return command
+
+    store, csv = ("warehouse", "prefix"), ("csv", "multiline")
+    limits = ("max-amount", "max-error-rate")
+    add(run_day, *store, *csv, "day", *limits)
+    whole = add(rebuild, *store, "multiline")
+    whole.add_argument("--csv", help="the export; needed for the load task")
+    whole.add_argument("--only", nargs="+", choices=runs.REBUILD_TASKS, default=runs.REBUILD_TASKS)
+    add(load_day, *store, *csv, "day")
+    add(load_all, *store, *csv)
+    add(backfill, *store, *csv, "first", "last", *limits)
+    add(catch_up, *store, "requests", "exports", "multiline", *limits)
+    add(salvage, *store, "csv", "name")
+    add(refresh, *store, "day")
+    add(close_months, *store, "first", "last")
+    add(gate, *store, "day", *limits, "json")
+    add(check, *csv, *limits, "json")
+    add(export, *store, "out")
+    add(legacy_load, *store, *csv)
+    add(legacy_upsert, *store)
+    watching = add(stream, "inbox", "state", "every", "batch-bytes")
+    watching.add_argument("job", choices=[*STREAMS, UPLOAD_STREAM])
+    return parser
+
+
+def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
+    return Warehouse(spark, args.warehouse, args.prefix)
+
+
+def _legacy_events(spark: SparkSession, args: Arguments) -> ConstrainedEvents:
+    return ConstrainedEvents(spark, _warehouse(spark, args).path("legacy/events"))
+
+
+def _gate(args: Arguments) -> Gate:
+    return Gate(args.max_amount, args.max_error_rate)
+
+
+def _print_outcomes(outcomes: Mapping[str, runs.Outcome]) -> bool:
+    for task, outcome in outcomes.items():
+        measure = "" if outcome.measure is None else f" ({outcome.measure})"
+        print(f"{task}: {outcome.status}{measure}")
+        if outcome.message:
+            print(outcome.message)
+    return all(outcome.status == runs.OK for outcome in outcomes.values())
+
+
+def _print_reports(reports: Iterable[QualityReport], as_json: bool) -> bool:
+    all_pass = True
+    for report in reports:
+        print(json.dumps(report.document()) if as_json else report.summary())
+        all_pass &= not report.blocking
+    return all_pass
+
+
+def _print_rows(rows: DataFrame) -> None:
+    for row in rows.toLocalIterator():
+        print(json.dumps(row.asDict(), default=str))

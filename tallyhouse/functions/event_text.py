@@ -16,6 +16,7 @@ TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Quotes are doubled inside quoted cells, a backslash is an ordinary character, nothing is trimmed.
 CSV_DIALECT = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -32,6 +33,9 @@ _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?=\s*+[
 _UP_TO_NEXT_NUMBER = (
     rf'\G((?:[^":]++|{_JSON_STRING}|:(?!\s*+{_JSON_NUMBER}))*+:\s*+)({_JSON_NUMBER})'
 )
+_JSON_FLAT = rf'{_JSON_STRING}|[^"{{}}\[\]]++'
+# Objects and arrays down to 16 levels. Regular expressions cannot count brackets.
+_JSON_NESTED = rf"[{{\[](?:{_JSON_FLAT}|" * 16 + "(?!)" + r")*+[}\]]" * 16
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -80,18 +84,27 @@ def csv_cells(line: Column) -> Column:
 def json_cells(payload: Column) -> Column:
     """The nine fields of a JSON object as text, null unless the payload is exactly one object.
 
-    Numbers are put in quotes first, since Spark would pass them through a double. The payload is
-    then parsed as the first of two array elements. The second holds the payload's own hash, which
-    the payload cannot forge, and is only reached if nothing trails the object.
+    Unquoted values come back as written. Numbers are put in quotes for that, since Spark would pass
+    them through a double, and objects and arrays are cut from the payload itself.
+
+    The payload is parsed as the first of two array elements. The second holds the payload's own
+    hash, which the payload cannot forge, and is only reached if nothing trails the object.
     """
     as_written = F.regexp_replace(payload, _UP_TO_NEXT_NUMBER, '$1"$2"')
     seal = F.xxhash64(payload).cast("string")
     sealed = F.concat(F.lit("["), as_written, F.lit(',{"event_id":"'), seal, F.lit('"}]'))
     parsed = F.from_json(sealed, ArrayType(EVENT_TEXT_SCHEMA), _STRICT_JSON)
 
+    def field(fields: Column, name: str) -> Column:
+        nested = rf'\A\s*+\{{(?:(?!"{name}"\s*+:)(?:{_JSON_FLAT}|{_JSON_NESTED}))*+"{name}"\s*+:\s*+'
+        source = F.regexp_extract(payload, f"{nested}({_JSON_NESTED})", 1)
+        looks_nested = fields[name].substr(1, 1).isin("{", "[")
+        return F.coalesce(F.when(looks_nested, empty_as_null(source)), fields[name]).alias(name)
+
     def first_if_sealed(objects: Column) -> Column:
-        is_sealed = (F.size(objects) == 2) & (F.get(objects, 1)["event_id"] == seal)
-        return F.when(is_sealed, F.get(objects, 0))
+        fields, last = F.get(objects, 0), F.get(objects, 1)
+        is_sealed = (F.size(objects) == 2) & fields.isNotNull() & (last["event_id"] == seal)
+        return F.when(is_sealed, F.struct(*[field(fields, name) for name in EVENT_COLUMNS]))
 
     return F.transform(F.array(parsed), first_if_sealed)[0]
 

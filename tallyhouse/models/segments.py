@@ -35,7 +35,8 @@ def fit_segments(habits: DataFrame, segments: int = 5, seed: int = 1) -> Pipelin
     stages = [
         VectorAssembler(inputCols=HABITS, outputCol="habits"),
         StandardScaler(inputCol="habits", outputCol="features", withMean=True),
-        KMeans(k=segments, seed=seed, maxIter=40, tol=0.01, predictionCol="segment"),
+        # The default block solver fails when there are fewer distinct sellers than segments.
+        KMeans(k=segments, seed=seed, maxIter=40, tol=0.01, solver="row", predictionCol="segment"),
     ]
     return Pipeline(stages=stages).fit(habits)
 

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
@@ -11,10 +11,11 @@ from tallyhouse.functions.dates import days_between, within_days
 from tallyhouse.functions.event_text import csv_cells
 from tallyhouse.functions.money import or_zero, total
 from tallyhouse.functions.predicates import any_of
+from tallyhouse.operators.ordered import row_number, scan_in_order
 from tallyhouse.operators.quality import Gate
 from tallyhouse.plans.warehouse import RAW_ORDER, RAW_TABLE_SCHEMA, Warehouse, as_raw_rows
 from tallyhouse.schema import EVENT_COLUMNS, REQUIRED_COLUMNS, layout
-from tallyhouse.sources.exports import parse_export, with_events
+from tallyhouse.sources.exports import parse_export, read_lines, with_events
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import PartitionedTable
 
@@ -87,6 +88,20 @@ def backfill(
     return audit.join(stored, "ds", "left").fillna(0, ["rows_after", "net_after"])
 
 
+def numbered_lines(spark: SparkSession, export_path: str) -> DataFrame:
+    """Every line of an export with its file and line number, however Spark splits the files."""
+    lines = read_lines(spark, export_path).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.lit(export_path).alias("export_name"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        "line_text",
+    )
+    # Ids rise with the lines of a split, so the two together give a file's order.
+    order = ["split_start", "line_id"]
+    return scan_in_order(lines, ["file_name"], order, line_no=row_number()).drop("split_start")
+
+
 class Salvage:
     """Rescues the readable lines of damaged exports, which a strict load would refuse whole.
 
@@ -115,6 +130,10 @@ class Salvage:
             "status",
         )
 
+    def load_files(self, export_path: str) -> None:
+        """Salvage the CSV files under a path."""
+        self.load(numbered_lines(self.events.spark, export_path))
+
     def load(self, lines: DataFrame) -> None:
         """Sort numbered lines into events and quarantined lines, each with its first fault."""
         records = lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))

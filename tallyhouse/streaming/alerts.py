@@ -13,6 +13,7 @@ from tallyhouse.functions.predicates import is_stageable, is_type
 from tallyhouse.operators.ordered import running_sum, scan_in_order
 from tallyhouse.operators.staging import BOOKING_COLUMNS
 from tallyhouse.schema import TOTAL, layout
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import AppendTable, KeyedTable, difference
 from tallyhouse.streaming.dedup import first_sightings, new_versions
 from tallyhouse.streaming.job import StreamJob
@@ -43,14 +44,15 @@ class OverdraftAlerts(StreamJob):
         valid = stream.where(is_stageable())
         return first_sightings(valid, ["event_id"], ["loaded_at", *BOOKING_COLUMNS])
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("seller_id", "loaded_at").agg(total("signed_amount").alias("net"))
+
     def apply(self, rows: DataFrame, batch: int) -> None:
-        moves = rows.groupBy("seller_id", "loaded_at").agg(total("signed_amount").alias("net"))
-        moves = self.settle(moves)
-        sellers = self.settle(moves.groupBy("seller_id").agg(total("net").alias("net")))
+        sellers = materialize(rows.groupBy("seller_id").agg(total("net").alias("net")), "sellers")
         # A stored balance has no loaded_at, so it sorts ahead of the seller's new moves.
         carried = self.balances.lookup(sellers.select("seller_id"), batch)
         timeline = scan_in_order(
-            union_all([moves, carried]), ["seller_id"], ["loaded_at"], balance_after=running_sum("net")
+            union_all([rows, carried]), ["seller_id"], ["loaded_at"], balance_after=running_sum("net")
         )
         before, after = F.col("balance_after") - F.col("net"), F.col("balance_after")
         crossings = timeline.where(F.col("loaded_at").isNotNull() & ((before < 0) != (after < 0)))
@@ -84,14 +86,16 @@ class PayoutVelocity(StreamJob):
     def track(self, stream: DataFrame) -> DataFrame:
         return new_versions(stream.where(is_type("payout")))
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
+    def prepare(self, rows: DataFrame) -> DataFrame:
         length, slide = (f"{micros(span)} microseconds" for span in (self.length, self.slide))
-        windows = (
+        return (
             rows.groupBy("seller_id", F.window("event_ts", length, slide))
             .agg(F.count("*").alias("payouts"), (-total("signed_amount")).alias("paid"))
             .select("seller_id", F.col("window.start").alias("window_start"), "payouts", "paid")
         )
-        self.windows.accumulate(self.settle(windows), batch)
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        self.windows.accumulate(rows, batch)
         grown = self.windows.written_by(batch)
         self.alerts.upsert(grown.where(F.col("payouts") >= self.min_payouts), batch)
 
@@ -123,7 +127,7 @@ class RefundBursts(StreamJob):
     def track(self, stream: DataFrame) -> DataFrame:
         return new_versions(stream.where(is_type("refund")))
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
+    def prepare(self, rows: DataFrame) -> DataFrame:
         refunds = rows.select(
             "seller_id",
             F.col("event_ts").alias("first_ts"),
@@ -133,9 +137,12 @@ class RefundBursts(StreamJob):
         )
         # Refunds in one time slot of the gap's length always share a run. Merging them first leaves
         # the window below a few rows per seller and hour, however many refunds there are.
-        fresh = self.settle(_merged(refunds.withColumn("run", time_slot("first_ts", self.gap))))
-        stored = self.settle(self.runs.lookup(fresh.select("seller_id"), batch))
-        changes = self.settle(difference(stored, self._joined(stored.unionByName(fresh)), self.runs.key))
+        return _merged(refunds.withColumn("run", time_slot("first_ts", self.gap)))
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        stored = materialize(self.runs.lookup(rows.select("seller_id"), batch), "stored-runs")
+        joined = self._joined(stored.unionByName(rows))
+        changes = materialize(difference(stored, joined, self.runs.key), "changed-runs")
         is_short = F.coalesce(F.col("refunds") < self.min_refunds, F.lit(False))
         self.bursts.upsert(changes.where(~is_short), batch)
         self.runs.upsert(changes, batch)

@@ -31,22 +31,22 @@ class MessageIngest(StreamJob):
     def track(self, stream: DataFrame) -> DataFrame:
         return first_sightings(stream, ["message_id"], ["received_at", "payload"])
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
+    def prepare(self, rows: DataFrame) -> DataFrame:
         fault = F.col("fault")
         reason = F.when(fault == "bad_shape", "bad_json").when(fault.isNotNull(), "bad_value")
-        messages = self.settle(
-            with_events(rows, json_cells(F.col("payload"))).select(
-                "message_id",
-                "received_at",
-                F.when(fault.isNotNull(), F.col("payload")).alias("payload"),
-                reason.alias("reason"),
-                "event.*",
-            )
+        return with_events(rows, json_cells(F.col("payload"))).select(
+            "message_id",
+            "received_at",
+            F.when(fault.isNotNull(), F.col("payload")).alias("payload"),
+            reason.alias("reason"),
+            "event.*",
         )
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
         is_readable = F.col("reason").isNull()
-        events = messages.where(is_readable).withColumnRenamed("received_at", "loaded_at")
+        events = rows.where(is_readable).withColumnRenamed("received_at", "loaded_at")
         self.events.append(as_raw_rows(events), batch)
-        self.dead_letters.append(messages.where(~is_readable), batch)
+        self.dead_letters.append(rows.where(~is_readable), batch)
 
     def result(self) -> DataFrame:
         """Every message's ``status``, with its event if it was loaded."""
@@ -73,7 +73,6 @@ class UploadAdmission(StreamJob):
         return stream
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        rows = self.settle(rows)
         counts = self.gate.counts(rows, ["file_name"])
         self.verdicts.append(counts.withColumn("admitted", ~F.col("blocking")), batch)
         judged = salted_join(

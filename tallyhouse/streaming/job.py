@@ -34,9 +34,13 @@ class StreamJob(ABC):
     def track(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job. It runs in update mode and may keep state."""
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """Reduce one batch of ``track``'s output to what ``apply`` needs."""
+        return rows
+
     @abstractmethod
     def apply(self, rows: DataFrame, batch: int) -> None:
-        """Write one batch of ``track``'s output to the job's tables."""
+        """Write one prepared batch to the job's tables."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -58,10 +62,8 @@ class StreamJob(ABC):
         """Process everything that has arrived, then stop."""
         self.start(stream, availableNow=True).awaitTermination()
 
-    def settle(self, rows: DataFrame) -> DataFrame:
-        """Write a batch down, so that using it several times runs its stateful part only once."""
-        return materialize(rows, "batch", self.spark)
-
     def _on_batch(self, rows: DataFrame, batch: int) -> None:
+        # State advances only if the batch is computed in full. Writing it down does that exactly
+        # once, whether ``apply`` then uses the rows several times or, in a repeat, not at all.
         with scratch_scope(self.spark):
-            self.apply(rows, batch)
+            self.apply(materialize(self.prepare(rows), "batch", self.spark), batch)

@@ -18,6 +18,7 @@ from tallyhouse.schema import (
     TOTAL,
     layout,
 )
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import DELETED, KeyedTable
 from tallyhouse.streaming.dedup import first_sightings, new_winners
 from tallyhouse.streaming.job import StreamJob
@@ -61,11 +62,12 @@ class LiveBalances(StreamJob):
         return new_winners(stream, BOOKING_COLUMNS).select("event_id", *_BOOKED, "displaces")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        winners = self.settle(rows)
-        displaced = self.booked.lookup(self.settle(winners.where("displaces").select("event_id")), batch)
-        sides = union_all([winners.withColumn("sign", F.lit(1)), displaced.withColumn("sign", F.lit(-1))])
-        self.mart.upsert(self._restated(self.settle(flow_adjustments(sides)), batch), batch)
-        self.booked.upsert(winners, batch)
+        displacing = materialize(rows.where("displaces").select("event_id"), "displacing-ids")
+        displaced = self.booked.lookup(displacing, batch).withColumn("sign", F.lit(-1))
+        sides = union_all([rows.withColumn("sign", F.lit(1)), displaced])
+        adjustments = materialize(flow_adjustments(sides), "adjustments")
+        self.mart.upsert(self._restated(adjustments, batch), batch)
+        self.booked.upsert(rows, batch)
 
     def _restated(self, adjustments: DataFrame, batch: int) -> DataFrame:
         stored = self.mart.lookup(adjustments.select("seller_id"), batch)
@@ -106,8 +108,11 @@ class ChangeAdjustments(StreamJob):
     def track(self, stream: DataFrame) -> DataFrame:
         return first_sightings(change_sides(stream), ["change_id", "sign", *_BOOKED])
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return flow_adjustments(rows)
+
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self.adjustments.accumulate(self.settle(flow_adjustments(rows)), batch)
+        self.adjustments.accumulate(rows, batch)
 
     def result(self) -> DataFrame:
         return self.adjustments.read()

@@ -12,6 +12,7 @@ from tallyhouse.functions.predicates import is_above_rate
 from tallyhouse.operators.quality import Gate
 from tallyhouse.plans.warehouse import RAW_TABLE_SCHEMA, as_raw_rows
 from tallyhouse.schema import RAW_SCHEMA, TOTAL, layout
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import AppendTable, KeyedTable
 from tallyhouse.streaming.dedup import new_versions
 from tallyhouse.streaming.job import StreamJob
@@ -42,16 +43,15 @@ class HourlyFlows(StreamJob):
         return new_versions(stream, ["loaded_at"])
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        events = self.settle(rows)
         is_late = micros_between("event_ts", "loaded_at") > micros(self.allowed_lateness)
-        hours = events.groupBy(utc_hour("event_ts").alias("hour_start"), "event_type").agg(
+        hours = rows.groupBy(utc_hour("event_ts").alias("hour_start"), "event_type").agg(
             F.count_if(~is_late).alias("on_time_events"),
             F.count_if(is_late).alias("late_events"),
             total(credit(), where=~is_late).alias("inflow"),
             total(debit(), where=~is_late).alias("outflow"),
         )
-        self.late_events.append(as_raw_rows(events.where(is_late)), batch)
-        self.hours.accumulate(self.settle(hours), batch)
+        self.late_events.append(as_raw_rows(rows.where(is_late)), batch)
+        self.hours.accumulate(materialize(hours, "hours"), batch)
 
     def result(self) -> DataFrame:
         return self.hours.read()

@@ -10,6 +10,7 @@ from tallyhouse.functions.dates import DAY, micros, micros_between
 from tallyhouse.functions.predicates import is_stageable
 from tallyhouse.operators.throttle import throttle
 from tallyhouse.schema import EVENT_BODY_COLUMNS, RAW_SCHEMA
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import AppendTable, SnapshotTable
 from tallyhouse.streaming.job import StreamJob
 
@@ -35,13 +36,16 @@ class RedeliveryFilter(StreamJob):
     def track(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_stageable())
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
+    def prepare(self, rows: DataFrame) -> DataFrame:
         first_copy = F.min(F.struct(*EVENT_BODY_COLUMNS)).alias("copy")
-        deliveries = self.settle(rows.groupBy(_DELIVERY).agg(first_copy).select(*_DELIVERY, "copy.*"))
+        return rows.groupBy(_DELIVERY).agg(first_copy).select(*_DELIVERY, "copy.*")
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
         # A remembered delivery precedes the whole batch, so it starts its id's chain.
-        instants = deliveries.select(_DELIVERY).unionByName(self.memory.read(batch))
-        passed = self.settle(throttle(instants, "event_id", "loaded_at", self.quiet_period))
-        self.emitted.append(deliveries.join(passed, _DELIVERY, "left_semi"), batch)
+        instants = rows.select(_DELIVERY).unionByName(self.memory.read(batch))
+        passed = throttle(instants, "event_id", "loaded_at", self.quiet_period)
+        passed = materialize(passed, "passed-deliveries")
+        self.emitted.append(rows.join(passed, _DELIVERY, "left_semi"), batch)
 
         now = instants.agg(F.max("loaded_at")).scalar()
         is_quiet = micros_between("loaded_at", now) < micros(self.quiet_period)
