@@ -55,3 +55,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     renamed = {name: f"_right_{name}" for name in keys}
     same = all_of(F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark puts the size of ``rows`` within ``spark.sql.autoBroadcastJoinThreshold``."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(size)) <= limit
+
+
+def sql_text(text: str) -> str:
+    """``text`` as a string literal of Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

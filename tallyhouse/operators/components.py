@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import fan_out
@@ -13,24 +13,25 @@ from tallyhouse.sources.scratch import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """A ``component`` label for every ``node`` that a link (``a``, ``b``) joins to another node.
 
-    In each pass, every node moves to the member of its neighbourhood with the smallest hash, and
-    links inside a merged node disappear. A fresh hash per pass shrinks any graph, long chains too,
-    by a constant factor, so the number of passes is logarithmic and each costs less than the last.
+    In each pass, every node moves to the first member of its neighbourhood, and links inside a
+    merged node disappear. Passes take turns between two orders. The nodes' own dissolves a star
+    around its smallest node at once. That of a fresh hash shrinks any graph, long chains too, by a
+    constant factor, so the number of passes is logarithmic and each costs less than the last.
     """
     moves_by_pass = []
-    for seed in count():
+    for number in count():
         links = materialize(_both_ways(links), "links")
         if links.isEmpty():
             break
-        moves = materialize(_moves(links, seed), "moves")
+        moves = materialize(_moves(links, number), "moves")
         moves_by_pass.append(moves)
-        links = _relabel(_relabel(links, moves, "a"), moves, "b")
+        links = _contract(links, moves)
 
     labels = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     for moves in reversed(moves_by_pass):
-        later = labels.withColumnRenamed("node", "target")
+        followed = moves.join(labels.withColumnRenamed("node", "target"), "target", "left")
         component = F.coalesce("component", "target").alias("component")
-        labels = materialize(moves.join(later, "target", "left").select("node", component), "labels")
+        labels = materialize(followed.select("node", component), "labels")
     return labels
 
 
@@ -39,15 +40,21 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return fan_out(links.where(F.col("a") != F.col("b")), ways).distinct()
 
 
-def _moves(links: DataFrame, seed: int) -> DataFrame:
-    own, other = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node")) for end in "ab"
-    )
+def _moves(links: DataFrame, pass_number: int) -> DataFrame:
+    def rank(end: str) -> Column:
+        draw = F.xxhash64(F.lit(pass_number), end) if pass_number % 2 else F.lit(0)
+        return F.struct(draw.alias("draw"), F.col(end).alias("node"))
+
     return links.groupBy(F.col("a").alias("node")).agg(
-        F.min(F.least(own, other))["node"].alias("target"), F.count("*").alias("degree")
+        F.min(F.least(rank("a"), rank("b")))["node"].alias("target"), F.count("*").alias("degree")
     )
 
 
-def _relabel(links: DataFrame, moves: DataFrame, end: str) -> DataFrame:
-    moved = salted_join(links, moves.withColumnRenamed("node", end), [end], "degree", ["a", "b"])
-    return moved.withColumn(end, F.col("target")).select("a", "b")
+def _contract(links: DataFrame, moves: DataFrame) -> DataFrame:
+    # The old ends stay until both joins are done: unlike the new ones, they tell all links apart,
+    # which spreading the links of a hub relies on.
+    links = links.where(F.col("a") < F.col("b"))
+    for end in "ab":
+        moved = moves.withColumnsRenamed({"node": end, "target": f"new_{end}"})
+        links = salted_join(links, moved, [end], "degree", ["a", "b"]).drop("degree")
+    return links.select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))

@@ -116,9 +116,19 @@ def _tally(model: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
             ),
         )
 
-    found = fan_out(model, map(finding, tests)).groupBy("test_name", "tolerated", "value").count()
+    # Counting per value of a unique column first settles that column's test. For a model that is
+    # already partitioned by it, as staging is, only real findings are then left to shuffle.
+    leading = next((test for test in tests if test.column and test.tolerated), None)
+    key = F.col(leading.column) if leading else F.lit(None)
+    kind, is_too_often = ["test_name", "tolerated", "value"], F.col("count") > F.col("tolerated")
+    findings = fan_out(model.withColumn("_key", key), map(finding, tests), keep=["_key"])
+    found = findings.groupBy("_key", *kind).count()
+    if leading:
+        unsettled = found.where((F.col("test_name") != leading.name) | is_too_often)
+        found = unsettled.groupBy(*kind).agg(F.sum("count").alias("count"))
+
     failures = F.when(F.col("value").isNull(), F.col("count")).otherwise(1)
-    return found.where("count > tolerated").select("test_name", failures.alias("failures"))
+    return found.where(is_too_often).select("test_name", failures.alias("failures"))
 
 
 def run_model_tests(staging: DataFrame, mart: DataFrame) -> DataFrame:

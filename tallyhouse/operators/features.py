@@ -84,15 +84,14 @@ def features_as_known(reviews: DataFrame, raw: DataFrame, window_days: int = 30)
         f"inflow_{window_days}d": credit(),
         f"outflow_{window_days}d": debit(),
     }
+    event_day, known_until = F.col("event_day"), F.col("known_until")
     steps = _steps(known_bookings(raw), window_days).select(
         "seller_id",
         "dt",
-        F.when(F.col("known_until").isNull() & (F.col("to_balance") > 0), F.col("event_day")).alias(
-            "lasting_day"
-        ),
-        F.when(F.col("dt") < F.col("known_until"), F.col("event_day")).alias("passing_day"),
-        (F.col("to_balance") * F.col("signed_amount")).alias("balance"),
-        *[(F.col("to_window") * value).alias(name) for name, value in recent.items()],
+        F.when(known_until.isNull(), event_day).alias("lasting_day"),
+        F.when(F.col("dt") < known_until, event_day).alias("passing_day"),
+        _signed("to_balance", F.col("signed_amount")).alias("balance"),
+        *[_signed("to_window", value).alias(name) for name, value in recent.items()],
     )
     review_days = reviews.select("seller_id", F.col("as_of").alias("dt"), F.lit(1).alias("reviews"))
     sums = ["balance", *recent]
@@ -120,25 +119,30 @@ def features_as_known(reviews: DataFrame, raw: DataFrame, window_days: int = 30)
 def _steps(bookings: DataFrame, window_days: int) -> DataFrame:
     """The days ``dt`` on which a booking enters (+1) or leaves (-1) the balance and the window.
 
-    A maximum cannot be taken back like a sum. A booking that gets displaced therefore also has an
-    empty step on every day it was known, through which it counts as the latest event on those only.
+    A maximum cannot be taken back like a sum. A booking that gets displaced therefore has a step on
+    every day it was known, through which it counts as the latest event on those days only.
     """
+    start, end = F.unix_date("known_from"), F.unix_date("known_until")
+    too_old = F.unix_date("event_day") + window_days + 1
+    is_recent = start < too_old
+    days = (
+        F.when(end.isNotNull(), F.sequence(start, end))
+        .when(is_recent, F.array(start, too_old))
+        .otherwise(F.array(start))
+    )
 
-    def step(day: Column, to_balance: int, to_window: Column) -> Column:
-        return F.struct(
-            day.alias("dt"), F.lit(to_balance).alias("to_balance"), to_window.alias("to_window")
-        )
+    def step(leaves_on: Column) -> Column:
+        return F.when(F.col("day") == start, 1).when(F.col("day") == leaves_on, -1)
 
-    start, end = F.col("known_from"), F.col("known_until")
-    too_old = F.date_add("event_day", window_days + 1)
-    is_recent = start < too_old
-    moves = F.array(
-        step(start, 1, is_recent.cast("int")),
-        step(F.when(is_recent, F.least(too_old, end)), 0, F.lit(-1)),
-        step(end, -1, F.lit(0)),
+    dated = bookings.withColumn("event_day", utc_day("event_ts"))
+    return dated.withColumn("day", F.explode(days)).withColumns(
+        {
+            "dt": F.date_from_unix_date("day"),
+            "to_balance": step(end),
+            "to_window": F.when(is_recent, step(F.least(too_old, end))),
+        }
     )
-    days_known = F.sequence(F.unix_date(start), F.unix_date(end) - 1)
-    presence = F.transform(days_known, lambda day: step(F.date_from_unix_date(day), 0, F.lit(0)))
-    steps = F.when(end.isNull(), moves).otherwise(F.concat(moves, presence))
-    dated = bookings.withColumn("event_day", utc_day("event_ts")).select("*", F.inline(steps))
-    return dated.where(F.col("dt").isNotNull())
+
+
+def _signed(step: str, value: Column) -> Column:
+    return F.when(F.col(step) > 0, value).when(F.col(step) < 0, -value)

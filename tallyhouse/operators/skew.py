@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import join_null_safe
+from tallyhouse.frames import fits_broadcast, join_null_safe
 
 ROWS_PER_SALT = 5_000
 MAX_SALTS = 4_096
@@ -29,9 +29,13 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left join of ``rows`` with ``per_key``, in which null keys match.
 
-    ``per_key`` has one row per key, whose column ``size`` says about how many ``rows`` have it; it
-    is read twice. The rows of large keys are spread by the hash of ``spread_by``.
+    ``per_key`` has one row per key, whose column ``size`` says about how many ``rows`` have it. If
+    it is small enough to broadcast, ``rows`` are not shuffled at all. Otherwise it is read twice,
+    and the rows of large keys are spread by the hash of ``spread_by``.
     """
+    if fits_broadcast(per_key):
+        return join_null_safe(rows, F.broadcast(per_key), keys, how)
+
     salts = F.least(F.ceil(F.col(size) / rows_per_salt), F.lit(MAX_SALTS)).alias("_salts")
     largest = per_key.where(F.col(size) > rows_per_salt).orderBy(F.desc(size), *keys)
     hot = F.broadcast(largest.limit(SALTED_KEYS).select(*keys, salts))

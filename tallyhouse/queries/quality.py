@@ -31,7 +31,7 @@ from tallyhouse.schema import (
 )
 from tallyhouse.sources.archive import restore_uploads
 from tallyhouse.sources.inputs import read_raw_events, read_table
-from tallyhouse.sources.scratch import materialize, scratch_path
+from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.sources.uploads import read_uploads
 
 RAW_FLAGS_SQL = f"""
@@ -154,7 +154,7 @@ GROUP BY check_name, run
 
 def model_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Results of the eleven standard tests on staging and the mart."""
-    staged = materialize(stage_events(read_raw_events(spark, data_dir)), "staged")
+    staged = stage_events(read_raw_events(spark, data_dir))
     return data_tests.run_model_tests(staged, daily_balances(staged))
 
 
