@@ -10,18 +10,20 @@ from tallyhouse.functions.dates import micros
 from tallyhouse.operators.changes import final_states
 from tallyhouse.operators.staging import stage_events
 from tallyhouse.schema import EVENT_BODY_COLUMNS, EVENT_COLUMNS, EVENT_SCHEMA, layout
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import KeyedTable
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
 class StoredStaging:
-    """One row per event, together with the load time up to which raw rows have been merged."""
+    """One row per event, together with the load time up to which raw rows have been merged.
+
+    The table is bucketed by ``event_id``, so a merge shuffles the arrivals and not the history.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         schema = layout(EVENT_SCHEMA, merge_action=StringType(), merge_no=LongType())
-        self.table = KeyedTable(spark, path, schema, key=["event_id"])
+        self.table = KeyedTable(spark, path, schema, key=["event_id"], bucketed=True)
 
     def read(self) -> DataFrame:
         return self.table.read().select(*EVENT_COLUMNS)
@@ -54,15 +56,17 @@ class StoredStaging:
 
     def apply_changes(self, changes: DataFrame) -> None:
         """Apply a change log in one atomic step. Applying it again changes nothing."""
-        self._commit(final_states(changes).withColumn("merge_action", F.lit("changed")), self.cutoff())
+        states = final_states(changes).withColumn("merge_action", F.lit("changed"))
+        self._commit(states, self.cutoff())
 
     def _improvements(self, arrivals: DataFrame) -> DataFrame:
         """The arrivals that are new, or that beat the stored copy of their id."""
         if self.table.latest() is None:
             return arrivals.withColumn("merge_action", F.lit("inserted"))
-        arrivals = materialize(arrivals, "arrivals")
+        arrivals = self.table.buckets().materialize(arrivals, "arrivals")
         body, rival = F.struct(*EVENT_BODY_COLUMNS), F.col("rival")
-        rivals = self.table.lookup(arrivals.select("event_id")).select("event_id", body.alias("rival"))
+        stored = self.table.lookup(arrivals.select("event_id"))
+        rivals = stored.select("event_id", body.alias("rival"))
         action = F.when(rival.isNull(), "inserted").when(body < rival, "replaced")
         contest = arrivals.join(rivals, "event_id", "left").withColumn("merge_action", action)
         return contest.where(F.col("merge_action").isNotNull())

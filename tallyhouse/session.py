@@ -11,6 +11,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The default, INT96, has no min/max statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording the Python call site of every column expression takes several calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run or a stream's batch generates more classes than the 100 that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
 }
 
@@ -27,6 +31,15 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def lasting_partitions(spark: SparkSession) -> int:
+    """How many partitions to give stream state and buckets, which adaptive execution cannot merge.
+
+    That is ``spark.sql.shuffle.partitions``, or one per core if the session does not set it.
+    """
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(chosen or spark.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of ``defaults`` that the session has not set itself."""

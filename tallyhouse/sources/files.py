@@ -32,6 +32,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(location)]
 
 
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    fs, location = _resolve(spark, folder)
+    return fs.getContentSummary(location).getLength()
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new file so that readers see all of it or nothing."""
     fs, location = _resolve(spark, path)

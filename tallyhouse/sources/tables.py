@@ -3,12 +3,16 @@
 ``PartitionedTable`` replaces partitions in place. The other three never touch what readers can see:
 each write goes to a new ``commit=N`` folder, which counts only once its marker file exists. A stop
 therefore leaves the old table or the new one. Each table expects one writer at a time.
+
+Plain Parquet has neither atomic overwrites nor ``MERGE``, and the jobs need both. On a cluster with
+a table format that has them, these classes are the only ones to swap.
 """
 
 import json
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +20,9 @@ from pyspark.sql.types import BooleanType, LongType, StructType
 
 from tallyhouse.frames import empty_frame, join_null_safe
 from tallyhouse.schema import layout
+from tallyhouse.session import lasting_partitions
 from tallyhouse.sources import files
+from tallyhouse.sources.buckets import Buckets
 
 COMMIT = "commit"
 DELETED = "is_removed"
@@ -38,7 +44,8 @@ class _Table:
 
     def _conformed(self, rows: DataFrame, *extra: str) -> DataFrame:
         """The table's columns in its own types, so that all of its files have one schema."""
-        return rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema], *extra)
+        typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
+        return rows.select(*typed, *extra)
 
     def _writer(self, rows: DataFrame, gather: bool = True) -> DataFrameWriter:
         """A writer for the table's layout.
@@ -119,7 +126,7 @@ class _CommittedTable(_Table):
         latest = self.latest()
         return latest.number + 1 if latest else 0
 
-    def _commit(self, writer: DataFrameWriter, number: int | None, note: Mapping) -> None:
+    def _commit(self, write: Callable[[str], None], number: int | None, note: Mapping) -> None:
         """Write the next commit, or commit ``number`` unless an earlier attempt finished it."""
         last = self.next_number() - 1
         if number is None:
@@ -131,7 +138,7 @@ class _CommittedTable(_Table):
                 f"{self.path} already holds batch {last} and cannot take batch {number}; "
                 "a stream's checkpoint and its tables must be kept together"
             )
-        writer.parquet(self._folder(number))
+        write(self._folder(number))
         files.write_note(self.spark, f"{self._folder(number)}/{_MARKER}", json.dumps(note))
 
     def _scan(self, numbers: Sequence[int], schema: StructType) -> DataFrame:
@@ -154,7 +161,7 @@ class AppendTable(_CommittedTable):
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add all of ``rows`` or nothing. Adding the same ``batch`` again has no effect."""
-        self._commit(self._writer(self._conformed(rows)), batch, {})
+        self._commit(self._writer(self._conformed(rows)).parquet, batch, {})
 
     def read(self) -> DataFrame:
         return self._scan([commit.number for commit in self.commits()], self.schema).drop(COMMIT)
@@ -169,7 +176,7 @@ class SnapshotTable(_CommittedTable):
     def publish(self, rows: DataFrame, since: date | None = None, batch: int | None = None) -> None:
         """Make ``rows`` the content. With ``since``, earlier partitions stay as they are."""
         writer = self._writer(self._conformed(rows), gather=False)
-        self._commit(writer, batch, {"since": since and since.isoformat()})
+        self._commit(writer.parquet, batch, {"since": since and since.isoformat()})
 
     def read(self, before: int | None = None) -> DataFrame:
         shown = self.shown(before)
@@ -209,12 +216,17 @@ class SnapshotTable(_CommittedTable):
 class KeyedTable(_CommittedTable):
     """A table with one row per key, changed by upserts and deletes.
 
-    An upsert writes only its own rows, so its cost follows the batch and not the table. Readers lay
-    the recent upserts over the last full copy, and every ``fold_every``-th upsert writes a new one.
+    An upsert writes its rows as a layer that readers lay over the older ones. At ``max_layers`` it
+    also takes in the newest layers, but never one that is larger than those above it together. A
+    large table is thus rewritten only after as much again has been added to it.
+
+    ``bucketed`` is for large tables whose key is never null. The bottom layer is then stored in
+    buckets, so that neither reading nor a lookup shuffles it.
     """
 
     key: Sequence[str] = ()
-    fold_every: int = 16
+    bucketed: bool = False
+    max_layers: int = 16
 
     def upsert(self, rows: DataFrame, batch: int | None = None, **note: object) -> None:
         """Insert or replace ``rows``, which are unique by key; delete those marked ``DELETED``.
@@ -224,11 +236,16 @@ class KeyedTable(_CommittedTable):
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
         rows = self._conformed(rows, DELETED)
-        layers = self._layers(batch)
-        is_full = not layers or len(layers) >= self.fold_every
-        if is_full:
-            rows = self._overlay(self.read(batch), rows).withColumn(DELETED, F.lit(False))
-        self._commit(self._writer(rows), batch, {**note, "full": is_full})
+        layers, buckets = self._layers(batch), self.buckets(batch)
+        taken = self._layers_to_take_in(layers)
+        below = layers[taken:]
+        if taken:
+            rows = self._overlay(self._stack(layers[:taken], None if below else buckets), rows)
+        if not below:
+            rows = rows.where(~F.col(DELETED))
+            buckets = Buckets(self.key, lasting_partitions(self.spark)) if self.bucketed else None
+        write = partial(buckets.write, rows) if buckets and not below else self._writer(rows).parquet
+        self._commit(write, batch, {**note, "below": below, "buckets": buckets and buckets.count})
 
     def accumulate(self, increments: DataFrame, batch: int | None = None) -> None:
         """Add the measures of ``increments`` to those stored under the same keys."""
@@ -242,51 +259,75 @@ class KeyedTable(_CommittedTable):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows; with ``before``, the rows as that batch first found them."""
-        return self._resolve(before, None)
+        return self._present(self._stack(self._layers(before), self.buckets(before)))
 
     def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """Like ``read``, for the rows that match ``keys`` in some or all of the key columns."""
-        return self._resolve(before, keys)
+        return self._present(self._stack(self._layers(before), self.buckets(before), keys))
 
     def written_by(self, batch: int) -> DataFrame:
         """The rows in one batch's own files. They include all that it inserted or replaced."""
-        rows = self._scan([batch], layout(self.schema, **{DELETED: BooleanType()}))
-        return rows.where(~F.col(DELETED)).select(self.schema.names)
+        return self._present(self._scan([batch], self._layer_schema))
+
+    def buckets(self, before: int | None = None) -> Buckets | None:
+        """How the bottom layer is bucketed, if it is."""
+        latest = self.latest(before)
+        count = latest and latest.note["buckets"]
+        return Buckets(self.key, count) if count else None
 
     def superseded(self) -> list[str]:
         """Folders that neither new readers nor a repeat of the last batch will open."""
-        latest = self.latest()
-        needed = self._layers(latest.number) if latest else []
-        return [commit.path for commit in self.commits(needed[-1])] if needed else []
-
-    def _layers(self, before: int | None) -> list[int]:
-        """Numbers of the commits in use: the upserts, newest first, and then the full copy."""
-        layers = []
-        for commit in self.commits(before):
-            layers.append(commit.number)
-            if commit.note["full"]:
-                break
-        return layers
+        commits = list(self.commits())
+        needed = {n for commit in commits[:2] for n in (commit.number, *commit.note["below"])}
+        return [commit.path for commit in commits if commit.number not in needed]
 
-    def _resolve(self, before: int | None, keys: DataFrame | None) -> DataFrame:
-        def scan(numbers: Sequence[int]) -> DataFrame:
-            rows = self._scan(numbers, layout(self.schema, **{DELETED: BooleanType()}))
-            return rows if keys is None else join_null_safe(rows, keys, keys.columns, "left_semi")
+    @property
+    def _layer_schema(self) -> StructType:
+        return layout(self.schema, **{DELETED: BooleanType()})
 
-        layers = self._layers(before)
-        full_copy = scan(layers[-1:]).select(self.schema.names)
+    def _layers(self, before: int | None) -> list[int]:
+        """Numbers of the commits in use, from the top down."""
+        latest = self.latest(before)
+        return [latest.number, *latest.note["below"]] if latest else []
+
+    def _layers_to_take_in(self, layers: Sequence[int]) -> int:
+        if len(layers) < self.max_layers:
+            return 0
+        sizes = [files.size_in_bytes(self.spark, self._folder(number)) for number in layers]
+        return next((n for n in range(2, len(sizes)) if sizes[n] > sum(sizes[:n])), len(sizes))
+
+    def _stack(
+        self, layers: Sequence[int], buckets: Buckets | None, keys: DataFrame | None = None
+    ) -> DataFrame:
+        """Each key's topmost row in ``layers``, the lowest of which is stored in ``buckets``."""
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if keys is None else self._match(rows, keys, "left_semi")
+
+        if buckets:
+            lowest = buckets.read(self.spark, self._folder(layers[-1]), self._layer_schema)
+        else:
+            lowest = self._scan(layers[-1:], self._layer_schema).drop(COMMIT)
         if len(layers) <= 1:
-            return full_copy
-        upserts = scan(layers[:-1])
+            return wanted(lowest)
+        upper = wanted(self._scan(layers[:-1], self._layer_schema))
         if len(layers) > 2:
-            values = [name for name in upserts.columns if name not in self.key]
-            newest = F.max_by(F.struct(*values), COMMIT).alias("newest")
-            upserts = upserts.groupBy(*self.key).agg(newest).select(*self.key, "newest.*")
-        return self._overlay(full_copy, upserts)
-
-    def _overlay(self, stored: DataFrame, upserts: DataFrame) -> DataFrame:
-        untouched = join_null_safe(stored, upserts.select(*self.key), self.key, "left_anti")
-        return untouched.unionByName(upserts.where(~F.col(DELETED)).select(self.schema.names))
+            values = [name for name in lowest.columns if name not in self.key]
+            topmost = F.max_by(F.struct(*values), COMMIT).alias("topmost")
+            upper = upper.groupBy(*self.key).agg(topmost).select(*self.key, "topmost.*")
+        return self._overlay(wanted(lowest), upper.drop(COMMIT))
+
+    def _overlay(self, lower: DataFrame, upper: DataFrame) -> DataFrame:
+        return self._match(lower, upper.select(*self.key), "left_anti").unionByName(upper)
+
+    def _match(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        # A null-safe join hashes other expressions than the buckets did and would shuffle again.
+        if self.bucketed:
+            return rows.join(keys, keys.columns, how)
+        return join_null_safe(rows, keys, keys.columns, how)
+
+    def _present(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col(DELETED)).select(self.schema.names)
 
 
 def difference(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -3,12 +3,12 @@
 ``dropDuplicates`` would shuffle every copy of a key to one task and keep an arbitrary one. An
 aggregation reduces the copies before the shuffle and chooses among them. To tell what is new, it
 also aggregates ``current_timestamp()``, which in a stream is the batch's own time: the same for all
-its rows, and restored from the checkpoint when the batch is repeated.
+its rows, later than that of the batch before, and restored from the checkpoint for a repeat.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.predicates import is_stageable
@@ -18,7 +18,8 @@ from tallyhouse.schema import EVENT_COLUMNS
 def first_sightings(stream: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     """Each key once, in the batch that first has it, with the smallest ``order`` columns there."""
     smallest = [F.min(F.struct(*order)).alias("smallest")] if order else []
-    seen = _seen(stream).groupBy(*keys).agg(_is_first_batch().alias("is_new"), *smallest)
+    is_new = (F.min("seen_at") == F.max("seen_at")).alias("is_new")
+    seen = _seen(stream).groupBy(*keys).agg(is_new, *smallest)
     return seen.where("is_new").select(*keys, *[f"smallest.{name}" for name in order])
 
 
@@ -27,26 +28,21 @@ def new_versions(raw: DataFrame, order: Sequence[str] = ()) -> DataFrame:
     return first_sightings(raw.where(is_stageable()), EVENT_COLUMNS, order)
 
 
-def new_winners(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+def new_winners(raw: DataFrame, columns: Sequence[str], with_first: bool = False) -> DataFrame:
     """Staging as a stream: a row whenever an id gets its first copy or a better one.
 
-    ``displaces`` tells the second case from the first.
+    ``with_first`` adds the struct ``first``. For a better copy, it holds the one that won the id's
+    first batch, which is known by its time. For a new id it is null.
     """
-    ids = (
-        _seen(raw.where(is_stageable()))
-        .groupBy("event_id")
-        .agg(
-            F.min(F.struct(*columns, "seen_at")).alias("winner"),
-            (~_is_first_batch()).alias("displaces"),
-        )
-    )
-    changed = ids.where(F.col("winner.seen_at") == F.current_timestamp())
-    return changed.select("event_id", *[f"winner.{name}" for name in columns], "displaces")
+    now = F.current_timestamp()
+    aggregates = [F.min(F.struct(*columns, "seen_at")).alias("winner")]
+    output = [F.col("winner")[name].alias(name) for name in columns]
+    if with_first:
+        aggregates.append(F.min(F.struct("seen_at", *columns)).alias("first"))
+        output.append(F.when(F.col("first.seen_at") < now, F.col("first")).alias("first"))
+    ids = _seen(raw.where(is_stageable())).groupBy("event_id").agg(*aggregates)
+    return ids.where(F.col("winner.seen_at") == now).select("event_id", *output)
 
 
 def _seen(stream: DataFrame) -> DataFrame:
     return stream.withColumn("seen_at", F.current_timestamp())
-
-
-def _is_first_batch() -> Column:
-    return F.min("seen_at") == F.max("seen_at")

@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.session import default_settings
+from tallyhouse.session import default_settings, lasting_partitions
 from tallyhouse.sources.scratch import materialize, scratch_scope
 
 # State can hold every id ever seen, which is more than an executor's heap should.
@@ -15,6 +15,8 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # No job emits anything when time passes, so expiring state can wait for the next real batch.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -54,8 +56,8 @@ class StreamJob(ABC):
         """
         writer = self.track(stream).writeStream.outputMode("update").foreachBatch(self._on_batch)
         writer = writer.option("checkpointLocation", f"{self.root}/checkpoint")
-        cores = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        with default_settings(self.spark, STATE_SETTINGS | cores):
+        partitions = {"spark.sql.shuffle.partitions": str(lasting_partitions(self.spark))}
+        with default_settings(self.spark, STATE_SETTINGS | partitions):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def run_available(self, stream: DataFrame) -> None:

@@ -31,7 +31,9 @@ class LiveStaging(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.events = KeyedTable(spark, f"{root}/events", EVENT_SCHEMA, key=["event_id"])
+        self.events = KeyedTable(
+            spark, f"{root}/events", EVENT_SCHEMA, key=["event_id"], bucketed=True
+        )
 
     def track(self, stream: DataFrame) -> DataFrame:
         return new_winners(stream, EVENT_BODY_COLUMNS)
@@ -48,26 +50,38 @@ class LiveBalances(StreamJob):
 
     A batch becomes adjustments per seller and day: its new winners, less the copies they displace.
     Only the sellers it touches are read from the mart, and only rows that change are written.
+
+    No batch reads the history of events. A displaced copy is its id's first, which the stream's
+    state hands over, unless the id is among the few ``corrections`` that were displaced before.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        booked = StructType([EVENT_SCHEMA[name] for name in ("event_id", *_BOOKED)])
-        self.booked = KeyedTable(spark, f"{root}/booked", booked, key=["event_id"])
+        booking = StructType([EVENT_SCHEMA[name] for name in ("event_id", *_BOOKED)])
+        self.corrections = KeyedTable(spark, f"{root}/corrections", booking, key=["event_id"])
         self.mart = KeyedTable(
             spark, f"{root}/mart", layout(MART_SCHEMA, events=LongType()), key=MART_KEY
         )
 
     def track(self, stream: DataFrame) -> DataFrame:
-        return new_winners(stream, BOOKING_COLUMNS).select("event_id", *_BOOKED, "displaces")
+        return new_winners(stream, BOOKING_COLUMNS, with_first=True)
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        displaces = F.col("first").isNotNull()
+        first = F.struct(*[F.col("first")[name].alias(name) for name in _BOOKED])
+        correction = F.when(displaces, F.struct("event_id", first.alias("first")))
+        return rows.select(*_BOOKED, correction.alias("correction"))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        displacing = materialize(rows.where("displaces").select("event_id"), "displacing-ids")
-        displaced = self.booked.lookup(displacing, batch).withColumn("sign", F.lit(-1))
-        sides = union_all([rows.withColumn("sign", F.lit(1)), displaced])
+        displacing = rows.dropna(subset="correction").select("correction.*", *_BOOKED)
+        earlier = self.corrections.read(batch).select("event_id", F.struct(*_BOOKED).alias("last"))
+        displaced = displacing.join(earlier, "event_id", "left").select(
+            F.coalesce("last", "first").alias("copy"), F.lit(-1).alias("sign")
+        )
+        sides = union_all([rows.withColumn("sign", F.lit(1)), displaced.select("copy.*", "sign")])
         adjustments = materialize(flow_adjustments(sides), "adjustments")
         self.mart.upsert(self._restated(adjustments, batch), batch)
-        self.booked.upsert(rows, batch)
+        self.corrections.upsert(displacing, batch)
 
     def _restated(self, adjustments: DataFrame, batch: int) -> DataFrame:
         stored = self.mart.lookup(adjustments.select("seller_id"), batch)
@@ -84,7 +98,8 @@ class LiveBalances(StreamJob):
             .withColumn("net_change", F.col("inflow") - F.col("outflow"))
         )
         has_changed = F.col("is_adjusted") | (F.col("running_balance") != F.col("stored_balance"))
-        return with_running_balance(days).where(has_changed).withColumn(DELETED, F.col("events") == 0)
+        changed = with_running_balance(days).where(has_changed)
+        return changed.withColumn(DELETED, F.col("events") == 0)
 
     def result(self) -> DataFrame:
         return self.mart.read().select(*MART_COLUMNS)

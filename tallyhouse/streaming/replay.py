@@ -1,6 +1,6 @@
 """Plays stored history through a streaming job, to build its state before it goes live."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,14 +13,17 @@ from tallyhouse.streaming.job import StreamJob
 DELIVERIES = 3
 
 
-def replay(job: StreamJob, rows: DataFrame, arrival: str, deliveries: int = DELIVERIES) -> DataFrame:
+def replay(
+    job: StreamJob, rows: DataFrame, arrival: str, deliveries: int = DELIVERIES
+) -> DataFrame:
     """Deliver all ``rows`` to ``<root>/inbox`` in the order of the time column ``arrival``.
 
     Rows of one instant arrive together. The job resumes from its checkpoint for each delivery, and
     can go on watching the same folder afterwards. Returns the job's result.
     """
     inbox = f"{job.root}/inbox"
-    for delivery in _in_order(rows, F.unix_micros(arrival), deliveries):
+    cuts = [F.timestamp_micros(F.lit(cut)) for cut in _cuts(rows, F.unix_micros(arrival), deliveries)]
+    for delivery in _between(rows, F.col(arrival), cuts):
         delivery.write.parquet(inbox, mode="append")
         job.run_available(job.spark.readStream.schema(rows.schema).parquet(inbox))
     return job.result()
@@ -30,18 +33,24 @@ def replay_uploads(job: StreamJob, rows: DataFrame, deliveries: int = DELIVERIES
     """Like ``replay``, for archived uploads, which arrive as CSV and each in one piece."""
     inbox = f"{job.root}/inbox"
     files.make_folder(job.spark, inbox)
-    for delivery in _in_order(rows, F.crc32(F.encode("file_name", "UTF-8")), deliveries):
+    position = F.crc32(F.encode("file_name", "UTF-8"))
+    for delivery in _between(rows, position, map(F.lit, _cuts(rows, position, deliveries))):
         restore_uploads(delivery, inbox)
         job.run_available(watch_uploads(job.spark, inbox, multiline=True))
     return job.result()
 
 
-def _in_order(rows: DataFrame, position: Column, parts: int) -> Iterator[DataFrame]:
-    """Consecutive ranges of ``position`` that hold all rows between them, in similar shares."""
+def _cuts(rows: DataFrame, position: Column, parts: int) -> list[int]:
+    """Rising values of ``position`` that cut the rows into similar shares."""
     shares = [part / parts for part in range(1, parts)]
     cuts = shares and rows.agg(F.percentile_approx(position, shares, 100)).first()[0]
+    return sorted(set(cuts or []))
+
+
+def _between(rows: DataFrame, position: Column, cuts: Iterable[Column]) -> Iterator[DataFrame]:
+    """Consecutive ranges that hold all rows between them. A plain column is filtered at the scan."""
     remaining = rows
-    for cut in sorted(set(cuts or [])):
+    for cut in cuts:
         yield remaining.where(position <= cut)
         remaining = rows.where(position.isNull() | (position > cut))
     yield remaining

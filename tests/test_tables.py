@@ -77,11 +77,13 @@ def test_partial_snapshots_keep_earlier_partitions(spark, tmp_path, rows):
     assert table.superseded() == [f"{tmp_path}/commit=1"]
 
 
-def test_a_keyed_table_behaves_like_a_dict_across_folds(spark, tmp_path, rows):
+@pytest.mark.parametrize("bucketed", [False, True])
+def test_a_keyed_table_behaves_like_a_dict_while_its_layers_merge(spark, tmp_path, rows, bucketed):
     rng, expected, history = random.Random(4), {}, []
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, key=["day"], fold_every=3)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, key=["day"], bucketed=bucketed, max_layers=3)
+    keys = [june(9) if bucketed else None, *map(june, range(1, 6))]
     for batch in range(8):
-        days = rng.sample([None, *map(june, range(1, 6))], 3)
+        days = rng.sample(keys, 3)
         changes = [{"day": day, "n": batch, DELETED: rng.random() < 0.3} for day in days]
         table.upsert(frame(spark, changes, layout(SCHEMA, **{DELETED: BooleanType()})), batch)
         history.append(dict(expected))
@@ -93,7 +95,20 @@ def test_a_keyed_table_behaves_like_a_dict_across_folds(spark, tmp_path, rows):
     assert dict(values(table.read(before=5), "day", "n")) == history[5]
     found = dict(values(table.lookup(rows((1, 0), (2, 0), (2, 0)).select("day")), "day", "n"))
     assert found == {day: n for day, n in expected.items() if day in (june(1), june(2))}
-    assert len(table.superseded()) == 6
+
+    in_use = {*table.read().inputFiles(), *table.read(before=7).inputFiles()}
+    unused = table.superseded()
+    assert len(unused) >= 4 and not any(f"{folder}/" in path for folder in unused for path in in_use)
+
+
+def test_small_upserts_never_rewrite_a_large_table_and_its_deleted_rows_stay_deleted(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), layout(n=LongType()), key=["n"], max_layers=3)
+    table.upsert(spark.range(50_000).toDF("n"))
+    large = set(table.read().inputFiles())
+    for n in range(6):
+        table.upsert(spark.range(n, n + 1, numPartitions=1).toDF("n").withColumn(DELETED, F.lit(True)))
+    assert large < set(table.read().inputFiles())
+    assert tuple(table.read().agg(F.min("n"), F.count("*")).first()) == (6, 49_994)
 
 
 def test_scratch_lives_under_the_checkpoint_folder_and_a_scope_removes_only_its_own(spark, rows):
