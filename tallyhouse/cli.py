@@ -10,7 +10,10 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.balances import daily_balances
 from tallyhouse.operators.quality import Gate, QualityReport
+from tallyhouse.operators.reconciliation import mart_drift
+from tallyhouse.operators.staging import stage_bookings
 from tallyhouse.plans import loads, runs, transforms
 from tallyhouse.plans.catch_up import PASSED, CatchUp
 from tallyhouse.plans.legacy import ConstrainedEvents, ConstraintViolation, upsert_balances
@@ -33,6 +36,7 @@ STREAMS = {
     "change-adjustments": (ledger.ChangeAdjustments, CHANGE_SCHEMA),
     "redeliveries": (redeliveries.RedeliveryFilter, RAW_SCHEMA),
     "hourly-flows": (metrics.HourlyFlows, RAW_SCHEMA),
+    "provisional-flows": (metrics.ProvisionalFlows, RAW_SCHEMA),
     "quality": (metrics.QualityMetrics, RAW_SCHEMA),
     "overdrafts": (alerts.OverdraftAlerts, RAW_SCHEMA),
     "payout-velocity": (alerts.PayoutVelocity, RAW_SCHEMA),
@@ -56,7 +60,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def run_day(spark: SparkSession, args: Arguments) -> bool:
     """Reload a day from CSV, gate it, rebuild the mart and test it."""
     outcomes = runs.run_day(
-        _warehouse(spark, args), args.csv, args.day, _gate(args), multiline=args.multiline
+        _warehouse(spark, args),
+        args.csv,
+        args.day,
+        _gate(args),
+        multiline=args.multiline,
+        incremental=args.incremental,
     )
     return _print_outcomes(outcomes)
 
@@ -108,11 +117,20 @@ def salvage(spark: SparkSession, args: Arguments) -> bool:
 
 
 def refresh(spark: SparkSession, args: Arguments) -> bool:
-    """Recompute the mart from a reloaded day on."""
-    transforms.refresh_mart_from(_warehouse(spark, args), args.day)
+    """Recompute the mart from the first day that was reloaded since it was last built."""
+    print(f"recomputed {transforms.refresh_mart(_warehouse(spark, args)).mart.count()} rows")
     return True
 
 
+def verify(spark: SparkSession, args: Arguments) -> bool:
+    """Count the rows in which the stored mart differs from a full rebuild, changing nothing."""
+    warehouse = _warehouse(spark, args)
+    drift = mart_drift(warehouse.mart.read(), daily_balances(stage_bookings(warehouse.raw.read())))
+    rows_by_drift = dict(drift.groupBy("drift").count().collect())
+    print(json.dumps(rows_by_drift, sort_keys=True))
+    return not rows_by_drift
+
+
 def close_months(spark: SparkSession, args: Arguments) -> bool:
     """Store the opening balances that follow each month of a range."""
     warehouse = _warehouse(spark, args)
@@ -170,6 +188,7 @@ _OPTIONS = {
     "prefix": {"default": "", "help": "prefix of the raw, staging and dwh namespaces"},
     "csv": {"required": True, "help": "a CSV file or a folder of them"},
     "multiline": {"action": "store_true", "help": "allow line breaks inside quoted cells"},
+    "incremental": {"action": "store_true", "help": "recompute and test only what has changed"},
     "day": _DAY,
     "first": _DAY,
     "last": _DAY,
@@ -201,7 +220,7 @@ def _parser() -> argparse.ArgumentParser:
 
     store, csv = ("warehouse", "prefix"), ("csv", "multiline")
     limits = ("max-amount", "max-error-rate")
-    add(run_day, *store, *csv, "day", *limits)
+    add(run_day, *store, *csv, "day", *limits, "incremental")
     whole = add(rebuild, *store, "multiline")
     whole.add_argument("--csv", help="the export; needed for the load task")
     whole.add_argument("--only", nargs="+", choices=runs.REBUILD_TASKS, default=runs.REBUILD_TASKS)
@@ -210,7 +229,8 @@ def _parser() -> argparse.ArgumentParser:
     add(backfill, *store, *csv, "first", "last", *limits)
     add(catch_up, *store, "requests", "exports", "multiline", *limits)
     add(salvage, *store, "csv", "name")
-    add(refresh, *store, "day")
+    add(refresh, *store)
+    add(verify, *store)
     add(close_months, *store, "first", "last")
     add(gate, *store, "day", *limits, "json")
     add(check, *csv, *limits, "json")

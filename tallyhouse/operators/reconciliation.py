@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from tallyhouse.frames import calendar, union_all
 from tallyhouse.functions.dates import days_between, utc_day, within_days
 from tallyhouse.functions.money import or_zero, total
-from tallyhouse.functions.predicates import is_stageable, names_where
+from tallyhouse.functions.predicates import any_of, is_stageable, names_where
 from tallyhouse.operators.profiling import repeated_ids
 from tallyhouse.operators.skew import salted_join
 from tallyhouse.operators.staging import stage_bookings
-from tallyhouse.schema import EVENT_BODY_COLUMNS, EVENT_COLUMNS, TOTAL
+from tallyhouse.schema import EVENT_BODY_COLUMNS, EVENT_COLUMNS, MART_COLUMNS, MART_KEY, TOTAL
 from tallyhouse.sources.scratch import materialize
 
 
@@ -94,6 +94,31 @@ def migration_diff(staged: DataFrame, legacy: DataFrame, first: date, last: date
     )
 
 
+def mart_drift(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """The seller-days on which a stored mart is not what its events give.
+
+    ``drift`` is ``missing`` for a day that the mart lacks, ``orphaned`` for one without events, and
+    otherwise ``stale``. The gaps are stored less recomputed, with what is absent counting as 0.
+    """
+    measures = [name for name in MART_COLUMNS if name not in MART_KEY]
+    pairs = stored.select(*MART_KEY, F.struct(*measures).alias("held")).join(
+        recomputed.select(*MART_KEY, F.struct(*measures).alias("due")), list(MART_KEY), "full"
+    )
+    held, due = F.col("held"), F.col("due")
+    differs = any_of(~held[name].eqNullSafe(due[name]) for name in measures)
+    drift = F.when(held.isNull(), "missing").when(due.isNull(), "orphaned").when(differs, "stale")
+
+    def gap(name: str) -> Column:
+        return (or_zero(held[name]) - or_zero(due[name])).cast(TOTAL)
+
+    return pairs.select(
+        *MART_KEY,
+        drift.alias("drift"),
+        gap("net_change").alias("net_gap"),
+        gap("running_balance").alias("balance_gap"),
+    ).dropna(subset="drift")
+
+
 def reload_preview(stored: DataFrame, offered: DataFrame, first: date, last: date) -> DataFrame:
     """What replacing each day's ``stored`` rows with the ``offered`` ones would add and remove."""
 

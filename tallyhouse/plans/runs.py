@@ -1,6 +1,6 @@
 """The daily run and the full rebuild: a few tasks in a row that stop at the first failure.
 
-Scheduling and retrying are left to the caller. Every task can be repeated without changing results.
+Scheduling and retrying are left to the caller. Repeating a task never changes its results.
 """
 
 import json
@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
+from functools import cache, partial
 
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, TimestampType
@@ -17,7 +18,7 @@ from tallyhouse.operators.data_tests import DataTestsFailed, require_passed
 from tallyhouse.operators.quality import Gate
 from tallyhouse.plans.loads import load_all, load_day
 from tallyhouse.plans.monitoring import gate_day
-from tallyhouse.plans.transforms import check_models, rebuild_mart
+from tallyhouse.plans.transforms import Models, rebuild_mart, refresh_mart, stored_models
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.schema import layout
 from tallyhouse.sources.exports import MalformedExport
@@ -42,7 +43,7 @@ TASK_LOG_SCHEMA = layout(
 
 @dataclass(frozen=True)
 class Outcome:
-    """How a task ended. ``measure`` is rows loaded, gate errors, mart rows or failing tests."""
+    """How a task ended. ``measure`` is rows loaded, gate errors, rows built or failing tests."""
 
     status: str
     measure: int | None = None
@@ -69,17 +70,22 @@ def run_day(
     gate: Gate = Gate(),
     on_failure: FailureHandler = log_failure,
     multiline: bool = False,
+    incremental: bool = False,
 ) -> dict[str, Outcome]:
     """Reload a day, gate it, rebuild the mart and test it.
 
     A day that the gate blocks stays in the raw table until it is reloaded, and the mart is left as
     it was. ``loads.backfill`` is the variant that checks before it writes.
+
+    ``incremental`` gives the same mart, but recomputes and tests only the days from the first one
+    that has changed since the last build.
     """
+    build = cache(partial(refresh_mart if incremental else rebuild_mart, warehouse))
     tasks = {
         "load": lambda: _load(lambda: load_day(warehouse, export_path, day, multiline)),
         "gate": lambda: _gate(warehouse, day, gate),
-        "transform": lambda: Outcome(OK, rebuild_mart(warehouse)),
-        "test": lambda: _test(warehouse),
+        "transform": lambda: Outcome(OK, build().mart.count()),
+        "test": lambda: _test(build()),
     }
     return _run(warehouse, day, tasks, on_failure)
 
@@ -94,8 +100,8 @@ def rebuild(
     """Build the warehouse from one export, without the gate. ``only`` picks some of the tasks."""
     tasks = {
         "load": lambda: _load(lambda: load_all(warehouse, export_path, multiline)),
-        "transform": lambda: Outcome(OK, rebuild_mart(warehouse)),
-        "test": lambda: _test(warehouse),
+        "transform": lambda: Outcome(OK, rebuild_mart(warehouse).mart.count()),
+        "test": lambda: _test(stored_models(warehouse)),
     }
     if unknown := set(only) - set(tasks):
         raise ValueError(f"unknown tasks: {sorted(unknown)}")
@@ -117,9 +123,9 @@ def _gate(warehouse: Warehouse, day: date, gate: Gate) -> Outcome:
     return Outcome(status, report.error_count, report.summary(), json.dumps(report.document()))
 
 
-def _test(warehouse: Warehouse) -> Outcome:
+def _test(models: Models) -> Outcome:
     try:
-        require_passed(check_models(warehouse))
+        require_passed(models.test_results())
     except DataTestsFailed as failed:
         return Outcome(FAILED, len(failed.failures), str(failed))
     return Outcome(OK, 0)

@@ -1,5 +1,6 @@
 """Jobs that build and test the layers above the raw table."""
 
+from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType
 
+from tallyhouse.frames import empty_frame
 from tallyhouse.functions.dates import DAY, months_between
 from tallyhouse.functions.predicates import is_stageable
 from tallyhouse.operators.balances import (
@@ -27,18 +29,30 @@ from tallyhouse.sources.tables import PartitionedTable, SnapshotTable
 OPENING_SCHEMA = layout(window_start=DateType(), seller_id=StringType(), opening_balance=TOTAL)
 
 
-def rebuild_mart(warehouse: Warehouse) -> int:
-    """Recompute the mart from the whole raw table, define the views, and count the mart's rows."""
-    warehouse.mart.replace(daily_balances(stage_bookings(warehouse.raw.read())))
-    warehouse.register()
-    return warehouse.mart.read().count()
+@dataclass(frozen=True)
+class Models:
+    """Staging and the mart, or the parts of them that a refresh has recomputed."""
+
+    staging: DataFrame
+    mart: DataFrame
+
+    def test_results(self) -> DataFrame:
+        return run_model_tests(self.staging, self.mart)
 
 
-def check_models(warehouse: Warehouse) -> DataFrame:
-    """Results of the standard data tests on staging and the mart, as SQL users see them."""
-    if not warehouse.spark.catalog.tableExists(warehouse.mart_name):
+def stored_models(warehouse: Warehouse) -> Models:
+    """The whole of both models, as SQL users see them."""
+    spark = warehouse.spark
+    if not spark.catalog.tableExists(warehouse.mart_name):
         warehouse.register()
-    return run_model_tests(*map(warehouse.spark.table, (warehouse.staging_name, warehouse.mart_name)))
+    return Models(spark.table(warehouse.staging_name), spark.table(warehouse.mart_name))
+
+
+def rebuild_mart(warehouse: Warehouse) -> Models:
+    """Recompute the mart from the whole raw table and define the views."""
+    warehouse.mart.replace(daily_balances(stage_bookings(warehouse.raw.read())))
+    warehouse.register()
+    return stored_models(warehouse)
 
 
 def refresh_openings_table(warehouse: Warehouse) -> PartitionedTable:
@@ -47,14 +61,18 @@ def refresh_openings_table(warehouse: Warehouse) -> PartitionedTable:
     return PartitionedTable(warehouse.spark, path, OPENING_SCHEMA, "window_start", ["seller_id"])
 
 
-def refresh_mart_from(warehouse: Warehouse, day: date) -> None:
-    """Bring the mart up to date after raw rows of ``day`` or later changed.
+def refresh_mart(warehouse: Warehouse) -> Models:
+    """Bring the mart up to date by recomputing it from the first day that loads have changed.
 
-    The earliest copy of an id wins, so such a change cannot touch an earlier day. Of the history,
-    the refresh needs only each seller's balance and the ids that are taken already.
+    The earliest copy of an id wins, so a change cannot touch an earlier day. Of the history, the
+    refresh needs only each seller's balance and the ids that are taken already.
     """
-    if warehouse.mart.table.latest() is None:
-        raise ValueError("there is no mart to refresh yet; rebuild it first")
+    spark, day = warehouse.spark, warehouse.changed_since()
+    if day == date.min or warehouse.mart.table.latest() is None:
+        return rebuild_mart(warehouse)
+    if day is None:
+        return Models(empty_frame(spark, EVENT_SCHEMA), empty_frame(spark, MART_SCHEMA))
+
     openings = refresh_openings_table(warehouse)
     openings.replace_partitions(
         warehouse.mart.read(before=day)
@@ -63,18 +81,21 @@ def refresh_mart_from(warehouse: Warehouse, day: date) -> None:
         .withColumn("window_start", F.lit(day)),
         clear=[day],
     )
+    events = _staged_since(warehouse.raw.read(), day)
+    balances = balances_from_openings(daily_flows(events), openings.read_partitions([day]))
+    warehouse.mart.replace(balances.select(*MART_COLUMNS), first=day)
+    warehouse.register()
+    return Models(events, warehouse.mart.read(first=day))
+
 
-    raw, is_history = warehouse.raw.read(), F.col("dt") < F.lit(day)
-    recent = stage_bookings(raw.where(~is_history))
-    recent = materialize(recent.select("event_id", "event_ts", "seller_id", "signed_amount"), "recent")
+def _staged_since(raw: DataFrame, day: date) -> DataFrame:
+    """The staged events of ``day`` and later. Of earlier partitions, only ids are shuffled."""
+    is_history = F.col("dt") < F.lit(day)
+    recent = materialize(stage_events(raw.where(~is_history)), "recent-events")
     # If the recent ids are few enough to broadcast, the history is filtered by them at the scan.
     earlier_ids = raw.where(is_history & is_stageable()).select("event_id").distinct()
     taken = earlier_ids.join(recent.select("event_id"), "event_id", "left_semi")
-    flows = daily_flows(recent.join(taken, "event_id", "left_anti"))
-
-    balances = balances_from_openings(flows, openings.read_partitions([day]))
-    warehouse.mart.replace(balances.select(*MART_COLUMNS), first=day)
-    warehouse.register()
+    return recent.join(materialize(taken, "taken-ids"), "event_id", "left_anti")
 
 
 def monthly_openings_table(warehouse: Warehouse) -> PartitionedTable:

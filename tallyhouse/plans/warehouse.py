@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructType
 
+from tallyhouse.frames import sql_text
 from tallyhouse.functions.dates import month_start, utc_day
 from tallyhouse.operators.staging import staging_view_sql
 from tallyhouse.schema import MART_COLUMNS, MART_KEY, MART_SCHEMA, RAW_SCHEMA, layout
@@ -20,7 +21,7 @@ RAW_ORDER = ("seller_id", "event_ts")
 
 
 def as_raw_rows(events: DataFrame) -> DataFrame:
-    """Events with their partition ``dt`` and, unless they have one, the time now as ``loaded_at``."""
+    """Events with their partition ``dt`` and, if they lack one, the time now as ``loaded_at``."""
     if "loaded_at" not in events.columns:
         events = events.withColumn("loaded_at", F.current_timestamp())
     return events.withColumn("dt", utc_day("event_ts"))
@@ -63,7 +64,9 @@ class Warehouse:
         self.spark = spark
         self.root = files.qualified(spark, root)
         self.prefix = prefix
-        self.raw = PartitionedTable(spark, self.path("raw/events"), RAW_TABLE_SCHEMA, "dt", RAW_ORDER)
+        self.raw = PartitionedTable(
+            spark, self.path("raw/events"), RAW_TABLE_SCHEMA, "dt", RAW_ORDER
+        )
         self.mart = DailyMart(spark, self.path("dwh/seller_balance_daily"))
         self.raw_name = f"{prefix}raw.events"
         self.staging_name = f"{prefix}staging.stg_events"
@@ -74,25 +77,34 @@ class Warehouse:
 
     def replace_raw(self, events: DataFrame) -> None:
         """Make ``events`` the whole raw table."""
+        self._mark_changed(date.min)
         self.raw.overwrite(as_raw_rows(events))
-        self._raw_changed(days=None)
+        self._update_catalog(days=None)
 
     def replace_raw_days(self, events: DataFrame, days: Sequence[date]) -> int:
         """Make ``events`` the rows of ``days`` and count them. A day without any ends up empty."""
+        if not days:
+            return 0
+        self._mark_changed(min(days))
         rows = as_raw_rows(events).where(F.col("dt").isin(list(days)))
         rows_per_day = dict(rows.groupBy("dt").count().collect())
         if rows_per_day:
             self.raw.replace_partitions(rows)
         self.raw.clear_partitions(day for day in days if day not in rows_per_day)
-        self._raw_changed(list(rows_per_day))
+        self._update_catalog(list(rows_per_day))
         return sum(rows_per_day.values())
 
+    def changed_since(self) -> date | None:
+        """The first day whose raw rows were replaced after the mart was last built, if any were."""
+        days = files.list_names(self.spark, self._changed_days_folder())
+        return date.fromisoformat(min(days)) if days else None
+
     def register(self) -> None:
         """Create whatever the catalog lacks, and point the mart's view at the current files."""
         for layer in LAYERS:
             self.spark.sql(
                 f"CREATE DATABASE IF NOT EXISTS {self.prefix}{layer} "
-                f"LOCATION {_quoted(self.path(layer))}"
+                f"LOCATION {sql_text(self.path(layer))}"
             )
         if self._create_table(self.raw_name, self.raw.path, self.raw.schema, ["dt"]):
             self.spark.catalog.recoverPartitions(self.raw_name)
@@ -101,6 +113,14 @@ class Warehouse:
         )
         self._register_mart()
 
+    def _changed_days_folder(self) -> str:
+        # Named after the mart's next version, so that publishing it settles the changes at once.
+        return self.path(f"ops/changed_days/for_version={self.mart.table.next_number()}")
+
+    def _mark_changed(self, day: date) -> None:
+        """Called ahead of the change itself, so that a stop in between cannot hide it."""
+        files.make_folder(self.spark, f"{self._changed_days_folder()}/{day}")
+
     def _register_mart(self) -> None:
         table, versions = self.mart.table, f"{self.mart_name}_versions"
         schema = layout(table.schema, **{COMMIT: LongType()})
@@ -128,7 +148,7 @@ class Warehouse:
         self.spark.sql(
             f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet "
             f"PARTITIONED BY ({', '.join(f'`{column}`' for column in partitions)}) "
-            f"LOCATION {_quoted(path)} TBLPROPERTIES ('ledger.folder' = {_quoted(path)})"
+            f"LOCATION {sql_text(path)} TBLPROPERTIES ('ledger.folder' = {sql_text(path)})"
         )
         return True
 
@@ -146,7 +166,7 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {clauses}")
         self.spark.catalog.refreshTable(name)
 
-    def _raw_changed(self, days: Sequence[date] | None) -> None:
+    def _update_catalog(self, days: Sequence[date] | None) -> None:
         """Tell the catalog about the days written, or with None that any day may have changed."""
         if not self._is_registered(self.raw_name, self.raw.path):
             return
@@ -154,7 +174,3 @@ class Warehouse:
             self.spark.sql(f"REPAIR TABLE {self.raw_name} SYNC PARTITIONS")
         else:
             self._add_partitions(self.raw_name, [f"dt = '{day}'" for day in days])
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators import profiling
+from tallyhouse.operators import profiling, reconciliation
+from tallyhouse.operators.balances import daily_balances
 from tallyhouse.plans.legacy import ConstrainedEvents, upsert_balances
 from tallyhouse.queries.common import EVENT, WITH_RECORDS, empty_warehouse, exports_folder, mart_sql
 from tallyhouse.schema import EVENT_COLUMNS
@@ -48,6 +49,24 @@ FROM fresh UNION ALL FROM legacy_balances ANTI JOIN fresh USING (seller_id, dt)
 """
 
 
+def legacy_mart_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the old stored mart is not what the old events give. An upsert leaves the orphans."""
+    recomputed = daily_balances(read_table(spark, data_dir, "legacy_events"))
+    return reconciliation.mart_drift(read_table(spark, data_dir, "legacy_balances"), recomputed)
+
+
+LEGACY_MART_DRIFT_SQL = f"""
+SELECT seller_id, dt, CASE
+        WHEN held.dt IS NULL THEN 'missing' WHEN due.dt IS NULL THEN 'orphaned'
+        WHEN [held.inflow, held.outflow, held.net_change, held.running_balance] IS DISTINCT FROM
+            [due.inflow, due.outflow, due.net_change, due.running_balance] THEN 'stale' END AS drift,
+    coalesce(held.net_change, 0) - coalesce(due.net_change, 0) AS net_gap,
+    coalesce(held.running_balance, 0) - coalesce(due.running_balance, 0) AS balance_gap
+FROM legacy_balances held FULL JOIN ({mart_sql("legacy_events")}) due USING (seller_id, dt)
+WHERE drift IS NOT NULL
+"""
+
+
 def legacy_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event ids that occur more than once in the raw table."""
     return profiling.repeated_ids(read_raw_events(spark, data_dir))

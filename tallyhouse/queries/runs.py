@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.dates import within_days
 from tallyhouse.plans.catch_up import CatchUp
 from tallyhouse.plans.runs import rebuild, run_day, task_log
-from tallyhouse.plans.transforms import rebuild_mart, refresh_mart_from
+from tallyhouse.plans.transforms import rebuild_mart, refresh_mart
 from tallyhouse.queries.common import (
     BAD_AMOUNT,
     KNOWN_TYPES,
@@ -47,6 +47,33 @@ WHERE 'nightly' NOT IN (FROM damaged)
 """
 
 
+def daily_run_incremental(
+    spark: SparkSession,
+    data_dir: str,
+    days: Sequence[date] = (date(2026, 2, 24), date(2026, 2, 27)),
+    export: str = "nightly",
+) -> DataFrame:
+    """A built mart after daily runs that recompute only from the first day that has changed.
+
+    A day that the gate blocks stays loaded, so the next run that passes takes it in as well.
+    """
+    warehouse, path = loaded_warehouse(spark, data_dir), export_folder(spark, data_dir, export)
+    rebuild_mart(warehouse)
+    for day in days:
+        run_day(warehouse, path, day, incremental=True)
+    return warehouse.mart.read()
+
+
+DAILY_RUN_INCREMENTAL_SQL = f"""{_WITH_OFFERS}, runs AS (
+    SELECT ds, NOT coalesce(blocks, false) AS passes
+    FROM (VALUES (DATE '2026-02-24'), (DATE '2026-02-27')) days(ds)
+    LEFT JOIN (FROM offers WHERE export_name = 'nightly') USING (ds)
+), built AS (SELECT ds FROM runs WHERE ds <= (SELECT max(ds) FROM runs WHERE passes)),
+raw AS ({reloaded_sql("raw_events", "nightly", "FROM built")}), staged AS ({staged_sql("raw")})
+{mart_sql("staged")}
+"""
+
+
 def daily_run_restart(
     spark: SparkSession,
     data_dir: str,
@@ -136,7 +163,7 @@ def incremental_balance_refresh(
     path = export_folder(spark, data_dir, export)
     offered = parse_export(spark, path, keep=within_days("event_ts", day, day))
     warehouse.replace_raw_days(offered.records, [day])
-    refresh_mart_from(warehouse, day)
+    refresh_mart(warehouse)
     return warehouse.mart.read()
 
 

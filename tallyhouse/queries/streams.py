@@ -22,7 +22,7 @@ from tallyhouse.streaming.alerts import OverdraftAlerts, PayoutVelocity, RefundB
 from tallyhouse.streaming.ingest import MessageIngest, UploadAdmission
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.streaming.ledger import ChangeAdjustments, LiveBalances, LiveStaging
-from tallyhouse.streaming.metrics import HourlyFlows, QualityMetrics
+from tallyhouse.streaming.metrics import HourlyFlows, ProvisionalFlows, QualityMetrics
 from tallyhouse.streaming.redeliveries import RedeliveryFilter
 from tallyhouse.streaming.replay import replay, replay_uploads
 
@@ -103,6 +103,24 @@ FROM (SELECT *, loaded_at > event_ts + INTERVAL 24 HOURS AS is_late FROM ({_VERS
 """
 
 
+def stream_provisional_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily flows from the rows loaded within a day of their time, with state that expires."""
+    return _replay_raw(ProvisionalFlows, spark, data_dir)
+
+
+STREAM_PROVISIONAL_FLOWS_SQL = f"""
+WITH timed AS (
+    SELECT {EVENT}, abs(epoch_us(loaded_at) - epoch_us(event_ts)) <= 86400000000 AS is_prompt
+    FROM raw_events WHERE {IS_VALID}
+)
+SELECT seller_id, event_ts::DATE AS dt, count(*) FILTER (is_prompt) AS events,
+    sum(if(is_prompt, {CREDIT}, 0)) AS inflow, sum(if(is_prompt, {DEBIT}, 0)) AS outflow,
+    sum(if(is_prompt, {SIGNED}, 0)) AS net_change, count(*) FILTER (NOT is_prompt) AS deferred_rows
+FROM (SELECT DISTINCT * FROM timed WHERE is_prompt UNION ALL FROM timed WHERE NOT is_prompt)
+GROUP BY ALL
+"""
+
+
 def stream_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row checks as live metrics per hour of arrival, with an alert above the error limit."""
     return _replay_raw(QualityMetrics, spark, data_dir)

@@ -1,20 +1,22 @@
-"""Streams that keep hourly figures current."""
+"""Streams that keep figures per hour or day current."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, TimestampType
+from pyspark.sql.types import BooleanType, DateType, DoubleType, LongType, StringType, TimestampType
 
-from tallyhouse.functions.dates import DAY, micros, micros_between, utc_hour
-from tallyhouse.functions.money import credit, debit, share, total
-from tallyhouse.functions.predicates import is_above_rate
+from tallyhouse.frames import union_all
+from tallyhouse.functions.dates import DAY, MINUTE, micros, micros_between, utc_hour
+from tallyhouse.functions.money import credit, debit, flow_totals, share, total
+from tallyhouse.functions.predicates import is_above_rate, is_stageable
+from tallyhouse.operators.balances import per_day
 from tallyhouse.operators.quality import Gate
 from tallyhouse.plans.warehouse import RAW_TABLE_SCHEMA, as_raw_rows
-from tallyhouse.schema import RAW_SCHEMA, TOTAL, layout
+from tallyhouse.schema import EVENT_COLUMNS, MART_KEY, RAW_SCHEMA, TOTAL, layout
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import AppendTable, KeyedTable
-from tallyhouse.streaming.dedup import new_versions
+from tallyhouse.streaming.dedup import first_sightings, new_versions
 from tallyhouse.streaming.job import StreamJob
 
 
@@ -57,6 +59,53 @@ class HourlyFlows(StreamJob):
         return self.hours.read()
 
 
+class ProvisionalFlows(StreamJob):
+    """Flows per seller and day from prompt rows alone, with state that does not grow with history.
+
+    A row is prompt if it was loaded within ``horizon`` of its event time, either way. Exact copies
+    among these count once. All other rows are counted and ``deferred`` to the day reload.
+
+    Rows must arrive in the order of ``loaded_at``. No prompt row can then be more than twice the
+    horizon behind another, so the watermark expires state without ever dropping one.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, horizon: timedelta = DAY):
+        super().__init__(spark, root)
+        self.horizon = horizon
+        schema = layout(
+            seller_id=StringType(),
+            dt=DateType(),
+            events=LongType(),
+            inflow=TOTAL,
+            outflow=TOTAL,
+            net_change=TOTAL,
+            deferred_rows=LongType(),
+        )
+        self.days = KeyedTable(spark, f"{root}/days", schema, key=MART_KEY)
+        self.deferred = AppendTable(spark, f"{root}/deferred", RAW_TABLE_SCHEMA)
+
+    def track(self, stream: DataFrame) -> DataFrame:
+        valid = stream.where(is_stageable())
+        is_prompt = F.abs(micros_between("event_ts", "loaded_at")) <= micros(self.horizon)
+        delay = f"{micros(2 * self.horizon + MINUTE)} microseconds"
+        prompt = valid.where(is_prompt).withWatermark("event_ts", delay)
+        return union_all([valid.where(~is_prompt), first_sightings(prompt, EVENT_COLUMNS)])
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        is_deferred = F.col("loaded_at").isNotNull()
+        days = per_day(
+            rows,
+            F.count_if(~is_deferred).alias("events"),
+            *flow_totals(F.when(~is_deferred, F.col("signed_amount"))),
+            F.count_if(is_deferred).alias("deferred_rows"),
+        )
+        self.deferred.append(as_raw_rows(rows.where(is_deferred)), batch)
+        self.days.accumulate(materialize(days, "days"), batch)
+
+    def result(self) -> DataFrame:
+        return self.days.read()
+
+
 class QualityMetrics(StreamJob):
     """The gate's row checks per hour of arrival, with an ``alert`` above its error rate."""
 

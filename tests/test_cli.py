@@ -39,7 +39,7 @@ def test_backfill_refresh_and_export(run, warehouse, tmp_path):
     later = write_csv(tmp_path / "b.csv", [event("b", "2026-06-02")])
     period = ["--first", "2026-06-02", "--last", "2026-06-03"]
     assert run("backfill", "--csv", later, *period) == 0
-    assert run("refresh", "--day", "2026-06-02") == 0
+    assert [run(command) for command in ("verify", "refresh", "verify")] == [1, 0, 0]
     assert values(warehouse.mart.read(), "running_balance") == [10, 20]
     assert run("close-months", *period) == 0
 

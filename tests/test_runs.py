@@ -90,12 +90,43 @@ def test_incremental_refreshes_equal_full_rebuilds(spark, warehouse):
     may = {path for path in warehouse.mart.read().inputFiles() if "2026-05" in path}
     for day, count in [(days[5], 6), (days[3], 0), (days[2], 9), (days[6], 0)]:
         warehouse.replace_raw_days(frame(spark, events_of(day, count)), [day])
-        transforms.refresh_mart_from(warehouse, day)
+        transforms.refresh_mart(warehouse)
         rebuilt = daily_balances(stage_events(warehouse.raw.read()))
         assert_same_rows(spark.table(warehouse.mart_name).toArrow(), rebuilt.toArrow())
     assert may and may == {path for path in warehouse.mart.read().inputFiles() if "2026-05" in path}
 
 
+def test_an_incremental_run_takes_in_an_earlier_blocked_day_and_tests_only_new_days(
+    spark, warehouse, tmp_path
+):
+    def run(day, *records):
+        export = write_csv(tmp_path / f"{day}.csv", records)
+        return runs.run_day(warehouse, export, june(day), incremental=True)
+
+    assert statuses(run(1, event("a", event_type="gift"))) == ["ok", "ok", "ok", "failed"]
+    assert warehouse.changed_since() is None
+    assert run(2, *[event("b", "2026-06-02")] * 2)["gate"].status == "failed"
+    assert warehouse.changed_since() == june(2)
+
+    outcomes = run(3, event("c", "2026-06-03"), event("a", "2026-06-03"))
+    assert statuses(outcomes) == ["ok"] * 4 and outcomes["transform"].measure == 2
+    assert values(spark.table(warehouse.mart_name), "running_balance") == [10, 20, 30]
+    assert transforms.refresh_mart(warehouse).mart.isEmpty()
+
+
+def test_a_refresh_notices_a_full_load_and_a_load_that_stopped_midway(spark, warehouse, monkeypatch):
+    warehouse.replace_raw(frame(spark, [event("a"), event("b", "2026-06-02")]))
+    transforms.refresh_mart(warehouse)
+    warehouse.replace_raw(frame(spark, [event("c", signed="1"), event("d", "2026-06-02")]))
+    assert values(transforms.refresh_mart(warehouse).mart, "running_balance") == [1, 11]
+
+    monkeypatch.setattr(warehouse.raw, "clear_partitions", lambda days: list(days) and 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        warehouse.replace_raw_days(frame(spark, [event("e", signed="2")]), [june(1), june(2)])
+    transforms.refresh_mart(warehouse)
+    assert values(warehouse.mart.read(), "running_balance") == [2, 12]
+
+
 def test_closing_a_month_again_replaces_only_its_window(spark, warehouse):
     may, table = date(2026, 5, 1), transforms.monthly_openings_table(warehouse)
     transforms.close_months(warehouse, frame(spark, [event("a", "2026-05-31")]), may, june(1))

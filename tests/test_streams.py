@@ -7,7 +7,7 @@ from tallyhouse.sources import files
 from tallyhouse.streaming.alerts import RefundBursts
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.streaming.ledger import LiveBalances, LiveStaging
-from tallyhouse.streaming.metrics import HourlyFlows
+from tallyhouse.streaming.metrics import HourlyFlows, ProvisionalFlows
 from tallyhouse.streaming.redeliveries import RedeliveryFilter
 from tests.support import assert_same_rows, at, event, frame, june, run_sql, values
 
@@ -31,6 +31,7 @@ def deliver(spark, tmp_path):
         "stream_hourly_flows",
         "stream_overdraft_alerts",
         "stream_payout_velocity",
+        "stream_provisional_flows",
         "stream_quality_metrics",
         "stream_refund_bursts",
         "stream_stage_events",
@@ -72,6 +73,31 @@ def test_a_late_earlier_copy_moves_its_money_and_restates_later_days(spark, tmp_
     assert "idle" not in values(job.mart.written_by(1), "seller_id")
 
 
+def test_a_copy_that_displaced_another_can_be_displaced_in_turn(spark, tmp_path, deliver):
+    job = LiveBalances(spark, str(tmp_path))
+    deliver(job, event("a", "2026-06-09", "S9"), event("a", "2026-06-04", "S4"))
+    for day in (3, 5, 2):
+        deliver(job, event("a", f"2026-06-0{day}", f"S{day}", signed=day))
+    assert values(job.result(), "seller_id", "dt", "running_balance") == [("S2", june(2), 2)]
+
+
+def test_provisional_flows_forget_old_events_and_lose_none(spark, tmp_path, deliver):
+    job, first = ProvisionalFlows(spark, str(tmp_path)), event("a", "2026-06-01")
+    deliver(job, first)
+    deliver(job, first | {"loaded_at": at("2026-06-02")})
+    deliver(job, event("early", "2026-06-10", loaded_at=at("2026-06-09")))
+    deliver(job, event("slow", "2026-06-08", loaded_at=at("2026-06-09")))
+    deliver(job, first | {"loaded_at": at("2026-06-09")})
+    assert values(job.result(), "dt", "events", "deferred_rows") == [
+        (june(1), 1, 1),
+        (june(8), 1, 0),
+        (june(10), 1, 0),
+    ]
+    assert values(job.deferred.read(), "event_id") == ["a"]
+    state = spark.read.format("statestore").load(f"{job.root}/checkpoint")
+    assert values(state, "key.event_id") == ["early", "slow"]
+
+
 def test_batches_of_one_run_are_told_apart(spark, tmp_path):
     inbox, job = str(tmp_path / "inbox"), LiveStaging(spark, str(tmp_path))
     for day in (3, 3, 2, 4):
