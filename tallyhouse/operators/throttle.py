@@ -10,30 +10,29 @@ from tallyhouse.functions.dates import micros, micros_between
 from tallyhouse.operators.skew import salted_join
 from tallyhouse.sources.scratch import materialize
 
-# The most instants that one key's array may hold: 800 KB.
-FOLD_LIMIT = 100_000
+# The most instants that one key's array may hold: 8 MB.
+FOLD_LIMIT = 1_000_000
 
 
-def throttle(
+def throttled(
     instants: DataFrame, key: str, time: str, pause: timedelta, fold_limit: int = FOLD_LIMIT
 ) -> DataFrame:
-    """Keep each key's first instant, and then every one more than ``pause`` after the last kept.
+    """The instants to drop if a key keeps its first, and then each more than ``pause`` later.
 
-    Each choice depends on the one before, so this is a fold over a key's sorted instants. Keys with
-    more than ``fold_limit`` are never gathered; they get the same result by repeated aggregation.
+    Each choice depends on the one before, so this is a fold over the sorted instants of the keys
+    that repeat. Keys with more than ``fold_limit`` are never gathered; they get the same result by
+    repeated aggregation.
     """
     instants = instants.select(key, time)
-    crowded = instants.groupBy(key).count().where(F.col("count") > fold_limit)
-    if crowded.isEmpty():
-        return _fold(instants, key, time, pause)
-    marked = salted_join(instants, materialize(crowded, "crowded"), [key], "count", [time], "left")
-    is_crowded = F.col("count").isNotNull()
-    return union_all(
-        [
-            _fold(marked.where(~is_crowded), key, time, pause),
-            _hop(materialize(marked.where(is_crowded), "crowded-instants"), key, time, pause),
-        ]
-    )
+    repeated = materialize(instants.groupBy(key).count().where("count > 1"), "repeated-keys")
+    contested = salted_join(instants, repeated, [key], "count", [time])
+    is_crowded = F.col("count") > fold_limit
+    dropped = _fold(contested.where(~is_crowded), key, time, pause)
+    if repeated.where(is_crowded).isEmpty():
+        return dropped
+    crowded = materialize(contested.where(is_crowded), "crowded-instants")
+    passed_over = crowded.join(_hop(crowded, key, time, pause), [key, time], "left_anti")
+    return dropped.unionByName(passed_over.select(key, time))
 
 
 def _fold(instants: DataFrame, key: str, time: str, pause: timedelta) -> DataFrame:
@@ -43,11 +42,11 @@ def _fold(instants: DataFrame, key: str, time: str, pause: timedelta) -> DataFra
 
     gathered = instants.groupBy(key).agg(F.sort_array(F.collect_list(time)).alias("instants"))
     kept = F.aggregate("instants", F.slice("instants", 1, 1), keep_if_due)
-    return gathered.select(key, F.explode(kept).alias(time))
+    return gathered.select(key, F.explode(F.array_except("instants", kept)).alias(time))
 
 
 def _hop(instants: DataFrame, key: str, time: str, pause: timedelta) -> DataFrame:
-    """Find one more instant per key and pass. A span of n pauses takes at most n + 1 passes."""
+    """The instants to keep, one more per key and pass. A span of n pauses takes n + 1 passes."""
     passes, candidates = [], instants
     while True:
         kept = candidates.groupBy(key, "count").agg(F.min(time).alias("last_kept"))

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.dates import DAY, micros, micros_between
 from tallyhouse.functions.predicates import is_stageable
-from tallyhouse.operators.throttle import throttle
+from tallyhouse.operators.throttle import throttled
 from tallyhouse.schema import EVENT_BODY_COLUMNS, RAW_SCHEMA
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import AppendTable, SnapshotTable
@@ -42,11 +42,13 @@ class RedeliveryFilter(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         # A remembered delivery precedes the whole batch, so it starts its id's chain.
-        instants = rows.select(_DELIVERY).unionByName(self.memory.read(batch))
-        passed = throttle(instants, "event_id", "loaded_at", self.quiet_period)
-        passed = materialize(passed, "passed-deliveries")
-        self.emitted.append(rows.join(passed, _DELIVERY, "left_semi"), batch)
+        remembered = self.memory.read(batch)
+        instants = rows.select(_DELIVERY).unionByName(remembered)
+        dropped = throttled(instants, "event_id", "loaded_at", self.quiet_period)
+        dropped = materialize(dropped, "suppressed-deliveries")
+        self.emitted.append(rows.join(dropped, _DELIVERY, "left_anti"), batch)
 
+        passed = self.emitted.read_batch(batch).select(_DELIVERY).unionByName(remembered)
         now = instants.agg(F.max("loaded_at")).scalar()
         is_quiet = micros_between("loaded_at", now) < micros(self.quiet_period)
         self.memory.publish(passed.where(is_quiet), batch=batch)

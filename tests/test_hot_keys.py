@@ -12,7 +12,7 @@ from tallyhouse.functions.dates import DAY
 from tallyhouse.operators import ordered
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.skew import salted_join
-from tallyhouse.operators.throttle import throttle
+from tallyhouse.operators.throttle import throttled
 from tallyhouse.schema import layout
 from tests.support import assert_same_rows, at, event, frame, values
 
@@ -109,5 +109,5 @@ def test_throttle_gives_the_same_for_crowded_keys(spark, fold_limit):
         if not expected or expected[-1][0] != key or instant > expected[-1][1] + DAY:
             expected.append((key, instant))
     rows = frame(spark, [event(key, instant) for key, instant in instants])
-    kept = throttle(rows, "event_id", "loaded_at", DAY, fold_limit)
-    assert values(kept, "event_id", "loaded_at") == expected
+    dropped = throttled(rows, "event_id", "loaded_at", DAY, fold_limit)
+    assert values(dropped, "event_id", "loaded_at") == sorted(set(instants) - set(expected))
