@@ -1,6 +1,7 @@
 """Command line for the jobs that a scheduler calls. Exit code 1 means that the data was refused."""
 
 import argparse
+import inspect
 import json
 import logging
 import sys
@@ -10,6 +11,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse import queries
 from tallyhouse.operators.balances import daily_balances
 from tallyhouse.operators.quality import Gate, QualityReport
 from tallyhouse.operators.reconciliation import mart_drift
@@ -182,6 +184,20 @@ def stream(spark: SparkSession, args: Arguments) -> bool:
     return True
 
 
+def query(spark: SparkSession, args: Arguments) -> bool:
+    """Run a query by name on a folder of tables, and write its result to a new Parquet folder."""
+    function = queries.by_name()[args.query]
+    declared = inspect.signature(function).parameters.values()
+    defaults = {each.name: each.default for each in declared if each.default is not each.empty}
+    chosen = {}
+    for name, _, text in (setting.partition("=") for setting in args.set):
+        if name not in defaults:
+            raise SystemExit(f"{args.query} has no parameter {name}, only {list(defaults)}")
+        chosen[name] = _parsed_like(defaults[name], text)
+    function(spark, args.tables, **chosen).write.parquet(args.out)
+    return True
+
+
 _DAY = {"type": date.fromisoformat, "required": True, "metavar": "YYYY-MM-DD"}
 _OPTIONS = {
     "warehouse": {"required": True, "help": "root folder of the warehouse"},
@@ -199,6 +215,8 @@ _OPTIONS = {
     "exports": {"required": True, "help": "folder with one entry per export"},
     "name": {"required": True, "help": "name of this salvage; using it again replaces its tables"},
     "out": {"required": True, "help": "folder to write"},
+    "tables": {"required": True, "help": "folder that holds <table>.parquet"},
+    "set": {"nargs": "+", "default": [], "metavar": "NAME=VALUE", "help": "the query's parameters"},
     "inbox": {"required": True, "help": "folder to watch"},
     "state": {"required": True, "help": "folder for the job's checkpoint and tables"},
     "every": {"help": "keep running at this interval, e.g. '1 minute'; default: catch up and stop"},
@@ -239,9 +257,17 @@ def _parser() -> argparse.ArgumentParser:
     add(legacy_upsert, *store)
     watching = add(stream, "inbox", "state", "every", "batch-bytes")
     watching.add_argument("job", choices=[*STREAMS, UPLOAD_STREAM])
+    named = add(query, "tables", "out", "set")
+    named.add_argument("query", choices=sorted(queries.by_name()), metavar="QUERY")
     return parser
 
 
+def _parsed_like(default: object, text: str) -> object:
+    if isinstance(default, tuple):
+        return tuple(_parsed_like(default[0], part) for part in text.split(","))
+    return date.fromisoformat(text) if isinstance(default, date) else type(default)(text)
+
+
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.prefix)
 

@@ -4,3 +4,23 @@ Jobs that store something do so in a new folder under ``spark.checkpoint.dir`` a
 read back from it. Where SQL can state a result, a constant next to the function does, in DuckDB's
 dialect; the tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+
+def by_name() -> dict[str, Callable[..., DataFrame]]:
+    """All queries of this package. Further parameters of theirs have defaults."""
+    topics = [found.name for found in pkgutil.iter_modules(__path__) if found.name != "common"]
+    return {
+        name: function
+        for module in (importlib.import_module(f"{__name__}.{topic}") for topic in topics)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and "data_dir" in inspect.signature(function).parameters
+    }

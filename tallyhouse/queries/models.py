@@ -63,6 +63,8 @@ def seller_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every staged event scored by how unusual its amount, type, source and hour are for its seller."""
-    events = materialize(stage_events(read_raw_events(spark, data_dir)), "staged")
-    return HabitModel.fit(events, scratch_path(spark, "habit-model")).score(events, were_fitted=True)
+    """How unusual each staged event's amount, type, source and hour are for its seller."""
+    staged = stage_events(read_raw_events(spark, data_dir))
+    events = materialize(staged.drop("currency", "amount", "direction"), "staged")
+    model = HabitModel.fit(events, scratch_path(spark, "habit-model"))
+    return model.score(events, were_fitted=True)

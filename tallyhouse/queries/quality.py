@@ -13,6 +13,8 @@ from tallyhouse.operators.balances import daily_balances
 from tallyhouse.operators.quality import Gate, incidents
 from tallyhouse.operators.staging import stage_events
 from tallyhouse.plans.monitoring import metrics_table, record_history
+from tallyhouse.queries import staging
+from tallyhouse.queries.balances import daily_balance_mart
 from tallyhouse.queries.common import (
     BAD_AMOUNT,
     BAD_DOMAIN,
@@ -153,9 +155,12 @@ GROUP BY check_name, run
 
 
 def model_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Results of the eleven standard tests on staging and the mart."""
-    staged = stage_events(read_raw_events(spark, data_dir))
-    return data_tests.run_model_tests(staged, daily_balances(staged))
+    """Results of the eleven standard tests on the staging view and the stored mart.
+
+    ``data_tests.require_passed`` turns a failure among them into an exception.
+    """
+    view, mart = staging.stage_events(spark, data_dir), daily_balance_mart(spark, data_dir)
+    return data_tests.run_model_tests(view, mart)
 
 
 MODEL_DATA_TESTS_SQL = f"""{WITH_MART}

@@ -79,3 +79,18 @@ def test_streams_catch_up_with_a_folder(spark, tmp_path):
 
     frame(spark, [event("a"), event("a")]).write.parquet(str(tmp_path / "staging-in"))
     assert values(LiveStaging(spark, stream("staging")).result(), "event_id") == ["a"]
+
+
+def test_any_query_runs_by_name_with_its_parameters(spark, tmp_path):
+    def run(name, *settings):
+        folders = ["--tables", str(tmp_path), "--out", str(tmp_path / name)]
+        assert cli.main(["query", name, *folders, "--set", *settings], spark) == 0
+        return spark.read.parquet(str(tmp_path / name))
+
+    events = [event("a", signed="30"), event("b", "2026-06-02")]
+    frame(spark, events).write.parquet(str(tmp_path / "raw_events.parquet"))
+    assert values(run("rolling_seller_features", "window_days=1,2"), "net_2d") == [30, 40]
+    report = run("gate_raw_day", "day=2026-06-01", "max_amount=29.99")
+    assert values(report.where("failed_rows > 0"), "check_name") == ["amount_within_range"]
+    with pytest.raises(SystemExit, match="no parameter days"):
+        run("balance_aging", "days=2026-06-01")

@@ -1,24 +1,20 @@
 """Every query that SQL can state, compared with that SQL in DuckDB."""
 
-import importlib
-import pkgutil
+import inspect
 
 import pytest
 
 from tallyhouse import queries
 from tests.support import assert_same_rows, run_sql
 
-
-def _stated_queries():
-    for found in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        module = importlib.import_module(found.name)
-        for name, query in vars(module).items():
-            sql = getattr(module, f"{name.upper()}_SQL", None)
-            if sql and getattr(query, "__module__", None) == module.__name__:
-                yield pytest.param(query, sql, id=name)
-
-
-every_query = pytest.mark.parametrize("query, sql", list(_stated_queries()))
+every_query = pytest.mark.parametrize(
+    "query, sql",
+    [
+        pytest.param(query, sql, id=name)
+        for name, query in queries.by_name().items()
+        if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+    ],
+)
 
 
 @every_query
