@@ -96,8 +96,9 @@ def json_cells(payload: Column) -> Column:
     parsed = F.from_json(sealed, ArrayType(EVENT_TEXT_SCHEMA), _STRICT_JSON)
 
     def field(fields: Column, name: str) -> Column:
-        nested = rf'\A\s*+\{{(?:(?!"{name}"\s*+:)(?:{_JSON_FLAT}|{_JSON_NESTED}))*+"{name}"\s*+:\s*+'
-        source = F.regexp_extract(payload, f"{nested}({_JSON_NESTED})", 1)
+        label = rf'"{name}"\s*+:\s*+'
+        earlier_fields = rf"\A\s*+\{{(?:(?!{label})(?:{_JSON_FLAT}|{_JSON_NESTED}))*+"
+        source = F.regexp_extract(payload, f"{earlier_fields}{label}({_JSON_NESTED})", 1)
         looks_nested = fields[name].substr(1, 1).isin("{", "[")
         return F.coalesce(F.when(looks_nested, empty_as_null(source)), fields[name]).alias(name)
 

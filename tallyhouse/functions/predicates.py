@@ -28,7 +28,8 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
 
 def is_bookable() -> Column:
     """Whether a row names an account and a time, which it needs to move a balance."""
-    return F.col("event_ts").isNotNull() & F.col("seller_id").isNotNull() & (F.col("seller_id") != "")
+    seller = F.col("seller_id")
+    return F.col("event_ts").isNotNull() & seller.isNotNull() & (seller != "")
 
 
 def is_stageable() -> Column:

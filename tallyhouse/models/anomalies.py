@@ -61,13 +61,13 @@ class HabitModel:
         ).write.parquet(f"{path}/profiles")
 
         stored = events.sparkSession.read.parquet(f"{path}/profiles")
-        pooled = stored.select(F.explode("counts").alias("cell", "count"))
-        pooled.groupBy("cell").agg(F.sum("count").alias("count")).write.parquet(f"{path}/marketplace")
+        by_cell = stored.select(F.explode("counts").alias("cell", "count")).groupBy("cell")
+        by_cell.agg(F.sum("count").alias("count")).write.parquet(f"{path}/marketplace")
         return cls.load(events.sparkSession, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "HabitModel":
-        return cls(spark.read.parquet(f"{path}/profiles"), spark.read.parquet(f"{path}/marketplace"))
+        return cls(*[spark.read.parquet(f"{path}/{part}") for part in ("profiles", "marketplace")])
 
     def score(self, events: DataFrame, were_fitted: bool) -> DataFrame:
         """Each event's four surprises, their sum and the largest of them as ``main_reason``.
@@ -101,13 +101,15 @@ class HabitModel:
             return F.log2((own_total + PRIOR_EVENTS) / (own(aspect) + PRIOR_EVENTS * prior))
 
         bits = {aspect: F.col(f"{aspect}_surprise") for aspect in ASPECTS}
-        ranked = [F.struct(bit.alias("bits"), F.lit(name).alias("aspect")) for name, bit in bits.items()]
+        largest = F.greatest(
+            *[F.struct(bits[name].alias("bits"), F.lit(name).alias("aspect")) for name in ASPECTS]
+        )
         return rows.select(
             "event_id",
             "seller_id",
             "event_ts",
             *[surprise(aspect).alias(f"{aspect}_surprise") for aspect in ASPECTS],
-        ).withColumns({"anomaly_score": sum(bits.values()), "main_reason": F.greatest(*ranked)["aspect"]})
+        ).withColumns({"anomaly_score": sum(bits.values()), "main_reason": largest["aspect"]})
 
 
 def _is_kind(kind: str) -> Column:

@@ -73,7 +73,10 @@ def daily_inflow(events: DataFrame) -> DataFrame:
 def fit_inflow_model(daily: DataFrame, start: date, horizon_days: int) -> InflowModel:
     """Fit on the days before ``start``. Only sums of fixed size leave the cluster."""
     history = daily.where(F.col("dt") < F.lit(start))
-    return InflowModel(_level_weights(history, start, horizon_days), _weekday_factors(history, start))
+    return InflowModel(
+        level_weights=_level_weights(history, start, horizon_days),
+        weekday_factors=_weekday_factors(history, start),
+    )
 
 
 def squared_errors(forecasts: DataFrame, daily: DataFrame) -> dict[str, float]:
@@ -129,8 +132,11 @@ def _level_weights(history: DataFrame, start: date, horizon_days: int) -> list[f
 
 
 def _weekday_factors(history: DataFrame, start: date) -> list[float]:
-    recent = history.where((F.datediff(F.lit(start), "dt") <= 7 * SEASON_WEEKS) & (F.col("inflow") > 0))
-    per_date = recent.groupBy("dt").agg(F.sum("inflow").alias("inflow"), F.count("*").alias("sellers"))
+    per_date = (
+        history.where((F.datediff(F.lit(start), "dt") <= 7 * SEASON_WEEKS) & (F.col("inflow") > 0))
+        .groupBy("dt")
+        .agg(F.sum("inflow").alias("inflow"), F.count("*").alias("sellers"))
+    )
     means = [F.avg(F.when(F.weekday("dt") == weekday, F.col("inflow"))) for weekday in range(7)]
     seller_days, *typical = per_date.agg(F.sum("sellers"), *means).first()
     if None in typical:

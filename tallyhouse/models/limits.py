@@ -47,6 +47,10 @@ class _Trim:
         self.low = max(self.low, self.mean - self.reach - SLACK)
         self.high = min(self.high, self.mean + self.reach + SLACK)
 
+    def limits(self) -> tuple[float, float]:
+        """The lower and upper limit, as amounts."""
+        return math.exp(self.mean - self.reach), math.exp(self.mean + self.reach)
+
 
 def calibrate_limits(events: DataFrame, deviations: float = 3.0) -> DataFrame:
     """Trim log amounts beyond so many standard deviations until none is left to trim.
@@ -74,8 +78,8 @@ def calibrate_limits(events: DataFrame, deviations: float = 3.0) -> DataFrame:
             trims[kind].observe(kept, offsets / kept, squares / kept, deviations)
 
     limits = [
-        (kind, t.trims, t.kept, t.events - t.kept, math.exp(t.mean - t.reach), math.exp(t.mean + t.reach))
-        for kind, t in trims.items()
+        (kind, trim.trims, trim.kept, trim.events - trim.kept, *trim.limits())
+        for kind, trim in trims.items()
     ]
     return literal_frame(events.sparkSession, LIMITS_SCHEMA, limits)
 

@@ -59,7 +59,8 @@ def fit_risk_model(signals: DataFrame) -> PipelineModel:
     reviews, arrears = known.agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first()
     if arrears in (0, reviews):
         base_rate = f"CAST({(arrears + 1) / (reviews + 2)} AS DOUBLE)"
-        return PipelineModel([SQLTransformer(statement=f"SELECT *, {base_rate} AS {SCORE} FROM __THIS__")])
+        constant = SQLTransformer(statement=f"SELECT *, {base_rate} AS {SCORE} FROM __THIS__")
+        return PipelineModel([constant])
     stages = [
         VectorAssembler(inputCols=list(_signals()), outputCol="features"),
         LogisticRegression(labelCol=LABEL, regParam=0.01, maxIter=50, tol=1e-5),

@@ -15,7 +15,7 @@ from tallyhouse.frames import fan_out, union_all
 from tallyhouse.functions.dates import midnight, utc_day
 from tallyhouse.functions.money import credit, debit, flow_totals, or_zero, total
 from tallyhouse.functions.predicates import is_implausible, is_stageable
-from tallyhouse.operators.staging import BOOKING_COLUMNS
+from tallyhouse.operators.staging import BOOKED_COLUMNS, BOOKING_COLUMNS
 from tallyhouse.schema import MAX_AMOUNT, TOTAL
 
 SELLER = ("seller_id",)
@@ -115,14 +115,15 @@ def restatements(raw: DataFrame, closed_on: date) -> DataFrame:
     """
     cutoff = F.lit(midnight(closed_on))
     copy = F.struct(*BOOKING_COLUMNS)
+    copy_at_closing = F.when(F.col("loaded_at") < cutoff, copy)
     winners = (
         raw.where(is_stageable() & (F.col("event_ts") < cutoff))
         .groupBy("event_id")
-        .agg(F.min(F.when(F.col("loaded_at") < cutoff, copy)).alias("old"), F.min(copy).alias("new"))
+        .agg(F.min(copy_at_closing).alias("old"), F.min(copy).alias("new"))
     )
 
     def booking(side: str, in_old: Column, in_new: Column) -> Column:
-        fields = [F.col(side)[name].alias(name) for name in ("event_ts", "seller_id", "signed_amount")]
+        fields = [F.col(side)[name].alias(name) for name in BOOKED_COLUMNS]
         return F.struct(*fields, in_old.alias("in_old"), in_new.alias("in_new"))
 
     same = F.col("old").eqNullSafe(F.col("new"))

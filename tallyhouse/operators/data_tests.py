@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import LongType, StringType
 
 from tallyhouse.frames import empty_frame, fan_out, literal_frame, union_all
 from tallyhouse.functions.money import or_zero
@@ -91,15 +91,14 @@ def mart_tests() -> list[DataTest]:
 
 def run_tests(model: DataFrame, tests: Sequence[DataTest | QueryTest]) -> DataFrame:
     """``test_name``, ``failures`` and ``passed`` for every test."""
-    names = literal_frame(model.sparkSession, layout(test_name=StringType()), [[t.name] for t in tests])
-    tallies = [names.withColumn("failures", F.lit(0).cast("long"))]
+    schema = layout(test_name=StringType(), failures=LongType())
+    tallies = [literal_frame(model.sparkSession, schema, [(test.name, 0) for test in tests])]
     if shared := [test for test in tests if isinstance(test, DataTest)]:
         tallies.append(_tally(model, shared))
-    tallies += [
-        test.violations(model).select(F.lit(test.name).alias("test_name"), F.lit(1).alias("failures"))
-        for test in tests
-        if isinstance(test, QueryTest)
-    ]
+    for test in tests:
+        if isinstance(test, QueryTest):
+            counted = test.violations(model).agg(F.count("*").alias("failures"))
+            tallies.append(counted.withColumn("test_name", F.lit(test.name)))
     results = union_all(tallies).groupBy("test_name").agg(F.sum("failures").alias("failures"))
     return results.withColumn("passed", F.col("failures") == 0)
 
@@ -178,7 +177,7 @@ def run_declared_tests(rules: DataFrame, models: Mapping[str, DataFrame]) -> Dat
         F.count_if(~is_null & (F.col("rows") > 1)).alias("repeated_values"),
         F.count("value").alias("distinct_values"),
     )
-    listed = rules.select("rule_id", *target, F.explode(F.array_distinct("accepted")).alias("value"))
+    listed = rules.withColumn("value", F.explode(F.array_distinct("accepted")))
     accepted = listed.join(values, [*target, "value"], "left_semi").groupBy("rule_id").count()
 
     kind = F.col("test_kind")

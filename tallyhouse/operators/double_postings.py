@@ -34,8 +34,11 @@ def _links(raw: DataFrame, within: timedelta) -> DataFrame:
     smallest id. Two slots match if the last row of one is close enough to the first of the next.
     """
     cell = [*LOOKALIKE, "slot"]
-    rows = raw.where(is_stageable()).dropna(subset=LOOKALIKE)
-    rows = rows.select(*LOOKALIKE, time_slot("event_ts", within).alias("slot"), "event_id", "event_ts")
+    rows = (
+        raw.where(is_stageable())
+        .dropna(subset=LOOKALIKE)
+        .select(*LOOKALIKE, time_slot("event_ts", within).alias("slot"), "event_id", "event_ts")
+    )
     cells = rows.groupBy(*cell).agg(
         F.count("*").alias("rows"),
         F.min("event_id").alias("a"),

@@ -69,7 +69,7 @@ def aged_balances(events: DataFrame, day: date, bands: Sequence[int] = (7, 30, 9
     """Each seller's balance on ``day`` split by age; ``bands`` are rising upper ages in days.
 
     The oldest money is settled first, so what is left is always the newest money of the balance's
-    sign. The part up to an age is that much recent money, capped at the balance: no order is needed.
+    sign. The part up to an age is that much recent money, capped at the balance, with no sorting.
     """
     age = F.datediff(F.lit(day), utc_day("event_ts"))
     sellers = (

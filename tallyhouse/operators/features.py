@@ -30,8 +30,12 @@ def rolling_features(events: DataFrame, window_days: Sequence[int] = (7, 30)) ->
     ).withColumn("day", F.unix_date("dt"))
     by_day = Window.partitionBy("seller_id").orderBy("day")
 
+    def through(value: Column | str, days_ago: int) -> Column:
+        return or_zero(F.sum(value).over(by_day.rangeBetween(Window.unboundedPreceding, -days_ago)))
+
     def trailing(value: Column | str, days: int) -> Column:
-        return F.sum(value).over(by_day.rangeBetween(1 - days, 0))
+        # Spark sums a sliding frame anew for every row, but a growing one only once.
+        return through(value, 0) - through(value, days)
 
     flows = {"inflow": "inflow", "outflow": "outflow", "net": "net_change"}
     longest = max(window_days)
@@ -46,7 +50,7 @@ def rolling_features(events: DataFrame, window_days: Sequence[int] = (7, 30)) ->
         ],
         trailing(F.lit(1), longest).alias(f"active_days_{longest}d"),
         refund_share.alias(f"refund_share_{longest}d"),
-        F.sum("net_change").over(by_day).alias("running_balance"),
+        through("net_change", 0).alias("running_balance"),
     )
 
 

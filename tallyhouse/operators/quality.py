@@ -219,9 +219,8 @@ class Gate:
     def report_rows(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """The verdicts as a flat table with one row per group and check."""
         outcomes = self._verdicts(self.counts(rows, by), by).select("*", F.inline("checks"))
-        return outcomes.select(
-            *by, "check_name", "severity", "passed", "failed_rows", "total_rows", "blocking", "details"
-        )
+        verdict = ["severity", "passed", "failed_rows", "total_rows", "blocking", "details"]
+        return outcomes.select(*by, "check_name", *verdict)
 
     def reports(self, rows: DataFrame, by: Sequence[str]) -> Iterator[QualityReport]:
         """One report per group, in order, fetched a partition at a time."""

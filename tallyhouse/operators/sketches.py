@@ -40,6 +40,7 @@ def daily_seller_sketches(raw: DataFrame) -> DataFrame:
 def active_sellers(sketches: DataFrame, period_days: Sequence[int] = (1, 7, 30)) -> DataFrame:
     """Distinct sellers in the periods that end on each sketched day, from the sketches alone."""
     age = F.col("age")
+    own_rows = F.max(F.when(age == 0, F.col("row_count")))
 
     def sellers(days: int) -> Column:
         merged = F.hll_union_agg(F.when(age < days, F.col("sketch")))
@@ -48,19 +49,21 @@ def active_sellers(sketches: DataFrame, period_days: Sequence[int] = (1, 7, 30))
     return (
         sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(period_days) - 1))))
         .groupBy(F.date_add("dt", age).alias("dt"))
-        .agg(F.max(F.when(age == 0, F.col("row_count"))).alias("row_count"), *map(sellers, period_days))
+        .agg(own_rows.alias("row_count"), *map(sellers, period_days))
         .where(F.col("row_count").isNotNull())
     )
 
 
-def amount_quantiles(raw: DataFrame, permilles: Sequence[int] = (10, 500, 900, 990, 999)) -> DataFrame:
+def amount_quantiles(
+    raw: DataFrame, permilles: Sequence[int] = (10, 500, 900, 990, 999)
+) -> DataFrame:
     """Amount quantiles per month and known event type, from KLL sketches.
 
     The sketches hold whole cents, so every estimate is an amount that really occurred.
     """
     group = ["month_start", "event_type"]
-    amounts = raw.where(F.col("event_type").isin(*EVENT_TYPES)).dropna(subset=["event_ts", "amount"])
-    cents = amounts.select(
+    known_types = raw.where(F.col("event_type").isin(*EVENT_TYPES))
+    cents = known_types.dropna(subset=["event_ts", "amount"]).select(
         month_start(utc_day("event_ts")).alias("month_start"),
         "event_type",
         _merge_group().alias("merge_group"),

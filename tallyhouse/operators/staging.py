@@ -14,6 +14,8 @@ from tallyhouse.functions.dates import DAY, midnight
 from tallyhouse.functions.predicates import is_stageable
 from tallyhouse.schema import DIRECTION_OF_TYPE, EVENT_BODY_COLUMNS
 
+# All that a balance needs to know of an event.
+BOOKED_COLUMNS = ("event_ts", "seller_id", "signed_amount")
 # A column after signed_amount can only break a tie between copies that book the same money.
 BOOKING_COLUMNS = EVENT_BODY_COLUMNS[: EVENT_BODY_COLUMNS.index("signed_amount") + 1]
 

@@ -1,8 +1,8 @@
 """Works off a queue of requests to reload and gate single days.
 
 Served one by one, a long queue would parse each export and rewrite each day many times. Since a
-request replaces its whole day, every outcome follows from per-day counts, and only the last accepted
-request of each day has to be written.
+request replaces its whole day, every outcome follows from per-day counts, and only the last
+accepted request of each day has to be written.
 """
 
 from datetime import date
@@ -37,8 +37,8 @@ RUN_LOG_SCHEMA = layout(
 class CatchUp:
     """Serves requests from the exports under ``exports_root`` and keeps a ``log`` of them.
 
-    Outcomes are written to ``intents`` before the raw table changes and to ``log`` afterwards. A run
-    that stopped in between is finished from its intent, whose counts still describe the old table.
+    Outcomes are written to ``intents`` before the raw table changes and to ``log`` afterwards. A
+    run that stopped in between is finished from its intent, whose counts describe the old table.
     """
 
     def __init__(
@@ -48,7 +48,9 @@ class CatchUp:
         self.exports_root = exports_root
         self.gate = gate
         self.multiline = multiline
-        self.intents = AppendTable(warehouse.spark, warehouse.path("ops/run_intents"), RUN_LOG_SCHEMA)
+        self.intents = AppendTable(
+            warehouse.spark, warehouse.path("ops/run_intents"), RUN_LOG_SCHEMA
+        )
         self.log = AppendTable(warehouse.spark, warehouse.path("ops/run_log"), RUN_LOG_SCHEMA)
 
     def serve(self, requests: DataFrame) -> None:
@@ -80,7 +82,8 @@ class CatchUp:
         stored = self.warehouse.raw.read_partitions(days).groupBy(F.col("dt").alias("ds")).count()
 
         loaded = F.when(F.col("is_sound"), or_zero("total_rows"))
-        earlier = Window.partitionBy("ds").orderBy(*_TURN).rowsBetween(Window.unboundedPreceding, -1)
+        in_turn = Window.partitionBy("ds").orderBy(*_TURN)
+        earlier = in_turn.rowsBetween(Window.unboundedPreceding, -1)
         rows_before = F.coalesce(F.last(loaded, ignorenulls=True).over(earlier), or_zero("count"))
         status = F.when(loaded.isNull(), REFUSED).when(F.col("blocking"), BLOCKED).otherwise(PASSED)
         return (

@@ -1,4 +1,4 @@
-"""Jobs with the old warehouse's rules: constraints instead of staging, upserts instead of rebuilds."""
+"""Jobs with the old warehouse's rules: constraints in place of staging, and upserts."""
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -87,6 +87,6 @@ def _verdicts(exports: ParsedExport, stored: DataFrame) -> DataFrame:
 
 
 def upsert_balances(mart: DailyMart, events: DataFrame) -> None:
-    """Upsert the balances of unstaged ``events`` by seller and day. Unmatched stored rows survive."""
+    """Upsert the balances of unstaged ``events`` by seller and day. Other stored rows stay."""
     fresh = materialize(daily_balances(events), "fresh-balances")
     mart.replace(mart.read().join(fresh, list(MART_KEY), "left_anti").unionByName(fresh))

@@ -1,4 +1,4 @@
-"""Loads of CSV exports into the raw layer. They replace rather than add, so reruns add no copies."""
+"""Loads of CSV exports into the raw layer. They replace days, so reruns add no copies."""
 
 from datetime import date
 
@@ -27,7 +27,8 @@ def load_day(warehouse: Warehouse, export_path: str, day: date, multiline: bool
 
     Raises ``MalformedExport``, before anything changes, if any record of the export is malformed.
     """
-    export = parse_export(warehouse.spark, export_path, within_days("event_ts", day, day), multiline)
+    on_day = within_days("event_ts", day, day)
+    export = parse_export(warehouse.spark, export_path, on_day, multiline)
     return warehouse.replace_raw_days(export.well_formed_or_raise(), [day])
 
 

@@ -62,7 +62,8 @@ FROM ({mart_sql("trusted")}) JOIN (
 def balance_from_openings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running balances that start from signed-off opening balances instead of from zero."""
     daily = balances.daily_flows(bookings(spark, data_dir))
-    rebased = balances.balances_from_openings(daily, read_table(spark, data_dir, "opening_balances"))
+    openings = read_table(spark, data_dir, "opening_balances")
+    rebased = balances.balances_from_openings(daily, openings)
     return rebased.select("seller_id", "dt", "window_start", "net_change", "running_balance")
 
 
@@ -145,7 +146,8 @@ def calendar_balances(
 
 CALENDAR_BALANCES_SQL = f"""{WITH_MART}
 SELECT seller_id, day AS dt, bool_or(mart.dt = day) AS has_events,
-    sum(if(mart.dt = day, mart.net_change, 0)) AS net_change, sum(mart.net_change) AS running_balance
+    sum(if(mart.dt = day, mart.net_change, 0)) AS net_change,
+    sum(mart.net_change) AS running_balance
 FROM mart JOIN ({dates_sql("2025-11-01", "2026-02-28")}) ON mart.dt <= day
 GROUP BY seller_id, day
 """

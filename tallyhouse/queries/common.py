@@ -66,7 +66,9 @@ IS_VALID = "event_id IS NOT NULL AND event_ts IS NOT NULL AND seller_id <> ''"
 KNOWN_TYPES = "('order', 'payout', 'refund', 'fee')"
 BAD_DOMAIN = f"NOT coalesce(event_type IN {KNOWN_TYPES} AND direction IN ('in', 'out'), false)"
 BAD_AMOUNT = "coalesce(abs(amount) > 10000, true)"
-MISSING_REQUIRED = "(coalesce(event_id, '') = '' OR coalesce(seller_id, '') = '' OR event_ts IS NULL)"
+MISSING_REQUIRED = (
+    "(coalesce(event_id, '') = '' OR coalesce(seller_id, '') = '' OR event_ts IS NULL)"
+)
 CREDIT = "CASE WHEN signed_amount > 0 THEN signed_amount ELSE 0 END"
 DEBIT = "CASE WHEN signed_amount < 0 THEN -signed_amount ELSE 0 END"
 SIGNED = "coalesce(signed_amount, 0)"
@@ -89,13 +91,15 @@ def mart_sql(events: str, account: str = "seller_id") -> str:
 
 
 def dates_sql(first: str, last: str, step: str = "1 DAY") -> str:
-    return f"SELECT unnest(generate_series(DATE '{first}', DATE '{last}', INTERVAL {step}))::DATE AS day"
+    series = f"generate_series(DATE '{first}', DATE '{last}', INTERVAL {step})"
+    return f"SELECT unnest({series})::DATE AS day"
 
 
 def _readable_time(cell: str) -> str:
     return f"""({cell} IS NULL OR coalesce(
         regexp_full_match({cell}, '[0-9: -]{{19}}') AND {cell} NOT LIKE '0000%'
-        AND strftime(try_strptime({cell}, '%Y-%m-%d %H:%M:%S'), '%Y-%m-%d %H:%M:%S') = {cell}, false))"""
+        AND strftime(try_strptime({cell}, '%Y-%m-%d %H:%M:%S'), '%Y-%m-%d %H:%M:%S') = {cell},
+        false))"""
 
 
 def _readable_amount(cell: str) -> str:
@@ -115,7 +119,8 @@ WITH_STAGED = f"WITH staged AS ({staged_sql('raw_events')})"
 WITH_MART = f"{WITH_STAGED}, mart AS ({mart_sql('staged')})"
 WITH_RECORDS = f"""
 WITH split AS (
-    SELECT line_id, export_name, regexp_full_match(line_text, '{_CELL}(,{_CELL}){{8}}') AS is_shaped,
+    SELECT line_id, export_name,
+        regexp_full_match(line_text, '{_CELL}(,{_CELL}){{8}}') AS is_shaped,
         [nullif(if(c LIKE '"%', replace(c[2:-2], '""', '"'), c), '')
             FOR c IN regexp_extract_all(line_text || ',', '{_CELL},', 1)] AS cells
     FROM export_lines WHERE line_no <> 1 AND line_text <> ''

@@ -12,7 +12,7 @@ from tallyhouse.sources.scratch import scratch_path
 
 
 def legacy_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each export, whether the old event table would take it under its key and not-null rules."""
+    """For each export, whether it meets the old event table's key and not-null rules."""
     inherited = read_table(spark, data_dir, "legacy_events")
     table = ConstrainedEvents(spark, scratch_path(spark, "legacy-events"), inherited)
     return table.rehearse(exports_folder(spark, data_dir))
@@ -58,8 +58,9 @@ def legacy_mart_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 LEGACY_MART_DRIFT_SQL = f"""
 SELECT seller_id, dt, CASE
         WHEN held.dt IS NULL THEN 'missing' WHEN due.dt IS NULL THEN 'orphaned'
-        WHEN [held.inflow, held.outflow, held.net_change, held.running_balance] IS DISTINCT FROM
-            [due.inflow, due.outflow, due.net_change, due.running_balance] THEN 'stale' END AS drift,
+        WHEN [held.inflow, held.outflow, held.net_change, held.running_balance]
+            IS DISTINCT FROM [due.inflow, due.outflow, due.net_change, due.running_balance]
+        THEN 'stale' END AS drift,
     coalesce(held.net_change, 0) - coalesce(due.net_change, 0) AS net_gap,
     coalesce(held.running_balance, 0) - coalesce(due.running_balance, 0) AS balance_gap
 FROM legacy_balances held FULL JOIN ({mart_sql("legacy_events")}) due USING (seller_id, dt)

@@ -95,8 +95,10 @@ def backfill_audited_days(
 
 
 BACKFILL_AUDITED_DAYS_SQL = f"""{WITH_RECORDS}, offered AS (
-    SELECT event_ts::DATE AS day, count(*) AS n, count(*) FILTER (is_error) AS errors, sum({SIGNED}) AS net
-    FROM (SELECT *, {IS_ERROR_ROW} AS is_error FROM records WHERE export_name = 'nightly') GROUP BY ALL
+    SELECT event_ts::DATE AS day, count(*) AS n, count(*) FILTER (is_error) AS errors,
+        sum({SIGNED}) AS net
+    FROM (SELECT *, {IS_ERROR_ROW} AS is_error FROM records WHERE export_name = 'nightly')
+    GROUP BY ALL
 ), stored AS (
     SELECT event_ts::DATE AS day, count(*) AS n, sum({SIGNED}) AS net FROM raw_events GROUP BY ALL
 )
@@ -104,7 +106,10 @@ SELECT day AS ds, coalesce(offered.n, 0) AS export_rows, coalesce(errors, 0) AS
     error_rows = 0 AND is_sound AS published,
     coalesce(if(published, offered.n, stored.n), 0) AS rows_after,
     coalesce(if(published, offered.net, stored.net), 0) AS net_after
-FROM (SELECT day, 'nightly' NOT IN (FROM damaged) AS is_sound FROM ({dates_sql("2026-02-15", "2026-03-03")}))
+FROM (
+    SELECT day, 'nightly' NOT IN (FROM damaged) AS is_sound
+    FROM ({dates_sql("2026-02-15", "2026-03-03")})
+)
 LEFT JOIN offered USING (day) LEFT JOIN stored USING (day)
 """
 
@@ -118,8 +123,8 @@ def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LOAD_WITH_QUARANTINE_SQL = f"""{WITH_RECORDS}, judged AS (
     SELECT line_id, coalesce(fault,
-        if(event_id IS NULL OR event_ts IS NULL OR seller_id IS NULL, 'missing_key', 'loaded')) AS status,
-        {EVENT}
+        if(event_id IS NULL OR event_ts IS NULL OR seller_id IS NULL, 'missing_key', 'loaded')
+    ) AS status, {EVENT}
     FROM lines
 )
 FROM judged WHERE status = 'loaded'
@@ -149,8 +154,10 @@ offered AS (SELECT {EVENT} FROM records WHERE export_name = 'nightly'), effects
 )
 SELECT day AS ds, count(*) FILTER (sign = 0) AS unchanged_rows,
     count(*) FILTER (sign = 1) AS added_rows, count(*) FILTER (sign = -1) AS removed_rows,
-    coalesce(sum(sign * signed_amount), 0) AS net_effect, added_rows + removed_rows > 0 AS needs_reload
-FROM ({dates_sql("2026-02-15", "2026-03-03")}) LEFT JOIN effects ON event_ts::DATE = day GROUP BY day
+    coalesce(sum(sign * signed_amount), 0) AS net_effect,
+    added_rows + removed_rows > 0 AS needs_reload
+FROM ({dates_sql("2026-02-15", "2026-03-03")}) LEFT JOIN effects ON event_ts::DATE = day
+GROUP BY day
 """
 
 

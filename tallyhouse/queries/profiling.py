@@ -34,8 +34,8 @@ COLUMN_PROFILE_SQL = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS column_name, count(*) AS total_rows, count(*) - count({name}) AS null_rows,
         count(DISTINCT {name}) AS distinct_values,
-        (SELECT coalesce(max(n), 0) FROM (SELECT count({name}) AS n FROM raw_events GROUP BY {name}))
-            AS top_value_rows,
+        (SELECT coalesce(max(n), 0)
+            FROM (SELECT count({name}) AS n FROM raw_events GROUP BY {name})) AS top_value_rows,
         if({is_text}, count(*) FILTER ({name}::VARCHAR = ''), NULL) AS empty_rows,
         if({is_text}, coalesce(max(length({name}::VARCHAR)), 0), NULL) AS max_length
     FROM raw_events"""
@@ -55,7 +55,8 @@ SELECT source_system, count(*) AS deliveries, count(*) FILTER (delay < 0) AS ear
     list_sort(list(delay))[(count(*) * 95 + 99) // 100] AS p95_seconds,
     list_sort(list(delay))[(count(*) * 99 + 99) // 100] AS p99_seconds, max(delay) AS max_seconds
 FROM (
-    SELECT source_system, floor((epoch_us(loaded_at) - epoch_us(event_ts)) / 1000000)::BIGINT AS delay
+    SELECT source_system,
+        floor((epoch_us(loaded_at) - epoch_us(event_ts)) / 1000000)::BIGINT AS delay
     FROM raw_events WHERE event_ts IS NOT NULL
 ) GROUP BY source_system
 """
@@ -69,7 +70,8 @@ def source_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 SOURCE_OUTAGES_SQL = """
 SELECT source_system,
     lag(event_ts) OVER (PARTITION BY source_system ORDER BY event_ts) AS silent_from,
-    event_ts AS silent_until, (epoch_us(silent_until) - epoch_us(silent_from)) // 1000000 AS silent_seconds
+    event_ts AS silent_until,
+    (epoch_us(silent_until) - epoch_us(silent_from)) // 1000000 AS silent_seconds
 FROM raw_events WHERE event_ts IS NOT NULL AND source_system <> ''
 QUALIFY epoch_us(silent_until) - epoch_us(silent_from) > 3600000000
 """

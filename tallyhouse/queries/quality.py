@@ -43,14 +43,16 @@ SELECT event_ts::DATE AS ds, {MISSING_REQUIRED} AS missing_required,
 FROM raw_events"""
 
 _COUNTS = """count(*) AS total_rows,
-    count(*) FILTER (missing_required) AS missing_required, count(*) FILTER (repeated_id) AS repeated_id,
+    count(*) FILTER (missing_required) AS missing_required,
+    count(*) FILTER (repeated_id) AS repeated_id,
     count(*) FILTER (bad_amount) AS bad_amount, count(*) FILTER (bad_domain) AS bad_domain"""
 
 
 def _report_sql(counts: str, group: str = "") -> str:
     return f"""
     WITH counts AS (SELECT *, missing_required + repeated_id + bad_amount AS errors FROM ({counts}))
-    SELECT {group} check_name, severity, passed, failed_rows, total_rows, errors > 0 AS blocking, details
+    SELECT {group} check_name, severity, passed, failed_rows, total_rows, errors > 0 AS blocking,
+        details
     FROM counts, LATERAL (VALUES
         ('required_fields_not_null', 'error', missing_required = 0, missing_required,
             missing_required || ' rows lack one of event_id, event_ts, seller_id'),
@@ -80,7 +82,8 @@ WITH split AS (
     FROM upload_rows
 ), numbers AS (
     SELECT *, ltrim(parts.whole || parts.fraction, '0') AS digits,
-        length(digits) - length(parts.fraction) + coalesce(try_cast(parts.exponent AS DOUBLE), 0) AS places
+        length(digits) - length(parts.fraction)
+            + coalesce(try_cast(parts.exponent AS DOUBLE), 0) AS places
     FROM split
 )
 SELECT row_id, file_name, {MISSING_REQUIRED} OR event_ts = '' AS missing_required,
@@ -232,7 +235,8 @@ found(model_name, column_name, value, copies) AS ({_ALL_VALUES}), results AS (
     SELECT rule_id, count(*) FILTER (CASE test_kind
         WHEN 'not_null' THEN false WHEN 'unique' THEN value IS NOT NULL AND copies > 1
         ELSE value IS NOT NULL AND NOT coalesce(list_contains(accepted, value), false) END)
-        + coalesce(sum(copies) FILTER (test_kind = 'not_null' AND value IS NULL), 0)::BIGINT AS failures
+        + coalesce(sum(copies) FILTER (test_kind = 'not_null' AND value IS NULL), 0)::BIGINT
+        AS failures
     FROM test_rules JOIN known USING (model_name, column_name)
         LEFT JOIN found USING (model_name, column_name)
     WHERE test_kind IN ('not_null', 'unique') OR test_kind = 'accepted_values' AND is_text

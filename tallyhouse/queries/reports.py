@@ -34,13 +34,15 @@ def monthly_statements(
 
 
 MONTHLY_STATEMENTS_SQL = f"""{WITH_STAGED}, lines AS (
-    SELECT seller_id, day AS month_start, {SIGNED} AS net, CASE WHEN event_ts::DATE < day THEN 'earlier'
+    SELECT seller_id, day AS month_start, {SIGNED} AS net,
+        CASE WHEN event_ts::DATE < day THEN 'earlier'
         WHEN event_type IN {KNOWN_TYPES} THEN event_type ELSE 'other' END AS kind
     FROM staged JOIN ({dates_sql("2025-11-01", "2026-02-01", "1 MONTH")})
         ON event_ts::DATE <= last_day(day)
 )
 SELECT seller_id, month_start, sum(if(kind = 'earlier', net, 0)) AS opening_balance,
-    sum(if(kind = 'order', net, 0)) AS order_total, sum(if(kind = 'payout', net, 0)) AS payout_total,
+    sum(if(kind = 'order', net, 0)) AS order_total,
+    sum(if(kind = 'payout', net, 0)) AS payout_total,
     sum(if(kind = 'refund', net, 0)) AS refund_total, sum(if(kind = 'fee', net, 0)) AS fee_total,
     sum(if(kind = 'other', net, 0)) AS other_total,
     count(*) FILTER (kind <> 'earlier') AS event_count, sum(net) AS closing_balance
@@ -65,7 +67,8 @@ MARKETPLACE_LIABILITY_SQL = f"""{WITH_MART}, positions AS (
 )
 SELECT day AS dt,
     sum(if(balance > 0, balance, 0)) AS payable, count(*) FILTER (balance > 0) AS sellers_in_credit,
-    sum(if(balance < 0, -balance, 0)) AS receivable, count(*) FILTER (balance < 0) AS sellers_in_debt
+    sum(if(balance < 0, -balance, 0)) AS receivable,
+    count(*) FILTER (balance < 0) AS sellers_in_debt
 FROM positions GROUP BY day
 """
 
@@ -95,7 +98,8 @@ SELECT *, row_number() OVER ranks AS inflow_rank,
     inflow::DOUBLE / (sum(inflow) OVER whole)::DOUBLE AS inflow_share,
     (sum(inflow) OVER ranks)::DOUBLE / (sum(inflow) OVER whole)::DOUBLE AS cumulative_share
 FROM (
-    SELECT date_trunc('month', event_ts)::DATE AS month_start, seller_id, sum(signed_amount) AS inflow
+    SELECT date_trunc('month', event_ts)::DATE AS month_start, seller_id,
+        sum(signed_amount) AS inflow
     FROM staged WHERE signed_amount > 0 GROUP BY ALL
 )
 WINDOW whole AS (PARTITION BY month_start),
@@ -153,12 +157,15 @@ SELECT o.seller_id, o.event_id AS outflow_event_id, i.event_id AS inflow_event_i
 FROM outflows o JOIN inflows i ON o.seller_id = i.seller_id AND i.low < o.high AND o.low < i.high
 UNION ALL
 SELECT seller_id, event_id, NULL, high - greatest(low, coalesce(funds, 0)), NULL
-FROM outflows LEFT JOIN (SELECT seller_id, max(high) AS funds FROM inflows GROUP BY ALL) USING (seller_id)
+FROM outflows LEFT JOIN (SELECT seller_id, max(high) AS funds FROM inflows GROUP BY ALL)
+USING (seller_id)
 WHERE high > coalesce(funds, 0)
 """
 
 
-def audit_sample(spark: SparkSession, data_dir: str, interval: Decimal = Decimal(25_000)) -> DataFrame:
+def audit_sample(
+    spark: SparkSession, data_dir: str, interval: Decimal = Decimal(25_000)
+) -> DataFrame:
     """A repeatable monetary-unit sample of the ledger: one hit per ``interval`` of turnover."""
     return entries.monetary_unit_sample(bookings(spark, data_dir), interval)
 

@@ -93,7 +93,8 @@ def balance_aging(spark: SparkSession, data_dir: str, day: date = date(2026, 2,
 
 
 BALANCE_AGING_SQL = f"""{WITH_STAGED}, events AS (
-    SELECT seller_id, DATE '2026-02-28' - event_ts::DATE AS age, {CREDIT} AS credit, {DEBIT} AS debit,
+    SELECT seller_id, DATE '2026-02-28' - event_ts::DATE AS age, {CREDIT} AS credit,
+        {DEBIT} AS debit,
         sum(credit) OVER account AS credits_so_far, sum(debit) OVER account AS debits_so_far,
         sum(credit) OVER seller AS credits, sum(debit) OVER seller AS debits
     FROM staged WHERE age >= 0

@@ -37,7 +37,8 @@ def derive_signed_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DERIVE_SIGNED_AMOUNTS_SQL = f"""{WITH_STAGED}
-SELECT event_id, way AS expected_direction, (amount * sign)::DECIMAL(18, 2) AS expected_signed_amount,
+SELECT event_id, way AS expected_direction,
+    (amount * sign)::DECIMAL(18, 2) AS expected_signed_amount,
     if(way IS NULL, NULL, coalesce(direction = way, false)) AS direction_agrees,
     if(amount * sign IS NULL, NULL, coalesce(signed_amount = amount * sign, false)) AS amount_agrees
 FROM staged LEFT JOIN (
@@ -100,7 +101,7 @@ WINDOW log AS (PARTITION BY event_id ORDER BY change_id)
 
 
 def layer_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, the raw rows and money that were dropped as invalid, dropped as copies, or staged."""
+    """Per day, the raw rows and money that were dropped as invalid or as copies, or staged."""
     return reconciliation.control_totals(read_raw_events(spark, data_dir))
 
 

@@ -26,7 +26,9 @@ from tallyhouse.streaming.metrics import HourlyFlows, ProvisionalFlows, QualityM
 from tallyhouse.streaming.redeliveries import RedeliveryFilter
 from tallyhouse.streaming.replay import replay, replay_uploads
 
-_VERSIONS = f"SELECT {EVENT}, min(loaded_at) AS loaded_at FROM raw_events WHERE {IS_VALID} GROUP BY ALL"
+_VERSIONS = f"""
+SELECT {EVENT}, min(loaded_at) AS loaded_at FROM raw_events WHERE {IS_VALID} GROUP BY ALL
+"""
 
 
 def _new(job: type[StreamJob], spark: SparkSession) -> StreamJob:

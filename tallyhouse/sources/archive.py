@@ -17,12 +17,13 @@ def restore_exports(lines: DataFrame, root: str, lines_per_part: int = LINES_PER
     the header.
     """
     part = F.xxhash64("file_name", floor_div(F.col("line_no"), lines_per_part))
-    in_part = Window.partitionBy("export_name", "part").orderBy("line_no")
+    folders = ["export_name", "part"]
+    in_part = Window.partitionBy(*folders).orderBy("line_no")
     header = F.when(F.row_number().over(in_part) == 1, CSV_HEADER)
     record = F.when(F.col("line_no") != 1, F.col("line_text"))
     text = lines.withColumn("part", part).withColumn("text", F.concat_ws("\n", header, record))
-    ordered = text.sortWithinPartitions("export_name", "part", "line_no")
-    ordered.select("export_name", "part", "text").write.partitionBy("export_name", "part").text(root)
+    ordered = text.sortWithinPartitions(*folders, "line_no")
+    ordered.select(*folders, "text").write.partitionBy(*folders).text(root)
 
 
 def restore_uploads(rows: DataFrame, root: str) -> None:

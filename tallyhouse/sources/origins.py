@@ -17,7 +17,7 @@ def _unescape(text: Column) -> Column:
 def delivery_name(spark: SparkSession, root: str, column: str) -> Column:
     """The name of the entry directly under ``root`` that a row was read from, as ``column``.
 
-    A folder called ``<column>=<name>``, as Spark's ``partitionBy`` writes it, stands for ``<name>``.
+    A folder called ``<column>=<name>``, as ``partitionBy`` writes it, stands for ``<name>``.
     If ``root`` is itself a file, the name is that file's.
     """
     depth = urlsplit(files.qualified(spark, root)).path.rstrip("/").count("/")

@@ -47,7 +47,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once and continue from the written result, in ``spark`` if given.
 
-    This cuts the lineage like a reliable checkpoint, and in addition lets later steps prune columns,
+    This cuts the lineage like a reliable checkpoint, and also lets later steps prune columns,
     push filters and plan joins from the real size.
     """
     spark = spark or rows.sparkSession

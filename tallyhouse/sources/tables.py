@@ -164,7 +164,8 @@ class AppendTable(_CommittedTable):
         self._commit(self._writer(self._conformed(rows)).parquet, batch, {})
 
     def read(self) -> DataFrame:
-        return self._scan([commit.number for commit in self.commits()], self.schema).drop(COMMIT)
+        # Only the newest folder can be unfinished, since the next write takes its place.
+        return self._scan(self._numbers(before=self.next_number()), self.schema).drop(COMMIT)
 
     def read_batch(self, batch: int) -> DataFrame:
         return self._scan([batch], self.schema).drop(COMMIT)
@@ -243,8 +244,11 @@ class KeyedTable(_CommittedTable):
             rows = self._overlay(self._stack(layers[:taken], None if below else buckets), rows)
         if not below:
             rows = rows.where(~F.col(DELETED))
-            buckets = Buckets(self.key, lasting_partitions(self.spark)) if self.bucketed else None
-        write = partial(buckets.write, rows) if buckets and not below else self._writer(rows).parquet
+        if self.bucketed and not below:
+            buckets = Buckets(self.key, lasting_partitions(self.spark))
+            write = partial(buckets.write, rows)
+        else:
+            write = self._writer(rows).parquet
         self._commit(write, batch, {**note, "below": below, "buckets": buckets and buckets.count})
 
     def accumulate(self, increments: DataFrame, batch: int | None = None) -> None:

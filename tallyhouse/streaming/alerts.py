@@ -52,12 +52,16 @@ class OverdraftAlerts(StreamJob):
         # A stored balance has no loaded_at, so it sorts ahead of the seller's new moves.
         carried = self.balances.lookup(sellers.select("seller_id"), batch)
         timeline = scan_in_order(
-            union_all([rows, carried]), ["seller_id"], ["loaded_at"], balance_after=running_sum("net")
+            union_all([rows, carried]),
+            keys=["seller_id"],
+            order=["loaded_at"],
+            balance_after=running_sum("net"),
         )
         before, after = F.col("balance_after") - F.col("net"), F.col("balance_after")
         crossings = timeline.where(F.col("loaded_at").isNotNull() & ((before < 0) != (after < 0)))
         kind = F.when(after < 0, "overdrawn").otherwise("recovered")
-        self.alerts.append(crossings.withColumns({"alert_kind": kind, "balance_before": before}), batch)
+        alerts = crossings.withColumns({"alert_kind": kind, "balance_before": before})
+        self.alerts.append(alerts, batch)
         self.balances.accumulate(sellers, batch)
 
     def result(self) -> DataFrame:
@@ -80,8 +84,9 @@ class PayoutVelocity(StreamJob):
         schema = layout(
             seller_id=StringType(), window_start=TimestampType(), payouts=LongType(), paid=TOTAL
         )
-        self.windows = KeyedTable(spark, f"{root}/windows", schema, key=["seller_id", "window_start"])
-        self.alerts = KeyedTable(spark, f"{root}/alerts", schema, key=self.windows.key)
+        key = ["seller_id", "window_start"]
+        self.windows = KeyedTable(spark, f"{root}/windows", schema, key=key)
+        self.alerts = KeyedTable(spark, f"{root}/alerts", schema, key=key)
 
     def track(self, stream: DataFrame) -> DataFrame:
         return new_versions(stream.where(is_type("payout")))

@@ -21,9 +21,8 @@ class MessageIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.events = AppendTable(
-            spark, f"{root}/events", layout(RAW_TABLE_SCHEMA, message_id=LongType()), "dt", RAW_ORDER
-        )
+        events = layout(RAW_TABLE_SCHEMA, message_id=LongType())
+        self.events = AppendTable(spark, f"{root}/events", events, "dt", RAW_ORDER)
         self.dead_letters = AppendTable(
             spark, f"{root}/dead_letters", layout(MESSAGE_SCHEMA, reason=StringType())
         )
@@ -50,7 +49,8 @@ class MessageIngest(StreamJob):
 
     def result(self) -> DataFrame:
         """Every message's ``status``, with its event if it was loaded."""
-        loaded = self.events.read().select("message_id", F.lit("loaded").alias("status"), *EVENT_COLUMNS)
+        status = F.lit("loaded").alias("status")
+        loaded = self.events.read().select("message_id", status, *EVENT_COLUMNS)
         set_aside = self.dead_letters.read().select("message_id", F.col("reason").alias("status"))
         return union_all([loaded, set_aside])
 
@@ -63,7 +63,10 @@ class UploadAdmission(StreamJob):
         self.gate = gate
         rows = layout(layout(file_name=StringType()), EVENT_TEXT_SCHEMA)
         verdicts = layout(
-            file_name=StringType(), total_rows=LongType(), error_rows=LongType(), admitted=BooleanType()
+            file_name=StringType(),
+            total_rows=LongType(),
+            error_rows=LongType(),
+            admitted=BooleanType(),
         )
         self.verdicts = AppendTable(spark, f"{root}/verdicts", verdicts)
         self.landing = AppendTable(spark, f"{root}/landing", rows)

@@ -1,4 +1,4 @@
-"""What all streaming jobs share: how they start, and how a batch reaches its tables exactly once."""
+"""What all streaming jobs share: how they start, and how a batch is written exactly once."""
 
 from abc import ABC, abstractmethod
 

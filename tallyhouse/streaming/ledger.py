@@ -8,7 +8,7 @@ from tallyhouse.frames import union_all
 from tallyhouse.functions.money import or_zero, total
 from tallyhouse.operators.balances import with_running_balance
 from tallyhouse.operators.changes import change_sides, flow_adjustments
-from tallyhouse.operators.staging import BOOKING_COLUMNS
+from tallyhouse.operators.staging import BOOKED_COLUMNS, BOOKING_COLUMNS
 from tallyhouse.schema import (
     EVENT_BODY_COLUMNS,
     EVENT_SCHEMA,
@@ -23,8 +23,6 @@ from tallyhouse.sources.tables import DELETED, KeyedTable
 from tallyhouse.streaming.dedup import first_sightings, new_winners
 from tallyhouse.streaming.job import StreamJob
 
-_BOOKED = ("event_ts", "seller_id", "signed_amount")
-
 
 class LiveStaging(StreamJob):
     """Keeps one row per event, and corrects it when an earlier copy arrives late."""
@@ -57,7 +55,7 @@ class LiveBalances(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        booking = StructType([EVENT_SCHEMA[name] for name in ("event_id", *_BOOKED)])
+        booking = StructType([EVENT_SCHEMA[name] for name in ("event_id", *BOOKED_COLUMNS)])
         self.corrections = KeyedTable(spark, f"{root}/corrections", booking, key=["event_id"])
         self.mart = KeyedTable(
             spark, f"{root}/mart", layout(MART_SCHEMA, events=LongType()), key=MART_KEY
@@ -68,14 +66,15 @@ class LiveBalances(StreamJob):
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         displaces = F.col("first").isNotNull()
-        first = F.struct(*[F.col("first")[name].alias(name) for name in _BOOKED])
+        first = F.struct(*[F.col("first")[name].alias(name) for name in BOOKED_COLUMNS])
         correction = F.when(displaces, F.struct("event_id", first.alias("first")))
-        return rows.select(*_BOOKED, correction.alias("correction"))
+        return rows.select(*BOOKED_COLUMNS, correction.alias("correction"))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        displacing = rows.dropna(subset="correction").select("correction.*", *_BOOKED)
-        earlier = self.corrections.read(batch).select("event_id", F.struct(*_BOOKED).alias("last"))
-        displaced = displacing.join(earlier, "event_id", "left").select(
+        displacing = rows.dropna(subset="correction").select("correction.*", *BOOKED_COLUMNS)
+        last = F.struct(*BOOKED_COLUMNS).alias("last")
+        corrected = self.corrections.read(batch).select("event_id", last)
+        displaced = displacing.join(corrected, "event_id", "left").select(
             F.coalesce("last", "first").alias("copy"), F.lit(-1).alias("sign")
         )
         sides = union_all([rows.withColumn("sign", F.lit(1)), displaced.select("copy.*", "sign")])
@@ -121,7 +120,7 @@ class ChangeAdjustments(StreamJob):
         self.adjustments = KeyedTable(spark, f"{root}/adjustments", schema, key=MART_KEY)
 
     def track(self, stream: DataFrame) -> DataFrame:
-        return first_sightings(change_sides(stream), ["change_id", "sign", *_BOOKED])
+        return first_sightings(change_sides(stream), ["change_id", "sign", *BOOKED_COLUMNS])
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return flow_adjustments(rows)

@@ -22,8 +22,8 @@ def replay(
     can go on watching the same folder afterwards. Returns the job's result.
     """
     inbox = f"{job.root}/inbox"
-    cuts = [F.timestamp_micros(F.lit(cut)) for cut in _cuts(rows, F.unix_micros(arrival), deliveries)]
-    for delivery in _between(rows, F.col(arrival), cuts):
+    cuts = _cuts(rows, F.unix_micros(arrival), deliveries)
+    for delivery in _between(rows, F.col(arrival), map(F.timestamp_micros, cuts)):
         delivery.write.parquet(inbox, mode="append")
         job.run_available(job.spark.readStream.schema(rows.schema).parquet(inbox))
     return job.result()
@@ -34,21 +34,21 @@ def replay_uploads(job: StreamJob, rows: DataFrame, deliveries: int = DELIVERIES
     inbox = f"{job.root}/inbox"
     files.make_folder(job.spark, inbox)
     position = F.crc32(F.encode("file_name", "UTF-8"))
-    for delivery in _between(rows, position, map(F.lit, _cuts(rows, position, deliveries))):
+    for delivery in _between(rows, position, _cuts(rows, position, deliveries)):
         restore_uploads(delivery, inbox)
         job.run_available(watch_uploads(job.spark, inbox, multiline=True))
     return job.result()
 
 
-def _cuts(rows: DataFrame, position: Column, parts: int) -> list[int]:
+def _cuts(rows: DataFrame, position: Column, parts: int) -> list[Column]:
     """Rising values of ``position`` that cut the rows into similar shares."""
     shares = [part / parts for part in range(1, parts)]
     cuts = shares and rows.agg(F.percentile_approx(position, shares, 100)).first()[0]
-    return sorted(set(cuts or []))
+    return [F.lit(cut) for cut in sorted(set(cuts or []))]
 
 
 def _between(rows: DataFrame, position: Column, cuts: Iterable[Column]) -> Iterator[DataFrame]:
-    """Consecutive ranges that hold all rows between them. A plain column is filtered at the scan."""
+    """Consecutive ranges that hold all rows between them, each filtered at the scan."""
     remaining = rows
     for cut in cuts:
         yield remaining.where(position <= cut)

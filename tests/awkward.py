@@ -1,7 +1,7 @@
 """A small set of all input tables, made up for the tests and deliberately as awkward as possible.
 
 Values come from short lists, so that ties and collisions are the rule. One seller, one id and one
-exact copy each hold a large share of the rows, and times crowd around the edges of days and windows.
+exact copy each hold a large share of the rows, and times crowd the edges of days and windows.
 """
 
 import csv
@@ -85,7 +85,12 @@ def tables(seed=7):
             for seller, day in _seller_days(rng, 25)
         ],
         "risk_labels": [
-            {"label_id": n, "seller_id": seller, "as_of": day, "in_arrears": rng.choice([0, 1, None])}
+            {
+                "label_id": n,
+                "seller_id": seller,
+                "as_of": day,
+                "in_arrears": rng.choice([0, 1, None]),
+            }
             for n, (seller, day) in enumerate(_seller_days(rng, 200) * 2)
         ],
         "run_requests": [
@@ -93,7 +98,9 @@ def tables(seed=7):
                 "request_id": request_id,
                 "requested_at": at(rng.choice(DAYS[:4])),
                 "ds": date.fromisoformat(rng.choice(DAYS[-8:])),
-                "export_name": rng.choice(["nightly", "resend", "salvage", "bare", "a+b/ü%", "none"]),
+                "export_name": rng.choice(
+                    ["nightly", "resend", "salvage", "bare", "a+b/ü%", "none"]
+                ),
             }
             for request_id in rng.sample(range(99), 40)
         ],
@@ -113,7 +120,9 @@ def tables(seed=7):
 def write_tables(folder, content):
     """Write every table into ``folder``. Those that ``content`` lacks are empty."""
     for name, layout in SCHEMAS.items():
-        pq.write_table(pa.Table.from_pylist(content.get(name, []), layout), folder / f"{name}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist(content.get(name, []), layout), folder / f"{name}.parquet"
+        )
     return str(folder)
 
 
@@ -131,7 +140,9 @@ def _event(rng, sources=SOURCES):
     signed = _money(rng, AMOUNTS if rng.random() < 0.93 else WILD_AMOUNTS)
     ts = at(rng.choice(DAYS)) + timedelta(seconds=rng.choice(SECONDS))
     return {
-        "event_id": rng.choice([f"e{rng.randrange(900)}"] * 20 + ["hot"] * 5 + ["😀", "ｅ", "", None]),
+        "event_id": rng.choice(
+            [f"e{rng.randrange(900)}"] * 20 + ["hot"] * 5 + ["😀", "ｅ", "", None]
+        ),
         "event_ts": ts if rng.random() < 0.97 else None,
         "seller_id": rng.choice(SELLERS),
         "event_type": rng.choice(TYPES),
@@ -155,9 +166,10 @@ def _raw_events(rng):
         column = rng.choice(schema.EVENT_BODY_COLUMNS)
         rows.append(original | {column: _event(rng)[column]})
     rows += [_clean(rows[0], "flood") | {"event_type": "refund"}] * 400
+    delays = [timedelta(seconds=rng.choice(DELAYS)) for _ in rows]
     return [
-        row | {"loaded_at": (row["event_ts"] or at(DAYS[2])) + timedelta(seconds=rng.choice(DELAYS))}
-        for row in rows
+        row | {"loaded_at": (row["event_ts"] or at(DAYS[2])) + delay}
+        for row, delay in zip(rows, delays)
     ]
 
 
@@ -176,11 +188,12 @@ def _export_lines(rng, raw):
     dirty = restated + [_event(rng) for _ in range(250)]
     nightly = [row for row in dirty if not row["event_ts"] or row["event_ts"].date() not in gated]
     sound = "x,2026-02-27 10:00:00,S,order,USD,1.00,1.00,in,shop"
+    bad_times = ("02-30 10", "02-27 24", "2-27 10", "02-27T10")
     damage = [
         *("", " ", ",".join(schema.EVENT_COLUMNS), sound + ",", sound[:-5], ",,,,,,,,", sound),
         *(sound.replace("shop", cell) for cell in ('"open', 'a"b', '"a"b', '""', '""""', ' "a"')),
         *(sound.replace("1.00", cell, 1) for cell in ("1.", "1.005", "+1", "1e2", "9" * 17, "-0")),
-        *(sound.replace("02-27 10", cell) for cell in ("02-30 10", "02-27 24", "2-27 10", "02-27T10")),
+        *(sound.replace("02-27 10", cell) for cell in bad_times),
     ]
     exports = {
         "nightly": nightly + clean_day("2026-02-27", "e"),
@@ -193,7 +206,9 @@ def _export_lines(rng, raw):
     for name, rows in exports.items():
         for part in range(2):
             quoting = [csv.QUOTE_MINIMAL, csv.QUOTE_ALL][part]
-            texts = [row if isinstance(row, str) else csv_line(row, quoting) for row in rows[part::2]]
+            texts = [
+                row if isinstance(row, str) else csv_line(row, quoting) for row in rows[part::2]
+            ]
             lines += [
                 {"export_name": name, "file_name": f"{part}.csv", "line_no": n, "line_text": text}
                 for n, text in enumerate([",".join(schema.EVENT_COLUMNS), *texts], start=1)
@@ -203,10 +218,8 @@ def _export_lines(rng, raw):
 
 def _upload_rows(rng):
     def clean(file_name, count):
-        return [
-            as_text(_clean(_event(rng, SOURCES + BROKEN_SOURCES), f"e{n}")) | {"file_name": file_name}
-            for n in range(count)
-        ]
+        events = [_clean(_event(rng, SOURCES + BROKEN_SOURCES), f"e{n}") for n in range(count)]
+        return [as_text(event) | {"file_name": file_name} for event in events]
 
     rows = [as_text(_event(rng)) | {"file_name": "dirty.csv"} for _ in range(200)]
     rows += clean("in box/ü+1%.csv", 10) + clean("", 3) + clean("_hidden", 3)
@@ -216,12 +229,15 @@ def _upload_rows(rng):
 
 
 def _messages(rng):
+    numbers = ("1.50", "1.500", "1e2", "-0", "9999999999999999.99", "true")
     payloads = [json.dumps(as_text(_event(rng, SOURCES + BROKEN_SOURCES))) for _ in range(40)] + [
-        *(None, "", " ", "null", "[]", "[{}]", "12", '"{}"', "{}", " {}\n", "{} x", "{}{}", "{},{}"),
-        *("{}]", "{", "{'amount': '1'}", '{"amount": NaN}', '{"amount": 01}', "{1: 2}", '{"a": 1,}'),
-        *(f'{{"amount": {n}}}' for n in ("1.50", "1.500", "1e2", "-0", "9999999999999999.99", "true")),
+        *(None, "", " ", "null", "[]", "[{}]", "12", '"{}"', "{}", " {}\n", "{} x", "{}{}"),
+        *("{},{}", "{}]", "{", "{'amount': '1'}", '{"amount": NaN}', '{"amount": 01}'),
+        *("{1: 2}", '{"a": 1,}'),
+        *(f'{{"amount": {number}}}' for number in numbers),
         '{"event_id": 1.10, "seller_id": false, "currency": "", "Amount": "x", "direction": null}',
-        '{"note": "say \\":1,\\\\", "source_system": ":2,", "meta": {"amount": "x"}, "amount" : 3 }',
+        '{"note": "say \\":1,\\\\", "source_system": ":2,", '
+        '"meta": {"amount": "x"}, "amount" : 3 }',
         '{"event_ts": "2026-02-30 10:00:00"}',
         '{"amount": [1]}',
         json.dumps({"source_system": "long\\ " * 20_000, "amount": 7}),

@@ -53,7 +53,7 @@ def settings(spark):
 
 @pytest.fixture
 def as_on_a_cluster(settings):
-    """Small inputs stay spread over all partitions and are joined by shuffling, as large ones are."""
+    """Small inputs stay spread over all partitions and are joined by shuffling, like large ones."""
     settings(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",

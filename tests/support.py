@@ -92,7 +92,7 @@ def run_sql(data_dir, sql):
 
 
 def assert_same_rows(actual, expected):
-    """Two Arrow tables hold the same columns and rows, in any order. Doubles agree to ten digits."""
+    """Two Arrow tables hold the same columns and rows in any order, doubles to ten digits."""
 
     def bag(table):
         return Counter(

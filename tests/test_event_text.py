@@ -18,7 +18,8 @@ from tests.support import dicts, frame, run_sql
 
 def parsed(spark, parser, texts):
     rows = frame(spark, [{"text": text} for text in set(texts)], layout(text=StringType()))
-    return {row["text"]: row["result"] for row in dicts(rows.withColumn("result", parser(F.col("text"))))}
+    results = dicts(rows.withColumn("result", parser(F.col("text"))))
+    return {row["text"]: row["result"] for row in results}
 
 
 def blanks_as_null(cells):
@@ -95,7 +96,10 @@ def test_csv_cells_of_any_length(spark):
 
 
 def test_json_cells(spark):
-    payload = '{"event_id":"a\\":1,", "amount" : -1.50,"x":[{"amount":2}],"currency":{"k": 1.0},"direction":1e2}'
+    payload = (
+        '{"event_id":"a\\":1,", "amount" : -1.50,"x":[{"amount":2}],'
+        '"currency":{"k": 1.0},"direction":1e2}'
+    )
     payloads = mutations(payload, "\"',:{}[]\\ \n\t0.e-x", 6000)
     for text, cells in parsed(spark, json_cells, payloads).items():
         assert blanks_as_null(cells) == read_object(text), text
@@ -120,7 +124,9 @@ def test_ingested_messages(spark, request, tables):
         if cells is None:
             return ["bad_json"] + [None] * 9
         try:
-            typed = [cell and readers.get(name, str)(cell) for name, cell in zip(EVENT_COLUMNS, cells)]
+            typed = [
+                cell and readers.get(name, str)(cell) for name, cell in zip(EVENT_COLUMNS, cells)
+            ]
         except ValueError:
             return ["bad_value"] + [None] * 9
         return ["loaded", *typed]

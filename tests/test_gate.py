@@ -51,11 +51,14 @@ def test_the_amount_limit_itself_passes(rows_of):
     amounts = ["10000.00", "10000.01", "-10000.01", "999999.99"]
     rows = [event(text, amount=Decimal(text)) for text in amounts] + [event(amount=None)]
     assert failures(Gate().report(rows_of(*rows)))["amount_within_range"] == 4
-    assert failures(Gate(max_amount=Decimal(10**6)).report(rows_of(*rows)))["amount_within_range"] == 1
+    lenient = Gate(max_amount=Decimal(10**6))
+    assert failures(lenient.report(rows_of(*rows)))["amount_within_range"] == 1
 
 
 def test_unknown_categories_only_warn(rows_of):
-    report = Gate().enforce(rows_of(event("a", event_type="chargeback"), event("b", direction=None)))
+    report = Gate().enforce(
+        rows_of(event("a", event_type="chargeback"), event("b", direction=None))
+    )
     assert failures(report) == {"categorical_domains": 2}
     assert "[FAIL (warning)] categorical_domains" in report.summary()
 
@@ -99,7 +102,8 @@ def test_extra_checks_join_the_report_and_the_rate(spark):
 @pytest.mark.parametrize("limit", ["10000", "250.5", "0"])
 def test_text_amounts_are_compared_unrounded(spark, limit):
     tiny = "0" * 40 + "1"
-    texts = ["0", "-0.0e5", "1e-999", "250.5", f"250.5{tiny}", f"2505{tiny}e-42", "250.4" + "9" * 40]
+    texts = ["0", "-0.0e5", "1e-999", "250.5", f"250.5{tiny}", f"2505{tiny}e-42"]
+    texts += ["250.4" + "9" * 40]
     texts += ["10000.004", f"-1.{tiny}E4", "0010000.000", ".1e5", "9" * 400, "9999." + "9" * 40]
     rows = frame(spark, [{"amount": text} for text in texts], EVENT_TEXT_SCHEMA)
     beyond = values(rows.where(is_implausible_text("amount", Decimal(limit))), "amount")

@@ -100,7 +100,10 @@ def test_throttle_gives_the_same_for_crowded_keys(spark, fold_limit):
     rng = random.Random(2)
     instants = sorted(
         {
-            (rng.choice(["hot", f"k{rng.randrange(30)}"]), at("2026-06-01") + timedelta(hours=hours))
+            (
+                rng.choice(["hot", f"k{rng.randrange(30)}"]),
+                at("2026-06-01") + timedelta(hours=hours),
+            )
             for hours in rng.choices(range(110), k=400)
         }
     )

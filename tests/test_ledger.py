@@ -1,8 +1,11 @@
 """Staging, balances and data tests on cases small enough to check by eye."""
 
+from collections import Counter
 from decimal import Decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import data_tests
@@ -36,6 +39,32 @@ def test_staging_is_idempotent_and_equals_its_view(spark, awkward_dir):
     assert_same_rows(narrow.toArrow(), staged.select(narrow.columns).toArrow())
 
 
+deliveries = st.lists(
+    st.builds(
+        event,
+        event_id=st.sampled_from(["a", "b", "c", "", None]),
+        ts=st.sampled_from(["2026-06-01 23:59:59", "2026-06-02", "2026-07-01", None]),
+        seller=st.sampled_from(["S1", "s1", "", None]),
+        signed=st.none() | st.decimals(-10**15, 10**15, places=2),
+    ),
+    max_size=12,
+)
+
+
+@settings(max_examples=12, deadline=None, derandomize=True, database=None)
+@given(rows=deliveries, data=st.data())
+def test_order_and_redelivery_leave_a_mart_that_adds_up(session, rows, data):
+    mart = daily_balances(stage_events(frame(session, rows))).toArrow()
+    redelivered = data.draw(st.permutations(rows + rows[::2]))
+    assert_same_rows(daily_balances(stage_bookings(frame(session, redelivered))).toArrow(), mart)
+
+    balances = Counter()
+    for day in mart.sort_by("dt").to_pylist():
+        balances[day["seller_id"]] += day["inflow"] - day["outflow"]
+        assert min(day["inflow"], day["outflow"]) >= 0
+        assert day["running_balance"] == balances[day["seller_id"]]
+
+
 def test_balances_follow_the_sign_and_carry_over_idle_days(spark):
     events = [
         event("a", "2026-06-01 23:59:59", signed="100", direction="out"),
@@ -68,7 +97,8 @@ def test_outflows_use_the_oldest_money_even_if_it_comes_later(spark):
 def test_rolling_windows_have_the_lengths_asked_for(spark):
     events = [event(f"e{day}", f"2026-06-0{day}", signed=day) for day in (1, 2, 4)]
     features = rolling_features(frame(spark, events), window_days=(1, 3))
-    assert values(features, "net_1d", "net_3d", "active_days_3d") == [(1, 1, 1), (2, 3, 2), (4, 6, 2)]
+    found = values(features, "net_1d", "net_3d", "active_days_3d")
+    assert found == [(1, 1, 1), (2, 3, 2), (4, 6, 2)]
 
 
 def test_a_displaced_event_counts_only_while_it_was_believed(spark):
@@ -77,7 +107,9 @@ def test_a_displaced_event_counts_only_while_it_was_believed(spark):
         event("moved", "2026-06-05", signed="10"),
         event("moved", "2026-06-04", "S2", loaded_at=at("2026-06-08")),
     ]
-    reviews = spark.sql("SELECT 'S1' AS seller_id, make_date(2026, 6, id) AS as_of FROM range(5, 10)")
+    reviews = spark.sql(
+        "SELECT 'S1' AS seller_id, make_date(2026, 6, id) AS as_of FROM range(5, 10)"
+    )
     features = features_as_known(reviews, frame(spark, raw))
     known = [row[1:] for row in values(features, "as_of", "balance", "idle_days")]
     assert known == [(1, 4), (11, 1), (11, 2), (11, 3), (1, 8)]

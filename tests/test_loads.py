@@ -29,7 +29,9 @@ def test_reloading_a_day_replaces_only_that_day(spark, warehouse, tmp_path):
     assert [loads.load_day(warehouse, export, june(2)) for _ in range(2)] == [1, 1]
     assert stored_ids(warehouse) == ["e1", "e3", "new", "timeless"]
     assert other_days < set(warehouse.raw.read().inputFiles())
-    [(source, loaded_at)] = values(warehouse.raw.read_partitions([june(2)]), "source_system", "loaded_at")
+    [(source, loaded_at)] = values(
+        warehouse.raw.read_partitions([june(2)]), "source_system", "loaded_at"
+    )
     assert source == "shop" and loaded_at != at("2026-06-02")
 
     assert loads.load_day(warehouse, export, june(1)) == 0
@@ -37,7 +39,9 @@ def test_reloading_a_day_replaces_only_that_day(spark, warehouse, tmp_path):
 
 
 @pytest.mark.parametrize("multiline", [False, True])
-@pytest.mark.parametrize("damage", ["cut,short", ",".join(EVENT_COLUMNS), csv_line(event(amount="1e3"))])
+@pytest.mark.parametrize(
+    "damage", ["cut,short", ",".join(EVENT_COLUMNS), csv_line(event(amount="1e3"))]
+)
 def test_one_malformed_record_refuses_the_load(spark, warehouse, tmp_path, damage, multiline):
     warehouse.replace_raw(frame(spark, THREE_DAYS))
     export = write_csv(tmp_path / "bad.csv", [event("new", "2026-06-02"), damage])

@@ -44,7 +44,9 @@ def test_amount_limits_equal_trimming_by_hand(spark, request, tables):
     sql = f"""{WITH_STAGED} SELECT event_type, list(ln(amount::DOUBLE)) FROM staged
         WHERE amount > 0 AND event_type IN {KNOWN_TYPES} GROUP BY 1"""
     logs = dict(zip(*run_sql(data_dir, sql).to_pydict().values()))
-    limits = {row.pop("event_type"): row for row in dicts(models.calibrate_amount_limits(spark, data_dir))}
+    limits = {
+        row.pop("event_type"): row for row in dicts(models.calibrate_amount_limits(spark, data_dir))
+    }
     assert limits.keys() == logs.keys()
     for kind, found in logs.items():
         kept, trims = np.array(found), 0
@@ -76,9 +78,12 @@ def test_risk_scores_rank_later_reviews_as_well_as_the_refund_share(spark, sampl
 
 
 def test_a_risk_model_without_both_outcomes_gives_the_base_rate(spark):
-    reviews = spark.sql("SELECT id, 'S1' seller_id, DATE'2026-06-09' as_of, 0 in_arrears FROM range(8)")
+    reviews = spark.sql(
+        "SELECT id, 'S1' seller_id, DATE'2026-06-09' as_of, 0 in_arrears FROM range(8)"
+    )
     signals = risk.review_signals(reviews, frame(spark, [event()]))
-    assert values(risk.score_reviews(risk.fit_risk_model(signals), signals), risk.SCORE) == [0.1] * 8
+    scored = risk.score_reviews(risk.fit_risk_model(signals), signals)
+    assert values(scored, risk.SCORE) == [0.1] * 8
 
 
 def test_the_forecast_is_about_as_good_as_the_baseline_or_better(spark, sample_dir):
@@ -93,7 +98,9 @@ def test_the_forecast_is_about_as_good_as_the_baseline_or_better(spark, sample_d
     baseline = history[history.dt >= date(2026, 1, 18)].groupby("seller_id").actual.sum() / 28
     assert np.allclose(result.baseline_inflow, result.seller_id.map(baseline).fillna(0))
     actual = result.merge(daily, how="left").actual.fillna(0)
-    errors = [((result[name] - actual) ** 2).sum() for name in ("forecast_inflow", "baseline_inflow")]
+    errors = [
+        ((result[name] - actual) ** 2).sum() for name in ("forecast_inflow", "baseline_inflow")
+    ]
     assert errors[0] <= 1.15 * errors[1]
 
 
@@ -110,7 +117,8 @@ def test_the_forecast_never_sees_the_days_it_forecasts(spark, sample_dir):
 
 def test_segments_are_tight_and_all_used(spark, sample_dir):
     sql = f"""{WITH_STAGED} SELECT ln(count(*)), avg(ln(1 + abs(coalesce(signed_amount, 0)))),
-        count(*) FILTER (event_type = 'refund') / count(*), count(*) FILTER (event_type = 'payout') / count(*)
+        count(*) FILTER (event_type = 'refund') / count(*),
+        count(*) FILTER (event_type = 'payout') / count(*)
         FROM staged GROUP BY seller_id HAVING count(*) >= 10 ORDER BY seller_id"""
     sellers = models.seller_segments(spark, sample_dir).orderBy("seller_id").toArrow().to_pandas()
     habits, segment = sellers[segments.HABITS].to_numpy(), sellers.segment.to_numpy()
@@ -126,7 +134,9 @@ def test_segments_are_tight_and_all_used(spark, sample_dir):
 
 @pytest.mark.parametrize("sellers", [1, 3])
 def test_sellers_that_are_all_alike_share_a_segment(spark, sellers):
-    habits = segments.seller_habits(frame(spark, [event(seller=f"S{n}") for n in range(sellers)] * 10))
+    habits = segments.seller_habits(
+        frame(spark, [event(seller=f"S{n}") for n in range(sellers)] * 10)
+    )
     assigned = segments.assign_segments(segments.fit_segments(habits), habits)
     assert values(assigned, "segment") == [0] * sellers
 
@@ -152,5 +162,7 @@ def test_what_is_usual_for_one_seller_is_an_anomaly_for_another(spark, tmp_path)
     assert values(top, "event_id", "main_reason") == [(row["event_id"],) * 2 for row in odd]
 
     newcomer = frame(spark, [usual("first", "day", seller_id="new")])
-    [score] = values(HabitModel.load(spark, str(tmp_path / "model")).score(newcomer, False), "anomaly_score")
+    [score] = values(
+        HabitModel.load(spark, str(tmp_path / "model")).score(newcomer, False), "anomaly_score"
+    )
     assert 0 < score < min(values(top, "anomaly_score"))

@@ -25,7 +25,9 @@ def test_a_blocked_day_leaves_the_mart_until_it_is_sent_again(spark, warehouse,
 
     def run(day, *records):
         export = write_csv(tmp_path / f"{len(reported)}-{day}.csv", records)
-        return runs.run_day(warehouse, export, june(day), on_failure=lambda *a: reported.append(a[:2]))
+        return runs.run_day(
+            warehouse, export, june(day), on_failure=lambda *a: reported.append(a[:2])
+        )
 
     def balances():
         return values(spark.table(warehouse.mart_name), "running_balance")
@@ -58,7 +60,8 @@ def test_rebuild_tasks_run_singly_in_sessions_that_share_only_the_files(spark, w
     for task in runs.REBUILD_TASKS:
         reopened = Warehouse(spark, warehouse.root, prefix=f"{warehouse.prefix}{task}_")
         outcomes |= runs.rebuild(reopened, export, only=[task])
-    assert [(o.status, o.measure) for o in outcomes.values()] == [("ok", 2), ("ok", 1), ("failed", 1)]
+    assert statuses(outcomes) == ["ok", "ok", "failed"]
+    assert [outcome.measure for outcome in outcomes.values()] == [2, 1, 1]
     assert "staging.accepted_event_type" in outcomes["test"].message
     assert values(warehouse.mart.read(), "running_balance") == [20]
 
@@ -114,7 +117,9 @@ def test_an_incremental_run_takes_in_an_earlier_blocked_day_and_tests_only_new_d
     assert transforms.refresh_mart(warehouse).mart.isEmpty()
 
 
-def test_a_refresh_notices_a_full_load_and_a_load_that_stopped_midway(spark, warehouse, monkeypatch):
+def test_a_refresh_notices_a_full_load_and_a_load_that_stopped_midway(
+    spark, warehouse, monkeypatch
+):
     warehouse.replace_raw(frame(spark, [event("a"), event("b", "2026-06-02")]))
     transforms.refresh_mart(warehouse)
     warehouse.replace_raw(frame(spark, [event("c", signed="1"), event("d", "2026-06-02")]))
@@ -138,7 +143,9 @@ def test_closing_a_month_again_replaces_only_its_window(spark, warehouse):
 
 def test_the_guarded_mart_keeps_held_events_with_their_reason(spark, warehouse):
     guarded = transforms.GuardedMart(warehouse)
-    guarded.rebuild(frame(spark, [event("a"), event("b", signed=None), event("c", signed="-10001")]))
+    guarded.rebuild(
+        frame(spark, [event("a"), event("b", signed=None), event("c", signed="-10001")])
+    )
     assert values(guarded.held.read(), "event_id", "reason") == [
         ("b", "missing_amount"),
         ("c", "amount_out_of_range"),
@@ -177,7 +184,8 @@ def test_a_catch_up_that_stopped_after_loading_resumes_with_the_old_counts(
 
 
 def test_stored_staging_continues_from_its_cutoff(spark, awkward_dir, tmp_path):
-    raw, changes = read_raw_events(spark, awkward_dir), read_table(spark, awkward_dir, "event_changes")
+    raw = read_raw_events(spark, awkward_dir)
+    changes = read_table(spark, awkward_dir, "event_changes")
     for until in (at("1970-01-01"), at("2026-02-01"), at("2026-01-01"), None, None):
         stored = StoredStaging(spark, str(tmp_path))
         stored.merge_arrivals(raw, until)

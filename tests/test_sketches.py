@@ -51,7 +51,8 @@ def test_amount_quantiles(spark, data_dir):
     groups = run_sql(
         data_dir,
         """
-        SELECT date_trunc('month', event_ts)::DATE, event_type, list_sort(list(amount)) FROM raw_events
+        SELECT date_trunc('month', event_ts)::DATE, event_type, list_sort(list(amount))
+        FROM raw_events
         WHERE event_type IN ('order', 'payout', 'refund', 'fee')
             AND event_ts IS NOT NULL AND amount IS NOT NULL
         GROUP BY ALL""",

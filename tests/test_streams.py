@@ -58,7 +58,9 @@ def test_a_stop_after_any_write_of_a_batch_changes_nothing(spark, awkward_dir, m
     monkeypatch.setattr(StreamJob, "run_available", run_until_done)
     result = getattr(streams, name)(spark, awkward_dir)
     assert stops
-    assert_same_rows(result.toArrow(), run_sql(awkward_dir, getattr(streams, f"{name.upper()}_SQL")))
+    assert_same_rows(
+        result.toArrow(), run_sql(awkward_dir, getattr(streams, f"{name.upper()}_SQL"))
+    )
 
 
 def test_a_late_earlier_copy_moves_its_money_and_restates_later_days(spark, tmp_path, deliver):
@@ -101,15 +103,20 @@ def test_provisional_flows_forget_old_events_and_lose_none(spark, tmp_path, deli
 def test_batches_of_one_run_are_told_apart(spark, tmp_path):
     inbox, job = str(tmp_path / "inbox"), LiveStaging(spark, str(tmp_path))
     for day in (3, 3, 2, 4):
-        frame(spark, [event("a", f"2026-06-0{day}")]).coalesce(1).write.parquet(inbox, mode="append")
-    job.run_available(spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", 1).parquet(inbox))
+        copy = frame(spark, [event("a", f"2026-06-0{day}")])
+        copy.coalesce(1).write.parquet(inbox, mode="append")
+    job.run_available(
+        spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", 1).parquet(inbox)
+    )
     assert [job.events.written_by(batch).count() for batch in range(4)] == [1, 0, 1, 0]
     assert values(job.result(), "event_ts") == [at("2026-06-02")]
 
 
 def test_a_late_refund_joins_two_bursts(spark, tmp_path, deliver):
     def refunds(*times):
-        return [event(time, f"2026-06-01 {time}", signed="-1", event_type="refund") for time in times]
+        return [
+            event(time, f"2026-06-01 {time}", signed="-1", event_type="refund") for time in times
+        ]
 
     job = RefundBursts(spark, str(tmp_path))
     deliver(job, *refunds("09:00", "09:10", "09:20", "10:20", "10:21", "10:22"))

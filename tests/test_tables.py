@@ -98,15 +98,18 @@ def test_a_keyed_table_behaves_like_a_dict_while_its_layers_merge(spark, tmp_pat
 
     in_use = {*table.read().inputFiles(), *table.read(before=7).inputFiles()}
     unused = table.superseded()
-    assert len(unused) >= 4 and not any(f"{folder}/" in path for folder in unused for path in in_use)
+    assert len(unused) >= 4
+    assert not any(f"{folder}/" in path for folder in unused for path in in_use)
 
 
-def test_small_upserts_never_rewrite_a_large_table_and_its_deleted_rows_stay_deleted(spark, tmp_path):
+def test_small_deletes_last_without_rewriting_a_large_table(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), layout(n=LongType()), key=["n"], max_layers=3)
     table.upsert(spark.range(50_000).toDF("n"))
     large = set(table.read().inputFiles())
     for n in range(6):
-        table.upsert(spark.range(n, n + 1, numPartitions=1).toDF("n").withColumn(DELETED, F.lit(True)))
+        table.upsert(
+            spark.range(n, n + 1, numPartitions=1).toDF("n").withColumn(DELETED, F.lit(True))
+        )
     assert large < set(table.read().inputFiles())
     assert tuple(table.read().agg(F.min("n"), F.count("*")).first()) == (6, 49_994)
 
