@@ -50,10 +50,12 @@ def fan_out(rows: DataFrame, entries: Iterable[Column], keep: Sequence[str] = ()
     return exploded.where(F.col("entry").isNotNull()).select(*keep, "entry.*")
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner or left join on ``keys`` in which null is a key like any other."""
+def join_null_safe(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, *also: Column
+) -> DataFrame:
+    """An inner or left join on ``keys``, null being a key like any other, and on ``also``."""
     renamed = {name: f"_right_{name}" for name in keys}
-    same = all_of(F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items())
+    same = all_of([*(F.col(name).eqNullSafe(F.col(to)) for name, to in renamed.items()), *also])
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 

@@ -30,6 +30,11 @@ def months_between(first: date, last: date) -> list[date]:
     return [day for day in days_between(first.replace(day=1), last) if day.day == 1]
 
 
+def next_month(day: date) -> date:
+    """The first day of the month after that of ``day``."""
+    return (day.replace(day=1) + 31 * DAY).replace(day=1)
+
+
 def floor_div(value: Column, divisor: int) -> Column:
     """Integer division that rounds down, without a detour through floating point."""
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))

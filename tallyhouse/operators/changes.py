@@ -1,17 +1,34 @@
 """The source's change log: creates, updates and deletes of events, ordered by ``change_id``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StringType, TimestampType
 
 from tallyhouse.frames import fan_out
 from tallyhouse.functions.money import credit, debit, total
 from tallyhouse.functions.predicates import is_bookable
-from tallyhouse.operators.balances import per_day
+from tallyhouse.operators.balances import SELLER, per_day
 from tallyhouse.operators.ordered import following, previous, row_number, scan_in_order
+from tallyhouse.schema import AMOUNT, layout
 from tallyhouse.sources.tables import DELETED
 
 CREATE, UPDATE, DELETE = "c", "u", "d"
 
+HISTORY_SCHEMA = layout(
+    change_id=LongType(),
+    event_id=StringType(),
+    version_no=LongType(),
+    valid_from=TimestampType(),
+    valid_to=TimestampType(),
+    is_deleted=BooleanType(),
+    seller_id=StringType(),
+    event_ts=TimestampType(),
+    signed_amount=AMOUNT,
+    chain_broken=BooleanType(),
+)
+
 
 def final_states(changes: DataFrame) -> DataFrame:
     """Each changed event as its last change leaves it, ready to be upserted.
@@ -61,8 +78,8 @@ def change_sides(changes: DataFrame) -> DataFrame:
     return sides.select("change_id", "sign", "row.*").where(is_bookable())
 
 
-def flow_adjustments(sides: DataFrame) -> DataFrame:
-    """What bookings with a ``sign`` do to the event count and flows of each seller and day."""
+def flow_adjustments(sides: DataFrame, account: Sequence[str] = SELLER) -> DataFrame:
+    """What bookings with a ``sign`` do to the event count and flows of each account and day."""
     inflow, outflow = total(F.col("sign") * credit()), total(F.col("sign") * debit())
     return per_day(
         sides,
@@ -70,4 +87,5 @@ def flow_adjustments(sides: DataFrame) -> DataFrame:
         inflow.alias("inflow_delta"),
         outflow.alias("outflow_delta"),
         (inflow - outflow).alias("net_delta"),
+        account=account,
     )

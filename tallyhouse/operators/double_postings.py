@@ -17,7 +17,7 @@ LOOKALIKE = ("seller_id", "event_type", "signed_amount")
 
 def double_posting_groups(raw: DataFrame, within: timedelta = MINUTE) -> DataFrame:
     """Groups of ids chained by rows of equal seller, type and amount at most ``within`` apart."""
-    members = connected_components(_links(raw, within))
+    members = connected_components(_links(_suspects(raw, within), within))
     groups = members.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
@@ -27,18 +27,44 @@ def double_posting_groups(raw: DataFrame, within: timedelta = MINUTE) -> DataFra
     )
 
 
-def _links(raw: DataFrame, within: timedelta) -> DataFrame:
-    """At most one link per row, which together connect the same ids as all matching pairs would.
+def _suspects(raw: DataFrame, within: timedelta) -> DataFrame:
+    """The few rows that have a lookalike in their own time ``slot`` or one next to it.
 
-    Lookalikes in one time slot of length ``within`` all match, so each is linked to the slot's
-    smallest id. Two slots match if the last row of one is close enough to the first of the next.
+    They are found by counting hashes, which shuffles no text. A collision only adds a suspect.
     """
-    cell = [*LOOKALIKE, "slot"]
     rows = (
         raw.where(is_stageable())
         .dropna(subset=LOOKALIKE)
         .select(*LOOKALIKE, time_slot("event_ts", within).alias("slot"), "event_id", "event_ts")
     )
+    hashed = rows.withColumn("likeness", F.xxhash64(*LOOKALIKE))
+    slot, pair = F.col("slot"), F.col("pair")
+    crowded = (
+        hashed.withColumn("pair", F.explode(F.array(slot, slot + 1)))
+        .groupBy("likeness", "pair")
+        .count()
+        .where(F.col("count") > 1)
+        .withColumn("slot", F.explode(F.array(pair - 1, pair)))
+        .groupBy("likeness", "slot")
+        .agg(F.max("count").alias("rows"))
+    )
+    suspects = salted_join(
+        hashed.withColumn("input_part", F.spark_partition_id()),
+        materialize(crowded, "crowded-slots"),
+        keys=["likeness", "slot"],
+        size="rows",
+        spread_by=["event_id", "input_part"],
+    )
+    return materialize(suspects.select(*rows.columns).distinct(), "suspects")
+
+
+def _links(rows: DataFrame, within: timedelta) -> DataFrame:
+    """At most one link per row, which together connect the same ids as all matching pairs would.
+
+    Lookalikes in one time slot of length ``within`` all match, so each is linked to the slot's
+    smallest id. Two slots match if the last row of one is close enough to the first of the next.
+    """
+    cell = [*LOOKALIKE, "slot"]
     cells = rows.groupBy(*cell).agg(
         F.count("*").alias("rows"),
         F.min("event_id").alias("a"),
@@ -51,7 +77,6 @@ def _links(raw: DataFrame, within: timedelta) -> DataFrame:
     is_shared = F.col("rows") > 1
     cells = materialize(cells.where(is_shared | F.col("b").isNotNull()), "posting-cells")
 
-    rows = rows.withColumn("input_part", F.spark_partition_id())
     shared = cells.where(is_shared).drop("b")
-    inside = salted_join(rows, shared, cell, "rows", ["event_id", "input_part"])
+    inside = salted_join(rows, shared, cell, "rows", ["event_id", "event_ts"])
     return union_all([inside.select("a", F.col("event_id").alias("b")), cells.select("a", "b")])

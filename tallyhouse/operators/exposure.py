@@ -10,10 +10,11 @@ from tallyhouse.functions.dates import utc_day
 from tallyhouse.functions.money import credit, debit, share, total
 from tallyhouse.operators.balances import days_of, days_so_far
 from tallyhouse.schema import TOTAL
+from tallyhouse.sources.scratch import materialize
 
 
 def negative_spells(balances: DataFrame) -> DataFrame:
-    """Each unbroken period of negative balance, from daily balances, which are read twice.
+    """Each unbroken period of negative balance, from daily balances.
 
     A spell that is still open counts through the latest day of any seller.
     """
@@ -24,17 +25,20 @@ def negative_spells(balances: DataFrame) -> DataFrame:
             "next_dt": F.lead("dt").over(days_of()),
         }
     )
-    spells = (
-        days.where(is_negative)
+    # Every seller's last day comes along, so that the latest of all needs no second pass.
+    periods = (
+        days.where(is_negative | F.col("next_dt").isNull())
         .groupBy("seller_id", "spell")
         .agg(
             F.min("dt").alias("start_dt"),
+            F.max("dt").alias("last_dt"),
             F.max_by("next_dt", "dt").alias("recovered_dt"),
             F.min(F.struct("running_balance", "dt")).alias("lowest"),
         )
     )
-    after_last_day = balances.agg(F.date_add(F.max("dt"), 1)).scalar()
-    return spells.select(
+    periods = materialize(periods, "spells")
+    after_last_day = periods.agg(F.date_add(F.max("last_dt"), 1)).scalar()
+    return periods.where(F.col("lowest.running_balance") < 0).select(
         "seller_id",
         "start_dt",
         "recovered_dt",

@@ -7,12 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import calendar, union_all
-from tallyhouse.functions.dates import days_between, utc_day, within_days
+from tallyhouse.functions.dates import DAY, days_between, midnight, utc_day, within_days
 from tallyhouse.functions.money import or_zero, total
 from tallyhouse.functions.predicates import any_of, is_stageable, names_where
 from tallyhouse.operators.profiling import repeated_ids
 from tallyhouse.operators.skew import salted_join
-from tallyhouse.operators.staging import stage_bookings
+from tallyhouse.operators.staging import stage_bookings, stage_events
 from tallyhouse.schema import EVENT_BODY_COLUMNS, EVENT_COLUMNS, MART_COLUMNS, MART_KEY, TOTAL
 from tallyhouse.sources.scratch import materialize
 
@@ -75,18 +75,33 @@ def duplicate_conflicts(raw: DataFrame) -> DataFrame:
     )
 
 
-def migration_diff(staged: DataFrame, legacy: DataFrame, first: date, last: date) -> DataFrame:
-    """Events on which staging and the old warehouse disagree, if either puts them in the period."""
-    body = F.struct(*EVENT_BODY_COLUMNS)
-    pairs = staged.select("event_id", body.alias("new")).join(
-        legacy.select("event_id", body.alias("old")), "event_id", "full"
-    )
+def migration_diff(raw: DataFrame, legacy: DataFrame, first: date, last: date) -> DataFrame:
+    """Events on which staging and the old warehouse disagree, if either puts them in the period.
+
+    No copy displaces an earlier one. Raw rows after the period therefore matter only for the few
+    old events that have no copy up to its end.
+    """
+
+    def side(events: DataFrame, name: str) -> DataFrame:
+        return events.select("event_id", F.struct(*EVENT_BODY_COLUMNS).alias(name))
+
     new, old = F.col("new"), F.col("old")
+    is_later = F.col("event_ts") >= F.lit(midnight(last + DAY))
     in_period = within_days("new.event_ts", first, last) | within_days("old.event_ts", first, last)
+    staged = side(stage_events(raw.where(~is_later)), "new")
+    pairs = staged.join(side(legacy, "old"), "event_id", "full")
+    pairs = materialize(pairs.where(in_period & ~new.eqNullSafe(old)), "disagreements")
+
+    # If these ids are few enough to broadcast, the later rows are filtered by them at the scan.
+    unmatched = materialize(pairs.where(new.isNull()).select("event_id"), "unmatched-ids")
+    moved = stage_events(raw.where(is_later)).join(unmatched, "event_id", "left_semi")
+    pairs = pairs.join(side(moved, "moved"), "event_id", "left")
+    pairs = pairs.withColumn("new", F.coalesce(new, "moved"))
+
     status = F.when(new.isNull(), "only_legacy").when(old.isNull(), "only_staged")
     differing = names_where({name: ~new[name].eqNullSafe(old[name]) for name in EVENT_BODY_COLUMNS})
     net_difference = or_zero("new.signed_amount") - or_zero("old.signed_amount")
-    return pairs.where(in_period & ~new.eqNullSafe(old)).select(
+    return pairs.select(
         "event_id",
         status.otherwise("changed").alias("status"),
         F.when(status.isNull(), differing).alias("differing_columns"),

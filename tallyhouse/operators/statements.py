@@ -4,13 +4,23 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StringType
 
 from tallyhouse.frames import calendar, union_all
 from tallyhouse.functions.dates import date_array, month_start, months_between, utc_day
 from tallyhouse.functions.money import credit, debit, or_zero, share, total
 from tallyhouse.functions.predicates import is_outside, is_type
 from tallyhouse.operators.ordered import key_total, row_number, running_sum, scan_in_order
-from tallyhouse.schema import EVENT_TYPES
+from tallyhouse.schema import EVENT_TYPES, TOTAL, layout
+
+STATEMENT_SCHEMA = layout(
+    seller_id=StringType(),
+    month_start=DateType(),
+    opening_balance=TOTAL,
+    **{f"{kind}_total": TOTAL for kind in (*EVENT_TYPES, "other")},
+    event_count=LongType(),
+    closing_balance=TOTAL,
+)
 
 
 def _event_month() -> Column:

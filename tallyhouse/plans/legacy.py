@@ -8,7 +8,7 @@ from tallyhouse.frames import empty_frame, union_all
 from tallyhouse.functions.money import or_zero
 from tallyhouse.functions.predicates import any_of
 from tallyhouse.operators.balances import daily_balances
-from tallyhouse.plans.warehouse import DailyMart
+from tallyhouse.plans.warehouse import DailyMart, Warehouse
 from tallyhouse.schema import EVENT_COLUMNS, EVENT_SCHEMA, MART_KEY, layout
 from tallyhouse.sources.exports import ParsedExport, parse_export, parse_exports
 from tallyhouse.sources.scratch import materialize, scratch_path
@@ -86,6 +86,14 @@ def _verdicts(exports: ParsedExport, stored: DataFrame) -> DataFrame:
     )
 
 
+def events_of(warehouse: Warehouse) -> ConstrainedEvents:
+    return ConstrainedEvents(warehouse.spark, warehouse.path("legacy/events"))
+
+
+def mart_of(warehouse: Warehouse) -> DailyMart:
+    return DailyMart(warehouse.spark, warehouse.path("legacy/seller_balance_daily"))
+
+
 def upsert_balances(mart: DailyMart, events: DataFrame) -> None:
     """Upsert the balances of unstaged ``events`` by seller and day. Other stored rows stay."""
     fresh = materialize(daily_balances(events), "fresh-balances")

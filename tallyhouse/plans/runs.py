@@ -6,51 +6,22 @@ Scheduling and retrying are left to the caller. Repeating a task never changes i
 import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from datetime import date, datetime, timezone
+from datetime import date
 from functools import cache, partial
 
-from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, LongType, StringType, TimestampType
-
-from tallyhouse.frames import literal_frame
 from tallyhouse.operators.data_tests import DataTestsFailed, require_passed
 from tallyhouse.operators.quality import Gate
 from tallyhouse.plans.loads import load_all, load_day
 from tallyhouse.plans.monitoring import gate_day
+from tallyhouse.plans.task_log import FAILED, OK, SKIPPED, Outcome, TaskLog
 from tallyhouse.plans.transforms import Models, rebuild_mart, refresh_mart, stored_models
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.schema import layout
 from tallyhouse.sources.exports import MalformedExport
-from tallyhouse.sources.tables import AppendTable
 
 log = logging.getLogger(__name__)
 
-OK, FAILED, SKIPPED = "ok", "failed", "skipped"
 REBUILD_TASKS = ("load", "transform", "test")
 
-TASK_LOG_SCHEMA = layout(
-    run_no=IntegerType(),
-    ds=DateType(),
-    task=StringType(),
-    status=StringType(),
-    measure=LongType(),
-    message=StringType(),
-    document=StringType(),
-    finished_at=TimestampType(),
-)
-
-
-@dataclass(frozen=True)
-class Outcome:
-    """How a task ended. ``measure`` is rows loaded, gate errors, rows built or failing tests."""
-
-    status: str
-    measure: int | None = None
-    message: str | None = None
-    document: str | None = None
-
-
 FailureHandler = Callable[[str, date | None, Outcome], None]
 
 
@@ -58,11 +29,6 @@ def log_failure(task: str, day: date | None, outcome: Outcome) -> None:
     log.error("task %s failed for run date %s: %s", task, day, outcome.message)
 
 
-def task_log(warehouse: Warehouse) -> AppendTable:
-    """One row per run and task, written as soon as the task ends."""
-    return AppendTable(warehouse.spark, warehouse.path("ops/task_log"), TASK_LOG_SCHEMA)
-
-
 def run_day(
     warehouse: Warehouse,
     export_path: str,
@@ -138,16 +104,13 @@ def _run(
     on_failure: FailureHandler,
 ) -> dict[str, Outcome]:
     """Bad data ends a run with a failed outcome. Any other error is logged and then raised."""
-    table = task_log(warehouse)
-    last = table.latest()
-    run_no = 1 + (table.read_batch(last.number).agg(F.max("run_no")).first()[0] if last else 0)
+    task_log = TaskLog(warehouse)
+    run_no = task_log.begin_run()
     outcomes: dict[str, Outcome] = {}
 
     def finish(task: str, outcome: Outcome) -> None:
         outcomes[task] = outcome
-        details = (outcome.status, outcome.measure, outcome.message, outcome.document)
-        row = (run_no, day, task, *details, datetime.now(timezone.utc))
-        table.append(literal_frame(warehouse.spark, TASK_LOG_SCHEMA, [row]))
+        task_log.record(run_no, day, task, outcome)
         if outcome.status == FAILED:
             on_failure(task, day, outcome)
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import LongType, StringType
 from tallyhouse.functions.dates import micros
 from tallyhouse.operators.changes import final_states
 from tallyhouse.operators.staging import stage_events
+from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.schema import EVENT_BODY_COLUMNS, EVENT_COLUMNS, EVENT_SCHEMA, layout
 from tallyhouse.sources.tables import KeyedTable
 
@@ -19,12 +20,17 @@ class StoredStaging:
     """One row per event, together with the load time up to which raw rows have been merged.
 
     The table is bucketed by ``event_id``, so a merge shuffles the arrivals and not the history.
+    A merge only adds and improves. Events that the source takes back go by ``apply_changes``.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         schema = layout(EVENT_SCHEMA, merge_action=StringType(), merge_no=LongType())
         self.table = KeyedTable(spark, path, schema, key=["event_id"], bucketed=True)
 
+    @classmethod
+    def of(cls, warehouse: Warehouse) -> "StoredStaging":
+        return cls(warehouse.spark, warehouse.path("staging/stored_events"))
+
     def read(self) -> DataFrame:
         return self.table.read().select(*EVENT_COLUMNS)
 

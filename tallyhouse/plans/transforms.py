@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType
 
 from tallyhouse.frames import empty_frame
-from tallyhouse.functions.dates import DAY, months_between
+from tallyhouse.functions.dates import DAY, months_between, next_month
 from tallyhouse.functions.predicates import is_stageable
 from tallyhouse.operators.balances import (
     balances_from_openings,
@@ -106,7 +106,7 @@ def monthly_openings_table(warehouse: Warehouse) -> PartitionedTable:
 
 def close_months(warehouse: Warehouse, raw: DataFrame, first: date, last: date) -> None:
     """Store the opening balances that follow each month from ``first`` through ``last``."""
-    windows = [(month + 31 * DAY).replace(day=1) for month in months_between(first, last)]
+    windows = [next_month(month) for month in months_between(first, last)]
     openings = openings_after(stage_bookings(raw, through=windows[-1] - DAY), first, last)
     monthly_openings_table(warehouse).replace_partitions(openings, clear=windows)
 

@@ -13,6 +13,7 @@ from tallyhouse.functions.dates import month_start, utc_day
 from tallyhouse.operators.staging import staging_view_sql
 from tallyhouse.schema import MART_COLUMNS, MART_KEY, MART_SCHEMA, RAW_SCHEMA, layout
 from tallyhouse.sources import files
+from tallyhouse.sources.inputs import RAW_FOLDER
 from tallyhouse.sources.tables import COMMIT, PartitionedTable, SnapshotTable
 
 LAYERS = ("raw", "staging", "dwh")
@@ -64,9 +65,7 @@ class Warehouse:
         self.spark = spark
         self.root = files.qualified(spark, root)
         self.prefix = prefix
-        self.raw = PartitionedTable(
-            spark, self.path("raw/events"), RAW_TABLE_SCHEMA, "dt", RAW_ORDER
-        )
+        self.raw = PartitionedTable(spark, self.path(RAW_FOLDER), RAW_TABLE_SCHEMA, "dt", RAW_ORDER)
         self.mart = DailyMart(spark, self.path("dwh/seller_balance_daily"))
         self.raw_name = f"{prefix}raw.events"
         self.staging_name = f"{prefix}staging.stg_events"

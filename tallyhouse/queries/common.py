@@ -4,7 +4,6 @@ All SQL in this package expects a DuckDB session in UTC with one view per input
 """
 
 import uuid
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +11,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.staging import stage_bookings
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.sources.archive import restore_exports
+from tallyhouse.sources.archive import restore_exports, restore_uploads
 from tallyhouse.sources.inputs import read_raw_events, read_table
 from tallyhouse.sources.scratch import scratch_path
-from tallyhouse.sources.tables import SnapshotTable
 
 
 def bookings(spark: SparkSession, data_dir: str, through: date | None = None) -> DataFrame:
@@ -49,14 +47,11 @@ def export_folder(spark: SparkSession, data_dir: str, name: str) -> str:
     return root
 
 
-def published(
-    rows: DataFrame, name: str, partition_by: str | None = None, sort_by: Sequence[str] = ()
-) -> DataFrame:
-    """Write ``rows`` as a new table and read it back."""
-    spark = rows.sparkSession
-    table = SnapshotTable(spark, scratch_path(spark, name), rows.schema, partition_by, sort_by)
-    table.publish(rows)
-    return table.read()
+def uploads_folder(spark: SparkSession, data_dir: str) -> str:
+    """A new folder with the CSV files of every upload in ``upload_rows``."""
+    root = scratch_path(spark, "uploads")
+    restore_uploads(read_table(spark, data_dir, "upload_rows"), root)
+    return root
 
 
 BODY = "event_ts, seller_id, event_type, currency, amount, signed_amount, direction, source_system"

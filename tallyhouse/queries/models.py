@@ -1,28 +1,14 @@
 """Models that are fitted, saved, loaded again and applied."""
 
 from datetime import date
-from logging import getLogger
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.models import forecast, risk, segments
-from tallyhouse.models.anomalies import HabitModel
 from tallyhouse.models.limits import calibrate_limits
-from tallyhouse.operators.staging import stage_events
+from tallyhouse.plans import scoring
 from tallyhouse.queries.common import bookings
 from tallyhouse.sources.inputs import read_raw_events, read_table
-from tallyhouse.sources.scratch import materialize, scratch_path
-
-log = getLogger(__name__)
-
-
-def _saved_and_loaded(spark: SparkSession, model: PipelineModel, name: str) -> PipelineModel:
-    path = scratch_path(spark, name)
-    model.save(path)
-    log.info("saved %s to %s", name, path)
-    return PipelineModel.load(path)
+from tallyhouse.sources.scratch import scratch_path
 
 
 def calibrate_amount_limits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,37 +20,26 @@ def seller_risk_scores(
     spark: SparkSession, data_dir: str, score_from: date = date(2026, 2, 1)
 ) -> DataFrame:
     """The chance of arrears for the reviews from ``score_from`` on, learned from earlier ones."""
-    reviews = read_table(spark, data_dir, "risk_labels")
-    signals = risk.review_signals(reviews, read_raw_events(spark, data_dir))
-    is_past = F.col("as_of") < F.lit(score_from)
-    model = _saved_and_loaded(spark, risk.fit_risk_model(signals.where(is_past)), "risk-model")
-    scored = risk.score_reviews(model, signals.where(~is_past))
-    log.info("risk scores: %s", risk.score_quality(scored))
-    return scored.select("label_id", "seller_id", "as_of", risk.SCORE)
+    raw, reviews = read_raw_events(spark, data_dir), read_table(spark, data_dir, "risk_labels")
+    model_dir = scratch_path(spark, "risk-model")
+    return scoring.score_risk(raw, reviews, score_from, model_dir, train=True)
 
 
 def inflow_forecast(
     spark: SparkSession, data_dir: str, start: date = date(2026, 2, 15), horizon_days: int = 14
 ) -> DataFrame:
     """Each seller's expected daily inflow from ``start`` on, next to its four-week average."""
-    daily = materialize(forecast.daily_inflow(bookings(spark, data_dir)), "daily-inflow")
-    path = f"{scratch_path(spark, 'inflow-model')}/model.json"
-    forecast.fit_inflow_model(daily, start, horizon_days).save(spark, path)
-    forecasts = forecast.InflowModel.load(spark, path).forecast(daily, start, horizon_days)
-    log.info("squared errors: %s", forecast.squared_errors(forecasts, daily))
-    return forecasts
+    raw, model_dir = read_raw_events(spark, data_dir), scratch_path(spark, "inflow-model")
+    return scoring.forecast_inflow(raw, start, horizon_days, model_dir, train=True)
 
 
 def seller_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sellers with at least ten events in five segments, by how they use their accounts."""
-    habits = materialize(segments.seller_habits(bookings(spark, data_dir)), "habits")
-    model = _saved_and_loaded(spark, segments.fit_segments(habits), "segment-model")
-    return segments.assign_segments(model, habits)
+    raw, model_dir = read_raw_events(spark, data_dir), scratch_path(spark, "segment-model")
+    return scoring.segment_sellers(raw, model_dir, train=True)
 
 
 def event_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each staged event's amount, type, source and hour are for its seller."""
-    staged = stage_events(read_raw_events(spark, data_dir))
-    events = materialize(staged.drop("currency", "amount", "direction"), "staged")
-    model = HabitModel.fit(events, scratch_path(spark, "habit-model"))
-    return model.score(events, were_fitted=True)
+    raw, model_dir = read_raw_events(spark, data_dir), scratch_path(spark, "habit-model")
+    return scoring.score_anomalies(raw, model_dir, train=True)

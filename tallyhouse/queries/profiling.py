@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import profiling, sketches
-from tallyhouse.queries.common import KNOWN_TYPES, SIGNED, published
+from tallyhouse.plans.reports import SellerActivity
+from tallyhouse.queries.common import KNOWN_TYPES, SIGNED, empty_warehouse
 from tallyhouse.schema import EVENT_SCHEMA
 from tallyhouse.sources.inputs import read_raw_events
 
@@ -79,8 +80,9 @@ QUALIFY epoch_us(silent_until) - epoch_us(silent_from) > 3600000000
 
 def approx_active_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated daily, weekly and monthly active sellers, from one stored sketch per day."""
-    daily = sketches.daily_seller_sketches(read_raw_events(spark, data_dir))
-    return sketches.active_sellers(published(daily, "seller-sketches"))
+    activity = SellerActivity(empty_warehouse(spark))
+    activity.record(read_raw_events(spark, data_dir))
+    return activity.active_sellers()
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from tallyhouse.queries.common import (
     MISSING_REQUIRED,
     WITH_MART,
     empty_warehouse,
+    uploads_folder,
 )
 from tallyhouse.schema import (
     EVENT_COLUMNS,
@@ -31,9 +32,7 @@ from tallyhouse.schema import (
     MAX_ERROR_RATE,
     RAW_SCHEMA,
 )
-from tallyhouse.sources.archive import restore_uploads
 from tallyhouse.sources.inputs import read_raw_events, read_table
-from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.sources.uploads import read_uploads
 
 RAW_FLAGS_SQL = f"""
@@ -97,9 +96,8 @@ FROM numbers
 
 def check_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-line report and verdict of each uploaded CSV file, read as text."""
-    folder = scratch_path(spark, "uploads")
-    restore_uploads(read_table(spark, data_dir, "upload_rows"), folder)
-    return Gate().report_rows(read_uploads(spark, folder, multiline=True), by=["file_name"])
+    uploads = read_uploads(spark, uploads_folder(spark, data_dir), multiline=True)
+    return Gate().report_rows(uploads, by=["file_name"])
 
 
 CHECK_EVENT_FILES_SQL = _report_sql(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators import entries, statements
 from tallyhouse.operators.balances import daily_balances
 from tallyhouse.operators.staging import stage_events
+from tallyhouse.plans.reports import Statements
 from tallyhouse.queries.common import (
     CREDIT,
     DEBIT,
@@ -17,7 +18,7 @@ from tallyhouse.queries.common import (
     WITH_STAGED,
     bookings,
     dates_sql,
-    published,
+    empty_warehouse,
 )
 from tallyhouse.sources.inputs import read_raw_events
 
@@ -29,8 +30,9 @@ def monthly_statements(
     last: date = date(2026, 2, 28),
 ) -> DataFrame:
     """Each seller's stored monthly statement: opening, totals by event type, and closing."""
-    rows = statements.monthly_statements(bookings(spark, data_dir, through=last), first, last)
-    return published(rows, "statements", partition_by="month_start", sort_by=["seller_id"])
+    stored = Statements(empty_warehouse(spark))
+    stored.issue(read_raw_events(spark, data_dir), first, last)
+    return stored.table.read()
 
 
 MONTHLY_STATEMENTS_SQL = f"""{WITH_STAGED}, lines AS (

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import exposure, features
 from tallyhouse.operators.balances import daily_balances, daily_flows
+from tallyhouse.plans.reports import FeatureMart
 from tallyhouse.queries.common import (
     COPY_ORDER,
     CREDIT,
@@ -16,17 +17,18 @@ from tallyhouse.queries.common import (
     WITH_MART,
     WITH_STAGED,
     bookings,
-    published,
+    empty_warehouse,
 )
 from tallyhouse.sources.inputs import read_raw_events, read_table
-from tallyhouse.sources.scratch import materialize
 
 
 def rolling_seller_features(
     spark: SparkSession, data_dir: str, window_days: Sequence[int] = (7, 30)
 ) -> DataFrame:
     """The stored feature table of each seller's trailing windows."""
-    return published(features.rolling_features(bookings(spark, data_dir), window_days), "features")
+    mart = FeatureMart(empty_warehouse(spark), window_days)
+    mart.rebuild(read_raw_events(spark, data_dir))
+    return mart.table.read()
 
 
 ROLLING_SELLER_FEATURES_SQL = f"""{WITH_MART}
@@ -71,8 +73,7 @@ FROM risk_labels LEFT JOIN known USING (seller_id, as_of) GROUP BY ALL
 
 def negative_balance_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every period in which a seller owed money, with its depth and recovery."""
-    daily = daily_balances(bookings(spark, data_dir)).select("seller_id", "dt", "running_balance")
-    return exposure.negative_spells(materialize(daily, "balances"))
+    return exposure.negative_spells(daily_balances(bookings(spark, data_dir)))
 
 
 NEGATIVE_BALANCE_SPELLS_SQL = f"""{WITH_MART}, days AS (

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import within_days
 from tallyhouse.plans.catch_up import CatchUp
-from tallyhouse.plans.runs import rebuild, run_day, task_log
+from tallyhouse.plans.runs import rebuild, run_day
+from tallyhouse.plans.task_log import TaskLog
 from tallyhouse.plans.transforms import rebuild_mart, refresh_mart
 from tallyhouse.queries.common import (
     BAD_AMOUNT,
@@ -84,7 +85,7 @@ def daily_run_restart(
     warehouse = loaded_warehouse(spark, data_dir)
     for export in exports:
         run_day(warehouse, export_folder(spark, data_dir, export), day)
-    return task_log(warehouse).read().select("run_no", "task", "status", "measure")
+    return TaskLog(warehouse).read().select("run_no", "task", "status", "measure")
 
 
 def _task_log_sql(run_no: int, export: str) -> str:

@@ -5,16 +5,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import midnight
-from tallyhouse.operators import changes, double_postings, reconciliation, staging
+from tallyhouse.operators import double_postings, reconciliation, staging
+from tallyhouse.plans.reports import AuditTrail
 from tallyhouse.plans.stored_staging import StoredStaging
 from tallyhouse.queries.common import (
     BODY,
     COPY_ORDER,
-    EVENT,
     IS_VALID,
     SIGNED,
     WITH_STAGED,
-    published,
+    empty_warehouse,
     staged_sql,
 )
 from tallyhouse.schema import EVENT_BODY_COLUMNS
@@ -86,8 +86,9 @@ FROM (SELECT event_id, unnest(new_row) FROM deciding WHERE op <> 'd') WHERE {IS_
 
 def event_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored audit trail of event versions, which also shows where changes were lost."""
-    history = changes.change_history(read_table(spark, data_dir, "event_changes"))
-    return published(history, "event-history")
+    trail = AuditTrail(empty_warehouse(spark))
+    trail.rebuild(read_table(spark, data_dir, "event_changes"))
+    return trail.table.read()
 
 
 EVENT_CHANGE_HISTORY_SQL = """
@@ -144,9 +145,8 @@ def migration_event_diff(
     last: date = date(2025, 11, 30),
 ) -> DataFrame:
     """Events of a period on which the old warehouse and the staging layer disagree."""
-    staged = staging.stage_events(read_raw_events(spark, data_dir))
     legacy = read_table(spark, data_dir, "legacy_events")
-    return reconciliation.migration_diff(staged, legacy, first, last)
+    return reconciliation.migration_diff(read_raw_events(spark, data_dir), legacy, first, last)
 
 
 _DIFFERING = ", ".join(f"if(s.{c} IS DISTINCT FROM l.{c}, '{c}', NULL)" for c in EVENT_BODY_COLUMNS)

@@ -1,4 +1,10 @@
-"""The streaming jobs, each fed a whole table in several deliveries with a restart after each."""
+"""The streaming jobs, each run over a whole table until it has caught up.
+
+Most jobs read the table's files where they are. Those that need rows in arrival order, or whose
+point is to revise what they published, get the table replayed in that order and restart in between.
+"""
+
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,41 +19,51 @@ from tallyhouse.queries.common import (
     IS_VALID,
     MISSING_REQUIRED,
     SIGNED,
+    uploads_folder,
 )
 from tallyhouse.queries.quality import FLAG_UPLOAD_ROWS_SQL
 from tallyhouse.queries.staging import STAGE_EVENTS_SQL
-from tallyhouse.sources.inputs import read_raw_events, read_table
+from tallyhouse.sources import files
+from tallyhouse.sources.inputs import BATCH_BYTES, read_raw_events, table_path, watch_table
 from tallyhouse.sources.scratch import scratch_path
+from tallyhouse.sources.uploads import watch_uploads
 from tallyhouse.streaming.alerts import OverdraftAlerts, PayoutVelocity, RefundBursts
 from tallyhouse.streaming.ingest import MessageIngest, UploadAdmission
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.streaming.ledger import ChangeAdjustments, LiveBalances, LiveStaging
 from tallyhouse.streaming.metrics import HourlyFlows, ProvisionalFlows, QualityMetrics
 from tallyhouse.streaming.redeliveries import RedeliveryFilter
-from tallyhouse.streaming.replay import replay, replay_uploads
+from tallyhouse.streaming.replay import replay
+
+MIN_DELIVERIES = 3
 
 _VERSIONS = f"""
 SELECT {EVENT}, min(loaded_at) AS loaded_at FROM raw_events WHERE {IS_VALID} GROUP BY ALL
 """
 
 
-def _new(job: type[StreamJob], spark: SparkSession) -> StreamJob:
-    return job(spark, scratch_path(spark, "stream"))
+def _caught_up(kind: type[StreamJob], stream: DataFrame) -> DataFrame:
+    job = kind(stream.sparkSession, scratch_path(stream.sparkSession, "stream"))
+    job.run_available(stream)
+    return job.result()
 
 
-def _replay_raw(job: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay(_new(job, spark), read_raw_events(spark, data_dir), arrival="loaded_at")
+def _replay_raw(kind: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
+    size = files.size_in_bytes(spark, table_path(spark, data_dir, "raw_events"))
+    deliveries = max(MIN_DELIVERIES, math.ceil(size / BATCH_BYTES))
+    job = kind(spark, scratch_path(spark, "stream"))
+    return replay(job, read_raw_events(spark, data_dir), "loaded_at", deliveries)
 
 
 def stream_ingest_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of the live topic once: loaded as an event, or set aside as unreadable."""
-    messages = read_table(spark, data_dir, "event_messages")
-    return replay(_new(MessageIngest, spark), messages, arrival="received_at")
+    return _caught_up(MessageIngest, watch_table(spark, data_dir, "event_messages"))
 
 
 def stream_admit_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each uploaded file as it lands, and how many of its rows were admitted."""
-    return replay_uploads(_new(UploadAdmission, spark), read_table(spark, data_dir, "upload_rows"))
+    uploads = watch_uploads(spark, uploads_folder(spark, data_dir), multiline=True)
+    return _caught_up(UploadAdmission, uploads)
 
 
 STREAM_ADMIT_UPLOADS_SQL = f"""
@@ -125,7 +141,7 @@ GROUP BY ALL
 
 def stream_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row checks as live metrics per hour of arrival, with an alert above the error limit."""
-    return _replay_raw(QualityMetrics, spark, data_dir)
+    return _caught_up(QualityMetrics, watch_table(spark, data_dir, "raw_events"))
 
 
 STREAM_QUALITY_METRICS_SQL = f"""
@@ -140,8 +156,7 @@ FROM raw_events GROUP BY hour_start
 
 def stream_change_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corrections to daily flows that a stream of change records amounts to."""
-    changes = read_table(spark, data_dir, "event_changes")
-    return replay(_new(ChangeAdjustments, spark), changes, arrival="changed_at")
+    return _caught_up(ChangeAdjustments, watch_table(spark, data_dir, "event_changes"))
 
 
 STREAM_CHANGE_ADJUSTMENTS_SQL = f"""
@@ -177,7 +192,7 @@ FROM moves WHERE (balance_before < 0) <> (balance_after < 0)
 
 def stream_payout_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding hours in which a seller had at least three payouts."""
-    return _replay_raw(PayoutVelocity, spark, data_dir)
+    return _caught_up(PayoutVelocity, watch_table(spark, data_dir, "raw_events"))
 
 
 STREAM_PAYOUT_VELOCITY_SQL = f"""
@@ -190,7 +205,7 @@ GROUP BY ALL HAVING payouts >= 3
 
 def stream_refund_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of at least three refunds of a seller, none more than 30 minutes after the last."""
-    return _replay_raw(RefundBursts, spark, data_dir)
+    return _caught_up(RefundBursts, watch_table(spark, data_dir, "raw_events"))
 
 
 STREAM_REFUND_BURSTS_SQL = f"""

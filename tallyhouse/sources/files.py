@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -24,6 +24,16 @@ def make_folder(spark: SparkSession, path: str) -> None:
     fs.mkdirs(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is not taken."""
+    fs, old = _resolve(spark, source)
+    _, new = _resolve(spark, target)
+    if fs.exists(new):
+        raise FileExistsError(target)
+    if not fs.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of a folder; none if the folder does not exist."""
     fs, location = _resolve(spark, folder)
@@ -39,15 +49,13 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new file so that readers see all of it or nothing."""
-    fs, location = _resolve(spark, path)
-    draft = location.suffix(".draft")
+    fs, draft = _resolve(spark, f"{path}.draft")
     stream = fs.create(draft, True)
     try:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    if not fs.rename(draft, location):
-        raise OSError(f"could not create {path}")
+    move(spark, f"{path}.draft", path)
 
 
 def read_note(spark: SparkSession, path: str) -> str | None:

@@ -1,8 +1,17 @@
-"""Input tables."""
+"""Input tables, each stored as ``<data_dir>/<name>.parquet``, which is a file or a folder.
+
+The root of a warehouse can stand in for ``data_dir``. Its raw table is then ``raw_events``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyhouse.schema import CHANGE_SCHEMA, EVENT_SCHEMA, MESSAGE_SCHEMA, RAW_SCHEMA
+from tallyhouse.sources import files
+
+RAW_FOLDER = "raw/events"
+# The most Parquet input that a stream takes in one batch.
+BATCH_BYTES = 64 * 2**30
 
 _DECLARED = {
     "raw_events": RAW_SCHEMA,
@@ -12,11 +21,33 @@ _DECLARED = {
 }
 
 
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    if name == "raw_events" and files.exists(spark, f"{data_dir}/{RAW_FOLDER}"):
+        return f"{data_dir}/{RAW_FOLDER}"
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table stored as ``<data_dir>/<name>.parquet``, a file or a folder."""
-    reader = spark.read.schema(_DECLARED[name]) if name in _DECLARED else spark.read
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    path = table_path(spark, data_dir, name)
+    if schema := _DECLARED.get(name):
+        return spark.read.schema(schema).parquet(path).select(schema.names)
+    return spark.read.parquet(path)
 
 
 def read_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_events")
+
+
+def watch_folder(
+    spark: SparkSession, folder: str, schema: StructType, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """The Parquet files in and below a folder as a stream, oldest first."""
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(folder, recursiveFileLookup=True)
+
+
+def watch_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table as a stream that reads its files where they are."""
+    parent, _, entry = table_path(spark, data_dir, name).rpartition("/")
+    # A file stream wants a folder or a pattern, and only a pattern fits a single file too.
+    return watch_folder(spark, f"{parent}/{{{entry}}}", _DECLARED[name])

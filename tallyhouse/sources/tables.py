@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
@@ -23,6 +23,7 @@ from tallyhouse.schema import layout
 from tallyhouse.session import lasting_partitions
 from tallyhouse.sources import files
 from tallyhouse.sources.buckets import Buckets
+from tallyhouse.sources.scratch import materialize
 
 COMMIT = "commit"
 DELETED = "is_removed"
@@ -97,9 +98,8 @@ class PartitionedTable(_Table):
             nothing.write.mode("overwrite").parquet(folder)
 
     def _existing_folders(self, values: Iterable[date]) -> list[str]:
-        present = set(_partition_values(self.spark, self.path, self.partition_by))
-        wanted = {value.isoformat() for value in values}
-        return [f"{self.path}/{self.partition_by}={value}" for value in sorted(wanted & present)]
+        folders = [f"{self.path}/{self.partition_by}={value}" for value in sorted(set(values))]
+        return [folder for folder in folders if files.exists(self.spark, folder)]
 
 
 @dataclass(frozen=True)
@@ -114,13 +114,16 @@ class Commit:
 class _CommittedTable(_Table):
     def commits(self, before: int | None = None) -> Iterator[Commit]:
         """Finished writes, newest first; with ``before``, only those with a smaller number."""
-        for number in self._numbers(before):
-            note = files.read_note(self.spark, f"{self._folder(number)}/{_MARKER}")
-            if note is not None:
-                yield Commit(number, self._folder(number), json.loads(note))
+        return filter(None, map(self.finished, self._numbers(before)))
+
+    def finished(self, number: int) -> Commit | None:
+        """The write with that number, unless it has not been made or has stopped midway."""
+        note = files.read_note(self.spark, f"{self._folder(number)}/{_MARKER}")
+        return None if note is None else Commit(number, self._folder(number), json.loads(note))
 
     def latest(self, before: int | None = None) -> Commit | None:
-        return next(self.commits(before), None)
+        # A stream finds its previous batch without listing the folders of all the others.
+        return (before and self.finished(before - 1)) or next(self.commits(before), None)
 
     def next_number(self) -> int:
         latest = self.latest()
@@ -128,7 +131,8 @@ class _CommittedTable(_Table):
 
     def _commit(self, write: Callable[[str], None], number: int | None, note: Mapping) -> None:
         """Write the next commit, or commit ``number`` unless an earlier attempt finished it."""
-        last = self.next_number() - 1
+        follows_on = number and self.finished(number - 1) and not self.finished(number)
+        last = number - 1 if follows_on else self.next_number() - 1
         if number is None:
             number = last + 1
         elif number == last:
@@ -232,7 +236,7 @@ class KeyedTable(_CommittedTable):
     def upsert(self, rows: DataFrame, batch: int | None = None, **note: object) -> None:
         """Insert or replace ``rows``, which are unique by key; delete those marked ``DELETED``.
 
-        ``note`` becomes visible in the same instant as the rows, through ``latest()``.
+        ``rows`` are computed once. ``note`` becomes visible with them, through ``latest()``.
         """
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
@@ -241,6 +245,7 @@ class KeyedTable(_CommittedTable):
         taken = self._layers_to_take_in(layers)
         below = layers[taken:]
         if taken:
+            rows = materialize(rows, "upserts", self.spark)
             rows = self._overlay(self._stack(layers[:taken], None if below else buckets), rows)
         if not below:
             rows = rows.where(~F.col(DELETED))
@@ -252,22 +257,31 @@ class KeyedTable(_CommittedTable):
         self._commit(write, batch, {**note, "below": below, "buckets": buckets and buckets.count})
 
     def accumulate(self, increments: DataFrame, batch: int | None = None) -> None:
-        """Add the measures of ``increments`` to those stored under the same keys."""
+        """Add the measures of ``increments``, which may repeat a key, to those stored under it."""
         sums = [
             F.sum(field.name).cast(field.dataType).alias(field.name)
             for field in self.schema.fields
             if field.name not in self.key
         ]
-        stored = self.lookup(increments.select(*self.key), batch)
-        self.upsert(stored.unionByName(increments).groupBy(*self.key).agg(*sums), batch)
+        stored = self.lookup(increments.select(*self.key).distinct(), batch)
+        terms = stored.unionByName(increments.select(self.schema.names))
+        self.upsert(terms.groupBy(*self.key).agg(*sums), batch)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows; with ``before``, the rows as that batch first found them."""
         return self._present(self._stack(self._layers(before), self.buckets(before)))
 
-    def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """Like ``read``, for the rows that match ``keys`` in some or all of the key columns."""
-        return self._present(self._stack(self._layers(before), self.buckets(before), keys))
+    def lookup(self, keys: DataFrame, before: int | None = None, *also: Column) -> DataFrame:
+        """Like ``read``, for the rows that match ``keys`` in those key columns that it has.
+
+        ``also`` are further conditions of the match. They are tested on every stored version of a
+        row, so once they hold for one they must hold for all newer ones and for its deletion.
+        """
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return self._match(rows, keys, "left_semi", *also)
+
+        return self._present(self._stack(self._layers(before), self.buckets(before), wanted))
 
     def written_by(self, batch: int) -> DataFrame:
         """The rows in one batch's own files. They include all that it inserted or replaced."""
@@ -301,13 +315,12 @@ class KeyedTable(_CommittedTable):
         return next((n for n in range(2, len(sizes)) if sizes[n] > sum(sizes[:n])), len(sizes))
 
     def _stack(
-        self, layers: Sequence[int], buckets: Buckets | None, keys: DataFrame | None = None
+        self,
+        layers: Sequence[int],
+        buckets: Buckets | None,
+        wanted: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
         """Each key's topmost row in ``layers``, the lowest of which is stored in ``buckets``."""
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if keys is None else self._match(rows, keys, "left_semi")
-
         if buckets:
             lowest = buckets.read(self.spark, self._folder(layers[-1]), self._layer_schema)
         else:
@@ -324,11 +337,12 @@ class KeyedTable(_CommittedTable):
     def _overlay(self, lower: DataFrame, upper: DataFrame) -> DataFrame:
         return self._match(lower, upper.select(*self.key), "left_anti").unionByName(upper)
 
-    def _match(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    def _match(self, rows: DataFrame, keys: DataFrame, how: str, *also: Column) -> DataFrame:
+        shared = [name for name in self.key if name in keys.columns]
         # A null-safe join hashes other expressions than the buckets did and would shuffle again.
-        if self.bucketed:
-            return rows.join(keys, keys.columns, how)
-        return join_null_safe(rows, keys, keys.columns, how)
+        if self.bucketed and not also:
+            return rows.join(keys, shared, how)
+        return join_null_safe(rows, keys, shared, how, *also)
 
     def _present(self, rows: DataFrame) -> DataFrame:
         return rows.where(~F.col(DELETED)).select(self.schema.names)

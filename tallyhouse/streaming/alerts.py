@@ -41,8 +41,8 @@ class OverdraftAlerts(StreamJob):
         )
 
     def track(self, stream: DataFrame) -> DataFrame:
-        valid = stream.where(is_stageable())
-        return first_sightings(valid, ["event_id"], ["loaded_at", *BOOKING_COLUMNS])
+        valid, delivery = stream.where(is_stageable()), F.struct("loaded_at", *BOOKING_COLUMNS)
+        return first_sightings(valid, ["event_id"], delivery=delivery).select("delivery.*")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("seller_id", "loaded_at").agg(total("signed_amount").alias("net"))
@@ -145,7 +145,10 @@ class RefundBursts(StreamJob):
         return _merged(refunds.withColumn("run", time_slot("first_ts", self.gap)))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        stored = materialize(self.runs.lookup(rows.select("seller_id"), batch), "stored-runs")
+        sellers = rows.groupBy("seller_id").agg(F.min("first_ts").alias("since"))
+        # Runs only ever grow, and the record of a deleted one has no end.
+        in_reach = F.coalesce(micros_between("last_ts", "since") <= micros(self.gap), F.lit(True))
+        stored = materialize(self.runs.lookup(sellers, batch, in_reach), "stored-runs")
         joined = self._joined(stored.unionByName(rows))
         changes = materialize(difference(stored, joined, self.runs.key), "changed-runs")
         is_short = F.coalesce(F.col("refunds") < self.min_refunds, F.lit(False))

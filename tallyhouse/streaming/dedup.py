@@ -8,24 +8,26 @@ its rows, later than that of the batch before, and restored from the checkpoint
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.predicates import is_stageable
 from tallyhouse.schema import EVENT_COLUMNS
 
 
-def first_sightings(stream: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
-    """Each key once, in the batch that first has it, with the smallest ``order`` columns there."""
-    smallest = [F.min(F.struct(*order)).alias("smallest")] if order else []
+def first_sightings(stream: DataFrame, keys: Sequence[str], **smallest: Column) -> DataFrame:
+    """Each key once, in the batch that first has it, with the ``smallest`` of some values there.
+
+    Both the keys and these values stay in the state.
+    """
     is_new = (F.min("seen_at") == F.max("seen_at")).alias("is_new")
-    seen = _seen(stream).groupBy(*keys).agg(is_new, *smallest)
-    return seen.where("is_new").select(*keys, *[f"smallest.{name}" for name in order])
+    minima = [F.min(value).alias(name) for name, value in smallest.items()]
+    return _seen(stream).groupBy(*keys).agg(is_new, *minima).where("is_new").drop("is_new")
 
 
-def new_versions(raw: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+def new_versions(raw: DataFrame, **smallest: Column) -> DataFrame:
     """Valid rows that differ in some event column from all rows before them."""
-    return first_sightings(raw.where(is_stageable()), EVENT_COLUMNS, order)
+    return first_sightings(raw.where(is_stageable()), EVENT_COLUMNS, **smallest)
 
 
 def new_winners(raw: DataFrame, columns: Sequence[str], with_first: bool = False) -> DataFrame:

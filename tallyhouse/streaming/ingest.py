@@ -17,7 +17,10 @@ from tallyhouse.streaming.job import StreamJob
 
 
 class MessageIngest(StreamJob):
-    """Appends each message's event to a raw table once, and unreadable ones to dead letters."""
+    """Appends each message's event to a raw table once, and unreadable ones to dead letters.
+
+    Only message ids are kept as state. The payloads bypass it and meet the new ids in the batch.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
@@ -28,12 +31,18 @@ class MessageIngest(StreamJob):
         )
 
     def track(self, stream: DataFrame) -> DataFrame:
-        return first_sightings(stream, ["message_id"], ["received_at", "payload"])
+        new_ids = first_sightings(stream, ["message_id"])
+        return union_all([stream, new_ids.withColumn("is_new", F.lit(True))])
 
     def prepare(self, rows: DataFrame) -> DataFrame:
+        message = F.when(F.col("is_new").isNull(), F.struct("received_at", "payload"))
+        per_id = rows.groupBy("message_id").agg(
+            F.min(message).alias("message"), F.bool_or("is_new").alias("is_new")
+        )
+        messages = per_id.where("is_new").select("message_id", "message.*")
         fault = F.col("fault")
         reason = F.when(fault == "bad_shape", "bad_json").when(fault.isNotNull(), "bad_value")
-        return with_events(rows, json_cells(F.col("payload"))).select(
+        return with_events(messages, json_cells(F.col("payload"))).select(
             "message_id",
             "received_at",
             F.when(fault.isNotNull(), F.col("payload")).alias("payload"),

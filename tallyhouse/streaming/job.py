@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.session import default_settings, lasting_partitions
 from tallyhouse.sources.scratch import materialize, scratch_scope
+from tallyhouse.sources.tables import KeyedTable
 
 # State can hold every id ever seen, which is more than an executor's heap should.
 STATE_SETTINGS = {
@@ -65,7 +66,28 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
 
     def _on_batch(self, rows: DataFrame, batch: int) -> None:
+        with scratch_scope(self.spark):
+            self._consume(self.prepare(rows), batch)
+
+    def _consume(self, rows: DataFrame, batch: int) -> None:
         # State advances only if the batch is computed in full. Writing it down does that exactly
         # once, whether ``apply`` then uses the rows several times or, in a repeat, not at all.
-        with scratch_scope(self.spark):
-            self.apply(materialize(self.prepare(rows), "batch", self.spark), batch)
+        self.apply(materialize(rows, "batch", self.spark), batch)
+
+
+class UpsertJob(StreamJob):
+    """A stream whose batches go straight into one keyed ``table``, with no copy in between."""
+
+    table: KeyedTable
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        self.table.upsert(rows, batch)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+    def _consume(self, rows: DataFrame, batch: int) -> None:
+        if self.table.finished(batch):
+            # The table has this batch already, but the state has yet to take it in.
+            rows.write.format("noop").mode("append").save()
+        self.apply(rows, batch)

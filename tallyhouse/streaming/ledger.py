@@ -1,12 +1,14 @@
 """Streams that keep staging and balances current. No row is too late for them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructType
 
 from tallyhouse.frames import union_all
 from tallyhouse.functions.money import or_zero, total
-from tallyhouse.operators.balances import with_running_balance
+from tallyhouse.operators.balances import days_so_far
 from tallyhouse.operators.changes import change_sides, flow_adjustments
 from tallyhouse.operators.staging import BOOKED_COLUMNS, BOOKING_COLUMNS
 from tallyhouse.schema import (
@@ -21,33 +23,34 @@ from tallyhouse.schema import (
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import DELETED, KeyedTable
 from tallyhouse.streaming.dedup import first_sightings, new_winners
-from tallyhouse.streaming.job import StreamJob
+from tallyhouse.streaming.job import StreamJob, UpsertJob
+
+# Every seller has a row on this day, with or without events, that holds its latest balance.
+_END_OF_TIME = date.max
 
 
-class LiveStaging(StreamJob):
-    """Keeps one row per event, and corrects it when an earlier copy arrives late."""
+class LiveStaging(UpsertJob):
+    """Keeps one row per event, and corrects it when an earlier copy arrives late.
+
+    The state and the table's buckets are hashed alike, so a row is shuffled only once.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.events = KeyedTable(
+        self.table = KeyedTable(
             spark, f"{root}/events", EVENT_SCHEMA, key=["event_id"], bucketed=True
         )
 
     def track(self, stream: DataFrame) -> DataFrame:
         return new_winners(stream, EVENT_BODY_COLUMNS)
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        self.events.upsert(rows, batch)
-
-    def result(self) -> DataFrame:
-        return self.events.read()
-
 
 class LiveBalances(StreamJob):
     """Keeps the daily balance mart equal to a full rebuild after every batch.
 
     A batch becomes adjustments per seller and day: its new winners, less the copies they displace.
-    Only the sellers it touches are read from the mart, and only rows that change are written.
+    Of the mart, only the sellers it touches are taken, each from its first adjusted day on, and
+    only rows that change are written.
 
     No batch reads the history of events. A displaced copy is its id's first, which the stream's
     state hands over, unless the id is among the few ``corrections`` that were displaced before.
@@ -67,41 +70,49 @@ class LiveBalances(StreamJob):
     def prepare(self, rows: DataFrame) -> DataFrame:
         displaces = F.col("first").isNotNull()
         first = F.struct(*[F.col("first")[name].alias(name) for name in BOOKED_COLUMNS])
-        correction = F.when(displaces, F.struct("event_id", first.alias("first")))
-        return rows.select(*BOOKED_COLUMNS, correction.alias("correction"))
+        correction = F.when(displaces, F.struct("event_id", *BOOKED_COLUMNS, first.alias("first")))
+        winners = rows.withColumns({"sign": F.lit(1), "correction": correction})
+        return flow_adjustments(winners, account=["seller_id", "correction"])
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        displacing = rows.dropna(subset="correction").select("correction.*", *BOOKED_COLUMNS)
+        displacing = rows.dropna(subset="correction").select("correction.*")
         last = F.struct(*BOOKED_COLUMNS).alias("last")
         corrected = self.corrections.read(batch).select("event_id", last)
         displaced = displacing.join(corrected, "event_id", "left").select(
             F.coalesce("last", "first").alias("copy"), F.lit(-1).alias("sign")
         )
-        sides = union_all([rows.withColumn("sign", F.lit(1)), displaced.select("copy.*", "sign")])
-        adjustments = materialize(flow_adjustments(sides), "adjustments")
+        taken_back = flow_adjustments(displaced.select("copy.*", "sign"))
+        adjustments = rows.drop("correction").unionByName(taken_back)
         self.mart.upsert(self._restated(adjustments, batch), batch)
         self.corrections.upsert(displacing, batch)
 
     def _restated(self, adjustments: DataFrame, batch: int) -> DataFrame:
-        stored = self.mart.lookup(adjustments.select("seller_id"), batch)
+        sellers = adjustments.groupBy("seller_id").agg(F.min("dt").alias("since"))
+        sellers = materialize(sellers, "adjusted-sellers")
+        stored = self.mart.lookup(sellers, batch, F.col("dt") >= F.col("since"))
+        ends = sellers.select("seller_id", F.lit(_END_OF_TIME).alias("dt"))
         days = (
-            union_all([stored, adjustments])
+            union_all([stored, adjustments, ends])
             .groupBy(*MART_KEY)
             .agg(
                 F.sum(or_zero("events") + or_zero("event_delta")).alias("events"),
                 total(F.coalesce("inflow", "inflow_delta")).alias("inflow"),
                 total(F.coalesce("outflow", "outflow_delta")).alias("outflow"),
+                F.max(F.col("running_balance") - F.col("net_change")).alias("stored_opening"),
                 F.max("running_balance").alias("stored_balance"),
                 (F.count("event_delta") > 0).alias("is_adjusted"),
             )
             .withColumn("net_change", F.col("inflow") - F.col("outflow"))
         )
-        has_changed = F.col("is_adjusted") | (F.col("running_balance") != F.col("stored_balance"))
-        changed = with_running_balance(days).where(has_changed)
-        return changed.withColumn(DELETED, F.col("events") == 0)
+        all_days = days_so_far().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        opening = or_zero(F.first("stored_opening", ignorenulls=True).over(all_days))
+        days = days.withColumn("running_balance", opening + F.sum("net_change").over(days_so_far()))
+        has_moved = ~F.col("running_balance").eqNullSafe(F.col("stored_balance"))
+        is_void = (F.col("events") == 0) & (F.col("dt") != F.lit(_END_OF_TIME))
+        return days.where(F.col("is_adjusted") | has_moved).withColumn(DELETED, is_void)
 
     def result(self) -> DataFrame:
-        return self.mart.read().select(*MART_COLUMNS)
+        return self.mart.read().where(F.col("events") > 0).select(*MART_COLUMNS)
 
 
 class ChangeAdjustments(StreamJob):

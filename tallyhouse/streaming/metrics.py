@@ -2,22 +2,23 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DoubleType, LongType, StringType, TimestampType
 
 from tallyhouse.frames import union_all
-from tallyhouse.functions.dates import DAY, MINUTE, micros, micros_between, utc_hour
+from tallyhouse.functions.dates import DAY, MINUTE, micros, micros_between, utc_day, utc_hour
 from tallyhouse.functions.money import credit, debit, flow_totals, share, total
 from tallyhouse.functions.predicates import is_above_rate, is_stageable
-from tallyhouse.operators.balances import per_day
 from tallyhouse.operators.quality import Gate
 from tallyhouse.plans.warehouse import RAW_TABLE_SCHEMA, as_raw_rows
 from tallyhouse.schema import EVENT_COLUMNS, MART_KEY, RAW_SCHEMA, TOTAL, layout
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import AppendTable, KeyedTable
 from tallyhouse.streaming.dedup import first_sightings, new_versions
-from tallyhouse.streaming.job import StreamJob
+from tallyhouse.streaming.job import StreamJob, UpsertJob
+
+# A watermark starts in 1970 and would drop earlier events, so it follows a clock that runs ahead.
+_WATERMARK_HEAD_START = 2000 * 365 * DAY
 
 
 class HourlyFlows(StreamJob):
@@ -42,18 +43,21 @@ class HourlyFlows(StreamJob):
         self.late_events = AppendTable(spark, f"{root}/late_events", RAW_TABLE_SCHEMA)
 
     def track(self, stream: DataFrame) -> DataFrame:
-        return new_versions(stream, ["loaded_at"])
+        return new_versions(stream, loaded_at=F.col("loaded_at"))
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
+    def prepare(self, rows: DataFrame) -> DataFrame:
         is_late = micros_between("event_ts", "loaded_at") > micros(self.allowed_lateness)
-        hours = rows.groupBy(utc_hour("event_ts").alias("hour_start"), "event_type").agg(
+        hour = utc_hour("event_ts").alias("hour_start")
+        return rows.groupBy(hour, "event_type", _kept_whole(is_late)).agg(
             F.count_if(~is_late).alias("on_time_events"),
             F.count_if(is_late).alias("late_events"),
             total(credit(), where=~is_late).alias("inflow"),
             total(debit(), where=~is_late).alias("outflow"),
         )
-        self.late_events.append(as_raw_rows(rows.where(is_late)), batch)
-        self.hours.accumulate(materialize(hours, "hours"), batch)
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        self.late_events.append(_set_aside(rows), batch)
+        self.hours.accumulate(rows, batch)
 
     def result(self) -> DataFrame:
         return self.hours.read()
@@ -63,7 +67,8 @@ class ProvisionalFlows(StreamJob):
     """Flows per seller and day from prompt rows alone, with state that does not grow with history.
 
     A row is prompt if it was loaded within ``horizon`` of its event time, either way. Exact copies
-    among these count once. All other rows are counted and ``deferred`` to the day reload.
+    among these count once. All other rows are counted, and each distinct one is ``deferred`` to
+    the day reload.
 
     Rows must arrive in the order of ``loaded_at``. No prompt row can then be more than twice the
     horizon behind another, so the watermark expires state without ever dropping one.
@@ -88,25 +93,29 @@ class ProvisionalFlows(StreamJob):
         valid = stream.where(is_stageable())
         is_prompt = F.abs(micros_between("event_ts", "loaded_at")) <= micros(self.horizon)
         delay = f"{micros(2 * self.horizon + MINUTE)} microseconds"
-        prompt = valid.where(is_prompt).withWatermark("event_ts", delay)
-        return union_all([valid.where(~is_prompt), first_sightings(prompt, EVENT_COLUMNS)])
+        clock = F.timestamp_micros(F.unix_micros("event_ts") + micros(_WATERMARK_HEAD_START))
+        prompt = valid.where(is_prompt).withColumn("clock", clock).withWatermark("clock", delay)
+        unseen = first_sightings(prompt, ["clock", *EVENT_COLUMNS]).drop("clock")
+        return union_all([valid.where(~is_prompt), unseen])
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
+    def prepare(self, rows: DataFrame) -> DataFrame:
         is_deferred = F.col("loaded_at").isNotNull()
-        days = per_day(
-            rows,
+        day = utc_day("event_ts").alias("dt")
+        return rows.groupBy("seller_id", day, _kept_whole(is_deferred)).agg(
             F.count_if(~is_deferred).alias("events"),
             *flow_totals(F.when(~is_deferred, F.col("signed_amount"))),
             F.count_if(is_deferred).alias("deferred_rows"),
         )
-        self.deferred.append(as_raw_rows(rows.where(is_deferred)), batch)
-        self.days.accumulate(materialize(days, "days"), batch)
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        self.deferred.append(_set_aside(rows), batch)
+        self.days.accumulate(rows, batch)
 
     def result(self) -> DataFrame:
         return self.days.read()
 
 
-class QualityMetrics(StreamJob):
+class QualityMetrics(UpsertJob):
     """The gate's row checks per hour of arrival, with an ``alert`` above its error rate."""
 
     def __init__(self, spark: SparkSession, root: str, gate: Gate = Gate()):
@@ -120,7 +129,7 @@ class QualityMetrics(StreamJob):
             error_rate=DoubleType(),
             alert=BooleanType(),
         )
-        self.metrics = KeyedTable(spark, f"{root}/metrics", schema, key=["hour_start"])
+        self.table = KeyedTable(spark, f"{root}/metrics", schema, key=["hour_start"])
 
     def track(self, stream: DataFrame) -> DataFrame:
         return stream.groupBy(utc_hour("loaded_at").alias("hour_start")).agg(
@@ -128,13 +137,20 @@ class QualityMetrics(StreamJob):
             *[F.count_if(check.violation).alias(check.flag) for check in self.checks],
         )
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
+    def prepare(self, rows: DataFrame) -> DataFrame:
         errors = sum(F.col(check.flag) for check in self.checks if check.severity == "error")
         rates = {
             "error_rate": share(errors, "total_rows"),
             "alert": is_above_rate(errors, F.col("total_rows"), self.gate.max_error_rate),
         }
-        self.metrics.upsert(rows.withColumns(rates), batch)
+        return rows.withColumns(rates)
 
-    def result(self) -> DataFrame:
-        return self.metrics.read()
+
+def _kept_whole(condition: Column) -> Column:
+    """A grouping key under which the few rows that meet ``condition`` survive an aggregation."""
+    return F.when(condition, F.struct(*RAW_SCHEMA.names)).alias("whole_row")
+
+
+def _set_aside(totals: DataFrame) -> DataFrame:
+    """The rows that ``_kept_whole`` has kept, in the layout of the raw table."""
+    return as_raw_rows(totals.dropna(subset="whole_row").select("whole_row.*"))

@@ -1,56 +1,52 @@
-"""Plays stored history through a streaming job, to build its state before it goes live."""
+"""Plays stored history through a streaming job in arrival order, to build its state.
 
-from collections.abc import Iterable, Iterator
+A job that takes rows in any order needs none of this: it can read ``inputs.watch_table``.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.sources import files
-from tallyhouse.sources.archive import restore_uploads
-from tallyhouse.sources.uploads import watch_uploads
 from tallyhouse.streaming.job import StreamJob
 
-DELIVERIES = 3
-
 
-def replay(
-    job: StreamJob, rows: DataFrame, arrival: str, deliveries: int = DELIVERIES
-) -> DataFrame:
-    """Deliver all ``rows`` to ``<root>/inbox`` in the order of the time column ``arrival``.
+def replay(job: StreamJob, rows: DataFrame, arrival: str, deliveries: int) -> DataFrame:
+    """Feed all ``rows`` to a new job, ordered by the time column ``arrival``; return its result.
 
-    Rows of one instant arrive together. The job resumes from its checkpoint for each delivery, and
-    can go on watching the same folder afterwards. Returns the job's result.
+    One pass cuts the rows into ``deliveries`` of similar size, keeping those of one instant
+    together. Each is then moved into ``<root>/inbox`` and makes one batch, for which the job
+    resumes from its checkpoint. Afterwards the job can go on watching that folder.
     """
-    inbox = f"{job.root}/inbox"
-    cuts = _cuts(rows, F.unix_micros(arrival), deliveries)
-    for delivery in _between(rows, F.col(arrival), map(F.timestamp_micros, cuts)):
-        delivery.write.parquet(inbox, mode="append")
-        job.run_available(job.spark.readStream.schema(rows.schema).parquet(inbox))
+    spark, inbox, backlog = job.spark, f"{job.root}/inbox", f"{job.root}/backlog"
+    instant = F.unix_micros(arrival)
+    cuts = _even_cuts(rows, instant, deliveries)
+    rows.withColumn("delivery", _cuts_below(instant, cuts)).write.parquet(
+        backlog, partitionBy="delivery"
+    )
+
+    files.make_folder(spark, inbox)
+    stream = spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
+    for number in range(len(cuts) + 1):
+        if files.exists(spark, f"{backlog}/delivery={number}"):
+            files.move(spark, f"{backlog}/delivery={number}", f"{inbox}/delivery-{number}")
+            job.run_available(stream)
     return job.result()
 
 
-def replay_uploads(job: StreamJob, rows: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
-    """Like ``replay``, for archived uploads, which arrive as CSV and each in one piece."""
-    inbox = f"{job.root}/inbox"
-    files.make_folder(job.spark, inbox)
-    position = F.crc32(F.encode("file_name", "UTF-8"))
-    for delivery in _between(rows, position, _cuts(rows, position, deliveries)):
-        restore_uploads(delivery, inbox)
-        job.run_available(watch_uploads(job.spark, inbox, multiline=True))
-    return job.result()
-
-
-def _cuts(rows: DataFrame, position: Column, parts: int) -> list[Column]:
+def _even_cuts(rows: DataFrame, position: Column, parts: int) -> list[int]:
     """Rising values of ``position`` that cut the rows into similar shares."""
     shares = [part / parts for part in range(1, parts)]
-    cuts = shares and rows.agg(F.percentile_approx(position, shares, 100)).first()[0]
-    return [F.lit(cut) for cut in sorted(set(cuts or []))]
-
-
-def _between(rows: DataFrame, position: Column, cuts: Iterable[Column]) -> Iterator[DataFrame]:
-    """Consecutive ranges that hold all rows between them, each filtered at the scan."""
-    remaining = rows
-    for cut in cuts:
-        yield remaining.where(position <= cut)
-        remaining = rows.where(position.isNull() | (position > cut))
-    yield remaining
+    cuts = shares and rows.agg(F.percentile_approx(position, shares, 20 * parts)).first()[0]
+    return sorted(set(cuts or []))
+
+
+def _cuts_below(position: Column, cuts: Sequence[int], passed: int = 0) -> Column:
+    """How many of the rising ``cuts`` lie below ``position``, by binary search."""
+    if not cuts:
+        return F.lit(passed)
+    middle = len(cuts) // 2
+    above = _cuts_below(position, cuts[middle + 1 :], passed + middle + 1)
+    below = _cuts_below(position, cuts[:middle], passed)
+    return F.when(position > cuts[middle], above).otherwise(below)

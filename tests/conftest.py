@@ -8,6 +8,7 @@ from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.session import build_session
 from tallyhouse.sources.scratch import scratch_scope
 from tests import awkward
+from tests.support import CLUSTER_SETTINGS
 
 
 @pytest.fixture(scope="session")
@@ -53,13 +54,7 @@ def settings(spark):
 
 @pytest.fixture
 def as_on_a_cluster(settings):
-    """Small inputs stay spread over all partitions and are joined by shuffling, like large ones."""
-    settings(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    settings(CLUSTER_SETTINGS)
 
 
 @pytest.fixture

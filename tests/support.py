@@ -13,6 +13,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse.schema import EVENT_COLUMNS, RAW_SCHEMA
 
+# Small inputs stay spread over all partitions and are joined by shuffling, like large ones.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def at(text):
     """A UTC instant from ISO text."""

@@ -3,10 +3,15 @@ import json
 import pytest
 
 from tallyhouse import cli
+from tallyhouse.plans.reports import AuditTrail, FeatureMart, Statements
+from tallyhouse.plans.stored_staging import StoredStaging
 from tallyhouse.plans.warehouse import DailyMart
+from tallyhouse.schema import CHANGE_SCHEMA, MESSAGE_SCHEMA
 from tallyhouse.streaming.ingest import UploadAdmission
 from tallyhouse.streaming.ledger import LiveStaging
-from tests.support import event, frame, values, write_csv
+from tests.support import as_text, at, event, frame, june, values, write_csv
+
+JUNE = ["--first", "2026-06-01", "--last", "2026-06-03"]
 
 
 @pytest.fixture
@@ -94,3 +99,62 @@ def test_any_query_runs_by_name_with_its_parameters(spark, tmp_path):
     assert values(report.where("failed_rows > 0"), "check_name") == ["amount_within_range"]
     with pytest.raises(SystemExit, match="no parameter days"):
         run("balance_aging", "days=2026-06-01")
+
+
+def test_reports_are_kept_in_the_warehouse(spark, run, warehouse, tmp_path, capsys):
+    events = [event("a", "2026-05-31"), event("b", "2026-06-02", signed="20000")]
+    warehouse.replace_raw(frame(spark, [*events, event("c", "2026-06-30", signed="-4")]))
+    assert run("statements", "--first", "2026-05-01", "--last", "2026-05-01") == 0
+    assert run("statements", *JUNE) == 0
+    statements = Statements(warehouse).table.read()
+    assert values(statements, "opening_balance", "closing_balance") == [(0, 10), (10, 20006)]
+
+    assert run("features", "--windows", "3") == 0
+    assert values(FeatureMart(warehouse, [3]).table.read(), "net_3d") == [-4, 10, 20010]
+    assert run("guard") == 0
+    assert capsys.readouterr().out == "held 1 events\n"
+    assert run("active-sellers", *JUNE) == 0
+    assert json.loads(capsys.readouterr().out)["sellers_7d"] == 1
+    assert run("monitor", *JUNE) == 1
+    assert json.loads(capsys.readouterr().out)["check_name"] == "amount_within_range"
+
+    folders = ["--tables", warehouse.root, "--out", str(tmp_path / "out")]
+    assert cli.main(["query", "balances_as_of", *folders, "--set", "day=2026-06-01"], spark) == 0
+    assert values(spark.read.parquet(folders[-1]), "balance") == [10]
+
+
+def test_streamed_messages_and_changes_reach_stored_staging(spark, run, warehouse, tmp_path):
+    inbox, state, log = (str(tmp_path / name) for name in ("inbox", "state", "log"))
+    messages = [
+        {"message_id": n, "received_at": at("2026-06-02"), "payload": json.dumps(as_text(row))}
+        for n, row in enumerate([event("a"), event("b")])
+    ]
+    frame(spark, messages, MESSAGE_SCHEMA).write.parquet(inbox)
+    with pytest.raises(SystemExit, match="no messages"):
+        run("load-streamed", "--state", state, *JUNE)
+    assert cli.main(["stream", "messages", "--inbox", inbox, "--state", state], spark) == 0
+    assert run("load-streamed", "--state", state, *JUNE) == 0
+    assert values(warehouse.raw.read(), "event_id", "dt") == [("a", june(1)), ("b", june(1))]
+
+    deletion = {"change_id": 1, "changed_at": at("2026-06-03"), "op": "d", "event_id": "a"}
+    frame(spark, [deletion], CHANGE_SCHEMA).write.parquet(log)
+    assert run("merge-arrivals") == 0
+    assert [run(name, "--changes", log) for name in ("apply-changes", "audit-trail")] == [0, 0]
+    assert values(StoredStaging.of(warehouse).read(), "event_id") == ["b"]
+    assert values(AuditTrail(warehouse).table.read(), "event_id", "is_deleted") == [("a", True)]
+
+
+@pytest.mark.parametrize("command", ["score-risk", "forecast", "segment", "score-anomalies"])
+def test_a_saved_model_scores_sellers_it_has_never_seen(spark, run, warehouse, tmp_path, command):
+    reviews = str(tmp_path / "reviews")
+    spark.sql(
+        "SELECT id label_id, 'new' seller_id, DATE'2026-06-09' as_of, 0 in_arrears FROM range(1)"
+    ).write.parquet(reviews)
+    day = ["--day", "2026-06-09"]
+    options = {"score-risk": [*day, "--reviews", reviews], "forecast": day}.get(command, [])
+
+    for seller, train in (("old", ["--train"]), ("new", [])):
+        warehouse.replace_raw(frame(spark, [event(f"e{n}", seller=seller) for n in range(10)]))
+        folders = ["--model", str(tmp_path / "model"), "--out", str(tmp_path / seller)]
+        assert run(command, *folders, *options, *train) == 0
+    assert set(values(spark.read.parquet(str(tmp_path / "new")), "seller_id")) == {"new"}

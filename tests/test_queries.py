@@ -1,34 +1,47 @@
 """Every query that SQL can state, compared with that SQL in DuckDB."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallyhouse import queries
-from tests.support import assert_same_rows, run_sql
-
-every_query = pytest.mark.parametrize(
-    "query, sql",
-    [
-        pytest.param(query, sql, id=name)
-        for name, query in queries.by_name().items()
-        if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
-    ],
-)
-
-
-@every_query
-def test_on_sample_tables(spark, sample_dir, query, sql):
-    assert_same_rows(query(spark, sample_dir).toArrow(), run_sql(sample_dir, sql))
-
-
-@every_query
-def test_on_awkward_tables(spark, as_on_a_cluster, awkward_dir, query, sql):
-    expected = run_sql(awkward_dir, sql)
-    assert expected.num_rows > 0
-    assert_same_rows(query(spark, awkward_dir).toArrow(), expected)
-
-
-@every_query
-def test_on_empty_tables(spark, empty_dir, query, sql):
-    assert_same_rows(query(spark, empty_dir).toArrow(), run_sql(empty_dir, sql))
+from tallyhouse.sources.scratch import scratch_scope
+from tests.support import CLUSTER_SETTINGS, assert_same_rows, run_sql
+
+STATED = {
+    name: (query, sql)
+    for name, query in queries.by_name().items()
+    if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+}
+
+
+@pytest.fixture(scope="module")
+def results(request, session, sample_dir, awkward_dir, empty_dir):
+    """Spark's and DuckDB's rows for each selected case, as futures.
+
+    On small tables a query mostly waits for its planning, so several run at a time.
+    """
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+    def run(name, tables):
+        (query, sql), spark = STATED[name], session.newSession()
+        if tables == "awkward":
+            for key, value in CLUSTER_SETTINGS.items():
+                spark.conf.set(key, value)
+        with scratch_scope(spark):
+            return query(spark, folders[tables]).toArrow(), run_sql(folders[tables], sql)
+
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("name", STATED)
+def test_a_query_returns_what_its_sql_states(results, name, tables):
+    actual, expected = results.pop((name, tables)).result()
+    if tables == "awkward":
+        assert expected.num_rows > 0
+    assert_same_rows(actual, expected)

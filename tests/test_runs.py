@@ -11,6 +11,7 @@ from tallyhouse.plans import loads, runs, transforms
 from tallyhouse.plans.catch_up import RUN_LOG_SCHEMA, CatchUp
 from tallyhouse.plans.monitoring import metrics_table
 from tallyhouse.plans.stored_staging import StoredStaging
+from tallyhouse.plans.task_log import TaskLog
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.inputs import read_raw_events, read_table
 from tests.support import assert_same_rows, at, event, frame, june, values, write_csv
@@ -45,13 +46,13 @@ def test_a_blocked_day_leaves_the_mart_until_it_is_sent_again(spark, warehouse,
     assert statuses(run(2, twice)) == ["ok"] * 4
     assert balances() == [10, 20]
     assert values(metrics_table(warehouse).read(), "blocking") == [False, False]
-    assert values(runs.task_log(warehouse).read(), "run_no") == [1] * 4 + [2] * 4 + [3] * 4
+    assert values(TaskLog(warehouse).read(), "run_no") == [1] * 4 + [2] * 4 + [3] * 4
 
 
 def test_an_unexpected_error_is_logged_and_raised(warehouse, tmp_path):
     with pytest.raises(AnalysisException):
         runs.run_day(warehouse, str(tmp_path / "missing.csv"), june(1))
-    assert values(runs.task_log(warehouse).read(), "task", "status") == [("load", "failed")]
+    assert values(TaskLog(warehouse).read(), "task", "status") == [("load", "failed")]
 
 
 def test_rebuild_tasks_run_singly_in_sessions_that_share_only_the_files(spark, warehouse, tmp_path):
