@@ -50,6 +50,26 @@ def fan_out(rows: DataFrame, entries: Iterable[Column], keep: Sequence[str] = ()
     return exploded.where(F.col("entry").isNotNull()).select(*keep, "entry.*")
 
 
+def evaluated_once(value: Column) -> Column:
+    """``value`` behind a generator, which keeps Catalyst from inlining it into every later use."""
+    return F.explode(F.array(value))
+
+
+def with_range_number(
+    rows: DataFrame, name: str, value: Column, bounds: Column, max_bounds: int
+) -> DataFrame:
+    """Add as ``name`` how many entries of the sorted array ``bounds`` lie below ``value``.
+
+    This is a binary search with one projection per step, which keeps it in generated code.
+    """
+    rows = rows.withColumns({name: F.lit(0), "_sought": value})
+    for bit in reversed(range(max_bounds.bit_length())):
+        further = F.col(name) + 2**bit
+        is_passed = F.col("_sought") > F.get(bounds, further - 1)
+        rows = rows.withColumn(name, F.when(is_passed, further).otherwise(F.col(name)))
+    return rows.withColumn(name, evaluated_once(F.col(name))).drop("_sought")
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, *also: Column
 ) -> DataFrame:

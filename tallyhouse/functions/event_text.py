@@ -108,8 +108,3 @@ def json_cells(payload: Column) -> Column:
         return F.when(is_sealed, F.struct(*[field(fields, name) for name in EVENT_COLUMNS]))
 
     return F.transform(F.array(parsed), first_if_sealed)[0]
-
-
-def evaluated_once(value: Column) -> Column:
-    """``value`` behind a generator, which keeps Catalyst from inlining it into every later use."""
-    return F.explode(F.array(value))

@@ -16,6 +16,7 @@ from tallyhouse.operators.ordered import (
     scan_in_order,
 )
 from tallyhouse.schema import TOTAL
+from tallyhouse.sources.scratch import materialize
 
 ENTRY_ORDER = ("event_ts", "event_id")
 
@@ -88,15 +89,16 @@ def outflow_funding(events: DataFrame) -> DataFrame:
         order=ENTRY_ORDER,
         end=running_sum(F.abs("signed_amount")),
     )
+    ends = ends.select(
+        "seller_id",
+        "is_inflow",
+        "event_id",
+        utc_day("event_ts").alias("dt"),
+        (-F.col("end")).alias("depth"),
+    )
     owner = F.struct("event_id", "dt")
     pieces = scan_in_order(
-        ends.select(
-            "seller_id",
-            "is_inflow",
-            "event_id",
-            utc_day("event_ts").alias("dt"),
-            (-F.col("end")).alias("depth"),
-        ),
+        materialize(ends, "funding-ends"),
         keys=["seller_id"],
         order=["depth", "is_inflow"],
         next_depth=following(F.col("depth")),

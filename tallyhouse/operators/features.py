@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import union_all
+from tallyhouse.frames import union_all, with_range_number
 from tallyhouse.functions.dates import utc_day
 from tallyhouse.functions.money import credit, debit, flow_totals, or_zero, share
 from tallyhouse.functions.predicates import is_stageable, is_type
@@ -79,8 +79,8 @@ def features_as_known(reviews: DataFrame, raw: DataFrame, window_days: int = 30)
     """Add to each review (``seller_id``, ``as_of``) the features known on the morning of that day.
 
     Events are not joined to reviews. Each becomes a few dated steps instead: it gets known, leaves
-    the trailing window, is perhaps displaced. A running sum over a seller's steps per day then
-    passes by every review date, so the cost does not grow with the number of reviews per seller.
+    the trailing window, is perhaps displaced. The steps are summed per seller and review date, and
+    a running sum passes by all of those, so the cost does not grow with the reviews per seller.
     """
     recent = {
         f"events_{window_days}d": F.lit(1),
@@ -89,7 +89,7 @@ def features_as_known(reviews: DataFrame, raw: DataFrame, window_days: int = 30)
         f"outflow_{window_days}d": debit(),
     }
     event_day, known_until = F.col("event_day"), F.col("known_until")
-    steps = _steps(known_bookings(raw), window_days).select(
+    steps = _at_next_review(_steps(known_bookings(raw), window_days), reviews).select(
         "seller_id",
         "dt",
         F.when(known_until.isNull(), event_day).alias("lasting_day"),
@@ -148,5 +148,14 @@ def _steps(bookings: DataFrame, window_days: int) -> DataFrame:
     )
 
 
+def _at_next_review(steps: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Steps with ``dt`` moved up to the next day with any review. Later ones matter to none."""
+    days = reviews.agg(F.sort_array(F.collect_set("as_of")).alias("days"))
+    days = materialize(days, "review-days")
+    count = days.select(F.size("days")).first()[0]
+    numbered = with_range_number(steps, "days_passed", F.col("dt"), days.scalar(), count)
+    return numbered.withColumn("dt", F.get(days.scalar(), "days_passed")).dropna(subset="dt")
+
+
 def _signed(step: str, value: Column) -> Column:
     return F.when(F.col(step) > 0, value).when(F.col(step) < 0, -value)

@@ -93,7 +93,8 @@ def scan_in_order(
 ) -> DataFrame:
     """Add one column per scan, computed per key with the rows in ascending ``order``.
 
-    ``order`` must be unique within a key. Null is a key like any other.
+    ``order`` must be unique within a key. Null is a key like any other. Spark runs the last stage
+    of ``rows`` twice, first to sample the range bounds, so materialize them if it is costly.
     """
     # Range bounds come from a sample, so the blocks are written down before they are used twice.
     ranged = rows.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id())

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from tallyhouse.frames import evaluated_once
 from tallyhouse.functions.event_text import (
     CSV_DIALECT,
     csv_cells,
     empty_as_null,
-    evaluated_once,
     format_time,
     is_unreadable,
     typed_event,

@@ -246,7 +246,8 @@ class KeyedTable(_CommittedTable):
         below = layers[taken:]
         if taken:
             rows = materialize(rows, "upserts", self.spark)
-            rows = self._overlay(self._stack(layers[:taken], None if below else buckets), rows)
+            older = self._stack(layers[:taken], None if below else buckets)
+            rows = self._uncovered(older, rows).unionByName(rows)
         if not below:
             rows = rows.where(~F.col(DELETED))
         if self.bucketed and not below:
@@ -328,14 +329,15 @@ class KeyedTable(_CommittedTable):
         if len(layers) <= 1:
             return wanted(lowest)
         upper = wanted(self._scan(layers[:-1], self._layer_schema))
+        uncovered = self._uncovered(wanted(lowest), upper)
         if len(layers) > 2:
             values = [name for name in lowest.columns if name not in self.key]
             topmost = F.max_by(F.struct(*values), COMMIT).alias("topmost")
             upper = upper.groupBy(*self.key).agg(topmost).select(*self.key, "topmost.*")
-        return self._overlay(wanted(lowest), upper.drop(COMMIT))
+        return uncovered.unionByName(upper.drop(COMMIT))
 
-    def _overlay(self, lower: DataFrame, upper: DataFrame) -> DataFrame:
-        return self._match(lower, upper.select(*self.key), "left_anti").unionByName(upper)
+    def _uncovered(self, lower: DataFrame, upper: DataFrame) -> DataFrame:
+        return self._match(lower, upper.select(*self.key), "left_anti")
 
     def _match(self, rows: DataFrame, keys: DataFrame, how: str, *also: Column) -> DataFrame:
         shared = [name for name in self.key if name in keys.columns]

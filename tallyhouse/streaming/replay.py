@@ -3,11 +3,10 @@
 A job that takes rows in any order needs none of this: it can read ``inputs.watch_table``.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import with_range_number
 from tallyhouse.sources import files
 from tallyhouse.streaming.job import StreamJob
 
@@ -22,9 +21,9 @@ def replay(job: StreamJob, rows: DataFrame, arrival: str, deliveries: int) -> Da
     spark, inbox, backlog = job.spark, f"{job.root}/inbox", f"{job.root}/backlog"
     instant = F.unix_micros(arrival)
     cuts = _even_cuts(rows, instant, deliveries)
-    rows.withColumn("delivery", _cuts_below(instant, cuts)).write.parquet(
-        backlog, partitionBy="delivery"
-    )
+    bounds = F.lit(cuts).cast("array<bigint>")
+    numbered = with_range_number(rows, "delivery", instant, bounds, len(cuts))
+    numbered.write.parquet(backlog, partitionBy="delivery")
 
     files.make_folder(spark, inbox)
     stream = spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
@@ -40,13 +39,3 @@ def _even_cuts(rows: DataFrame, position: Column, parts: int) -> list[int]:
     shares = [part / parts for part in range(1, parts)]
     cuts = shares and rows.agg(F.percentile_approx(position, shares, 20 * parts)).first()[0]
     return sorted(set(cuts or []))
-
-
-def _cuts_below(position: Column, cuts: Sequence[int], passed: int = 0) -> Column:
-    """How many of the rising ``cuts`` lie below ``position``, by binary search."""
-    if not cuts:
-        return F.lit(passed)
-    middle = len(cuts) // 2
-    above = _cuts_below(position, cuts[middle + 1 :], passed + middle + 1)
-    below = _cuts_below(position, cuts[:middle], passed)
-    return F.when(position > cuts[middle], above).otherwise(below)

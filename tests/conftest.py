@@ -10,6 +10,9 @@ from tallyhouse.sources.scratch import scratch_scope
 from tests import awkward
 from tests.support import CLUSTER_SETTINGS
 
+# No test runs long enough to repay the JVM's optimising compiler.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms3g"
+
 
 @pytest.fixture(scope="session")
 def session(tmp_path_factory):
@@ -18,7 +21,8 @@ def session(tmp_path_factory):
         "tallyhouse-tests",
         master="local[*]",
         settings={
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": QUICK_START,
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "catalog"),
