@@ -1,7 +1,7 @@
 """Descriptions of the raw layer that show problems which no single row gives away."""
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from tallyhouse.frames import fan_out, literal_frame, union_all
-from tallyhouse.functions.dates import DAY, HOUR, micros, micros_between, seconds_between, time_slot
+from tallyhouse.functions.dates import (
+    DAY,
+    HOUR,
+    micros,
+    micros_between,
+    midnight,
+    seconds_between,
+    time_slot,
+    utc_day,
+)
 from tallyhouse.functions.event_text import empty_as_null
 from tallyhouse.functions.money import or_zero, total
 from tallyhouse.functions.predicates import is_outside
@@ -150,3 +159,31 @@ def source_outages(raw: DataFrame, longer_than: timedelta = HOUR) -> DataFrame:
     )
     outages = gaps.where(micros_between("silent_from", "silent_until") > micros(longer_than))
     return outages.withColumn("silent_seconds", seconds_between("silent_from", "silent_until"))
+
+
+def volume_checks(raw: DataFrame, through: date, weeks: int = 4, percent: int = 25) -> DataFrame:
+    """Each source's rows per event day against its median on that weekday in the last ``weeks``.
+
+    A day is judged if the source was active in most of those weeks, even if it has no rows itself.
+    Its ``verdict`` is ``low`` or ``high`` if it is off by more than ``percent``, and by more than
+    the three standard deviations that chance alone would allow a count of that size.
+    """
+    age, usual = F.col("age"), F.col("usual_rows")
+    days = (
+        raw.where(F.col("event_ts") < F.lit(midnight(through + DAY)))
+        .groupBy("source_system", utc_day("event_ts").alias("ds"))
+        .count()
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(weeks))))
+        .groupBy("source_system", F.date_add("ds", age * 7).alias("ds"))
+        .agg(
+            or_zero(F.max(F.when(age == 0, F.col("count")))).alias("row_count"),
+            F.sort_array(F.collect_list(F.when(age > 0, F.col("count"))), False).alias("earlier"),
+        )
+        .withColumn("usual_rows", F.get("earlier", weeks // 2))
+        .drop("earlier")
+    )
+    excess = F.col("row_count") - usual
+    is_off = (F.abs(excess) * 100 > usual * percent) & (F.abs(excess) > 3 * F.sqrt(usual))
+    verdict = F.when(~is_off, "usual").when(excess < 0, "low").otherwise("high")
+    judged = days.where(usual.isNotNull() & (F.col("ds") <= F.lit(through)))
+    return judged.withColumn("verdict", verdict)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType
 
-from tallyhouse.frames import empty_frame
+from tallyhouse.frames import empty_frame, union_all
 from tallyhouse.functions.dates import DAY, months_between, next_month
 from tallyhouse.functions.predicates import is_stageable
 from tallyhouse.operators.balances import (
@@ -73,21 +73,41 @@ def refresh_mart(warehouse: Warehouse) -> Models:
     if day is None:
         return Models(empty_frame(spark, EVENT_SCHEMA), empty_frame(spark, MART_SCHEMA))
 
-    openings = refresh_openings_table(warehouse)
-    openings.replace_partitions(
-        warehouse.mart.read(before=day)
-        .groupBy("seller_id")
-        .agg(F.max_by("running_balance", "dt").alias("opening_balance"))
-        .withColumn("window_start", F.lit(day)),
-        clear=[day],
-    )
+    openings = _stored_openings(warehouse, day)
     events = _staged_since(warehouse.raw.read(), day)
-    balances = balances_from_openings(daily_flows(events), openings.read_partitions([day]))
-    warehouse.mart.replace(balances.select(*MART_COLUMNS), first=day)
+    balances = balances_from_openings(daily_flows(events), openings).select(*MART_COLUMNS)
+    warehouse.mart.replace(balances, first=day, openings_day=day.isoformat())
     warehouse.register()
     return Models(events, warehouse.mart.read(first=day))
 
 
+def _stored_openings(warehouse: Warehouse, day: date) -> DataFrame:
+    """Store each seller's balance at the start of ``day`` and read it back.
+
+    The openings from which the current mart was refreshed still hold. Unless they lie after
+    ``day``, they stand in for the mart's history, so that a daily refresh reads only recent months.
+    """
+    table, mart = refresh_openings_table(warehouse), warehouse.mart
+    noted = mart.table.latest().note.get("openings_day")
+    known = noted and date.fromisoformat(noted)
+    if not known or known > day or not table.has_partition(known):
+        history = mart.read(before=day)
+    elif known < day:
+        carried = table.read_partitions([known]).select(
+            "seller_id",
+            F.date_sub("window_start", 1).alias("dt"),
+            F.col("opening_balance").alias("running_balance"),
+        )
+        history = union_all([carried, mart.read(known, before=day)])
+    else:
+        return table.read_partitions([day])
+
+    balance = F.max_by("running_balance", "dt").alias("opening_balance")
+    openings = history.groupBy("seller_id").agg(balance).withColumn("window_start", F.lit(day))
+    table.replace_partitions(openings, clear=[day])
+    return table.read_partitions([day])
+
+
 def _staged_since(raw: DataFrame, day: date) -> DataFrame:
     """The staged events of ``day`` and later. Of earlier partitions, only ids are shuffled."""
     is_history = F.col("dt") < F.lit(day)

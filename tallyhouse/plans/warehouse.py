@@ -43,12 +43,12 @@ class DailyMart:
             rows = rows.where((month < F.lit(before)) & (day < F.lit(before)))
         return rows.drop("month")
 
-    def replace(self, rows: DataFrame, first: date | None = None) -> None:
+    def replace(self, rows: DataFrame, first: date | None = None, **note: object) -> None:
         """Replace all rows, or those from day ``first`` on. Earlier months are not rewritten."""
         month = first and first.replace(day=1)
         if first:
             rows = rows.unionByName(self.read(month, before=first))
-        self.table.publish(rows.withColumn("month", month_start("dt")), since=month)
+        self.table.publish(rows.withColumn("month", month_start("dt")), since=month, **note)
 
 
 class Warehouse:

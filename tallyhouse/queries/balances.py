@@ -21,7 +21,12 @@ from tallyhouse.sources.inputs import read_raw_events, read_table
 
 
 def daily_balance_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored mart of inflow, outflow, net change and running balance per seller and day."""
+    """The stored mart of inflow, outflow, net change and running balance per seller and day.
+
+    This is the table that financial reporting reads. It is rebuilt from all staged events and
+    replaces the old one in a single step. The sign of an amount decides its flow, currencies are
+    added up, and a day without events has no row.
+    """
     mart = empty_warehouse(spark).mart
     mart.replace(balances.daily_balances(bookings(spark, data_dir)))
     return mart.read()
@@ -31,7 +36,11 @@ DAILY_BALANCE_MART_SQL = f"{WITH_MART} FROM mart"
 
 
 def balance_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily balances that keep a seller's currencies apart."""
+    """Daily balances that keep a seller's currencies apart.
+
+    The main mart adds dollars to euros. Here each currency, a missing one too, is an account of its
+    own, and nothing is converted.
+    """
     return balances.daily_balances(bookings(spark, data_dir), account=["seller_id", "currency"])
 
 
@@ -39,7 +48,11 @@ BALANCE_BY_CURRENCY_SQL = f"{WITH_STAGED} {mart_sql('staged', 'seller_id, curren
 
 
 def guarded_balance_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored mart without missing or implausible amounts, which go to a quarantine."""
+    """The stored mart without missing or implausible amounts, which go to a quarantine.
+
+    A day that the gate blocks stays in the raw table and reaches the main mart with the next run.
+    This mart keeps such money out and shows per seller and day how much of it is held.
+    """
     guarded = GuardedMart(empty_warehouse(spark))
     guarded.rebuild(read_raw_events(spark, data_dir))
     return guarded.mart.read()
@@ -60,7 +73,11 @@ FROM ({mart_sql("trusted")}) JOIN (
 
 
 def balance_from_openings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running balances that start from signed-off opening balances instead of from zero."""
+    """Running balances that start from signed-off opening balances instead of from zero.
+
+    This is for sellers whose history began in other books. Each opening overrides all that came
+    before it, and ``window_start`` tells which one a day rests on.
+    """
     daily = balances.daily_flows(bookings(spark, data_dir))
     openings = read_table(spark, data_dir, "opening_balances")
     rebased = balances.balances_from_openings(daily, openings)
@@ -80,7 +97,11 @@ def opening_balance_snapshots(
     first_month: date = date(2025, 11, 1),
     last_month: date = date(2026, 2, 1),
 ) -> DataFrame:
-    """The stored opening balances that closing each of the months gives for the next."""
+    """The stored opening balances that closing each of the months gives for the next.
+
+    Every seller with any earlier event has a row in each window, however long it has been idle, so
+    later work can start from one window without reading the history.
+    """
     warehouse = empty_warehouse(spark)
     close_months(warehouse, read_raw_events(spark, data_dir), first_month, last_month)
     return monthly_openings_table(warehouse).read()
@@ -97,7 +118,11 @@ GROUP BY ALL
 def balance_restatements(
     spark: SparkSession, data_dir: str, closed_on: date = date(2026, 2, 1)
 ) -> DataFrame:
-    """Published daily balances that changed because rows arrived after the period was closed."""
+    """Published daily balances that changed because rows arrived after the period was closed.
+
+    A seller's day is ``added`` or ``removed``, has other ``flows``, or has merely ``carried`` an
+    earlier change into its balance. Finance needs these to correct what it has reported.
+    """
     return balances.restatements(read_raw_events(spark, data_dir), closed_on)
 
 
@@ -116,7 +141,11 @@ WHERE dt < '2026-02-01' AND change_kind IS NOT NULL
 
 
 def balances_as_of(spark: SparkSession, data_dir: str, day: date = date(2026, 1, 31)) -> DataFrame:
-    """Every seller's balance at a reporting date, with its idle time and last payout."""
+    """Every seller's balance at a reporting date, with its idle time and last payout.
+
+    The date is one of event time: a row that arrived afterwards still counts.
+    ``point_in_time_features`` gives what was known at the time.
+    """
     return statements.balances_as_of(bookings(spark, data_dir, through=day), day)
 
 
@@ -139,7 +168,11 @@ def calendar_balances(
     first: date = date(2025, 11, 1),
     last: date = date(2026, 2, 28),
 ) -> DataFrame:
-    """A balance for every seller and calendar day, carried over the days without events."""
+    """A balance for every seller and calendar day, carried over the days without events.
+
+    A seller's rows begin with its first event. Charts and joins by date can use them without
+    looking back for the last active day.
+    """
     daily = balances.daily_balances(bookings(spark, data_dir, through=last))
     return balances.calendar_balances(daily, first, last)
 

@@ -12,7 +12,12 @@ from tallyhouse.sources.scratch import scratch_path
 
 
 def legacy_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each export, whether it meets the old event table's key and not-null rules."""
+    """For each export, whether it meets the old event table's key and not-null rules.
+
+    That table has no staging behind it, so it takes all of an export or nothing. Each export is
+    tried alone, and its malformed records, nulls and key clashes are counted in full for its
+    sender.
+    """
     inherited = read_table(spark, data_dir, "legacy_events")
     table = ConstrainedEvents(spark, scratch_path(spark, "legacy-events"), inherited)
     return table.rehearse(exports_folder(spark, data_dir))
@@ -36,7 +41,11 @@ GROUP BY export_name
 
 
 def legacy_balance_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The old stored mart after upserting the balances of the old events into it."""
+    """The old stored mart after upserting the balances of the old events into it.
+
+    The old rules neither filter nor deduplicate. Computed days replace or join the stored ones, and
+    stored days without events stay as they are, right or wrong.
+    """
     mart = empty_warehouse(spark).mart
     mart.replace(read_table(spark, data_dir, "legacy_balances"))
     upsert_balances(mart, read_table(spark, data_dir, "legacy_events"))
@@ -50,7 +59,11 @@ FROM fresh UNION ALL FROM legacy_balances ANTI JOIN fresh USING (seller_id, dt)
 
 
 def legacy_mart_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the old stored mart is not what the old events give. An upsert leaves the orphans."""
+    """Where the old stored mart is not what the old events give. An upsert leaves the orphans.
+
+    A seller's day is ``missing``, ``stale`` or ``orphaned``, and comes with the gaps in its net
+    change and balance.
+    """
     recomputed = daily_balances(read_table(spark, data_dir, "legacy_events"))
     return reconciliation.mart_drift(read_table(spark, data_dir, "legacy_balances"), recomputed)
 
@@ -69,7 +82,10 @@ WHERE drift IS NOT NULL
 
 
 def legacy_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Event ids that occur more than once in the raw table."""
+    """Event ids that occur more than once in the raw table.
+
+    Each would break the old warehouse's primary key. Null ids are counted together as one.
+    """
     return profiling.repeated_ids(read_raw_events(spark, data_dir))
 
 
@@ -79,7 +95,10 @@ SELECT event_id, count(*) AS copies FROM raw_events GROUP BY event_id HAVING cop
 
 
 def legacy_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of nulls in each of the raw table's three key fields."""
+    """The number of nulls in each of the raw table's three key fields.
+
+    These are the old warehouse's rules, by which empty text is a value. The gate is stricter.
+    """
     return profiling.null_counts(read_raw_events(spark, data_dir))
 
 
@@ -91,7 +110,11 @@ FROM raw_events
 
 
 def legacy_amount_sanity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw rows with an amount above a million."""
+    """Raw rows with an amount above a million.
+
+    This is the old warehouse's limit, a hundred times the gate's. It overlooks negative and missing
+    amounts.
+    """
     return profiling.oversized_amounts(read_raw_events(spark, data_dir))
 
 

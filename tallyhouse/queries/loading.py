@@ -46,7 +46,12 @@ def load_day(
     days: Sequence[date] = (date(2026, 2, 24), date(2026, 2, 22)),
     export: str = "nightly",
 ) -> DataFrame:
-    """The raw table after reloading single days from an export, one after the other."""
+    """The raw table after reloading single days from an export, one after the other.
+
+    Each reload swaps the whole day for the export's records of it, so it can be repeated, and a day
+    that the export lacks ends up empty. Nothing is filtered on the way; that is for the gate and
+    for staging.
+    """
     warehouse, path = loaded_warehouse(spark, data_dir), export_folder(spark, data_dir, export)
     for day in days:
         try:
@@ -62,7 +67,11 @@ LOAD_DAY_SQL = WITH_RECORDS + reloaded_sql("raw_events", "nightly", "'2026-02-24
 def load_all(
     spark: SparkSession, data_dir: str, exports: Sequence[str] = ("nightly", "salvage")
 ) -> DataFrame:
-    """The raw table after trying a full load of each export in turn. Damaged ones are refused."""
+    """The raw table after trying a full load of each export in turn. Damaged ones are refused.
+
+    A full load also drops the days that its export lacks. The export is checked to its last line
+    first, so a refusal leaves the table untouched.
+    """
     warehouse = loaded_warehouse(spark, data_dir)
     for export in exports:
         try:
@@ -89,7 +98,11 @@ def backfill_audited_days(
     last: date = date(2026, 3, 3),
     export: str = "nightly",
 ) -> DataFrame:
-    """Per day, the outcome of a backfill that publishes only the days that pass the gate."""
+    """Per day, the outcome of a backfill that publishes only the days that pass the gate.
+
+    Unlike the daily run, it checks before it writes: a bad day keeps its stored rows, and the
+    offered ones go to a quarantine. ``rows_after`` and ``net_after`` are read back from the table.
+    """
     warehouse, path = loaded_warehouse(spark, data_dir), export_folder(spark, data_dir, export)
     return loads.backfill(warehouse, path, first, last)
 
@@ -115,7 +128,12 @@ LEFT JOIN offered USING (day) LEFT JOIN stored USING (day)
 
 
 def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every export line as loaded, or as quarantined with its reason."""
+    """Every export line as loaded, or as quarantined with its reason.
+
+    This rescues exports that a strict load would refuse whole. The ``status`` names a line's first
+    fault, looking at its shape, time, amounts and keys in that order. Only loaded lines carry an
+    event.
+    """
     salvage = loads.Salvage(empty_warehouse(spark), "archive")
     salvage.load(read_table(spark, data_dir, "export_lines"))
     return salvage.outcome()
@@ -139,7 +157,11 @@ def reload_preview(
     last: date = date(2026, 3, 3),
     export: str = "nightly",
 ) -> DataFrame:
-    """Per day, what reloading from an export would add to and remove from the raw table."""
+    """Per day, what reloading from an export would add to and remove from the raw table.
+
+    Rows are compared in all nine columns, and each repeat counts. Nothing is changed, so an
+    operator can see which days need a reload and how much money it would move.
+    """
     path = export_folder(spark, data_dir, export)
     offered = parse_export(spark, path, keep=within_days("event_ts", first, last)).records
     return reconciliation.reload_preview(read_raw_events(spark, data_dir), offered, first, last)
@@ -162,7 +184,11 @@ GROUP BY day
 
 
 def export_events_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw events written as time-ordered CSV files and read back as text."""
+    """The raw events written as time-ordered CSV files and read back as text.
+
+    The files are for consumers outside the warehouse. Any text survives the trip, except that empty
+    text cannot be told from null, and times lose their fractions of a second.
+    """
     folder = scratch_path(spark, "csv-export")
     write_export(read_raw_events(spark, data_dir), folder)
     return read_uploads(spark, folder, multiline=True).select(*EVENT_COLUMNS)

@@ -12,14 +12,22 @@ from tallyhouse.sources.scratch import scratch_path
 
 
 def calibrate_amount_limits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Amount limits per event type, found by trimming outliers until none is left."""
+    """Amount limits per event type, found by trimming outliers until none is left.
+
+    A fee and a payout have very different normal sizes, which one fixed limit ignores. The limits
+    lie three standard deviations around the mean logarithm of the amounts that remain.
+    """
     return calibrate_limits(bookings(spark, data_dir))
 
 
 def seller_risk_scores(
     spark: SparkSession, data_dir: str, score_from: date = date(2026, 2, 1)
 ) -> DataFrame:
-    """The chance of arrears for the reviews from ``score_from`` on, learned from earlier ones."""
+    """The chance of arrears for the reviews from ``score_from`` on, learned from earlier ones.
+
+    A logistic regression uses the refunds, flows, balance and idle time that were known on each
+    review's date. Its quality on the scored reviews goes to the log.
+    """
     raw, reviews = read_raw_events(spark, data_dir), read_table(spark, data_dir, "risk_labels")
     model_dir = scratch_path(spark, "risk-model")
     return scoring.score_risk(raw, reviews, score_from, model_dir, train=True)
@@ -28,18 +36,30 @@ def seller_risk_scores(
 def inflow_forecast(
     spark: SparkSession, data_dir: str, start: date = date(2026, 2, 15), horizon_days: int = 14
 ) -> DataFrame:
-    """Each seller's expected daily inflow from ``start`` on, next to its four-week average."""
+    """Each seller's expected daily inflow from ``start`` on, next to its four-week average.
+
+    Treasury plans payouts with it. Only earlier days are learned from, and implausible amounts are
+    left out. The errors of both go to the log.
+    """
     raw, model_dir = read_raw_events(spark, data_dir), scratch_path(spark, "inflow-model")
     return scoring.forecast_inflow(raw, start, horizon_days, model_dir, train=True)
 
 
 def seller_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sellers with at least ten events in five segments, by how they use their accounts."""
+    """Sellers with at least ten events in five segments, by how they use their accounts.
+
+    Risk limits can then be set per segment. K-means groups the sellers by how busy they are, the
+    size of their amounts and their shares of refunds and payouts.
+    """
     raw, model_dir = read_raw_events(spark, data_dir), scratch_path(spark, "segment-model")
     return scoring.segment_sellers(raw, model_dir, train=True)
 
 
 def event_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each staged event's amount, type, source and hour are for its seller."""
+    """How unusual each staged event's amount, type, source and hour are for its seller.
+
+    Each of the four is a surprise in bits. Their sum ranks the events for review, and
+    ``main_reason`` names the largest.
+    """
     raw, model_dir = read_raw_events(spark, data_dir), scratch_path(spark, "habit-model")
     return scoring.score_anomalies(raw, model_dir, train=True)

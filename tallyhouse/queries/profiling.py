@@ -1,5 +1,7 @@
 """Profiles and estimates that describe the raw layer."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import profiling, sketches
@@ -10,7 +12,11 @@ from tallyhouse.sources.inputs import read_raw_events
 
 
 def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unexpected event types and directions: from which source, how many, and since when."""
+    """Unexpected event types and directions: from which source, how many, and since when.
+
+    The gate only warns that some exist. This names them, with the sellers and money they touch, so
+    that the source's owners can be asked.
+    """
     return profiling.category_drift(read_raw_events(spark, data_dir))
 
 
@@ -27,7 +33,11 @@ WHERE is_known IS NOT true GROUP BY ALL
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing values, cardinality, skew and text length of each raw event column."""
+    """Missing values, cardinality, skew and text length of each raw event column.
+
+    All figures are exact. ``top_value_rows`` shows a key that would overload a task, and
+    ``max_length`` a source that sends junk.
+    """
     return profiling.column_profile(read_raw_events(spark, data_dir))
 
 
@@ -45,7 +55,11 @@ COLUMN_PROFILE_SQL = " UNION ALL ".join(
 
 
 def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late each source delivers, for choosing reload windows and allowed lateness."""
+    """How late each source delivers, for choosing reload windows and allowed lateness.
+
+    A row's delay is the seconds from its event time to its loading. Percentiles are exact. Rows
+    loaded before they happened, and rows over a day late, are counted apart.
+    """
     return profiling.arrival_lateness(read_raw_events(spark, data_dir))
 
 
@@ -64,7 +78,11 @@ FROM (
 
 
 def source_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches of more than an hour in which a source produced no events."""
+    """Stretches of more than an hour in which a source produced no events.
+
+    No check of rows can see rows that never came. Each outage is bounded by the source's events
+    before and after it.
+    """
     return profiling.source_outages(read_raw_events(spark, data_dir))
 
 
@@ -78,18 +96,61 @@ QUALIFY epoch_us(silent_until) - epoch_us(silent_from) > 3600000000
 """
 
 
+def source_volume_checks(
+    spark: SparkSession, data_dir: str, through: date = date(2026, 2, 28)
+) -> DataFrame:
+    """Each source's rows per day, judged against what it usually sends on that weekday.
+
+    A half-loaded or empty day passes the gate, since all the rows it has are fine. It shows here as
+    ``low``, and a day that was sent twice as ``high``.
+    """
+    return profiling.volume_checks(read_raw_events(spark, data_dir), through)
+
+
+SOURCE_VOLUME_CHECKS_SQL = """
+WITH counts AS (
+    SELECT source_system, event_ts::DATE AS ds, count(*) AS n FROM raw_events GROUP BY ALL
+), days AS (
+    SELECT DISTINCT source_system, ds + unnest([7, 14, 21, 28]) AS ds FROM counts
+), compared AS (
+    SELECT d.source_system, d.ds, coalesce(max(n) FILTER (c.ds = d.ds), 0) AS row_count,
+        (list(n ORDER BY n DESC) FILTER (c.ds < d.ds))[3] AS usual_rows
+    FROM days d JOIN counts c ON c.source_system IS NOT DISTINCT FROM d.source_system
+        AND d.ds - c.ds IN (0, 7, 14, 21, 28)
+    GROUP BY d.source_system, d.ds
+)
+SELECT *, CASE
+    WHEN abs(row_count - usual_rows) * 4 <= usual_rows THEN 'usual'
+    WHEN (row_count - usual_rows) ** 2 <= 9 * usual_rows THEN 'usual'
+    WHEN row_count < usual_rows THEN 'low' ELSE 'high' END AS verdict
+FROM compared WHERE usual_rows IS NOT NULL AND ds <= '2026-02-28'
+"""
+
+
 def approx_active_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated daily, weekly and monthly active sellers, from one stored sketch per day."""
+    """Estimated daily, weekly and monthly active sellers, from one stored sketch per day.
+
+    Distinct counts cannot be added up, but their sketches can, so a longer period costs no further
+    scan. The estimates have a standard error of 0.8%.
+    """
     activity = SellerActivity(empty_warehouse(spark))
     activity.record(read_raw_events(spark, data_dir))
     return activity.active_sellers()
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated monthly amount quantiles per event type, for reviewing the outlier limit."""
+    """Estimated monthly amount quantiles per event type, for reviewing the outlier limit.
+
+    Every estimate is an amount that occurred, and its rank is within about 0.02% of the one asked
+    for.
+    """
     return sketches.amount_quantiles(read_raw_events(spark, data_dir))
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sellers and event ids that flood the raw table, with estimated row counts."""
+    """The sellers and event ids that flood the raw table, with estimated row counts.
+
+    Every value on 0.2% of the rows or more is reported. Such keys point to placeholder ids and
+    retry storms, and are the ones that skew a join.
+    """
     return sketches.heavy_keys(read_raw_events(spark, data_dir), ["seller_id", "event_id"])

@@ -68,7 +68,11 @@ def _report_sql(counts: str, group: str = "") -> str:
 
 
 def flag_upload_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every uploaded row with the checks it fails, so that its sender can repair it."""
+    """Every uploaded row with the checks it fails, so that its sender can repair it.
+
+    The checks are the gate's, applied to text. An id counts as repeated only within its own file,
+    and an unknown category is flagged but is no error.
+    """
     rows = read_table(spark, data_dir, "upload_rows")
     cells = rows.withColumns({name: empty_as_null(F.col(name)) for name in EVENT_COLUMNS})
     return Gate().flag_rows(cells, by=["file_name"], row_id="row_id")
@@ -95,7 +99,11 @@ FROM numbers
 
 
 def check_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five-line report and verdict of each uploaded CSV file, read as text."""
+    """The five-line report and verdict of each uploaded CSV file, read as text.
+
+    Files from outside are checked before anyone loads them. No cell is parsed on reading, so an
+    amount that is no number is counted as a finding and does not stop the job.
+    """
     uploads = read_uploads(spark, uploads_folder(spark, data_dir), multiline=True)
     return Gate().report_rows(uploads, by=["file_name"])
 
@@ -112,7 +120,12 @@ def gate_raw_day(
     max_amount: Decimal = MAX_AMOUNT,
     max_error_rate: Decimal = MAX_ERROR_RATE,
 ) -> DataFrame:
-    """The gate's five checks on one day of the raw table."""
+    """The gate's five checks on one day of the raw table.
+
+    Missing keys, repeated ids and implausible amounts block the day, which spares the costly
+    transformations bad input. Unknown categories only warn. The fifth check sets the errors against
+    the day's size. A day without rows passes.
+    """
     rows = read_raw_events(spark, data_dir).where(within_days("event_ts", day, day))
     return Gate(max_amount, max_error_rate).report_rows(rows)
 
@@ -121,7 +134,11 @@ GATE_RAW_DAY_SQL = _report_sql(f"SELECT {_COUNTS} FROM ({RAW_FLAGS_SQL}) WHERE d
 
 
 def quality_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored metrics of the gate's checks for every day of the raw table."""
+    """The stored metrics of the gate's checks for every day of the raw table.
+
+    Dashboards show trends from these. A row that fails two checks counts twice in ``error_rate``,
+    which can therefore exceed 1.
+    """
     warehouse = empty_warehouse(spark)
     record_history(warehouse, read_raw_events(spark, data_dir))
     return metrics_table(warehouse).read()
@@ -135,7 +152,11 @@ FROM (SELECT ds, {_COUNTS} FROM ({RAW_FLAGS_SQL}) GROUP BY ds)
 
 
 def quality_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of consecutive days on which the same blocking check fails."""
+    """Runs of consecutive days on which the same blocking check fails.
+
+    A fault that lasts a week should page someone once and not seven times. Each incident has its
+    worst day and says whether it reaches the newest day.
+    """
     return incidents(Gate().daily_counts(read_raw_events(spark, data_dir)))
 
 
@@ -186,7 +207,11 @@ SELECT *, failures = 0 AS passed FROM (VALUES
 
 
 def stored_mart_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the old stored mart that fail a null, sign, reconciliation or continuity test."""
+    """The rows of the old stored mart that fail a null, sign, reconciliation or continuity test.
+
+    A mart that people could edit cannot be trusted to add up. There is one row per mart row and
+    failed test, with the ``difference`` where a sum is off by more than a cent.
+    """
     return data_tests.mart_violations(read_table(spark, data_dir, "legacy_balances"))
 
 
@@ -206,7 +231,11 @@ SELECT seller_id, dt, test_name, difference FROM checked, LATERAL (VALUES
 
 
 def declared_column_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Results of the column tests that users declared for the raw, staging and mart layers."""
+    """Results of the column tests that users declared for the raw, staging and mart layers.
+
+    Analysts add a ``not_null``, ``unique`` or ``accepted_values`` test by adding a row to a table.
+    A rule that does not fit its model is reported as ``invalid`` and keeps no other from running.
+    """
     raw = read_raw_events(spark, data_dir)
     staged = stage_events(raw)
     models = {"raw": raw, "staging": staged, "mart": daily_balances(staged)}

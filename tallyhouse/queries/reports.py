@@ -29,7 +29,11 @@ def monthly_statements(
     first: date = date(2025, 11, 1),
     last: date = date(2026, 2, 28),
 ) -> DataFrame:
-    """Each seller's stored monthly statement: opening, totals by event type, and closing."""
+    """Each seller's stored monthly statement: opening, totals by event type, and closing.
+
+    A seller gets a statement for every month from its first event on, idle ones too, and each opens
+    where the last one closed. Unknown types are totalled as ``other``.
+    """
     stored = Statements(empty_warehouse(spark))
     stored.issue(read_raw_events(spark, data_dir), first, last)
     return stored.table.read()
@@ -58,7 +62,11 @@ def marketplace_liability(
     first: date = date(2025, 11, 1),
     last: date = date(2026, 2, 28),
 ) -> DataFrame:
-    """Per day, what the marketplace owes its sellers and what they owe it."""
+    """Per day, what the marketplace owes its sellers and what they owe it.
+
+    The two sides are kept apart, as a balance sheet needs them, each with its number of sellers. A
+    seller counts on every day, whether or not it was active.
+    """
     daily = daily_balances(bookings(spark, data_dir, through=last))
     return statements.marketplace_liability(daily, first, last)
 
@@ -76,7 +84,12 @@ FROM positions GROUP BY day
 
 
 def flow_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flows by month, event type and source system with every subtotal."""
+    """Flows by month, event type and source system with every subtotal.
+
+    Dashboards can read any level without touching events. ``rolled_up`` has a bit for each
+    dimension that is summed over, which tells a subtotal from a null value. Sellers are counted
+    exactly.
+    """
     return statements.flow_cube(stage_events(read_raw_events(spark, data_dir)))
 
 
@@ -91,7 +104,11 @@ GROUP BY CUBE (month_start, event_type, source_system) HAVING count(*) > 0
 
 
 def seller_inflow_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All sellers ranked by monthly inflow, to show how concentrated the money is."""
+    """All sellers ranked by monthly inflow, to show how concentrated the money is.
+
+    Ties go to the smaller seller id. ``cumulative_share`` answers how few sellers make up, say,
+    half of the month's inflow.
+    """
     return statements.inflow_ranking(bookings(spark, data_dir))
 
 
@@ -110,7 +127,11 @@ WINDOW whole AS (PARTITION BY month_start),
 
 
 def event_level_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every event with the seller's balance just after it, as on an account statement."""
+    """Every event with the seller's balance just after it, as on an account statement.
+
+    Entries are numbered by time and then id. ``overdraws`` marks the entry that takes an account
+    below zero, which a daily balance can hide.
+    """
     return entries.entry_balances(bookings(spark, data_dir))
 
 
@@ -123,7 +144,11 @@ FROM staged WINDOW account AS (PARTITION BY seller_id ORDER BY event_ts, event_i
 
 
 def payout_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each payout settled against what the seller earned since the previous one."""
+    """Each payout settled against what the seller earned since the previous one.
+
+    A payout closes a cycle, and whatever follows the last one forms an open cycle. ``paid`` against
+    ``earned`` shows who was paid too much or too little.
+    """
     return entries.payout_cycles(bookings(spark, data_dir))
 
 
@@ -143,7 +168,12 @@ FROM numbered GROUP BY seller_id, cycle_no
 
 
 def outflow_funding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which inflows paid for each outflow, first in, first out."""
+    """Which inflows paid for each outflow, first in, first out.
+
+    Each row is the money that one inflow gave to one outflow, with the days it was held. Negative
+    days mean that the marketplace advanced it, and a missing inflow that it still has not been
+    covered.
+    """
     return entries.outflow_funding(bookings(spark, data_dir))
 
 
@@ -168,7 +198,11 @@ WHERE high > coalesce(funds, 0)
 def audit_sample(
     spark: SparkSession, data_dir: str, interval: Decimal = Decimal(25_000)
 ) -> DataFrame:
-    """A repeatable monetary-unit sample of the ledger: one hit per ``interval`` of turnover."""
+    """A repeatable monetary-unit sample of the ledger: one hit per ``interval`` of turnover.
+
+    An event's chance grows with its amount, and one as large as the interval is always drawn. No
+    randomness is involved, so auditors can redraw the sample.
+    """
     return entries.monetary_unit_sample(bookings(spark, data_dir), interval)
 
 

@@ -25,7 +25,11 @@ from tallyhouse.sources.inputs import read_raw_events, read_table
 def rolling_seller_features(
     spark: SparkSession, data_dir: str, window_days: Sequence[int] = (7, 30)
 ) -> DataFrame:
-    """The stored feature table of each seller's trailing windows."""
+    """The stored feature table of each seller's trailing windows.
+
+    Every active day gets the flows of the calendar days that end with it, the share of refunds and
+    the balance. No value looks ahead, so models can be trained on them.
+    """
     mart = FeatureMart(empty_warehouse(spark), window_days)
     mart.rebuild(read_raw_events(spark, data_dir))
     return mart.table.read()
@@ -49,7 +53,11 @@ WINDOW week AS (PARTITION BY seller_id ORDER BY dt RANGE INTERVAL 6 DAYS PRECEDI
 
 
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each credit review, the seller's features as they were known on the review date."""
+    """For each credit review, the seller's features as they were known on the review date.
+
+    Rows that had not been loaded by that morning are left out, and a copy that was displaced later
+    still counts. A model trained on these learns nothing that was not known at the time.
+    """
     reviews = read_table(spark, data_dir, "risk_labels").select("label_id", "seller_id", "as_of")
     return features.features_as_known(reviews, read_raw_events(spark, data_dir))
 
@@ -72,7 +80,11 @@ FROM risk_labels LEFT JOIN known USING (seller_id, as_of) GROUP BY ALL
 
 
 def negative_balance_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every period in which a seller owed money, with its depth and recovery."""
+    """Every period in which a seller owed money, with its depth and recovery.
+
+    Collections work from these. A spell lasts through idle days, and one that is still open has no
+    ``recovered_dt``.
+    """
     return exposure.negative_spells(daily_balances(bookings(spark, data_dir)))
 
 
@@ -89,7 +101,11 @@ FROM days WHERE running_balance < 0 GROUP BY seller_id, recovered_dt
 
 
 def balance_aging(spark: SparkSession, data_dir: str, day: date = date(2026, 2, 28)) -> DataFrame:
-    """What is owed to or by each seller in age bands, the oldest money being settled first."""
+    """What is owed to or by each seller in age bands, the oldest money being settled first.
+
+    The bands add up to the balance and share its sign. Old debt is the kind to provide for, and old
+    credit the kind to pay out.
+    """
     return exposure.aged_balances(bookings(spark, data_dir, through=day), day)
 
 
@@ -114,7 +130,11 @@ FROM remainders GROUP BY seller_id
 
 
 def balance_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each seller's deepest fall from an earlier balance peak, for sizing reserves."""
+    """Each seller's deepest fall from an earlier balance peak, for sizing reserves.
+
+    Falls are measured on daily balances, from a peak of at least zero. A seller whose balance never
+    fell has no trough, peak or recovery.
+    """
     return exposure.drawdowns(daily_balances(bookings(spark, data_dir)))
 
 
@@ -135,7 +155,11 @@ FROM troughs t
 
 
 def unusual_seller_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days whose net change is far from what is normal for that seller."""
+    """Days whose net change is far from what is normal for that seller.
+
+    One fixed amount limit is too loose for small sellers and too tight for large ones. Normal here
+    is the seller's median over at least 14 active days, which the outliers themselves cannot shift.
+    """
     return exposure.unusual_days(daily_flows(bookings(spark, data_dir)))
 
 

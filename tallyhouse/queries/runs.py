@@ -34,7 +34,12 @@ _WITH_OFFERS = f"""{WITH_RECORDS}, offers AS (
 def daily_run(
     spark: SparkSession, data_dir: str, day: date = date(2026, 2, 27), export: str = "nightly"
 ) -> DataFrame:
-    """The mart after one daily run; no rows if the run stopped before it built one."""
+    """The mart after one daily run; no rows if the run stopped before it built one.
+
+    The run reloads ``day`` from the export's CSV files, gates it, rebuilds staging and the mart,
+    and tests both. A damaged export or a blocked day stops it early. Failing data tests mark it as
+    failed but leave the mart in place.
+    """
     warehouse = loaded_warehouse(spark, data_dir)
     run_day(warehouse, export_folder(spark, data_dir, export), day)
     return warehouse.mart.read()
@@ -81,7 +86,12 @@ def daily_run_restart(
     day: date = date(2026, 3, 2),
     exports: Sequence[str] = ("nightly", "resend"),
 ) -> DataFrame:
-    """The task log of running one day from an export and then again from its corrected version."""
+    """The task log of running one day from an export and then again from its corrected version.
+
+    One row per run and task says whether it was ok, failed or was skipped, and gives its
+    ``measure``: rows loaded, gate errors, mart rows or failing tests. The second run replaces what
+    the first has loaded, so a blocked day needs no cleaning up by hand.
+    """
     warehouse = loaded_warehouse(spark, data_dir)
     for export in exports:
         run_day(warehouse, export_folder(spark, data_dir, export), day)
@@ -118,7 +128,12 @@ DAILY_RUN_RESTART_SQL = (
 
 
 def catch_up_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The run log after working off the queue of requests to reload and gate single days."""
+    """The run log after working off the queue of requests to reload and gate single days.
+
+    Requests take turns by their time. Each ends as ``passed``, as ``blocked`` with its rows loaded,
+    or as ``refused`` if its export is missing or damaged, and none holds up the next. The day's row
+    counts before and after show what it did.
+    """
     catch_up = CatchUp(loaded_warehouse(spark, data_dir), exports_folder(spark, data_dir))
     catch_up.serve(read_table(spark, data_dir, "run_requests"))
     return catch_up.log.read().select("request_id", "ds", "status", "rows_before", "rows_after")
@@ -143,7 +158,12 @@ FROM (
 
 
 def full_rebuild(spark: SparkSession, data_dir: str, export: str = "nightly") -> DataFrame:
-    """The mart of a warehouse built from nothing but one export; no rows if that is damaged."""
+    """The mart of a warehouse built from nothing but one export; no rows if that is damaged.
+
+    This is how a warehouse is set up or restored. It skips the gate, since staging copes with
+    repeats and missing keys and a history is bound to have some bad days. The data tests still run
+    and report.
+    """
     warehouse = empty_warehouse(spark)
     rebuild(warehouse, export_folder(spark, data_dir, export))
     return warehouse.mart.read()
@@ -158,7 +178,11 @@ staged AS ({staged_sql("raw")}) {mart_sql("staged")}
 def incremental_balance_refresh(
     spark: SparkSession, data_dir: str, day: date = date(2026, 2, 20), export: str = "nightly"
 ) -> DataFrame:
-    """The mart after reloading a past day, ungated, and recomputing only from that day on."""
+    """The mart after reloading a past day, ungated, and recomputing only from that day on.
+
+    The refresh starts from stored opening balances and gives what a full rebuild would, also where
+    a voided event lets a later copy win or a seller's day loses its last event.
+    """
     warehouse = loaded_warehouse(spark, data_dir)
     rebuild_mart(warehouse)
     path = export_folder(spark, data_dir, export)

@@ -23,7 +23,12 @@ from tallyhouse.sources.scratch import scratch_path
 
 
 def stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One clean row per event, also available to SQL as the session's view ``stg_events``."""
+    """One clean row per event, also available to SQL as the session's view ``stg_events``.
+
+    Sources deliver at least once, so every balance starts here. Rows without id, time or seller are
+    dropped first. Of the copies that remain, the earliest wins, and ties go by the other columns,
+    which makes the result independent of how rows arrived.
+    """
     staging.stage_events(read_raw_events(spark, data_dir)).createOrReplaceTempView("stg_events")
     return spark.table("stg_events")
 
@@ -32,7 +37,12 @@ STAGE_EVENTS_SQL = staged_sql("raw_events")
 
 
 def derive_signed_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The direction and sign that each event's type implies, next to whether the source agrees."""
+    """The direction and sign that each event's type implies, next to whether the source agrees.
+
+    Orders bring money in; payouts, refunds and fees take it out. Balances trust the source's sign
+    and the gate never looks at it, so this is where a wrong one shows. Unknown types imply nothing
+    and get nulls.
+    """
     return staging.derive_signed_amounts(staging.stage_events(read_raw_events(spark, data_dir)))
 
 
@@ -50,7 +60,12 @@ FROM staged LEFT JOIN (
 def merge_new_arrivals(
     spark: SparkSession, data_dir: str, cutoff: date = date(2026, 2, 1)
 ) -> DataFrame:
-    """Store what was loaded before ``cutoff``, merge in the rest, and show what the merge did."""
+    """Store what was loaded before ``cutoff``, merge in the rest, and show what the merge did.
+
+    Each event is ``inserted``, ``replaced`` by a better copy that came late, or ``kept``. The
+    events are those that staging all rows at once would give, without the old raw rows being read
+    again.
+    """
     raw = read_raw_events(spark, data_dir)
     stored = StoredStaging(spark, scratch_path(spark, "staging"))
     stored.merge_arrivals(raw, until=midnight(cutoff))
@@ -67,7 +82,11 @@ FROM staged LEFT JOIN stored ON staged.event_id = stored.event_id
 
 
 def apply_event_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored staged events after the source's creates, updates and deletes."""
+    """The stored staged events after the source's creates, updates and deletes.
+
+    Only an event's last change in log order counts, so neither redelivery nor disorder does harm.
+    An update that leaves no time or no seller removes the event, as staging would have.
+    """
     stored = StoredStaging(spark, scratch_path(spark, "staging"))
     stored.merge_arrivals(read_raw_events(spark, data_dir))
     stored.apply_changes(read_table(spark, data_dir, "event_changes"))
@@ -85,7 +104,11 @@ FROM (SELECT event_id, unnest(new_row) FROM deciding WHERE op <> 'd') WHERE {IS_
 
 
 def event_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored audit trail of event versions, which also shows where changes were lost."""
+    """The stored audit trail of event versions, which also shows where changes were lost.
+
+    Each change is a version that is valid until the event's next one. ``chain_broken`` marks a
+    version whose old values are not what the one before had left.
+    """
     trail = AuditTrail(empty_warehouse(spark))
     trail.rebuild(read_table(spark, data_dir, "event_changes"))
     return trail.table.read()
@@ -102,7 +125,12 @@ WINDOW log AS (PARTITION BY event_id ORDER BY change_id)
 
 
 def layer_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, the raw rows and money that were dropped as invalid or as copies, or staged."""
+    """Per day, the raw rows and money that were dropped as invalid or as copies, or staged.
+
+    The three classes add up to the raw figures, and the staged money is the mart's net change of
+    that day. An auditor can so verify that nothing vanishes between the layers. Rows without a time
+    are reported under a null day.
+    """
     return reconciliation.control_totals(read_raw_events(spark, data_dir))
 
 
@@ -123,7 +151,11 @@ FROM classed GROUP BY ds
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Event ids whose copies disagree, and in what."""
+    """Event ids whose copies disagree, and in what.
+
+    Staging settles such a conflict silently. The counts of versions, sellers and days and the
+    spread of the amounts tell how much hangs on its choice.
+    """
     return reconciliation.duplicate_conflicts(read_raw_events(spark, data_dir))
 
 
@@ -144,7 +176,12 @@ def migration_event_diff(
     first: date = date(2025, 11, 1),
     last: date = date(2025, 11, 30),
 ) -> DataFrame:
-    """Events of a period on which the old warehouse and the staging layer disagree."""
+    """Events of a period on which the old warehouse and the staging layer disagree.
+
+    An event is known to one side only, or is ``changed`` in the columns named. ``net_difference``
+    is what switching to the new warehouse does to the books. No rows means that the period can be
+    signed off.
+    """
     legacy = read_table(spark, data_dir, "legacy_events")
     return reconciliation.migration_diff(read_raw_events(spark, data_dir), legacy, first, last)
 
@@ -163,7 +200,11 @@ WHERE '2025-11' IN (strftime(s.event_ts, '%Y-%m'), strftime(l.event_ts, '%Y-%m')
 
 
 def double_posting_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of ids that look like one operation posted several times."""
+    """Groups of ids that look like one operation posted several times.
+
+    Two ids are linked if they book the same amount and type to the same seller within a minute, and
+    links chain. Each linked id comes with its group, which is named after its smallest id.
+    """
     return double_postings.double_posting_groups(read_raw_events(spark, data_dir))
 
 

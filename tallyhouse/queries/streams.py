@@ -56,12 +56,20 @@ def _replay_raw(kind: type[StreamJob], spark: SparkSession, data_dir: str) -> Da
 
 
 def stream_ingest_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message of the live topic once: loaded as an event, or set aside as unreadable."""
+    """Every message of the live topic once: loaded as an event, or set aside as unreadable.
+
+    Redeliveries are dropped by message id. A payload that is ``bad_json`` or has a ``bad_value``
+    goes to the dead letters, so that one bad producer cannot stop the stream.
+    """
     return _caught_up(MessageIngest, watch_table(spark, data_dir, "event_messages"))
 
 
 def stream_admit_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict on each uploaded file as it lands, and how many of its rows were admitted."""
+    """The verdict on each uploaded file as it lands, and how many of its rows were admitted.
+
+    A file with any error is quarantined whole, so its sender can mend it and send it again without
+    creating copies.
+    """
     uploads = watch_uploads(spark, uploads_folder(spark, data_dir), multiline=True)
     return _caught_up(UploadAdmission, uploads)
 
@@ -74,7 +82,11 @@ FROM ({FLAG_UPLOAD_ROWS_SQL}) GROUP BY file_name
 
 
 def stream_stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staging table kept current from a stream."""
+    """The staging table kept current from a stream.
+
+    No row is too late: a better copy replaces the stored one whenever it comes, so the table always
+    equals ``stage_events`` of all that has arrived.
+    """
     return _replay_raw(LiveStaging, spark, data_dir)
 
 
@@ -82,7 +94,11 @@ STREAM_STAGE_EVENTS_SQL = STAGE_EVENTS_SQL
 
 
 def stream_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily balance mart kept current from a stream."""
+    """The daily balance mart kept current from a stream.
+
+    An old event restates all later balances of its seller, and a displaced copy is taken back.
+    After every batch the mart equals a full rebuild.
+    """
     return _replay_raw(LiveBalances, spark, data_dir)
 
 
@@ -90,7 +106,11 @@ STREAM_DAILY_BALANCE_SQL = DAILY_BALANCE_MART_SQL
 
 
 def stream_suppress_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deliveries that remain when an id is suppressed for 24 hours after being passed on."""
+    """The deliveries that remain when an id is suppressed for 24 hours after being passed on.
+
+    This suits consumers that act on events and cannot take corrections. Suppressed deliveries do
+    not prolong the 24 hours, after which the id is forgotten.
+    """
     return _replay_raw(RedeliveryFilter, spark, data_dir)
 
 
@@ -109,7 +129,11 @@ FROM deliveries SEMI JOIN emitted USING (event_id, loaded_at)
 
 
 def stream_hourly_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flows per hour and event type, with the events that came over a day late counted apart."""
+    """Flows per hour and event type, with the events that came over a day late counted apart.
+
+    Exact copies count once. Late events stay out of the money columns and are kept in a side table,
+    which tells the batch jobs what days to reload.
+    """
     return _replay_raw(HourlyFlows, spark, data_dir)
 
 
@@ -122,7 +146,11 @@ FROM (SELECT *, loaded_at > event_ts + INTERVAL 24 HOURS AS is_late FROM ({_VERS
 
 
 def stream_provisional_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily flows from the rows loaded within a day of their time, with state that expires."""
+    """Daily flows from the rows loaded within a day of their time, with state that expires.
+
+    This trades completeness for bounded memory. All other rows are counted as deferred and left to
+    the day reload.
+    """
     return _replay_raw(ProvisionalFlows, spark, data_dir)
 
 
@@ -140,7 +168,11 @@ GROUP BY ALL
 
 
 def stream_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The row checks as live metrics per hour of arrival, with an alert above the error limit."""
+    """The row checks as live metrics per hour of arrival, with an alert above the error limit.
+
+    A source that breaks shows within a batch, not at the next daily gate. Repeats are not checked
+    here, since that would mean remembering every id.
+    """
     return _caught_up(QualityMetrics, watch_table(spark, data_dir, "raw_events"))
 
 
@@ -155,7 +187,11 @@ FROM raw_events GROUP BY hour_start
 
 
 def stream_change_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corrections to daily flows that a stream of change records amounts to."""
+    """The corrections to daily flows that a stream of change records amounts to.
+
+    Each change takes its old values off one seller's day and adds its new ones to another's, or the
+    same. These are sums, so the order of the changes does not matter.
+    """
     return _caught_up(ChangeAdjustments, watch_table(spark, data_dir, "event_changes"))
 
 
@@ -171,7 +207,11 @@ FROM sides WHERE event_ts IS NOT NULL AND seller_id <> '' GROUP BY ALL
 
 
 def stream_overdraft_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An alert for every time a seller's live balance dropped below zero or recovered."""
+    """An alert for every time a seller's live balance dropped below zero or recovered.
+
+    The balance follows arrival and counts only an id's first delivery. An alert is thus never taken
+    back, though the mart may later tell a different story.
+    """
     return _replay_raw(OverdraftAlerts, spark, data_dir)
 
 
@@ -191,7 +231,11 @@ FROM moves WHERE (balance_before < 0) <> (balance_after < 0)
 
 
 def stream_payout_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sliding hours in which a seller had at least three payouts."""
+    """The sliding hours in which a seller had at least three payouts.
+
+    Rapid payouts are a sign of an account being emptied. A window starts every 15 minutes, exact
+    copies count once, and late payouts still update theirs.
+    """
     return _caught_up(PayoutVelocity, watch_table(spark, data_dir, "raw_events"))
 
 
@@ -204,7 +248,11 @@ GROUP BY ALL HAVING payouts >= 3
 
 
 def stream_refund_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of at least three refunds of a seller, none more than 30 minutes after the last."""
+    """Runs of at least three refunds of a seller, none more than 30 minutes after the last.
+
+    Such a run points to fraud or a faulty product. It is reported as soon as it is long enough, and
+    replaced when it grows or a late refund joins it to another.
+    """
     return _caught_up(RefundBursts, watch_table(spark, data_dir, "raw_events"))
 
 

@@ -17,10 +17,14 @@ from tallyhouse.functions.event_text import (
 )
 from tallyhouse.functions.predicates import all_of
 from tallyhouse.schema import EVENT_COLUMNS, EVENT_TEXT_SCHEMA, layout
+from tallyhouse.session import lasting_partitions
 from tallyhouse.sources import files
 from tallyhouse.sources.origins import delivery_name
 from tallyhouse.sources.scratch import materialize
 
+# Spark numbers its files with five digits. Any more files would no longer sort by name.
+MAX_EXPORT_FILES = 100_000
+
 
 class MalformedExport(ValueError):
     """An export holds records that are not in the event format, so none of it is loaded."""
@@ -131,8 +135,12 @@ def write_export(events: DataFrame, folder: str) -> None:
     # The last two sort keys let even a flood of equal rows be split over several files.
     rows = events.select(*EVENT_COLUMNS, F.spark_partition_id().alias("input_part"))
     order = [F.unix_seconds("event_ts"), as_text["seller_id"], "event_id", "input_part"]
-    ordered = rows.orderBy(*order).select(*[text.alias(name) for name, text in as_text.items()])
-    ordered.write.options(**CSV_DIALECT).csv(folder, mode="overwrite", header=True, lineSep="\n")
+    if lasting_partitions(events.sparkSession) > MAX_EXPORT_FILES:
+        rows = rows.repartitionByRange(MAX_EXPORT_FILES, *order).sortWithinPartitions(*order)
+    else:
+        rows = rows.orderBy(*order)
+    records = rows.select(*[text.alias(name) for name, text in as_text.items()])
+    records.write.options(**CSV_DIALECT).csv(folder, mode="overwrite", header=True, lineSep="\n")
 
 
 def _belongs_to_export(name: str) -> bool:

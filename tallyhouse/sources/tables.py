@@ -79,6 +79,9 @@ class PartitionedTable(_Table):
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(self.schema.names)
 
+    def has_partition(self, value: date) -> bool:
+        return bool(self._existing_folders([value]))
+
     def overwrite(self, rows: DataFrame) -> None:
         self._writer(self._conformed(rows)).parquet(self.path)
 
@@ -178,10 +181,12 @@ class AppendTable(_CommittedTable):
 class SnapshotTable(_CommittedTable):
     """A table that is replaced as a whole, or from one date partition on."""
 
-    def publish(self, rows: DataFrame, since: date | None = None, batch: int | None = None) -> None:
+    def publish(
+        self, rows: DataFrame, since: date | None = None, batch: int | None = None, **note: object
+    ) -> None:
         """Make ``rows`` the content. With ``since``, earlier partitions stay as they are."""
         writer = self._writer(self._conformed(rows), gather=False)
-        self._commit(writer.parquet, batch, {"since": since and since.isoformat()})
+        self._commit(writer.parquet, batch, {**note, "since": since and since.isoformat()})
 
     def read(self, before: int | None = None) -> DataFrame:
         shown = self.shown(before)
