@@ -6,6 +6,7 @@ from datetime import date, datetime, time, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
@@ -63,7 +64,7 @@ def micros_between(earlier: Column | str, later: Column | str) -> Column:
 
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     """Whole seconds from ``earlier`` to ``later``, rounded down."""
-    return floor_div(micros_between(earlier, later), 1_000_000)
+    return floor_div(micros_between(earlier, later), micros(SECOND))
 
 
 def within_days(ts: str, first: date, last: date) -> Column:

@@ -6,12 +6,12 @@ that they have to round. The expressions here check the text first and only then
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StringType
 
-from tallyhouse.schema import AMOUNT, EVENT_COLUMNS, EVENT_TEXT_SCHEMA
+from tallyhouse.functions.dates import SECOND, time_slot
+from tallyhouse.schema import AMOUNT, EVENT_COLUMNS, EVENT_TEXT_SCHEMA, layout
 
 CSV_HEADER = ",".join(EVENT_COLUMNS)
-TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # Quotes are doubled inside quoted cells, a backslash is an ordinary character, nothing is trimmed.
 CSV_DIALECT = {
@@ -36,7 +36,12 @@ _UP_TO_NEXT_NUMBER = (
 _JSON_FLAT = rf'{_JSON_STRING}|[^"{{}}\[\]]++'
 # Objects and arrays down to 16 levels. Regular expressions cannot count brackets.
 _JSON_NESTED = rf"[{{\[](?:{_JSON_FLAT}|" * 16 + "(?!)" + r")*+[}\]]" * 16
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_ENVELOPE = layout(objects=ArrayType(EVENT_TEXT_SCHEMA), damage=StringType())
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damage",
+}
 
 
 def empty_as_null(text: Column) -> Column:
@@ -54,10 +59,12 @@ def parse_amount(text: Column) -> Column:
 
 
 def format_time(ts: Column | str) -> Column:
-    wall_clock = F.timestamp_add(
-        "MICROSECOND", F.unix_micros(ts), F.lit("1970-01-01").cast("timestamp_ntz")
-    )
-    return F.date_format(wall_clock, TIME_FORMAT)
+    """An instant as UTC time in whole seconds.
+
+    ``date_format`` would go through the session's zone and move the hour that its clocks skip.
+    """
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_add("SECOND", time_slot(ts, SECOND), epoch).cast("string")
 
 
 _PARSERS = {"event_ts": parse_time, "amount": parse_amount, "signed_amount": parse_amount}
@@ -87,13 +94,14 @@ def json_cells(payload: Column) -> Column:
     Unquoted values come back as written. Numbers are put in quotes for that, since Spark would pass
     them through a double, and objects and arrays are cut from the payload itself.
 
-    The payload is parsed as the first of two array elements. The second holds the payload's own
-    hash, which the payload cannot forge, and is only reached if nothing trails the object.
+    Spark ignores what trails a document. The payload is therefore parsed in an array between two
+    seals that hold its own hash, which it cannot forge. Only a single object leaves both in place.
     """
     as_written = F.regexp_replace(payload, _UP_TO_NEXT_NUMBER, '$1"$2"')
-    seal = F.xxhash64(payload).cast("string")
-    sealed = F.concat(F.lit("["), as_written, F.lit(',{"event_id":"'), seal, F.lit('"}]'))
-    parsed = F.from_json(sealed, ArrayType(EVENT_TEXT_SCHEMA), _STRICT_JSON)
+    digest = F.xxhash64(payload).cast("string")
+    seal = F.concat(F.lit('{"event_id":"'), digest, F.lit('"}'))
+    sealed = F.concat(F.lit('{"objects":['), F.concat_ws(",", seal, as_written, seal), F.lit("]}"))
+    parsed = F.from_json(sealed, _ENVELOPE, _STRICT_JSON)
 
     def field(fields: Column, name: str) -> Column:
         label = rf'"{name}"\s*+:\s*+'
@@ -102,9 +110,12 @@ def json_cells(payload: Column) -> Column:
         looks_nested = fields[name].substr(1, 1).isin("{", "[")
         return F.coalesce(F.when(looks_nested, empty_as_null(source)), fields[name]).alias(name)
 
-    def first_if_sealed(objects: Column) -> Column:
-        fields, last = F.get(objects, 0), F.get(objects, 1)
-        is_sealed = (F.size(objects) == 2) & fields.isNotNull() & (last["event_id"] == seal)
-        return F.when(is_sealed, F.struct(*[field(fields, name) for name in EVENT_COLUMNS]))
+    def opened(envelope: Column) -> Column:
+        first, fields, last = (F.get(envelope["objects"], index) for index in range(3))
+        is_sealed = (first["event_id"] == digest) & (last["event_id"] == digest)
+        # After an error inside a field Spark reads on, and says so only through this column.
+        is_whole = envelope["damage"].isNull() & (F.size(envelope["objects"]) == 3)
+        cells = F.struct(*[field(fields, name) for name in EVENT_COLUMNS])
+        return F.when(is_sealed & is_whole & fields.isNotNull(), cells)
 
-    return F.transform(F.array(parsed), first_if_sealed)[0]
+    return F.transform(F.array(parsed), opened)[0]

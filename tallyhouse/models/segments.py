@@ -14,11 +14,13 @@ HABITS = ["log_events", "log_size", "refund_share", "payout_share"]
 
 def seller_habits(events: DataFrame, min_events: int = 10) -> DataFrame:
     """How busy each seller is, how large its amounts are, and how often it refunds and pays out."""
+    # Doubles would add up differently in each order, and scaling would blow that noise up.
+    size = F.log1p(F.abs(or_zero("signed_amount"))).cast("decimal(18, 16)")
     return (
         events.groupBy("seller_id")
         .agg(
             F.count("*").alias("events"),
-            F.avg(F.log1p(F.abs(or_zero("signed_amount")))).alias("log_size"),
+            F.avg(size).cast("double").alias("log_size"),
             F.avg(is_type("refund").cast("int")).alias("refund_share"),
             F.avg(is_type("payout").cast("int")).alias("payout_share"),
         )

@@ -27,30 +27,37 @@ def rolling_features(events: DataFrame, window_days: Sequence[int] = (7, 30)) ->
         *flow_totals(),
         F.count("*").alias("events"),
         F.count_if(is_type("refund")).alias("refunds"),
-    ).withColumn("day", F.unix_date("dt"))
+    ).withColumns({"day": F.unix_date("dt"), "days": F.lit(1)})
+
+    # Spark sums a sliding frame anew for every row, but a growing one only once. A trailing sum is
+    # therefore taken as the total so far less the total as it stood some days ago.
     by_day = Window.partitionBy("seller_id").orderBy("day")
+    frames = {n: by_day.rangeBetween(Window.unboundedPreceding, -n) for n in (0, *window_days)}
+    totals = daily.withColumns(
+        {
+            f"{name}_{ago}_ago": F.sum(name).over(frame)
+            for ago, frame in frames.items()
+            for name in ("inflow", "outflow", "events", "refunds", "days")
+        }
+    )
 
-    def through(value: Column | str, days_ago: int) -> Column:
-        return or_zero(F.sum(value).over(by_day.rangeBetween(Window.unboundedPreceding, -days_ago)))
+    def trailing(name: str, days: int) -> Column:
+        return F.col(f"{name}_0_ago") - or_zero(f"{name}_{days}_ago")
 
-    def trailing(value: Column | str, days: int) -> Column:
-        # Spark sums a sliding frame anew for every row, but a growing one only once.
-        return through(value, 0) - through(value, days)
+    def flows(days: int) -> list[Column]:
+        inflow, outflow = trailing("inflow", days), trailing("outflow", days)
+        named = {"inflow": inflow, "outflow": outflow, "net": inflow - outflow}
+        return [value.alias(f"{name}_{days}d") for name, value in named.items()]
 
-    flows = {"inflow": "inflow", "outflow": "outflow", "net": "net_change"}
     longest = max(window_days)
     refund_share = share(trailing("refunds", longest), trailing("events", longest))
-    return daily.select(
+    return totals.select(
         "seller_id",
         "dt",
-        *[
-            trailing(column, days).alias(f"{name}_{days}d")
-            for days in window_days
-            for name, column in flows.items()
-        ],
-        trailing(F.lit(1), longest).alias(f"active_days_{longest}d"),
+        *[column for days in window_days for column in flows(days)],
+        trailing("days", longest).alias(f"active_days_{longest}d"),
         refund_share.alias(f"refund_share_{longest}d"),
-        through("net_change", 0).alias("running_balance"),
+        (F.col("inflow_0_ago") - F.col("outflow_0_ago")).alias("running_balance"),
     )
 
 

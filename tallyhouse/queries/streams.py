@@ -1,7 +1,7 @@
 """The streaming jobs, each run over a whole table until it has caught up.
 
-Most jobs read the table's files where they are. Those that need rows in arrival order, or whose
-point is to revise what they published, get the table replayed in that order and restart in between.
+Most jobs read the table's files where they are. Those that need rows in arrival order get the table
+replayed in that order, and restart from their checkpoint between its deliveries.
 """
 
 import math
@@ -48,13 +48,24 @@ def _caught_up(kind: type[StreamJob], stream: DataFrame) -> DataFrame:
     return job.result()
 
 
-def _replay_raw(kind: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
+def _raw_batches(spark: SparkSession, data_dir: str) -> int:
     size = files.size_in_bytes(spark, table_path(spark, data_dir, "raw_events"))
-    deliveries = max(MIN_DELIVERIES, math.ceil(size / BATCH_BYTES))
+    return math.ceil(size / BATCH_BYTES)
+
+
+def _replay_raw(kind: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
+    deliveries = max(MIN_DELIVERIES, _raw_batches(spark, data_dir))
     job = kind(spark, scratch_path(spark, "stream"))
     return replay(job, read_raw_events(spark, data_dir), "loaded_at", deliveries)
 
 
+def _in_several_batches(kind: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
+    """For jobs that revise what they have published. A large table needs no replay for that."""
+    if _raw_batches(spark, data_dir) < MIN_DELIVERIES:
+        return _replay_raw(kind, spark, data_dir)
+    return _caught_up(kind, watch_table(spark, data_dir, "raw_events"))
+
+
 def stream_ingest_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of the live topic once: loaded as an event, or set aside as unreadable.
 
@@ -87,7 +98,7 @@ def stream_stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
     No row is too late: a better copy replaces the stored one whenever it comes, so the table always
     equals ``stage_events`` of all that has arrived.
     """
-    return _replay_raw(LiveStaging, spark, data_dir)
+    return _in_several_batches(LiveStaging, spark, data_dir)
 
 
 STREAM_STAGE_EVENTS_SQL = STAGE_EVENTS_SQL
@@ -99,7 +110,7 @@ def stream_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     An old event restates all later balances of its seller, and a displaced copy is taken back.
     After every batch the mart equals a full rebuild.
     """
-    return _replay_raw(LiveBalances, spark, data_dir)
+    return _in_several_batches(LiveBalances, spark, data_dir)
 
 
 STREAM_DAILY_BALANCE_SQL = DAILY_BALANCE_MART_SQL

@@ -95,6 +95,12 @@ def test_csv_cells_of_any_length(spark):
     assert parsed(spark, csv_cells, [line])[line]["source_system"] == 'x",' * 200_000
 
 
+def test_a_payload_cannot_break_out_of_its_envelope(spark):
+    # Payloads made up for the test and broken on purpose.
+    payloads = ['{}],"objects":[{},{}', '{},{}],"x":[{}', '{}],"damage":null,"x":[{}', "{}]}", ""]
+    assert parsed(spark, json_cells, payloads) == dict.fromkeys(payloads)
+
+
 def test_json_cells(spark):
     payload = (
         '{"event_id":"a\\":1,", "amount" : -1.50,"x":[{"amount":2}],'

@@ -9,8 +9,9 @@ import pytest
 from tallyhouse.plans import loads
 from tallyhouse.plans.legacy import ConstrainedEvents, ConstraintViolation
 from tallyhouse.schema import EVENT_COLUMNS
-from tallyhouse.sources.exports import MalformedExport, write_export
+from tallyhouse.sources.exports import MAX_EXPORT_FILES, MalformedExport, write_export
 from tallyhouse.sources.inputs import read_raw_events
+from tallyhouse.sources.uploads import read_uploads
 from tests.support import assert_same_rows, at, csv_line, event, frame, june, values, write_csv
 
 THREE_DAYS = [event(f"e{day}", f"2026-06-0{day} 23:59:59") for day in (1, 2, 3)]
@@ -104,17 +105,27 @@ def test_a_constrained_table_takes_all_of_an_export_or_nothing(spark, tmp_path):
     assert values(table.read(), "event_id") == ["e1", "e2", "e3"]
 
 
-def test_an_export_is_ordered_across_its_files(spark, as_on_a_cluster, awkward_dir, tmp_path):
+@pytest.mark.parametrize("max_files", [MAX_EXPORT_FILES, 3])
+def test_an_export_is_ordered_across_its_files(
+    spark, as_on_a_cluster, awkward_dir, tmp_path, monkeypatch, max_files
+):
+    monkeypatch.setattr("tallyhouse.sources.exports.MAX_EXPORT_FILES", max_files)
     raw = read_raw_events(spark, awkward_dir)
     write_export(raw, str(tmp_path))
     parts, keys = sorted(tmp_path.glob("*.csv")), []
     for part in parts:
         with part.open(newline="", encoding="utf-8") as text:
             keys += [(row["event_ts"], row["seller_id"]) for row in csv.DictReader(text)]
-    assert len(parts) > 1
+    assert 1 < len(parts) <= max_files
     assert len(keys) == raw.count() and keys == sorted(keys)
 
 
+def test_exported_times_are_utc_even_where_the_sessions_clocks_skip_an_hour(spark, tmp_path):
+    times = ["0001-01-01 00:00:00", "1969-12-31 23:59:59.5", "2026-03-08 02:30:00.999"]
+    write_export(frame(spark, [event(ts=ts) for ts in times]), str(tmp_path))
+    assert values(read_uploads(spark, str(tmp_path)), "event_ts") == [ts[:19] for ts in times]
+
+
 def test_an_export_replaces_an_export_and_loads_back(spark, warehouse, tmp_path):
     folder = str(tmp_path / "out")
     events = frame(spark, [event("a", source_system='x,"y"\nz\\'), event(" b ", signed="-0.50")])

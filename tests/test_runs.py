@@ -1,6 +1,7 @@
 import json
 import random
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -92,7 +93,7 @@ def test_incremental_refreshes_equal_full_rebuilds(spark, warehouse):
     warehouse.replace_raw(frame(spark, [row for day in days for row in events_of(day, 5)]))
     transforms.rebuild_mart(warehouse)
     may = {path for path in warehouse.mart.read().inputFiles() if "2026-05" in path}
-    for day, count in [(days[5], 6), (days[3], 0), (days[2], 9), (days[6], 0)]:
+    for day, count in [(days[5], 6), (days[3], 0), (days[2], 9), (days[6], 0), (days[6], 4)]:
         warehouse.replace_raw_days(frame(spark, events_of(day, count)), [day])
         transforms.refresh_mart(warehouse)
         rebuilt = daily_balances(stage_events(warehouse.raw.read()))
@@ -100,6 +101,21 @@ def test_incremental_refreshes_equal_full_rebuilds(spark, warehouse):
     assert may and may == {path for path in warehouse.mart.read().inputFiles() if "2026-05" in path}
 
 
+def test_a_refresh_continues_from_the_last_openings_without_the_older_months(spark, warehouse):
+    warehouse.replace_raw(frame(spark, [event("a", "2026-04-30"), event("b", "2026-04-30", "S2")]))
+    transforms.rebuild_mart(warehouse)
+    warehouse.replace_raw_days(frame(spark, [event("c")]), [june(1)])
+    transforms.refresh_mart(warehouse)
+
+    # Bytes made up for the test, on which any job that reads April would fail.
+    [april] = Path(warehouse.root.removeprefix("file:")).glob("dwh/*/*/month=2026-04-01")
+    (april / "unreadable.parquet").write_bytes(b"not a Parquet file")
+    second = [event("d", "2026-06-02"), event("e", "2026-06-02", "S2")]
+    warehouse.replace_raw_days(frame(spark, second), [june(2)])
+    refreshed = transforms.refresh_mart(warehouse).mart
+    assert values(refreshed, "seller_id", "running_balance") == [("S1", 30), ("S2", 20)]
+
+
 def test_an_incremental_run_takes_in_an_earlier_blocked_day_and_tests_only_new_days(
     spark, warehouse, tmp_path
 ):

@@ -18,6 +18,10 @@ from tallyhouse.streaming.replay import replay
 from tests.support import assert_same_rows, at, event, frame, june, run_sql, values
 
 
+def refunds(*times):
+    return [event(time, f"2026-06-01 {time}", signed="-1", event_type="refund") for time in times]
+
+
 @pytest.fixture
 def deliver(spark, tmp_path):
     def run(job, *rows):
@@ -178,12 +182,17 @@ def test_live_staging_stays_right_while_its_table_merges_layers(spark, tmp_path,
     assert min(values(job.result(), "event_ts")) == at("2026-06-02")
 
 
-def test_a_late_refund_joins_two_bursts(spark, tmp_path, deliver):
-    def refunds(*times):
-        return [
-            event(time, f"2026-06-01 {time}", signed="-1", event_type="refund") for time in times
-        ]
+def test_a_balance_is_carried_over_days_that_a_batch_does_not_read(spark, tmp_path, deliver):
+    job = LiveBalances(spark, str(tmp_path))
+    deliver(job, event("a", "2026-06-01"), event("b", "2026-06-05", signed="1"))
+    deliver(job, event("c", "2026-06-09", signed="100"))
+    deliver(job, event("d", "2026-06-03", signed="-2"), event("e", "2026-06-07", signed="2"))
+    balances = [balance for _, balance in values(job.result(), "dt", "running_balance")]
+    assert balances == [10, 8, 9, 11, 111]
+    assert values(job.mart.written_by(2), "dt") == [june(3), june(5), june(7)]
+
 
+def test_a_late_refund_joins_two_bursts(spark, tmp_path, deliver):
     job = RefundBursts(spark, str(tmp_path))
     deliver(job, *refunds("09:00", "09:10", "09:20", "10:20", "10:21", "10:22"))
     assert values(job.result(), "refunds") == [3, 3]
@@ -191,6 +200,14 @@ def test_a_late_refund_joins_two_bursts(spark, tmp_path, deliver):
     assert values(job.result(), "first_ts", "refunded") == [(at("2026-06-01 09:00"), 7)]
 
 
+def test_a_burst_that_was_merged_away_stays_away(spark, tmp_path, deliver):
+    job = RefundBursts(spark, str(tmp_path))
+    for times in (["01:00", "10:00"], ["09:30"], ["10:30", "23:00"]):
+        deliver(job, *refunds(*times))
+    assert values(job.result(), "first_ts", "refunds") == [(at("2026-06-01 09:30"), 3)]
+    assert values(job.runs.read(), "refunds") == [1, 1, 3]
+
+
 def test_ids_are_forgotten_after_their_quiet_period(spark, tmp_path, deliver):
     job = RedeliveryFilter(spark, str(tmp_path))
     deliver(job, event("a", "2026-06-01 00:00"), event("b", "2026-06-01 12:00"))
