@@ -3,6 +3,8 @@
 import csv
 import io
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import date, datetime, timezone
 from decimal import Decimal
 from pathlib import Path
@@ -109,3 +111,30 @@ def assert_same_rows(actual, expected):
     assert actual.column_names == expected.column_names, (actual.schema, expected.schema)
     surplus, lacking = bag(actual) - bag(expected), bag(expected) - bag(actual)
     assert not surplus and not lacking, f"surplus {list(surplus)[:3]}, lacking {list(lacking)[:3]}"
+
+
+@contextmanager
+def running_ahead(request, run):
+    """For a module's fixture: call ``run`` with the parameters of each selected test that uses it.
+
+    On small tables a job mostly waits for its planning, so several run at a time. Gives a function
+    that takes the same parameters and waits for that result.
+    """
+    cases = [
+        item.callspec.params
+        for item in request.session.items
+        if item.path == request.path and request.fixturename in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(6)
+    futures = {frozenset(case.items()): pool.submit(run, **case) for case in cases}
+    try:
+        yield lambda **case: futures.pop(frozenset(case.items())).result()
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def new_session(session, settings):
+    spark = session.newSession()
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    return spark

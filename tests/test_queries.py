@@ -1,13 +1,12 @@
 """Every query that SQL can state, compared with that SQL in DuckDB."""
 
 import inspect
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallyhouse import queries
 from tallyhouse.sources.scratch import scratch_scope
-from tests.support import CLUSTER_SETTINGS, assert_same_rows, run_sql
+from tests.support import CLUSTER_SETTINGS, assert_same_rows, new_session, run_sql, running_ahead
 
 STATED = {
     name: (query, sql)
@@ -18,30 +17,23 @@ STATED = {
 
 @pytest.fixture(scope="module")
 def results(request, session, sample_dir, awkward_dir, empty_dir):
-    """Spark's and DuckDB's rows for each selected case, as futures.
-
-    On small tables a query mostly waits for its planning, so several run at a time.
-    """
+    """Spark's and DuckDB's rows for a query and a set of tables."""
     folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
 
     def run(name, tables):
-        (query, sql), spark = STATED[name], session.newSession()
-        if tables == "awkward":
-            for key, value in CLUSTER_SETTINGS.items():
-                spark.conf.set(key, value)
+        query, sql = STATED[name]
+        spark = new_session(session, CLUSTER_SETTINGS if tables == "awkward" else {})
         with scratch_scope(spark):
             return query(spark, folders[tables]).toArrow(), run_sql(folders[tables], sql)
 
-    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
-    pool = ThreadPoolExecutor(6)
-    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    with running_ahead(request, run) as result:
+        yield result
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATED)
 def test_a_query_returns_what_its_sql_states(results, name, tables):
-    actual, expected = results.pop((name, tables)).result()
+    actual, expected = results(name=name, tables=tables)
     if tables == "awkward":
         assert expected.num_rows > 0
     assert_same_rows(actual, expected)

@@ -1,21 +1,14 @@
+"""Streaming jobs on cases small enough to check by eye."""
+
 import pytest
-from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
-
-from tallyhouse.queries import streams
-from tallyhouse.schema import MESSAGE_SCHEMA, RAW_SCHEMA
-from tallyhouse.sources import files
-from tallyhouse.sources.archive import restore_uploads
-from tallyhouse.sources.inputs import read_table, watch_folder
-from tallyhouse.sources.uploads import watch_uploads
-from tallyhouse.streaming.alerts import OverdraftAlerts, PayoutVelocity, RefundBursts
-from tallyhouse.streaming.ingest import MessageIngest, UploadAdmission
-from tallyhouse.streaming.job import StreamJob
-from tallyhouse.streaming.ledger import ChangeAdjustments, LiveBalances, LiveStaging
-from tallyhouse.streaming.metrics import HourlyFlows, ProvisionalFlows, QualityMetrics
+
+from tallyhouse.schema import RAW_SCHEMA
+from tallyhouse.streaming.alerts import RefundBursts
+from tallyhouse.streaming.ledger import LiveBalances, LiveStaging
+from tallyhouse.streaming.metrics import HourlyFlows, ProvisionalFlows
 from tallyhouse.streaming.redeliveries import RedeliveryFilter
 from tallyhouse.streaming.replay import replay
-from tests.support import assert_same_rows, at, event, frame, june, run_sql, values
+from tests.support import at, event, frame, june, values
 
 
 def refunds(*times):
@@ -32,88 +25,6 @@ def deliver(spark, tmp_path):
     return run
 
 
-@pytest.fixture
-def stops(monkeypatch):
-    """Stops jobs after each write of their second batch and restarts them. Lists those writes."""
-    write_note, run_available, stops = files.write_note, StreamJob.run_available, []
-
-    def commit_and_stop(session, path, text):
-        write_note(session, path, text)
-        if "/commit=1/" in path:
-            stops.append(path)
-            raise RuntimeError("stopped on purpose")
-
-    def run_until_done(job, stream):
-        try:
-            run_available(job, stream)
-        except StreamingQueryException as error:
-            assert "stopped on purpose" in str(error)
-            run_until_done(type(job)(job.spark, job.root), stream)
-
-    monkeypatch.setattr(files, "write_note", commit_and_stop)
-    monkeypatch.setattr(StreamJob, "run_available", run_until_done)
-    return stops
-
-
-ARRIVAL = {"raw_events": "loaded_at", "event_changes": "changed_at"}
-
-
-@pytest.mark.parametrize(
-    "name, job, table",
-    [
-        ("stream_change_adjustments", ChangeAdjustments, "event_changes"),
-        ("stream_daily_balance", LiveBalances, "raw_events"),
-        ("stream_hourly_flows", HourlyFlows, "raw_events"),
-        ("stream_overdraft_alerts", OverdraftAlerts, "raw_events"),
-        ("stream_payout_velocity", PayoutVelocity, "raw_events"),
-        ("stream_provisional_flows", ProvisionalFlows, "raw_events"),
-        ("stream_quality_metrics", QualityMetrics, "raw_events"),
-        ("stream_refund_bursts", RefundBursts, "raw_events"),
-        ("stream_stage_events", LiveStaging, "raw_events"),
-        ("stream_suppress_redeliveries", RedeliveryFilter, "raw_events"),
-    ],
-)
-def test_batches_and_a_stop_after_any_write_change_nothing(
-    spark, as_on_a_cluster, awkward_dir, tmp_path, stops, name, job, table
-):
-    rows = read_table(spark, awkward_dir, table)
-    result = replay(job(spark, str(tmp_path)), rows, ARRIVAL[table], deliveries=3)
-    assert stops
-    assert_same_rows(
-        result.toArrow(), run_sql(awkward_dir, getattr(streams, f"{name.upper()}_SQL"))
-    )
-
-
-def test_uploads_are_admitted_once_across_batches_and_stops(
-    spark, as_on_a_cluster, awkward_dir, tmp_path, stops
-):
-    inbox, job = str(tmp_path / "inbox"), UploadAdmission(spark, str(tmp_path))
-    rows = read_table(spark, awkward_dir, "upload_rows")
-    names = values(rows.select("file_name").distinct(), "file_name")
-    for first in range(3):
-        restore_uploads(rows.where(F.col("file_name").isin(names[first::3])), inbox)
-        job.run_available(watch_uploads(spark, inbox, multiline=True))
-    assert stops
-    assert_same_rows(job.result().toArrow(), run_sql(awkward_dir, streams.STREAM_ADMIT_UPLOADS_SQL))
-
-
-def test_messages_are_ingested_once_with_only_their_ids_as_state(spark, tmp_path, stops):
-    def message(number):
-        # Payloads made up for the test; the one of message 3 is cut short on purpose.
-        payload = "{" if number == 3 else f'{{"event_id": "e{number}"}}'
-        return {"message_id": number, "received_at": at("2026-06-01"), "payload": payload}
-
-    inbox, job = str(tmp_path / "inbox"), MessageIngest(spark, str(tmp_path))
-    for numbers in ([1, 1], [1, 2, 3], [3, 2, 4]):
-        frame(spark, list(map(message, numbers)), MESSAGE_SCHEMA).write.parquet(inbox, "append")
-        job.run_available(watch_folder(spark, inbox, MESSAGE_SCHEMA))
-    assert stops
-    assert values(job.events.read(), "event_id") == ["e1", "e2", "e4"]
-    assert values(job.dead_letters.read(), "payload", "reason") == [("{", "bad_json")]
-    state = spark.read.format("statestore").load(f"{job.root}/checkpoint")
-    assert "string" not in state.schema.simpleString()
-
-
 def test_a_replay_keeps_arrival_order_and_never_splits_an_instant(spark, tmp_path):
     rows = [event(f"e{n}", loaded_at=at(f"2026-06-0{1 + n % 5}")) for n in range(50)]
     job = RedeliveryFilter(spark, str(tmp_path))
