@@ -109,7 +109,8 @@ def assert_same_rows(actual, expected):
         )
 
     assert actual.column_names == expected.column_names, (actual.schema, expected.schema)
-    surplus, lacking = bag(actual) - bag(expected), bag(expected) - bag(actual)
+    found, wanted = bag(actual), bag(expected)
+    surplus, lacking = found - wanted, wanted - found
     assert not surplus and not lacking, f"surplus {list(surplus)[:3]}, lacking {list(lacking)[:3]}"
 
 
