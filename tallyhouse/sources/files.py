@@ -48,11 +48,15 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small new file so that readers see all of it or nothing."""
     fs, draft = _resolve(spark, f"{path}.draft")
     stream = fs.create(draft, True)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     move(spark, f"{path}.draft", path)

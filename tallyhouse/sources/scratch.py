@@ -29,6 +29,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_current_scope.get() or _shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def lasting_path(spark: SparkSession, label: str) -> str:
+    """Like ``scratch_path``, for something that the application needs beyond the current scope."""
+    return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Keep the block's intermediate results in one new folder and remove that at the end.
