@@ -20,49 +20,47 @@ from tallyhouse.schema import EVENT_TYPES
 ASPECTS = ("amount", "type", "source", "hour")
 # How many events of its own a seller needs before they weigh as much as the marketplace.
 PRIOR_EVENTS = 20
-# Free text is hashed into this many cells, which bounds the size of a seller's profile.
-TEXT_CELLS = 4_096
+_CELL = ["kind", "value"]
 
-# A profile maps cells to event counts. Each kind of cell has its own range of numbers.
-_KINDS = (*ASPECTS, "family")
 
-
-def _cells() -> dict[str, Column]:
-    """The cells that an event counts in. Amounts are told apart by sign and by powers of two, and
+def _values() -> dict[str, Column]:
+    """What an event counts as, by kind. Amounts are told apart by sign and by powers of two, and
     are compared only within their family: one of the known types, or all the others."""
     family = F.array_position(F.lit(list(EVENT_TYPES)), F.coalesce("event_type", F.lit("")))
     amount = F.col("signed_amount")
-    size = F.signum(amount) * F.ceil(F.log2(F.abs(amount) + 1))
-    cells = {
-        "amount": family * 128 + F.coalesce(size + 64, F.lit(0)),
-        "type": F.pmod(F.xxhash64("event_type"), F.lit(TEXT_CELLS)),
-        "source": F.pmod(F.xxhash64("source_system"), F.lit(TEXT_CELLS)),
+    size = (F.signum(amount) * F.ceil(F.log2(F.abs(amount) + 1))).cast("int")
+    return {
+        "amount": F.concat_ws(":", family, size),
+        "type": F.col("event_type"),
+        "source": F.col("source_system"),
         "hour": F.pmod(time_slot("event_ts", HOUR), F.lit(24)),
         "family": family,
+        "any": F.lit(""),
     }
-    return {kind: (cells[kind] + _KINDS.index(kind) * TEXT_CELLS).cast("int") for kind in _KINDS}
+
+
+def _cells(events: DataFrame, *keep: str) -> DataFrame:
+    cells = [
+        F.struct(F.lit(kind).alias("kind"), value.cast("string").alias("value"))
+        for kind, value in _values().items()
+    ]
+    return fan_out(events, cells, keep)
 
 
 @dataclass(frozen=True)
 class HabitModel:
     profiles: DataFrame
-    """Per seller, its number of ``events`` and their ``counts`` per cell."""
+    """The count of a seller's ``own`` events per ``kind`` and ``value``."""
     marketplace: DataFrame
-    """The ``count`` of all events per ``cell``."""
+    """The ``pooled`` count of all events per ``kind`` and ``value``."""
 
     @classmethod
     def fit(cls, events: DataFrame, path: str) -> "HabitModel":
         """Learn from staged events and save the model under ``path``, which must be new."""
-        cells = [F.struct(cell.alias("cell")) for cell in _cells().values()]
-        counts = fan_out(events, cells, keep=["seller_id"]).groupBy("seller_id", "cell").count()
-        counts.groupBy("seller_id").agg(
-            F.sum(F.when(_is_kind("family"), F.col("count"))).alias("events"),
-            F.map_from_entries(F.collect_list(F.struct("cell", "count"))).alias("counts"),
-        ).write.parquet(f"{path}/profiles")
-
-        stored = events.sparkSession.read.parquet(f"{path}/profiles")
-        by_cell = stored.select(F.explode("counts").alias("cell", "count")).groupBy("cell")
-        by_cell.agg(F.sum("count").alias("count")).write.parquet(f"{path}/marketplace")
+        by_seller = _cells(events, "seller_id").groupBy("seller_id", *_CELL)
+        by_seller.agg(F.count("*").alias("own")).write.parquet(f"{path}/profiles")
+        by_cell = events.sparkSession.read.parquet(f"{path}/profiles").groupBy(_CELL)
+        by_cell.agg(F.sum("own").alias("pooled")).write.parquet(f"{path}/marketplace")
         return cls.load(events.sparkSession, path)
 
     @classmethod
@@ -70,48 +68,31 @@ class HabitModel:
         return cls(*[spark.read.parquet(f"{path}/{part}") for part in ("profiles", "marketplace")])
 
     def score(self, events: DataFrame, were_fitted: bool) -> DataFrame:
-        """Each event's four surprises, their sum and the largest of them as ``main_reason``.
+        """Each staged event's four surprises, their sum and the largest of them as ``main_reason``.
 
         If the events ``were_fitted``, each is left out of its own counts, so it cannot vouch for
         itself.
         """
-        all_events = self.marketplace.where(_is_kind("family")).agg(F.sum("count")).first()[0] or 0
-        cells = [cell.alias(f"{kind}_cell") for kind, cell in _cells().items()]
-        rows = events.select("event_id", "seller_id", "event_ts", *cells)
-        rows = salted_join(rows, self.profiles, ["seller_id"], "events", ["event_id"], "left")
-        for kind in _KINDS:
-            # At most TEXT_CELLS rows per kind, whatever the size of the ledger.
-            pooled = self.marketplace.select(
-                F.col("cell").alias(f"{kind}_cell"), F.col("count").alias(f"{kind}_pooled")
-            )
-            rows = rows.join(F.broadcast(pooled), f"{kind}_cell", "left")
-
-        def others(count: Column | str) -> Column:
-            return F.greatest(or_zero(count) - int(were_fitted), F.lit(0))
-
-        def own(kind: str) -> Column:
-            return others(F.try_element_at("counts", f"{kind}_cell"))
+        event = ["event_id", "seller_id", "event_ts"]
+        cells = _cells(events, *event)
+        cells = salted_join(cells, self.profiles, ["seller_id", *_CELL], "own", event, "left")
+        cells = salted_join(cells, self.marketplace, _CELL, "pooled", event, "left")
+        rows = cells.groupBy(event).pivot("kind", list(_values()))
+        rows = rows.agg(F.max("own").alias("own"), F.max("pooled").alias("pooled"))
+
+        def others(kind: str, among: str) -> Column:
+            return F.greatest(or_zero(f"{kind}_{among}") - int(were_fitted), F.lit(0))
 
         def surprise(aspect: str) -> Column:
-            if aspect == "amount":
-                own_total, pooled_total = own("family"), others("family_pooled")
-            else:
-                own_total, pooled_total = others("events"), others(F.lit(all_events))
-            prior = (others(f"{aspect}_pooled") + 0.5) / (pooled_total + 1)
-            return F.log2((own_total + PRIOR_EVENTS) / (own(aspect) + PRIOR_EVENTS * prior))
+            peers = "family" if aspect == "amount" else "any"
+            prior = (others(aspect, "pooled") + 0.5) / (others(peers, "pooled") + 1)
+            alike = others(aspect, "own") + PRIOR_EVENTS * prior
+            return F.log2((others(peers, "own") + PRIOR_EVENTS) / alike)
 
         bits = {aspect: F.col(f"{aspect}_surprise") for aspect in ASPECTS}
         largest = F.greatest(
             *[F.struct(bits[name].alias("bits"), F.lit(name).alias("aspect")) for name in ASPECTS]
         )
-        return rows.select(
-            "event_id",
-            "seller_id",
-            "event_ts",
-            *[surprise(aspect).alias(f"{aspect}_surprise") for aspect in ASPECTS],
-        ).withColumns({"anomaly_score": sum(bits.values()), "main_reason": largest["aspect"]})
-
-
-def _is_kind(kind: str) -> Column:
-    first = _KINDS.index(kind) * TEXT_CELLS
-    return F.col("cell").between(first, first + TEXT_CELLS - 1)
+        scored = rows.select(*event, *[surprise(a).alias(f"{a}_surprise") for a in ASPECTS])
+        verdict = {"anomaly_score": sum(bits.values()), "main_reason": largest["aspect"]}
+        return scored.withColumns(verdict)

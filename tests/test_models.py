@@ -166,3 +166,10 @@ def test_what_is_usual_for_one_seller_is_an_anomaly_for_another(spark, tmp_path)
         HabitModel.load(spark, str(tmp_path / "model")).score(newcomer, False), "anomaly_score"
     )
     assert 0 < score < min(values(top, "anomaly_score"))
+
+
+def test_every_source_that_is_new_to_a_seller_is_equally_rare(spark, tmp_path):
+    model = HabitModel.fit(frame(spark, [event(f"e{n}") for n in range(300)]), str(tmp_path / "m"))
+    strangers = frame(spark, [event(f"s{n}", source_system=f"rogue{n}") for n in range(20_000)])
+    [bits] = set(values(model.score(strangers, were_fitted=False), "source_surprise"))
+    assert bits > 13
