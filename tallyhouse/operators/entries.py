@@ -16,7 +16,6 @@ from tallyhouse.operators.ordered import (
     scan_in_order,
 )
 from tallyhouse.schema import TOTAL
-from tallyhouse.sources.scratch import materialize
 
 ENTRY_ORDER = ("event_ts", "event_id")
 
@@ -98,7 +97,7 @@ def outflow_funding(events: DataFrame) -> DataFrame:
     )
     owner = F.struct("event_id", "dt")
     pieces = scan_in_order(
-        materialize(ends, "funding-ends"),
+        ends,
         keys=["seller_id"],
         order=["depth", "is_inflow"],
         next_depth=following(F.col("depth")),

@@ -13,33 +13,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.frames import sql_text
+from tallyhouse.sources import files
 from tallyhouse.sources.scratch import scratch_path
 
+# Spark's own limit.
+MAX_BUCKETS = 100_000
+
 
 @dataclass(frozen=True)
 class Buckets:
     key: Sequence[str]
     count: int
 
-    def write(self, rows: DataFrame, path: str) -> None:
-        """Write one file per bucket."""
-        writer = rows.repartition(self.count, *self.key).write.bucketBy(self.count, *self.key)
+    def write(self, rows: DataFrame, path: str, gather: bool = True) -> None:
+        """Write one file per bucket. Without ``gather``, each task writes one per bucket it has."""
+        rows = rows.repartition(self.count, *self.key) if gather else rows
         with _catalog_entry(rows.sparkSession) as name:
+            writer = rows.write.bucketBy(self.count, *self.key)
             writer.saveAsTable(name, format="parquet", mode="overwrite", path=path)
 
+    def append(self, rows: DataFrame, path: str) -> None:
+        """Add one file per bucket."""
+        files.make_folder(rows.sparkSession, path)
+        with self._registered(rows.sparkSession, path, rows.schema) as name:
+            rows.repartition(self.count, *self.key).write.insertInto(name)
+
     def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+        with self._registered(spark, path, schema) as name:
+            return spark.table(name)
+
+    def materialize(self, rows: DataFrame, label: str, gather: bool = True) -> DataFrame:
+        """Like ``scratch.materialize``, with the result in these buckets."""
+        path = files.qualified(rows.sparkSession, scratch_path(rows.sparkSession, label))
+        self.write(rows, path, gather)
+        return self.read(rows.sparkSession, path, rows.schema)
+
+    @contextmanager
+    def _registered(self, spark: SparkSession, path: str, schema: StructType) -> Iterator[str]:
         with _catalog_entry(spark) as name:
             spark.sql(
                 f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet LOCATION {sql_text(path)} "
                 f"CLUSTERED BY ({', '.join(self.key)}) INTO {self.count} BUCKETS"
             )
-            return spark.table(name)
-
-    def materialize(self, rows: DataFrame, label: str) -> DataFrame:
-        """Like ``scratch.materialize``, with the result in these buckets."""
-        path = scratch_path(rows.sparkSession, label)
-        self.write(rows, path)
-        return self.read(rows.sparkSession, path, rows.schema)
+            yield name
 
 
 @contextmanager
