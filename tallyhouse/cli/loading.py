@@ -13,6 +13,7 @@ from tallyhouse.cli.common import (
     Arguments,
     Commands,
     gate_of,
+    option,
     print_rows,
     required,
     warehouse_of,
@@ -28,7 +29,8 @@ commands = Commands()
 QUEUE = required("--requests", "Parquet table of run requests")
 QUEUE |= required("--exports", "folder with one entry per export")
 DAMAGED = required("--csv", "a damaged CSV file or a folder of them")
-DAMAGED |= required("--name", "name of this salvage; using it again replaces its tables")
+DAMAGED |= required("--name", "name of this salvage; using it again replaces its rows")
+NAME = option("--name", "name of this source; a load replaces only its own rows", default="main")
 
 
 @commands.add(WAREHOUSE | CSV | DAY)
@@ -46,14 +48,24 @@ def load_all(spark: SparkSession, args: Arguments) -> bool:
     return True
 
 
-@commands.add(WAREHOUSE | required("--state", "folder of the messages stream") | PERIOD)
+@commands.add(WAREHOUSE | CSV | NAME)
+def load_files(spark: SparkSession, args: Arguments) -> bool:
+    """Load CSV files of any layout by their headers, and list those that are refused."""
+    load = loads.load_by_header(warehouse_of(spark, args), args.csv, args.name, args.multiline)
+    print(f"loaded {load.loaded_rows} rows")
+    print_rows(load.refused_files.orderBy("file_path"))
+    return load.refused_files.isEmpty()
+
+
+@commands.add(WAREHOUSE | required("--state", "folder of the messages stream") | PERIOD | NAME)
 def load_streamed(spark: SparkSession, args: Arguments) -> bool:
-    """Replace days of the raw table with what the messages stream has ingested for them."""
+    """Add what the messages stream has ingested for some days, beside their exported rows."""
     streamed = MessageIngest(spark, args.state).events
     if streamed.latest() is None:
         raise SystemExit(f"no messages have been ingested under {args.state}")
-    days = days_between(args.first, args.last)
-    print(f"loaded {warehouse_of(spark, args).replace_raw_days(streamed.read(), days)} rows")
+    days, channel = days_between(args.first, args.last), f"stream-{args.name}"
+    rows = warehouse_of(spark, args).replace_raw_days(streamed.read(), days, channel)
+    print(f"loaded {rows} rows")
     return True
 
 
@@ -80,9 +92,10 @@ def catch_up(spark: SparkSession, args: Arguments) -> bool:
 
 @commands.add(WAREHOUSE | DAMAGED)
 def salvage(spark: SparkSession, args: Arguments) -> bool:
-    """Rescue the readable lines of a damaged export and quarantine the others."""
+    """Load the readable lines of a damaged export and quarantine the others."""
     job = loads.Salvage(warehouse_of(spark, args), args.name)
     job.load_files(args.csv)
+    job.publish()
     print_rows(job.outcome().groupBy("status").count().orderBy("status"))
     return True
 

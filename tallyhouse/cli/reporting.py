@@ -61,7 +61,7 @@ def active_sellers(spark: SparkSession, args: Arguments) -> bool:
     """Sketch the sellers of a period's days and print the daily, weekly and monthly estimates."""
     warehouse, days = warehouse_of(spark, args), days_between(args.first, args.last)
     activity = SellerActivity(warehouse)
-    activity.record(warehouse.raw.read_partitions(days))
+    activity.record(warehouse.raw.read_partitions(days), days)
     estimates = activity.active_sellers()
     print_rows(estimates.where(estimates.dt.between(args.first, args.last)).orderBy("dt"))
     return True

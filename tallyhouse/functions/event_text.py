@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from tallyhouse.functions.dates import SECOND, time_slot
+from tallyhouse.functions.predicates import any_of
 from tallyhouse.schema import AMOUNT, EVENT_COLUMNS, EVENT_TEXT_SCHEMA, layout
 
 CSV_HEADER = ",".join(EVENT_COLUMNS)
@@ -26,16 +27,15 @@ _AMOUNT = r"\A-?[0-9]{1,16}(?:\.[0-9]{1,2})?\z"
 
 # Quantifiers are possessive throughout, so that long cells cost neither stack nor backtracking.
 _CSV_CELL = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_CSV_RECORD = rf"\A{_CSV_CELL}(?:,{_CSV_CELL}){{{len(EVENT_COLUMNS) - 1}}}\z"
+_CSV_RECORD = rf"\A{_CSV_CELL}(?:,{_CSV_CELL})*+\z"
 
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?=\s*+[,}])"
 _UP_TO_NEXT_NUMBER = (
     rf'\G((?:[^":]++|{_JSON_STRING}|:(?!\s*+{_JSON_NUMBER}))*+:\s*+)({_JSON_NUMBER})'
 )
-_JSON_FLAT = rf'{_JSON_STRING}|[^"{{}}\[\]]++'
-# Objects and arrays down to 16 levels. Regular expressions cannot count brackets.
-_JSON_NESTED = rf"[{{\[](?:{_JSON_FLAT}|" * 16 + "(?!)" + r")*+[}\]]" * 16
+# A field's name with its colon, any other string, a bracket, or what lies between those.
+_JSON_TOKEN = rf'{_JSON_STRING}(?:\s*+:)?|[{{}}\[\]]|[^"{{}}\[\]]++'
 _ENVELOPE = layout(objects=ArrayType(EVENT_TEXT_SCHEMA), damage=StringType())
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -67,6 +67,11 @@ def format_time(ts: Column | str) -> Column:
     return F.timestamp_add("SECOND", time_slot(ts, SECOND), epoch).cast("string")
 
 
+def cell_text(name: str) -> Column:
+    """An event column as the text of its cell. Empty text cannot be told from null there."""
+    return format_time(name) if name == "event_ts" else empty_as_null(F.col(name).cast("string"))
+
+
 _PARSERS = {"event_ts": parse_time, "amount": parse_amount, "signed_amount": parse_amount}
 
 
@@ -82,10 +87,52 @@ def is_unreadable(cells: Column, event: Column, name: str) -> Column:
     return empty_as_null(cells[name]).isNotNull() & event[name].isNull()
 
 
+def split_record(record: Column) -> Column:
+    """The text cells of a CSV record as an array, null unless they are all properly quoted."""
+
+    def unquoted(cell: Column) -> Column:
+        inner = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+        return F.when(cell.startswith('"'), inner).otherwise(cell)
+
+    cells = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CSV_CELL}),"))
+    plain = F.when(~record.contains('"'), F.split(record, ","))
+    return plain.when(record.rlike(_CSV_RECORD), F.transform(cells, unquoted))
+
+
 def csv_cells(line: Column) -> Column:
     """The nine text cells of a line, null unless it is exactly nine properly quoted cells."""
-    cells = F.from_csv(line, EVENT_TEXT_SCHEMA.simpleString(), CSV_DIALECT)
-    return F.when(line.rlike(_CSV_RECORD), cells)
+
+    def named(cells: Column) -> Column:
+        fields = [cells[number].alias(name) for number, name in enumerate(EVENT_COLUMNS)]
+        return F.when(F.size(cells) == len(EVENT_COLUMNS), F.struct(*fields))
+
+    return F.transform(F.array(split_record(line)), named)[0]
+
+
+def _nested_values(payload: Column) -> Column:
+    """The objects and arrays among a valid JSON object's event fields, as written, by field name."""
+
+    def step(state: Column, token: Column) -> Column:
+        opens, closes = token.isin("{", "["), token.isin("}", "]")
+        depth, at, start, name = (state[key] for key in ("depth", "at", "start", "name"))
+        label = F.concat(F.lit("["), F.left(token, F.length(token) - 1), F.lit("]"))
+        is_label = (depth == 1) & token.endswith(":")
+        is_new = name.isin(*EVENT_COLUMNS) & ~F.map_contains_key(state["found"], name)
+        more = F.map_concat(state["found"], F.create_map(name, payload.substr(start, at - start + 1)))
+        fields = {
+            "depth": depth + opens.cast("int") - closes.cast("int"),
+            "at": at + F.length(token),
+            "start": F.when(depth == 1, at).otherwise(start),
+            "name": F.when(is_label, F.get_json_object(label, "$[0]")).otherwise(name),
+            "found": F.when(closes & (depth == 2) & is_new, more).otherwise(state["found"]),
+        }
+        return F.struct(*[value.alias(key) for key, value in fields.items()])
+
+    outside = F.expr(
+        "named_struct('depth', 0, 'at', 1, 'start', 1, 'name', '',"
+        " 'found', cast(map() AS map<string, string>))"
+    )
+    return F.aggregate(F.regexp_extract_all(payload, F.lit(_JSON_TOKEN), 0), outside, step)["found"]
 
 
 def json_cells(payload: Column) -> Column:
@@ -103,19 +150,19 @@ def json_cells(payload: Column) -> Column:
     sealed = F.concat(F.lit('{"objects":['), F.concat_ws(",", seal, as_written, seal), F.lit("]}"))
     parsed = F.from_json(sealed, _ENVELOPE, _STRICT_JSON)
 
-    def field(fields: Column, name: str) -> Column:
-        label = rf'"{name}"\s*+:\s*+'
-        earlier_fields = rf"\A\s*+\{{(?:(?!{label})(?:{_JSON_FLAT}|{_JSON_NESTED}))*+"
-        source = F.regexp_extract(payload, f"{earlier_fields}{label}({_JSON_NESTED})", 1)
-        looks_nested = fields[name].substr(1, 1).isin("{", "[")
-        return F.coalesce(F.when(looks_nested, empty_as_null(source)), fields[name]).alias(name)
+    def restored(fields: Column) -> Column:
+        def with_sources(sources: Column) -> Column:
+            return F.struct(*[F.coalesce(sources[n], fields[n]).alias(n) for n in EVENT_COLUMNS])
+
+        looks_nested = any_of(fields[name].substr(1, 1).isin("{", "[") for name in EVENT_COLUMNS)
+        mended = F.transform(F.array(_nested_values(payload)), with_sources)[0]
+        return F.when(looks_nested, mended).otherwise(fields)
 
     def opened(envelope: Column) -> Column:
         first, fields, last = (F.get(envelope["objects"], index) for index in range(3))
         is_sealed = (first["event_id"] == digest) & (last["event_id"] == digest)
         # After an error inside a field Spark reads on, and says so only through this column.
         is_whole = envelope["damage"].isNull() & (F.size(envelope["objects"]) == 3)
-        cells = F.struct(*[field(fields, name) for name in EVENT_COLUMNS])
-        return F.when(is_sealed & is_whole & fields.isNotNull(), cells)
+        return F.when(is_sealed & is_whole & fields.isNotNull(), restored(fields))
 
     return F.transform(F.array(parsed), opened)[0]

@@ -18,6 +18,7 @@ from tallyhouse.schema import DIRECTION_OF_TYPE, EVENT_BODY_COLUMNS
 BOOKED_COLUMNS = ("event_ts", "seller_id", "signed_amount")
 # A column after signed_amount can only break a tie between copies that book the same money.
 BOOKING_COLUMNS = EVENT_BODY_COLUMNS[: EVENT_BODY_COLUMNS.index("signed_amount") + 1]
+UNBOOKED_COLUMNS = EVENT_BODY_COLUMNS[len(BOOKING_COLUMNS) :]
 
 
 def stage_events(raw: DataFrame) -> DataFrame:
@@ -31,9 +32,16 @@ def stage_bookings(raw: DataFrame, through: date | None = None) -> DataFrame:
     ``through`` keeps the events up to that day. Since no later copy can displace an earlier one,
     the filter is applied at the scan.
     """
-    if through:
-        raw = raw.where(F.col("event_ts") < F.lit(midnight(through + DAY)))
-    return _winners(raw, BOOKING_COLUMNS)
+    return _winners(on_days(raw, None, through) if through else raw, BOOKING_COLUMNS)
+
+
+def on_days(raw: DataFrame, first: date | None, last: date) -> DataFrame:
+    """The rows from UTC day ``first``, if given, through ``last``. Prunes by ``dt`` if it can."""
+    day, time = F.col("dt"), F.col("event_ts")
+    by_day, by_time = day <= F.lit(last), time < F.lit(midnight(last + DAY))
+    if first:
+        by_day, by_time = by_day & (day >= F.lit(first)), by_time & (time >= F.lit(midnight(first)))
+    return raw.where(by_day & by_time if "dt" in raw.columns else by_time)
 
 
 def _winners(raw: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,5 +1,6 @@
 """Loads of CSV exports into the raw layer. They replace days, so reruns add no copies."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +16,10 @@ from tallyhouse.operators.ordered import row_number, scan_in_order
 from tallyhouse.operators.quality import Gate
 from tallyhouse.plans.warehouse import RAW_ORDER, RAW_TABLE_SCHEMA, Warehouse, as_raw_rows
 from tallyhouse.schema import EVENT_COLUMNS, REQUIRED_COLUMNS, layout
-from tallyhouse.sources.exports import parse_export, read_lines, with_events
+from tallyhouse.sources.exports import parse_by_header, parse_export, with_events
+from tallyhouse.sources.records import read_records, with_positions
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import PartitionedTable
+from tallyhouse.sources.tables import PartitionedTable, SnapshotTable
 
 LOADED = "loaded"
 
@@ -42,6 +44,35 @@ def load_all(warehouse: Warehouse, export_path: str, multiline: bool = False) ->
     return records.count()
 
 
+@dataclass(frozen=True)
+class FileLoad:
+    loaded_rows: int
+    refused_files: DataFrame
+    """The ``file_path`` and ``reason`` of each file that was left out."""
+
+
+def load_by_header(
+    warehouse: Warehouse, folder: str, name: str = "main", multiline: bool = False
+) -> FileLoad:
+    """Load CSV files of any layout into the raw table, binding each file's cells by its header.
+
+    A file that lacks a needed column or has a malformed record is refused whole and stops no other.
+    The rows replace those of the last load with this ``name``, so a rerun adds no copies.
+    """
+    parsed = parse_by_header(warehouse.spark, folder, multiline)
+    count = F.col("malformed_records")
+    damage = F.when(count > 0, F.format_string("%d malformed records", count))
+    refused = SnapshotTable(
+        warehouse.spark,
+        warehouse.path(f"quarantine/files/{name}"),
+        layout(file_path=StringType(), reason=StringType()),
+    )
+    reasons = parsed.file_faults.withColumn("reason", F.coalesce("header_fault", damage))
+    refused.publish(reasons.dropna(subset="reason"))
+    accepted = parsed.records.join(refused.read(), "file_path", "left_anti")
+    return FileLoad(warehouse.replace_channel(accepted, f"files-{name}"), refused.read())
+
+
 def blocked_days_table(warehouse: Warehouse) -> PartitionedTable:
     """The records that the latest backfill of each day kept out of the raw table."""
     path = warehouse.path("quarantine/blocked_days")
@@ -91,14 +122,12 @@ def backfill(
 
 def numbered_lines(spark: SparkSession, export_path: str) -> DataFrame:
     """Every line of an export with its file and line number, however Spark splits the files."""
-    lines = read_lines(spark, export_path).select(
-        F.monotonically_increasing_id().alias("line_id"),
+    lines = with_positions(read_records(spark.read, export_path, multiline=False)).select(
+        "position.*",
         F.lit(export_path).alias("export_name"),
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("file_path").alias("file_name"),
         "line_text",
     )
-    # Ids rise with the lines of a split, so the two together give a file's order.
     order = ["split_start", "line_id"]
     return scan_in_order(lines, ["file_name"], order, line_no=row_number()).drop("split_start")
 
@@ -106,10 +135,11 @@ def numbered_lines(spark: SparkSession, export_path: str) -> DataFrame:
 class Salvage:
     """Rescues the readable lines of damaged exports, which a strict load would refuse whole.
 
-    Each salvage has a name and its own pair of tables, which running it again replaces.
+    Each salvage has a name and its own tables and channel, which running it again replaces.
     """
 
     def __init__(self, warehouse: Warehouse, name: str):
+        self.warehouse, self.name = warehouse, name
         self.events = PartitionedTable(
             warehouse.spark,
             warehouse.path(f"raw/salvaged/{name}"),
@@ -153,6 +183,10 @@ class Salvage:
         self.events.overwrite(as_raw_rows(judged.where(F.col("status") == LOADED)))
         self.quarantine.overwrite(judged.where(F.col("status") != LOADED))
 
+    def publish(self) -> int:
+        """Put the rescued events into the raw table, where reloads keep them, and count them."""
+        return self.warehouse.replace_channel(self.events.read(), f"salvage-{self.name}")
+
     def outcome(self) -> DataFrame:
         """Every line's ``status``, with its event if it was loaded."""
         loaded = self.events.read().select("line_id", F.lit(LOADED).alias("status"), *EVENT_COLUMNS)

@@ -1,5 +1,6 @@
 """The stored history of the gate's metrics, for dashboards and alerts."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -26,9 +27,15 @@ def metrics_table(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse.spark, warehouse.path("dq/results"), METRICS_SCHEMA, key=["ds"])
 
 
-def record_history(warehouse: Warehouse, raw: DataFrame, gate: Gate = Gate()) -> None:
-    """Store the metrics of every day that ``raw`` has rows for."""
-    metrics_table(warehouse).upsert(gate.daily_counts(raw))
+def record_history(
+    warehouse: Warehouse, raw: DataFrame, gate: Gate = Gate(), days: Sequence[date] | None = None
+) -> None:
+    """Store the metrics of ``days``, or of all days, whose rows ``raw`` must hold in full.
+
+    A day that no longer has rows loses its metrics.
+    """
+    checked = F.lit(True) if days is None else F.col("ds").isin(list(days))
+    metrics_table(warehouse).replace(gate.daily_counts(raw), checked)
 
 
 def gate_day(warehouse: Warehouse, day: date, gate: Gate = Gate()) -> QualityReport:

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.frames import empty_frame
 from tallyhouse.functions.dates import DAY, months_between, next_month
@@ -65,9 +66,10 @@ class SellerActivity:
         path = warehouse.path("dwh/seller_sketches")
         self.table = KeyedTable(warehouse.spark, path, schema, key=["dt"])
 
-    def record(self, raw: DataFrame) -> None:
-        """Sketch the days that ``raw`` has rows for. It must hold all rows of those days."""
-        self.table.upsert(daily_seller_sketches(raw))
+    def record(self, raw: DataFrame, days: Sequence[date] | None = None) -> None:
+        """Sketch ``days``, or all days, whose rows ``raw`` must hold in full. Empty days have none."""
+        sketched = F.lit(True) if days is None else F.col("dt").isin(list(days))
+        self.table.replace(daily_seller_sketches(raw), sketched)
 
     def active_sellers(self, period_days: Sequence[int] = (1, 7, 30)) -> DataFrame:
         return active_sellers(self.table.read(), period_days)

@@ -64,10 +64,11 @@ def rebuild(
     multiline: bool = False,
 ) -> dict[str, Outcome]:
     """Build the warehouse from one export, without the gate. ``only`` picks some of the tasks."""
+    build = cache(partial(rebuild_mart if "transform" in only else stored_models, warehouse))
     tasks = {
         "load": lambda: _load(lambda: load_all(warehouse, export_path, multiline)),
-        "transform": lambda: Outcome(OK, rebuild_mart(warehouse).mart.count()),
-        "test": lambda: _test(stored_models(warehouse)),
+        "transform": lambda: Outcome(OK, build().mart.count()),
+        "test": lambda: _test(build()),
     }
     if unknown := set(only) - set(tasks):
         raise ValueError(f"unknown tasks: {sorted(unknown)}")

@@ -1,6 +1,6 @@
 """Jobs that build and test the layers above the raw table."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 from decimal import Decimal
 
@@ -21,12 +21,14 @@ from tallyhouse.operators.balances import (
 from tallyhouse.operators.data_tests import run_model_tests
 from tallyhouse.operators.staging import stage_bookings, stage_events
 from tallyhouse.operators.statements import openings_after
+from tallyhouse.plans.id_index import IdIndex
 from tallyhouse.plans.warehouse import DailyMart, Warehouse
 from tallyhouse.schema import EVENT_SCHEMA, MART_COLUMNS, MART_SCHEMA, MAX_AMOUNT, TOTAL, layout
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import PartitionedTable, SnapshotTable
 
 OPENING_SCHEMA = layout(window_start=DateType(), seller_id=StringType(), opening_balance=TOTAL)
+_INDEX_FOLDER = "staging/event_ids"
 
 
 @dataclass(frozen=True)
@@ -48,11 +50,16 @@ def stored_models(warehouse: Warehouse) -> Models:
     return Models(spark.table(warehouse.staging_name), spark.table(warehouse.mart_name))
 
 
-def rebuild_mart(warehouse: Warehouse) -> Models:
-    """Recompute the mart from the whole raw table and define the views."""
-    warehouse.mart.replace(daily_balances(stage_bookings(warehouse.raw.read())))
+def rebuild_mart(warehouse: Warehouse, index_ids: bool = False) -> Models:
+    """Recompute the mart from the whole raw table and define the views.
+
+    History is staged once, for the mart and its tests alike. ``index_ids`` prepares for refreshes.
+    """
+    events = materialize(stage_events(warehouse.raw.read()), "staged")
+    index = asdict(IdIndex.of(events, warehouse.path(_INDEX_FOLDER))) if index_ids else None
+    warehouse.mart.replace(daily_balances(events), id_index=index)
     warehouse.register()
-    return stored_models(warehouse)
+    return Models(events, warehouse.mart.read())
 
 
 def refresh_openings_table(warehouse: Warehouse) -> PartitionedTable:
@@ -69,14 +76,17 @@ def refresh_mart(warehouse: Warehouse) -> Models:
     """
     spark, day = warehouse.spark, warehouse.changed_since()
     if day == date.min or warehouse.mart.table.latest() is None:
-        return rebuild_mart(warehouse)
+        return rebuild_mart(warehouse, index_ids=True)
     if day is None:
         return Models(empty_frame(spark, EVENT_SCHEMA), empty_frame(spark, MART_SCHEMA))
 
     openings = _stored_openings(warehouse, day)
-    events = _staged_since(warehouse.raw.read(), day)
+    index = _id_index(warehouse)
+    recent = stage_events(warehouse.raw.read().where(F.col("dt") >= F.lit(day)))
+    events = materialize(index.not_taken_before(day, recent), "recent-events")
+    index = index.replaced_from(day, events)
     balances = balances_from_openings(daily_flows(events), openings).select(*MART_COLUMNS)
-    warehouse.mart.replace(balances, first=day, openings_day=day.isoformat())
+    warehouse.mart.replace(balances, day, openings_day=day.isoformat(), id_index=asdict(index))
     warehouse.register()
     return Models(events, warehouse.mart.read(first=day))
 
@@ -108,14 +118,12 @@ def _stored_openings(warehouse: Warehouse, day: date) -> DataFrame:
     return table.read_partitions([day])
 
 
-def _staged_since(raw: DataFrame, day: date) -> DataFrame:
-    """The staged events of ``day`` and later. Of earlier partitions, only ids are shuffled."""
-    is_history = F.col("dt") < F.lit(day)
-    recent = materialize(stage_events(raw.where(~is_history)), "recent-events")
-    # If the recent ids are few enough to broadcast, the history is filtered by them at the scan.
-    earlier_ids = raw.where(is_history & is_stageable()).select("event_id").distinct()
-    taken = earlier_ids.join(recent.select("event_id"), "event_id", "left_semi")
-    return recent.join(materialize(taken, "taken-ids"), "event_id", "left_anti")
+def _id_index(warehouse: Warehouse) -> IdIndex:
+    """The index that goes with the current mart. One that was built without gets it now."""
+    if noted := warehouse.mart.table.latest().note.get("id_index"):
+        return IdIndex(**noted)
+    by_id = warehouse.raw.read().where(is_stageable()).groupBy("event_id")
+    return IdIndex.of(by_id.agg(F.min("event_ts").alias("event_ts")), warehouse.path(_INDEX_FOLDER))
 
 
 def monthly_openings_table(warehouse: Warehouse) -> PartitionedTable:

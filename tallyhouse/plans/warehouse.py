@@ -1,12 +1,12 @@
 """The warehouse: where each layer is stored, and the names under which SQL users find it."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructType
 
 from tallyhouse.frames import sql_text
 from tallyhouse.functions.dates import month_start, utc_day
@@ -19,6 +19,24 @@ from tallyhouse.sources.tables import COMMIT, PartitionedTable, SnapshotTable
 LAYERS = ("raw", "staging", "dwh")
 RAW_TABLE_SCHEMA = layout(RAW_SCHEMA, dt=DateType())
 RAW_ORDER = ("seller_id", "event_ts")
+# The channel of the rows that loads of CSV exports bring.
+EXPORTS = "export"
+
+_RAW_DESCRIPTION = "Every delivery of a seller's financial operation, unchecked and with repeats."
+_RAW_COLUMN_DESCRIPTIONS = {
+    "event_id": "Id of the operation. Deliveries repeat it.",
+    "event_ts": "When the operation happened.",
+    "seller_id": "The seller whose account it moves.",
+    "event_type": "order, payout, refund or fee.",
+    "currency": "Currency code. Balances add all currencies up.",
+    "amount": "Size of the operation, without a sign.",
+    "signed_amount": "Positive for money in, negative for money out.",
+    "direction": "in or out, as the source says. Flows follow the sign instead.",
+    "source_system": "The system that produced the operation.",
+    "loaded_at": "When the row arrived.",
+    "dt": "UTC day of event_ts.",
+    "channel": "How the row came in. A load replaces only the rows of its own channel.",
+}
 
 
 def as_raw_rows(events: DataFrame) -> DataFrame:
@@ -65,7 +83,8 @@ class Warehouse:
         self.spark = spark
         self.root = files.qualified(spark, root)
         self.prefix = prefix
-        self.raw = PartitionedTable(spark, self.path(RAW_FOLDER), RAW_TABLE_SCHEMA, "dt", RAW_ORDER)
+        schema = layout(RAW_TABLE_SCHEMA, channel=StringType())
+        self.raw = PartitionedTable(spark, self.path(RAW_FOLDER), schema, "dt", RAW_ORDER, "channel")
         self.mart = DailyMart(spark, self.path("dwh/seller_balance_daily"))
         self.raw_name = f"{prefix}raw.events"
         self.staging_name = f"{prefix}staging.stg_events"
@@ -75,22 +94,35 @@ class Warehouse:
         return f"{self.root}/{table}"
 
     def replace_raw(self, events: DataFrame) -> None:
-        """Make ``events`` the whole raw table."""
+        """Make exported ``events`` the whole raw table. The rows of all channels are discarded."""
         self._mark_changed(date.min)
-        self.raw.overwrite(as_raw_rows(events))
-        self._update_catalog(days=None)
+        self.raw.overwrite(as_raw_rows(events).withColumn("channel", F.lit(EXPORTS)))
+        self._update_catalog(None)
 
-    def replace_raw_days(self, events: DataFrame, days: Sequence[date]) -> int:
-        """Make ``events`` the rows of ``days`` and count them. A day without any ends up empty."""
+    def replace_raw_days(
+        self, events: DataFrame, days: Sequence[date], channel: str = EXPORTS
+    ) -> int:
+        """Make ``events`` one channel's rows of ``days``, even if there are none, and count them."""
         if not days:
             return 0
-        self._mark_changed(min(days))
         rows = as_raw_rows(events).where(F.col("dt").isin(list(days)))
+        return self._replace_share(rows, channel, days)
+
+    def replace_channel(self, events: DataFrame, channel: str) -> int:
+        """Make ``events`` all the rows of one channel, and count them."""
+        return self._replace_share(as_raw_rows(events), channel, self.raw.days(channel))
+
+    def _replace_share(self, rows: DataFrame, channel: str, days: Sequence[date]) -> int:
+        if not re.fullmatch(r"[A-Za-z0-9_.-]+", channel):
+            raise ValueError(f"not a valid channel name: {channel!r}")
         rows_per_day = dict(rows.groupBy("dt").count().collect())
+        if changed := list(filter(None, [*days, *rows_per_day])):
+            self._mark_changed(min(changed))
         if rows_per_day:
-            self.raw.replace_partitions(rows)
-        self.raw.clear_partitions(day for day in days if day not in rows_per_day)
-        self._update_catalog(list(rows_per_day))
+            self.raw.replace_partitions(rows.withColumn("channel", F.lit(channel)))
+        self.raw.clear_partitions((day for day in days if day not in rows_per_day), channel)
+        specs = [f"dt = '{day}', channel = '{channel}'" for day in rows_per_day]
+        self._update_catalog(None if None in rows_per_day else specs)
         return sum(rows_per_day.values())
 
     def changed_since(self) -> date | None:
@@ -105,8 +137,7 @@ class Warehouse:
                 f"CREATE DATABASE IF NOT EXISTS {self.prefix}{layer} "
                 f"LOCATION {sql_text(self.path(layer))}"
             )
-        if self._create_table(self.raw_name, self.raw.path, self.raw.schema, ["dt"]):
-            self.spark.catalog.recoverPartitions(self.raw_name)
+        self._register_raw()
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.staging_name} AS {staging_view_sql(self.raw_name)}"
         )
@@ -120,10 +151,18 @@ class Warehouse:
         """Called ahead of the change itself, so that a stop in between cannot hide it."""
         files.make_folder(self.spark, f"{self._changed_days_folder()}/{day}")
 
+    def _register_raw(self) -> None:
+        notes = {name: f"COMMENT {sql_text(t)}" for name, t in _RAW_COLUMN_DESCRIPTIONS.items()}
+        notes["loaded_at"] += " DEFAULT current_timestamp()"
+        name, table, partitions = self.raw_name, self.raw, ["dt", "channel"]
+        if self._create_table(name, table.path, table.schema, partitions, _RAW_DESCRIPTION, notes):
+            self.spark.catalog.recoverPartitions(name)
+
     def _register_mart(self) -> None:
         table, versions = self.mart.table, f"{self.mart_name}_versions"
         schema = layout(table.schema, **{COMMIT: LongType()})
-        self._create_table(versions, table.path, schema, [COMMIT, table.partition_by])
+        purpose = f"Every version of the mart. The current one is the view {self.mart_name}."
+        self._create_table(versions, table.path, schema, [COMMIT, table.partition_by], purpose, {})
         shown = table.shown()
         self._add_partitions(
             versions,
@@ -139,13 +178,23 @@ class Warehouse:
         )
 
     def _create_table(
-        self, name: str, path: str, schema: StructType, partitions: Sequence[str]
+        self,
+        name: str,
+        path: str,
+        schema: StructType,
+        partitions: Sequence[str],
+        description: str,
+        column_clauses: Mapping[str, str],
     ) -> bool:
         if self._is_registered(name, path):
             return False
         files.make_folder(self.spark, path)
+        columns = ", ".join(
+            f"`{field.name}` {field.dataType.simpleString()} {column_clauses.get(field.name, '')}"
+            for field in schema
+        )
         self.spark.sql(
-            f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet "
+            f"CREATE TABLE {name} ({columns}) USING parquet COMMENT {sql_text(description)} "
             f"PARTITIONED BY ({', '.join(f'`{column}`' for column in partitions)}) "
             f"LOCATION {sql_text(path)} TBLPROPERTIES ('ledger.folder' = {sql_text(path)})"
         )
@@ -165,11 +214,11 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {clauses}")
         self.spark.catalog.refreshTable(name)
 
-    def _update_catalog(self, days: Sequence[date] | None) -> None:
-        """Tell the catalog about the days written, or with None that any day may have changed."""
+    def _update_catalog(self, specs: Sequence[str] | None) -> None:
+        """Tell the catalog about the partitions written, or with None that any may have changed."""
         if not self._is_registered(self.raw_name, self.raw.path):
             return
-        if days is None:
+        if specs is None:
             self.spark.sql(f"REPAIR TABLE {self.raw_name} SYNC PARTITIONS")
         else:
-            self._add_partitions(self.raw_name, [f"dt = '{day}'" for day in days])
+            self._add_partitions(self.raw_name, specs)

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.dates import DAY, next_month
 from tallyhouse.operators import balances, statements
 from tallyhouse.plans.transforms import GuardedMart, close_months, monthly_openings_table
 from tallyhouse.queries.common import (
@@ -17,7 +18,7 @@ from tallyhouse.queries.common import (
     mart_sql,
     staged_sql,
 )
-from tallyhouse.sources.inputs import read_raw_events, read_table
+from tallyhouse.sources.inputs import read_raw_days, read_raw_events, read_table
 
 
 def daily_balance_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +104,8 @@ def opening_balance_snapshots(
     later work can start from one window without reading the history.
     """
     warehouse = empty_warehouse(spark)
-    close_months(warehouse, read_raw_events(spark, data_dir), first_month, last_month)
+    raw = read_raw_days(spark, data_dir, None, next_month(last_month) - DAY)
+    close_months(warehouse, raw, first_month, last_month)
     return monthly_openings_table(warehouse).read()
 
 

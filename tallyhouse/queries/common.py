@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.staging import stage_bookings
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.archive import restore_exports, restore_uploads
-from tallyhouse.sources.inputs import read_raw_events, read_table
+from tallyhouse.sources.inputs import read_raw_days, read_raw_events, read_table
 from tallyhouse.sources.scratch import scratch_path
 
 
 def bookings(spark: SparkSession, data_dir: str, through: date | None = None) -> DataFrame:
-    return stage_bookings(read_raw_events(spark, data_dir), through)
+    if through:
+        return stage_bookings(read_raw_days(spark, data_dir, None, through))
+    return stage_bookings(read_raw_events(spark, data_dir))
 
 
 def empty_warehouse(spark: SparkSession) -> Warehouse:
@@ -108,6 +110,19 @@ _TYPED_CELLS = """
     try_cast(cells[7] AS DECIMAL(18, 2)) AS signed_amount,
     cells[8] AS direction, cells[9] AS source_system"""
 
+_FIELDS = ", ".join(f"nullif(payload ->> '{name}', '')" for name in EVENT.split(", "))
+# DuckDB's JSON reader also takes NaN and trailing commas, and rewrites unquoted numbers. The
+# messages for which that makes a difference are ruled out, or have their amounts quoted, first.
+LOADED_MESSAGES = rf"""
+    SELECT message_id, received_at, {_TYPED_CELLS} FROM (
+        SELECT *, if(json_valid(payload), [{_FIELDS}], NULL) AS cells FROM (
+            SELECT DISTINCT * REPLACE (regexp_replace(payload,
+                '(amount"\s*:\s*)(-?(0|[1-9][0-9]*)([.eE][0-9eE+-]+)?)', '\1"\2"', 'g') AS payload)
+            FROM event_messages WHERE regexp_matches(payload, '^\s*[{{]')
+                AND NOT regexp_matches(payload, ',\s*[}}]\s*$|":\s*(NaN|-?Infinity)')))
+    WHERE cells IS NOT NULL AND {_readable_time("cells[2]")}
+        AND {_readable_amount("cells[6]")} AND {_readable_amount("cells[7]")}"""
+
 _CELL = '("(?:[^"]|"")*"|[^",]*)'
 
 WITH_STAGED = f"WITH staged AS ({staged_sql('raw_events')})"

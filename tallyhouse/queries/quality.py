@@ -6,7 +6,6 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import within_days
 from tallyhouse.functions.event_text import empty_as_null
 from tallyhouse.operators import data_tests
 from tallyhouse.operators.balances import daily_balances
@@ -14,7 +13,6 @@ from tallyhouse.operators.quality import Gate, incidents
 from tallyhouse.operators.staging import stage_events
 from tallyhouse.plans.monitoring import metrics_table, record_history
 from tallyhouse.queries import staging
-from tallyhouse.queries.balances import daily_balance_mart
 from tallyhouse.queries.common import (
     BAD_AMOUNT,
     BAD_DOMAIN,
@@ -32,7 +30,8 @@ from tallyhouse.schema import (
     MAX_ERROR_RATE,
     RAW_SCHEMA,
 )
-from tallyhouse.sources.inputs import read_raw_events, read_table
+from tallyhouse.sources.inputs import read_raw_days, read_raw_events, read_table
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.uploads import read_uploads
 
 RAW_FLAGS_SQL = f"""
@@ -126,8 +125,7 @@ def gate_raw_day(
     transformations bad input. Unknown categories only warn. The fifth check sets the errors against
     the day's size. A day without rows passes.
     """
-    rows = read_raw_events(spark, data_dir).where(within_days("event_ts", day, day))
-    return Gate(max_amount, max_error_rate).report_rows(rows)
+    return Gate(max_amount, max_error_rate).report_rows(read_raw_days(spark, data_dir, day, day))
 
 
 GATE_RAW_DAY_SQL = _report_sql(f"SELECT {_COUNTS} FROM ({RAW_FLAGS_SQL}) WHERE ds = '2026-02-27'")
@@ -181,8 +179,10 @@ def model_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``data_tests.require_passed`` turns a failure among them into an exception.
     """
-    view, mart = staging.stage_events(spark, data_dir), daily_balance_mart(spark, data_dir)
-    return data_tests.run_model_tests(view, mart)
+    staged = materialize(staging.stage_events(spark, data_dir), "staged")
+    mart = empty_warehouse(spark).mart
+    mart.replace(daily_balances(staged))
+    return data_tests.run_model_tests(staged, mart.read())
 
 
 MODEL_DATA_TESTS_SQL = f"""{WITH_MART}

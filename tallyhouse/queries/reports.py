@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.dates import DAY, next_month
 from tallyhouse.operators import entries, statements
 from tallyhouse.operators.balances import daily_balances
 from tallyhouse.operators.staging import stage_events
@@ -20,7 +21,7 @@ from tallyhouse.queries.common import (
     dates_sql,
     empty_warehouse,
 )
-from tallyhouse.sources.inputs import read_raw_events
+from tallyhouse.sources.inputs import read_raw_days, read_raw_events
 
 
 def monthly_statements(
@@ -35,7 +36,7 @@ def monthly_statements(
     where the last one closed. Unknown types are totalled as ``other``.
     """
     stored = Statements(empty_warehouse(spark))
-    stored.issue(read_raw_events(spark, data_dir), first, last)
+    stored.issue(read_raw_days(spark, data_dir, None, next_month(last) - DAY), first, last)
     return stored.table.read()
 
 

@@ -5,15 +5,19 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.dates import within_days
+from tallyhouse.functions.dates import days_between, within_days
 from tallyhouse.plans.catch_up import CatchUp
+from tallyhouse.plans.loads import Salvage
 from tallyhouse.plans.runs import rebuild, run_day
 from tallyhouse.plans.task_log import TaskLog
 from tallyhouse.plans.transforms import rebuild_mart, refresh_mart
 from tallyhouse.queries.common import (
     BAD_AMOUNT,
+    EVENT,
     KNOWN_TYPES,
+    LOADED_MESSAGES,
     WITH_RECORDS,
+    dates_sql,
     empty_warehouse,
     export_folder,
     exports_folder,
@@ -23,7 +27,8 @@ from tallyhouse.queries.common import (
 )
 from tallyhouse.queries.loading import IS_ERROR_ROW, reloaded_sql
 from tallyhouse.sources.exports import parse_export
-from tallyhouse.sources.inputs import read_table
+from tallyhouse.sources.inputs import read_table, watch_table
+from tallyhouse.streaming.ingest import MessageIngest
 
 _WITH_OFFERS = f"""{WITH_RECORDS}, offers AS (
     SELECT export_name, event_ts::DATE AS ds, count(*) AS loaded, bool_or(is_error) AS blocks
@@ -64,7 +69,7 @@ def daily_run_incremental(
     A day that the gate blocks stays loaded, so the next run that passes takes it in as well.
     """
     warehouse, path = loaded_warehouse(spark, data_dir), export_folder(spark, data_dir, export)
-    rebuild_mart(warehouse)
+    rebuild_mart(warehouse, index_ids=True)
     for day in days:
         run_day(warehouse, path, day, incremental=True)
     return warehouse.mart.read()
@@ -184,7 +189,7 @@ def incremental_balance_refresh(
     a voided event lets a later copy win or a seller's day loses its last event.
     """
     warehouse = loaded_warehouse(spark, data_dir)
-    rebuild_mart(warehouse)
+    rebuild_mart(warehouse, index_ids=True)
     path = export_folder(spark, data_dir, export)
     offered = parse_export(spark, path, keep=within_days("event_ts", day, day))
     warehouse.replace_raw_days(offered.records, [day])
@@ -196,3 +201,42 @@ INCREMENTAL_BALANCE_REFRESH_SQL = f"""{WITH_RECORDS},
 raw AS ({reloaded_sql("raw_events", "nightly", "'2026-02-20'", refuse_damaged=False)}),
 staged AS ({staged_sql("raw")}) {mart_sql("staged")}
 """
+
+
+def all_channels_run(
+    spark: SparkSession,
+    data_dir: str,
+    first: date = date(2026, 2, 15),
+    last: date = date(2026, 3, 3),
+    export: str = "nightly",
+    damaged_export: str = "salvage",
+) -> DataFrame:
+    """The mart of one raw table that exports, the live topic and a salvage have all fed, ungated.
+
+    The period is reloaded from the export before and again after the other two. A reload replaces
+    only exported rows, so streamed and salvaged ones stay, and neither the order of the loads nor a
+    repeat matters. Staging counts an event once, through however many channels it came.
+    """
+    warehouse, days = loaded_warehouse(spark, data_dir), days_between(first, last)
+    path = export_folder(spark, data_dir, export)
+    exported = parse_export(spark, path, keep=within_days("event_ts", first, last)).records
+    warehouse.replace_raw_days(exported, days)
+
+    topic = MessageIngest(spark, warehouse.path("streams/main"))
+    topic.run_available(watch_table(spark, data_dir, "event_messages"))
+    warehouse.replace_channel(topic.events.read(), "stream-main")
+
+    salvage = Salvage(warehouse, "main")
+    salvage.load_files(export_folder(spark, data_dir, damaged_export))
+    salvage.publish()
+
+    warehouse.replace_raw_days(exported, days)
+    return rebuild_mart(warehouse).mart
+
+
+ALL_CHANNELS_RUN_SQL = f"""{WITH_RECORDS}, raw AS (
+    {reloaded_sql("raw_events", "nightly", dates_sql("2026-02-15", "2026-03-03"), False)}
+    UNION ALL SELECT {EVENT} FROM ({LOADED_MESSAGES})
+    UNION ALL SELECT {EVENT} FROM records WHERE export_name = 'salvage'
+), staged AS ({staged_sql("raw")}) {mart_sql("staged")}
+"""

@@ -49,6 +49,8 @@ EVENT_BODY_SCHEMA = layout(
 EVENT_SCHEMA = layout(layout(event_id=StringType()), EVENT_BODY_SCHEMA)
 EVENT_COLUMNS = tuple(EVENT_SCHEMA.names)
 EVENT_BODY_COLUMNS = tuple(EVENT_BODY_SCHEMA.names)
+# The columns that a CSV file may leave out.
+OPTIONAL_COLUMNS = ("currency", "source_system")
 EVENT_TEXT_SCHEMA = layout(**dict.fromkeys(EVENT_COLUMNS, StringType()))
 
 RAW_SCHEMA = layout(EVENT_SCHEMA, loaded_at=TimestampType())

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import union_all
 from tallyhouse.functions.dates import floor_div
 from tallyhouse.functions.event_text import CSV_DIALECT, CSV_HEADER
 from tallyhouse.schema import EVENT_COLUMNS
@@ -14,16 +15,19 @@ def restore_exports(lines: DataFrame, root: str, lines_per_part: int = LINES_PER
     """Write archived lines unchanged, one folder ``export_name=<name>`` per export.
 
     Long files are cut into parts, so that no task has to write a whole one. Every part starts with
-    the header.
+    the file's own line 1, or with the usual header if the archive lacks that line.
     """
     part = F.xxhash64("file_name", floor_div(F.col("line_no"), lines_per_part))
-    folders = ["export_name", "part"]
-    in_part = Window.partitionBy(*folders).orderBy("line_no")
-    header = F.when(F.row_number().over(in_part) == 1, CSV_HEADER)
-    record = F.when(F.col("line_no") != 1, F.col("line_text"))
-    text = lines.withColumn("part", part).withColumn("text", F.concat_ws("\n", header, record))
-    ordered = text.sortWithinPartitions(*folders, "line_no")
-    ordered.select(*folders, "text").write.partitionBy(*folders).text(root)
+    lines, folders = lines.withColumn("part", part), ["export_name", "part"]
+    is_first = F.col("line_no") == 1
+    parts = lines.groupBy(*folders, "file_name").agg(
+        F.min(F.when(is_first, F.col("line_text"))).alias("first")
+    )
+    first = F.min("first").over(Window.partitionBy("export_name", "file_name"))
+    headers = parts.select(*folders, F.coalesce(first, F.lit(CSV_HEADER)).alias("line_text"))
+    text = union_all([headers, lines.where(~is_first).select(*folders, "line_text", "line_no")])
+    ordered = text.repartition(*folders).sortWithinPartitions(*folders, "line_no")
+    ordered.drop("line_no").write.partitionBy(*folders).text(root)
 
 
 def restore_uploads(rows: DataFrame, root: str) -> None:

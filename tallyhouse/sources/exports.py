@@ -1,29 +1,24 @@
-"""CSV exports of events: a header and nine cells per record, in a file or a folder of files."""
+"""CSV exports of events: a header and a record per event, in a file or a folder of files."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
-
-from tallyhouse.frames import evaluated_once
-from tallyhouse.functions.event_text import (
-    CSV_DIALECT,
-    csv_cells,
-    empty_as_null,
-    format_time,
-    is_unreadable,
-    typed_event,
-)
+
+from tallyhouse.frames import evaluated_once, union_all
+from tallyhouse.functions.event_text import CSV_DIALECT, cell_text, is_unreadable, typed_event
+from tallyhouse.functions.money import or_zero
 from tallyhouse.functions.predicates import all_of
-from tallyhouse.schema import EVENT_COLUMNS, EVENT_TEXT_SCHEMA, layout
+from tallyhouse.schema import EVENT_COLUMNS
 from tallyhouse.session import lasting_partitions
 from tallyhouse.sources import files
 from tallyhouse.sources.origins import delivery_name
+from tallyhouse.sources.records import file_headers, read_records, with_cells, with_positions
 from tallyhouse.sources.scratch import materialize
 
 # Spark numbers its files with five digits. Any more files would no longer sort by name.
 MAX_EXPORT_FILES = 100_000
+_ORIGIN = ("export_name", "file_path")
 
 
 class MalformedExport(ValueError):
@@ -32,12 +27,12 @@ class MalformedExport(ValueError):
 
 @dataclass(frozen=True)
 class ParsedExport:
-    """What one pass over export files found. Both frames also have a column ``export_name``."""
+    """What export files hold. Both frames also have ``export_name`` and ``file_path``."""
 
     records: DataFrame
     """The well-formed records, as typed events."""
     file_faults: DataFrame
-    """``malformed_records`` per ``file_path``."""
+    """Each file's ``malformed_records``, and the ``header_fault`` that made them so, if any."""
 
     def malformed_records(self) -> int:
         return self.file_faults.agg(F.sum("malformed_records")).first()[0] or 0
@@ -50,14 +45,6 @@ class ParsedExport:
         return self.records.select(*EVENT_COLUMNS)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The ``line_text`` of all files under ``path``. Lines end with LF or CRLF."""
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    text = F.col("value")
-    without_cr = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return lines.withColumn("line_text", without_cr)
-
-
 def with_events(rows: DataFrame, cells: Column) -> DataFrame:
     """Add the struct ``cells``, the typed ``event`` and, for a malformed record, its ``fault``."""
     rows = rows.withColumn("cells", evaluated_once(cells))
@@ -79,13 +66,18 @@ def parse_export(
 ) -> ParsedExport:
     """Check every record under ``path`` and hold on to the well-formed ones that match ``keep``.
 
-    The files are read once, so what gets loaded is what was checked. By default a record is one
-    line, which lets Spark split large files and keeps damage from spreading to the next line.
-    ``multiline`` allows line breaks inside quotes, at the price of one task per file.
+    Cells are bound by the names in each file's header. Where that does not name the columns, they
+    are taken to be in table order, unless it shows one of them in another place. ``multiline``
+    allows line breaks inside quotes, at the price of one task per file.
     """
     return _parse(spark, path, F.lit(path).alias("export_name"), keep, multiline)
 
 
+def parse_by_header(spark: SparkSession, path: str, multiline: bool = False) -> ParsedExport:
+    """Like ``parse_export``, for files of unknown layout, whose headers must name the columns."""
+    return _parse(spark, path, F.lit(path).alias("export_name"), None, multiline, assume_order=False)
+
+
 def parse_exports(
     spark: SparkSession, root: str, keep: Column | None = None, multiline: bool = False
 ) -> ParsedExport:
@@ -94,30 +86,57 @@ def parse_exports(
 
 
 def _parse(
-    spark: SparkSession, path: str, name: Column, keep: Column | None, multiline: bool
+    spark: SparkSession,
+    path: str,
+    name: Column,
+    keep: Column | None,
+    multiline: bool,
+    assume_order: bool = True,
 ) -> ParsedExport:
-    if multiline:
-        schema = layout(EVENT_TEXT_SCHEMA, _corrupt_record=StringType())
-        reader = spark.read.schema(schema).options(**CSV_DIALECT)
-        rows = reader.csv(path, multiLine=True, recursiveFileLookup=True)
-        cells = F.when(F.col("_corrupt_record").isNull(), F.struct(*EVENT_COLUMNS))
-    else:
-        rows = read_lines(spark, path).where(F.col("line_text") != "")
-        cells = csv_cells(F.col("line_text"))
-    rows = with_events(rows.select("*", name, "_metadata.file_path"), cells)
-
-    is_header = all_of(F.col("cells")[column].eqNullSafe(column) for column in EVENT_COLUMNS)
-    is_faulty = F.col("fault").isNotNull()
-    rows = rows.select("export_name", "file_path", "fault", is_header.alias("is_header"), "event.*")
-    rows = materialize(rows if keep is None else rows.where(is_faulty | keep), "export")
-
-    # A header is no event and so counts as a fault. Each file is forgiven one.
-    malformed = F.count("*") - F.max("is_header").cast("long")
-    by_file = rows.where(is_faulty).groupBy("export_name", "file_path")
+    records = read_records(spark.read, path, multiline, name)
+    headers = file_headers(with_positions(records), "export_name")
+    headers = materialize(_in_table_order(headers) if assume_order else headers, "headers")
+
+    is_faulty, is_like_header = F.col("fault").isNotNull(), F.col("is_like_header")
+    rows = with_events(with_cells(records, headers), F.col("cells")).select(
+        *_ORIGIN,
+        "fault",
+        (F.col("line_text") == F.col("header.line_text")).alias("is_like_header"),
+        "event.*",
+    )
+    # What gets loaded is what was checked, since both come from this one copy.
+    rows = rows if keep is None else rows.where(is_faulty | is_like_header | keep)
+    rows = _without_headers(materialize(rows, "export"))
+
+    faults = rows.where(is_faulty).select(*_ORIGIN, F.lit(1).alias("malformed"))
+    by_file = union_all([faults, headers.select(*_ORIGIN, "header_fault")]).groupBy(*_ORIGIN)
     return ParsedExport(
-        records=rows.where(~is_faulty).select("export_name", *EVENT_COLUMNS),
-        file_faults=by_file.agg(malformed.alias("malformed_records")),
+        records=rows.where(~is_faulty).select(*_ORIGIN, *EVENT_COLUMNS),
+        file_faults=by_file.agg(
+            or_zero(F.sum("malformed")).alias("malformed_records"),
+            F.max("header_fault").alias("header_fault"),
+        ),
+    )
+
+
+def _in_table_order(headers: DataFrame) -> DataFrame:
+    loose = F.transform("names", lambda name: F.lower(F.trim(name)))
+    is_assumed = F.col("header_fault").isNotNull() & all_of(
+        F.array_position(loose, name).isin(0, place) for place, name in enumerate(EVENT_COLUMNS, 1)
     )
+    return headers.withColumns(
+        {
+            "names": F.when(is_assumed, F.lit(list(EVENT_COLUMNS))).otherwise(F.col("names")),
+            "header_fault": F.when(~is_assumed, F.col("header_fault")),
+        }
+    )
+
+
+def _without_headers(rows: DataFrame) -> DataFrame:
+    """Of a file's lines that equal its line 1, one is the header and any others are records."""
+    number = F.row_number().over(Window.partitionBy("file_path").orderBy("fault"))
+    repeats = rows.where("is_like_header").withColumn("number", number).where(F.col("number") > 1)
+    return rows.where("NOT is_like_header").unionByName(repeats.drop("number"))
 
 
 def write_export(events: DataFrame, folder: str) -> None:
@@ -130,8 +149,7 @@ def write_export(events: DataFrame, folder: str) -> None:
     if foreign:
         raise FileExistsError(f"{folder} holds {foreign[0]}, which is not part of an export")
 
-    as_text = {name: empty_as_null(F.col(name).cast("string")) for name in EVENT_COLUMNS}
-    as_text["event_ts"] = format_time("event_ts")
+    as_text = {name: cell_text(name) for name in EVENT_COLUMNS}
     # The last two sort keys let even a flood of equal rows be split over several files.
     rows = events.select(*EVENT_COLUMNS, F.spark_partition_id().alias("input_part"))
     order = [F.unix_seconds("event_ts"), as_text["seller_id"], "event_id", "input_part"]

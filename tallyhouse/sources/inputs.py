@@ -3,9 +3,12 @@
 The root of a warehouse can stand in for ``data_dir``. Its raw table is then ``raw_events``.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.staging import on_days
 from tallyhouse.schema import CHANGE_SCHEMA, EVENT_SCHEMA, MESSAGE_SCHEMA, RAW_SCHEMA
 from tallyhouse.sources import files
 
@@ -38,6 +41,12 @@ def read_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_events")
 
 
+def read_raw_days(spark: SparkSession, data_dir: str, first: date | None, last: date) -> DataFrame:
+    """The raw events of some UTC days. Of a warehouse, the other days' files are not opened."""
+    raw = spark.read.schema(RAW_SCHEMA).parquet(table_path(spark, data_dir, "raw_events"))
+    return on_days(raw, first, last).select(RAW_SCHEMA.names)
+
+
 def watch_folder(
     spark: SparkSession, folder: str, schema: StructType, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:

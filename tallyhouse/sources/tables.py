@@ -16,9 +16,10 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructType
+from pyspark.sql.types import BooleanType, DateType, LongType, StructType
 
-from tallyhouse.frames import empty_frame, join_null_safe
+from tallyhouse.frames import empty_frame, join_null_safe, union_all
+from tallyhouse.functions.dates import month_start, utc_day
 from tallyhouse.schema import layout
 from tallyhouse.session import lasting_partitions
 from tallyhouse.sources import files
@@ -27,9 +28,16 @@ from tallyhouse.sources.scratch import materialize
 
 COMMIT = "commit"
 DELETED = "is_removed"
+MONTH = "month"
 _MARKER = "_COMMITTED"
 
 
+def month_column(rows: DataFrame, name: str) -> Column:
+    """The UTC month of a column of days or of instants."""
+    is_day = rows.schema[name].dataType == DateType()
+    return month_start(name if is_day else utc_day(name)).alias(MONTH)
+
+
 def _partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
     entries = (name.partition("=") for name in files.list_names(spark, folder))
     return [value for name, _, value in entries if name == column]
@@ -43,6 +51,10 @@ class _Table:
     partition_by: str | None = None
     sort_by: Sequence[str] = ()
 
+    @property
+    def _partitions(self) -> list[str]:
+        return [self.partition_by] if self.partition_by else []
+
     def _conformed(self, rows: DataFrame, *extra: str) -> DataFrame:
         """The table's columns in its own types, so that all of its files have one schema."""
         typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
@@ -54,7 +66,7 @@ class _Table:
         With ``gather``, a partition's rows are first brought together so that it gets few files.
         Rebalancing, unlike hashing, splits an oversized partition over as many tasks as it needs.
         """
-        partitions = [self.partition_by] if self.partition_by else []
+        partitions = self._partitions
         if partitions and gather:
             rows = rows.hint("rebalance", *partitions)
         if self.sort_by:
@@ -63,8 +75,19 @@ class _Table:
         return writer.partitionBy(*partitions)
 
 
+@dataclass
 class PartitionedTable(_Table):
-    """A table whose unit of change is the partition, such as one day."""
+    """A table whose unit of change is the partition, such as one day.
+
+    With ``shared_by``, each value of that column has a share of every partition, a subfolder that
+    is replaced without touching the others.
+    """
+
+    shared_by: str | None = None
+
+    @property
+    def _partitions(self) -> list[str]:
+        return [self.partition_by, self.shared_by] if self.shared_by else [self.partition_by]
 
     def read(self) -> DataFrame:
         if not files.exists(self.spark, self.path):
@@ -85,24 +108,36 @@ class PartitionedTable(_Table):
     def overwrite(self, rows: DataFrame) -> None:
         self._writer(self._conformed(rows)).parquet(self.path)
 
+    def days(self, share: str | None = None) -> list[date]:
+        """The date partitions that have a folder, or have one for ``share``."""
+        names = _partition_values(self.spark, self.path, self.partition_by)
+        days = [date.fromisoformat(name) for name in sorted(names) if name[0].isdigit()]
+        return [day for day in days if self._existing_folders([day], share)]
+
     def replace_partitions(self, rows: DataFrame, clear: Iterable[date] = ()) -> None:
         """Replace the partitions that ``rows`` fall into, once all new files are written.
 
-        Those in ``clear`` are emptied first, for callers that cannot tell if they will get rows.
+        Only after that are those in ``clear`` emptied that got no rows, so a failure loses nothing.
         """
-        self.clear_partitions(clear)
+        folders = self._existing_folders(clear)
+        before = {folder: sorted(files.list_names(self.spark, folder)) for folder in folders}
         writer = self._writer(self._conformed(rows))
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        # Every write gives its files new names.
+        self._empty(f for f in folders if sorted(files.list_names(self.spark, f)) == before[f])
+
+    def clear_partitions(self, values: Iterable[date], share: str | None = None) -> None:
+        self._empty(self._existing_folders(values, share))
 
-    def clear_partitions(self, values: Iterable[date]) -> None:
-        """Empty partitions. ``replace_partitions`` cannot, as it only sees those that have rows."""
-        nothing = empty_frame(self.spark, self.schema).drop(self.partition_by)
-        for folder in self._existing_folders(values):
+    def _empty(self, folders: Iterable[str]) -> None:
+        for folder in folders:
+            nothing = empty_frame(self.spark, self.schema).drop(*self._partitions)
             nothing.write.mode("overwrite").parquet(folder)
 
-    def _existing_folders(self, values: Iterable[date]) -> list[str]:
-        folders = [f"{self.path}/{self.partition_by}={value}" for value in sorted(set(values))]
-        return [folder for folder in folders if files.exists(self.spark, folder)]
+    def _existing_folders(self, values: Iterable[date], share: str | None = None) -> list[str]:
+        below = f"/{self.shared_by}={share}" if share else ""
+        names = [f"{self.partition_by}={value}{below}" for value in sorted(set(values))]
+        return [f"{self.path}/{n}" for n in names if files.exists(self.spark, f"{self.path}/{n}")]
 
 
 @dataclass(frozen=True)
@@ -231,12 +266,19 @@ class KeyedTable(_CommittedTable):
     large table is thus rewritten only after as much again has been added to it.
 
     ``bucketed`` is for large tables whose key is never null. The bottom layer is then stored in
-    buckets, so that neither reading nor a lookup shuffles it.
+    buckets, so that neither reading nor a lookup shuffles it. Or else ``month_of`` names a column
+    of days or instants. Layers are then partitioned by its ``MONTH`` and sorted by key, so that a
+    lookup opens only the months that it asks for.
     """
 
     key: Sequence[str] = ()
     bucketed: bool = False
     max_layers: int = 16
+    month_of: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.month_of:
+            self.partition_by, self.sort_by = MONTH, self.key
 
     def upsert(self, rows: DataFrame, batch: int | None = None, **note: object) -> None:
         """Insert or replace ``rows``, which are unique by key; delete those marked ``DELETED``.
@@ -246,6 +288,8 @@ class KeyedTable(_CommittedTable):
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
         rows = self._conformed(rows, DELETED)
+        if self.month_of:
+            rows = rows.select("*", month_column(rows, self.month_of))
         layers, buckets = self._layers(batch), self.buckets(batch)
         taken = self._layers_to_take_in(layers)
         below = layers[taken:]
@@ -259,9 +303,15 @@ class KeyedTable(_CommittedTable):
             buckets = Buckets(self.key, lasting_partitions(self.spark))
             write = partial(buckets.write, rows)
         else:
-            write = self._writer(rows).parquet
+            write = self._writer(rows, gather=False).parquet
         self._commit(write, batch, {**note, "below": below, "buckets": buckets and buckets.count})
 
+    def replace(self, rows: DataFrame, scope: Column) -> None:
+        """Upsert ``rows`` and, in the same commit, delete all other rows that match ``scope``."""
+        rows = materialize(rows.withColumn(DELETED, F.lit(False)), "replacement", self.spark)
+        gone = self._uncovered(self.read().where(scope), rows).withColumn(DELETED, F.lit(True))
+        self.upsert(union_all([rows, gone]))
+
     def accumulate(self, increments: DataFrame, batch: int | None = None) -> None:
         """Add the measures of ``increments``, which may repeat a key, to those stored under it."""
         sums = [
@@ -277,14 +327,21 @@ class KeyedTable(_CommittedTable):
         """The current rows; with ``before``, the rows as that batch first found them."""
         return self._present(self._stack(self._layers(before), self.buckets(before)))
 
-    def lookup(self, keys: DataFrame, before: int | None = None, *also: Column) -> DataFrame:
+    def lookup(
+        self, keys: DataFrame, before: int | None = None, *also: Column, parts: Sequence[Column] = ()
+    ) -> DataFrame:
         """Like ``read``, for the rows that match ``keys`` in those key columns that it has.
 
-        ``also`` are further conditions of the match. They are tested on every stored version of a
+        ``also`` are further conditions of the match. ``parts`` are filters of the scan that exclude
+        each other, by default the months of ``keys``. Both are tested on every stored version of a
         row, so once they hold for one they must hold for all newer ones and for its deletion.
         """
+        if not parts and self.month_of in set(self.key) & set(keys.columns):
+            months = keys.select(month_column(keys, self.month_of)).distinct().collect()
+            parts = [F.col(MONTH).isNull() | F.col(MONTH).isin([row[0] for row in months])]
 
         def wanted(rows: DataFrame) -> DataFrame:
+            rows = union_all(rows.where(part) for part in parts) if parts else rows
             return self._match(rows, keys, "left_semi", *also)
 
         return self._present(self._stack(self._layers(before), self.buckets(before), wanted))
@@ -307,7 +364,8 @@ class KeyedTable(_CommittedTable):
 
     @property
     def _layer_schema(self) -> StructType:
-        return layout(self.schema, **{DELETED: BooleanType()})
+        month = {MONTH: DateType()} if self.month_of else {}
+        return layout(self.schema, **{DELETED: BooleanType()}, **month)
 
     def _layers(self, before: int | None) -> list[int]:
         """Numbers of the commits in use, from the top down."""

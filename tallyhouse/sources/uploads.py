@@ -1,32 +1,40 @@
 """Untrusted event files, read with every column as text so that bad values reach the checks."""
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from tallyhouse.functions.event_text import CSV_DIALECT, empty_as_null
-from tallyhouse.schema import EVENT_COLUMNS, EVENT_TEXT_SCHEMA
+from tallyhouse.functions.event_text import empty_as_null
+from tallyhouse.schema import EVENT_COLUMNS
 from tallyhouse.sources.origins import delivery_name
+from tallyhouse.sources.records import file_headers, read_records, with_cells, with_positions
+from tallyhouse.sources.scratch import materialize
 
 
 def read_uploads(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """``file_name`` and nine text cells for every row of a file, or of a folder's entries.
+    """``upload_rows`` of a file, or of a folder's entries.
 
-    An upload too large for one file can be a folder of parts. Only empty cells are null.
-    ``multiline`` allows line breaks inside quotes, at the price of one task per file.
+    An upload too large for one file can be a folder of parts. ``multiline`` allows line breaks
+    inside quotes, at the price of one task per file.
     """
-    return _as_text(spark, spark.read, path, multiline)
+    records = read_records(spark.read, path, multiline, delivery_name(spark, path, "file_name"))
+    return upload_rows(materialize(with_positions(records), "upload-records"))
 
 
 def watch_uploads(spark: SparkSession, folder: str, multiline: bool = False) -> DataFrame:
-    """``read_uploads`` as a stream. Each upload must appear in ``folder`` all at once."""
-    return _as_text(spark, spark.readStream, folder, multiline)
+    """The records of uploads as a stream. Each upload must appear in ``folder`` all at once."""
+    name = delivery_name(spark, folder, "file_name")
+    return read_records(spark.readStream, folder, multiline, name)
 
 
-def _as_text(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str, multiline: bool
-) -> DataFrame:
-    reader = reader.schema(EVENT_TEXT_SCHEMA).options(**CSV_DIALECT)
-    rows = reader.csv(path, header=True, multiLine=multiline, recursiveFileLookup=True)
-    cells = [empty_as_null(F.col(name)).alias(name) for name in EVENT_COLUMNS]
-    return rows.select(delivery_name(spark, path, "file_name"), *cells)
+def upload_rows(records: DataFrame) -> DataFrame:
+    """``file_name`` and nine text cells, bound by header, for stored records with positions.
+
+    Only empty cells are null. A record that cannot be bound has no cells at all, so it fails the
+    check of required fields, and its text is kept as ``unread_text``.
+    """
+    rows = with_cells(records, materialize(file_headers(records), "headers"))
+    return rows.where(F.col("position") != F.col("header.position")).select(
+        "file_name",
+        *[empty_as_null(F.col("cells")[name]).alias(name) for name in EVENT_COLUMNS],
+        F.when(F.col("cells").isNull(), F.col("line_text")).alias("unread_text"),
+    )

@@ -29,6 +29,9 @@ def test_loads_report_their_rows_and_refusals(run, tmp_path, capsys):
     assert "refused: 1 malformed" in capsys.readouterr().err
     assert run("salvage", "--csv", damaged, "--name", "b") == 0
     assert json.loads(capsys.readouterr().out) == {"status": "bad_shape", "count": 1}
+    assert run("load-files", "--csv", str(tmp_path / "*.csv")) == 1
+    count, refusal = capsys.readouterr().out.splitlines()
+    assert count == "loaded 2 rows" and json.loads(refusal)["reason"] == "1 malformed records"
 
 
 def test_the_exit_code_of_a_run_follows_the_gate(run, tmp_path, capsys):

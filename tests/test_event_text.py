@@ -111,6 +111,14 @@ def test_json_cells(spark):
         assert blanks_as_null(cells) == read_object(text), text
 
 
+@pytest.mark.parametrize("depth", [1, 17, 100, 450])
+def test_a_nested_value_comes_back_as_written_at_any_depth(spark, depth):
+    value = '[ {"k]": ' * depth + "1.50" + " }]" * depth
+    payload = f'{{"x": {value}, "\\u0073eller_id" : {value}, "currency": "[ 1.0]"}}'
+    cells = parsed(spark, json_cells, [payload])[payload]
+    assert (cells["seller_id"], cells["currency"]) == (value, "[ 1.0]")
+
+
 def test_only_real_times_in_the_exact_format_are_read(spark):
     texts = [*mutations("2024-02-29 23:59:59", "0123456789 -:T٣\n", 2000), "2026-03-08 02:30:00"]
     for text, instant in parsed(spark, parse_time, texts).items():

@@ -57,8 +57,8 @@ def test_a_full_load_drops_other_days_and_sorts_each_file(spark, warehouse, tmp_
     warehouse.replace_raw(frame(spark, THREE_DAYS))
     records = [event(seller, "2026-06-09", seller) for seller in "cab"]
     assert loads.load_all(warehouse, write_csv(tmp_path / "all.csv", records)) == 3
-    [stored] = tmp_path.glob("ware house/raw/events/*/*.parquet")
-    assert stored.parent.name == "dt=2026-06-09"
+    [stored] = tmp_path.glob("ware house/raw/events/*/*/*.parquet")
+    assert stored.parts[-3:-1] == ("dt=2026-06-09", "channel=export")
     assert pq.read_table(stored)["seller_id"].to_pylist() == ["a", "b", "c"]
 
     assert loads.load_all(warehouse, write_csv(tmp_path / "none.csv", [])) == 0

@@ -5,13 +5,15 @@ import re
 import pytest
 
 from tallyhouse.operators.balances import daily_balances
+from tallyhouse.operators.entries import entry_balances
 from tallyhouse.operators.skew import salted_join
+from tallyhouse.plans.id_index import IdIndex
 from tallyhouse.plans.stored_staging import StoredStaging
 from tallyhouse.queries import balances, legacy, quality
 from tallyhouse.queries.common import bookings
 from tallyhouse.sources.inputs import read_raw_events
 from tallyhouse.sources.scratch import materialize
-from tests.support import at, event, frame, june
+from tests.support import at, event, frame, june, values
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -81,6 +83,29 @@ def test_one_day_or_month_is_read_without_the_others(spark, warehouse, plan):
     assert re.search(r"PartitionFilters: \[[^]]*month#\d+ >= 2026-06-01", text)
 
 
+@pytest.mark.parametrize("query", [quality.gate_raw_day, balances.balances_as_of])
+def test_a_query_of_some_days_prunes_the_partitions_of_a_warehouse(spark, warehouse, plan, query):
+    warehouse.replace_raw(frame(spark, [event()]))
+    assert re.search(r"PartitionFilters: \[[^]]*dt#\d+ <= 2026", plan(query(spark, warehouse.root)))
+
+
+def test_a_refresh_finds_taken_ids_without_shuffling_those_of_history(spark, tmp_path, plan):
+    index = IdIndex.of(frame(spark, [event("a"), event("voided", "2026-06-02")]), str(tmp_path))
+    index.replaced_from(june(2), frame(spark, [event("unpublished", "2026-06-02")]))
+    index = index.replaced_from(june(2), frame(spark, [event("b", "2026-06-02")]))
+    recent = frame(spark, [event(name, "2026-06-03") for name in ("a", "b", "voided", "unpublished")])
+    fresh = index.not_taken_before(june(3), recent)
+    assert values(fresh, "event_id") == ["unpublished", "voided"]
+    recent_side, history_side = plan(fresh).split("\n+- ")
+    assert shuffle_keys(recent_side) == ["event_id"]
+    assert "Bucketed: true" in history_side and "Exchange" not in history_side
+
+
+def test_an_ordered_scan_does_not_shuffle_its_blocks_again(spark, sample_dir, plan):
+    text = plan(entry_balances(bookings(spark, sample_dir)))
+    assert "Bucketed: true" in text and "seller_id, _block" not in shuffle_keys(text)
+
+
 def test_stored_staging_is_read_and_looked_up_without_shuffling_its_history(
     spark, sample_dir, tmp_path, plan
 ):

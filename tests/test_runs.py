@@ -142,7 +142,7 @@ def test_a_refresh_notices_a_full_load_and_a_load_that_stopped_midway(
     warehouse.replace_raw(frame(spark, [event("c", signed="1"), event("d", "2026-06-02")]))
     assert values(transforms.refresh_mart(warehouse).mart, "running_balance") == [1, 11]
 
-    monkeypatch.setattr(warehouse.raw, "clear_partitions", lambda days: list(days) and 1 / 0)
+    monkeypatch.setattr(warehouse.raw, "clear_partitions", lambda days, _: list(days) and 1 / 0)
     with pytest.raises(ZeroDivisionError):
         warehouse.replace_raw_days(frame(spark, [event("e", signed="2")]), [june(1), june(2)])
     transforms.refresh_mart(warehouse)
