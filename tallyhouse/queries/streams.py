@@ -1,11 +1,9 @@
 """The streaming jobs, each run over a whole table until it has caught up.
 
-Most jobs read the table's files where they are. Those that need rows in arrival order get the table
-replayed in that order, and restart from their checkpoint between its deliveries.
+Jobs that only add up read the table's files where they are. Those that revise what they published or
+need rows in arrival order get the table replayed in that order, in ``deliveries`` batches.
 """
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.queries.balances import DAILY_BALANCE_MART_SQL
@@ -17,17 +15,18 @@ from tallyhouse.queries.common import (
     DEBIT,
     EVENT,
     IS_VALID,
+    LOADED_MESSAGES,
     MISSING_REQUIRED,
     SIGNED,
     uploads_folder,
 )
 from tallyhouse.queries.quality import FLAG_UPLOAD_ROWS_SQL
 from tallyhouse.queries.staging import STAGE_EVENTS_SQL
-from tallyhouse.sources import files
-from tallyhouse.sources.inputs import BATCH_BYTES, read_raw_events, table_path, watch_table
+from tallyhouse.sources.inputs import read_raw_events, watch_table
 from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.sources.uploads import watch_uploads
 from tallyhouse.streaming.alerts import OverdraftAlerts, PayoutVelocity, RefundBursts
+from tallyhouse.streaming.audit import DeliveryAudit
 from tallyhouse.streaming.ingest import MessageIngest, UploadAdmission
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.streaming.ledger import ChangeAdjustments, LiveBalances, LiveStaging
@@ -35,8 +34,6 @@ from tallyhouse.streaming.metrics import HourlyFlows, ProvisionalFlows, QualityM
 from tallyhouse.streaming.redeliveries import RedeliveryFilter
 from tallyhouse.streaming.replay import replay
 
-MIN_DELIVERIES = 3
-
 _VERSIONS = f"""
 SELECT {EVENT}, min(loaded_at) AS loaded_at FROM raw_events WHERE {IS_VALID} GROUP BY ALL
 """
@@ -48,22 +45,9 @@ def _caught_up(kind: type[StreamJob], stream: DataFrame) -> DataFrame:
     return job.result()
 
 
-def _raw_batches(spark: SparkSession, data_dir: str) -> int:
-    size = files.size_in_bytes(spark, table_path(spark, data_dir, "raw_events"))
-    return math.ceil(size / BATCH_BYTES)
-
-
-def _replay_raw(kind: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
-    deliveries = max(MIN_DELIVERIES, _raw_batches(spark, data_dir))
-    job = kind(spark, scratch_path(spark, "stream"))
-    return replay(job, read_raw_events(spark, data_dir), "loaded_at", deliveries)
-
-
-def _in_several_batches(kind: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
-    """For jobs that revise what they have published. A large table needs no replay for that."""
-    if _raw_batches(spark, data_dir) < MIN_DELIVERIES:
-        return _replay_raw(kind, spark, data_dir)
-    return _caught_up(kind, watch_table(spark, data_dir, "raw_events"))
+def _replayed(kind: type[StreamJob], raw: DataFrame, deliveries: int) -> DataFrame:
+    job = kind(raw.sparkSession, scratch_path(raw.sparkSession, "stream"))
+    return replay(job, raw, "loaded_at", deliveries)
 
 
 def stream_ingest_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,37 +76,39 @@ FROM ({FLAG_UPLOAD_ROWS_SQL}) GROUP BY file_name
 """
 
 
-def stream_stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_stage_events(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """The staging table kept current from a stream.
 
     No row is too late: a better copy replaces the stored one whenever it comes, so the table always
     equals ``stage_events`` of all that has arrived.
     """
-    return _in_several_batches(LiveStaging, spark, data_dir)
+    return _replayed(LiveStaging, read_raw_events(spark, data_dir), deliveries)
 
 
 STREAM_STAGE_EVENTS_SQL = STAGE_EVENTS_SQL
 
 
-def stream_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_balance(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """The daily balance mart kept current from a stream.
 
     An old event restates all later balances of its seller, and a displaced copy is taken back.
     After every batch the mart equals a full rebuild.
     """
-    return _in_several_batches(LiveBalances, spark, data_dir)
+    return _replayed(LiveBalances, read_raw_events(spark, data_dir), deliveries)
 
 
 STREAM_DAILY_BALANCE_SQL = DAILY_BALANCE_MART_SQL
 
 
-def stream_suppress_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_suppress_redeliveries(
+    spark: SparkSession, data_dir: str, deliveries: int = 3
+) -> DataFrame:
     """The deliveries that remain when an id is suppressed for 24 hours after being passed on.
 
     This suits consumers that act on events and cannot take corrections. Suppressed deliveries do
     not prolong the 24 hours, after which the id is forgotten.
     """
-    return _replay_raw(RedeliveryFilter, spark, data_dir)
+    return _replayed(RedeliveryFilter, read_raw_events(spark, data_dir), deliveries)
 
 
 STREAM_SUPPRESS_REDELIVERIES_SQL = f"""
@@ -139,13 +125,13 @@ FROM deliveries SEMI JOIN emitted USING (event_id, loaded_at)
 """
 
 
-def stream_hourly_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_flows(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """Flows per hour and event type, with the events that came over a day late counted apart.
 
     Exact copies count once. Late events stay out of the money columns and are kept in a side table,
     which tells the batch jobs what days to reload.
     """
-    return _replay_raw(HourlyFlows, spark, data_dir)
+    return _replayed(HourlyFlows, read_raw_events(spark, data_dir), deliveries)
 
 
 STREAM_HOURLY_FLOWS_SQL = f"""
@@ -156,13 +142,13 @@ FROM (SELECT *, loaded_at > event_ts + INTERVAL 24 HOURS AS is_late FROM ({_VERS
 """
 
 
-def stream_provisional_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_provisional_flows(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """Daily flows from the rows loaded within a day of their time, with state that expires.
 
     This trades completeness for bounded memory. All other rows are counted as deferred and left to
     the day reload.
     """
-    return _replay_raw(ProvisionalFlows, spark, data_dir)
+    return _replayed(ProvisionalFlows, read_raw_events(spark, data_dir), deliveries)
 
 
 STREAM_PROVISIONAL_FLOWS_SQL = f"""
@@ -217,13 +203,13 @@ FROM sides WHERE event_ts IS NOT NULL AND seller_id <> '' GROUP BY ALL
 """
 
 
-def stream_overdraft_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_overdraft_alerts(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """An alert for every time a seller's live balance dropped below zero or recovered.
 
     The balance follows arrival and counts only an id's first delivery. An alert is thus never taken
     back, though the mart may later tell a different story.
     """
-    return _replay_raw(OverdraftAlerts, spark, data_dir)
+    return _replayed(OverdraftAlerts, read_raw_events(spark, data_dir), deliveries)
 
 
 STREAM_OVERDRAFT_ALERTS_SQL = f"""
@@ -280,3 +266,24 @@ FROM (
     FROM refunds
 ) GROUP BY seller_id, run HAVING count(*) >= 3
 """
+
+
+def stream_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each event that the source created, whether the live topic had it within an hour.
+
+    It is ``missing``, ``delivered`` or ``repeated`` by the number of distinct readable messages
+    with its id at most an hour before or after the change. This finds losses that no check of the
+    arrived rows can see.
+    """
+    sides = (watch_table(spark, data_dir, name) for name in ("event_changes", "event_messages"))
+    return _caught_up(DeliveryAudit, DeliveryAudit.merged(*sides))
+
+
+STREAM_DELIVERY_AUDIT_SQL = f"""
+SELECT change_id, c.event_id, changed_at, count(DISTINCT message_id) AS messages,
+    min(received_at) AS first_received_at,
+    CASE messages WHEN 0 THEN 'missing' WHEN 1 THEN 'delivered' ELSE 'repeated' END AS status
+FROM event_changes c LEFT JOIN ({LOADED_MESSAGES}) m ON m.event_id = c.event_id
+    AND received_at BETWEEN changed_at - INTERVAL 1 HOUR AND changed_at + INTERVAL 1 HOUR
+WHERE op = 'c' GROUP BY change_id, c.event_id, changed_at
+"""

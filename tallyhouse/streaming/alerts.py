@@ -11,21 +11,25 @@ from tallyhouse.functions.dates import HOUR, MINUTE, micros, micros_between, tim
 from tallyhouse.functions.money import total
 from tallyhouse.functions.predicates import is_stageable, is_type
 from tallyhouse.operators.ordered import running_sum, scan_in_order
-from tallyhouse.operators.staging import BOOKING_COLUMNS
+from tallyhouse.operators.staging import BOOKING_COLUMNS, UNBOOKED_COLUMNS
 from tallyhouse.schema import TOTAL, layout
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import AppendTable, KeyedTable, difference
 from tallyhouse.streaming.dedup import first_sightings, new_versions
-from tallyhouse.streaming.job import StreamJob
+from tallyhouse.streaming.job import OrderedJob, StreamJob, is_out_of_order
+from tallyhouse.streaming.reach import parts_since
 
 
-class OverdraftAlerts(StreamJob):
+class OverdraftAlerts(OrderedJob):
     """Alerts when a seller's live balance drops below zero or recovers.
 
-    Rows must arrive in the order of ``loaded_at``. Only the first delivery of an id counts, so an
-    alert never has to be taken back.
+    Only the first delivery of an id counts, so an alert never has to be taken back. Money that does
+    not arrive in the order of ``loaded_at`` counts from just after the latest instant reached, and
+    is listed in ``out_of_order``.
     """
 
+    unread_columns = UNBOOKED_COLUMNS
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         alerts = layout(
@@ -39,20 +43,30 @@ class OverdraftAlerts(StreamJob):
         self.balances = KeyedTable(
             spark, f"{root}/balances", layout(seller_id=StringType(), net=TOTAL), key=["seller_id"]
         )
+        moves = layout(seller_id=StringType(), loaded_at=TimestampType(), net=TOTAL)
+        self.out_of_order = AppendTable(spark, f"{root}/out_of_order", moves)
 
     def track(self, stream: DataFrame) -> DataFrame:
         valid, delivery = stream.where(is_stageable()), F.struct("loaded_at", *BOOKING_COLUMNS)
-        return first_sightings(valid, ["event_id"], delivery=delivery).select("delivery.*")
+        firsts = first_sightings(valid, self.stamp, ["event_id"], delivery=delivery)
+        return firsts.select("delivery.*")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("seller_id", "loaded_at").agg(total("signed_amount").alias("net"))
+        by_instant = rows.groupBy("seller_id", "loaded_at", "reached")
+        return by_instant.agg(total("signed_amount").alias("net"))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
+        self.out_of_order.append(rows.where(is_out_of_order()), batch)
+        is_past = F.coalesce(F.col("loaded_at") <= F.col("reached"), F.lit(False))
+        next_instant = F.timestamp_micros(F.unix_micros("reached") + 1).alias("loaded_at")
+        moved_up = rows.where(is_past).groupBy("seller_id", next_instant)
+        moves = [rows.where(~is_past).drop("reached"), moved_up.agg(total("net").alias("net"))]
+
         sellers = materialize(rows.groupBy("seller_id").agg(total("net").alias("net")), "sellers")
         # A stored balance has no loaded_at, so it sorts ahead of the seller's new moves.
         carried = self.balances.lookup(sellers.select("seller_id"), batch)
         timeline = scan_in_order(
-            union_all([rows, carried]),
+            union_all([*moves, carried]),
             keys=["seller_id"],
             order=["loaded_at"],
             balance_after=running_sum("net"),
@@ -85,11 +99,11 @@ class PayoutVelocity(StreamJob):
             seller_id=StringType(), window_start=TimestampType(), payouts=LongType(), paid=TOTAL
         )
         key = ["seller_id", "window_start"]
-        self.windows = KeyedTable(spark, f"{root}/windows", schema, key=key)
+        self.windows = KeyedTable(spark, f"{root}/windows", schema, key=key, month_of=key[1])
         self.alerts = KeyedTable(spark, f"{root}/alerts", schema, key=key)
 
     def track(self, stream: DataFrame) -> DataFrame:
-        return new_versions(stream.where(is_type("payout")))
+        return new_versions(stream.where(is_type("payout")), self.stamp)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         length, slide = (f"{micros(span)} microseconds" for span in (self.length, self.slide))
@@ -126,11 +140,12 @@ class RefundBursts(StreamJob):
             refunds=LongType(),
             refunded=TOTAL,
         )
-        self.runs = KeyedTable(spark, f"{root}/runs", schema, key=["seller_id", "first_ts"])
-        self.bursts = KeyedTable(spark, f"{root}/bursts", schema, key=self.runs.key)
+        key = ["seller_id", "first_ts"]
+        self.runs = KeyedTable(spark, f"{root}/runs", schema, key=key, month_of="last_ts")
+        self.bursts = KeyedTable(spark, f"{root}/bursts", schema, key=key)
 
     def track(self, stream: DataFrame) -> DataFrame:
-        return new_versions(stream.where(is_type("refund")))
+        return new_versions(stream.where(is_type("refund")), self.stamp)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         refunds = rows.select(
@@ -145,10 +160,12 @@ class RefundBursts(StreamJob):
         return _merged(refunds.withColumn("run", time_slot("first_ts", self.gap)))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        sellers = rows.groupBy("seller_id").agg(F.min("first_ts").alias("since"))
+        since = F.timestamp_micros(F.unix_micros(F.min("first_ts")) - micros(self.gap))
+        sellers = rows.groupBy("seller_id").agg(since.alias("since"))
         # Runs only ever grow, and the record of a deleted one has no end.
-        in_reach = F.coalesce(micros_between("last_ts", "since") <= micros(self.gap), F.lit(True))
-        stored = materialize(self.runs.lookup(sellers, batch, in_reach), "stored-runs")
+        in_reach = F.coalesce(F.col("last_ts") >= F.col("since"), F.lit(True))
+        stored = self.runs.lookup(sellers, batch, in_reach, parts=parts_since(sellers))
+        stored = materialize(stored, "stored-runs")
         joined = self._joined(stored.unionByName(rows))
         changes = materialize(difference(stored, joined, self.runs.key), "changed-runs")
         is_short = F.coalesce(F.col("refunds") < self.min_refunds, F.lit(False))

@@ -2,8 +2,8 @@
 
 ``dropDuplicates`` would shuffle every copy of a key to one task and keep an arbitrary one. An
 aggregation reduces the copies before the shuffle and chooses among them. To tell what is new, it
-also aggregates ``current_timestamp()``, which in a stream is the batch's own time: the same for all
-its rows, later than that of the batch before, and restored from the checkpoint for a repeat.
+also aggregates ``stamp``, which is the same for all rows of a batch and above that of any earlier
+batch (see ``StreamJob.stamp``).
 """
 
 from collections.abc import Sequence
@@ -15,36 +15,36 @@ from tallyhouse.functions.predicates import is_stageable
 from tallyhouse.schema import EVENT_COLUMNS
 
 
-def first_sightings(stream: DataFrame, keys: Sequence[str], **smallest: Column) -> DataFrame:
+def first_sightings(
+    stream: DataFrame, stamp: Column, keys: Sequence[str], **smallest: Column
+) -> DataFrame:
     """Each key once, in the batch that first has it, with the ``smallest`` of some values there.
 
     Both the keys and these values stay in the state.
     """
     is_new = (F.min("seen_at") == F.max("seen_at")).alias("is_new")
     minima = [F.min(value).alias(name) for name, value in smallest.items()]
-    return _seen(stream).groupBy(*keys).agg(is_new, *minima).where("is_new").drop("is_new")
+    by_key = stream.withColumn("seen_at", stamp).groupBy(*keys)
+    return by_key.agg(is_new, *minima).where("is_new").drop("is_new")
 
 
-def new_versions(raw: DataFrame, **smallest: Column) -> DataFrame:
+def new_versions(raw: DataFrame, stamp: Column, **smallest: Column) -> DataFrame:
     """Valid rows that differ in some event column from all rows before them."""
-    return first_sightings(raw.where(is_stageable()), EVENT_COLUMNS, **smallest)
+    return first_sightings(raw.where(is_stageable()), stamp, EVENT_COLUMNS, **smallest)
 
 
-def new_winners(raw: DataFrame, columns: Sequence[str], with_first: bool = False) -> DataFrame:
+def new_winners(
+    raw: DataFrame, stamp: Column, columns: Sequence[str], with_first: bool = False
+) -> DataFrame:
     """Staging as a stream: a row whenever an id gets its first copy or a better one.
 
     ``with_first`` adds the struct ``first``. For a better copy, it holds the one that won the id's
-    first batch, which is known by its time. For a new id it is null.
+    first batch, which is known by its stamp. For a new id it is null.
     """
-    now = F.current_timestamp()
     aggregates = [F.min(F.struct(*columns, "seen_at")).alias("winner")]
     output = [F.col("winner")[name].alias(name) for name in columns]
     if with_first:
         aggregates.append(F.min(F.struct("seen_at", *columns)).alias("first"))
-        output.append(F.when(F.col("first.seen_at") < now, F.col("first")).alias("first"))
-    ids = _seen(raw.where(is_stageable())).groupBy("event_id").agg(*aggregates)
-    return ids.where(F.col("winner.seen_at") == now).select("event_id", *output)
-
-
-def _seen(stream: DataFrame) -> DataFrame:
-    return stream.withColumn("seen_at", F.current_timestamp())
+        output.append(F.when(F.col("first.seen_at") < stamp, F.col("first")).alias("first"))
+    ids = raw.where(is_stageable()).withColumn("seen_at", stamp).groupBy("event_id")
+    return ids.agg(*aggregates).where(F.col("winner.seen_at") == stamp).select("event_id", *output)

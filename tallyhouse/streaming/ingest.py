@@ -11,7 +11,9 @@ from tallyhouse.operators.skew import salted_join
 from tallyhouse.plans.warehouse import RAW_ORDER, RAW_TABLE_SCHEMA, as_raw_rows
 from tallyhouse.schema import EVENT_COLUMNS, EVENT_TEXT_SCHEMA, MESSAGE_SCHEMA, layout
 from tallyhouse.sources.exports import with_events
+from tallyhouse.sources.records import with_positions
 from tallyhouse.sources.tables import AppendTable
+from tallyhouse.sources.uploads import upload_rows
 from tallyhouse.streaming.dedup import first_sightings
 from tallyhouse.streaming.job import StreamJob
 
@@ -31,7 +33,7 @@ class MessageIngest(StreamJob):
         )
 
     def track(self, stream: DataFrame) -> DataFrame:
-        new_ids = first_sightings(stream, ["message_id"])
+        new_ids = first_sightings(stream, self.stamp, ["message_id"])
         return union_all([stream, new_ids.withColumn("is_new", F.lit(True))])
 
     def prepare(self, rows: DataFrame) -> DataFrame:
@@ -71,6 +73,7 @@ class UploadAdmission(StreamJob):
         super().__init__(spark, root)
         self.gate = gate
         rows = layout(layout(file_name=StringType()), EVENT_TEXT_SCHEMA)
+        refused = layout(rows, unread_text=StringType())
         verdicts = layout(
             file_name=StringType(),
             total_rows=LongType(),
@@ -79,12 +82,16 @@ class UploadAdmission(StreamJob):
         )
         self.verdicts = AppendTable(spark, f"{root}/verdicts", verdicts)
         self.landing = AppendTable(spark, f"{root}/landing", rows)
-        self.quarantine = AppendTable(spark, f"{root}/quarantine", rows)
+        self.quarantine = AppendTable(spark, f"{root}/quarantine", refused)
 
     def track(self, stream: DataFrame) -> DataFrame:
         return stream
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return with_positions(rows)
+
     def apply(self, rows: DataFrame, batch: int) -> None:
+        rows = upload_rows(rows)
         counts = self.gate.counts(rows, ["file_name"])
         self.verdicts.append(counts.withColumn("admitted", ~F.col("blocking")), batch)
         judged = salted_join(

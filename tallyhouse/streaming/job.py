@@ -1,11 +1,15 @@
 """What all streaming jobs share: how they start, and how a batch is written exactly once."""
 
+import json
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.session import default_settings, lasting_partitions
+from tallyhouse.sources import files
 from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.tables import KeyedTable
 
@@ -19,6 +23,44 @@ STATE_SETTINGS = {
     # No job emits anything when time passes, so expiring state can wait for the next real batch.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+# Enough for the milliseconds until the year 2109.
+_TIME_BITS = 42
+
+
+class _Run:
+    """One start of a job, whose batches get stamps that rise above those of all earlier runs.
+
+    A stamp is the count of starts followed by the batch's time. A repeated batch brings its time
+    from the run before, perhaps from another machine, and gets 0 for it. No two clocks are thus
+    ever compared. If this one steps back, the run stops before it writes, and the next carries on.
+    """
+
+    def __init__(self, spark: SparkSession, checkpoint: str):
+        self._spark, self._checkpoint = spark, checkpoint
+        self._number = self._highest_in("starts") + 1
+        files.make_folder(spark, f"{checkpoint}/starts/{self._number}")
+        last_planned = self._highest_in("offsets")
+        self._inherited_time = self._time_of(last_planned) if last_planned >= 0 else 0
+        self._last_time = -1
+
+    def stamp(self) -> Column:
+        time = F.unix_millis(F.current_timestamp())
+        return F.when(time != self._inherited_time, time).otherwise(0) + (self._number << _TIME_BITS)
+
+    def begin(self, batch: int) -> None:
+        time = self._time_of(batch)
+        time = 0 if time == self._inherited_time else time
+        if time <= self._last_time:
+            raise RuntimeError(f"the clock went back before batch {batch}; start the job again")
+        self._last_time = time
+
+    def _highest_in(self, folder: str) -> int:
+        names = files.list_names(self._spark, f"{self._checkpoint}/{folder}")
+        return max(map(int, filter(str.isdigit, names)), default=-1)
+
+    def _time_of(self, batch: int) -> int:
+        offsets = files.read_note(self._spark, f"{self._checkpoint}/offsets/{batch}")
+        return json.loads(offsets.splitlines()[1])["batchTimestampMs"]
 
 
 class StreamJob(ABC):
@@ -29,9 +71,19 @@ class StreamJob(ABC):
     finish what is missing and skip the rest.
     """
 
+    unread_columns: Sequence[str] = ()
+    """Columns of the input that the job can do without."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._checkpoint = f"{root}/checkpoint"
+        self._run: _Run | None = None
+
+    @property
+    def stamp(self) -> Column:
+        """For ``track``: a number that is the same throughout a batch and rises with each."""
+        return self._run.stamp()
 
     @abstractmethod
     def track(self, stream: DataFrame) -> DataFrame:
@@ -55,8 +107,9 @@ class StreamJob(ABC):
         The first start fixes the number of state partitions at ``spark.sql.shuffle.partitions``, or
         at one per core if the session does not set that.
         """
+        self._run = _Run(self.spark, self._checkpoint)
         writer = self.track(stream).writeStream.outputMode("update").foreachBatch(self._on_batch)
-        writer = writer.option("checkpointLocation", f"{self.root}/checkpoint")
+        writer = writer.option("checkpointLocation", self._checkpoint)
         partitions = {"spark.sql.shuffle.partitions": str(lasting_partitions(self.spark))}
         with default_settings(self.spark, STATE_SETTINGS | partitions):
             return (writer.trigger(**trigger) if trigger else writer).start()
@@ -66,13 +119,39 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
 
     def _on_batch(self, rows: DataFrame, batch: int) -> None:
+        self._run.begin(batch)
         with scratch_scope(self.spark):
-            self._consume(self.prepare(rows), batch)
+            self._consume(rows, batch)
 
     def _consume(self, rows: DataFrame, batch: int) -> None:
+        self.apply(self._prepared(rows), batch)
+
+    def _prepared(self, rows: DataFrame) -> DataFrame:
         # State advances only if the batch is computed in full. Writing it down does that exactly
         # once, whether ``apply`` then uses the rows several times or, in a repeat, not at all.
-        self.apply(materialize(rows, "batch", self.spark), batch)
+        return materialize(self.prepare(rows), "batch", self.spark)
+
+
+class OrderedJob(StreamJob):
+    """A stream that expects rows in the order of ``loaded_at``, and can tell when they are not.
+
+    ``prepare`` gets the highest ``loaded_at`` of all earlier batches as the column ``reached``, at
+    first null. It must pass on a ``loaded_at`` whose maximum is that of its own batch.
+    """
+
+    def _consume(self, rows: DataFrame, batch: int) -> None:
+        earlier, note = (f"{self.root}/reached/{number}" for number in (batch - 1, batch))
+        reached = F.lit(json.loads(files.read_note(self.spark, earlier) or "null")).cast("long")
+        rows = self._prepared(rows.withColumn("reached", F.timestamp_micros(reached)))
+        self.apply(rows, batch)
+        if not files.exists(self.spark, note):
+            highest = rows.agg(F.greatest(F.max(F.unix_micros("loaded_at")), reached)).first()[0]
+            files.write_note(self.spark, note, json.dumps(highest))
+
+
+def is_out_of_order() -> Column:
+    """In an ``OrderedJob``, whether a row is older than one of an earlier batch."""
+    return F.coalesce(F.col("loaded_at") < F.col("reached"), F.lit(False))
 
 
 class UpsertJob(StreamJob):
@@ -90,4 +169,4 @@ class UpsertJob(StreamJob):
         if self.table.finished(batch):
             # The table has this batch already, but the state has yet to take it in.
             rows.write.format("noop").mode("append").save()
-        self.apply(rows, batch)
+        self.apply(self.prepare(rows), batch)

@@ -10,7 +10,7 @@ from tallyhouse.frames import union_all
 from tallyhouse.functions.money import or_zero, total
 from tallyhouse.operators.balances import days_so_far
 from tallyhouse.operators.changes import change_sides, flow_adjustments
-from tallyhouse.operators.staging import BOOKED_COLUMNS, BOOKING_COLUMNS
+from tallyhouse.operators.staging import BOOKED_COLUMNS, BOOKING_COLUMNS, UNBOOKED_COLUMNS
 from tallyhouse.schema import (
     EVENT_BODY_COLUMNS,
     EVENT_SCHEMA,
@@ -24,6 +24,7 @@ from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import DELETED, KeyedTable
 from tallyhouse.streaming.dedup import first_sightings, new_winners
 from tallyhouse.streaming.job import StreamJob, UpsertJob
+from tallyhouse.streaming.reach import parts_since
 
 # Every seller has a row on this day, with or without events, that holds its latest balance.
 _END_OF_TIME = date.max
@@ -39,7 +40,7 @@ class LiveStaging(UpsertJob):
         )
 
     def track(self, stream: DataFrame) -> DataFrame:
-        return new_winners(stream, EVENT_BODY_COLUMNS)
+        return new_winners(stream, self.stamp, EVENT_BODY_COLUMNS)
 
 
 class LiveBalances(StreamJob):
@@ -53,16 +54,17 @@ class LiveBalances(StreamJob):
     state hands over, unless the id is among the few ``corrections`` that were displaced before.
     """
 
+    unread_columns = UNBOOKED_COLUMNS
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         booking = StructType([EVENT_SCHEMA[name] for name in ("event_id", *BOOKED_COLUMNS)])
         self.corrections = KeyedTable(spark, f"{root}/corrections", booking, key=["event_id"])
-        self.mart = KeyedTable(
-            spark, f"{root}/mart", layout(MART_SCHEMA, events=LongType()), key=MART_KEY
-        )
+        schema = layout(MART_SCHEMA, events=LongType())
+        self.mart = KeyedTable(spark, f"{root}/mart", schema, key=MART_KEY, month_of="dt")
 
     def track(self, stream: DataFrame) -> DataFrame:
-        return new_winners(stream, BOOKING_COLUMNS, with_first=True)
+        return new_winners(stream, self.stamp, BOOKING_COLUMNS, with_first=True)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         displaces = F.col("first").isNotNull()
@@ -86,7 +88,8 @@ class LiveBalances(StreamJob):
     def _restated(self, adjustments: DataFrame, batch: int) -> DataFrame:
         sellers = adjustments.groupBy("seller_id").agg(F.min("dt").alias("since"))
         sellers = materialize(sellers, "adjusted-sellers")
-        stored = self.mart.lookup(sellers, batch, F.col("dt") >= F.col("since"))
+        is_affected = F.col("dt") >= F.col("since")
+        stored = self.mart.lookup(sellers, batch, is_affected, parts=parts_since(sellers))
         ends = sellers.select("seller_id", F.lit(_END_OF_TIME).alias("dt"))
         days = (
             union_all([stored, adjustments, ends])
@@ -125,10 +128,13 @@ class ChangeAdjustments(StreamJob):
             outflow_delta=TOTAL,
             net_delta=TOTAL,
         )
-        self.adjustments = KeyedTable(spark, f"{root}/adjustments", schema, key=MART_KEY)
+        self.adjustments = KeyedTable(
+            spark, f"{root}/adjustments", schema, key=MART_KEY, month_of="dt"
+        )
 
     def track(self, stream: DataFrame) -> DataFrame:
-        return first_sightings(change_sides(stream), ["change_id", "sign", *BOOKED_COLUMNS])
+        side = ["change_id", "sign", *BOOKED_COLUMNS]
+        return first_sightings(change_sides(stream), self.stamp, side)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return flow_adjustments(rows)

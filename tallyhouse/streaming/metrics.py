@@ -15,7 +15,7 @@ from tallyhouse.plans.warehouse import RAW_TABLE_SCHEMA, as_raw_rows
 from tallyhouse.schema import EVENT_COLUMNS, MART_KEY, RAW_SCHEMA, TOTAL, layout
 from tallyhouse.sources.tables import AppendTable, KeyedTable
 from tallyhouse.streaming.dedup import first_sightings, new_versions
-from tallyhouse.streaming.job import StreamJob, UpsertJob
+from tallyhouse.streaming.job import OrderedJob, StreamJob, UpsertJob, is_out_of_order
 
 # A watermark starts in 1970 and would drop earlier events, so it follows a clock that runs ahead.
 _WATERMARK_HEAD_START = 2000 * 365 * DAY
@@ -43,7 +43,7 @@ class HourlyFlows(StreamJob):
         self.late_events = AppendTable(spark, f"{root}/late_events", RAW_TABLE_SCHEMA)
 
     def track(self, stream: DataFrame) -> DataFrame:
-        return new_versions(stream, loaded_at=F.col("loaded_at"))
+        return new_versions(stream, self.stamp, loaded_at=F.col("loaded_at"))
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         is_late = micros_between("event_ts", "loaded_at") > micros(self.allowed_lateness)
@@ -63,15 +63,15 @@ class HourlyFlows(StreamJob):
         return self.hours.read()
 
 
-class ProvisionalFlows(StreamJob):
+class ProvisionalFlows(OrderedJob):
     """Flows per seller and day from prompt rows alone, with state that does not grow with history.
 
     A row is prompt if it was loaded within ``horizon`` of its event time, either way. Exact copies
     among these count once. All other rows are counted, and each distinct one is ``deferred`` to
     the day reload.
 
-    Rows must arrive in the order of ``loaded_at``. No prompt row can then be more than twice the
-    horizon behind another, so the watermark expires state without ever dropping one.
+    In the order of ``loaded_at``, no prompt row is more than twice the horizon behind another, so
+    the watermark expires state without dropping one. Rows out of that order are deferred as well.
     """
 
     def __init__(self, spark: SparkSession, root: str, horizon: timedelta = DAY):
@@ -86,22 +86,32 @@ class ProvisionalFlows(StreamJob):
             net_change=TOTAL,
             deferred_rows=LongType(),
         )
-        self.days = KeyedTable(spark, f"{root}/days", schema, key=MART_KEY)
+        self.days = KeyedTable(spark, f"{root}/days", schema, key=MART_KEY, month_of="dt")
         self.deferred = AppendTable(spark, f"{root}/deferred", RAW_TABLE_SCHEMA)
 
     def track(self, stream: DataFrame) -> DataFrame:
         valid = stream.where(is_stageable())
-        is_prompt = F.abs(micros_between("event_ts", "loaded_at")) <= micros(self.horizon)
         delay = f"{micros(2 * self.horizon + MINUTE)} microseconds"
         clock = F.timestamp_micros(F.unix_micros("event_ts") + micros(_WATERMARK_HEAD_START))
-        prompt = valid.where(is_prompt).withColumn("clock", clock).withWatermark("clock", delay)
-        unseen = first_sightings(prompt, ["clock", *EVENT_COLUMNS]).drop("clock")
-        return union_all([valid.where(~is_prompt), unseen])
+        prompt = valid.where(self._is_prompt()).withColumn("clock", clock)
+        unseen = first_sightings(
+            prompt.withWatermark("clock", delay),
+            self.stamp,
+            ["clock", *EVENT_COLUMNS],
+            loaded_at=F.col("loaded_at"),
+        )
+        # All rows also go past the state, where the watermark cannot take them.
+        return union_all([valid, unseen.drop("clock").withColumn("is_unseen", F.lit(True))])
+
+    def _is_prompt(self) -> Column:
+        return F.abs(micros_between("event_ts", "loaded_at")) <= micros(self.horizon)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        is_deferred = F.col("loaded_at").isNotNull()
+        is_deferred = ~self._is_prompt() | is_out_of_order()
+        rows = rows.where(is_deferred == F.col("is_unseen").isNull())
         day = utc_day("event_ts").alias("dt")
         return rows.groupBy("seller_id", day, _kept_whole(is_deferred)).agg(
+            F.max("loaded_at").alias("loaded_at"),
             F.count_if(~is_deferred).alias("events"),
             *flow_totals(F.when(~is_deferred, F.col("signed_amount"))),
             F.count_if(is_deferred).alias("deferred_rows"),

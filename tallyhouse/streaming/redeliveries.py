@@ -12,23 +12,25 @@ from tallyhouse.operators.throttle import throttled
 from tallyhouse.schema import EVENT_BODY_COLUMNS, RAW_SCHEMA
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import AppendTable, SnapshotTable
-from tallyhouse.streaming.job import StreamJob
+from tallyhouse.streaming.job import OrderedJob, is_out_of_order
 
 _DELIVERY = ["event_id", "loaded_at"]
 
 
-class RedeliveryFilter(StreamJob):
+class RedeliveryFilter(OrderedJob):
     """Passes an event on at first sight and suppresses its id for ``quiet_period`` from then on.
 
-    Rows must arrive in the order of ``loaded_at``. ``dropDuplicatesWithinWatermark`` forgets ids
-    only between batches, so its output depends on batching. This job's does not, and its ``memory``
-    holds only the ids whose quiet period is still running.
+    ``dropDuplicatesWithinWatermark`` forgets ids only between batches, so its output depends on
+    batching. This job's does not, and its ``memory`` holds only the ids whose quiet period is still
+    running. That is too little to judge a row that does not arrive in the order of ``loaded_at``,
+    so such rows are set aside in ``out_of_order``.
     """
 
     def __init__(self, spark: SparkSession, root: str, quiet_period: timedelta = DAY):
         super().__init__(spark, root)
         self.quiet_period = quiet_period
         self.emitted = AppendTable(spark, f"{root}/emitted", RAW_SCHEMA)
+        self.out_of_order = AppendTable(spark, f"{root}/out_of_order", RAW_SCHEMA)
         self.memory = SnapshotTable(
             spark, f"{root}/memory", StructType([RAW_SCHEMA[name] for name in _DELIVERY])
         )
@@ -38,11 +40,14 @@ class RedeliveryFilter(StreamJob):
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         first_copy = F.min(F.struct(*EVENT_BODY_COLUMNS)).alias("copy")
-        return rows.groupBy(_DELIVERY).agg(first_copy).select(*_DELIVERY, "copy.*")
+        keys = [*_DELIVERY, "reached"]
+        return rows.groupBy(keys).agg(first_copy).select(*keys, "copy.*")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        # A remembered delivery precedes the whole batch, so it starts its id's chain.
+        self.out_of_order.append(rows.where(is_out_of_order()), batch)
+        # A remembered delivery precedes the rest of its id's, so it starts their chain.
         remembered = self.memory.read(batch)
+        rows = rows.where(~is_out_of_order()).join(remembered, _DELIVERY, "left_anti")
         instants = rows.select(_DELIVERY).unionByName(remembered)
         dropped = throttled(instants, "event_id", "loaded_at", self.quiet_period)
         dropped = materialize(dropped, "suppressed-deliveries")

@@ -3,6 +3,8 @@
 A job that takes rows in any order needs none of this: it can read ``inputs.watch_table``.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,26 +13,44 @@ from tallyhouse.sources import files
 from tallyhouse.streaming.job import StreamJob
 
 
+class Backlog:
+    """Rows cut by the time column ``arrival`` into ``deliveries`` of similar size, under ``root``.
+
+    The rows of one instant stay together. Each delivery is gathered before it is written, so its
+    files are as many as its size asks for, however many tasks read the rows.
+    """
+
+    def __init__(self, rows: DataFrame, arrival: str, deliveries: int, root: str):
+        self._spark, self._waiting, self._inbox = rows.sparkSession, f"{root}/backlog", f"{root}/inbox"
+        instant = F.unix_micros(arrival)
+        self._cuts = _even_cuts(rows, instant, deliveries)
+        bounds = F.lit(self._cuts).cast("array<bigint>")
+        numbered = with_range_number(rows, "delivery", instant, bounds, len(self._cuts))
+        numbered.hint("rebalance", "delivery").write.parquet(self._waiting, partitionBy="delivery")
+        files.make_folder(self._spark, self._inbox)
+        reader = self._spark.readStream.schema(rows.schema)
+        self.stream = reader.parquet(self._inbox, recursiveFileLookup=True)
+
+    def deliver(self) -> Iterator[int]:
+        """Move one delivery after the other into the folder that ``stream`` watches."""
+        for number in range(len(self._cuts) + 1):
+            if files.exists(self._spark, waiting := f"{self._waiting}/delivery={number}"):
+                files.move(self._spark, waiting, f"{self._inbox}/delivery-{number}")
+                yield number
+
+
 def replay(job: StreamJob, rows: DataFrame, arrival: str, deliveries: int) -> DataFrame:
-    """Feed all ``rows`` to a new job, ordered by the time column ``arrival``; return its result.
+    """Feed all ``rows`` to one run of a new job, a batch per delivery, and return its result.
 
-    One pass cuts the rows into ``deliveries`` of similar size, keeping those of one instant
-    together. Each is then moved into ``<root>/inbox`` and makes one batch, for which the job
-    resumes from its checkpoint. Afterwards the job can go on watching that folder.
+    Afterwards the job can go on watching ``<root>/inbox``.
     """
-    spark, inbox, backlog = job.spark, f"{job.root}/inbox", f"{job.root}/backlog"
-    instant = F.unix_micros(arrival)
-    cuts = _even_cuts(rows, instant, deliveries)
-    bounds = F.lit(cuts).cast("array<bigint>")
-    numbered = with_range_number(rows, "delivery", instant, bounds, len(cuts))
-    numbered.write.parquet(backlog, partitionBy="delivery")
-
-    files.make_folder(spark, inbox)
-    stream = spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
-    for number in range(len(cuts) + 1):
-        if files.exists(spark, f"{backlog}/delivery={number}"):
-            files.move(spark, f"{backlog}/delivery={number}", f"{inbox}/delivery-{number}")
-            job.run_available(stream)
+    backlog = Backlog(rows.drop(*job.unread_columns), arrival, deliveries, job.root)
+    query = job.start(backlog.stream)
+    try:
+        for _ in backlog.deliver():
+            query.processAllAvailable()
+    finally:
+        query.stop()
     return job.result()
 
 

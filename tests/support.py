@@ -54,6 +54,13 @@ def frame(spark, rows, schema=RAW_SCHEMA):
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
 
 
+def deliver(job, *rows, schema=RAW_SCHEMA):
+    """Add rows to a streaming job's inbox, and run the job until it has taken them."""
+    inbox = f"{job.root}/inbox"
+    frame(job.spark, list(rows), schema).write.parquet(inbox, mode="append")
+    job.run_available(job.spark.readStream.schema(schema).parquet(inbox))
+
+
 def dicts(rows):
     """A DataFrame's rows as dicts, with times as UTC instants."""
     return rows.toArrow().to_pylist()
@@ -100,7 +107,7 @@ def run_sql(data_dir, sql):
 
 
 def assert_same_rows(actual, expected):
-    """Two Arrow tables hold the same columns and rows in any order, doubles to ten digits."""
+    """Two Arrow tables hold the same typed columns and rows in any order, doubles to ten digits."""
 
     def bag(table):
         return Counter(
@@ -108,7 +115,10 @@ def assert_same_rows(actual, expected):
             for row in table.to_pylist()
         )
 
-    assert actual.column_names == expected.column_names, (actual.schema, expected.schema)
+    def columns(table):
+        return [(field.name, str(field.type).partition(", tz")[0]) for field in table.schema]
+
+    assert columns(actual) == columns(expected), (actual.schema, expected.schema)
     found, wanted = bag(actual), bag(expected)
     surplus, lacking = found - wanted, wanted - found
     assert not surplus and not lacking, f"surplus {list(surplus)[:3]}, lacking {list(lacking)[:3]}"

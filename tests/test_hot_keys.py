@@ -54,7 +54,7 @@ def test_scans_equal_plain_windows(skewed):
     window = Window.partitionBy("key").orderBy("position")
     plain = skewed.withColumns(
         {
-            "number": F.row_number().over(window),
+            "number": F.row_number().over(window).cast("long"),
             "so_far": F.coalesce(F.sum(value).over(window), F.lit(0)),
             "in_all": F.sum(value).over(Window.partitionBy("key")),
             "before": F.lag(value).over(window),

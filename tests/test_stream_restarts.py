@@ -11,12 +11,13 @@ from tallyhouse.sources.archive import restore_uploads
 from tallyhouse.sources.inputs import read_table, watch_folder
 from tallyhouse.sources.uploads import watch_uploads
 from tallyhouse.streaming.alerts import OverdraftAlerts, PayoutVelocity, RefundBursts
+from tallyhouse.streaming.audit import DeliveryAudit
 from tallyhouse.streaming.ingest import MessageIngest, UploadAdmission
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.streaming.ledger import ChangeAdjustments, LiveBalances, LiveStaging
 from tallyhouse.streaming.metrics import HourlyFlows, ProvisionalFlows, QualityMetrics
 from tallyhouse.streaming.redeliveries import RedeliveryFilter
-from tallyhouse.streaming.replay import replay
+from tallyhouse.streaming.replay import Backlog
 from tests.support import (
     CLUSTER_SETTINGS,
     assert_same_rows,
@@ -75,7 +76,9 @@ def replayed(request, session, awkward_dir, tmp_path_factory, was_stopped):
     def run(name):
         kind, table, arrival = JOBS[name]
         job = kind(new_session(session, CLUSTER_SETTINGS), str(folder / name))
-        replay(job, read_table(job.spark, awkward_dir, table), arrival, deliveries=3)
+        backlog = Backlog(read_table(job.spark, awkward_dir, table), arrival, 3, job.root)
+        for _ in backlog.deliver():
+            job.run_available(backlog.stream)
         return job
 
     with running_ahead(request, run) as result:
@@ -90,6 +93,21 @@ def test_batches_and_stops_change_nothing(replayed, was_stopped, awkward_dir, na
     assert_same_rows(job.result().toArrow(), expected)
 
 
+def test_the_delivery_audit_is_the_same_across_batches_and_stops(
+    spark, as_on_a_cluster, awkward_dir, tmp_path, was_stopped
+):
+    job = DeliveryAudit(spark, str(tmp_path))
+    changes, messages = (
+        Backlog(read_table(spark, awkward_dir, table), arrival, 2, str(tmp_path / table))
+        for table, arrival in (("event_changes", "changed_at"), ("event_messages", "received_at"))
+    )
+    for _ in zip(changes.deliver(), messages.deliver(), strict=True):
+        job.run_available(job.merged(changes.stream, messages.stream))
+    assert was_stopped(job)
+    expected = run_sql(awkward_dir, streams.STREAM_DELIVERY_AUDIT_SQL)
+    assert_same_rows(job.result().toArrow(), expected)
+
+
 def test_uploads_are_admitted_once_across_batches_and_stops(
     spark, as_on_a_cluster, awkward_dir, tmp_path, was_stopped
 ):

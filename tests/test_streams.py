@@ -1,30 +1,18 @@
 """Streaming jobs on cases small enough to check by eye."""
 
-import pytest
-
 from tallyhouse.schema import RAW_SCHEMA
 from tallyhouse.streaming.alerts import RefundBursts
 from tallyhouse.streaming.ledger import LiveBalances, LiveStaging
 from tallyhouse.streaming.metrics import HourlyFlows, ProvisionalFlows
 from tallyhouse.streaming.redeliveries import RedeliveryFilter
 from tallyhouse.streaming.replay import replay
-from tests.support import at, event, frame, june, values
+from tests.support import at, deliver, event, frame, june, values
 
 
 def refunds(*times):
     return [event(time, f"2026-06-01 {time}", signed="-1", event_type="refund") for time in times]
 
 
-@pytest.fixture
-def deliver(spark, tmp_path):
-    def run(job, *rows):
-        inbox = str(tmp_path / "inbox")
-        frame(spark, list(rows)).write.parquet(inbox, mode="append")
-        job.run_available(spark.readStream.schema(RAW_SCHEMA).parquet(inbox))
-
-    return run
-
-
 def test_a_replay_keeps_arrival_order_and_never_splits_an_instant(spark, tmp_path):
     rows = [event(f"e{n}", loaded_at=at(f"2026-06-0{1 + n % 5}")) for n in range(50)]
     job = RedeliveryFilter(spark, str(tmp_path))
@@ -35,7 +23,7 @@ def test_a_replay_keeps_arrival_order_and_never_splits_an_instant(spark, tmp_pat
     ]
 
 
-def test_a_late_earlier_copy_moves_its_money_and_restates_later_days(spark, tmp_path, deliver):
+def test_a_late_earlier_copy_moves_its_money_and_restates_later_days(spark, tmp_path):
     job = LiveBalances(spark, str(tmp_path))
     deliver(job, event("a", "2026-06-02"), event("b", "2026-06-03"), event("c", seller="idle"))
     deliver(job, event("a", "2026-06-01", "S2"), event("b", "2026-06-04"))
@@ -47,7 +35,7 @@ def test_a_late_earlier_copy_moves_its_money_and_restates_later_days(spark, tmp_
     assert "idle" not in values(job.mart.written_by(1), "seller_id")
 
 
-def test_a_copy_that_displaced_another_can_be_displaced_in_turn(spark, tmp_path, deliver):
+def test_a_copy_that_displaced_another_can_be_displaced_in_turn(spark, tmp_path):
     job = LiveBalances(spark, str(tmp_path))
     deliver(job, event("a", "2026-06-09", "S9"), event("a", "2026-06-04", "S4"))
     for day in (3, 5, 2):
@@ -55,7 +43,7 @@ def test_a_copy_that_displaced_another_can_be_displaced_in_turn(spark, tmp_path,
     assert values(job.result(), "seller_id", "dt", "running_balance") == [("S2", june(2), 2)]
 
 
-def test_provisional_flows_forget_old_events_and_lose_none(spark, tmp_path, deliver):
+def test_provisional_flows_forget_old_events_and_lose_none(spark, tmp_path):
     job, first = ProvisionalFlows(spark, str(tmp_path)), event("a", "2026-06-01")
     deliver(job, first)
     deliver(job, first | {"loaded_at": at("2026-06-02")})
@@ -84,7 +72,7 @@ def test_batches_of_one_run_are_told_apart(spark, tmp_path):
     assert values(job.result(), "event_ts") == [at("2026-06-02")]
 
 
-def test_live_staging_stays_right_while_its_table_merges_layers(spark, tmp_path, deliver):
+def test_live_staging_stays_right_while_its_table_merges_layers(spark, tmp_path):
     job = LiveStaging(spark, str(tmp_path))
     job.table.max_layers = 2
     for day in (4, 3, 2):
@@ -93,7 +81,7 @@ def test_live_staging_stays_right_while_its_table_merges_layers(spark, tmp_path,
     assert min(values(job.result(), "event_ts")) == at("2026-06-02")
 
 
-def test_a_balance_is_carried_over_days_that_a_batch_does_not_read(spark, tmp_path, deliver):
+def test_a_balance_is_carried_over_days_that_a_batch_does_not_read(spark, tmp_path):
     job = LiveBalances(spark, str(tmp_path))
     deliver(job, event("a", "2026-06-01"), event("b", "2026-06-05", signed="1"))
     deliver(job, event("c", "2026-06-09", signed="100"))
@@ -103,7 +91,7 @@ def test_a_balance_is_carried_over_days_that_a_batch_does_not_read(spark, tmp_pa
     assert values(job.mart.written_by(2), "dt") == [june(3), june(5), june(7)]
 
 
-def test_a_late_refund_joins_two_bursts(spark, tmp_path, deliver):
+def test_a_late_refund_joins_two_bursts(spark, tmp_path):
     job = RefundBursts(spark, str(tmp_path))
     deliver(job, *refunds("09:00", "09:10", "09:20", "10:20", "10:21", "10:22"))
     assert values(job.result(), "refunds") == [3, 3]
@@ -111,7 +99,7 @@ def test_a_late_refund_joins_two_bursts(spark, tmp_path, deliver):
     assert values(job.result(), "first_ts", "refunded") == [(at("2026-06-01 09:00"), 7)]
 
 
-def test_a_burst_that_was_merged_away_stays_away(spark, tmp_path, deliver):
+def test_a_burst_that_was_merged_away_stays_away(spark, tmp_path):
     job = RefundBursts(spark, str(tmp_path))
     for times in (["01:00", "10:00"], ["09:30"], ["10:30", "23:00"]):
         deliver(job, *refunds(*times))
@@ -119,7 +107,7 @@ def test_a_burst_that_was_merged_away_stays_away(spark, tmp_path, deliver):
     assert values(job.runs.read(), "refunds") == [1, 1, 3]
 
 
-def test_ids_are_forgotten_after_their_quiet_period(spark, tmp_path, deliver):
+def test_ids_are_forgotten_after_their_quiet_period(spark, tmp_path):
     job = RedeliveryFilter(spark, str(tmp_path))
     deliver(job, event("a", "2026-06-01 00:00"), event("b", "2026-06-01 12:00"))
     deliver(job, event("a", "2026-06-02 00:00"), event("c", "2026-06-02 01:00"))
@@ -127,7 +115,7 @@ def test_ids_are_forgotten_after_their_quiet_period(spark, tmp_path, deliver):
     assert values(job.result(), "event_id") == ["a", "b", "c"]
 
 
-def test_late_events_are_set_aside_with_the_day_to_reload(spark, tmp_path, deliver):
+def test_late_events_are_set_aside_with_the_day_to_reload(spark, tmp_path):
     job = HourlyFlows(spark, str(tmp_path))
     deliver(job, event("prompt"), event("late", loaded_at=at("2026-06-02 10:00:01")))
     assert values(job.late_events.read(), "event_id", "dt") == [("late", june(1))]
