@@ -82,7 +82,7 @@ def _grow(examples: Examples, is_target: np.ndarray, covered: np.ndarray) -> Rul
             for name, values in examples.items()
             for is_above in (True, False)
         ]
-        gain, condition = max(options, key=lambda option: option[0])
+        gain, _, condition = max(options, key=lambda option: option[:2])
         if gain <= 0:
             break
         rule += (condition,)
@@ -92,15 +92,18 @@ def _grow(examples: Examples, is_target: np.ndarray, covered: np.ndarray) -> Rul
 
 def _best_cut(
     name: str, is_above: bool, values: np.ndarray, is_target: np.ndarray
-) -> tuple[float, Condition | None]:
+) -> tuple[float, float, Condition | None]:
+    """The best cut's gain, the relative width of the gap it lies in, which settles ties, and it."""
     order = np.argsort(-values if is_above else values, kind="stable")
     values, targets = values[order], np.cumsum(is_target[order])
     lasts = np.flatnonzero((values[:-1] != values[1:]) & (targets[:-1] > 0))
     if not len(lasts):
-        return 0, None
+        return 0, 0, None
     gains = targets[lasts] * np.log2(targets[lasts] / (lasts + 1) / is_target.mean())
     last = lasts[gains.argmax()]
-    return gains.max(), Condition(name, is_above, _between(*sorted(values[last : last + 2])))
+    low, high = sorted(values[last : last + 2])
+    margin = (high - low) / (abs(high) + abs(low))
+    return gains.max(), margin, Condition(name, is_above, _between(low, high))
 
 
 def _between(low: float, high: float) -> float:
