@@ -6,13 +6,16 @@ No step ever writes a row per pair:
 2. Representatives are shuffled on their band hashes. A bucket's smallest id is its leader.
 3. Buckets with the same leader form a group, so a text travels once per leader, not once per band.
    Two texts that share several leaders are compared only under the smallest.
-4. A group is cut into blocks of bounded size, and each pair of blocks is a tile of its own.
-5. A tile verifies its candidates on their full n-gram sets. It reports, per text, a count of links
-   and one link that stands for them all, from which the classes follow as connected components.
+4. In a large group, the texts within half the allowed distance of its typical n-grams form a clique.
+   The Jaccard distance is a metric, so they are all linked without being compared, and a flood of
+   near copies costs linear time.
+5. Groups are cut into blocks of bounded size. Each pair of blocks, unless both are of one clique, is
+   a tile of its own.
+6. A tile verifies its candidates on their full n-gram sets (see ``tiles``). It reports, per text, a
+   count of links and one link that stands for them all. The classes are the connected components.
 """
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +24,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import offsets_of
 from tallyhouse.llm.columns import text_or_empty, unused_name
-from tallyhouse.llm.minhash import Banding, jaccard, word_grams
+from tallyhouse.llm.minhash import Banding, word_grams
+from tallyhouse.llm.tiles import CLIQUE_SCHEMA, LINK_SCHEMA, clique_members, verified_links
 from tallyhouse.llm.workers import over_texts
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.skew import salted_join
 from tallyhouse.sources.scratch import materialize
 
+# About so many texts of a large group vote on which n-grams are typical of it.
+_VOTERS = 31
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -61,10 +68,8 @@ def similarity_classes(
     originals = originals.agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
     originals = materialize(originals, "originals")
 
-    candidates = materialize(_candidates(signed, originals), "candidates")
-    tiles = _tiles(candidates, texts, similarity).groupBy("leader", "low", "high")
-    verify = partial(_verify_tile, similarity)
-    links = tiles.applyInArrow(lambda tile: verify(tile), "original long, root long, n_links long")
+    candidates = _one_row_per_id(texts.join(_candidates(signed, originals), "doc_id"), "doc_id", "text")
+    links = _links(materialize(candidates, "candidates"), similarity)
     classes = materialize(_classes(materialize(links, "links"), originals), "classes")
 
     placed = salted_join(signed, classes, ["digest"], "copies", ["doc_id"], "left")
@@ -131,74 +136,88 @@ def _candidates(signed: DataFrame, originals: DataFrame) -> DataFrame:
     return distinct.select("doc_id", "bytes", "copies").join(led, "doc_id")
 
 
-def _tiles(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each candidate's text once for every tile (``leader``, ``low``, ``high``) of its ``block``."""
-    leader = F.explode(F.array_distinct("buckets.leader")).alias("leader")
-    fill = F.greatest(F.count("*") / similarity.block_texts, F.sum("bytes") / similarity.block_bytes)
-    members = candidates.select("doc_id", "bytes", leader)
-    groups = members.groupBy("leader").agg(F.count("*").alias("size"), F.ceil(fill).alias("blocks"))
-    divided = materialize(groups.where(F.col("blocks") > 1), "groups")
-    seats = salted_join(members, divided, ["leader"], "size", ["doc_id"], "left").groupBy("doc_id")
-    seat = F.struct("leader", F.coalesce("blocks", F.lit(1)).alias("blocks"))
-    seated = candidates.join(seats.agg(F.collect_list(seat).alias("seats")), "doc_id")
-
-    rows = _one_row_per_id(texts.join(seated, "doc_id"), "doc_id", "text")
-    rows = rows.select("doc_id", "text", "copies", "buckets", F.inline("seats"))
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    ends = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-    return rows.withColumns(ends).drop("blocks", "other")
-
-
-def _verify_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:
-    tile = tile.sort_by("doc_id")
-    ids, copies, blocks = (tile[name].to_numpy() for name in ("doc_id", "copies", "block"))
-    leader, low, high = (tile[name][0].as_py() for name in ("leader", "low", "high"))
-    left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-
-    linked = _first_meet_under(leader, tile["buckets"].combine_chunks(), left, right)
-    if low == high:
-        linked = np.triu(linked, 1)
-    if linked.any():
-        texts = tile["text"].combine_chunks()
-        linked &= jaccard(texts, left, right, similarity.words) >= similarity.threshold
-
-    n_links = np.zeros(len(ids), np.int64)
-    n_links[left] += linked @ copies[right]
-    n_links[right] += copies[left] @ linked
-    roots = ids[_smallest_connected(linked, left, right, len(ids))]
-    return pa.table({"original": ids, "root": roots, "n_links": n_links}).filter(n_links > 0)
-
-
-def _first_meet_under(
-    leader: int, buckets: pa.ListArray, left: np.ndarray, right: np.ndarray
-) -> np.ndarray:
-    """Which pairs share a bucket of ``leader``, and none of a smaller leader."""
-    holders = buckets.value_parent_indices().to_numpy()
-    bands, leaders = (field.to_numpy() for field in buckets.flatten().flatten())
-    known, ranks = np.unique(leaders, return_inverse=True)
-    own = np.searchsorted(known, leader)
-    led_by = np.full((bands.max() + 1, len(buckets)), len(known), np.int32)
-    led_by[bands, holders] = ranks
-    first = np.full((len(left), len(right)), len(known), np.int32)
-    for band in led_by[led_by.min(axis=1) <= own]:
-        np.minimum(first, band[right], out=first, where=band[left, None] == band[right])
-    return first == own
-
-
-def _smallest_connected(
-    linked: np.ndarray, left: np.ndarray, right: np.ndarray, count: int
-) -> np.ndarray:
-    """For each of ``count`` rows, the first row that links between the two sides lead to."""
-    a, b = np.nonzero(linked)
-    a, b, roots = left[a], right[b], np.arange(count)
-    while len(a):
-        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-        is_open = roots[a] != roots[b]
-        a, b = roots[a[is_open]], roots[b[is_open]]
-    return roots
+def _links(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Rows that each give an ``original`` some of its ``n_links``, and a ``root`` of its class."""
+    seats = _seats(candidates.withColumn("clique", F.lit(None).cast("long")), similarity)
+    cliques = materialize(_cliques(seats, similarity), "cliques")
+    if cliques.isEmpty():
+        return _tile_links(seats, similarity)
+
+    totals = cliques.groupBy("clique").agg(
+        F.min("doc_id").alias("root"), F.sum("copies").alias("size")
+    )
+    inside = salted_join(cliques, totals, ["clique"], "size", ["doc_id"]).select(
+        F.col("doc_id").alias("original"), "root", (F.col("size") - F.col("copies")).alias("n_links")
+    )
+    seats = _seats(candidates.join(cliques.drop("copies"), "doc_id", "left"), similarity)
+    return inside.unionByName(_tile_links(seats, similarity))
+
+
+def _seats(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each candidate once per ``leader``, and for groups of more than a block how they are cut.
+
+    The group's largest clique is its ``core`` and fills ``core_blocks``. The rest fills ``blocks``.
+    """
+    members = candidates.withColumn("leader", F.explode(F.array_distinct("buckets.leader")))
+    room = F.greatest("bytes", F.lit(similarity.block_bytes // similarity.block_texts))
+    sections = members.groupBy("leader", "clique").agg(
+        F.count("*").alias("size"), F.sum(room).alias("room")
+    )
+    groups = sections.groupBy("leader").agg(
+        F.sum("size").alias("size"),
+        F.sum("room").alias("room"),
+        F.max(F.when(F.col("clique").isNotNull(), F.struct("room", "clique"))).alias("core"),
+    )
+    core_room = F.coalesce("core.room", F.lit(0))
+    large = groups.where(F.col("room") > similarity.block_bytes).select(
+        "leader",
+        "size",
+        F.col("core.clique").alias("core"),
+        F.ceil(core_room / similarity.block_bytes).alias("core_blocks"),
+        F.ceil((F.col("room") - core_room) / similarity.block_bytes).alias("blocks"),
+    )
+    return salted_join(members, materialize(large, "groups"), ["leader"], "size", ["doc_id"], "left")
+
+
+def _cliques(seats: DataFrame, similarity: Similarity) -> DataFrame:
+    """The texts that belong to the ``clique`` of their largest group. All its blocks get the voters."""
+    by_size = Window.partitionBy("doc_id").orderBy(F.desc("size"), "leader")
+    homes = seats.dropna(subset="size").withColumn("choice", F.row_number().over(by_size))
+    homes = homes.where(F.col("choice") == 1)
+    draw, blocks = F.xxhash64("doc_id"), F.col("blocks")
+    is_voter = F.pmod(draw, F.greatest(blocks, F.ceil(F.col("size") / _VOTERS))) == 0
+    visited = F.when(is_voter, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(F.pmod(draw, blocks)))
+    visits = homes.withColumn("block", F.explode(visited)).select(
+        "leader",
+        "block",
+        "doc_id",
+        "text",
+        "copies",
+        is_voter.alias("is_voter"),
+        (F.col("block") == F.pmod(draw, blocks)).alias("is_home"),
+    )
+    return visits.groupBy("leader", "block").applyInArrow(
+        lambda block: clique_members(block, similarity.words, similarity.threshold), CLIQUE_SCHEMA
+    )
+
+
+def _tile_links(seats: DataFrame, similarity: Similarity) -> DataFrame:
+    seats = seats.fillna({"blocks": 1, "core_blocks": 0})
+    draw, blocks, in_core = F.xxhash64("doc_id"), F.col("blocks"), F.col("clique") == F.col("core")
+    # The core's blocks come last, and meet only the ones before them.
+    block = F.when(in_core, blocks + F.pmod(draw, "core_blocks")).otherwise(F.pmod(draw, blocks))
+    met = F.when(in_core, blocks).otherwise(blocks + F.col("core_blocks"))
+    tiles = seats.where(met > 0).withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
+    tiles = tiles.select(
+        "leader",
+        F.least(block, "other").alias("low"),
+        F.greatest(block, "other").alias("high"),
+        block.alias("block"),
+        *["doc_id", "text", "copies", "buckets", "clique"],
+    )
+    return tiles.groupBy("leader", "low", "high").applyInArrow(
+        lambda tile: verified_links(tile, similarity.words, similarity.threshold), LINK_SCHEMA
+    )
 
 
 def _classes(links: DataFrame, originals: DataFrame) -> DataFrame:

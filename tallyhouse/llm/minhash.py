@@ -78,14 +78,26 @@ def word_grams(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     return scramble(runs[np.arange(offsets[-1]) + np.repeat(shifts, np.diff(offsets))]), offsets
 
 
-def jaccard(texts: pa.Array, left: np.ndarray, right: np.ndarray, n: int) -> np.ndarray:
-    """The similarity of the full n-gram sets of each text in ``left`` and each other in ``right``."""
+def _sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every distinct pair of an n-gram's number and a text that holds it, and the sets' sizes."""
     grams, offsets = word_grams(texts, n)
     numbers = pa.array(grams).dictionary_encode().indices.to_numpy().astype(np.int64)
     entries = np.sort(numbers * len(texts) + owners(offsets))
     gram, holder = np.divmod(entries[np.diff(entries, prepend=-1) > 0], len(texts))
-    sizes = np.bincount(holder, minlength=len(texts))
+    return gram, holder, np.bincount(holder, minlength=len(texts))
+
+
+def jaccard_with_majority(texts: pa.Array, is_voter: np.ndarray, n: int) -> np.ndarray:
+    """Each text's similarity to the set of those n-grams that most of the voting texts hold."""
+    gram, holder, sizes = _sets(texts, n)
+    is_typical = np.bincount(gram, is_voter[holder]) > is_voter.sum() / 2
+    common = np.bincount(holder, is_typical[gram])
+    return common / (sizes + is_typical.sum() - common)
 
+
+def jaccard(texts: pa.Array, left: np.ndarray, right: np.ndarray, n: int) -> np.ndarray:
+    """The similarity of the full n-gram sets of each text in ``left`` and each other in ``right``."""
+    gram, holder, sizes = _sets(texts, n)
     is_shared = np.bincount(gram) > 1
     column, holder = offsets_of(is_shared)[gram[is_shared[gram]]], holder[is_shared[gram]]
     columns, step = is_shared.sum(), max(1, _MATRIX_ENTRIES // len(texts))
