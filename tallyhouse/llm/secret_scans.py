@@ -1,7 +1,8 @@
 """Finds credentials in texts, and blanks them out."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.key_formats import from_base64, private_key, web_token
+from tallyhouse.llm.key_formats import PEM_START, bytes_needed, from_base64, private_key, web_token
 from tallyhouse.llm.workers import over_texts
 
 # Kinds that a pattern alone reports: the pattern, and the least length of its group ``secret``.
@@ -35,6 +36,7 @@ _ANY_SIGN = "|".join(
 _AT_WORD_START = r"(?:(?<![A-Za-z0-9])|(?<=\\n))"
 # Encoded keys are wrapped, and in JSON or source code their line breaks are escaped.
 _WRAP = r"(?:\r?\n|(?:\\r)?\\n)[ \t]*"
+_LONGEST_WRAP = 256
 _BASE64_RUN = re.compile(rf"(?:{_WRAP})?([A-Za-z0-9+/_-]+)")
 _HEX_RUN = re.compile(rf":?(?:{_WRAP})?((?:[0-9A-Fa-f]{{2}})+)")
 _TOKEN = re.compile(rf"{_AT_WORD_START}(?={_TOKEN_START})[\w-]+(?:\.[\w-]*){{2,4}}", re.ASCII)
@@ -66,36 +68,47 @@ def _token_spans(text: str) -> Iterator[_Span]:
             yield _Span(kind, match.start(), at, match.start())
 
 
-def _digits(text: str, at: int, run: re.Pattern, wanted: int) -> tuple[str, int]:
-    """Up to ``wanted`` digits from ``at`` on, across line breaks, and where the last one ends."""
-    lines = []
-    while wanted and (match := run.match(text, at, at + wanted + 256)):
-        lines.append(match[1][:wanted])
-        wanted -= len(lines[-1])
-        at = match.start(1) + len(lines[-1])
-    return "".join(lines), at
+@dataclass(frozen=True)
+class _Encoding:
+    start: str
+    run: re.Pattern
+    decode: Callable[[str], bytes]
+    digit_bits: int
+
+    def read(self, text: str, at: int, size: int) -> tuple[bytes, int]:
+        """Up to ``size`` bytes from ``at`` on, across line breaks, and where their digits end."""
+        lines, wanted = [], -(-size * 8 // self.digit_bits)
+        while wanted and (match := self.run.match(text, at, at + wanted + _LONGEST_WRAP)):
+            lines.append(match[1][:wanted])
+            wanted -= len(lines[-1])
+            at = match.start(1) + len(lines[-1])
+        return self.decode("".join(lines)), at
+
+
+_ENCODINGS = (
+    _Encoding(_BASE64_START, _BASE64_RUN, from_base64, 6),
+    _Encoding(_HEX_START, _HEX_RUN, bytes.fromhex, 4),
+)
 
 
 def _key_spans(text: str) -> Iterator[_Span]:
-    for start, run, decode, bits in (
-        (_BASE64_START, _BASE64_RUN, from_base64, 6),
-        (_HEX_START, _HEX_RUN, bytes.fromhex, 4),
-    ):
-        starts, at = re.compile(_AT_WORD_START + start), 0
+    for encoding in _ENCODINGS:
+        starts, at = re.compile(_AT_WORD_START + encoding.start), 0
         while match := starts.search(text, at):
-            at = match.end()
-            # This is room for an RSA key of 65,536 bits, four times what any library makes.
-            data = decode(_digits(text, match.start(), run, 2**17)[0])
+            start, at = match.span()
+            head, _ = encoding.read(text, start, 15)
+            data, _ = encoding.read(text, start, bytes_needed(head))
             if key := private_key(data) or _encoded_key_file(data):
                 kind, length = key
-                at = _digits(text, match.start(), run, -(-length * 8 // bits))[1]
-                yield _Span(kind, match.start(), _PADDING.match(text, at).end(), match.start())
+                _, at = encoding.read(text, start, length)
+                yield _Span(kind, start, _PADDING.match(text, at).end(), start)
 
 
 def _encoded_key_file(data: bytes) -> tuple[str, int] | None:
     """A PEM file that was encoded once more, as configuration files like to keep them."""
-    inner = data.startswith(b"-----BEGIN") and next(_key_spans(data.decode("latin-1")), None)
-    return (inner.kind, len(data)) if inner else None
+    whole = re.match(PEM_START + rb".*-----\r?\n?", data, re.DOTALL)
+    inner = whole and next(_key_spans(whole[0].decode("latin-1")), None)
+    return (inner.kind, whole.end()) if inner else None
 
 
 def _scan(texts: pa.Array) -> pa.Array:
