@@ -3,10 +3,11 @@
 from collections.abc import Mapping
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import with_range_number
+from tallyhouse.frames import union_all, with_range_number
+from tallyhouse.llm.batches import offsets_of
 from tallyhouse.sources.scratch import materialize
 
 # A bucket is numbered in 4,096 even ranges of a hash, so that no task gets all of it.
@@ -69,13 +70,27 @@ def pack(
     sequences = materialize(_sequences(docs, doc_id, length, max_length), "sequences")
     filled = sequences.where(F.col("n_tokens") > 0)
     # The histogram has at most max_length rows.
-    boundaries = optimal_boundaries(dict(filled.groupBy("n_tokens").count().collect()), buckets)
-    bounds = F.lit(boundaries).cast("array<long>")
+    histogram = dict(filled.groupBy("n_tokens").count().collect())
+    boundaries = np.array(optimal_boundaries(histogram, buckets), int)
+    capacities = batch_tokens // boundaries
+    sizes = np.bincount(boundaries.searchsorted(list(histogram)), list(histogram.values()))
+    first_batches = offsets_of(np.ceil(sizes / capacities))
+
+    bucketed = with_range_number(filled, "bucket", F.col("n_tokens"), _array(boundaries), buckets)
+    length, capacity, first_batch = (
+        F.get(_array(values), F.col("bucket")) for values in (boundaries, capacities, first_batches)
+    )
+    placed = _numbered(bucketed).select(
+        *bucketed.columns,
+        length.alias("padded_length"),
+        (first_batch + F.call_function("div", F.col("place"), capacity)).alias("batch_id"),
+        (F.col("place") % capacity).cast("int").alias("slot"),
+    )
+    return union_all([placed, sequences.where(F.col("n_tokens") == 0)])
+
 
-    bucketed = with_range_number(filled, "bucket", F.col("n_tokens"), bounds, buckets)
-    bucketed = bucketed.withColumn("padded_length", F.get(bounds, F.col("bucket")))
-    empty = sequences.where(F.col("n_tokens") == 0)
-    return _batched(bucketed, batch_tokens).unionByName(empty, allowMissingColumns=True)
+def _array(values: np.ndarray) -> Column:
+    return F.lit(values.tolist()).cast("array<long>")
 
 
 def _sequences(docs: DataFrame, doc_id: str, length: str, max_length: int) -> DataFrame:
@@ -90,27 +105,15 @@ def _sequences(docs: DataFrame, doc_id: str, length: str, max_length: int) -> Da
     )
 
 
-def _batched(sequences: DataFrame, batch_tokens: int) -> DataFrame:
+def _numbered(sequences: DataFrame) -> DataFrame:
+    """Add each sequence's ``place`` in its bucket, from 0."""
     draw = F.xxhash64("doc_id", "part")
-    capacity = F.call_function("div", F.lit(batch_tokens), F.col("padded_length"))
     ranged = sequences.withColumn("range", F.shiftright(draw, 64 - _RANGE_BITS))
-
     # One row per bucket and range, whatever the size of the data.
-    sizes = ranged.groupBy("padded_length", "range").count()
-    of_bucket = Window.partitionBy("padded_length").orderBy("range")
-    through = F.sum("count").over(of_bucket)
-    before = through - F.col("count")
-    sizes = sizes.withColumns(
-        {"rows_before": before, "opened": F.ceil(through / capacity) - F.ceil(before / capacity)}
-    )
-    in_all = F.sum("opened").over(Window.orderBy("padded_length", "range"))
-    first_batch = (in_all - F.sum("opened").over(of_bucket)).alias("first_batch")
-    starts = sizes.select("padded_length", "range", "rows_before", first_batch)
+    sizes = ranged.groupBy("bucket", "range").count()
+    before = F.sum("count").over(Window.partitionBy("bucket").orderBy("range")) - F.col("count")
+    starts = sizes.select("bucket", "range", before.alias("rows_before"))
 
     in_range = Window.partitionBy("bucket", "range").orderBy(draw, "doc_id", "part", "n_tokens")
     place = F.col("rows_before") + F.row_number().over(in_range) - 1
-    return ranged.join(F.broadcast(starts), ["padded_length", "range"]).select(
-        *sequences.columns,
-        (F.col("first_batch") + F.call_function("div", place, capacity)).alias("batch_id"),
-        (place % capacity).cast("int").alias("slot"),
-    )
+    return ranged.join(F.broadcast(starts), ["bucket", "range"]).withColumn("place", place)
