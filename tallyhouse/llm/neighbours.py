@@ -95,7 +95,7 @@ class _Index:
             yield starts, values.searchsorted(centre + _HALF_WIDTH * radii, "right") - starts
 
     def _first_radii(self, centres: np.ndarray) -> np.ndarray:
-        tried = 2 / _GROWTH ** np.arange(24)
+        tried = np.geomspace(2, 0.01, 100)
         sizes = [sizes for _, sizes in self._windows(centres[:16], tried[:, None])]
         too_wide = np.mean(sizes, axis=0) > _FIRST_COVERAGE * len(self._vectors)
         return tried[np.maximum(too_wide.sum(axis=0) - 1, 0)]
