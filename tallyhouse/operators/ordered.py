@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.frames import join_null_safe
 from tallyhouse.functions.money import or_zero
-from tallyhouse.session import lasting_partitions
-from tallyhouse.sources.buckets import MAX_BUCKETS, Buckets
+from tallyhouse.sources.buckets import Buckets
 
 _BLOCK = "_block"
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
@@ -100,8 +99,7 @@ def scan_in_order(
     # Range bounds come from a sample, so the blocks are written down before they are used twice.
     # Each is a file of a bucketed table, from which the window needs no second shuffle.
     ranged = rows.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id())
-    buckets = Buckets([_BLOCK], min(lasting_partitions(rows.sparkSession), MAX_BUCKETS))
-    blocks = buckets.materialize(ranged, "blocks", gather=False)
+    blocks = Buckets.lasting(rows.sparkSession, _BLOCK).materialize(ranged, "blocks", gather=False)
 
     # Each cut splits at most one key, the last of the block before it. Both broadcasts therefore
     # hold at most two rows per shuffle partition, whatever the size of the data.

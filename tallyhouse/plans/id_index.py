@@ -11,7 +11,6 @@ from pyspark.sql.types import DateType, StringType
 
 from tallyhouse.functions.dates import utc_day
 from tallyhouse.schema import layout
-from tallyhouse.session import lasting_partitions
 from tallyhouse.sources.buckets import Buckets
 
 _SCHEMA = layout(event_id=StringType(), dt=DateType(), write_id=StringType())
@@ -33,8 +32,8 @@ class IdIndex:
     @classmethod
     def of(cls, events: DataFrame, folder: str) -> "IdIndex":
         """A new index of staged events, below ``folder``."""
-        empty = cls(f"{folder}/{uuid.uuid4().hex}", lasting_partitions(events.sparkSession), {})
-        return empty.replaced_from(date.min, events)
+        buckets = Buckets.lasting(events.sparkSession, "event_id").count
+        return cls(f"{folder}/{uuid.uuid4().hex}", buckets, {}).replaced_from(date.min, events)
 
     def replaced_from(self, day: date, events: DataFrame) -> "IdIndex":
         """The index in which ``events`` are all the staged events of ``day`` and later."""

@@ -24,6 +24,7 @@ from tallyhouse.operators.statements import openings_after
 from tallyhouse.plans.id_index import IdIndex
 from tallyhouse.plans.warehouse import DailyMart, Warehouse
 from tallyhouse.schema import EVENT_SCHEMA, MART_COLUMNS, MART_SCHEMA, MAX_AMOUNT, TOTAL, layout
+from tallyhouse.sources.buckets import Buckets
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import PartitionedTable, SnapshotTable
 
@@ -50,12 +51,18 @@ def stored_models(warehouse: Warehouse) -> Models:
     return Models(spark.table(warehouse.staging_name), spark.table(warehouse.mart_name))
 
 
+def staged_once(raw: DataFrame) -> DataFrame:
+    """The staged events written down for several readers, still grouped by the hash of their id."""
+    buckets = Buckets.lasting(raw.sparkSession, "event_id")
+    return buckets.materialize(stage_events(raw), "staged", gather=False)
+
+
 def rebuild_mart(warehouse: Warehouse, index_ids: bool = False) -> Models:
     """Recompute the mart from the whole raw table and define the views.
 
     History is staged once, for the mart and its tests alike. ``index_ids`` prepares for refreshes.
     """
-    events = materialize(stage_events(warehouse.raw.read()), "staged")
+    events = staged_once(warehouse.raw.read())
     index = asdict(IdIndex.of(events, warehouse.path(_INDEX_FOLDER))) if index_ids else None
     warehouse.mart.replace(daily_balances(events), id_index=index)
     warehouse.register()

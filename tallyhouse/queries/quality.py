@@ -12,7 +12,7 @@ from tallyhouse.operators.balances import daily_balances
 from tallyhouse.operators.quality import Gate, incidents
 from tallyhouse.operators.staging import stage_events
 from tallyhouse.plans.monitoring import metrics_table, record_history
-from tallyhouse.queries import staging
+from tallyhouse.plans.transforms import staged_once
 from tallyhouse.queries.common import (
     BAD_AMOUNT,
     BAD_DOMAIN,
@@ -31,7 +31,6 @@ from tallyhouse.schema import (
     RAW_SCHEMA,
 )
 from tallyhouse.sources.inputs import read_raw_days, read_raw_events, read_table
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.uploads import read_uploads
 
 RAW_FLAGS_SQL = f"""
@@ -179,7 +178,7 @@ def model_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``data_tests.require_passed`` turns a failure among them into an exception.
     """
-    staged = materialize(staging.stage_events(spark, data_dir), "staged")
+    staged = staged_once(read_raw_events(spark, data_dir))
     mart = empty_warehouse(spark).mart
     mart.replace(daily_balances(staged))
     return data_tests.run_model_tests(staged, mart.read())

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.frames import sql_text
+from tallyhouse.session import lasting_partitions
 from tallyhouse.sources import files
 from tallyhouse.sources.scratch import scratch_path
 
 # Spark's own limit.
-MAX_BUCKETS = 100_000
+_MAX_BUCKETS = 100_000
 
 
 @dataclass(frozen=True)
@@ -25,6 +26,11 @@ class Buckets:
     key: Sequence[str]
     count: int
 
+    @classmethod
+    def lasting(cls, spark: SparkSession, *key: str) -> "Buckets":
+        """As many buckets as a shuffle has partitions, so that each of those fills one."""
+        return cls(key, min(lasting_partitions(spark), _MAX_BUCKETS))
+
     def write(self, rows: DataFrame, path: str, gather: bool = True) -> None:
         """Write one file per bucket. Without ``gather``, each task writes one per bucket it has."""
         rows = rows.repartition(self.count, *self.key) if gather else rows

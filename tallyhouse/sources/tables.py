@@ -21,7 +21,6 @@ from pyspark.sql.types import BooleanType, DateType, LongType, StructType
 from tallyhouse.frames import empty_frame, join_null_safe, union_all
 from tallyhouse.functions.dates import month_start, utc_day
 from tallyhouse.schema import layout
-from tallyhouse.session import lasting_partitions
 from tallyhouse.sources import files
 from tallyhouse.sources.buckets import Buckets
 from tallyhouse.sources.scratch import materialize
@@ -300,7 +299,7 @@ class KeyedTable(_CommittedTable):
         if not below:
             rows = rows.where(~F.col(DELETED))
         if self.bucketed and not below:
-            buckets = Buckets(self.key, lasting_partitions(self.spark))
+            buckets = Buckets.lasting(self.spark, *self.key)
             write = partial(buckets.write, rows)
         else:
             write = self._writer(rows, gather=False).parquet

@@ -66,10 +66,10 @@ def test_the_gate_scans_once_and_only_the_columns_it_checks(spark, sample_dir, p
     assert not columns_read(text) & {"currency", "signed_amount", "source_system", "loaded_at"}
 
 
-def test_the_tests_of_staging_shuffle_its_ids_only_once(spark, sample_dir, plan):
+def test_the_tests_of_staging_do_not_shuffle_its_ids_again(spark, sample_dir, plan):
     text = plan(quality.model_data_tests(spark, sample_dir))
     assert text.count("FileScan") == 2
-    assert [keys for keys in shuffle_keys(text) if re.search("event_id|_key", keys)] == ["event_id"]
+    assert [keys for keys in shuffle_keys(text) if re.search("event_id|_key", keys)] == []
 
 
 def test_one_day_or_month_is_read_without_the_others(spark, warehouse, plan):
