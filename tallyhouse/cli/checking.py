@@ -50,7 +50,7 @@ def monitor(spark: SparkSession, args: Arguments) -> bool:
     """Store the gate's metrics for a period and list all incidents. Fails while one is open."""
     warehouse = warehouse_of(spark, args)
     days = days_between(args.first, args.last)
-    record_history(warehouse, warehouse.raw.read_partitions(days), gate_of(args), days)
+    record_history(warehouse, warehouse.exported(days), gate_of(args), days)
     found = incidents(metrics_table(warehouse).read())
     print_rows(found.orderBy("first_day", "check_name"))
     return found.where("still_open").isEmpty()

@@ -1,12 +1,13 @@
-"""The command that runs streaming jobs."""
+"""The commands that run streaming jobs."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.cli.common import MULTILINE, Arguments, Commands, option, required
 from tallyhouse.schema import CHANGE_SCHEMA, MESSAGE_SCHEMA, RAW_SCHEMA
 from tallyhouse.sources.inputs import BATCH_BYTES, watch_folder
 from tallyhouse.sources.uploads import watch_uploads
-from tallyhouse.streaming import alerts, ingest, ledger, metrics, redeliveries
+from tallyhouse.streaming import alerts, audit, ingest, ledger, metrics, redeliveries
+from tallyhouse.streaming.job import StreamJob
 
 commands = Commands()
 
@@ -28,12 +29,14 @@ UPLOAD_STREAM = "uploads"
 
 JOB = option("job", "the job to run", choices=[*STREAMS, UPLOAD_STREAM])
 JOB |= required("--inbox", "folder to watch: CSV files for uploads, otherwise Parquet")
-JOB |= required("--state", "folder for the job's checkpoint and tables")
+STATE = required("--state", "folder for the job's checkpoint and tables")
+SIDES = required("--changes", "folder to watch for the change log, as Parquet")
+SIDES |= required("--messages", "folder to watch for the live topic, as Parquet")
 PACE = option("--every", "keep running at this interval, e.g. '1 minute'; else catch up and stop")
 PACE |= option("--batch-bytes", "most Parquet input per batch", type=int, default=BATCH_BYTES)
 
 
-@commands.add(JOB | PACE | MULTILINE)
+@commands.add(JOB | STATE | PACE | MULTILINE)
 def stream(spark: SparkSession, args: Arguments) -> bool:
     """Run a streaming job on the files that arrive in a folder."""
     if args.job == UPLOAD_STREAM:
@@ -41,6 +44,19 @@ def stream(spark: SparkSession, args: Arguments) -> bool:
     else:
         job, schema = STREAMS[args.job]
         source = watch_folder(spark, args.inbox, schema, args.batch_bytes)
-    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
-    job(spark, args.state).start(source, **trigger).awaitTermination()
+    return _run(job(spark, args.state), source, args.every)
+
+
+@commands.add(SIDES | STATE | PACE)
+def audit_deliveries(spark: SparkSession, args: Arguments) -> bool:
+    """Keep a table of which created events the live topic has missed or repeated."""
+    job = audit.DeliveryAudit(spark, args.state)
+    changes = watch_folder(spark, args.changes, CHANGE_SCHEMA, args.batch_bytes)
+    messages = watch_folder(spark, args.messages, MESSAGE_SCHEMA, args.batch_bytes)
+    return _run(job, job.merged(changes, messages), args.every)
+
+
+def _run(job: StreamJob, source: DataFrame, interval: str | None) -> bool:
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    job.start(source, **trigger).awaitTermination()
     return True

@@ -110,7 +110,7 @@ def csv_cells(line: Column) -> Column:
 
 
 def _nested_values(payload: Column) -> Column:
-    """The objects and arrays among a valid JSON object's event fields, as written, by field name."""
+    """The objects and arrays among a valid JSON object's event fields, by name and as written."""
 
     def step(state: Column, token: Column) -> Column:
         opens, closes = token.isin("{", "["), token.isin("}", "]")
@@ -118,7 +118,8 @@ def _nested_values(payload: Column) -> Column:
         label = F.concat(F.lit("["), F.left(token, F.length(token) - 1), F.lit("]"))
         is_label = (depth == 1) & token.endswith(":")
         is_new = name.isin(*EVENT_COLUMNS) & ~F.map_contains_key(state["found"], name)
-        more = F.map_concat(state["found"], F.create_map(name, payload.substr(start, at - start + 1)))
+        source = payload.substr(start, at - start + 1)
+        more = F.map_concat(state["found"], F.create_map(name, source))
         fields = {
             "depth": depth + opens.cast("int") - closes.cast("int"),
             "at": at + F.length(token),

@@ -79,7 +79,7 @@ class CatchUp:
         )
         dated = exports.records.withColumn("ds", utc_day("event_ts"))
         offered = self.gate.counts(dated, ["export_name", "ds"])
-        stored = self.warehouse.raw.read_partitions(days).groupBy(F.col("dt").alias("ds")).count()
+        stored = self.warehouse.exported(days).groupBy(F.col("dt").alias("ds")).count()
 
         loaded = F.when(F.col("is_sound"), or_zero("total_rows"))
         in_turn = Window.partitionBy("ds").orderBy(*_TURN)

@@ -39,7 +39,10 @@ def record_history(
 
 
 def gate_day(warehouse: Warehouse, day: date, gate: Gate = Gate()) -> QualityReport:
-    """Check one loaded day, reading only its partition, and store its metrics."""
-    counts = materialize(gate.counts(warehouse.raw.read_partitions([day])), "gate-counts")
+    """Check one loaded day, reading only its partition, and store its metrics.
+
+    Rows of other channels are left out, since no corrected export could mend them.
+    """
+    counts = materialize(gate.counts(warehouse.exported([day])), "gate-counts")
     metrics_table(warehouse).upsert(counts.withColumn("ds", F.lit(day)))
     return gate.report_from(counts)

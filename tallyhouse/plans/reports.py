@@ -67,7 +67,7 @@ class SellerActivity:
         self.table = KeyedTable(warehouse.spark, path, schema, key=["dt"])
 
     def record(self, raw: DataFrame, days: Sequence[date] | None = None) -> None:
-        """Sketch ``days``, or all days, whose rows ``raw`` must hold in full. Empty days have none."""
+        """Sketch anew ``days``, or all days, whose rows ``raw`` must hold in full."""
         sketched = F.lit(True) if days is None else F.col("dt").isin(list(days))
         self.table.replace(daily_seller_sketches(raw), sketched)
 

@@ -13,14 +13,12 @@ from tallyhouse.functions.dates import month_start, utc_day
 from tallyhouse.operators.staging import staging_view_sql
 from tallyhouse.schema import MART_COLUMNS, MART_KEY, MART_SCHEMA, RAW_SCHEMA, layout
 from tallyhouse.sources import files
-from tallyhouse.sources.inputs import RAW_FOLDER
+from tallyhouse.sources.inputs import EXPORTS, RAW_FOLDER
 from tallyhouse.sources.tables import COMMIT, PartitionedTable, SnapshotTable
 
 LAYERS = ("raw", "staging", "dwh")
 RAW_TABLE_SCHEMA = layout(RAW_SCHEMA, dt=DateType())
 RAW_ORDER = ("seller_id", "event_ts")
-# The channel of the rows that loads of CSV exports bring.
-EXPORTS = "export"
 
 _RAW_DESCRIPTION = "Every delivery of a seller's financial operation, unchecked and with repeats."
 _RAW_COLUMN_DESCRIPTIONS = {
@@ -84,7 +82,9 @@ class Warehouse:
         self.root = files.qualified(spark, root)
         self.prefix = prefix
         schema = layout(RAW_TABLE_SCHEMA, channel=StringType())
-        self.raw = PartitionedTable(spark, self.path(RAW_FOLDER), schema, "dt", RAW_ORDER, "channel")
+        self.raw = PartitionedTable(
+            spark, self.path(RAW_FOLDER), schema, "dt", RAW_ORDER, "channel"
+        )
         self.mart = DailyMart(spark, self.path("dwh/seller_balance_daily"))
         self.raw_name = f"{prefix}raw.events"
         self.staging_name = f"{prefix}staging.stg_events"
@@ -102,7 +102,7 @@ class Warehouse:
     def replace_raw_days(
         self, events: DataFrame, days: Sequence[date], channel: str = EXPORTS
     ) -> int:
-        """Make ``events`` one channel's rows of ``days``, even if there are none, and count them."""
+        """Make ``events`` one channel's rows of ``days``, even if none, and count them."""
         if not days:
             return 0
         rows = as_raw_rows(events).where(F.col("dt").isin(list(days)))
@@ -125,6 +125,10 @@ class Warehouse:
         self._update_catalog(None if None in rows_per_day else specs)
         return sum(rows_per_day.values())
 
+    def exported(self, days: Sequence[date]) -> DataFrame:
+        """The raw rows that reloading ``days`` from an export would replace."""
+        return self.raw.read_partitions(days).where(F.col("channel") == EXPORTS)
+
     def changed_since(self) -> date | None:
         """The first day whose raw rows were replaced after the mart was last built, if any were."""
         days = files.list_names(self.spark, self._changed_days_folder())

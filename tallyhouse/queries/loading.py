@@ -21,7 +21,7 @@ from tallyhouse.queries.common import (
 )
 from tallyhouse.schema import EVENT_COLUMNS
 from tallyhouse.sources.exports import MalformedExport, parse_export, write_export
-from tallyhouse.sources.inputs import read_raw_days, read_raw_events, read_table
+from tallyhouse.sources.inputs import EXPORTS, read_raw_days, read_raw_events, read_table
 from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.sources.uploads import read_uploads
 
@@ -164,7 +164,7 @@ def reload_preview(
     """
     path = export_folder(spark, data_dir, export)
     offered = parse_export(spark, path, keep=within_days("event_ts", first, last)).records
-    stored = read_raw_days(spark, data_dir, first, last)
+    stored = read_raw_days(spark, data_dir, first, last, EXPORTS)
     return reconciliation.reload_preview(stored, offered, first, last)
 
 

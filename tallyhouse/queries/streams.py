@@ -1,7 +1,7 @@
 """The streaming jobs, each run over a whole table until it has caught up.
 
-Jobs that only add up read the table's files where they are. Those that revise what they published or
-need rows in arrival order get the table replayed in that order, in ``deliveries`` batches.
+Jobs that only add up read the table's files where they are. Those that revise what they published
+or need rows in arrival order get the table replayed in that order, in ``deliveries`` batches.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -75,7 +75,8 @@ def parse_export(
 
 def parse_by_header(spark: SparkSession, path: str, multiline: bool = False) -> ParsedExport:
     """Like ``parse_export``, for files of unknown layout, whose headers must name the columns."""
-    return _parse(spark, path, F.lit(path).alias("export_name"), None, multiline, assume_order=False)
+    name = F.lit(path).alias("export_name")
+    return _parse(spark, path, name, None, multiline, assume_order=False)
 
 
 def parse_exports(

@@ -13,6 +13,8 @@ from tallyhouse.schema import CHANGE_SCHEMA, EVENT_SCHEMA, MESSAGE_SCHEMA, RAW_S
 from tallyhouse.sources import files
 
 RAW_FOLDER = "raw/events"
+# In a warehouse, the channel of the rows that loads of CSV exports bring.
+EXPORTS = "export"
 # The most Parquet input that a stream takes in one batch.
 BATCH_BYTES = 64 * 2**30
 
@@ -41,9 +43,13 @@ def read_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_events")
 
 
-def read_raw_days(spark: SparkSession, data_dir: str, first: date | None, last: date) -> DataFrame:
+def read_raw_days(
+    spark: SparkSession, data_dir: str, first: date | None, last: date, channel: str | None = None
+) -> DataFrame:
     """The raw events of some UTC days. Of a warehouse, the other days' files are not opened."""
     raw = spark.read.schema(RAW_SCHEMA).parquet(table_path(spark, data_dir, "raw_events"))
+    if channel and "channel" in raw.columns:
+        raw = raw.where(raw["channel"] == channel)
     return on_days(raw, first, last).select(RAW_SCHEMA.names)
 
 

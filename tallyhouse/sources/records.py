@@ -1,7 +1,7 @@
 """CSV files as records whose cells are bound to the event columns by each file's own header.
 
-Spark's CSV reader binds by position, cuts long records and pads short ones. Here it only finds where
-records end. Line 1 of a file is its header, whatever it says, and no other line is.
+Spark's CSV reader binds by position, cuts long records and pads short ones. Here it only finds
+where records end. Line 1 of a file is its header, whatever it says, and no other line is.
 """
 
 from pyspark.sql import Column, DataFrame, DataFrameReader
@@ -20,8 +20,9 @@ def read_records(
 ) -> DataFrame:
     """The ``line_text`` of everything under ``path``, with its ``file_path`` and ``split_start``.
 
-    By default a record is one line, ended by LF or CRLF. That lets Spark split large files and keeps
-    damage from spreading. ``multiline`` allows line breaks inside quotes, with one task per file.
+    By default a record is one line, ended by LF or CRLF. That lets Spark split large files and
+    keeps damage from spreading. ``multiline`` allows line breaks inside quotes, with one task per
+    file.
     """
     if multiline:
         # Hardly a record is one number, and Spark hands over the text of those that are not.
@@ -80,5 +81,5 @@ def with_cells(records: DataFrame, headers: DataFrame) -> DataFrame:
         F.get("values", F.col("places")[number] - 1).alias(name)
         for number, name in enumerate(EVENT_COLUMNS)
     ]
-    is_shaped = F.size("values") == F.col("width")
-    return rows.select(*records.columns, "header", F.when(is_shaped, F.struct(*cells)).alias("cells"))
+    bound = F.when(F.size("values") == F.col("width"), F.struct(*cells))
+    return rows.select(*records.columns, "header", bound.alias("cells"))

@@ -327,7 +327,11 @@ class KeyedTable(_CommittedTable):
         return self._present(self._stack(self._layers(before), self.buckets(before)))
 
     def lookup(
-        self, keys: DataFrame, before: int | None = None, *also: Column, parts: Sequence[Column] = ()
+        self,
+        keys: DataFrame,
+        before: int | None = None,
+        *also: Column,
+        parts: Sequence[Column] = (),
     ) -> DataFrame:
         """Like ``read``, for the rows that match ``keys`` in those key columns that it has.
 

@@ -45,7 +45,8 @@ class _Run:
 
     def stamp(self) -> Column:
         time = F.unix_millis(F.current_timestamp())
-        return F.when(time != self._inherited_time, time).otherwise(0) + (self._number << _TIME_BITS)
+        own_time = F.when(time != self._inherited_time, time).otherwise(0)
+        return own_time + (self._number << _TIME_BITS)
 
     def begin(self, batch: int) -> None:
         time = self._time_of(batch)

@@ -21,7 +21,8 @@ class Backlog:
     """
 
     def __init__(self, rows: DataFrame, arrival: str, deliveries: int, root: str):
-        self._spark, self._waiting, self._inbox = rows.sparkSession, f"{root}/backlog", f"{root}/inbox"
+        self._spark = rows.sparkSession
+        self._waiting, self._inbox = f"{root}/backlog", f"{root}/inbox"
         instant = F.unix_micros(arrival)
         self._cuts = _even_cuts(rows, instant, deliveries)
         bounds = F.lit(self._cuts).cast("array<bigint>")

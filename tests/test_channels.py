@@ -15,13 +15,14 @@ def message(number, row, received="2026-06-02"):
     return {"message_id": number, "received_at": at(received), "payload": json.dumps(as_text(row))}
 
 
-def test_streamed_and_salvaged_events_reach_the_mart_and_survive_reloads(spark, warehouse, tmp_path):
+def test_streamed_and_salvaged_rows_reach_the_mart_and_survive_reloads(spark, warehouse, tmp_path):
     export = write_csv(tmp_path / "day.csv", [event("exported", signed="1"), event("both")])
     runs.run_day(warehouse, export, june(1), incremental=True)
 
     streamed = [event("streamed", signed="100"), event("both"), event("timeless", None)]
     inbox, topic = str(tmp_path / "inbox"), MessageIngest(spark, str(tmp_path / "topic"))
-    frame(spark, [message(*pair) for pair in enumerate(streamed)], MESSAGE_SCHEMA).write.parquet(inbox)
+    messages = [message(*pair) for pair in enumerate(streamed)]
+    frame(spark, messages, MESSAGE_SCHEMA).write.parquet(inbox)
     topic.run_available(watch_folder(spark, inbox, MESSAGE_SCHEMA))
     salvage = loads.Salvage(warehouse, "june")
     # The first line is made up for the test and cut short on purpose.
@@ -30,8 +31,7 @@ def test_streamed_and_salvaged_events_reach_the_mart_and_survive_reloads(spark,
     for _ in range(2):
         assert warehouse.replace_channel(topic.events.read(), "stream-main") == 3
         assert salvage.publish() == 1
-        loads.load_day(warehouse, export, june(1))
-        transforms.refresh_mart(warehouse)
+        runs.run_day(warehouse, export, june(1), incremental=True)
         assert values(spark.table(warehouse.mart_name), "running_balance") == [1111]
         assert spark.table(warehouse.raw_name).count() == 6
 
@@ -68,7 +68,9 @@ def test_the_audit_follows_whichever_stream_is_behind(spark, tmp_path):
     hour_before, hour_after = midnight - timedelta(hours=1), midnight + timedelta(hours=1)
     early = message(1, event("b"), "2026-06-30 23:00")
     assert deliver([change(1, "a"), change(2, "a", "u")], [early]) == [("a", "missing", 0, None)]
-    late = [message(2, event("a"), "2026-07-01 01:00"), message(3, event("a"), "2026-07-01 01:00:01")]
+    late = [
+        message(2, event("a"), "2026-07-01 01:00"), message(3, event("a"), "2026-07-01 01:00:01")
+    ]
     assert deliver([change(1, "a"), change(3, "b")], [early, *late]) == [
         ("a", "delivered", 1, hour_after),
         ("b", "delivered", 1, hour_before),

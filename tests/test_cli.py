@@ -7,6 +7,7 @@ from tallyhouse.plans.reports import AuditTrail, FeatureMart, Statements
 from tallyhouse.plans.stored_staging import StoredStaging
 from tallyhouse.plans.warehouse import DailyMart
 from tallyhouse.schema import CHANGE_SCHEMA, MESSAGE_SCHEMA
+from tallyhouse.streaming.audit import DeliveryAudit
 from tallyhouse.streaming.ingest import UploadAdmission
 from tallyhouse.streaming.ledger import LiveStaging
 from tests.support import as_text, at, event, frame, june, values, write_csv
@@ -146,6 +147,10 @@ def test_streamed_messages_and_changes_reach_stored_staging(spark, run, warehous
     assert values(StoredStaging.of(warehouse).read(), "event_id") == ["b"]
     assert values(AuditTrail(warehouse).table.read(), "event_id", "is_deleted") == [("a", True)]
 
+    folders = ["--changes", log, "--messages", inbox, "--state", str(tmp_path / "audit")]
+    assert cli.main(["audit-deliveries", *folders], spark) == 0
+    assert values(DeliveryAudit(spark, folders[-1]).messages.read(), "event_id") == ["a", "b"]
+
 
 @pytest.mark.parametrize("command", ["score-risk", "forecast", "segment", "score-anomalies"])
 def test_a_saved_model_scores_sellers_it_has_never_seen(spark, run, warehouse, tmp_path, command):

@@ -52,7 +52,8 @@ def test_the_check_binds_by_name_and_lets_no_bad_file_pass(spark, inbox, multili
     rows = read_uploads(spark, inbox, multiline)
     counts = Gate().counts(rows, ["file_name"])
     assert values(counts.where("NOT blocking"), "file_name") == ["narrower", "reversed", "wider"]
-    assert values(counts.where("file_name = 'swapped'"), "missing_required", "bad_domain") == [(1, 0)]
+    swapped = counts.where("file_name = 'swapped'")
+    assert values(swapped, "missing_required", "bad_domain") == [(1, 0)]
     assert {TOO_LONG, TOO_SHORT} < set(values(rows, "unread_text"))
 
 
@@ -118,10 +119,12 @@ def test_a_header_reaches_every_split_of_its_file(spark, as_on_a_cluster, settin
 
 
 @pytest.mark.parametrize("buffer", [128, 129, 1024])
-def test_records_with_line_breaks_survive_every_buffer_boundary(spark, tmp_path, monkeypatch, buffer):
+def test_multiline_records_survive_every_buffer_boundary(spark, tmp_path, monkeypatch, buffer):
     monkeypatch.setitem(CSV_DIALECT, "inputBufferSize", str(buffer))
     rng = random.Random(buffer)
-    sources = ["".join(rng.choices('ab,"\n\r \\😀', k=rng.choice([1, 2, 9, 300]))) for _ in range(3000)]
+    sources = [
+        "".join(rng.choices('ab,"\n\r \\😀', k=rng.choice([1, 2, 9, 300]))) for _ in range(3000)
+    ]
     rows = [event(source_system=source) for source in sources]
     for name, line_end in (("lf", "\n"), ("crlf", "\r\n")):
         write_csv(tmp_path / name, rows, line_end)
@@ -130,7 +133,8 @@ def test_records_with_line_breaks_survive_every_buffer_boundary(spark, tmp_path,
 
 def test_each_part_of_a_restored_file_starts_with_that_files_own_first_line(spark, tmp_path):
     lines = spark.sql(
-        "SELECT 'x' export_name, 'f' file_name, id line_no, 'line ' || id line_text FROM range(1, 5)"
+        "SELECT 'x' export_name, 'f' file_name, id line_no, 'line ' || id line_text "
+        "FROM range(1, 5)"
     )
     restore_exports(lines, str(tmp_path / "out"), lines_per_part=3)
     parts = sorted(path.read_text() for path in tmp_path.rglob("part-*.txt"))

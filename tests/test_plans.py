@@ -93,7 +93,9 @@ def test_a_refresh_finds_taken_ids_without_shuffling_those_of_history(spark, tmp
     index = IdIndex.of(frame(spark, [event("a"), event("voided", "2026-06-02")]), str(tmp_path))
     index.replaced_from(june(2), frame(spark, [event("unpublished", "2026-06-02")]))
     index = index.replaced_from(june(2), frame(spark, [event("b", "2026-06-02")]))
-    recent = frame(spark, [event(name, "2026-06-03") for name in ("a", "b", "voided", "unpublished")])
+    recent = frame(
+        spark, [event(name, "2026-06-03") for name in ("a", "b", "voided", "unpublished")]
+    )
     fresh = index.not_taken_before(june(3), recent)
     assert values(fresh, "event_id") == ["unpublished", "voided"]
     recent_side, history_side = plan(fresh).split("\n+- ")

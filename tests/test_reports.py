@@ -33,7 +33,9 @@ def test_checking_an_emptied_day_clears_its_metrics_incident_and_sketch(spark, w
 
 def test_a_failed_reissue_leaves_the_old_statements_and_openings(spark, warehouse):
     raw = frame(spark, [event()]).repartition(1)
-    broken = raw.withColumn("amount", F.when(F.col("amount") > 0, F.raise_error("stop")).otherwise(0))
+    broken = raw.withColumn(
+        "amount", F.when(F.col("amount") > 0, F.raise_error("stop")).otherwise(0)
+    )
     statements = Statements(warehouse)
     for issue in (statements.issue, lambda *period: close_months(warehouse, *period)):
         issue(raw, june(1), june(1))

@@ -70,7 +70,12 @@ CASES = {
     ),
     "balance_restatements": case(
         "dt change_kind old_net new_net old_balance new_balance",
-        ["01-02 flows 2 7 3 8", "01-03 carried 3 3 6 11", "01-04 added - 9 - 20", "01-05 removed 9 - 15 -"],
+        [
+            "01-02 flows 2 7 3 8",
+            "01-03 carried 3 3 6 11",
+            "01-04 added - 9 - 20",
+            "01-05 removed 9 - 15 -",
+        ],
         [*daily(1, 2, 3), on(2, "late", 5, **LATE), on(5, "moved", 9), on(4, "moved", 9, **LATE)],
     ),
     "migration_event_diff": case(
@@ -86,12 +91,13 @@ CASES = {
     "layer_control_totals": case(
         "ds raw_rows invalid_rows duplicate_rows staged_rows invalid_net duplicate_net staged_net",
         ["- 1 1 0 0 10 0 0", "01-01 3 1 1 1 4 1 1", "01-02 1 0 1 0 0 2 0"],
-        [on(1, "a", 1), on(1, "a", 1), on(2, "a", 2), on(1, "b", 4, seller_id=""), event("c", None)],
+        [*[on(1, "a", 1)] * 2, on(2, "a", 2), on(1, "b", 4, seller_id=""), event("c", None)],
     ),
     "duplicate_conflicts": case(
         "event_id copies versions sellers event_days amount_spread differing_columns",
         ["a 3 2 1 2 5 event_ts,signed_amount"],
-        [*[on(1, "a", 5)] * 2, on(2, "a", 5, signed_amount=None), on(1, "b", 1), on(1, "b", 1, **LATE)],
+        [on(1, "a", 5), on(1, "a", 5), on(2, "a", 5, signed_amount=None)]
+        + [on(1, "b", 1), on(1, "b", 1, **LATE)],
     ),
     "category_drift": case(
         "column_name found_value row_count sellers net_amount",
@@ -144,7 +150,10 @@ CASES = {
     ),
     "quality_incidents": case(
         "check_name first_day last_day failed_rows worst_day still_open",
-        ["amount_within_range 01-01 01-02 2 01-01 False", "amount_within_range 01-04 01-04 1 01-04 True"],
+        [
+            "amount_within_range 01-01 01-02 2 01-01 False",
+            "amount_within_range 01-04 01-04 1 01-04 True",
+        ],
         [on(day, "a", 10_001) for day in (1, 2, 4)],
     ),
     "reload_preview": case(
@@ -203,7 +212,7 @@ CASES = {
     "legacy_amount_sanity": case(
         "event_id",
         ["b", "b"],
-        [on(1, "a", 1_000_000), *[on(1, "b", "-1000000.01")] * 2, event(amount=Decimal(-9_000_000))],
+        [on(1, "a", 1_000_000), *[on(1, "b", "-1000000.01")] * 2, event(amount=-9_000_000)],
     ),
 }
 
