@@ -126,7 +126,7 @@ def _as_bytes(token: str) -> bytes:
 def encode(
     docs: DataFrame, tokenizer_path: str, text: str = "text", round_trip: bool = False
 ) -> DataFrame:
-    """Add the whole text's token ``ids``, and with ``round_trip`` also what they are ``decoded`` to.
+    """Add the whole text's token ``ids``, and with ``round_trip`` their ``decoded`` text.
 
     No special tokens are added, but their strings in a text become their ids. Null and empty texts
     have no ids and decode to the empty text. Every row is encoded by itself, without a shuffle.

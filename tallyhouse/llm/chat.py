@@ -46,12 +46,13 @@ def rotate_perspectives(
     """Render each dialogue once per ``participant``, who becomes its assistant.
 
     Other speakers become users with their names, and ``system`` stays as it is. A row holds
-    ``conv_id``, ``participant``, ``part``, ``n_turns``, the rendered ``text``, and its ``loss_mask``:
-    the ``start`` and exclusive ``end``, in code points, of the participant's own words, each with
-    the end marker that a model must learn to write.
+    ``conv_id``, ``participant``, ``part``, ``n_turns``, the rendered ``text``, and its
+    ``loss_mask``: the ``start`` and exclusive ``end``, in code points, of the participant's own
+    words, each with the end marker that a model must learn to write.
 
     A dialogue of over ``part_chars`` characters continues in further rows, cut between turns, so
-    that no row or task holds an unbounded dialogue. Its parts in ascending order are its whole text.
+    that no row or task holds an unbounded dialogue. Its parts in ascending order are its whole
+    text.
 
     Turns are ordered by number with nulls last, then by speaker, then by the MD5 of their text, and
     repeated rows are repeated turns. Texts are written as they are, null as empty. A null speaker

@@ -6,11 +6,11 @@ No step ever writes a row per pair:
 2. Representatives are shuffled on their band hashes. A bucket's smallest id is its leader.
 3. Buckets with the same leader form a group, so a text travels once per leader, not once per band.
    Two texts that share several leaders are compared only under the smallest.
-4. In a large group, the texts within half the allowed distance of its typical n-grams form a clique.
-   The Jaccard distance is a metric, so they are all linked without being compared, and a flood of
-   near copies costs linear time.
-5. Groups are cut into blocks of bounded size. Each pair of blocks, unless both are of one clique, is
-   a tile of its own.
+4. In a large group, the texts within half the allowed distance of its typical n-grams form a
+   clique. The Jaccard distance is a metric, so they are all linked without being compared, and a
+   flood of near copies costs linear time.
+5. Groups are cut into blocks of bounded size. Each pair of blocks, unless both are of one clique,
+   is a tile of its own.
 6. A tile verifies its candidates on their full n-gram sets (see ``tiles``). It reports, per text, a
    count of links and one link that stands for them all. The classes are the connected components.
 """
@@ -50,7 +50,10 @@ class Similarity:
 
 
 def similarity_classes(
-    docs: DataFrame, similarity: Similarity = Similarity(), doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    doc_id: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
     """Per integer ``doc_id``: its ``class_id``, and ``n_links``, the documents similar to it.
 
@@ -68,9 +71,10 @@ def similarity_classes(
     originals = originals.agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
     originals = materialize(originals, "originals")
 
-    candidates = _one_row_per_id(texts.join(_candidates(signed, originals), "doc_id"), "doc_id", "text")
-    links = _links(materialize(candidates, "candidates"), similarity)
-    classes = materialize(_classes(materialize(links, "links"), originals), "classes")
+    candidates = texts.join(_candidates(signed, originals), "doc_id")
+    candidates = materialize(_one_row_per_id(candidates, "doc_id", "text"), "candidates")
+    links = materialize(_links(candidates, similarity), "links")
+    classes = materialize(_classes(links, originals), "classes")
 
     placed = salted_join(signed, classes, ["digest"], "copies", ["doc_id"], "left")
     return placed.select(
@@ -81,7 +85,10 @@ def similarity_classes(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    doc_id: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
     """One row of each class of ``similarity_classes``, that of its smallest id, with all columns.
 
@@ -147,7 +154,9 @@ def _links(candidates: DataFrame, similarity: Similarity) -> DataFrame:
         F.min("doc_id").alias("root"), F.sum("copies").alias("size")
     )
     inside = salted_join(cliques, totals, ["clique"], "size", ["doc_id"]).select(
-        F.col("doc_id").alias("original"), "root", (F.col("size") - F.col("copies")).alias("n_links")
+        F.col("doc_id").alias("original"),
+        "root",
+        (F.col("size") - F.col("copies")).alias("n_links"),
     )
     seats = _seats(candidates.join(cliques.drop("copies"), "doc_id", "left"), similarity)
     return inside.unionByName(_tile_links(seats, similarity))
@@ -176,17 +185,19 @@ def _seats(candidates: DataFrame, similarity: Similarity) -> DataFrame:
         F.ceil(core_room / similarity.block_bytes).alias("core_blocks"),
         F.ceil((F.col("room") - core_room) / similarity.block_bytes).alias("blocks"),
     )
-    return salted_join(members, materialize(large, "groups"), ["leader"], "size", ["doc_id"], "left")
+    large = materialize(large, "groups")
+    return salted_join(members, large, ["leader"], "size", ["doc_id"], "left")
 
 
 def _cliques(seats: DataFrame, similarity: Similarity) -> DataFrame:
-    """The texts that belong to the ``clique`` of their largest group. All its blocks get the voters."""
+    """The texts in the ``clique`` of their largest group, whose voters visit all its blocks."""
     by_size = Window.partitionBy("doc_id").orderBy(F.desc("size"), "leader")
     homes = seats.dropna(subset="size").withColumn("choice", F.row_number().over(by_size))
     homes = homes.where(F.col("choice") == 1)
     draw, blocks = F.xxhash64("doc_id"), F.col("blocks")
     is_voter = F.pmod(draw, F.greatest(blocks, F.ceil(F.col("size") / _VOTERS))) == 0
-    visited = F.when(is_voter, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(F.pmod(draw, blocks)))
+    home = F.pmod(draw, blocks)
+    visited = F.when(is_voter, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(home))
     visits = homes.withColumn("block", F.explode(visited)).select(
         "leader",
         "block",
@@ -194,7 +205,7 @@ def _cliques(seats: DataFrame, similarity: Similarity) -> DataFrame:
         "text",
         "copies",
         is_voter.alias("is_voter"),
-        (F.col("block") == F.pmod(draw, blocks)).alias("is_home"),
+        (F.col("block") == home).alias("is_home"),
     )
     return visits.groupBy("leader", "block").applyInArrow(
         lambda block: clique_members(block, similarity.words, similarity.threshold), CLIQUE_SCHEMA
@@ -222,7 +233,7 @@ def _tile_links(seats: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _classes(links: DataFrame, originals: DataFrame) -> DataFrame:
     """``class_id`` and ``n_links`` for each ``digest`` whose documents have any link."""
-    labels = connected_components(links.select(F.col("original").alias("a"), F.col("root").alias("b")))
+    labels = connected_components(links.select("original", "root").toDF("a", "b"))
     names = labels.groupBy("component").agg(F.min("node").alias("name"), F.count("*").alias("size"))
     named = salted_join(labels, materialize(names, "names"), ["component"], "size", ["node"])
     degrees = links.groupBy("original").agg(F.sum("n_links").alias("degree"))

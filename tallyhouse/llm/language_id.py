@@ -1,8 +1,8 @@
 """Language identification with one Bloom filter of n-grams per language, stored bit-sliced.
 
 All filters have the same size and hash functions, so a slot is a bitmask with one bit per language.
-The AND of an n-gram's slots names all languages that have it at once. Each language's hits in a text
-are counted, and corrected for the share that its filter would give by chance.
+The AND of an n-gram's slots names all languages that have it at once. Each language's hits in a
+text are counted, and corrected for the share that its filter would give by chance.
 """
 
 from collections.abc import Iterator
@@ -107,7 +107,9 @@ def learn_languages(
     Only the filters' bits are collected: ``2**slot_bits`` for each of at most ``MAX_LANGUAGES``.
     """
     ship_library(docs.sparkSession)
-    labelled = docs.select(F.col(lang).cast("string").alias("lang"), text_or_empty(text).alias("text"))
+    labelled = docs.select(
+        F.col(lang).cast("string").alias("lang"), text_or_empty(text).alias("text")
+    )
     counts = materialize(_gram_counts(labelled.dropna(), profile), "grams")
     totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
     languages = tuple(sorted(row["lang"] for row in totals.take(MAX_LANGUAGES + 1)))
@@ -152,7 +154,7 @@ def _filter_words(grams: DataFrame, profile: Profile) -> DataFrame:
         flat = np.column_stack(list(profile.slots(batch.to_numpy()))).ravel()
         return pa.ListArray.from_arrays(np.arange(len(batch) + 1) * profile.probes, flat)
 
-    probed = grams.select("lang", F.explode(F.arrow_udf(slots, "array<long>")("gram")).alias("slot"))
+    probed = grams.withColumn("slot", F.explode(F.arrow_udf(slots, "array<long>")("gram")))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("slot") % 64).cast("int"))
     by_word = probed.groupBy("lang", F.shiftright("slot", 6).alias("word"))
     return by_word.agg(F.bit_or(bit).alias("bits"))
@@ -161,9 +163,10 @@ def _filter_words(grams: DataFrame, profile: Profile) -> DataFrame:
 def identify_languages(docs: DataFrame, filters: LanguageFilters, text: str = "text") -> DataFrame:
     """Add ``lang_pred``, and as ``score`` the share of the whole text's n-grams that it has.
 
-    A text that is null, empty or without a letter is ``und`` with a score of 0, and so is every text
-    if no language was learned. Ties go to the first language by name. Every row is judged by its
-    text alone, without a shuffle. Results replace columns of the same names; others pass through.
+    A text that is null, empty or without a letter is ``und`` with a score of 0, and so is every
+    text if no language was learned. Ties go to the first language by name. Every row is judged by
+    its text alone, without a shuffle. Results replace columns of the same names; others pass
+    through.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(filters)

@@ -96,7 +96,7 @@ def jaccard_with_majority(texts: pa.Array, is_voter: np.ndarray, n: int) -> np.n
 
 
 def jaccard(texts: pa.Array, left: np.ndarray, right: np.ndarray, n: int) -> np.ndarray:
-    """The similarity of the full n-gram sets of each text in ``left`` and each other in ``right``."""
+    """The exact similarity of each text in ``left`` to each other text in ``right``."""
     gram, holder, sizes = _sets(texts, n)
     is_shared = np.bincount(gram) > 1
     column, holder = offsets_of(is_shared)[gram[is_shared[gram]]], holder[is_shared[gram]]

@@ -2,8 +2,9 @@
 
 The method is query-aware hashing (Huang et al., VLDB 2015). An index is one sorted array per random
 projection. At radius R, a vector collides with the query in each array whose window of half-width
-1.4 R around the query holds it. Vectors that collide often enough are verified. Widening the windows
-stands in for rehashing at a larger radius, and the search ends once R covers the k-th best so far.
+1.4 R around the query holds it. Vectors that collide often enough are verified. Widening the
+windows stands in for rehashing at a larger radius, and the search ends once R covers the k-th best
+so far.
 
 Inner products become distances by scaling vectors into the unit ball and lifting them to its sphere
 with one more coordinate (Neyshabur and Srebro, ICML 2015).

@@ -57,10 +57,10 @@ def pack(
     """Place every token of every document in a batch. Gives one row per sequence.
 
     A document is cut into sequences of ``max_length`` and a rest: ``doc_id``, ``part`` (from 0),
-    ``token_start``, ``n_tokens``. Each is padded to the ``padded_length`` of its ``bucket`` and takes
-    a ``slot`` in batch ``batch_id``. A batch holds at most ``batch_tokens`` with its padding, and all
-    but a bucket's last are full. Inside a bucket, sequences are shuffled by a hash of id and part,
-    which also settles equal lengths and does not depend on the partitioning.
+    ``token_start``, ``n_tokens``. Each is padded to the ``padded_length`` of its ``bucket`` and
+    takes a ``slot`` in batch ``batch_id``. A batch holds at most ``batch_tokens`` with its padding,
+    and all but a bucket's last are full. Inside a bucket, sequences are shuffled by a hash of id
+    and part, which also settles equal lengths and does not depend on the partitioning.
 
     A document whose length is null or not positive gets one row of 0 tokens and no batch. Repeated
     rows and null ids are placed like any others. No other column is read.

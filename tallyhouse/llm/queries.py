@@ -1,7 +1,8 @@
 """Each operator with its production settings, as a function of ``(spark, data_dir)``.
 
-The folder holds ``documents``, ``labels``, ``embeddings`` and ``conversations`` as Parquet. Where SQL
-can state a result or its leading columns, a constant next to the function does, in DuckDB's dialect.
+The folder holds ``documents``, ``labels``, ``embeddings`` and ``conversations`` as Parquet. Where
+SQL can state a result or its leading columns, a constant next to the function does, in DuckDB's
+dialect.
 """
 
 import os
@@ -100,7 +101,7 @@ FROM reached GROUP BY doc_id
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the pattern kinds."""
+    """Each document's secrets as ``kind:start:end``, and counts and digest of the plain ones."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -117,7 +118,9 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Digests of each document's token ids and of their decoding, to compare tokenizers by."""
     path = tokenizer_path(WORD_TOKENIZER, tokenizer_dir)
     return bpe.encode(_documents(spark, data_dir), path, round_trip=True).select(
@@ -128,7 +131,9 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
-def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 20, every: int = 20) -> DataFrame:
+def nearest_embeddings(
+    spark: SparkSession, data_dir: str, k: int = 20, every: int = 20
+) -> DataFrame:
     """The ``k`` largest inner products of each vector whose id is divisible by ``every``."""
     vectors = read_table(spark, data_dir, "embeddings")
     return nearest_neighbours(vectors.where(F.col("vec_id") % every == 0), vectors, k)
@@ -184,7 +189,9 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-def packed_batches(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_batches(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The batch and slot of every sequence of every document."""
     path = tokenizer_path(BYTE_TOKENIZER, tokenizer_dir)
     return pack(count_tokens(_documents(spark, data_dir), path))

@@ -84,7 +84,9 @@ def _repeated_places(values: Column) -> Column:
 
         return F.sort_array(F.filter(ordered, has_twin)["place"])
 
-    entries = F.transform(values, lambda value, at: F.struct(value.alias("value"), at.alias("place")))
+    entries = F.transform(
+        values, lambda value, at: F.struct(value.alias("value"), at.alias("place"))
+    )
     return let(F.sort_array(entries), places)
 
 

@@ -18,7 +18,7 @@ def clique_members(block: pa.Table, words: int, threshold: float) -> pa.Table:
 
 
 def verified_links(tile: pa.Table, words: int, threshold: float) -> pa.Table:
-    """For each text with links in the tile: their number, with copies, and the first text reached."""
+    """For each linked text: how many documents it links to, and the first text it reaches."""
     tile = tile.sort_by("doc_id")
     ids, copies, blocks = (tile[name].to_numpy() for name in ("doc_id", "copies", "block"))
     leader, low, high = (tile[name][0].as_py() for name in ("leader", "low", "high"))

@@ -7,15 +7,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 DOCUMENTS = pa.schema(
-    dict(doc_id=pa.int64(), text=pa.string(), lang=pa.string(), source=pa.string(), n_chars=pa.int64())
+    dict(doc_id="int64", text="string", lang="string", source="string", n_chars="int64")
 )
 LABELS = pa.schema(dict(doc_id=pa.int64(), quality=pa.int32()))
 
 ODD_TEXTS = [
-    *(None, "", " ", "\n\n", "a", "word", "word", " lead", "trail ", "two  spaces", "a \n b\tc\r\nd"),
-    *("it's 've 'LL x'd", "12345 6.7", "ΟΔΟΣ İstanbul ǅ ß", "é ́x é", "漢字 かな😀 \U0010ffff"),
-    *("no  break  wide　 x\x85 y\x1c z", "nul\0 l \x7f", "▁ ▁a b▁ c", "﻿a ᠎ b"),
-    *("a<|endoftext|>b <|endoftext|> <|startoftext|><|ENDOFTEXT|> <s> </s>", "line\nline\n \nline\r"),
+    *(None, "", " ", "\n\n", "a", "word", "word", " lead", "trail ", "two  spaces"),
+    *("a \n b\tc\r\nd", "line\nline\n \nline\r", "it's 've 'LL x'd", "12345 6.7"),
+    *("ΟΔΟΣ İstanbul ǅ ß", "é ́x é", "漢字 かな😀 \U0010ffff", "▁ ▁a b▁ c"),
+    *("no  break  wide　 x\x85 y\x1c z", "nul\0 l \x7f", "﻿a ᠎ b"),
+    "a<|endoftext|>b <|endoftext|> <|startoftext|><|ENDOFTEXT|> <s> </s>",
 ]
 
 

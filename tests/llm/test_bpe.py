@@ -40,7 +40,7 @@ def test_the_tree_merges_the_leftmost_pair_of_the_lowest_rank(count):
 
 @pytest.mark.parametrize("name", FILES)
 def test_ids_and_decoded_texts_equal_the_librarys(spark, name):
-    jumbles = [prose(seed, 20, "aB1'.é́ \n Σs😀") for seed in range(300)]
+    jumbles = [prose(seed, 20, "aB1'.é\u0301 \n\u00a0Σs😀") for seed in range(300)]
     texts = [*ODD_TEXTS, *jumbles, prose(0, 20_000), "ab" * 20_000, prose(1, 4000).replace(" ", "")]
     path = queries.tokenizer_path(name)
     library = Tokenizer.from_file(path)

@@ -65,12 +65,15 @@ def test_each_speaker_takes_a_turn_as_the_assistant(spark):
 @pytest.mark.parametrize("part_chars", [2**20, 500])
 def test_odd_turns_and_a_dialogue_that_holds_most_rows(spark, as_on_a_cluster, part_chars):
     speakers = ["al", "bo", "c d", None, "system"]
-    rows = [(1, n // 3, speakers[n % 5], f"word {n}") for n in range(2000)] + [(1, 0, "quiet", "bye")]
+    rows = [(1, n // 3, speakers[n % 5], f"word {n}") for n in range(2000)]
     rows += [(2, n % 4 or None, speakers[n % 5], text) for n, text in enumerate(ODD_TEXTS)]
-    rows += [(3, 0, "al", "again")] * 3 + [(4, 0, "system", "alone"), (None, 0, "al", "x" * 200_000)]
+    rows += [(1, 0, "quiet", "bye"), (4, 0, "system", "alone"), (None, 0, "al", "x" * 200_000)]
+    rows += [(3, 0, "al", "again")] * 3
     turns = as_turns(rows)
     clashing = {name: F.lit("x") for name in ("participant", "part", "speaker", "place")}
-    views = rotate_perspectives(conversations(spark, turns).withColumns(clashing), part_chars=part_chars)
+    views = rotate_perspectives(
+        conversations(spark, turns).withColumns(clashing), part_chars=part_chars
+    )
     assert reassembled(views) == rendered_plainly(turns)
     assert views.where("conv_id = 1").agg(F.max(F.length("text"))).first()[0] < part_chars + 100
 

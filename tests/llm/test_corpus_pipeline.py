@@ -22,7 +22,8 @@ PLANTED = {
 @pytest.fixture
 def corpus(spark, tmp_path):
     poor = {200 + n: prose(200 + n, 60).replace(" ", "** ") for n in range(12)}
-    texts = {n: prose(n, 60) for n in range(CLEAN)} | PLANTED | poor | dict(enumerate(ODD_TEXTS, 300))
+    texts = {n: prose(n, 60) for n in range(CLEAN)} | PLANTED | poor
+    texts |= dict(enumerate(ODD_TEXTS, 300))
     langs = ["en" if doc_id < CLEAN or doc_id == 106 else None for doc_id in texts]
     docs = documents(spark, list(texts.values()), list(texts), langs)
     docs = docs.union(docs.where("doc_id = 2")).union(documents(spark, [prose(99, 60)], [None]))
@@ -33,7 +34,9 @@ def corpus(spark, tmp_path):
 
 
 def test_each_stage_removes_what_it_is_for_and_keeps_all_columns(spark, corpus):
-    clashing = {name: F.lit("mine") for name in ("kept", "score", "class_id", "document", "n_tokens")}
+    clashing = {
+        name: F.lit("mine") for name in ("kept", "score", "class_id", "document", "n_tokens")
+    }
     docs = spark.read.parquet(f"{corpus}/documents.parquet").withColumns(clashing)
     schema, removed = docs.dtypes, []
     for name, stage in corpus_pipeline.STAGES[:-1]:

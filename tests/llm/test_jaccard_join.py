@@ -38,7 +38,7 @@ def edited(text, edits, seed):
 
 @pytest.fixture(scope="module")
 def tangled():
-    """Copies, a crowd of near copies on both sides of the threshold, a chain, and a shared passage."""
+    """Copies, near copies on both sides of the threshold, a chain, and a shared passage."""
     base, long_line, passage = prose(1, 120), prose(2, 400).split(), prose(3, 80)
     texts = [*ODD_TEXTS, *[base] * 30, base.replace(" ", "\n"), prose(4, 20_000)]
     texts += [edited(base, 1 + seed % 4, seed) for seed in range(90)] + [edited(base, 1, 0)] * 3

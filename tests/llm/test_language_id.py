@@ -10,10 +10,8 @@ from tallyhouse.llm.language_id import Profile, identify_languages, learn_langua
 from tests.llm.samples import by_id, documents, prose, stored
 
 # Ten made-up languages, each with letters of its own, which is more than one byte of a mask holds.
-ALPHABETS = {
-    f"l{n}": letters
-    for n, letters in enumerate(["abc", "def", "ghi", "jkl", "mno", "pqr", "stu", "éèê", "дом", "日本語"])
-}
+LETTERS = ["abc", "def", "ghi", "jkl", "mno", "pqr", "stu", "éèê", "дом", "日本語"]
+ALPHABETS = {f"l{n}": letters for n, letters in enumerate(LETTERS)}
 
 
 @pytest.fixture
@@ -65,7 +63,10 @@ def test_ties_repeated_rows_clashing_columns_and_no_rows(spark):
 
 
 def test_the_query_is_right_on_held_out_sample_documents(spark, sample_dir):
-    docs, rows = stored(sample_dir, "documents"), by_id(queries.language_predictions(spark, sample_dir))
-    assert [r["held_out"] for r in rows] == [crc32(str(d["doc_id"]).encode()) % 3 == 1 for d in docs]
-    assert all(0 <= row["score"] <= 1 for row in rows)
-    assert np.mean([r["lang_pred"] == d["lang"] for r, d in zip(rows, docs) if r["held_out"]]) > 0.98
+    docs = stored(sample_dir, "documents")
+    rows = by_id(queries.language_predictions(spark, sample_dir))
+    for row, doc in zip(rows, docs, strict=True):
+        assert row["held_out"] == (crc32(str(doc["doc_id"]).encode()) % 3 == 1)
+        assert 0 <= row["score"] <= 1
+    hits = [row["lang_pred"] == doc["lang"] for row, doc in zip(rows, docs) if row["held_out"]]
+    assert np.mean(hits) > 0.98

@@ -48,7 +48,9 @@ def test_no_other_boundaries_pad_less(buckets):
 def test_every_token_gets_one_place_whatever_the_partitioning(spark, as_on_a_cluster):
     counts = [7] * 2000 + random.Random(0).choices(range(1, 200), k=1000) + [64, 65, 20_000]
     docs = lengths(spark, counts)
-    one, other = (dicts(pack(docs.repartition(n), 64, 500, 4).orderBy("doc_id", "part")) for n in (1, 7))
+    one, other = (
+        dicts(pack(docs.repartition(n), 64, 500, 4).orderBy("doc_id", "part")) for n in (1, 7)
+    )
     assert one == other
     assert_well_packed(one, 500, 4)
     assert [(row["doc_id"], row["token_start"], row["n_tokens"]) for row in one] == [

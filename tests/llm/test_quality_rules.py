@@ -33,7 +33,9 @@ def counted_plainly(text):
 
 def test_statistics_equal_plain_counting(spark):
     rng = random.Random(0)
-    texts = [*ODD_TEXTS, "a a a a a", "a a a a a a", prose(0, 15_000) * 2, "x " * 30_000, "#" * 90_000]
+    texts = [
+        *ODD_TEXTS, "a a a a a", "a a a a a a", prose(0, 15_000) * 2, "x " * 30_000, "#" * 90_000
+    ]
     texts += ["".join(rng.choices(["a ", "b ", "a\n", "<|> ", "\n"], k=n)) for n in range(300)]
     for text, row in zip(texts, by_id(with_statistics(documents(spark, texts))), strict=True):
         assert row.items() >= counted_plainly(text).items(), text
@@ -47,7 +49,9 @@ def test_the_base_rules_at_their_limits_and_the_first_matching_rule(spark):
     rows = by_id(judge_quality(documents(spark, texts), rules))
     assert [row["base_failed"] for row in rows] == [True, False, False, True, True, False, False]
     assert [row["kept"] for row in rows] == [False, True, True, False, False, False, False]
-    assert [row["matched_rule"] for row in rows[5:]] == ["capital_share > 0.5", "symbols_per_word > 0.1"]
+    assert [row["matched_rule"] for row in rows[5:]] == [
+        "capital_share > 0.5", "symbols_per_word > 0.1"
+    ]
 
 
 def test_covering_recovers_a_conjunction_and_a_second_rule_despite_noise():

@@ -52,8 +52,11 @@ PUBLIC_KEY = der(0x30, CURVE, der(3, bytes(33)))
 
 
 def by_the_patterns(text):
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *m.span()) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6]
+    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+    assign += r"([A-Za-z0-9+/_.=-]+)"
+    found = [
+        ("assign", *m.span()) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6
+    ]
     for kind, pattern, least in (("access", "AKIA[A-Z0-9]+", 20), ("hex", "[0-9a-f]+", 24)):
         found += [(kind, *m.span()) for m in re.finditer(pattern, text) if len(m[0]) >= least]
     return sorted(found, key=lambda span: span[1])
@@ -76,7 +79,9 @@ def test_pattern_kinds_equal_plain_regular_expressions(spark):
     parts = ["Token", "api_key", "ſecret", "toKen", "=", ": ", '"', " ", "😀", "abc", "AKIA", "\n"]
     parts += ["0123456789ab", "ABCD1234", "passwd='"]
     texts = [*ODD_TEXTS, *("".join(rng.choices(parts, k=25)) for _ in range(2000))]
-    texts += [prose(0, 100_000) + " secret=abcdef", "30" * 200_000, "MIIE" * 50_000, "eyJa." * 50_000]
+    texts += [
+        prose(0, 100_000) + " secret=abcdef", "30" * 200_000, "MIIE" * 50_000, "eyJa." * 50_000
+    ]
     for text, row in zip(texts, by_id(find_secrets(documents(spark, texts))), strict=True):
         assert [tuple(span.values())[:3] for span in row["secrets"]] == by_the_patterns(text or "")
 
@@ -130,7 +135,9 @@ def test_a_key_whose_lengths_do_not_add_up_is_no_key(kind):
 
 
 def test_redaction_leaves_nothing_to_find_and_all_else_as_it_was(spark):
-    texts = [f'é token = "{"a1" * 20}" and AKIA{"Q" * 16}.', f"({b64(KEYS['rsa_key'])})", *ODD_TEXTS]
+    texts = [
+        f'é token = "{"a1" * 20}" and AKIA{"Q" * 16}.', f"({b64(KEYS['rsa_key'])})", *ODD_TEXTS
+    ]
     redacted = redact_secrets(documents(spark, texts))
     expected = ['é token = "<SECRET>" and <SECRET>.', "(<SECRET>)", *ODD_TEXTS]
     rows = by_id(find_secrets(redacted))
@@ -153,4 +160,5 @@ def test_the_query_lists_the_findings_of_every_sample_document(spark, sample_dir
 
     rows = by_id(queries.secret_findings(spark, sample_dir))
     assert any(row["spans"] for row in rows)
-    assert [tuple(row.values()) for row in rows] == list(map(expected, stored(sample_dir, "documents")))
+    docs = stored(sample_dir, "documents")
+    assert [tuple(row.values()) for row in rows] == [expected(doc) for doc in docs]

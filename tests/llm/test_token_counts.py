@@ -22,7 +22,7 @@ def library_counts(name, texts):
 
 @pytest.mark.parametrize("name", FILES)
 def test_cut_texts_count_like_whole_ones(spark, name):
-    jumbles = [prose(seed, 20, "ab1'.é \n\t  ▁s") for seed in range(400)]
+    jumbles = [prose(seed, 20, "ab1'.é \n\t\u00a0\u2003▁s") for seed in range(400)]
     texts = [*ODD_TEXTS, *jumbles, prose(0, 40_000), "x" * 30_000, "\n".join(["row"] * 20_000)]
     counted = count_tokens(documents(spark, texts), queries.tokenizer_path(name), batch_bytes=2000)
     assert [row["n_tokens"] for row in by_id(counted)] == library_counts(name, texts)
@@ -62,7 +62,8 @@ def test_a_memo_computes_each_string_once_until_it_must_forget():
 
 
 def test_repeated_rows_clashing_columns_and_no_rows(spark):
-    docs = documents(spark, ["a b", "a b", "a"], ids=[1, 1, None]).withColumn("n_tokens", F.lit("x"))
+    docs = documents(spark, ["a b", "a b", "a"], ids=[1, 1, None])
+    docs = docs.withColumn("n_tokens", F.lit("x"))
     path = queries.tokenizer_path(FILES[0])
     counted = count_tokens(docs, path)
     assert counted.columns == docs.columns
