@@ -24,13 +24,13 @@ MIN_LANGUAGE_SCORE = 0.25
 
 
 def _passing(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], test: Column) -> DataFrame:
-    """The rows that pass. They wait in a struct, where no column of the verdict can replace theirs."""
+    """The rows that pass. They wait in a struct, where no verdict can replace their columns."""
     judged = judge(docs.select(F.struct("*").alias("document"), "text"))
     return judged.where(test).select("document.*")
 
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the base rules or the rules learned from ``labels`` reject, null and empty texts too."""
+    """Drop null and empty texts, and all that the base rules or those from ``labels`` reject."""
     rules = learn_quality_rules(docs, read_table(spark, sf_dir, "labels"))
     return _passing(docs, lambda texts: judge_quality(texts, rules), F.col("kept"))
 
