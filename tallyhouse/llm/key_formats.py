@@ -55,7 +55,7 @@ def web_token(segments: list[str]) -> tuple[str, int] | None:
         header = json.loads(from_base64(segments[0]))
     except (ValueError, RecursionError):
         return None
-    if not isinstance(header, dict) or not isinstance(header.get("alg"), str):
+    if len(segments) < 3 or not isinstance(header, dict) or not isinstance(header.get("alg"), str):
         return None
     if "enc" in header:
         return ("jwe", 5) if len(segments) >= 5 and all(segments[2:5]) else None

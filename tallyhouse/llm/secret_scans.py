@@ -26,11 +26,12 @@ PATTERN_KINDS = {
 # How a DER sequence, an OpenSSH key and a whole PEM file begin in base64, and the first two in hex.
 _BASE64_START = r"(?:M[A-I]|b3BlbnNzaC1r|LS0tLS1CRUdJ)[A-Za-z0-9+/_-]{30}"
 _HEX_START = r"(?:30|6[fF])(?::?[0-9A-Fa-f]{2}){14}"
-_TOKEN_START = r"e[wy][A-Za-z0-9_-]{14,}\."
+# How a JSON object begins in base64.
+_TOKEN_START = r"e[wy][A-Za-z0-9_-]{14,}"
 # One pass of this over a batch spares most texts all other work.
 _ANY_SIGN = "|".join(
     [pattern.replace("?P<secret>", "") for pattern, _ in PATTERN_KINDS.values()]
-    + [rf"(?:^|[^A-Za-z0-9]|\\n)(?:{_BASE64_START}|{_HEX_START}|{_TOKEN_START})"]
+    + [rf"(?:^|[^A-Za-z0-9]|\\n)(?:{_BASE64_START}|{_HEX_START}|{_TOKEN_START}\.)"]
 )
 
 _AT_WORD_START = r"(?:(?<![A-Za-z0-9])|(?<=\\n))"
@@ -39,7 +40,7 @@ _WRAP = r"(?:\r?\n|(?:\\r)?\\n)[ \t]*"
 _LONGEST_WRAP = 256
 _BASE64_RUN = re.compile(rf"(?:{_WRAP})?([A-Za-z0-9+/_-]+)")
 _HEX_RUN = re.compile(rf":?(?:{_WRAP})?((?:[0-9A-Fa-f]{{2}})+)")
-_TOKEN = re.compile(rf"{_AT_WORD_START}(?={_TOKEN_START})[\w-]+(?:\.[\w-]*){{2,4}}", re.ASCII)
+_TOKEN = re.compile(rf"{_AT_WORD_START}{_TOKEN_START}(?:\.[\w-]*){{0,4}}", re.ASCII)
 _PADDING = re.compile("={0,2}")
 _SPANS = "array<struct<kind: string, start: int, end: int, secret_start: int>>"
 

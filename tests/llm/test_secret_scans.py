@@ -79,9 +79,8 @@ def test_pattern_kinds_equal_plain_regular_expressions(spark):
     parts = ["Token", "api_key", "ſecret", "toKen", "=", ": ", '"', " ", "😀", "abc", "AKIA", "\n"]
     parts += ["0123456789ab", "ABCD1234", "passwd='"]
     texts = [*ODD_TEXTS, *("".join(rng.choices(parts, k=25)) for _ in range(2000))]
-    texts += [
-        prose(0, 100_000) + " secret=abcdef", "30" * 200_000, "MIIE" * 50_000, "eyJa." * 50_000
-    ]
+    texts += [prose(0, 100_000) + " secret=abcdef"]
+    texts += [f"secret=abcdef {start * 100_000}" for start in ("30", "MIIE", "eyJa.", "eyJa-")]
     for text, row in zip(texts, by_id(find_secrets(documents(spark, texts))), strict=True):
         assert [tuple(span.values())[:3] for span in row["secrets"]] == by_the_patterns(text or "")
 
