@@ -98,6 +98,7 @@ def _parse(
     headers = file_headers(with_positions(records), "export_name")
     headers = materialize(_in_table_order(headers) if assume_order else headers, "headers")
 
+    # Of a file's lines that equal its line 1, one is the header and any others are records.
     is_faulty, is_like_header = F.col("fault").isNotNull(), F.col("is_like_header")
     rows = with_events(with_cells(records, headers), F.col("cells")).select(
         *_ORIGIN,
@@ -106,16 +107,16 @@ def _parse(
         "event.*",
     )
     # What gets loaded is what was checked, since both come from this one copy.
-    rows = rows if keep is None else rows.where(is_faulty | is_like_header | keep)
-    rows = _without_headers(materialize(rows, "export"))
+    rows = rows if keep is None else rows.where(is_faulty | keep)
+    rows = materialize(rows, "export")
 
-    faults = rows.where(is_faulty).select(*_ORIGIN, F.lit(1).alias("malformed"))
+    faults = rows.where(is_faulty).select(*_ORIGIN, "is_like_header")
     by_file = union_all([faults, headers.select(*_ORIGIN, "header_fault")]).groupBy(*_ORIGIN)
+    malformed = F.count(is_like_header) - or_zero(F.max(is_like_header).cast("long"))
     return ParsedExport(
-        records=rows.where(~is_faulty).select(*_ORIGIN, *EVENT_COLUMNS),
+        records=_without_headers(rows.where(~is_faulty)).select(*_ORIGIN, *EVENT_COLUMNS),
         file_faults=by_file.agg(
-            or_zero(F.sum("malformed")).alias("malformed_records"),
-            F.max("header_fault").alias("header_fault"),
+            malformed.alias("malformed_records"), F.max("header_fault").alias("header_fault")
         ),
     )
 
@@ -134,7 +135,7 @@ def _in_table_order(headers: DataFrame) -> DataFrame:
 
 
 def _without_headers(rows: DataFrame) -> DataFrame:
-    """Of a file's lines that equal its line 1, one is the header and any others are records."""
+    """Leave out line 1 also where it reads like an event."""
     number = F.row_number().over(Window.partitionBy("file_path").orderBy("fault"))
     repeats = rows.where("is_like_header").withColumn("number", number).where(F.col("number") > 1)
     return rows.where("NOT is_like_header").unionByName(repeats.drop("number"))

@@ -43,9 +43,10 @@ def with_positions(records: DataFrame) -> DataFrame:
 
 
 def file_headers(records: DataFrame, *keep: str) -> DataFrame:
-    """Per file: its ``lines``, its ``header``, the ``names`` in that, and any ``header_fault``."""
+    """Per file: ``header``, its ``names``, any ``header_fault``, and ``lines`` in split 1."""
     first = F.min(F.struct("position", "line_text")).alias("header")
-    headers = records.groupBy(*keep, "file_path").agg(first, F.count("*").alias("lines"))
+    by_file = records.where(F.col("position.split_start") == 0).groupBy(*keep, "file_path")
+    headers = by_file.agg(first, F.count("*").alias("lines"))
     cells = split_record(F.regexp_replace("header.line_text", "\\A\ufeff", ""))
     headers = headers.withColumn("names", F.coalesce(cells, F.array()))
 

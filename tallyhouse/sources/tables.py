@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, LongType, StructType
 
-from tallyhouse.frames import empty_frame, join_null_safe, union_all
+from tallyhouse.frames import empty_frame, evaluated_once, join_null_safe, union_all
 from tallyhouse.functions.dates import month_start, utc_day
 from tallyhouse.schema import layout
 from tallyhouse.sources import files
@@ -69,6 +69,9 @@ class _Table:
         if partitions and gather:
             rows = rows.hint("rebalance", *partitions)
         if self.sort_by:
+            # Catalyst drops a constant from a sort, and the writer then replaces it by its own.
+            for name in partitions:
+                rows = rows.withColumn(name, evaluated_once(F.col(name)))
             rows = rows.sortWithinPartitions(*partitions, *self.sort_by)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         return writer.partitionBy(*partitions)
@@ -307,9 +310,11 @@ class KeyedTable(_CommittedTable):
 
     def replace(self, rows: DataFrame, scope: Column) -> None:
         """Upsert ``rows`` and, in the same commit, delete all other rows that match ``scope``."""
-        rows = materialize(rows.withColumn(DELETED, F.lit(False)), "replacement", self.spark)
-        gone = self._uncovered(self.read().where(scope), rows).withColumn(DELETED, F.lit(True))
-        self.upsert(union_all([rows, gone]))
+        if self.latest():
+            rows = materialize(rows.withColumn(DELETED, F.lit(False)), "replacement", self.spark)
+            gone = self._uncovered(self.read().where(scope), rows).withColumn(DELETED, F.lit(True))
+            rows = union_all([rows, gone])
+        self.upsert(rows)
 
     def accumulate(self, increments: DataFrame, batch: int | None = None) -> None:
         """Add the measures of ``increments``, which may repeat a key, to those stored under it."""
