@@ -1,6 +1,6 @@
 """Whole-array work on Arrow texts inside a task. None of these arrays holds a null."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -38,6 +38,17 @@ def by_bytes(texts: pa.Array, budget: int) -> Iterator[pa.Array]:
         yield texts[start:end]
 
 
+def releasing[T](batches: Iterable[T]) -> Iterator[T]:
+    """A task's batches. What the work on each has freed goes back to the system before the next.
+
+    Allocators would otherwise hold on to it for as long as Spark keeps the idle worker.
+    """
+    for batch in batches:
+        yield batch
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The runs between ASCII white space, and the offsets that delimit each text's share."""
     runs = pc.ascii_split_whitespace(texts)

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import by_bytes, offsets_of, owners, scramble, utf8
+from tallyhouse.llm.batches import by_bytes, offsets_of, owners, releasing, scramble, utf8
 from tallyhouse.llm.columns import text_or_empty, with_fields
 from tallyhouse.llm.workers import over_texts, ship_library
 from tallyhouse.sources.scratch import materialize
@@ -22,7 +22,7 @@ from tallyhouse.sources.scratch import materialize
 UNDETERMINED = "und"
 MAX_LANGUAGES = 512
 _BATCH_BYTES = 2**19
-_COUNTING_BYTES = 2**22
+_COUNTING_BYTES = 2**21
 _SPACE = 0x20
 # ASCII other than letters only parts words.
 _FOLDED = np.array([b if b > 0x7F or chr(b).isalpha() else _SPACE for b in range(256)], np.uint8)
@@ -134,7 +134,7 @@ def learn_languages(
 
 def _gram_counts(labelled: DataFrame, profile: Profile) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in releasing(batches):
             for lang in batch["lang"].unique():
                 own = batch["text"].filter(pc.equal(batch["lang"], lang))
                 for texts in by_bytes(own, _COUNTING_BYTES):

@@ -12,7 +12,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 import tallyhouse
-from tallyhouse.llm.batches import by_bytes
+from tallyhouse.llm.batches import by_bytes, releasing
 from tallyhouse.llm.columns import text_or_empty
 from tallyhouse.sources import files
 from tallyhouse.sources.scratch import lasting_path
@@ -52,7 +52,7 @@ def over_texts(
     ship_library(spark)
 
     def in_even_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in releasing(batches):
             yield from map(compute, by_bytes(batch, batch_bytes))
 
     return F.arrow_udf(in_even_batches, result_type)(text_or_empty(text))
