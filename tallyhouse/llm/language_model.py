@@ -16,9 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import by_bytes, from_utf8, offsets_of, split_words, utf8
+from tallyhouse.llm.batches import by_bytes, from_utf8, offsets_of, releasing, split_words, utf8
 from tallyhouse.llm.columns import text_or_empty
-from tallyhouse.llm.maxent import Design, MaxEnt
+from tallyhouse.llm.maxent import MAX_LOGIT, Design, MaxEnt
 from tallyhouse.llm.workers import over_texts, ship_library
 from tallyhouse.sources.scratch import materialize
 
@@ -28,6 +28,7 @@ _COUNTING_BYTES = 2**24
 _GRADIENT_SLICES = 256
 # Counts that every weight is taken to have seen already, which keeps rare features near zero.
 _DAMPING = 10
+_STEP = 1.5
 
 
 @dataclass(frozen=True)
@@ -80,12 +81,14 @@ def train_language_model(
     maxent = MaxEnt(design, listed, masses, design.zeros())
     # A task's tables have a fixed size, so it gets as much text as a whole input partition has.
     tasks = max(1, ceil(texts.rdd.getNumPartitions() / steps))
+    largest = MAX_LOGIT / len(design.features)
     for step in range(steps):
         share = texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step).coalesce(tasks)
         observed, expected = _feature_counts(share, maxent)
         # All features move at once, so each takes only its part of the step.
         curvature = len(design.features) * (observed + expected + _DAMPING) / 2
-        maxent = replace(maxent, weights=maxent.weights + 1.5 * (observed - expected) / curvature)
+        weights = maxent.weights + _STEP * (observed - expected) / curvature
+        maxent = replace(maxent, weights=weights.clip(-largest, largest))
     return LanguageModel(
         counts, sum(row[1] for row in by_cell), sum(row[2] for row in by_cell), maxent
     )
@@ -105,10 +108,11 @@ def _feature_counts(texts: DataFrame, maxent: MaxEnt) -> np.ndarray:
     shape = (2, *maxent.weights.shape)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, tables = shared.value, np.zeros(shape, np.float32)
-        for batch in batches:
-            for tokens, offsets in map(_tokens, by_bytes(batch["text"], _BATCH_BYTES)):
-                model.count_features(model.cells_of(tokens), offsets, *tables)
+        model = shared.value
+        parts = (part for b in releasing(batches) for part in by_bytes(b["text"], _BATCH_BYTES))
+        tables = model.feature_counts(
+            (model.cells_of(tokens), offsets) for tokens, offsets in map(_tokens, parts)
+        )
         if tables.any():
             slices = [part.tobytes() for part in tables.reshape(_GRADIENT_SLICES, -1)]
             yield pa.record_batch({"slice": np.arange(_GRADIENT_SLICES), "counts": slices})

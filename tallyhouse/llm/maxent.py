@@ -6,7 +6,7 @@ hashed to one row of weights per factor. Those rows add to the logarithm of the
 so weights of zero give the unigram model.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +16,9 @@ import pyarrow.compute as pc
 from tallyhouse.llm.batches import scramble, utf8
 
 # So many tokens keep a factor's probabilities in the processor's cache.
-_CHUNK = 2**14
+_CHUNK = 2**12
+# The weights of one prediction add up to no more than this, so its softmax cannot overflow.
+MAX_LOGIT = 30
 
 
 @dataclass(frozen=True)
@@ -26,6 +28,7 @@ class Design:
     features: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
     """How far back each feature's tokens lie: a bigram, a trigram and two skip bigrams."""
     width: int = 32
+    """An even number."""
     row_bits: int = 16
 
     @property
@@ -33,7 +36,7 @@ class Design:
         return self.width**2
 
     def zeros(self) -> np.ndarray:
-        return np.zeros((self.width, 2**self.row_bits), np.float32)
+        return np.zeros((2**self.row_bits, self.width), np.float32)
 
     def cells_of(self, tokens: pa.Array, listed: pa.Array) -> np.ndarray:
         """Listed tokens have a cell each. The rest share by their first and last two bytes."""
@@ -62,43 +65,49 @@ class MaxEnt:
 
     def log10_probabilities(self, cells: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Of each cell, given the cells before it in its text."""
-        total = np.zeros(len(cells))
-        for chunk, _, outcomes, probabilities in self._factors(cells, offsets):
-            total[chunk] += np.log10(probabilities[outcomes, np.arange(len(outcomes))], dtype=float)
-        return total
-
-    def count_features(
-        self, cells: np.ndarray, offsets: np.ndarray, observed: np.ndarray, expected: np.ndarray
-    ) -> None:
-        """Add to the two tables whose difference is the gradient of the log-likelihood."""
-        for _, features, outcomes, probabilities in self._factors(cells, offsets):
-            for rows in features:
-                np.add.at(observed.ravel(), outcomes << self.design.row_bits | rows, np.float32(1))
-            for counts, shares in zip(expected, probabilities):
-                for rows in features:
-                    np.add.at(counts, rows, shares)
+        product = np.ones(len(cells))
+        for features, outcomes, priors in self._factors(cells, offsets):
+            for chunk, odds, totals in self._softmax(features, priors):
+                product[chunk] *= odds[np.arange(len(odds)), outcomes[chunk]] / totals
+        return np.log10(product)
+
+    def feature_counts(self, batches: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Each weight's observed and expected count. Their difference is the gradient."""
+        observed, width = self.design.zeros(), self.design.width
+        # Scattered sums are fastest into short arrays. As complex numbers they go two at a time.
+        expected = np.zeros((width // 2, len(observed)), np.complex64)
+        for cells, offsets in batches:
+            shares = np.empty((width // 2, len(cells)), np.complex64)
+            for features, outcomes, priors in self._factors(cells, offsets):
+                np.add.at(observed.ravel(), (features * width + outcomes).ravel(), np.float32(1))
+                for chunk, odds, totals in self._softmax(features, priors):
+                    shares[:, chunk] = odds.view(np.complex64).T
+                    shares[:, chunk] *= 1 / totals
+                for counts, share in zip(expected, shares):
+                    for rows in features:
+                        np.add.at(counts, rows, share)
+        return np.stack([observed, expected.T.copy().view(np.float32)])
 
     def _factors(self, cells: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
-        """Per chunk of tokens and factor: the features' rows, the outcomes, and their softmax."""
-        width = self.design.width
-        masses = self.masses.reshape(width, width)
-        class_prior = np.log(masses.sum(axis=1) / masses.sum(), dtype=np.float32)[:, None]
-        member_priors = np.log(masses.T / masses.sum(axis=1), dtype=np.float32)
-        histories = self._histories(cells, offsets)
-        for start in range(0, len(cells), _CHUNK):
+        """For classes and for members: the features' rows, the outcomes, and the priors' rows."""
+        width, histories = self.design.width, self._histories(cells, offsets)
+        classes, members = np.divmod(cells, width)
+        for outcomes, priors in ((classes, np.full(len(cells), width)), (members, classes)):
+            hashes = np.stack([scramble(keys * (width + 1) + priors) for keys in histories])
+            yield (hashes >> (64 - self.design.row_bits)).view(np.int64), outcomes, priors
+
+    def _softmax(self, features: np.ndarray, priors: np.ndarray) -> Iterator[tuple]:
+        """Per chunk of tokens, the odds of all outcomes and their total."""
+        masses = self.masses.reshape(self.design.width, -1)
+        masses = np.vstack([masses, masses.sum(axis=1)])
+        log_priors = np.log(masses / masses.sum(axis=1, keepdims=True), dtype=np.float32)
+        for start in range(0, len(priors), _CHUNK):
             chunk = slice(start, start + _CHUNK)
-            classes, members = np.divmod(cells[chunk], width)
-            for given, outcomes, logits in (
-                (width, classes, class_prior.repeat(len(classes), axis=1)),
-                (classes, members, member_priors.take(classes, axis=1)),
-            ):
-                hashes = scramble(histories[:, chunk] * (width + 1) + given)
-                features = (hashes >> (64 - self.design.row_bits)).view(np.int64)
-                for sums, weights in zip(logits, self.weights):
-                    sums += weights.take(features, mode="wrap").sum(axis=0)
-                logits -= logits.max(axis=0)
-                np.exp(logits, out=logits)
-                yield chunk, features, outcomes, np.divide(logits, logits.sum(axis=0), out=logits)
+            logits = log_priors.take(priors[chunk], axis=0)
+            for rows in features[:, chunk]:
+                logits += self.weights.take(rows, axis=0)
+            odds = np.exp(logits, out=logits)
+            yield chunk, odds, odds @ np.ones(self.design.width, np.float32)
 
     def _histories(self, cells: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each feature and token, a number that identifies the feature and its cells."""
