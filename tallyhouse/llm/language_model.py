@@ -24,8 +24,11 @@ from tallyhouse.sources.scratch import materialize
 
 _BATCH_BYTES = 2**21
 _COUNTING_BYTES = 2**24
-# The gradient is summed in so many slices, each by its own task.
+# Only tokens up to this size are ever broadcast. Longer ones are joined, like rare ones.
+_SHORT_TOKEN_BYTES = 64
+# The gradient is summed in so many slices, each in a tree whose nodes add up so many parts.
 _GRADIENT_SLICES = 256
+_FAN_IN = 256
 # Counts that every weight is taken to have seen already, which keeps rare features near zero.
 _DAMPING = 10
 _STEP = 1.5
@@ -49,7 +52,14 @@ def _tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
 
 
 def _most_frequent(counts: DataFrame, limit: int) -> pa.RecordBatch:
-    top = counts.orderBy(F.desc("count"), "token").limit(limit).toArrow()
+    """In order, the short tokens down to the lowest count that leaves at most ``limit``."""
+    counts = counts.where(F.octet_length("token") <= _SHORT_TOKEN_BYTES)
+    levels = counts.groupBy("count").agg(F.count("*").alias("types")).orderBy(F.desc("count"))
+    levels = levels.limit(limit).toArrow()
+    within = levels["count"].to_numpy()[np.cumsum(levels["types"].to_numpy()) <= limit]
+    is_frequent = F.col("count") >= int(within[-1]) if len(within) else F.lit(False)
+    top = counts.where(is_frequent).toArrow()
+    top = top.sort_by([("count", "descending"), ("token", "ascending")])
     return pa.record_batch([column.combine_chunks() for column in top.columns], top.column_names)
 
 
@@ -83,8 +93,8 @@ def train_language_model(
     tasks = max(1, ceil(texts.rdd.getNumPartitions() / steps))
     largest = MAX_LOGIT / len(design.features)
     for step in range(steps):
-        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step).coalesce(tasks)
-        observed, expected = _feature_counts(share, maxent)
+        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step)
+        observed, expected = _feature_counts(share, maxent, tasks)
         # All features move at once, so each takes only its part of the step.
         curvature = len(design.features) * (observed + expected + _DAMPING) / 2
         weights = maxent.weights + _STEP * (observed - expected) / curvature
@@ -95,14 +105,14 @@ def train_language_model(
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in releasing(batches):
         for texts in by_bytes(batch["text"], _COUNTING_BYTES):
             tokens, _ = _tokens(texts)
             counts = np.bincount(tokens.indices.to_numpy())
             yield pa.record_batch({"token": tokens.dictionary, "count": counts})
 
 
-def _feature_counts(texts: DataFrame, maxent: MaxEnt) -> np.ndarray:
+def _feature_counts(texts: DataFrame, maxent: MaxEnt, tasks: int) -> np.ndarray:
     """The observed and the expected count for every weight, summed over all texts."""
     shared = texts.sparkSession.sparkContext.broadcast(maxent)
     shape = (2, *maxent.weights.shape)
@@ -120,12 +130,17 @@ def _feature_counts(texts: DataFrame, maxent: MaxEnt) -> np.ndarray:
     def add_up(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part for batch in batches for part in batch["counts"].to_pylist())
         total = sum(np.frombuffer(part, np.float32).astype(float) for part in parts)
-        yield pa.record_batch({"slice": [key[0]], "counts": [total.astype(np.float32).tobytes()]})
-
-    schema = "slice long, counts binary"
+        cells = [*key, total.astype(np.float32).tobytes()]
+        yield pa.record_batch([[cell] for cell in cells], ["slice", "node", "counts"])
+
+    sums = texts.coalesce(tasks).mapInArrow(count, "slice long, counts binary")
+    sums = sums.withColumn("node", F.spark_partition_id())
+    while tasks > 1:
+        tasks = ceil(tasks / _FAN_IN)
+        nodes = sums.withColumn("node", F.col("node") % tasks).groupBy("slice", "node")
+        sums = nodes.applyInArrow(add_up, "slice long, node int, counts binary")
     totals = np.zeros(shape, np.float32)
-    summed = texts.mapInArrow(count, schema).groupBy("slice").applyInArrow(add_up, schema)
-    for number, counts in summed.collect():
+    for number, counts in sums.select("slice", "counts").collect():
         totals.reshape(_GRADIENT_SLICES, -1)[number] = np.frombuffer(counts, np.float32)
     shared.destroy()
     return totals
@@ -141,9 +156,9 @@ def score_texts(
     """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
 
     ``score`` is the model's log10 probability of the whole text, and ``base_score`` that of the
-    add-one unigram model. The counts of the ``frequent_tokens`` commonest tokens are broadcast. All
-    others are joined, which cannot be skewed by a known token, as none of those is frequent. That
-    parameter does not change the result.
+    add-one unigram model. The counts of up to ``frequent_tokens`` common tokens are broadcast,
+    which takes the hot keys out of the join that finds all others. That number does not change the
+    result.
 
     A null text is empty, which is one end token. Rows with repeated or null ids are scored like any
     others. No other column is read.

@@ -14,8 +14,8 @@ LABELS = pa.schema(dict(doc_id=pa.int64(), quality=pa.int32()))
 ODD_TEXTS = [
     *(None, "", " ", "\n\n", "a", "word", "word", " lead", "trail ", "two  spaces"),
     *("a \n b\tc\r\nd", "line\nline\n \nline\r", "it's 've 'LL x'd", "12345 6.7"),
-    *("ΟΔΟΣ İstanbul ǅ ß", "é ́x é", "漢字 かな😀 \U0010ffff", "▁ ▁a b▁ c"),
-    *("no  break  wide　 x\x85 y\x1c z", "nul\0 l \x7f", "﻿a ᠎ b"),
+    *("ΟΔΟΣ İstanbul ǅ ß", "e\u0301 \u0301x é", "漢字 かな😀 \U0010ffff", "▁ ▁a b▁ c"),
+    *("no\u00a0 break\u2003 wide\u3000 x\x85 y\x1c z", "nul\0 l \x7f", "\ufeffa \u180e b"),
     "a<|endoftext|>b <|endoftext|> <|startoftext|><|ENDOFTEXT|> <s> </s>",
 ]
 
