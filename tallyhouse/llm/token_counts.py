@@ -31,9 +31,9 @@ def count_tokens(
 ) -> DataFrame:
     """Add ``n_tokens``: what the tokenizer's own library counts, without added special tokens.
 
-    Rows are regrouped into batches of about ``batch_bytes``. Texts are cut at safe boundaries, so
-    the library never sees a long one whole, and only a batch's new pieces are encoded, again in
-    batches of even size. Nothing is shuffled, and only lengths leave the Python worker.
+    Rows are regrouped into batches of about ``batch_bytes``. Texts are cut at safe boundaries, and
+    only a batch's new pieces are encoded, again in batches of even size. A stretch without such a
+    boundary is encoded whole. Nothing is shuffled, and only lengths leave the Python worker.
 
     Null and empty texts have 0 tokens. Every row is counted by itself, repeated ones too. Other
     columns pass through, except that an existing ``n_tokens`` is replaced.

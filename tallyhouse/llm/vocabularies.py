@@ -2,6 +2,7 @@
 
 import os
 import re
+from collections.abc import Iterator
 from functools import cached_property
 from itertools import product
 from pathlib import Path
@@ -18,6 +19,11 @@ _ENDS_SOLID = np.arange(256) > 0x20
 _ENDS_SOLID[[chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()]] = False
 # One character of each kind that pre-tokenizers tell apart.
 _KINDS = "aZ7.'é中"
+# Punctuation of texts that go without spaces: minified code, tables, base64, Chinese and Japanese.
+_MARKS = ',.;:/+"，。、'
+# The UTF-8 of a letter or digit in any version of Unicode: ASCII, U+3041-307F or U+5000-8FFF.
+_WORD_CHARACTER = rb"(?:[0-9A-Za-z]|\xe3\x81[\x81-\xbf]|[\xe5-\xe8][\x80-\xbf]{2})"
+LONG_PIECE_BYTES = 1024
 
 
 class Vocabulary:
@@ -26,6 +32,8 @@ class Vocabulary:
     separators: bytes
     """The white space before which a word can be cut from the next."""
     keeps_separator = True
+    marks = ""
+    """The punctuation that can be cut from a letter or digit before it."""
 
     def __init__(self, content: bytes):
         self.content = content
@@ -38,6 +46,7 @@ class Vocabulary:
         """Pieces whose tokens, end to end, are the texts', and the offsets of each text's pieces.
 
         A cut is safe before a separator that directly follows one word and precedes another.
+        Pieces that this leaves long are cut again, between a word and one of ``marks``.
         """
         data, offsets = utf8(texts)
         at = np.flatnonzero(np.isin(data[1:-1], list(self.separators), kind="sort")) + 1
@@ -46,11 +55,23 @@ class Vocabulary:
         at = at[_ENDS_SOLID[data[at - 1]] & (data[at + 1] > 0x20) & ~is_edge[at] & ~is_edge[at + 1]]
         is_edge[at] = True
         edges = np.flatnonzero(is_edge)
+        if inner := list(self._cuts_at_marks(data, edges)):
+            edges = np.insert(edges, np.searchsorted(edges, inner), inner)
         firsts = np.searchsorted(edges, offsets)
         if not self.keeps_separator:
             data, edges = np.delete(data, at), edges - np.searchsorted(at, edges)
         return from_utf8(data, edges), firsts
 
+    def _cuts_at_marks(self, data: np.ndarray, edges: np.ndarray) -> Iterator[int]:
+        long_pieces = np.flatnonzero(np.diff(edges) > LONG_PIECE_BYTES)
+        if not (len(long_pieces) and self.marks):
+            return
+        marks = "|".join(map(re.escape, self.marks))
+        word_end = re.compile(_WORD_CHARACTER + f"(?={marks})".encode())
+        for at, end in zip(edges[long_pieces], edges[long_pieces + 1]):
+            while match := word_end.search(data.data, at + LONG_PIECE_BYTES, end):
+                yield (at := match.end())
+
 
 class JsonVocabulary(Vocabulary):
     """A file of the ``tokenizers`` library."""
@@ -80,14 +101,19 @@ class JsonVocabulary(Vocabulary):
         added = self.tokenizer.get_added_tokens_decoder().values()
         if any(token.rstrip or re.search(r"\S\s", token.content) for token in added):
             return b""
+        return "".join(space for space in " \n\t" if self._starts_word(space, _KINDS)).encode()
 
-        def parts_words(separator: str) -> bool:
-            return all(
-                self.words(a + separator + b) == self.words(a) + self.words(separator + b)
-                for a, b in product(_KINDS, repeat=2)
-            )
+    @cached_property
+    def marks(self) -> str:
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        free = [mark for mark in _MARKS if not any(mark in token.content for token in added)]
+        return "".join(mark for mark in free if self._starts_word(mark, "aZ7あ字"))
 
-        return "".join(filter(parts_words, " \n\t")).encode()
+    def _starts_word(self, character: str, after: str) -> bool:
+        return all(
+            self.words(a + character + b) == self.words(a) + self.words(character + b)
+            for a, b in product(after, _KINDS)
+        )
 
     def lengths(self, texts: pa.Array) -> pa.Array:
         encodings = self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)

@@ -30,6 +30,12 @@ def prose(seed, words, letters="etaoinshrdlu"):
     return " ".join("".join(rng.choices(letters, k=rng.randint(2, 8))) for _ in range(words))
 
 
+def spaceless(seed, parts=6000):
+    """A long text without white space, in which words of many kinds meet punctuation."""
+    kinds = [*"abZ7Σéあ字漢中😀\u0301", *',.;:/+"，。、!=', "'s", "'ll", "the", "<|endoftext|>"]
+    return "".join(random.Random(seed).choices(kinds, k=parts))
+
+
 def documents(spark, texts, ids=None, langs=None):
     rows = [
         {

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from tallyhouse.llm import bpe, queries
 from tallyhouse.llm.batches import offsets_of
 from tallyhouse.llm.merge_trees import Merges
-from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, stored
+from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, spaceless, stored
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 
@@ -89,3 +89,11 @@ def test_the_query_digests_every_sample_document(spark, sample_dir):
     assert [tuple(row.values()) for row in by_id(queries.bpe_round_trip(spark, sample_dir))] == [
         expected(doc) for doc in stored(sample_dir, "documents")
     ]
+
+
+@pytest.mark.parametrize("name", FILES)
+def test_texts_without_spaces_get_the_ids_of_whole_ones(spark, name):
+    path, texts = queries.tokenizer_path(name), list(map(spaceless, range(20)))
+    expected = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    encoded = by_id(bpe.encode(documents(spark, texts), path))
+    assert [row["ids"] for row in encoded] == [encoding.ids for encoding in expected]

@@ -7,8 +7,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 from tallyhouse.llm import queries
 from tallyhouse.llm.batches import Memo, by_bytes
 from tallyhouse.llm.token_counts import count_tokens
-from tallyhouse.llm.vocabularies import JsonVocabulary, load_vocabulary
-from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, stored
+from tallyhouse.llm.vocabularies import LONG_PIECE_BYTES, JsonVocabulary, load_vocabulary
+from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, spaceless, stored
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"]
 
@@ -34,6 +34,28 @@ def test_a_long_text_reaches_the_library_in_short_pieces(name):
     assert offsets.tolist() == [0, 5000] and max(map(len, pieces.to_pylist())) < 10
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_texts_without_spaces_count_like_whole_ones(spark, name):
+    texts = [*map(spaceless, range(60)), f"{spaceless(0)} between {spaceless(1)}"]
+    counted = count_tokens(documents(spark, texts), queries.tokenizer_path(name))
+    assert [row["n_tokens"] for row in by_id(counted)] == library_counts(name, texts)
+
+
+@pytest.mark.parametrize("name", FILES[:2])
+@pytest.mark.parametrize("unit", ['{"key":17},', "漢字の文章です。", "QUJD+/"])
+def test_a_long_text_without_spaces_is_cut_at_its_punctuation(name, unit):
+    pieces, _ = load_vocabulary(queries.tokenizer_path(name)).cut(pa.array([unit * 10_000]))
+    assert "".join(pieces.to_pylist()) == unit * 10_000
+    assert max(len(piece.encode()) for piece in pieces.to_pylist()) < 2 * LONG_PIECE_BYTES
+
+
+def test_punctuation_is_no_boundary_for_a_tokenizer_that_puts_a_space_before_each_text():
+    tokenizer = Tokenizer.from_file(queries.tokenizer_path(FILES[0]))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
+    pieces, _ = JsonVocabulary(tokenizer.to_str().encode()).cut(pa.array([spaceless(0)]))
+    assert pieces.to_pylist() == [spaceless(0)]
+
+
 def test_nothing_is_cut_for_a_tokenizer_whose_tokens_can_span_words():
     tokenizer = Tokenizer.from_file(queries.tokenizer_path(FILES[0]))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
