@@ -92,22 +92,25 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each class of ``similarity_classes``, that of its smallest id, with all columns.
 
-    Texts without words all stay. Rows without an id are dropped, as they belong to no class.
+    Texts without words all stay. Rows without an id are dropped, as they belong to no class. Of
+    rows with the same id and text, that one stays whose other columns come first when written out.
     """
     classes = similarity_classes(docs, similarity, doc_id, text)
     surplus = classes.where(F.col("doc_id") != F.col("class_id"))
     kept = docs.where(F.col(doc_id).isNotNull())
     kept = kept.join(surplus.select(F.col("doc_id").alias(doc_id)), doc_id, "left_anti")
-    return _one_row_per_id(kept, doc_id, text).select(*[f"`{name}`" for name in docs.columns])
+    columns = {name: F.col("`" + name.replace("`", "``") + "`") for name in docs.columns}
+    others = F.struct(*[columns[name] for name in docs.drop(text).columns]).cast("string")
+    return _one_row_per_id(kept, doc_id, text, others).select(*columns.values())
 
 
 def _digest(text: str) -> Column:
     return F.substring(F.unhex(F.sha2(text_or_empty(text), 256)), 1, 16)
 
 
-def _one_row_per_id(rows: DataFrame, doc_id: str, text: str) -> DataFrame:
+def _one_row_per_id(rows: DataFrame, doc_id: str, text: str, *then_by: Column) -> DataFrame:
     number = unused_name(rows, "number")
-    in_order = F.row_number().over(Window.partitionBy(doc_id).orderBy(_digest(text)))
+    in_order = F.row_number().over(Window.partitionBy(doc_id).orderBy(_digest(text), *then_by))
     return rows.withColumn(number, in_order).where(F.col(number) == 1).drop(number)
 
 

@@ -88,6 +88,15 @@ def test_no_documents_have_no_classes(spark):
     assert similarity_classes(documents(spark, [])).collect() == []
 
 
+@pytest.mark.parametrize("langs", [["fr", "de", "en"], ["en", "fr", "de"]])
+def test_of_rows_that_differ_only_in_other_columns_the_same_one_stays(spark, langs):
+    docs = documents(spark, [prose(0, 20)] * 3, [7] * 3, langs)
+    docs = docs.withColumn("odd.`name", F.create_map(F.lit("key"), "lang"))
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert [row["lang"] for row in kept.collect()] == ["de"]
+
+
 def test_bands_are_chosen_for_the_recall_and_collide_as_often_as_promised():
     banding = Banding.for_recall(0.8, 0.9999, 200)
     assert banding.bands * banding.rows <= 200 and banding.collision_chance(0.8) >= 0.9999
