@@ -1,5 +1,6 @@
 """Loads of CSV exports into the raw layer. They replace days, so reruns add no copies."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from tallyhouse.frames import calendar, union_all
-from tallyhouse.functions.dates import days_between, within_days
+from tallyhouse.functions.dates import days_between, utc_day, within_days
 from tallyhouse.functions.event_text import csv_cells
 from tallyhouse.functions.money import or_zero, total
 from tallyhouse.functions.predicates import any_of
@@ -29,9 +30,16 @@ def load_day(warehouse: Warehouse, export_path: str, day: date, multiline: bool
 
     Raises ``MalformedExport``, before anything changes, if any record of the export is malformed.
     """
-    on_day = within_days("event_ts", day, day)
-    export = parse_export(warehouse.spark, export_path, on_day, multiline)
-    return warehouse.replace_raw_days(export.well_formed_or_raise(), [day])
+    return load_days(warehouse, export_path, [day], multiline)[day]
+
+
+def load_days(
+    warehouse: Warehouse, export_path: str, days: Sequence[date], multiline: bool = False
+) -> dict[date, int]:
+    """``load_day`` for one day after the other, with the export read and checked only once."""
+    on_days = utc_day("event_ts").isin(list(days))
+    records = parse_export(warehouse.spark, export_path, on_days, multiline).well_formed_or_raise()
+    return {day: warehouse.replace_raw_days(records, [day]) for day in days}
 
 
 def load_all(warehouse: Warehouse, export_path: str, multiline: bool = False) -> int:

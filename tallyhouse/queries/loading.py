@@ -53,11 +53,11 @@ def load_day(
     for staging.
     """
     warehouse, path = loaded_warehouse(spark, data_dir), export_folder(spark, data_dir, export)
-    for day in days:
-        try:
-            log.info("loaded %d rows for %s", loads.load_day(warehouse, path, day), day)
-        except MalformedExport as refusal:
-            log.warning("refused to load %s from %s: %s", day, export, refusal)
+    try:
+        for day, rows in loads.load_days(warehouse, path, days).items():
+            log.info("loaded %d rows for %s", rows, day)
+    except MalformedExport as refusal:
+        log.warning("refused to load from %s: %s", export, refusal)
     return warehouse.raw.read().select(*EVENT_COLUMNS)
 
 

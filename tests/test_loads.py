@@ -39,6 +39,14 @@ def test_reloading_a_day_replaces_only_that_day(spark, warehouse, tmp_path):
     assert stored_ids(warehouse) == ["e3", "new", "timeless"]
 
 
+def test_several_days_are_reloaded_from_one_reading_of_the_export(spark, warehouse, tmp_path):
+    warehouse.replace_raw(frame(spark, THREE_DAYS))
+    records = [event("new", "2026-06-03"), event("new", "2026-06-03"), event("other", "2026-06-02")]
+    export = write_csv(tmp_path / "days.csv", records)
+    assert loads.load_days(warehouse, export, [june(3), june(1)]) == {june(3): 2, june(1): 0}
+    assert stored_ids(warehouse) == ["e2", "new", "new"]
+
+
 @pytest.mark.parametrize("multiline", [False, True])
 @pytest.mark.parametrize(
     "damage", ["cut,short", ",".join(EVENT_COLUMNS), csv_line(event(amount="1e3"))]
