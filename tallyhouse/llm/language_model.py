@@ -1,43 +1,57 @@
 """Trains a hashed maximum-entropy language model on a corpus, and scores texts with it.
 
 A text's tokens are its words, with A to Z in lower case, and then one end. The model (see
-``maxent``) predicts a token's cell from the tokens before it. Inside a cell, tokens divide the
-probability by their counts plus one, and each shared cell has room for one unknown word. The
-weights are of a fixed size, while the exact counts grow with the corpus and stay a table.
+``maxent``) predicts each token from the whole tokens before it. Every token of the training texts is
+an outcome of its own, and each prefix has room for one unknown word. The weights are broadcast,
+while the vocabulary stays a table.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import by_bytes, from_utf8, offsets_of, releasing, split_words, utf8
+from tallyhouse.llm.batches import (
+    by_bytes,
+    from_utf8,
+    offsets_of,
+    owners,
+    releasing,
+    split_words,
+    utf8,
+)
 from tallyhouse.llm.columns import text_or_empty
-from tallyhouse.llm.maxent import MAX_LOGIT, Design, MaxEnt
+from tallyhouse.llm.maxent import MAX_LOGIT, PREFIX_BYTES, Classes, Design, MaxEnt, word_hashes
 from tallyhouse.llm.workers import over_texts, ship_library
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, scratch_path, scratch_scope
 
 _BATCH_BYTES = 2**21
 _COUNTING_BYTES = 2**24
 # Only tokens up to this size are ever broadcast. Longer ones are joined, like rare ones.
 _SHORT_TOKEN_BYTES = 64
+# A run is numbered in parts of about so many tokens, since most of a vocabulary occurs just once.
+_NUMBERING_TOKENS = 2**14
 # The gradient is summed in so many slices, each in a tree whose nodes add up so many parts.
 _GRADIENT_SLICES = 256
 _FAN_IN = 256
 # Counts that every weight is taken to have seen already, which keeps rare features near zero.
 _DAMPING = 10
 _STEP = 1.5
+_RARE = "rare array<struct<token: string, history: binary>>"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     counts: DataFrame
-    """Every ``token`` of the training texts with its ``count``. The end is the empty token."""
+    """Every ``token`` of the training texts with its ``count`` and ``rank``. The end is empty."""
+    unknown: DataFrame
+    """For each ``prefix`` of those tokens, the ``unknown_rank`` of all other words with it."""
     n_tokens: int
     n_types: int
     maxent: MaxEnt
@@ -51,6 +65,38 @@ def _tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return with_ends.cast(pa.string()).dictionary_encode(), firsts + np.arange(len(firsts))
 
 
+def _prefix() -> Column:
+    return F.substring(F.col("token").cast("binary"), 1, PREFIX_BYTES)
+
+
+def _ranked(counts: DataFrame) -> tuple[DataFrame, DataFrame, Classes]:
+    """The tokens and the unknown words, numbered from 0 by prefix and then by falling count."""
+    run = ["prefix", "count"]
+    counts = counts.withColumn("prefix", _prefix())
+    runs = counts.groupBy(*run).agg(F.count("*").alias("types")).toArrow()
+    prefixes = runs["prefix"].unique()
+    zeros = np.zeros(len(prefixes), np.int64)
+    runs = pa.concat_tables([runs, pa.table([prefixes, zeros, zeros + 1], schema=runs.schema)])
+    runs = runs.sort_by([("prefix", "ascending"), ("count", "descending")])
+    types = runs["types"].to_numpy()
+    # Words with an unknown prefix come last. So does the end, if there was no text.
+    unseen = 1 if len(runs) else 2
+    classes = Classes(np.append(runs["count"].to_numpy(), 0), np.append(types, unseen))
+
+    runs = runs.append_column("first", pa.array(offsets_of(types)[:-1]))
+    runs = counts.sparkSession.createDataFrame(runs)
+    unknown = runs.where(F.col("count") == 0).select("prefix", F.col("first").alias("unknown_rank"))
+    counts = counts.join(F.broadcast(runs), run)
+    part = F.pmod(F.xxhash64("token"), F.ceil(F.col("types") / _NUMBERING_TOKENS))
+    counts = counts.select("token", "count", "first", part.alias("part"))
+    parts = counts.groupBy("first", "part").agg(F.count("*").alias("types"))
+    before = F.sum("types").over(Window.partitionBy("first").orderBy("part")) - F.col("types")
+    counts = counts.join(parts.select("first", "part", before.alias("before")), ["first", "part"])
+    within = F.row_number().over(Window.partitionBy("first", "part").orderBy("token")) - 1
+    rank = F.col("first") + F.col("before") + within
+    return counts.select("token", "count", rank.alias("rank")), unknown, classes
+
+
 def _most_frequent(counts: DataFrame, limit: int) -> pa.RecordBatch:
     """In order, the short tokens down to the lowest count that leaves at most ``limit``."""
     counts = counts.where(F.octet_length("token") <= _SHORT_TOKEN_BYTES)
@@ -63,45 +109,107 @@ def _most_frequent(counts: DataFrame, limit: int) -> pa.RecordBatch:
     return pa.record_batch([column.combine_chunks() for column in top.columns], top.column_names)
 
 
+def _look_up(texts: pa.Array, frequent: pa.RecordBatch, design: Design) -> tuple:
+    """The frequent tokens' counts, ranks, histories and offsets, and each text's other tokens.
+
+    Those carry their histories with them, so they can be predicted wherever a join takes them.
+    """
+    tokens, offsets = _tokens(texts)
+    histories = design.histories(word_hashes(tokens), offsets)
+    found = pc.index_in(tokens.dictionary, frequent["token"]).fill_null(-1)
+    found = found.to_numpy()[tokens.indices.to_numpy()]
+    is_rare = found < 0
+    rare_offsets = offsets_of(is_rare)[offsets]
+    packed = pa.Array.from_buffers(
+        pa.binary(histories.itemsize * design.n_features),
+        rare_offsets[-1],
+        [None, pa.py_buffer(histories[is_rare].tobytes())],
+    )
+    rare = {"token": tokens.filter(is_rare).dictionary_decode(), "history": packed.cast("binary")}
+    rare = pa.ListArray.from_arrays(rare_offsets, pa.record_batch(rare).to_struct_array())
+    at = np.flatnonzero(~is_rare)
+    counts, ranks = (frequent[name].to_numpy()[found[at]] for name in ("count", "rank"))
+    return counts, ranks, histories.take(at, axis=0), offsets - rare_offsets, rare
+
+
+def _joined(rows: DataFrame, key: str, model: LanguageModel) -> DataFrame:
+    """``key``, ``count``, ``rank`` and ``history`` for each token in the lists ``rare``."""
+    rare = rows.select(key, F.inline("rare")).join(model.counts, "token", "left")
+    rare = rare.withColumn("prefix", _prefix()).join(F.broadcast(model.unknown), "prefix", "left")
+    last_rank = int(model.maxent.classes.types.sum()) - 1
+    unseen_rank = last_rank - (F.col("token") == "").cast("long")
+    return rare.select(
+        key,
+        F.coalesce("count", F.lit(0)).alias("count"),
+        F.coalesce("rank", "unknown_rank", unseen_rank).alias("rank"),
+        "history",
+    )
+
+
+def _unpacked(batch: pa.RecordBatch, design: Design) -> tuple[np.ndarray, np.ndarray]:
+    """The ranks and histories of tokens that come from ``_joined``."""
+    data, _ = utf8(batch["history"].cast(pa.large_binary()).view(pa.large_string()))
+    return batch["rank"].to_numpy(), data.view(np.uint32).reshape(-1, design.n_features)
+
+
 def train_language_model(
-    docs: DataFrame, text: str = "text", design: Design = Design(), steps: int = 6
+    docs: DataFrame,
+    text: str = "text",
+    design: Design = Design(),
+    steps: int = 6,
+    frequent_tokens: int = 2**18,
 ) -> LanguageModel:
     """Count all tokens, then pass over all texts once, in ``steps`` gradient updates.
 
     Texts are dealt to the steps by their hash. In each, the tasks count the features observed and
     expected under the current weights, Spark sums those, and every weight moves by its gradient
-    over its curvature. Up to rounding, the result does not depend on the partitioning.
+    over its curvature. Up to rounding, the result does not depend on the partitioning, nor on
+    ``frequent_tokens``, the number of tokens that are broadcast instead of joined.
 
     A null text is empty, which is one end token. Repeated texts count each time. Without texts,
-    every token is unknown and all cells are equally likely.
+    every token is unknown, and a word is as likely as the end.
     """
     spark = docs.sparkSession
     ship_library(spark)
     texts = docs.select(text_or_empty(text).alias("text"))
     partial = texts.mapInArrow(_count_tokens, "token string, count long")
     counts = materialize(partial.groupBy("token").agg(F.sum("count").alias("count")), "counts")
-
-    listed = _most_frequent(counts, design.cells // 2)["token"]
-    cell = over_texts(spark, lambda t: pa.array(design.cells_of(t, listed)), "token", "long")
-    by_cell = counts.groupBy(cell).agg(F.sum("count"), F.count("*")).collect()
-    masses = (np.arange(design.cells) >= len(listed)).astype(float)
-    for number, tokens, types in by_cell:
-        masses[number] += tokens + types
-
-    maxent = MaxEnt(design, listed, masses, design.zeros())
-    # A task's tables have a fixed size, so it gets as much text as a whole input partition has.
+    counts, unknown, classes = _ranked(counts)
+    counts = materialize(counts, "vocabulary")
+    n_tokens = int(classes.counts @ classes.types)
+    n_types = int(classes.types[classes.counts > 0].sum())
+
+    maxent = MaxEnt(design, classes, design.zeros(n_tokens))
+    model = LanguageModel(counts, unknown, n_tokens, n_types, maxent)
+    frequent = spark.sparkContext.broadcast(_most_frequent(counts, frequent_tokens))
+
+    def rare_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in releasing(batches):
+            at = 0
+            for part in by_bytes(batch["text"], _BATCH_BYTES):
+                *_, rare = _look_up(part, frequent.value, design)
+                yield pa.record_batch({"step": batch["step"].slice(at, len(part)), "rare": rare})
+                at += len(part)
+
+    # A task's tables are large, so it gets as much text as a whole input partition has.
     tasks = max(1, ceil(texts.rdd.getNumPartitions() / steps))
-    largest = MAX_LOGIT / len(design.features)
-    for step in range(steps):
-        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step)
-        observed, expected = _feature_counts(share, maxent, tasks)
-        # All features move at once, so each takes only its part of the step.
-        curvature = len(design.features) * (observed + expected + _DAMPING) / 2
-        weights = maxent.weights + _STEP * (observed - expected) / curvature
-        maxent = replace(maxent, weights=weights.clip(-largest, largest))
-    return LanguageModel(
-        counts, sum(row[1] for row in by_cell), sum(row[2] for row in by_cell), maxent
-    )
+    texts = texts.withColumn("step", F.pmod(F.xxhash64("text"), F.lit(steps)))
+    rare = _joined(texts.mapInArrow(rare_tokens, f"step long, {_RARE}"), "step", model)
+    largest = MAX_LOGIT / design.n_features
+    with scratch_scope(spark):
+        path = scratch_path(spark, "rare")
+        rare.write.partitionBy("step").parquet(path)
+        rare = spark.read.schema(rare.schema).parquet(path)
+        for step in range(steps):
+            shares = (rows.where(F.col("step") == step).drop("step") for rows in (texts, rare))
+            weights = maxent.weights.reshape(_GRADIENT_SLICES, -1).copy()
+            for number, observed, expected in _feature_counts(*shares, frequent, maxent, tasks):
+                # All features move at once, so each takes only its part of the step.
+                curvature = design.n_features * (observed + expected + _DAMPING) / 2
+                weights[number] += _STEP * (observed - expected) / curvature
+            maxent = replace(maxent, weights=weights.clip(-largest, largest, out=weights).ravel())
+    frequent.destroy()
+    return replace(model, maxent=maxent)
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,20 +220,30 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch({"token": tokens.dictionary, "count": counts})
 
 
-def _feature_counts(texts: DataFrame, maxent: MaxEnt, tasks: int) -> np.ndarray:
-    """The observed and the expected count for every weight, summed over all texts."""
+def _feature_counts(
+    texts: DataFrame, rare: DataFrame, frequent: Broadcast, maxent: MaxEnt, tasks: int
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Per slice of the weights, its number and its observed and expected counts in all texts."""
     shared = texts.sparkSession.sparkContext.broadcast(maxent)
-    shape = (2, *maxent.weights.shape)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        parts = (part for b in releasing(batches) for part in by_bytes(b["text"], _BATCH_BYTES))
-        tables = model.feature_counts(
-            (model.cells_of(tokens), offsets) for tokens, offsets in map(_tokens, parts)
-        )
-        if tables.any():
-            slices = [part.tobytes() for part in tables.reshape(_GRADIENT_SLICES, -1)]
-            yield pa.record_batch({"slice": np.arange(_GRADIENT_SLICES), "counts": slices})
+
+    def in_texts(model: MaxEnt, batch: pa.RecordBatch) -> Iterator[tuple]:
+        for part in by_bytes(batch["text"], _BATCH_BYTES):
+            _, ranks, histories, *_ = _look_up(part, frequent.value, model.design)
+            yield ranks, histories
+
+    def in_rare(model: MaxEnt, batch: pa.RecordBatch) -> Iterator[tuple]:
+        yield _unpacked(batch, model.design)
+
+    def counted(rows: DataFrame, tokens_in: Callable) -> DataFrame:
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            model = shared.value
+            parts = (part for batch in releasing(batches) for part in tokens_in(model, batch))
+            tables = model.feature_counts(parts)
+            for number, part in enumerate(np.split(tables, _GRADIENT_SLICES, axis=1)):
+                if part.any():
+                    yield pa.record_batch({"slice": [number], "counts": [part.tobytes()]})
+
+        return rows.coalesce(tasks).mapInArrow(count, "slice long, counts binary")
 
     def add_up(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part for batch in batches for part in batch["counts"].to_pylist())
@@ -133,17 +251,16 @@ def _feature_counts(texts: DataFrame, maxent: MaxEnt, tasks: int) -> np.ndarray:
         cells = [*key, total.astype(np.float32).tobytes()]
         yield pa.record_batch([[cell] for cell in cells], ["slice", "node", "counts"])
 
-    sums = texts.coalesce(tasks).mapInArrow(count, "slice long, counts binary")
-    sums = sums.withColumn("node", F.spark_partition_id())
-    while tasks > 1:
-        tasks = ceil(tasks / _FAN_IN)
-        nodes = sums.withColumn("node", F.col("node") % tasks).groupBy("slice", "node")
+    sums = counted(texts, in_texts).union(counted(rare, in_rare))
+    sums, n_nodes = sums.withColumn("node", F.spark_partition_id()), 2 * tasks
+    while n_nodes > 1:
+        n_nodes = ceil(n_nodes / _FAN_IN)
+        nodes = sums.withColumn("node", F.col("node") % n_nodes).groupBy("slice", "node")
         sums = nodes.applyInArrow(add_up, "slice long, node int, counts binary")
-    totals = np.zeros(shape, np.float32)
-    for number, counts in sums.select("slice", "counts").collect():
-        totals.reshape(_GRADIENT_SLICES, -1)[number] = np.frombuffer(counts, np.float32)
+    slices = sums.select("slice", "counts").collect()
     shared.destroy()
-    return totals
+    for number, counts in slices:
+        yield number, *np.frombuffer(counts, np.float32).reshape(2, -1)
 
 
 def score_texts(
@@ -163,20 +280,33 @@ def score_texts(
     A null text is empty, which is one end token. Rows with repeated or null ids are scored like any
     others. No other column is read.
     """
+    context = docs.sparkSession.sparkContext
+    maxent = context.broadcast(model.maxent)
+    frequent = context.broadcast(_most_frequent(model.counts, frequent_tokens))
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in releasing(batches):
+            tokens = _unpacked(batch, maxent.value.design)
+            scores = pa.array(maxent.value.log10_probabilities(*tokens))
+            yield batch.select(["row", "count"]).append_column("score", scores)
+
     rows = docs.select(
         F.monotonically_increasing_id().alias("row"),
         F.col(doc_id).alias("doc_id"),
-        _partial_scores(docs, model, text, frequent_tokens).alias("partial"),
+        _partial_scores(docs, text, maxent, frequent).alias("partial"),
     )
     rows = materialize(rows.select("row", "doc_id", "partial.*"), "scores")
-    rare = rows.select("row", F.explode("rare_tokens").alias("token")).join(model.counts, "token")
+    rare = _joined(rows, "row", model)
+    rare = rare.mapInArrow(predict, "row long, count long, score double")
     rare = rare.groupBy("row").agg(
-        F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs")
+        F.count_if(F.col("count") > 0).alias("n_rare"),
+        F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"),
+        F.sum("score").alias("rare_score"),
     )
 
     count_logs = F.col("frequent_logs") + F.coalesce("rare_logs", F.lit(0))
     smoothed_total = F.lit(model.n_tokens + model.n_types + 1)
-    score = count_logs + F.col("cell_logs")
+    score = F.col("frequent_score") + F.coalesce("rare_score", F.lit(0))
     return rows.join(rare, "row", "left").select(
         "doc_id",
         "n_tokens",
@@ -187,32 +317,22 @@ def score_texts(
     )
 
 
-def _partial_scores(docs: DataFrame, model: LanguageModel, text: str, frequent_tokens: int):
+def _partial_scores(docs: DataFrame, text: str, maxent: Broadcast, frequent: Broadcast) -> Column:
     """All of a text's score that needs no join, and the tokens whose counts are still missing."""
-    spark = docs.sparkSession
-    top = _most_frequent(model.counts, frequent_tokens)
-    shared = spark.sparkContext.broadcast((model.maxent, top))
 
     def score(texts: pa.Array) -> pa.Array:
-        maxent, frequent = shared.value
-        tokens, offsets = _tokens(texts)
-        cells = maxent.cells_of(tokens)
-        counts = frequent["count"].take(pc.index_in(tokens.dictionary, frequent["token"]))
-        counts = counts.fill_null(0).take(tokens.indices).to_numpy()
-        rare_offsets = offsets_of(counts == 0)[offsets]
-        rare = tokens.filter(counts == 0).dictionary_decode()
-        cell_logs = maxent.log10_probabilities(cells, offsets) - np.log10(maxent.masses)[cells]
+        model = maxent.value
+        counts, ranks, histories, offsets, rare = _look_up(texts, frequent.value, model.design)
+        logs = model.log10_probabilities(ranks, histories)
+        rows = owners(offsets)
         fields = {
-            "n_tokens": np.diff(offsets),
-            "n_frequent": np.diff(offsets - rare_offsets),
-            "frequent_logs": np.add.reduceat(np.log10(counts + 1), offsets[:-1]),
-            "cell_logs": np.add.reduceat(cell_logs, offsets[:-1]),
-            "rare_tokens": pa.ListArray.from_arrays(rare_offsets, rare),
+            "n_tokens": np.diff(offsets + rare.offsets.to_numpy()),
+            "n_frequent": np.diff(offsets),
+            "frequent_logs": np.bincount(rows, np.log10(counts + 1), len(texts)).astype(float),
+            "frequent_score": np.bincount(rows, logs, len(texts)).astype(float),
+            "rare": rare,
         }
         return pa.record_batch(fields).to_struct_array()
 
-    result_type = (
-        "n_tokens long, n_frequent long, frequent_logs double, cell_logs double,"
-        " rare_tokens array<string>"
-    )
-    return over_texts(spark, score, text, result_type, _BATCH_BYTES)
+    sums = "n_tokens long, n_frequent long, frequent_logs double, frequent_score double"
+    return over_texts(docs.sparkSession, score, text, f"{sums}, {_RARE}", _BATCH_BYTES)

@@ -1,121 +1,171 @@
 """The arithmetic of a hashed maximum-entropy language model (Mikolov et al., ASRU 2011).
 
-Tokens are reduced to cells, ``width`` classes of ``width`` members, and the softmax is factored as
-P(cell | history) = P(class | history) P(member | class, history). Each feature of the history is
-hashed to one row of weights per factor. Those rows add to the logarithm of the plain frequencies,
-so weights of zero give the unigram model.
+The softmax is factored by nested classes: the vocabulary, in order of prefix and count, is halved
+by its counts again and again, down to single words. A word's probability is the product of the
+choices that lead to it. Each feature of the history is hashed to a weight for each side. The weights
+add to the log odds of the plain frequencies, so weights of zero give the unigram model.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from math import log2
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from tallyhouse.llm.batches import scramble, utf8
+from tallyhouse.llm.batches import offsets_of, scramble, utf8
 
-# So many tokens keep a factor's probabilities in the processor's cache.
-_CHUNK = 2**12
-# The weights of one prediction add up to no more than this, so its softmax cannot overflow.
+# So many tokens keep the weights of their choices in the processor's cache.
+_CHUNK = 2**11
+# For one feature, the weights of so many successive choices lie side by side in memory.
+_BLOCK_LEVELS = 4
+_LEAST_WEIGHT_BITS = 21
+# The weights of one choice add up to no more than this, so its odds cannot overflow.
 MAX_LOGIT = 30
+# Words that begin alike share their upper classes, so rare ones gain from what the others teach.
+PREFIX_BYTES = 2
+
+
+def _places(offsets: np.ndarray) -> np.ndarray:
+    return np.arange(offsets[-1]) - np.repeat(offsets[:-1], np.diff(offsets))
+
+
+def word_hashes(tokens: pa.DictionaryArray) -> np.ndarray:
+    """For each token, 64 bits: a hash of all its bytes, and below that its prefix."""
+    data, offsets = utf8(tokens.dictionary)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(scramble((_places(offsets) + 1) << 8 | data), out=sums[1:])
+    hashes, data = np.diff(sums[offsets]), np.append(data, np.uint8(0))
+    for place in range(PREFIX_BYTES):
+        hashes = hashes << 8 | data[np.where(place < np.diff(offsets), offsets[:-1] + place, -1)]
+    return hashes[tokens.indices.to_numpy()]
 
 
 @dataclass(frozen=True)
 class Design:
-    """The model's shape, which alone fixes its size: ``width * 2**row_bits`` weights."""
-
     features: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
     """How far back each feature's tokens lie: a bigram, a trigram and two skip bigrams."""
-    width: int = 32
-    """An even number."""
-    row_bits: int = 16
+    prefix_features: tuple[tuple[int, ...], ...] = ((1,),)
+    """Further features, of prefixes only. They still tell something after an unknown word."""
+    weight_bits: int | None = None
+    """For ``2**weight_bits`` weights. By default they grow with the root of the corpus's size."""
 
     @property
-    def cells(self) -> int:
-        return self.width**2
+    def n_features(self) -> int:
+        return len(self.features) + len(self.prefix_features)
+
+    def zeros(self, n_tokens: int = 0) -> np.ndarray:
+        bits = self.weight_bits or max(_LEAST_WEIGHT_BITS, round(10 + log2(n_tokens + 1) / 2))
+        return np.zeros(2**bits, np.float32)
+
+    def histories(self, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each token and feature, a hash of the feature and of the words that it looks at."""
+        places, before_start = _places(offsets), np.uint64(2**64 - 1)
+        words = words.astype(np.uint64, copy=False)
+        keys = np.empty((len(words), self.n_features), np.uint32)
+        for number, distances in enumerate(self.features + self.prefix_features):
+            seen = words if number < len(self.features) else words & (256**PREFIX_BYTES - 1)
+            key = scramble(np.array([number + 1]))
+            for distance in distances:
+                earlier = np.where(places >= distance, np.roll(seen, distance), before_start)
+                key = scramble(key ^ earlier)
+            keys[:, number] = key >> 32
+        return keys
 
-    def zeros(self) -> np.ndarray:
-        return np.zeros((2**self.row_bits, self.width), np.float32)
 
-    def cells_of(self, tokens: pa.Array, listed: pa.Array) -> np.ndarray:
-        """Listed tokens have a cell each. The rest share by their first and last two bytes."""
-        data, offsets = utf8(tokens)
-        data = np.append(data, 0)
-        first, last = offsets[:-1], offsets[1:] - 1
-        shapes = np.zeros(len(tokens), np.int64)
-        for place in (first, first + 1, last - 1, last):
-            shapes = shapes << 8 | data[np.where((first <= place) & (place <= last), place, -1)]
-        shared = len(listed) + (scramble(shapes) % (self.cells - len(listed))).astype(np.int64)
-        own = pc.index_in(tokens, listed).fill_null(-1).to_numpy()
-        return np.where(own >= 0, own, shared)
+@dataclass(frozen=True)
+class Classes:
+    """The nested classes of a vocabulary. They follow from its runs of words of equal count.
+
+    A word is known by its rank, and a class is a range of ranks.
+    """
+
+    counts: np.ndarray
+    """The count of each run's words."""
+    types: np.ndarray
+    """The number of words in each run."""
+
+    def choices(self, ranks: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Per level, for rising ranks: the class's hash, the side taken and its prior log odds.
+
+        A side is -1 or 1. Once a word is alone, its side is 0 and its odds are infinite.
+        """
+        edges = offsets_of(self.types).astype(float)
+        masses = offsets_of(self.types * (self.counts + 1)).astype(float)
+        low, high, codes = np.zeros(1), edges[-1:], np.zeros(1, np.uint32)
+        first, last = np.array([0]), np.array([len(ranks)])
+        ranks, at, levels = ranks.astype(float), np.arange(len(ranks)), []
+        in_block = np.uint32(2**_BLOCK_LEVELS - 1)
+        while (is_open := (high - low > 1) & (last > first)).any():
+            at, kept = at[np.repeat(is_open, last - first)], np.flatnonzero(is_open)
+            low, high, first, last, codes = (a[kept] for a in (low, high, first, last, codes))
+            below, above = np.interp(low, edges, masses), np.interp(high, edges, masses)
+            middle = np.interp((below + above) / 2, masses, edges).round().clip(low + 1, high - 1)
+            split, cut = np.interp(middle, edges, masses), np.searchsorted(ranks, middle)
+            if len(levels) % _BLOCK_LEVELS == 0:
+                codes = scramble(middle).astype(np.uint32) & ~in_block | 1
+
+            odds = np.log((above - split) / (split - below)).astype(np.float32)
+            hashes, sides = np.zeros(len(ranks), np.uint32), np.zeros(len(ranks), np.int8)
+            priors = np.full(len(ranks), np.inf, np.float32)
+            hashes[at] = np.repeat(codes, last - first)
+            low, high = _in_turn(low, middle), _in_turn(middle, high)
+            first, last = _in_turn(first, cut), _in_turn(cut, last)
+            sides[at] = np.repeat(np.tile(np.int8([-1, 1]), len(odds)), last - first)
+            priors[at] = np.repeat(_in_turn(-odds, odds), last - first)
+            levels.append((hashes, sides, priors))
+            codes = codes + (codes & in_block)
+            codes = _in_turn(codes, codes + 1)
+        return levels
+
+
+def _in_turn(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.stack([left, right], axis=1).ravel()
 
 
 @dataclass(frozen=True)
 class MaxEnt:
     design: Design
-    listed: pa.Array
-    """The most frequent tokens, in order. They fill at most half of the cells."""
-    masses: np.ndarray
-    """The smoothed count of each cell's tokens."""
+    classes: Classes
     weights: np.ndarray
 
-    def cells_of(self, tokens: pa.DictionaryArray) -> np.ndarray:
-        return self.design.cells_of(tokens.dictionary, self.listed)[tokens.indices.to_numpy()]
-
-    def log10_probabilities(self, cells: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Of each cell, given the cells before it in its text."""
-        product = np.ones(len(cells))
-        for features, outcomes, priors in self._factors(cells, offsets):
-            for chunk, odds, totals in self._softmax(features, priors):
-                product[chunk] *= odds[np.arange(len(odds)), outcomes[chunk]] / totals
-        return np.log10(product)
+    def log10_probabilities(self, ranks: np.ndarray, histories: np.ndarray) -> np.ndarray:
+        """Of each word, given its history."""
+        logs = np.zeros(len(ranks))
+        for chunk, _, _, odds in self._odds_against(ranks, histories):
+            logs[chunk] = -np.log(1 + odds).sum(axis=0, dtype=float)
+        return logs / np.log(10)
 
     def feature_counts(self, batches: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         """Each weight's observed and expected count. Their difference is the gradient."""
-        observed, width = self.design.zeros(), self.design.width
-        # Scattered sums are fastest into short arrays. As complex numbers they go two at a time.
-        expected = np.zeros((width // 2, len(observed)), np.complex64)
-        for cells, offsets in batches:
-            shares = np.empty((width // 2, len(cells)), np.complex64)
-            for features, outcomes, priors in self._factors(cells, offsets):
-                np.add.at(observed.ravel(), (features * width + outcomes).ravel(), np.float32(1))
-                for chunk, odds, totals in self._softmax(features, priors):
-                    shares[:, chunk] = odds.view(np.complex64).T
-                    shares[:, chunk] *= 1 / totals
-                for counts, share in zip(expected, shares):
-                    for rows in features:
-                        np.add.at(counts, rows, share)
-        return np.stack([observed, expected.T.copy().view(np.float32)])
-
-    def _factors(self, cells: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
-        """For classes and for members: the features' rows, the outcomes, and the priors' rows."""
-        width, histories = self.design.width, self._histories(cells, offsets)
-        classes, members = np.divmod(cells, width)
-        for outcomes, priors in ((classes, np.full(len(cells), width)), (members, classes)):
-            hashes = np.stack([scramble(keys * (width + 1) + priors) for keys in histories])
-            yield (hashes >> (64 - self.design.row_bits)).view(np.int64), outcomes, priors
-
-    def _softmax(self, features: np.ndarray, priors: np.ndarray) -> Iterator[tuple]:
-        """Per chunk of tokens, the odds of all outcomes and their total."""
-        masses = self.masses.reshape(self.design.width, -1)
-        masses = np.vstack([masses, masses.sum(axis=1)])
-        log_priors = np.log(masses / masses.sum(axis=1, keepdims=True), dtype=np.float32)
-        for start in range(0, len(priors), _CHUNK):
-            chunk = slice(start, start + _CHUNK)
-            logits = log_priors.take(priors[chunk], axis=0)
-            for rows in features[:, chunk]:
-                logits += self.weights.take(rows, axis=0)
-            odds = np.exp(logits, out=logits)
-            yield chunk, odds, odds @ np.ones(self.design.width, np.float32)
-
-    def _histories(self, cells: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """For each feature and token, a number that identifies the feature and its cells."""
-        places = np.arange(len(cells)) - np.repeat(offsets[:-1], np.diff(offsets))
-        before_start = self.design.cells
-        keys = np.zeros((len(self.design.features), len(cells)), np.int64)
-        for key, distances in zip(keys, self.design.features):
-            for distance in distances:
-                key *= before_start + 1
-                key += np.where(places >= distance, np.roll(cells, distance), before_start)
-        return keys * len(keys) + np.arange(len(keys))[:, None]
+        # As complex numbers, a side's count and the probability that it lacked are summed at once.
+        sums = np.zeros(len(self.weights), np.complex64)
+        for ranks, histories in batches:
+            for _, slots, is_choice, odds in self._odds_against(ranks, histories):
+                terms = np.stack([is_choice, odds / (1 + odds)], axis=-1).view(np.complex64)
+                for feature in slots:
+                    np.add.at(sums, feature.ravel(), terms.ravel())
+        observed, lacked = counts = sums.view(np.float32).reshape(-1, 2).T
+        moved = lacked[1::2] - lacked[::2]
+        counts[1, ::2], counts[1, 1::2] = observed[::2] + moved, observed[1::2] - moved
+        return counts
+
+    def _odds_against(self, ranks: np.ndarray, histories: np.ndarray) -> Iterator[tuple]:
+        """Per chunk of tokens, the sides' weights, which levels are choices, and odds against."""
+        order, mask = np.argsort(ranks), len(self.weights) - 1
+        is_new = np.diff(ranks[order], prepend=-1) > 0
+        if not (levels := self.classes.choices(ranks[order[is_new]])):
+            return
+        hashes, sides, _ = levels = [np.stack(part) for part in zip(*levels)]
+        words, depths = np.cumsum(is_new) - 1, np.count_nonzero(sides, axis=0)
+        hashes &= mask >> 1
+        for start in range(0, len(ranks), _CHUNK):
+            chunk, own = order[start : start + _CHUNK], words[start : start + _CHUNK]
+            depth = depths[own].max()
+            codes, taken, logits = (part[:depth].take(own, axis=1) for part in levels)
+            keys = (histories[chunk].T & mask).astype(np.int64, order="C")
+            slots = (codes.astype(np.int64) << 1 | (taken > 0)) ^ keys[:, None]
+            is_choice = taken != 0
+            lead = self.weights.take(slots) - self.weights.take(slots ^ 1)
+            logits += lead.sum(axis=0) * is_choice
+            yield chunk, slots, is_choice, np.exp(-logits)

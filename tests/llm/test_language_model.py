@@ -4,16 +4,15 @@ from math import log10
 from zlib import crc32
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.language_model import score_texts, train_language_model
-from tallyhouse.llm.maxent import Design, MaxEnt
+from tallyhouse.llm.maxent import Classes, Design, MaxEnt
 from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, stored, words_of
 
-SMALL = Design(width=8, row_bits=10)
+SMALL = Design(weight_bits=13)
 
 
 def tokens_of(text):
@@ -35,24 +34,27 @@ def assert_unigram_columns(rows, texts, training_texts):
 def random_model():
     rng = np.random.default_rng(0)
     weights = rng.normal(size=SMALL.zeros().shape).astype(np.float32) / 2
-    return MaxEnt(SMALL, pa.array(["a"]), rng.integers(1, 50, SMALL.cells).astype(float), weights)
+    classes = Classes(np.array([900, 40, 7, 2, 1, 0]), np.array([1, 3, 20, 300, 2000, 1]))
+    return MaxEnt(SMALL, classes, weights)
 
 
-def test_the_cells_after_a_history_have_probability_one_in_all(random_model):
-    texts = np.array([[5, 60, 17, last] for last in range(SMALL.cells)])
-    logs = random_model.log10_probabilities(texts.ravel(), np.arange(0, texts.size + 1, 4))
+def test_the_words_after_a_history_have_probability_one_in_all(random_model):
+    texts = np.array([[5, 60, 17, last] for last in range(random_model.classes.types.sum())])
+    histories = SMALL.histories(texts.ravel(), np.arange(0, texts.size + 1, 4))
+    logs = random_model.log10_probabilities(texts.ravel(), histories)
     assert (10 ** logs[3::4]).sum() == pytest.approx(1, abs=1e-5)
     assert np.allclose(logs[::4], logs[0])
 
 
 def test_observed_less_expected_counts_are_the_gradient(random_model):
-    cells, offsets = np.random.default_rng(1).integers(0, 9, 60), np.array([0, 25, 60])
-    observed, expected = random_model.feature_counts([(cells, offsets)])
+    words, offsets = np.random.default_rng(1).integers(0, 9, 60), np.array([0, 25, 60])
+    histories = SMALL.histories(words, offsets)
+    observed, expected = random_model.feature_counts([(words, histories)])
     step = np.random.default_rng(2).normal(size=observed.shape).astype(np.float32) / 100
     up, down = (
         replace(
             random_model, weights=random_model.weights + move
-        ).log10_probabilities(cells, offsets)
+        ).log10_probabilities(words, histories)
         for move in (step, -step)
     )
     slope = (up - down).sum() * np.log(10) / 2
@@ -82,6 +84,35 @@ def test_a_skip_feature_learns_what_neighbours_do_not_tell_on_any_partitioning(s
     assert seen["score"] > unseen["score"] + 0.5
 
 
+def test_context_tells_apart_uncommon_words_that_differ_only_in_the_middle(spark):
+    common = " ".join(f"w{n}" for n in range(600))
+    pairs = ["abXcd left", "abYcd right", "one efXgh", "two efYgh"]
+    swapped = ["abYcd left", "abXcd right", "one efYgh", "two efXgh"]
+    texts = [f"{common} n{n}" for n in range(70)]
+    texts += [f"{pair} n{n}" for n in range(60) for pair in pairs]
+    model = train_language_model(documents(spark, texts), steps=2)
+    rows = by_id(score_texts(documents(spark, pairs + swapped), model))
+    for seen, unseen in zip(rows[:4], rows[4:], strict=True):
+        assert seen["base_score"] == pytest.approx(unseen["base_score"])
+        assert seen["score"] > unseen["score"] + 0.5
+
+
+def test_every_token_has_its_own_rank_and_is_learned_alike_joined_or_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("tallyhouse.llm.language_model._NUMBERING_TOKENS", 4)
+    docs = documents(spark, [prose(seed, 300, "abcd") for seed in range(20)])
+    few, many = (
+        train_language_model(docs, design=SMALL, steps=2, frequent_tokens=n) for n in (1, 10_000)
+    )
+    assert few.maxent.weights.any()
+    assert np.allclose(few.maxent.weights, many.maxent.weights, atol=1e-3)
+    ranks = few.counts.select("rank").union(few.unknown.select("unknown_rank")).collect()
+    assert sorted(rank for (rank,) in ranks) == list(range(few.maxent.classes.types.sum() - 1))
+
+
+def test_the_weights_grow_with_the_corpus():
+    assert len(Design().zeros(10**6)) < len(Design().zeros(10**8)) < len(Design().zeros(10**9))
+
+
 def test_without_training_texts_everything_is_unknown(spark):
     model = train_language_model(documents(spark, []), design=SMALL, steps=1)
     assert_unigram_columns(by_id(score_texts(documents(spark, ["a b"]), model)), ["a b"], [])
