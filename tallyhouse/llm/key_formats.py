@@ -17,8 +17,8 @@ _OPENSSH_KEY_TYPE = re.compile(rb"\0\0\0.(ssh|ecdsa|sk)-", re.DOTALL)
 # The shortest signature of RFC 7518, that of HS256.
 _SIGNATURE_BYTES = 32
 PEM_START = b"-----BEGIN"
-# For formats that do not state their length first: five times an RSA key of 16,384 bits.
-_LONGEST_FILE = 2**16
+# An OpenSSH key does not state its length first. This is five times an RSA key of 16,384 bits.
+_LONGEST_OPENSSH_KEY = 2**16
 
 
 def from_base64(digits: str) -> bytes:
@@ -29,8 +29,8 @@ def from_base64(digits: str) -> bytes:
 
 def bytes_needed(head: bytes) -> int:
     """How much data can belong to a key that begins with these bytes; 0 if no key does."""
-    if head.startswith((_OPENSSH_MAGIC, PEM_START)):
-        return _LONGEST_FILE
+    if head.startswith(_OPENSSH_MAGIC):
+        return _LONGEST_OPENSSH_KEY
     length_bytes = max(0, head[1] - 0x80)
     first_child = head[2 + length_bytes :]
     if head[0] != _SEQUENCE or length_bytes > 3 or not first_child.startswith((b"\2\1", b"\x30")):

@@ -92,14 +92,45 @@ _ENCODINGS = (
 )
 
 
+class _FileReader:
+    """Decodes a text's encoded files, from left to right, each to the end of its run of digits.
+
+    A file that begins inside a decoded run was part of that data, unless it is out of step with the
+    groups of four digits. No digit is thus decoded more than four times.
+    """
+
+    def __init__(self, text: str, encoding: _Encoding):
+        self._text, self._encoding = text, encoding
+        self._run_end = self._counted_to = self._digits = 0
+        self._shifts = set()
+
+    def read(self, start: re.Match) -> bytes:
+        """The data from ``start`` on, or none if it has been read already."""
+        if start.start() < self._run_end:
+            lines = self._encoding.run.findall(self._text, self._counted_to, start.end())
+            self._digits += sum(map(len, lines))
+        else:
+            self._shifts.clear()
+        self._counted_to = start.end()
+        if self._digits % 4 in self._shifts:
+            return b""
+        self._shifts.add(self._digits % 4)
+        data, self._run_end = self._encoding.read(self._text, start.start(), len(self._text))
+        return data
+
+
 def _key_spans(text: str) -> Iterator[_Span]:
     for encoding in _ENCODINGS:
         starts, at = re.compile(_AT_WORD_START + encoding.start), 0
+        files = _FileReader(text, encoding)
         while match := starts.search(text, at):
             start, at = match.span()
             head, _ = encoding.read(text, start, 15)
-            data, _ = encoding.read(text, start, bytes_needed(head))
-            if key := private_key(data) or _encoded_key_file(data):
+            if head.startswith(PEM_START):
+                key = _encoded_key_file(files.read(match))
+            else:
+                key = private_key(encoding.read(text, start, bytes_needed(head))[0])
+            if key:
                 kind, length = key
                 _, at = encoding.read(text, start, length)
                 yield _Span(kind, start, _PADDING.match(text, at).end(), start)

@@ -10,7 +10,7 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import queries, secret_scans
 from tallyhouse.llm.key_formats import private_key
 from tallyhouse.llm.secret_scans import PATTERN_KINDS, find_secrets, redact_secrets
 from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, stored
@@ -30,6 +30,10 @@ def b64(data):
     return base64.b64encode(data).decode()
 
 
+def pem(label, data):
+    return f"-----BEGIN {label}-----\n{b64(data)}\n-----END {label}-----\n".encode()
+
+
 def segment(data):
     return base64.urlsafe_b64encode(data).decode().rstrip("=")
 
@@ -104,6 +108,34 @@ def test_keys_are_found_in_every_usual_wrapping_and_end_where_their_lengths_say(
     assert confirmed(spark, [f"data: {b64(key_file)}\nnext: 1"]) == [[("ec_key", b64(key_file))]]
 
 
+def test_an_encoded_bundle_is_redacted_whole_wherever_its_key_lies(spark):
+    public, private = pem("PUBLIC KEY", PUBLIC_KEY) * 2000, pem("KEY", KEYS["ec_key"])
+    bundles = [b64(public + private), b64(private + public)]
+    bundles.append(base64.encodebytes(public + private).decode().strip())
+    texts = [f"data: {bundle} next" for bundle in bundles]
+    assert confirmed(spark, texts) == [[("ec_key", bundle)] for bundle in bundles]
+    rows = by_id(redact_secrets(documents(spark, texts)))
+    assert [row["text"] for row in rows] == ["data: <SECRET> next"] * 3
+
+
+@pytest.mark.parametrize("joint", ["\n", "\\n"])
+@pytest.mark.parametrize("blank_lines", range(3))
+def test_a_run_of_harmless_files_is_read_in_linear_time_and_hides_no_key(
+    monkeypatch, joint, blank_lines
+):
+    sizes, inspect = [], secret_scans._encoded_key_file
+    monkeypatch.setattr(
+        secret_scans, "_encoded_key_file", lambda data: sizes.append(len(data)) or inspect(data)
+    )
+    harmless = segment(pem("PUBLIC KEY", PUBLIC_KEY) + b"\n" * blank_lines)
+    for key in (b64(KEYS["ec_key"]), b64(pem("KEY", KEYS["ec_key"]))):
+        sizes.clear()
+        text = joint.join([harmless] * 301 + [key])
+        (span,) = secret_scans._key_spans(text)
+        assert span.kind == "ec_key" and text[span.start : span.end].endswith(key)
+        assert sum(sizes) <= 3 * len(text)
+
+
 def test_only_tokens_with_a_header_and_a_signature_are_reported(spark):
     def token(header, *rest):
         return ".".join(map(segment, [json.dumps(header).encode(), *rest]))
