@@ -7,20 +7,28 @@ event half as likely.
 """
 
 from dataclasses import dataclass
+from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import fan_out
+from tallyhouse.frames import fan_out, join_null_safe
 from tallyhouse.functions.dates import HOUR, time_slot
 from tallyhouse.functions.money import or_zero
+from tallyhouse.functions.predicates import all_of
 from tallyhouse.operators.skew import salted_join
 from tallyhouse.schema import EVENT_TYPES
+from tallyhouse.sources.scratch import materialize
 
 ASPECTS = ("amount", "type", "source", "hour")
 # How many events of its own a seller needs before they weigh as much as the marketplace.
 PRIOR_EVENTS = 20
 _CELL = ["kind", "value"]
+_EVENT = ["event_id", "seller_id", "event_ts"]
+# These kinds are free text. All others together have at most some hundred values.
+_OPEN_KINDS = ("type", "source")
+# So many of the marketplace's most common types and sources are packed into a seller's one row.
+_PACKED_TEXTS = 128
 
 
 def _values() -> dict[str, Column]:
@@ -29,7 +37,7 @@ def _values() -> dict[str, Column]:
     family = F.array_position(F.lit(list(EVENT_TYPES)), F.coalesce("event_type", F.lit("")))
     amount = F.col("signed_amount")
     size = (F.signum(amount) * F.ceil(F.log2(F.abs(amount) + 1))).cast("int")
-    return {
+    values = {
         "amount": F.concat_ws(":", family, size),
         "type": F.col("event_type"),
         "source": F.col("source_system"),
@@ -37,14 +45,22 @@ def _values() -> dict[str, Column]:
         "family": family,
         "any": F.lit(""),
     }
+    return {kind: value.cast("string") for kind, value in values.items()}
 
 
-def _cells(events: DataFrame, *keep: str) -> DataFrame:
-    cells = [
-        F.struct(F.lit(kind).alias("kind"), value.cast("string").alias("value"))
-        for kind, value in _values().items()
-    ]
-    return fan_out(events, cells, keep)
+def _valued(events: DataFrame, *keep: Column | str) -> DataFrame:
+    return events.select(*keep, *[value.alias(kind) for kind, value in _values().items()])
+
+
+def _cells(valued: DataFrame, *keep: str) -> DataFrame:
+    cells = [F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("value")) for kind in _values()]
+    return fan_out(valued, cells, keep)
+
+
+def _of_kind(cells: DataFrame, kind: str) -> DataFrame:
+    """The cells of one kind, with the names that their columns have in an event's row."""
+    names = {name: f"{kind}_{name}" for name in ("own", "pooled", "number")} | {"value": kind}
+    return cells.where(F.col("kind") == kind).drop("kind").withColumnsRenamed(names)
 
 
 @dataclass(frozen=True)
@@ -57,7 +73,11 @@ class HabitModel:
     @classmethod
     def fit(cls, events: DataFrame, path: str) -> "HabitModel":
         """Learn from staged events and save the model under ``path``, which must be new."""
-        by_seller = _cells(events, "seller_id").groupBy("seller_id", *_CELL)
+        # With a seller's events side by side, their cells are counted before they are shuffled.
+        # Since the grouping cannot rely on this hash, Spark is free to split a large seller.
+        gathered = _valued(events, "seller_id", F.xxhash64("seller_id").alias("place"))
+        gathered = gathered.hint("rebalance", "place")
+        by_seller = _cells(gathered, "seller_id").groupBy("seller_id", *_CELL)
         by_seller.agg(F.count("*").alias("own")).write.parquet(f"{path}/profiles")
         by_cell = events.sparkSession.read.parquet(f"{path}/profiles").groupBy(_CELL)
         by_cell.agg(F.sum("own").alias("pooled")).write.parquet(f"{path}/marketplace")
@@ -71,14 +91,9 @@ class HabitModel:
         """Each staged event's four surprises, their sum and the largest of them as ``main_reason``.
 
         If the events ``were_fitted``, each is left out of its own counts, so it cannot vouch for
-        itself.
+        itself. ``events`` are read twice, so materialize them if they are costly.
         """
-        event = ["event_id", "seller_id", "event_ts"]
-        cells = _cells(events, *event)
-        cells = salted_join(cells, self.profiles, ["seller_id", *_CELL], "own", event, "left")
-        cells = salted_join(cells, self.marketplace, _CELL, "pooled", event, "left")
-        rows = cells.groupBy(event).pivot("kind", list(_values()))
-        rows = rows.agg(F.max("own").alias("own"), F.max("pooled").alias("pooled"))
+        rows = self._with_counts(events)
 
         def others(kind: str, among: str) -> Column:
             return F.greatest(or_zero(f"{kind}_{among}") - int(were_fitted), F.lit(0))
@@ -93,6 +108,52 @@ class HabitModel:
         largest = F.greatest(
             *[F.struct(bits[name].alias("bits"), F.lit(name).alias("aspect")) for name in ASPECTS]
         )
-        scored = rows.select(*event, *[surprise(a).alias(f"{a}_surprise") for a in ASPECTS])
+        scored = rows.select(*_EVENT, *[surprise(a).alias(f"{a}_surprise") for a in ASPECTS])
         verdict = {"anomaly_score": sum(bits.values()), "main_reason": largest["aspect"]}
         return scored.withColumns(verdict)
+
+    def _with_counts(self, events: DataFrame) -> DataFrame:
+        """Each event with its ``<kind>_own`` and ``<kind>_pooled`` counts, null if there are none.
+
+        A seller's counts of the common cells are packed into one row of bounded size, so that one
+        join finds them all. Only events of a rare type or source first look those two up by value.
+        """
+        common = self._common_cells()
+        rows = _valued(events, *_EVENT)
+        for kind in _values():
+            numbers = _of_kind(common.drop("pooled"), kind)
+            rows = join_null_safe(rows, F.broadcast(numbers), [kind], "left")
+
+        is_packed = all_of([F.col(f"{kind}_number").isNotNull() for kind in _OPEN_KINDS])
+        rare = rows.where(~is_packed)
+        for kind in _OPEN_KINDS:
+            own, pooled = _of_kind(self.profiles, kind), _of_kind(self.marketplace, kind)
+            rare = salted_join(rare, own, ["seller_id", kind], f"{kind}_own", _EVENT, "left")
+            rare = salted_join(rare, pooled, [kind], f"{kind}_pooled", _EVENT, "left")
+        rows = rows.where(is_packed).unionByName(rare, allowMissingColumns=True)
+        rows = salted_join(rows, self._packed(common), ["seller_id"], "events", _EVENT, "left")
+
+        pooled = F.transform(
+            F.sort_array(F.collect_list(F.struct("number", "pooled"))), lambda cell: cell["pooled"]
+        )
+        rows = rows.crossJoin(F.broadcast(common.agg(pooled.alias("pooled"))))
+        counts = []
+        for kind, among in product(_values(), ("own", "pooled")):
+            name, count = f"{kind}_{among}", F.try_element_at(among, F.col(f"{kind}_number"))
+            counts.append((F.coalesce(count, name) if kind in _OPEN_KINDS else count).alias(name))
+        return rows.select(*_EVENT, *counts)
+
+    def _common_cells(self) -> DataFrame:
+        """The marketplace's cells but for rare types and sources, with a ``number`` from 1."""
+        is_open, order = F.col("kind").isin(*_OPEN_KINDS), [F.desc("pooled"), *_CELL]
+        texts = self.marketplace.where(is_open).orderBy(*order).limit(_PACKED_TEXTS)
+        cells = self.marketplace.where(~is_open).unionByName(texts)
+        number = F.row_number().over(Window.orderBy(*order))
+        return materialize(cells.withColumn("number", number), "common-cells")
+
+    def _packed(self, common: DataFrame) -> DataFrame:
+        """Per seller, the count of its ``events`` and a map of its ``own`` counts by number."""
+        cells = join_null_safe(self.profiles, F.broadcast(common), _CELL, "inner")
+        own = F.map_from_entries(F.sort_array(F.collect_list(F.struct("number", "own"))))
+        packed = cells.groupBy("seller_id").agg(F.max("own").alias("events"), own.alias("own"))
+        return materialize(packed, "packed-profiles")

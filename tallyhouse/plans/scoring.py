@@ -62,8 +62,7 @@ def segment_sellers(raw: DataFrame, model_dir: str, train: bool = False) -> Data
 
 def score_anomalies(raw: DataFrame, model_dir: str, train: bool = False) -> DataFrame:
     """How unusual each staged event's amount, type, source and hour are for its seller."""
-    events = stage_events(raw).drop("currency", "amount", "direction")
+    events = materialize(stage_events(raw).drop("currency", "amount", "direction"), "staged")
     if not train:
         return HabitModel.load(raw.sparkSession, model_dir).score(events, were_fitted=False)
-    events = materialize(events, "staged")
     return HabitModel.fit(events, model_dir).score(events, were_fitted=True)

@@ -1,7 +1,9 @@
 """Models against brute force, or against data that they were not fitted on."""
 
 import random
+from collections import Counter
 from datetime import date, timedelta
+from math import ceil, copysign, log2
 
 import numpy as np
 import pandas as pd
@@ -9,11 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.models import forecast, risk, segments
-from tallyhouse.models.anomalies import HabitModel
+from tallyhouse.models.anomalies import ASPECTS, PRIOR_EVENTS, HabitModel
 from tallyhouse.models.limits import calibrate_limits
 from tallyhouse.queries import models
 from tallyhouse.queries.common import KNOWN_TYPES, WITH_STAGED, bookings
 from tallyhouse.queries.risk import POINT_IN_TIME_FEATURES_SQL
+from tallyhouse.schema import EVENT_TYPES
 from tests.support import assert_same_rows, at, dicts, event, frame, run_sql, values
 
 
@@ -173,3 +176,44 @@ def test_every_source_that_is_new_to_a_seller_is_equally_rare(spark, tmp_path):
     strangers = frame(spark, [event(f"s{n}", source_system=f"rogue{n}") for n in range(20_000)])
     [bits] = set(values(model.score(strangers, were_fitted=False), "source_surprise"))
     assert bits > 13
+
+
+def test_surprises_equal_counting_by_hand_for_common_and_rare_values(
+    spark, tmp_path, as_on_a_cluster
+):
+    rng = random.Random(7)
+    rows = [
+        event(
+            f"e{n:04}",
+            at("2026-06-01") + timedelta(hours=rng.randrange(30)),
+            rng.choice(["big", "big", None, f"S{rng.randrange(200)}"]),
+            rng.choice([None, "0", "5", "-5", "900"]),
+            event_type=rng.choice(["order", "fee", None, f"type{rng.randrange(90)}"]),
+            source_system=rng.choice(["shop", "", None, f"source{rng.randrange(150)}"]),
+        )
+        for n in range(1500)
+    ]
+
+    def cells(row):
+        amount, kind = row["signed_amount"], row["event_type"]
+        family = kind if kind in EVENT_TYPES else "other"
+        size = amount and copysign(ceil(log2(abs(amount) + 1)), amount)
+        found = [(family, size), kind, row["source_system"], row["event_ts"].hour, family, ""]
+        return dict(zip([*ASPECTS, "family", "any"], found))
+
+    known = rows[:1200]
+    own = Counter((row["seller_id"], *cell) for row in known for cell in cells(row).items())
+    pooled = Counter(cell for row in known for cell in cells(row).items())
+
+    def surprise(row, aspect):
+        kinds = aspect, "family" if aspect == "amount" else "any"
+        cell, peers = ((kind, cells(row)[kind]) for kind in kinds)
+        prior = (pooled[cell] + 0.5) / (pooled[peers] + 1)
+        alike = own[row["seller_id"], *cell] + PRIOR_EVENTS * prior
+        return log2((own[row["seller_id"], *peers] + PRIOR_EVENTS) / alike)
+
+    model = HabitModel.fit(frame(spark, known), str(tmp_path / "model"))
+    scores = model.score(frame(spark, rows), were_fitted=False)
+    found = values(scores, "event_id", *[f"{aspect}_surprise" for aspect in ASPECTS])
+    expected = [[surprise(row, aspect) for aspect in ASPECTS] for row in rows]
+    assert np.allclose([row[1:] for row in found], expected, rtol=0, atol=1e-12)

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tallyhouse.models.anomalies import HabitModel
 from tallyhouse.operators.balances import daily_balances
 from tallyhouse.operators.entries import entry_balances
 from tallyhouse.operators.skew import salted_join
@@ -128,3 +129,10 @@ def test_a_join_side_is_broadcast_only_within_the_size_limit(spark, sample_dir,
         settings({"spark.sql.autoBroadcastJoinThreshold": limit})
         text = plan(salted_join(raw, sizes, ["seller_id"], "count", ["event_id"]))
         assert ["_salt" in keys for keys in shuffle_keys(text)] == [True] * shuffles
+
+
+def test_scoring_anomalies_keeps_each_event_in_one_row(spark, tmp_path, plan):
+    events = materialize(frame(spark, [event("a"), event("b", seller="S2")]), "events")
+    text = plan(HabitModel.fit(events, str(tmp_path / "model")).score(events, were_fitted=True))
+    assert not re.search(r"Generate .*event_id", text)
+    assert [keys for keys in shuffle_keys(text) if "event_id" in keys] == []
