@@ -86,6 +86,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(size)) <= limit
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of the tables that ``rows`` come from, as far as Spark knows it."""
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(str(tables.apply(n).stats().sizeInBytes())) for n in range(tables.size())]
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    return sum(size for size in sizes if size < unknown)
+
+
 def sql_text(text: str) -> str:
     """``text`` as a string literal of Spark SQL."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

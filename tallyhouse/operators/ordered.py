@@ -7,15 +7,19 @@ on each range separately, and then passes across each cut what the other side ne
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import join_null_safe
+from tallyhouse.frames import input_bytes, join_null_safe
 from tallyhouse.functions.money import or_zero
+from tallyhouse.session import lasting_partitions
 from tallyhouse.sources.buckets import Buckets
 
 _BLOCK = "_block"
+# Stored input per block. Unpacked and sorted, its rows take about ten times as much memory.
+_BLOCK_BYTES = 16 * 2**20
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 
 
@@ -88,6 +92,21 @@ def _neighbour(value: Column, shift: Callable, facing_edge: Callable) -> Scan:
     )
 
 
+def _in_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """``rows`` cut into ranges of ``order``. A larger input gives more ranges, not larger ones."""
+    spark = rows.sparkSession
+    buckets = Buckets.lasting(spark, _BLOCK, at_least=ceil(input_bytes(rows) / _BLOCK_BYTES))
+    if buckets.count > lasting_partitions(spark):
+        ranged = rows.repartitionByRange(buckets.count, *order)
+    else:
+        # Without a fixed number, adaptive execution merges the ranges that are too small.
+        ranged = rows.repartitionByRange(*order)
+    # Range bounds come from a sample, so the blocks are written down before they are used twice.
+    # Each is a file of a bucketed table, from which the window needs no second shuffle.
+    ranged = ranged.withColumn(_BLOCK, buckets.key_of_partition(spark))
+    return buckets.materialize(ranged, "blocks", gather=False)
+
+
 def scan_in_order(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Scan
 ) -> DataFrame:
@@ -96,13 +115,10 @@ def scan_in_order(
     ``order`` must be unique within a key. Null is a key like any other. Spark runs the last stage
     of ``rows`` twice, first to sample the range bounds, so materialize them if it is costly.
     """
-    # Range bounds come from a sample, so the blocks are written down before they are used twice.
-    # Each is a file of a bucketed table, from which the window needs no second shuffle.
-    ranged = rows.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id())
-    blocks = Buckets.lasting(rows.sparkSession, _BLOCK).materialize(ranged, "blocks", gather=False)
+    blocks = _in_blocks(rows, [*keys, *order])
 
     # Each cut splits at most one key, the last of the block before it. Both broadcasts therefore
-    # hold at most two rows per shuffle partition, whatever the size of the data.
+    # hold at most two rows per block.
     last_keys = blocks.groupBy(_BLOCK).agg(F.max(F.struct(*keys)).alias("key")).select("key.*")
     at_cuts = join_null_safe(blocks, F.broadcast(last_keys), keys, "left_semi")
     summaries = at_cuts.groupBy(_BLOCK, *keys).agg(

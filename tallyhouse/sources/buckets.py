@@ -8,8 +8,10 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.frames import sql_text
@@ -19,6 +21,8 @@ from tallyhouse.sources.scratch import scratch_path
 
 # Spark's own limit.
 _MAX_BUCKETS = 100_000
+# Among so many numbers per bucket, it is all but certain that some hash to each.
+_TRIES = 32
 
 
 @dataclass(frozen=True)
@@ -27,9 +31,22 @@ class Buckets:
     count: int
 
     @classmethod
-    def lasting(cls, spark: SparkSession, *key: str) -> "Buckets":
+    def lasting(cls, spark: SparkSession, *key: str, at_least: int = 1) -> "Buckets":
         """As many buckets as a shuffle has partitions, so that each of those fills one."""
-        return cls(key, min(lasting_partitions(spark), _MAX_BUCKETS))
+        return cls(key, min(max(lasting_partitions(spark), at_least), _MAX_BUCKETS))
+
+    def key_of_partition(self, spark: SparkSession) -> Column:
+        """A key that rises with the row's partition and deals partitions evenly to the buckets.
+
+        The partitions' own numbers would hash several into one bucket and none into others.
+        """
+        stretch = _TRIES * self.count
+        end = stretch * ceil(int(spark.conf.get("spark.sql.shuffle.partitions")) / self.count)
+        key, partition = F.col("id").cast("int"), F.spark_partition_id()
+        turn, bucket = F.floor(key / stretch), F.pmod(F.hash(key), F.lit(self.count))
+        keys = spark.range(end, numPartitions=1).groupBy(turn, bucket).agg(F.min(key).alias("key"))
+        keys = keys.agg(F.sort_array(F.collect_list("key"))).scalar()
+        return F.coalesce(F.get(keys, partition), partition + end)
 
     def write(self, rows: DataFrame, path: str, gather: bool = True) -> None:
         """Write one file per bucket. Without ``gather``, each task writes one per bucket it has."""

@@ -74,6 +74,21 @@ def test_a_scan_spreads_a_single_key(spark, settings):
     assert largest_share_of_a_task(in_place) < 0.25
 
 
+def test_a_scan_gives_no_task_two_blocks(spark):
+    rows = spark.range(20_000).withColumn("key", F.lit("only"))
+    scanned = ordered.scan_in_order(rows, ["key"], ["id"], number=ordered.row_number())
+    assert largest_share_of_a_task(scanned.where(F.col("number") > 0)) < 1.5 / 8
+
+
+def test_a_scan_cuts_a_larger_input_into_more_blocks(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    rows = spark.range(8_000_000).where("id % 400 = 0").withColumn("key", F.lit("only"))
+    scanned = ordered.scan_in_order(rows, ["key"], ["id"], number=ordered.row_number())
+    in_place = scanned.where(F.col("number") == F.col("id") / 400 + 1)
+    assert in_place.count() == 20_000
+    assert largest_share_of_a_task(in_place) < 0.4
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(skewed, how):
     sizes = skewed.groupBy("key").count().where("count > 6")
