@@ -27,12 +27,22 @@ from tallyhouse.llm.batches import (
     utf8,
 )
 from tallyhouse.llm.columns import text_or_empty
-from tallyhouse.llm.maxent import MAX_LOGIT, PREFIX_BYTES, Classes, Design, MaxEnt, word_hashes
+from tallyhouse.llm.maxent import (
+    MAX_LOGIT,
+    PREFIX_BYTES,
+    Classes,
+    Design,
+    MaxEnt,
+    expected_counts,
+    word_hashes,
+)
 from tallyhouse.llm.workers import over_texts, ship_library
+from tallyhouse.session import default_settings
 from tallyhouse.sources.scratch import materialize, scratch_path, scratch_scope
 
 _BATCH_BYTES = 2**21
 _COUNTING_BYTES = 2**24
+_HASHING_BYTES = 2**18
 # Only tokens up to this size are ever broadcast. Longer ones are joined, like rare ones.
 _SHORT_TOKEN_BYTES = 64
 # A run is numbered in parts of about so many tokens, since most of a vocabulary occurs just once.
@@ -40,6 +50,10 @@ _NUMBERING_TOKENS = 2**14
 # The gradient is summed in so many slices, each in a tree whose nodes add up so many parts.
 _GRADIENT_SLICES = 256
 _FAN_IN = 256
+# A task sends counts for all weights. With so many tokens for each, they grow like the corpus.
+_TOKENS_PER_WEIGHT = 0.5
+# Otherwise the shuffle files of all steps stay on disk until the driver collects its garbage.
+_PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # Counts that every weight is taken to have seen already, which keeps rare features near zero.
 _DAMPING = 10
 _STEP = 1.5
@@ -98,15 +112,27 @@ def _ranked(counts: DataFrame) -> tuple[DataFrame, DataFrame, Classes]:
 
 
 def _most_frequent(counts: DataFrame, limit: int) -> pa.RecordBatch:
-    """In order, the short tokens down to the lowest count that leaves at most ``limit``."""
+    """By ``hash``, the short tokens down to the lowest count that leaves at most ``limit``."""
     counts = counts.where(F.octet_length("token") <= _SHORT_TOKEN_BYTES)
     levels = counts.groupBy("count").agg(F.count("*").alias("types")).orderBy(F.desc("count"))
     levels = levels.limit(limit).toArrow()
     within = levels["count"].to_numpy()[np.cumsum(levels["types"].to_numpy()) <= limit]
     is_frequent = F.col("count") >= int(within[-1]) if len(within) else F.lit(False)
     top = counts.where(is_frequent).toArrow()
-    top = top.sort_by([("count", "descending"), ("token", "ascending")])
-    return pa.record_batch([column.combine_chunks() for column in top.columns], top.column_names)
+    top = pa.record_batch([column.combine_chunks() for column in top.columns], top.column_names)
+    hashes = [word_hashes(part) for part in by_bytes(top["token"], _HASHING_BYTES)]
+    top = top.append_column("hash", pa.chunked_array(hashes, pa.uint64()).combine_chunks())
+    return top.sort_by([("hash", "ascending"), ("token", "ascending")])
+
+
+def _places_among(frequent: pa.RecordBatch, tokens: pa.Array, hashes: np.ndarray) -> np.ndarray:
+    """Each token's row in ``frequent``, or -1. Of tokens with one hash, only the first is found."""
+    if not len(frequent):
+        return np.full(len(tokens), -1)
+    order, at = np.argsort(hashes), np.empty(len(hashes), np.int64)
+    at[order] = np.searchsorted(frequent["hash"].to_numpy()[:-1], hashes[order])
+    is_same = pc.equal(frequent["token"].take(at), tokens).to_numpy(zero_copy_only=False)
+    return np.where(is_same, at, -1)
 
 
 def _look_up(texts: pa.Array, frequent: pa.RecordBatch, design: Design) -> tuple:
@@ -115,9 +141,9 @@ def _look_up(texts: pa.Array, frequent: pa.RecordBatch, design: Design) -> tuple
     Those carry their histories with them, so they can be predicted wherever a join takes them.
     """
     tokens, offsets = _tokens(texts)
-    histories = design.histories(word_hashes(tokens), offsets)
-    found = pc.index_in(tokens.dictionary, frequent["token"]).fill_null(-1)
-    found = found.to_numpy()[tokens.indices.to_numpy()]
+    hashes, indices = word_hashes(tokens.dictionary), tokens.indices.to_numpy()
+    histories = design.histories(hashes[indices], offsets)
+    found = _places_among(frequent, tokens.dictionary, hashes)[indices]
     is_rare = found < 0
     rare_offsets = offsets_of(is_rare)[offsets]
     packed = pa.Array.from_buffers(
@@ -169,9 +195,13 @@ def train_language_model(
     A null text is empty, which is one end token. Repeated texts count each time. Without texts,
     every token is unknown, and a word is as likely as the end.
     """
-    spark = docs.sparkSession
-    ship_library(spark)
+    ship_library(docs.sparkSession)
     texts = docs.select(text_or_empty(text).alias("text"))
+    with default_settings(docs.sparkSession, _PROMPT_CLEANUP):
+        return _with_context(_unigram_model(texts, design), texts, steps, frequent_tokens)
+
+
+def _unigram_model(texts: DataFrame, design: Design) -> LanguageModel:
     partial = texts.mapInArrow(_count_tokens, "token string, count long")
     counts = materialize(partial.groupBy("token").agg(F.sum("count").alias("count")), "counts")
     counts, unknown, classes = _ranked(counts)
@@ -180,8 +210,15 @@ def train_language_model(
     n_types = int(classes.types[classes.counts > 0].sum())
 
     maxent = MaxEnt(design, classes, design.zeros(n_tokens))
-    model = LanguageModel(counts, unknown, n_tokens, n_types, maxent)
-    frequent = spark.sparkContext.broadcast(_most_frequent(counts, frequent_tokens))
+    return LanguageModel(counts, unknown, n_tokens, n_types, maxent)
+
+
+def _with_context(
+    model: LanguageModel, texts: DataFrame, steps: int, frequent_tokens: int
+) -> LanguageModel:
+    spark, maxent, design = texts.sparkSession, model.maxent, model.maxent.design
+    top = _most_frequent(model.counts, frequent_tokens)
+    frequent, n_frequent = spark.sparkContext.broadcast(top), top["count"].to_numpy().sum()
 
     def rare_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in releasing(batches):
@@ -191,8 +228,9 @@ def train_language_model(
                 yield pa.record_batch({"step": batch["step"].slice(at, len(part)), "rare": rare})
                 at += len(part)
 
-    # A task's tables are large, so it gets as much text as a whole input partition has.
-    tasks = max(1, ceil(texts.rdd.getNumPartitions() / steps))
+    # A rare token lies about twice as deep among the classes, so it is twice the work.
+    per_task = steps * _TOKENS_PER_WEIGHT * len(maxent.weights)
+    tasks = [max(1, ceil(n / per_task)) for n in (n_frequent, 2 * (model.n_tokens - n_frequent))]
     texts = texts.withColumn("step", F.pmod(F.xxhash64("text"), F.lit(steps)))
     rare = _joined(texts.mapInArrow(rare_tokens, f"step long, {_RARE}"), "step", model)
     largest = MAX_LOGIT / design.n_features
@@ -202,7 +240,7 @@ def train_language_model(
         rare = spark.read.schema(rare.schema).parquet(path)
         for step in range(steps):
             shares = (rows.where(F.col("step") == step).drop("step") for rows in (texts, rare))
-            weights = maxent.weights.reshape(_GRADIENT_SLICES, -1).copy()
+            weights = maxent.weights.reshape(_GRADIENT_SLICES, -1)
             for number, observed, expected in _feature_counts(*shares, frequent, maxent, tasks):
                 # All features move at once, so each takes only its part of the step.
                 curvature = design.n_features * (observed + expected + _DAMPING) / 2
@@ -220,11 +258,24 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch({"token": tokens.dictionary, "count": counts})
 
 
+def _compressed(counts: np.ndarray) -> bytes:
+    """As floats, with all first bytes, then all second ones and so on, which are much alike."""
+    planes = counts.astype(np.float32).view(np.uint8).reshape(-1, 4).T
+    return pa.compress(np.ascontiguousarray(planes).ravel(), "zstd", asbytes=True)
+
+
+def _expanded(data: bytes, width: int) -> np.ndarray:
+    """A slice's compressed counts: one for each of ``width`` weights, then one for each pair."""
+    planes = pa.decompress(data, 4 * (width + width // 2), "zstd")
+    return np.stack(np.frombuffer(planes, np.uint8).reshape(4, -1), axis=1).view(np.float32).ravel()
+
+
 def _feature_counts(
-    texts: DataFrame, rare: DataFrame, frequent: Broadcast, maxent: MaxEnt, tasks: int
+    texts: DataFrame, rare: DataFrame, frequent: Broadcast, maxent: MaxEnt, tasks: list[int]
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Per slice of the weights, its number and its observed and expected counts in all texts."""
     shared = texts.sparkSession.sparkContext.broadcast(maxent)
+    width = len(maxent.weights) // _GRADIENT_SLICES
 
     def in_texts(model: MaxEnt, batch: pa.RecordBatch) -> Iterator[tuple]:
         for part in by_bytes(batch["text"], _BATCH_BYTES):
@@ -234,25 +285,24 @@ def _feature_counts(
     def in_rare(model: MaxEnt, batch: pa.RecordBatch) -> Iterator[tuple]:
         yield _unpacked(batch, model.design)
 
-    def counted(rows: DataFrame, tokens_in: Callable) -> DataFrame:
+    def counted(rows: DataFrame, tokens_in: Callable, n_tasks: int) -> DataFrame:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             model = shared.value
             parts = (part for batch in releasing(batches) for part in tokens_in(model, batch))
-            tables = model.feature_counts(parts)
-            for number, part in enumerate(np.split(tables, _GRADIENT_SLICES, axis=1)):
+            tables = (np.split(table, _GRADIENT_SLICES) for table in model.choice_counts(parts))
+            for number, part in enumerate(map(np.concatenate, zip(*tables))):
                 if part.any():
-                    yield pa.record_batch({"slice": [number], "counts": [part.tobytes()]})
+                    yield pa.record_batch({"slice": [number], "counts": [_compressed(part)]})
 
-        return rows.coalesce(tasks).mapInArrow(count, "slice long, counts binary")
+        return rows.coalesce(n_tasks).mapInArrow(count, "slice long, counts binary")
 
     def add_up(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part for batch in batches for part in batch["counts"].to_pylist())
-        total = sum(np.frombuffer(part, np.float32).astype(float) for part in parts)
-        cells = [*key, total.astype(np.float32).tobytes()]
+        cells = [*key, _compressed(sum(_expanded(part, width).astype(float) for part in parts))]
         yield pa.record_batch([[cell] for cell in cells], ["slice", "node", "counts"])
 
-    sums = counted(texts, in_texts).union(counted(rare, in_rare))
-    sums, n_nodes = sums.withColumn("node", F.spark_partition_id()), 2 * tasks
+    sums = counted(texts, in_texts, tasks[0]).union(counted(rare, in_rare, tasks[1]))
+    sums, n_nodes = sums.withColumn("node", F.spark_partition_id()), sum(tasks)
     while n_nodes > 1:
         n_nodes = ceil(n_nodes / _FAN_IN)
         nodes = sums.withColumn("node", F.col("node") % n_nodes).groupBy("slice", "node")
@@ -260,7 +310,8 @@ def _feature_counts(
     slices = sums.select("slice", "counts").collect()
     shared.destroy()
     for number, counts in slices:
-        yield number, *np.frombuffer(counts, np.float32).reshape(2, -1)
+        observed, moved = np.split(_expanded(counts, width), [width])
+        yield number, observed, expected_counts(observed, moved)
 
 
 def score_texts(

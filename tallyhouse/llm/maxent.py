@@ -8,12 +8,13 @@ add to the log odds of the plain frequencies, so weights of zero give the unigra
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from math import log2
 
 import numpy as np
 import pyarrow as pa
 
-from tallyhouse.llm.batches import offsets_of, scramble, utf8
+from tallyhouse.llm.batches import offsets_of, owners, scramble, utf8
 
 # So many tokens keep the weights of their choices in the processor's cache.
 _CHUNK = 2**11
@@ -30,15 +31,15 @@ def _places(offsets: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) - np.repeat(offsets[:-1], np.diff(offsets))
 
 
-def word_hashes(tokens: pa.DictionaryArray) -> np.ndarray:
+def word_hashes(tokens: pa.Array) -> np.ndarray:
     """For each token, 64 bits: a hash of all its bytes, and below that its prefix."""
-    data, offsets = utf8(tokens.dictionary)
+    data, offsets = utf8(tokens)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(scramble((_places(offsets) + 1) << 8 | data), out=sums[1:])
     hashes, data = np.diff(sums[offsets]), np.append(data, np.uint8(0))
     for place in range(PREFIX_BYTES):
         hashes = hashes << 8 | data[np.where(place < np.diff(offsets), offsets[:-1] + place, -1)]
-    return hashes[tokens.indices.to_numpy()]
+    return hashes
 
 
 @dataclass(frozen=True)
@@ -85,44 +86,61 @@ class Classes:
     types: np.ndarray
     """The number of words in each run."""
 
-    def choices(self, ranks: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Per level, for rising ranks: the class's hash, the side taken and its prior log odds.
+    def paths(self, ranks: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The ways that rising ranks take, one block of levels at a time.
 
-        A side is -1 or 1. Once a word is alone, its side is 0 and its odds are infinite.
+        That is the places of the ranks that reach the block and each one's path through it, and per
+        level and path the class's hash, the side taken (0 or 1) and that side's prior log odds.
+        Once a word is alone, its odds are infinite.
         """
         edges = offsets_of(self.types).astype(float)
         masses = offsets_of(self.types * (self.counts + 1)).astype(float)
-        low, high, codes = np.zeros(1), edges[-1:], np.zeros(1, np.uint32)
-        first, last = np.array([0]), np.array([len(ranks)])
-        ranks, at, levels = ranks.astype(float), np.arange(len(ranks)), []
-        in_block = np.uint32(2**_BLOCK_LEVELS - 1)
-        while (is_open := (high - low > 1) & (last > first)).any():
-            at, kept = at[np.repeat(is_open, last - first)], np.flatnonzero(is_open)
-            low, high, first, last, codes = (a[kept] for a in (low, high, first, last, codes))
-            below, above = np.interp(low, edges, masses), np.interp(high, edges, masses)
-            middle = np.interp((below + above) / 2, masses, edges).round().clip(low + 1, high - 1)
-            split, cut = np.interp(middle, edges, masses), np.searchsorted(ranks, middle)
-            if len(levels) % _BLOCK_LEVELS == 0:
-                codes = scramble(middle).astype(np.uint32) & ~in_block | 1
-
-            odds = np.log((above - split) / (split - below)).astype(np.float32)
-            hashes, sides = np.zeros(len(ranks), np.uint32), np.zeros(len(ranks), np.int8)
-            priors = np.full(len(ranks), np.inf, np.float32)
-            hashes[at] = np.repeat(codes, last - first)
-            low, high = _in_turn(low, middle), _in_turn(middle, high)
-            first, last = _in_turn(first, cut), _in_turn(cut, last)
-            sides[at] = np.repeat(np.tile(np.int8([-1, 1]), len(odds)), last - first)
-            priors[at] = np.repeat(_in_turn(-odds, odds), last - first)
-            levels.append((hashes, sides, priors))
-            codes = codes + (codes & in_block)
-            codes = _in_turn(codes, codes + 1)
-        return levels
+        ranks, in_block = ranks.astype(float), 2**_BLOCK_LEVELS - 1
+        # Both ends of each class, by rank, by mass and by place among ``ranks``.
+        starts, ends = np.zeros((3, 1)), np.array([[edges[-1]], [masses[-1]], [len(ranks)]])
+        while len(kept := np.flatnonzero((ends[0] - starts[0] > 1) & (ends[2] > starts[2]))):
+            starts, ends, levels = starts.take(kept, axis=1), ends.take(kept, axis=1), []
+            for level in range(_BLOCK_LEVELS):
+                (low, below, first), (high, above, last) = starts, ends
+                middle = np.interp((below + above) / 2, masses, edges).round()
+                middle = np.maximum(np.minimum(middle, high - 1), low + 1)
+                split, cut = np.interp(middle, edges, masses), np.searchsorted(ranks, middle)
+                if level == 0:
+                    codes = scramble(middle).view(np.int64) & (2**32 - 1 - in_block) | 1
+                with np.errstate(divide="ignore"):
+                    odds = np.log((above - split) / (split - below)).astype(np.float32)
+
+                taken = np.flatnonzero(_in_turn(cut > first, last > cut))
+                parents, sides, middles = taken >> 1, taken & 1, np.stack([middle, split, cut])
+                bounds, at = np.hstack([starts, middles, ends]), parents + sides * len(cut)
+                starts, ends = bounds.take(at, axis=1), bounds.take(at + len(cut), axis=1)
+                codes = codes[parents]
+                levels.append((parents, codes, sides, _in_turn(-odds, odds)[taken]))
+                codes = codes + (codes & in_block) + sides
+
+            offsets = offsets_of((ends[2] - starts[2]).astype(np.int64))
+            paths, shifts = owners(offsets), starts[2].astype(np.int64) - offsets[:-1]
+            yield np.arange(len(paths)) + shifts[paths], paths, *_traced_back(levels)
 
 
 def _in_turn(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.stack([left, right], axis=1).ravel()
 
 
+def _traced_back(levels: list[tuple[np.ndarray, ...]]) -> Iterator[np.ndarray]:
+    """From each level's parents and values, the values above every class of the last level."""
+    at, rows = np.arange(len(levels[-1][0])), []
+    for parents, *values in reversed(levels):
+        rows.insert(0, [value[at] for value in values])
+        at = parents[at]
+    return map(np.stack, zip(*rows))
+
+
+def expected_counts(observed: np.ndarray, moved: np.ndarray) -> np.ndarray:
+    """Each weight's expected count, if a choice expects ``moved`` more of its first side."""
+    return observed + _in_turn(moved, -moved)
+
+
 @dataclass(frozen=True)
 class MaxEnt:
     design: Design
@@ -132,40 +150,48 @@ class MaxEnt:
     def log10_probabilities(self, ranks: np.ndarray, histories: np.ndarray) -> np.ndarray:
         """Of each word, given its history."""
         logs = np.zeros(len(ranks))
-        for chunk, _, _, odds in self._odds_against(ranks, histories):
-            logs[chunk] = -np.log(1 + odds).sum(axis=0, dtype=float)
+        for chunk, *_, odds in self._odds_against(ranks, histories):
+            logs[chunk] -= np.log(1 + odds).sum(axis=0, dtype=float)
         return logs / np.log(10)
 
     def feature_counts(self, batches: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         """Each weight's observed and expected count. Their difference is the gradient."""
+        observed, moved = self.choice_counts(batches)
+        return np.stack([observed, expected_counts(observed, moved)])
+
+    def choice_counts(
+        self, batches: Iterable[tuple[np.ndarray, np.ndarray]]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each weight's observed count, and how much more each choice expects of its first side."""
         # As complex numbers, a side's count and the probability that it lacked are summed at once.
         sums = np.zeros(len(self.weights), np.complex64)
         for ranks, histories in batches:
-            for _, slots, is_choice, odds in self._odds_against(ranks, histories):
-                terms = np.stack([is_choice, odds / (1 + odds)], axis=-1).view(np.complex64)
-                for feature in slots:
-                    np.add.at(sums, feature.ravel(), terms.ravel())
-        observed, lacked = counts = sums.view(np.float32).reshape(-1, 2).T
-        moved = lacked[1::2] - lacked[::2]
-        counts[1, ::2], counts[1, 1::2] = observed[::2] + moved, observed[1::2] - moved
-        return counts
+            for _, features, sides, logits, odds in self._odds_against(ranks, histories):
+                terms = np.stack([logits < np.inf, odds / (1 + odds)], axis=-1).view(np.complex64)
+                for feature in features:
+                    np.add.at(sums, (feature ^ sides).ravel(), terms.ravel())
+        return sums.real, sums.imag[1::2] - sums.imag[::2]
+
+    @cached_property
+    def _leads(self) -> np.ndarray:
+        """Per pair of weights, the first less the second. A prediction needs no more than that."""
+        return self.weights[::2] - self.weights[1::2]
 
     def _odds_against(self, ranks: np.ndarray, histories: np.ndarray) -> Iterator[tuple]:
-        """Per chunk of tokens, the sides' weights, which levels are choices, and odds against."""
+        """Per chunk of tokens and block: the features' and sides' hashes, logits, odds against."""
         order, mask = np.argsort(ranks), len(self.weights) - 1
-        is_new = np.diff(ranks[order], prepend=-1) > 0
-        if not (levels := self.classes.choices(ranks[order[is_new]])):
-            return
-        hashes, sides, _ = levels = [np.stack(part) for part in zip(*levels)]
-        words, depths = np.cumsum(is_new) - 1, np.count_nonzero(sides, axis=0)
-        hashes &= mask >> 1
-        for start in range(0, len(ranks), _CHUNK):
-            chunk, own = order[start : start + _CHUNK], words[start : start + _CHUNK]
-            depth = depths[own].max()
-            codes, taken, logits = (part[:depth].take(own, axis=1) for part in levels)
-            keys = (histories[chunk].T & mask).astype(np.int64, order="C")
-            slots = (codes.astype(np.int64) << 1 | (taken > 0)) ^ keys[:, None]
-            is_choice = taken != 0
-            lead = self.weights.take(slots) - self.weights.take(slots ^ 1)
-            logits += lead.sum(axis=0) * is_choice
-            yield chunk, slots, is_choice, np.exp(-logits)
+        keys = (histories.take(order, axis=0).T & mask).astype(np.int64, order="C")
+        for places, paths, codes, sides, priors in self.classes.paths(ranks[order]):
+            hashes = (codes << 1 | sides) & mask
+            for start in range(0, len(places), _CHUNK):
+                at, path = places[start : start + _CHUNK], paths[start : start + _CHUNK]
+                features, taken = keys.take(at, axis=1), hashes.take(path, axis=1)
+                leads = self._leads.take((taken >> 1) ^ (features[:, None] >> 1), mode="wrap")
+                leads *= _signs(features)[:, None]
+                logits = priors.take(path, axis=1) + leads.sum(axis=0) * _signs(taken)
+                yield order[at], features, taken, logits, np.exp(-logits)
+
+
+def _signs(hashes: np.ndarray) -> np.ndarray:
+    """1 for an even hash, and -1 for an odd one, which swaps the two weights of a pair."""
+    return (1 - 2 * (hashes.astype(np.int8) & 1)).astype(np.float32)

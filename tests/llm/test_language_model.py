@@ -1,6 +1,10 @@
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import suppress
+from contextvars import copy_context
 from dataclasses import replace
 from math import log10
+from pathlib import Path
 from zlib import crc32
 
 import numpy as np
@@ -109,6 +113,28 @@ def test_every_token_has_its_own_rank_and_is_learned_alike_joined_or_broadcast(s
     assert sorted(rank for (rank,) in ranks) == list(range(few.maxent.classes.types.sum() - 1))
 
 
+def test_training_on_many_small_partitions_takes_little_disk(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+    folders = [Path(folder) for folder in folders]
+
+    def shuffle_files():
+        sizes = {}
+        for path in (path for folder in folders for path in folder.glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                sizes[path] = path.stat().st_size
+        return sizes
+
+    docs = documents(spark, [prose(seed, 2000, "abcd") for seed in range(96)]).repartition(48)
+    before, most = shuffle_files(), 0
+    with ThreadPoolExecutor(1) as pool:
+        design = Design(weight_bits=17)
+        training = pool.submit(copy_context().run, train_language_model, docs, design=design)
+        while wait([training], timeout=0.2).not_done:
+            most = max(most, sum(n for path, n in shuffle_files().items() if path not in before))
+    weights = training.result().maxent.weights
+    assert weights.any() and most < 10 * weights.nbytes
+
+
 def test_the_weights_grow_with_the_corpus():
     assert len(Design().zeros(10**6)) < len(Design().zeros(10**8)) < len(Design().zeros(10**9))
 
