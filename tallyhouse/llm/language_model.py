@@ -6,8 +6,9 @@ an outcome of its own, and each prefix has room for one unknown word. The weight
 while the vocabulary stays a table.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
@@ -43,6 +44,8 @@ from tallyhouse.sources.scratch import materialize, scratch_path, scratch_scope
 _BATCH_BYTES = 2**21
 _COUNTING_BYTES = 2**24
 _HASHING_BYTES = 2**18
+# About so many tokens are predicted together, and share the search for their classes.
+_POOLED_TOKENS = 2**19
 # Only tokens up to this size are ever broadcast. Longer ones are joined, like rare ones.
 _SHORT_TOKEN_BYTES = 64
 # A run is numbered in parts of about so many tokens, since most of a vocabulary occurs just once.
@@ -54,6 +57,8 @@ _FAN_IN = 256
 _TOKENS_PER_WEIGHT = 0.5
 # Otherwise the shuffle files of all steps stay on disk until the driver collects its garbage.
 _PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Packed numbers and rare tokens seldom repeat, so Parquet would build its dictionaries in vain.
+_WITHOUT_DICTIONARY = {"parquet.enable.dictionary": "false"}
 # Counts that every weight is taken to have seen already, which keeps rare features near zero.
 _DAMPING = 10
 _STEP = 1.5
@@ -135,27 +140,59 @@ def _places_among(frequent: pa.RecordBatch, tokens: pa.Array, hashes: np.ndarray
     return np.where(is_same, at, -1)
 
 
-def _look_up(texts: pa.Array, frequent: pa.RecordBatch, design: Design) -> tuple:
-    """The frequent tokens' counts, ranks, histories and offsets, and each text's other tokens.
+def _look_up(texts: pa.Array, frequent: pa.RecordBatch, design: Design) -> pa.RecordBatch:
+    """Per text, its tokens' ``places`` in ``frequent``, and the ``rare`` ones with ``hashes``.
 
     Those carry their histories with them, so they can be predicted wherever a join takes them.
     """
     tokens, offsets = _tokens(texts)
     hashes, indices = word_hashes(tokens.dictionary), tokens.indices.to_numpy()
-    histories = design.histories(hashes[indices], offsets)
-    found = _places_among(frequent, tokens.dictionary, hashes)[indices]
-    is_rare = found < 0
-    rare_offsets = offsets_of(is_rare)[offsets]
-    packed = pa.Array.from_buffers(
-        pa.binary(histories.itemsize * design.n_features),
-        rare_offsets[-1],
-        [None, pa.py_buffer(histories[is_rare].tobytes())],
-    )
-    rare = {"token": tokens.filter(is_rare).dictionary_decode(), "history": packed.cast("binary")}
-    rare = pa.ListArray.from_arrays(rare_offsets, pa.record_batch(rare).to_struct_array())
-    at = np.flatnonzero(~is_rare)
-    counts, ranks = (frequent[name].to_numpy()[found[at]] for name in ("count", "rank"))
-    return counts, ranks, histories.take(at, axis=0), offsets - rare_offsets, rare
+    places = _places_among(frequent, tokens.dictionary, hashes).astype(np.int32).take(indices)
+    hashes, at = hashes.take(indices), np.flatnonzero(places < 0)
+    rare_offsets = at.searchsorted(offsets)
+    histories = _packed(design.histories(hashes, offsets, at), np.arange(len(at) + 1))
+    rare = pa.record_batch({"token": tokens.dictionary.take(indices[at]), "history": histories})
+    columns = {
+        "places": _packed(places, offsets),
+        "hashes": _packed(hashes[at], rare_offsets),
+        "rare": pa.ListArray.from_arrays(rare_offsets, rare.to_struct_array()),
+    }
+    return pa.record_batch(columns)
+
+
+def _frequent_tokens(coded: pa.RecordBatch, frequent: pa.RecordBatch, design: Design) -> tuple:
+    """The places, histories and offsets of the frequent tokens of texts from ``_look_up``."""
+    places, offsets = _numbers(coded["places"], np.int32)
+    hashes, at = frequent["hash"].to_numpy(), np.flatnonzero(places >= 0)
+    hashes = hashes.take(places) if len(hashes) else np.empty(len(places), np.uint64)
+    hashes[places < 0], _ = _numbers(coded["hashes"], np.uint64)
+    return places[at], design.histories(hashes, offsets, at), at.searchsorted(offsets)
+
+
+def _packed(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The rows between ``offsets`` as bytes, which Spark moves whole and not number by number."""
+    data = numbers.ravel().view(np.uint8)
+    row_bytes = len(data) // max(1, len(numbers))
+    return from_utf8(data, offsets * row_bytes).view(pa.large_binary()).cast(pa.binary())
+
+
+def _numbers(packed: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers that ``_packed`` took, and the offsets that delimit each value's."""
+    data, offsets = utf8(packed.cast(pa.large_binary()).view(pa.large_string()))
+    return data.view(dtype), offsets // np.dtype(dtype).itemsize
+
+
+def _pooled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of tokens, put together until they hold ``_POOLED_TOKENS``."""
+    pool, n_tokens = [], 0
+    for batch in batches:
+        pool.append(batch)
+        n_tokens += len(batch)
+        if n_tokens >= _POOLED_TOKENS:
+            batch, pool, n_tokens = pa.concat_batches(pool), [], 0
+            yield batch
+    if pool:
+        yield pa.concat_batches(pool)
 
 
 def _joined(rows: DataFrame, key: str, model: LanguageModel) -> DataFrame:
@@ -174,8 +211,8 @@ def _joined(rows: DataFrame, key: str, model: LanguageModel) -> DataFrame:
 
 def _unpacked(batch: pa.RecordBatch, design: Design) -> tuple[np.ndarray, np.ndarray]:
     """The ranks and histories of tokens that come from ``_joined``."""
-    data, _ = utf8(batch["history"].cast(pa.large_binary()).view(pa.large_string()))
-    return batch["rank"].to_numpy(), data.view(np.uint32).reshape(-1, design.n_features)
+    histories, _ = _numbers(batch["history"], np.uint32)
+    return batch["rank"].to_numpy(), histories.reshape(-1, design.n_features)
 
 
 def train_language_model(
@@ -192,6 +229,8 @@ def train_language_model(
     over its curvature. Up to rounding, the result does not depend on the partitioning, nor on
     ``frequent_tokens``, the number of tokens that are broadcast instead of joined.
 
+    ``docs`` is read twice: to count its tokens, and to store them as numbers for the steps.
+
     A null text is empty, which is one end token. Repeated texts count each time. Without texts,
     every token is unknown, and a word is as likely as the end.
     """
@@ -220,26 +259,26 @@ def _with_context(
     top = _most_frequent(model.counts, frequent_tokens)
     frequent, n_frequent = spark.sparkContext.broadcast(top), top["count"].to_numpy().sum()
 
-    def rare_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in releasing(batches):
             at = 0
             for part in by_bytes(batch["text"], _BATCH_BYTES):
-                *_, rare = _look_up(part, frequent.value, design)
-                yield pa.record_batch({"step": batch["step"].slice(at, len(part)), "rare": rare})
+                coded = _look_up(part, frequent.value, design)
+                yield coded.append_column("step", batch["step"].slice(at, len(part)))
                 at += len(part)
 
     # A rare token lies about twice as deep among the classes, so it is twice the work.
     per_task = steps * _TOKENS_PER_WEIGHT * len(maxent.weights)
     tasks = [max(1, ceil(n / per_task)) for n in (n_frequent, 2 * (model.n_tokens - n_frequent))]
     texts = texts.withColumn("step", F.pmod(F.xxhash64("text"), F.lit(steps)))
-    rare = _joined(texts.mapInArrow(rare_tokens, f"step long, {_RARE}"), "step", model)
+    coded = texts.mapInArrow(look_up, f"places binary, hashes binary, {_RARE}, step long")
     largest = MAX_LOGIT / design.n_features
     with scratch_scope(spark):
-        path = scratch_path(spark, "rare")
-        rare.write.partitionBy("step").parquet(path)
-        rare = spark.read.schema(rare.schema).parquet(path)
+        coded = _stored_by_step(coded, "coded")
+        rare = _stored_by_step(_joined(coded, "step", model).drop("count"), "rare")
+        coded = coded.drop("rare")
         for step in range(steps):
-            shares = (rows.where(F.col("step") == step).drop("step") for rows in (texts, rare))
+            shares = (rows.where(F.col("step") == step).drop("step") for rows in (coded, rare))
             weights = maxent.weights.reshape(_GRADIENT_SLICES, -1)
             for number, observed, expected in _feature_counts(*shares, frequent, maxent, tasks):
                 # All features move at once, so each takes only its part of the step.
@@ -250,6 +289,13 @@ def _with_context(
     return replace(model, maxent=maxent)
 
 
+def _stored_by_step(rows: DataFrame, label: str) -> DataFrame:
+    """Like ``materialize``, but so that each step reads only its own rows."""
+    path = scratch_path(rows.sparkSession, label)
+    rows.write.partitionBy("step").options(**_WITHOUT_DICTIONARY).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in releasing(batches):
         for texts in by_bytes(batch["text"], _COUNTING_BYTES):
@@ -277,18 +323,22 @@ def _feature_counts(
     shared = texts.sparkSession.sparkContext.broadcast(maxent)
     width = len(maxent.weights) // _GRADIENT_SLICES
 
-    def in_texts(model: MaxEnt, batch: pa.RecordBatch) -> Iterator[tuple]:
-        for part in by_bytes(batch["text"], _BATCH_BYTES):
-            _, ranks, histories, *_ = _look_up(part, frequent.value, model.design)
-            yield ranks, histories
+    def in_texts(design: Design, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in releasing(batches):
+            _, offsets = _numbers(batch["places"], np.int32)
+            starts = np.flatnonzero(np.diff(offsets[:-1] // _POOLED_TOKENS, prepend=-1))
+            for start, end in pairwise([*starts, len(batch)]):
+                places, histories, _ = _frequent_tokens(batch[start:end], frequent.value, design)
+                yield frequent.value["rank"].to_numpy().take(places), histories
 
-    def in_rare(model: MaxEnt, batch: pa.RecordBatch) -> Iterator[tuple]:
-        yield _unpacked(batch, model.design)
+    def in_rare(design: Design, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in releasing(_pooled(batches)):
+            yield _unpacked(batch, design)
 
     def counted(rows: DataFrame, tokens_in: Callable, n_tasks: int) -> DataFrame:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             model = shared.value
-            parts = (part for batch in releasing(batches) for part in tokens_in(model, batch))
+            parts = tokens_in(model.design, batches)
             tables = (np.split(table, _GRADIENT_SLICES) for table in model.choice_counts(parts))
             for number, part in enumerate(map(np.concatenate, zip(*tables))):
                 if part.any():
@@ -336,7 +386,7 @@ def score_texts(
     frequent = context.broadcast(_most_frequent(model.counts, frequent_tokens))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in releasing(batches):
+        for batch in releasing(_pooled(batches)):
             tokens = _unpacked(batch, maxent.value.design)
             scores = pa.array(maxent.value.log10_probabilities(*tokens))
             yield batch.select(["row", "count"]).append_column("score", scores)
@@ -372,16 +422,18 @@ def _partial_scores(docs: DataFrame, text: str, maxent: Broadcast, frequent: Bro
     """All of a text's score that needs no join, and the tokens whose counts are still missing."""
 
     def score(texts: pa.Array) -> pa.Array:
-        model = maxent.value
-        counts, ranks, histories, offsets, rare = _look_up(texts, frequent.value, model.design)
+        model, top = maxent.value, frequent.value
+        coded = _look_up(texts, top, model.design)
+        places, histories, offsets = _frequent_tokens(coded, top, model.design)
+        counts, ranks = (top[name].to_numpy().take(places) for name in ("count", "rank"))
         logs = model.log10_probabilities(ranks, histories)
         rows = owners(offsets)
         fields = {
-            "n_tokens": np.diff(offsets + rare.offsets.to_numpy()),
+            "n_tokens": np.diff(offsets + coded["rare"].offsets.to_numpy()),
             "n_frequent": np.diff(offsets),
             "frequent_logs": np.bincount(rows, np.log10(counts + 1), len(texts)).astype(float),
             "frequent_score": np.bincount(rows, logs, len(texts)).astype(float),
-            "rare": rare,
+            "rare": coded["rare"],
         }
         return pa.record_batch(fields).to_struct_array()
 

@@ -14,10 +14,12 @@ from math import log2
 import numpy as np
 import pyarrow as pa
 
-from tallyhouse.llm.batches import offsets_of, owners, scramble, utf8
+from tallyhouse.llm.batches import offsets_of, scramble, utf8
 
 # So many tokens keep the weights of their choices in the processor's cache.
 _CHUNK = 2**11
+# And so many keep the hashes of their histories there.
+_HASHING_CHUNK = 2**13
 # For one feature, the weights of so many successive choices lie side by side in memory.
 _BLOCK_LEVELS = 4
 _LEAST_WEIGHT_BITS = 21
@@ -25,6 +27,7 @@ _LEAST_WEIGHT_BITS = 21
 MAX_LOGIT = 30
 # Words that begin alike share their upper classes, so rare ones gain from what the others teach.
 PREFIX_BYTES = 2
+_ALIGNMENT_BYTES = 256
 
 
 def _places(offsets: np.ndarray) -> np.ndarray:
@@ -59,18 +62,27 @@ class Design:
         bits = self.weight_bits or max(_LEAST_WEIGHT_BITS, round(10 + log2(n_tokens + 1) / 2))
         return np.zeros(2**bits, np.float32)
 
-    def histories(self, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """For each token and feature, a hash of the feature and of the words that it looks at."""
+    def histories(
+        self, words: np.ndarray, offsets: np.ndarray, at: np.ndarray | None = None
+    ) -> np.ndarray:
+        """Per token (all, or those ``at``) and feature, a hash of the feature and its words."""
         places, before_start = _places(offsets), np.uint64(2**64 - 1)
         words = words.astype(np.uint64, copy=False)
-        keys = np.empty((len(words), self.n_features), np.uint32)
-        for number, distances in enumerate(self.features + self.prefix_features):
-            seen = words if number < len(self.features) else words & (256**PREFIX_BYTES - 1)
-            key = scramble(np.array([number + 1]))
-            for distance in distances:
-                earlier = np.where(places >= distance, np.roll(seen, distance), before_start)
-                key = scramble(key ^ earlier)
-            keys[:, number] = key >> 32
+        at = np.arange(len(words)) if at is None else at
+        keys = np.empty((len(at), self.n_features), np.uint32)
+        seeds = scramble(np.arange(self.n_features) + 1)
+        for start in range(0, len(at), _HASHING_CHUNK):
+            chunk = at[start : start + _HASHING_CHUNK]
+            n_before = places[chunk]
+            for number, distances in enumerate(self.features + self.prefix_features):
+                key = seeds[number]
+                for distance in distances:
+                    earlier = words.take(chunk - distance, mode="clip")
+                    if number >= len(self.features):
+                        earlier &= 256**PREFIX_BYTES - 1
+                    earlier[n_before < distance] = before_start
+                    key = scramble(key ^ earlier)
+                keys[start : start + len(chunk), number] = key >> 32
         return keys
 
 
@@ -89,9 +101,9 @@ class Classes:
     def paths(self, ranks: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """The ways that rising ranks take, one block of levels at a time.
 
-        That is the places of the ranks that reach the block and each one's path through it, and per
-        level and path the class's hash, the side taken (0 or 1) and that side's prior log odds.
-        Once a word is alone, its odds are infinite.
+        That is, per path through the block, the place of its first rank and its number of ranks,
+        and per level and path the class's hash, the side taken (0 or 1) and that side's prior log
+        odds. Once a word is alone, its odds are infinite.
         """
         edges = offsets_of(self.types).astype(float)
         masses = offsets_of(self.types * (self.counts + 1)).astype(float)
@@ -118,9 +130,25 @@ class Classes:
                 levels.append((parents, codes, sides, _in_turn(-odds, odds)[taken]))
                 codes = codes + (codes & in_block) + sides
 
-            offsets = offsets_of((ends[2] - starts[2]).astype(np.int64))
-            paths, shifts = owners(offsets), starts[2].astype(np.int64) - offsets[:-1]
-            yield np.arange(len(paths)) + shifts[paths], paths, *_traced_back(levels)
+            firsts, lasts = starts[2].astype(np.int64), ends[2].astype(np.int64)
+            yield firsts, lasts - firsts, *_traced_back(levels)
+
+
+def _chunks(firsts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple]:
+    """Stretches in even chunks: the places, the stretches they lie in, and how many in each."""
+    offsets = offsets_of(sizes)
+    for start in range(0, offsets[-1], _CHUNK):
+        end = min(start + _CHUNK, offsets[-1])
+        low, high = offsets.searchsorted(start, "right") - 1, offsets.searchsorted(end)
+        shares = np.diff(offsets[low : high + 1].clip(start, end))
+        shifts = firsts[low:high] - offsets[low:high]
+        yield np.arange(start, end) + shifts.repeat(shares), slice(low, high), shares
+
+
+def _aligned_zeros(size: int, dtype: type) -> np.ndarray:
+    """A table whose blocks begin where cache lines do, so that each lies in as few as it can."""
+    room = np.zeros(size + _ALIGNMENT_BYTES, dtype)
+    return room[-room.ctypes.data % _ALIGNMENT_BYTES // room.itemsize :][:size]
 
 
 def _in_turn(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -149,10 +177,12 @@ class MaxEnt:
 
     def log10_probabilities(self, ranks: np.ndarray, histories: np.ndarray) -> np.ndarray:
         """Of each word, given its history."""
-        logs = np.zeros(len(ranks))
-        for chunk, *_, odds in self._odds_against(ranks, histories):
-            logs[chunk] -= np.log(1 + odds).sum(axis=0, dtype=float)
-        return logs / np.log(10)
+        order = np.argsort(ranks)
+        sums, logs = np.zeros(len(ranks)), np.empty(len(ranks))
+        for at, *_, odds in self._odds_against(ranks, histories, order):
+            np.add.at(sums, at, np.log(1 + odds).sum(axis=0, dtype=float))
+        logs[order] = sums / -np.log(10)
+        return logs
 
     def feature_counts(self, batches: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         """Each weight's observed and expected count. Their difference is the gradient."""
@@ -164,32 +194,50 @@ class MaxEnt:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Each weight's observed count, and how much more each choice expects of its first side."""
         # As complex numbers, a side's count and the probability that it lacked are summed at once.
-        sums = np.zeros(len(self.weights), np.complex64)
+        sums = _aligned_zeros(len(self.weights), np.complex64)
         for ranks, histories in batches:
-            for _, features, sides, logits, odds in self._odds_against(ranks, histories):
+            order = np.argsort(ranks)
+            for _, features, sides, logits, odds in self._odds_against(ranks, histories, order):
                 terms = np.stack([logits < np.inf, odds / (1 + odds)], axis=-1).view(np.complex64)
                 for feature in features:
-                    np.add.at(sums, (feature ^ sides).ravel(), terms.ravel())
+                    np.add.at(sums, (feature ^ sides).ravel().astype(np.intp), terms.ravel())
         return sums.real, sums.imag[1::2] - sums.imag[::2]
 
     @cached_property
     def _leads(self) -> np.ndarray:
         """Per pair of weights, the first less the second. A prediction needs no more than that."""
-        return self.weights[::2] - self.weights[1::2]
+        leads = _aligned_zeros(len(self.weights) // 2, np.float32)
+        return np.subtract(self.weights[::2], self.weights[1::2], out=leads)
 
-    def _odds_against(self, ranks: np.ndarray, histories: np.ndarray) -> Iterator[tuple]:
-        """Per chunk of tokens and block: the features' and sides' hashes, logits, odds against."""
-        order, mask = np.argsort(ranks), len(self.weights) - 1
-        keys = (histories.take(order, axis=0).T & mask).astype(np.int64, order="C")
-        for places, paths, codes, sides, priors in self.classes.paths(ranks[order]):
+    @cached_property
+    def _is_unigram(self) -> bool:
+        return not self.weights.any()
+
+    def _odds_against(
+        self, ranks: np.ndarray, histories: np.ndarray, order: np.ndarray
+    ) -> Iterator[tuple]:
+        """Per block and chunk: places in ``order``, features' and sides' hashes, logits, odds."""
+        mask = len(self.weights) - 1
+        keys = np.empty(histories.shape[::-1], np.uint32)
+        for start in range(0, len(order), _HASHING_CHUNK):
+            chunk = slice(start, start + _HASHING_CHUNK)
+            keys[:, chunk] = (histories.take(order[chunk], axis=0) & mask).T
+        for firsts, sizes, codes, sides, priors in self.classes.paths(ranks[order]):
             hashes = (codes << 1 | sides) & mask
-            for start in range(0, len(places), _CHUNK):
-                at, path = places[start : start + _CHUNK], paths[start : start + _CHUNK]
-                features, taken = keys.take(at, axis=1), hashes.take(path, axis=1)
-                leads = self._leads.take((taken >> 1) ^ (features[:, None] >> 1), mode="wrap")
-                leads *= _signs(features)[:, None]
-                logits = priors.take(path, axis=1) + leads.sum(axis=0) * _signs(taken)
-                yield order[at], features, taken, logits, np.exp(-logits)
+            # Levels without a choice count for nothing, so they use a weight that is at hand.
+            hashes = np.where(priors < np.inf, hashes, hashes[0]).astype(np.uint32)
+            for at, paths, shares in _chunks(firsts, sizes):
+                features, taken = keys.take(at, axis=1), hashes[:, paths].repeat(shares, axis=1)
+                logits = priors[:, paths].repeat(shares, axis=1)
+                if not self._is_unigram:
+                    logits += self._lead_of(taken, features)
+                yield at, features, taken, logits, np.exp(-logits)
+
+    def _lead_of(self, sides: np.ndarray, features: np.ndarray) -> np.ndarray:
+        """By how much the weights of all features favour these sides over the other ones."""
+        leads = self._leads.take((sides >> 1) ^ (features[:, None] >> 1), mode="wrap")
+        leads *= _signs(features)[:, None]
+        return leads.sum(axis=0) * _signs(sides)
 
 
 def _signs(hashes: np.ndarray) -> np.ndarray:

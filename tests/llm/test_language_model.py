@@ -65,6 +65,37 @@ def test_observed_less_expected_counts_are_the_gradient(random_model):
     assert ((observed - expected) * step).sum() == pytest.approx(slope, rel=0.01)
 
 
+def test_tokens_in_chunks_give_the_same_as_one_by_one(random_model, monkeypatch):
+    rng, offsets = np.random.default_rng(3), np.array([0, 1, 3, 40, 90])
+    words = rng.permutation(np.append(rng.integers(0, 5, 45), rng.integers(0, 2325, 45)))
+    histories = SMALL.histories(words, offsets)
+    singles = [(words[[n]], SMALL.histories(words, offsets, np.array([n]))) for n in range(90)]
+    logs = [random_model.log10_probabilities(*single)[0] for single in singles]
+    counts = sum(random_model.feature_counts([single]) for single in singles)
+
+    monkeypatch.setattr("tallyhouse.llm.maxent._CHUNK", 7)
+    monkeypatch.setattr("tallyhouse.llm.maxent._HASHING_CHUNK", 11)
+    assert np.array_equal(SMALL.histories(words, offsets), histories)
+    assert np.allclose(random_model.log10_probabilities(words, histories), logs)
+    observed, expected = random_model.feature_counts([(words, histories)])
+    assert np.array_equal(observed, counts[0])
+    assert np.allclose(expected, counts[1], atol=1e-5)
+
+
+def test_training_reads_the_texts_twice_however_many_steps_it_takes(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, [prose(seed, 100, "abcd") for seed in range(12)])
+    model = train_language_model(docs.mapInArrow(counting, docs.schema), design=SMALL, steps=3)
+    assert model.maxent.weights.any()
+    assert read.value == 2 * 12
+
+
 def test_odd_texts_score_alike_however_many_counts_are_broadcast(spark):
     texts = [*ODD_TEXTS, prose(0, 30_000, "abAB"), "x" * 50_000]
     docs = documents(spark, texts).withColumns(
