@@ -13,39 +13,24 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import (
-    by_bytes,
-    from_utf8,
-    offsets_of,
-    owners,
-    releasing,
-    split_words,
-    utf8,
-)
+from tallyhouse.llm.batches import by_bytes, from_utf8, offsets_of, owners, releasing, utf8
 from tallyhouse.llm.columns import text_or_empty
-from tallyhouse.llm.maxent import (
-    MAX_LOGIT,
-    PREFIX_BYTES,
-    Classes,
-    Design,
-    MaxEnt,
-    expected_counts,
-    word_hashes,
-)
+from tallyhouse.llm.frequent_words import FrequentWords, tokens_and_gaps
+from tallyhouse.llm.maxent import MAX_LOGIT, PREFIX_BYTES, Classes, Design, MaxEnt, expected_counts
 from tallyhouse.llm.workers import over_texts, ship_library
 from tallyhouse.session import default_settings
 from tallyhouse.sources.scratch import materialize, scratch_path, scratch_scope
 
 _BATCH_BYTES = 2**21
 _COUNTING_BYTES = 2**24
-_HASHING_BYTES = 2**18
 # About so many tokens are predicted together, and share the search for their classes.
 _POOLED_TOKENS = 2**19
+# Joined tokens are stored so many to a row, as sorting and writing cost by the row.
+_BUNDLED_TOKENS = 2**7
 # Only tokens up to this size are ever broadcast. Longer ones are joined, like rare ones.
 _SHORT_TOKEN_BYTES = 64
 # A run is numbered in parts of about so many tokens, since most of a vocabulary occurs just once.
@@ -57,6 +42,8 @@ _FAN_IN = 256
 _TOKENS_PER_WEIGHT = 0.5
 # Otherwise the shuffle files of all steps stay on disk until the driver collects its garbage.
 _PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Where Spark finds every partition of the vocabulary this small, it joins without sorting tokens.
+_HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 # Packed numbers and rare tokens seldom repeat, so Parquet would build its dictionaries in vain.
 _WITHOUT_DICTIONARY = {"parquet.enable.dictionary": "false"}
 # Counts that every weight is taken to have seen already, which keeps rare features near zero.
@@ -76,14 +63,6 @@ class LanguageModel:
     maxent: MaxEnt
 
 
-def _tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """All tokens, and the offsets that delimit each text's."""
-    words, firsts = split_words(pc.ascii_lower(texts))
-    data, edges = utf8(words)
-    with_ends = from_utf8(data, np.insert(edges, firsts[1:], edges[firsts[1:]]))
-    return with_ends.cast(pa.string()).dictionary_encode(), firsts + np.arange(len(firsts))
-
-
 def _prefix() -> Column:
     return F.substring(F.col("token").cast("binary"), 1, PREFIX_BYTES)
 
@@ -116,56 +95,47 @@ def _ranked(counts: DataFrame) -> tuple[DataFrame, DataFrame, Classes]:
     return counts.select("token", "count", rank.alias("rank")), unknown, classes
 
 
-def _most_frequent(counts: DataFrame, limit: int) -> pa.RecordBatch:
-    """By ``hash``, the short tokens down to the lowest count that leaves at most ``limit``."""
+def _most_frequent(counts: DataFrame, limit: int) -> FrequentWords:
+    """The short tokens down to the lowest count that leaves at most ``limit``."""
     counts = counts.where(F.octet_length("token") <= _SHORT_TOKEN_BYTES)
     levels = counts.groupBy("count").agg(F.count("*").alias("types")).orderBy(F.desc("count"))
     levels = levels.limit(limit).toArrow()
     within = levels["count"].to_numpy()[np.cumsum(levels["types"].to_numpy()) <= limit]
     is_frequent = F.col("count") >= int(within[-1]) if len(within) else F.lit(False)
-    top = counts.where(is_frequent).toArrow()
-    top = pa.record_batch([column.combine_chunks() for column in top.columns], top.column_names)
-    hashes = [word_hashes(part) for part in by_bytes(top["token"], _HASHING_BYTES)]
-    top = top.append_column("hash", pa.chunked_array(hashes, pa.uint64()).combine_chunks())
-    return top.sort_by([("hash", "ascending"), ("token", "ascending")])
-
+    return FrequentWords.of(counts.where(is_frequent).toArrow())
 
-def _places_among(frequent: pa.RecordBatch, tokens: pa.Array, hashes: np.ndarray) -> np.ndarray:
-    """Each token's row in ``frequent``, or -1. Of tokens with one hash, only the first is found."""
-    if not len(frequent):
-        return np.full(len(tokens), -1)
-    order, at = np.argsort(hashes), np.empty(len(hashes), np.int64)
-    at[order] = np.searchsorted(frequent["hash"].to_numpy()[:-1], hashes[order])
-    is_same = pc.equal(frequent["token"].take(at), tokens).to_numpy(zero_copy_only=False)
-    return np.where(is_same, at, -1)
 
-
-def _look_up(texts: pa.Array, frequent: pa.RecordBatch, design: Design) -> pa.RecordBatch:
+def _look_up(texts: pa.Array, frequent: FrequentWords, design: Design) -> pa.RecordBatch:
     """Per text, its tokens' ``places`` in ``frequent``, and the ``rare`` ones with ``hashes``.
 
     Those carry their histories with them, so they can be predicted wherever a join takes them.
     """
-    tokens, offsets = _tokens(texts)
-    hashes, indices = word_hashes(tokens.dictionary), tokens.indices.to_numpy()
-    places = _places_among(frequent, tokens.dictionary, hashes).astype(np.int32).take(indices)
-    hashes, at = hashes.take(indices), np.flatnonzero(places < 0)
+    stretches, offsets = tokens_and_gaps(texts)
+    places, tokens, hashes = frequent.find(stretches)
+    at = np.flatnonzero(places < 0)
     rare_offsets = at.searchsorted(offsets)
-    histories = _packed(design.histories(hashes, offsets, at), np.arange(len(at) + 1))
-    rare = pa.record_batch({"token": tokens.dictionary.take(indices[at]), "history": histories})
+    histories = design.histories(_all_hashes(places, frequent, hashes), offsets, at)
+    rare = pa.record_batch({"token": tokens, "history": _packed(histories, np.arange(len(at) + 1))})
     columns = {
         "places": _packed(places, offsets),
-        "hashes": _packed(hashes[at], rare_offsets),
+        "hashes": _packed(hashes, rare_offsets),
         "rare": pa.ListArray.from_arrays(rare_offsets, rare.to_struct_array()),
     }
     return pa.record_batch(columns)
 
 
-def _frequent_tokens(coded: pa.RecordBatch, frequent: pa.RecordBatch, design: Design) -> tuple:
+def _all_hashes(places: np.ndarray, frequent: FrequentWords, rare: np.ndarray) -> np.ndarray:
+    hashes = frequent.column("hash")
+    hashes = hashes.take(places, mode="clip") if len(hashes) else np.empty(len(places), np.uint64)
+    hashes[places < 0] = rare
+    return hashes
+
+
+def _frequent_tokens(coded: pa.RecordBatch, frequent: FrequentWords, design: Design) -> tuple:
     """The places, histories and offsets of the frequent tokens of texts from ``_look_up``."""
     places, offsets = _numbers(coded["places"], np.int32)
-    hashes, at = frequent["hash"].to_numpy(), np.flatnonzero(places >= 0)
-    hashes = hashes.take(places) if len(hashes) else np.empty(len(places), np.uint64)
-    hashes[places < 0], _ = _numbers(coded["hashes"], np.uint64)
+    rare, _ = _numbers(coded["hashes"], np.uint64)
+    hashes, at = _all_hashes(places, frequent, rare), np.flatnonzero(places >= 0)
     return places[at], design.histories(hashes, offsets, at), at.searchsorted(offsets)
 
 
@@ -182,12 +152,12 @@ def _numbers(packed: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
     return data.view(dtype), offsets // np.dtype(dtype).itemsize
 
 
-def _pooled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches of tokens, put together until they hold ``_POOLED_TOKENS``."""
+def _pooled(batches: Iterable[pa.RecordBatch], per_row: int = 1) -> Iterator[pa.RecordBatch]:
+    """Batches with ``per_row`` tokens to a row, put together until they hold ``_POOLED_TOKENS``."""
     pool, n_tokens = [], 0
     for batch in batches:
         pool.append(batch)
-        n_tokens += len(batch)
+        n_tokens += len(batch) * per_row
         if n_tokens >= _POOLED_TOKENS:
             batch, pool, n_tokens = pa.concat_batches(pool), [], 0
             yield batch
@@ -215,6 +185,22 @@ def _unpacked(batch: pa.RecordBatch, design: Design) -> tuple[np.ndarray, np.nda
     return batch["rank"].to_numpy(), histories.reshape(-1, design.n_features)
 
 
+def _bundled(tokens: DataFrame, design: Design) -> DataFrame:
+    """Tokens from ``_joined``, several of a ``step`` to a row, as ``ranks`` and ``histories``."""
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in releasing(_pooled(batches)):
+            steps, columns = batch["step"].to_numpy(), _unpacked(batch, design)
+            for step in batch["step"].unique():
+                at = np.flatnonzero(steps == step.as_py())
+                offsets = np.append(np.arange(0, len(at), _BUNDLED_TOKENS), len(at))
+                ranks, histories = (_packed(column.take(at, axis=0), offsets) for column in columns)
+                bundles = pa.record_batch({"ranks": ranks, "histories": histories})
+                yield bundles.append_column("step", pa.repeat(step, len(bundles)))
+
+    return tokens.drop("count").mapInArrow(bundle, "ranks binary, histories binary, step long")
+
+
 def train_language_model(
     docs: DataFrame,
     text: str = "text",
@@ -236,7 +222,7 @@ def train_language_model(
     """
     ship_library(docs.sparkSession)
     texts = docs.select(text_or_empty(text).alias("text"))
-    with default_settings(docs.sparkSession, _PROMPT_CLEANUP):
+    with default_settings(docs.sparkSession, _PROMPT_CLEANUP | _HASH_JOINS):
         return _with_context(_unigram_model(texts, design), texts, steps, frequent_tokens)
 
 
@@ -257,7 +243,7 @@ def _with_context(
 ) -> LanguageModel:
     spark, maxent, design = texts.sparkSession, model.maxent, model.maxent.design
     top = _most_frequent(model.counts, frequent_tokens)
-    frequent, n_frequent = spark.sparkContext.broadcast(top), top["count"].to_numpy().sum()
+    frequent, n_frequent = spark.sparkContext.broadcast(top), top.column("count").sum()
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in releasing(batches):
@@ -275,7 +261,7 @@ def _with_context(
     largest = MAX_LOGIT / design.n_features
     with scratch_scope(spark):
         coded = _stored_by_step(coded, "coded")
-        rare = _stored_by_step(_joined(coded, "step", model).drop("count"), "rare")
+        rare = _stored_by_step(_bundled(_joined(coded, "step", model), design), "rare")
         coded = coded.drop("rare")
         for step in range(steps):
             shares = (rows.where(F.col("step") == step).drop("step") for rows in (coded, rare))
@@ -299,9 +285,10 @@ def _stored_by_step(rows: DataFrame, label: str) -> DataFrame:
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in releasing(batches):
         for texts in by_bytes(batch["text"], _COUNTING_BYTES):
-            tokens, _ = _tokens(texts)
-            counts = np.bincount(tokens.indices.to_numpy())
-            yield pa.record_batch({"token": tokens.dictionary, "count": counts})
+            parts = (tokens_and_gaps(part)[0] for part in by_bytes(texts, _BATCH_BYTES))
+            tokens = [part.take(np.arange(0, len(part), 2)).cast(pa.string()) for part in parts]
+            counts = pa.chunked_array(tokens).value_counts()
+            yield pa.record_batch(counts.flatten(), ["token", "count"])
 
 
 def _compressed(counts: np.ndarray) -> bytes:
@@ -320,7 +307,8 @@ def _feature_counts(
     texts: DataFrame, rare: DataFrame, frequent: Broadcast, maxent: MaxEnt, tasks: list[int]
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Per slice of the weights, its number and its observed and expected counts in all texts."""
-    shared = texts.sparkSession.sparkContext.broadcast(maxent)
+    for_frequent = maxent.only_for(frequent.value.column("rank"))
+    shared = texts.sparkSession.sparkContext.broadcast({"frequent": for_frequent, "rare": maxent})
     width = len(maxent.weights) // _GRADIENT_SLICES
 
     def in_texts(design: Design, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -329,15 +317,17 @@ def _feature_counts(
             starts = np.flatnonzero(np.diff(offsets[:-1] // _POOLED_TOKENS, prepend=-1))
             for start, end in pairwise([*starts, len(batch)]):
                 places, histories, _ = _frequent_tokens(batch[start:end], frequent.value, design)
-                yield frequent.value["rank"].to_numpy().take(places), histories
+                yield frequent.value.column("rank").take(places), histories
 
     def in_rare(design: Design, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in releasing(_pooled(batches)):
-            yield _unpacked(batch, design)
+        for batch in releasing(_pooled(batches, _BUNDLED_TOKENS)):
+            ranks, _ = _numbers(batch["ranks"], np.int64)
+            histories, _ = _numbers(batch["histories"], np.uint32)
+            yield ranks, histories.reshape(-1, design.n_features)
 
-    def counted(rows: DataFrame, tokens_in: Callable, n_tasks: int) -> DataFrame:
+    def counted(rows: DataFrame, kind: str, tokens_in: Callable, n_tasks: int) -> DataFrame:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            model = shared.value
+            model = shared.value[kind]
             parts = tokens_in(model.design, batches)
             tables = (np.split(table, _GRADIENT_SLICES) for table in model.choice_counts(parts))
             for number, part in enumerate(map(np.concatenate, zip(*tables))):
@@ -351,7 +341,8 @@ def _feature_counts(
         cells = [*key, _compressed(sum(_expanded(part, width).astype(float) for part in parts))]
         yield pa.record_batch([[cell] for cell in cells], ["slice", "node", "counts"])
 
-    sums = counted(texts, in_texts, tasks[0]).union(counted(rare, in_rare, tasks[1]))
+    sums = counted(texts, "frequent", in_texts, tasks[0])
+    sums = sums.union(counted(rare, "rare", in_rare, tasks[1]))
     sums, n_nodes = sums.withColumn("node", F.spark_partition_id()), sum(tasks)
     while n_nodes > 1:
         n_nodes = ceil(n_nodes / _FAN_IN)
@@ -381,14 +372,15 @@ def score_texts(
     A null text is empty, which is one end token. Rows with repeated or null ids are scored like any
     others. No other column is read.
     """
-    context = docs.sparkSession.sparkContext
-    maxent = context.broadcast(model.maxent)
-    frequent = context.broadcast(_most_frequent(model.counts, frequent_tokens))
+    context, top = docs.sparkSession.sparkContext, _most_frequent(model.counts, frequent_tokens)
+    for_frequent = model.maxent.only_for(top.column("rank"))
+    maxent = context.broadcast({"frequent": for_frequent, "rare": model.maxent})
+    frequent = context.broadcast(top)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in releasing(_pooled(batches)):
-            tokens = _unpacked(batch, maxent.value.design)
-            scores = pa.array(maxent.value.log10_probabilities(*tokens))
+            tokens = _unpacked(batch, maxent.value["rare"].design)
+            scores = pa.array(maxent.value["rare"].log10_probabilities(*tokens))
             yield batch.select(["row", "count"]).append_column("score", scores)
 
     rows = docs.select(
@@ -404,6 +396,8 @@ def score_texts(
         F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"),
         F.sum("score").alias("rare_score"),
     )
+    with default_settings(docs.sparkSession, _PROMPT_CLEANUP | _HASH_JOINS):
+        rare = materialize(rare, "rare-scores")
 
     count_logs = F.col("frequent_logs") + F.coalesce("rare_logs", F.lit(0))
     smoothed_total = F.lit(model.n_tokens + model.n_types + 1)
@@ -422,10 +416,10 @@ def _partial_scores(docs: DataFrame, text: str, maxent: Broadcast, frequent: Bro
     """All of a text's score that needs no join, and the tokens whose counts are still missing."""
 
     def score(texts: pa.Array) -> pa.Array:
-        model, top = maxent.value, frequent.value
+        model, top = maxent.value["frequent"], frequent.value
         coded = _look_up(texts, top, model.design)
         places, histories, offsets = _frequent_tokens(coded, top, model.design)
-        counts, ranks = (top[name].to_numpy().take(places) for name in ("count", "rank"))
+        counts, ranks = (top.column(name).take(places) for name in ("count", "rank"))
         logs = model.log10_probabilities(ranks, histories)
         rows = owners(offsets)
         fields = {

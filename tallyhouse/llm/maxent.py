@@ -7,19 +7,24 @@ add to the log odds of the plain frequencies, so weights of zero give the unigra
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, replace
+from functools import cached_property, reduce
+from itertools import pairwise
 from math import log2
+from operator import iadd
 
 import numpy as np
 import pyarrow as pa
 
-from tallyhouse.llm.batches import offsets_of, scramble, utf8
+from tallyhouse.llm.batches import offsets_of, owners, scramble, utf8
 
-# So many tokens keep the weights of their choices in the processor's cache.
-_CHUNK = 2**11
+# A feature is applied to so many tokens at a time, while its common weights stay in the cache.
+_CHUNK = 2**14
 # And so many keep the hashes of their histories there.
 _HASHING_CHUNK = 2**13
+# So many tokens pass all levels of a block together. That is enough to fetch their weights at once,
+# and so few that the processor still has their pages at hand for the next level.
+_TILE = 2**5
 # For one feature, the weights of so many successive choices lie side by side in memory.
 _BLOCK_LEVELS = 4
 _LEAST_WEIGHT_BITS = 21
@@ -66,23 +71,24 @@ class Design:
         self, words: np.ndarray, offsets: np.ndarray, at: np.ndarray | None = None
     ) -> np.ndarray:
         """Per token (all, or those ``at``) and feature, a hash of the feature and its words."""
-        places, before_start = _places(offsets), np.uint64(2**64 - 1)
-        words = words.astype(np.uint64, copy=False)
+        features, before_start = self.features + self.prefix_features, np.uint64(2**64 - 1)
+        distances = {distance for feature in features for distance in feature}
+        reach = max(distances, default=0)
         at = np.arange(len(words)) if at is None else at
+        at = at + reach * owners(offsets).take(at)
+        words = np.insert(words.astype(np.uint64), offsets[:-1].repeat(reach), before_start)
         keys = np.empty((len(at), self.n_features), np.uint32)
         seeds = scramble(np.arange(self.n_features) + 1)
         for start in range(0, len(at), _HASHING_CHUNK):
-            chunk = at[start : start + _HASHING_CHUNK]
-            n_before = places[chunk]
-            for number, distances in enumerate(self.features + self.prefix_features):
+            chunk = slice(start, start + _HASHING_CHUNK)
+            earlier = {distance: words[reach - distance :][at[chunk]] for distance in distances}
+            for number, feature in enumerate(features):
                 key = seeds[number]
-                for distance in distances:
-                    earlier = words.take(chunk - distance, mode="clip")
+                for word in map(earlier.get, feature):
                     if number >= len(self.features):
-                        earlier &= 256**PREFIX_BYTES - 1
-                    earlier[n_before < distance] = before_start
-                    key = scramble(key ^ earlier)
-                keys[start : start + len(chunk), number] = key >> 32
+                        word = np.where(word == before_start, word, word & 256**PREFIX_BYTES - 1)
+                    key = scramble(key ^ word)
+                keys[chunk, number] = key >> 32
         return keys
 
 
@@ -102,12 +108,13 @@ class Classes:
         """The ways that rising ranks take, one block of levels at a time.
 
         That is, per path through the block, the place of its first rank and its number of ranks,
-        and per level and path the class's hash, the side taken (0 or 1) and that side's prior log
-        odds. Once a word is alone, its odds are infinite.
+        and per level and path the hash of the side taken and that side's prior log odds. The two
+        sides of a class differ in the last bit. A path ends once its word is alone, and those of a
+        block come in groups of equal length.
         """
         edges = offsets_of(self.types).astype(float)
         masses = offsets_of(self.types * (self.counts + 1)).astype(float)
-        ranks, in_block = ranks.astype(float), 2**_BLOCK_LEVELS - 1
+        (ranks, offsets), in_block = _runs(ranks), 2**_BLOCK_LEVELS - 1
         # Both ends of each class, by rank, by mass and by place among ``ranks``.
         starts, ends = np.zeros((3, 1)), np.array([[edges[-1]], [masses[-1]], [len(ranks)]])
         while len(kept := np.flatnonzero((ends[0] - starts[0] > 1) & (ends[2] > starts[2]))):
@@ -116,7 +123,8 @@ class Classes:
                 (low, below, first), (high, above, last) = starts, ends
                 middle = np.interp((below + above) / 2, masses, edges).round()
                 middle = np.maximum(np.minimum(middle, high - 1), low + 1)
-                split, cut = np.interp(middle, edges, masses), np.searchsorted(ranks, middle)
+                split = np.interp(middle, edges, masses)
+                cut = _first_from(middle, ranks, first, last)
                 if level == 0:
                     codes = scramble(middle).view(np.int64) & (2**32 - 1 - in_block) | 1
                 with np.errstate(divide="ignore"):
@@ -127,22 +135,97 @@ class Classes:
                 bounds, at = np.hstack([starts, middles, ends]), parents + sides * len(cut)
                 starts, ends = bounds.take(at, axis=1), bounds.take(at + len(cut), axis=1)
                 codes = codes[parents]
-                levels.append((parents, codes, sides, _in_turn(-odds, odds)[taken]))
+                hashes = (codes << 1 | sides).astype(np.uint32)
+                levels.append((parents, hashes, _in_turn(-odds, odds)[taken]))
                 codes = codes + (codes & in_block) + sides
 
-            firsts, lasts = starts[2].astype(np.int64), ends[2].astype(np.int64)
-            yield firsts, lasts - firsts, *_traced_back(levels)
+            firsts, lasts = offsets[starts[2].astype(np.int64)], offsets[ends[2].astype(np.int64)]
+            hashes, priors = _traced_back(levels)
+            sizes, lengths = lasts - firsts, (priors < np.inf).sum(axis=0, dtype=np.int8)
+            for length in range(1, _BLOCK_LEVELS + 1):
+                at = np.flatnonzero(lengths == length)
+                choices = (rows[:length].take(at, axis=1) for rows in (hashes, priors))
+                yield firsts[at], sizes[at], *choices
+
+
+@dataclass(frozen=True)
+class Shortlist:
+    """Stands in for ``classes`` on words that recur in every batch, and finds their paths once."""
 
+    classes: Classes
+    ranks: np.ndarray
+    """The rising ranks of all words that may be asked for."""
+
+    @cached_property
+    def _paths(self) -> list[tuple[np.ndarray, ...]]:
+        return list(self.classes.paths(self.ranks))
 
-def _chunks(firsts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple]:
-    """Stretches in even chunks: the places, the stretches they lie in, and how many in each."""
+    def paths(self, ranks: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        (ranks, offsets), repeats = _runs(ranks), np.zeros(len(self.ranks), np.int64)
+        repeats[self.ranks.searchsorted(ranks)] = np.diff(offsets)
+        offsets = offsets_of(repeats)
+        for words, n_words, *levels in self._paths:
+            firsts, lasts = offsets[words], offsets[words + n_words]
+            used = np.flatnonzero(lasts > firsts)
+            yield firsts[used], (lasts - firsts)[used], *(rows.take(used, 1) for rows in levels)
+
+
+def _runs(rising: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct numbers, and the offsets that delimit their repeats."""
+    is_edge = np.ones(len(rising) + 1, bool)
+    is_edge[1:-1] = rising[1:] != rising[:-1]
+    offsets = np.flatnonzero(is_edge)
+    return rising[offsets[:-1]], offsets
+
+
+def _first_from(
+    least: np.ndarray, ranks: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> np.ndarray:
+    """Where each stretch of ``ranks`` reaches ``least``. One of a single rank needs no search."""
+    least, places = least.astype(np.int64), starts.astype(np.int64)
+    places += ranks[places] < least
+    longer = np.flatnonzero((places > starts) & (places < ends))
+    places[longer] = ranks.searchsorted(least[longer])
+    return places
+
+
+def _sorted(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rising ranks and their former places. As one number, both sort several times faster."""
+    bits = len(ranks).bit_length()
+    if int(ranks.max(initial=0)).bit_length() + bits > 63:
+        return np.sort(ranks), np.argsort(ranks, kind="stable")
+    both = ranks.astype(np.int64, copy=False) << bits
+    both |= np.arange(len(ranks))
+    both.sort()
+    return both >> bits, both & 2**bits - 1
+
+
+def _chunks(
+    firsts: np.ndarray, sizes: np.ndarray, hashes: np.ndarray, priors: np.ndarray
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """The tokens on these paths in even chunks: their places, hashes and priors, in tiles.
+
+    The last tile is filled up with infinite priors, which count for nothing.
+    """
     offsets = offsets_of(sizes)
-    for start in range(0, offsets[-1], _CHUNK):
-        end = min(start + _CHUNK, offsets[-1])
-        low, high = offsets.searchsorted(start, "right") - 1, offsets.searchsorted(end)
-        shares = np.diff(offsets[low : high + 1].clip(start, end))
-        shifts = firsts[low:high] - offsets[low:high]
-        yield np.arange(start, end) + shifts.repeat(shares), slice(low, high), shares
+    shifts, edges = firsts - offsets[:-1], [*range(0, offsets[-1], _CHUNK), offsets[-1]]
+    lows, highs = offsets.searchsorted(edges[:-1], "right") - 1, offsets.searchsorted(edges[1:])
+    for (start, end), low, high in zip(pairwise(edges), lows.tolist(), highs.tolist()):
+        shares = sizes[low:high].copy()
+        shares[0] -= start - offsets[low]
+        shares[-1] -= offsets[high] - end
+        yield (
+            _tiled(np.arange(start, end) + shifts[None, low:high].repeat(shares, axis=1), 0),
+            _tiled(hashes[:, low:high].repeat(shares, axis=1), 0),
+            _tiled(priors[:, low:high].repeat(shares, axis=1), np.inf),
+        )
+
+
+def _tiled(rows: np.ndarray, filler: float) -> np.ndarray:
+    """From values per row and token, the values per tile, row and token of the tile."""
+    if missing := -rows.shape[1] % _TILE:
+        rows = np.hstack([rows, np.full((len(rows), missing), filler, rows.dtype)])
+    return np.ascontiguousarray(rows.reshape(len(rows), -1, _TILE).swapaxes(0, 1))
 
 
 def _aligned_zeros(size: int, dtype: type) -> np.ndarray:
@@ -172,15 +255,20 @@ def expected_counts(observed: np.ndarray, moved: np.ndarray) -> np.ndarray:
 @dataclass(frozen=True)
 class MaxEnt:
     design: Design
-    classes: Classes
+    classes: Classes | Shortlist
     weights: np.ndarray
 
+    def only_for(self, ranks: np.ndarray) -> "MaxEnt":
+        """The same model, made faster for these distinct words and unfit for all others."""
+        return replace(self, classes=Shortlist(self.classes, np.sort(ranks)))
+
     def log10_probabilities(self, ranks: np.ndarray, histories: np.ndarray) -> np.ndarray:
         """Of each word, given its history."""
-        order = np.argsort(ranks)
+        ranks, order = _sorted(ranks)
         sums, logs = np.zeros(len(ranks)), np.empty(len(ranks))
         for at, *_, odds in self._odds_against(ranks, histories, order):
-            np.add.at(sums, at, np.log(1 + odds).sum(axis=0, dtype=float))
+            of_all_levels = np.einsum("tlk->tk", np.log(1 + odds).astype(float))
+            np.add.at(sums, at.ravel(), of_all_levels.ravel())
         logs[order] = sums / -np.log(10)
         return logs
 
@@ -196,11 +284,12 @@ class MaxEnt:
         # As complex numbers, a side's count and the probability that it lacked are summed at once.
         sums = _aligned_zeros(len(self.weights), np.complex64)
         for ranks, histories in batches:
-            order = np.argsort(ranks)
-            for _, features, sides, logits, odds in self._odds_against(ranks, histories, order):
-                terms = np.stack([logits < np.inf, odds / (1 + odds)], axis=-1).view(np.complex64)
-                for feature in features:
-                    np.add.at(sums, (feature ^ sides).ravel().astype(np.intp), terms.ravel())
+            ranks, order = _sorted(ranks)
+            for _, slots, logits, odds in self._odds_against(ranks, histories, order):
+                terms = np.empty(odds.shape, np.complex64)
+                terms.real, terms.imag = logits < np.inf, odds / (1 + odds)
+                for of_feature in slots:
+                    np.add.at(sums, of_feature.astype(np.intp).ravel(), terms.ravel())
         return sums.real, sums.imag[1::2] - sums.imag[::2]
 
     @cached_property
@@ -216,30 +305,24 @@ class MaxEnt:
     def _odds_against(
         self, ranks: np.ndarray, histories: np.ndarray, order: np.ndarray
     ) -> Iterator[tuple]:
-        """Per block and chunk: places in ``order``, features' and sides' hashes, logits, odds."""
+        """Per block and chunk, in tiles: places in ``order``, features' slots, logits and odds."""
         mask = len(self.weights) - 1
         keys = np.empty(histories.shape[::-1], np.uint32)
         for start in range(0, len(order), _HASHING_CHUNK):
             chunk = slice(start, start + _HASHING_CHUNK)
             keys[:, chunk] = (histories.take(order[chunk], axis=0) & mask).T
-        for firsts, sizes, codes, sides, priors in self.classes.paths(ranks[order]):
-            hashes = (codes << 1 | sides) & mask
-            # Levels without a choice count for nothing, so they use a weight that is at hand.
-            hashes = np.where(priors < np.inf, hashes, hashes[0]).astype(np.uint32)
-            for at, paths, shares in _chunks(firsts, sizes):
-                features, taken = keys.take(at, axis=1), hashes[:, paths].repeat(shares, axis=1)
-                logits = priors[:, paths].repeat(shares, axis=1)
+        for firsts, sizes, hashes, priors in self.classes.paths(ranks):
+            for at, sides, logits in _chunks(firsts, sizes, hashes & mask, priors):
+                slots = keys.take(at, axis=1, mode="wrap").repeat(len(hashes), axis=2)
+                slots ^= sides
                 if not self._is_unigram:
-                    logits += self._lead_of(taken, features)
-                yield at, features, taken, logits, np.exp(-logits)
-
-    def _lead_of(self, sides: np.ndarray, features: np.ndarray) -> np.ndarray:
-        """By how much the weights of all features favour these sides over the other ones."""
-        leads = self._leads.take((sides >> 1) ^ (features[:, None] >> 1), mode="wrap")
-        leads *= _signs(features)[:, None]
-        return leads.sum(axis=0) * _signs(sides)
-
-
-def _signs(hashes: np.ndarray) -> np.ndarray:
-    """1 for an even hash, and -1 for an odd one, which swaps the two weights of a pair."""
-    return (1 - 2 * (hashes.astype(np.int8) & 1)).astype(np.float32)
+                    logits += reduce(iadd, map(self._lead_of, slots))
+                yield at, slots, logits, np.exp(-logits)
+
+    def _lead_of(self, slots: np.ndarray) -> np.ndarray:
+        """By how much each of these weights exceeds the other one of its pair."""
+        leads = self._leads.take(slots >> 1, mode="wrap")
+        # The second of a pair has an odd slot, and that bit turns the sign.
+        bits = leads.view(np.uint32)
+        bits ^= slots << 31
+        return leads

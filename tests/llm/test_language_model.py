@@ -8,12 +8,14 @@ from pathlib import Path
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import queries
+from tallyhouse.llm.frequent_words import FrequentWords, tokens_and_gaps
 from tallyhouse.llm.language_model import score_texts, train_language_model
-from tallyhouse.llm.maxent import Classes, Design, MaxEnt
+from tallyhouse.llm.maxent import Classes, Design, MaxEnt, word_hashes
 from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, stored, words_of
 
 SMALL = Design(weight_bits=13)
@@ -82,6 +84,45 @@ def test_tokens_in_chunks_give_the_same_as_one_by_one(random_model, monkeypatch)
     assert np.allclose(expected, counts[1], atol=1e-5)
 
 
+def test_the_classes_of_frequent_words_are_searched_once_for_all_batches(random_model, monkeypatch):
+    rng, searches, search = np.random.default_rng(4), [], Classes.paths
+    frequent = rng.permutation(2325)[:200]
+    texts = [rng.choice(frequent, size) for size in (0, 1, 33, 500)]
+    batches = [(words, SMALL.histories(words, np.array([0, len(words)]))) for words in texts]
+    logs = [random_model.log10_probabilities(*batch).tolist() for batch in batches]
+    counts = random_model.feature_counts(batches)
+
+    monkeypatch.setattr(Classes, "paths", lambda *args: searches.append(args) or search(*args))
+    model = random_model.only_for(frequent)
+    assert [model.log10_probabilities(*batch).tolist() for batch in batches] == logs
+    assert np.array_equal(model.feature_counts(batches), counts)
+    assert len(searches) == 1
+
+
+def test_frequent_words_are_found_exactly_and_mostly_without_hashing(monkeypatch):
+    alike = ["x" * n + last for n in (0, 7, 14, 15, 16, 40) for last in ("a", "b", "\0", "é")]
+    texts = [*ODD_TEXTS[1:], " ".join(alike), ". .", prose(0, 3000, "abcdAB")]
+    tokens = [(token or b"").decode() for text in texts for token in tokens_of(text)]
+    listed = sorted({"", *alike[::3], *texts[-1].lower().split()})
+    frequent = FrequentWords.of(pa.table({"token": listed, "count": range(len(listed))}))
+    hashed = []
+
+    def hashing(words):
+        hashed.extend(words)
+        return word_hashes(words)
+
+    monkeypatch.setattr("tallyhouse.llm.frequent_words.word_hashes", hashing)
+    monkeypatch.setattr("tallyhouse.llm.frequent_words._CHUNK", 100)
+    stretches, offsets = tokens_and_gaps(pa.array(texts))
+    places, rare, hashes = frequent.find(stretches)
+    rows = {token: row for row, token in enumerate(frequent.rows["token"].to_pylist())}
+    assert np.diff(offsets).tolist() == [len(tokens_of(text)) for text in texts]
+    assert places.tolist() == [rows.get(token, -1) for token in tokens]
+    assert rare.to_pylist() == [token for token in tokens if token not in rows]
+    assert np.array_equal(hashes, word_hashes(rare))
+    assert len(hashed) < len(listed) / 4
+
+
 def test_training_reads_the_texts_twice_however_many_steps_it_takes(spark):
     read = spark.sparkContext.accumulator(0)
 
