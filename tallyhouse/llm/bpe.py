@@ -16,14 +16,9 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import Memo, offsets_of
 from tallyhouse.llm.columns import with_fields
 from tallyhouse.llm.merge_trees import Merges
-from tallyhouse.llm.vocabularies import JsonVocabulary, load_vocabulary
+from tallyhouse.llm.vocabularies import BYTE_OF, JsonVocabulary, load_vocabulary
 from tallyhouse.llm.workers import over_texts, ship_library
 
-# Byte-level vocabularies spell visible Latin-1 bytes as themselves, and the rest from U+0100 on.
-_VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_BYTE_OF = {chr(byte): byte for byte in _VISIBLE} | {
-    chr(0x100 + number): byte for number, byte in enumerate(sorted({*range(256)} - {*_VISIBLE}))
-}
 _MODEL_OPTIONS = (
     "dropout",
     "unk_token",
@@ -120,7 +115,7 @@ def _refuse_unsupported(settings: dict) -> None:
 
 
 def _as_bytes(token: str) -> bytes:
-    return bytes(map(_BYTE_OF.get, token)) if _BYTE_OF.keys() >= set(token) else token.encode()
+    return bytes(map(BYTE_OF.get, token)) if BYTE_OF.keys() >= set(token) else token.encode()
 
 
 def encode(

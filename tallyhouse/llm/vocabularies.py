@@ -9,8 +9,10 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyhouse.llm.batches import from_utf8, utf8
 
@@ -24,6 +26,21 @@ _MARKS = ',.;:/+"，。、'
 # The UTF-8 of a letter or digit in any version of Unicode: ASCII, U+3041-307F or U+5000-8FFF.
 _WORD_CHARACTER = rb"(?:[0-9A-Za-z]|\xe3\x81[\x81-\xbf]|[\xe5-\xe8][\x80-\xbf]{2})"
 LONG_PIECE_BYTES = 1024
+# Byte-level vocabularies spell visible Latin-1 bytes as themselves, and the rest from U+0100 on.
+_VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_OF = {chr(byte): byte for byte in _VISIBLE} | {
+    chr(0x100 + number): byte for number, byte in enumerate(sorted({*range(256)} - {*_VISIBLE}))
+}
+_SPELLINGS = np.array([*map(ord, sorted(BYTE_OF, key=BYTE_OF.get))], "<u2")
+# Long-established letters: Latin, Greek, Cyrillic, Hebrew, Arabic, kana, Han and Hangul.
+LETTERS = (
+    "A-Za-zÀ-ÖØ-öø-ʯḀ-ỿΎ-ΡΣ-ϵ"
+    "Ѐ-ҁא-תء-يぁ-ゖァ-ヺ一-龥가-힣"
+)
+# Where a text begins like this, a byte-level pre-tokenizer makes just one word of the middle part.
+_FIRST_WORD = (
+    f"^(?P<before>[\n\t]?)(?P<word> ?[{LETTERS}]+)(?P<after>(?s:[\\x00-@\\[-`{{-~{_MARKS}].*)?)$"
+)
 
 
 class Vocabulary:
@@ -115,9 +132,43 @@ class JsonVocabulary(Vocabulary):
             for a, b in product(after, _KINDS)
         )
 
+    @cached_property
+    def _splits_plainly(self) -> bool:
+        """Whether words are split as ``_FIRST_WORD`` says, and no added token can reach into it."""
+        normalizer, splitter = self._steps
+        if normalizer is not None or not isinstance(splitter, ByteLevel):
+            return False
+        reaches_in = any(
+            token.single_word or re.match(rf"[\s{LETTERS}]", token.content)
+            for token in self.tokenizer.get_added_tokens_decoder().values()
+        )
+        return splitter.use_regex and not (splitter.add_prefix_space or reaches_in)
+
     def lengths(self, texts: pa.Array) -> pa.Array:
-        encodings = self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-        return pa.array(map(len, encodings), pa.int64())
+        """A text's first word goes straight to the tokenizer's model, where its ends are certain.
+
+        For a short text, the steps before and after the model cost several times as much as it.
+        """
+        if not self._splits_plainly:
+            return pa.array(self._encoded_lengths(texts))
+        before, words, after = pc.extract_regex(texts, _FIRST_WORD).flatten()
+        lengths = self._encoded_lengths(before.fill_null(""))
+        lengths += self._encoded_lengths(pc.coalesce(after, texts))
+        tokens = map(self.tokenizer.model.tokenize, _spelled_in_bytes(words.drop_null()))
+        lengths[np.asarray(words.is_valid())] += np.fromiter(map(len, tokens), np.int64)
+        return pa.array(lengths)
+
+    def _encoded_lengths(self, texts: pa.Array) -> np.ndarray:
+        coded = texts.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        encodings = self.tokenizer.encode_batch_fast(distinct, add_special_tokens=False)
+        return np.fromiter(map(len, encodings), np.int64)[coded.indices.to_numpy()]
+
+
+def _spelled_in_bytes(words: pa.Array) -> list[str]:
+    data, offsets = utf8(words)
+    spelled = np.insert(_SPELLINGS[data], offsets[1:], ord(" "))
+    return spelled.tobytes().decode("utf-16-le").split(" ")[:-1]
 
 
 class PieceVocabulary(Vocabulary):

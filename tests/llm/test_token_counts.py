@@ -1,13 +1,16 @@
+import re
+from unittest.mock import Mock
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import AddedToken, Tokenizer, normalizers, pre_tokenizers
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.batches import Memo, by_bytes
 from tallyhouse.llm.token_counts import count_tokens
-from tallyhouse.llm.vocabularies import LONG_PIECE_BYTES, JsonVocabulary, load_vocabulary
+from tallyhouse.llm.vocabularies import LETTERS, LONG_PIECE_BYTES, JsonVocabulary, load_vocabulary
 from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, spaceless, stored
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"]
@@ -63,6 +66,45 @@ def test_nothing_is_cut_for_a_tokenizer_whose_tokens_can_span_words():
     assert pieces.to_pylist() == ["a b\nc"]
 
 
+def test_plain_words_are_counted_without_an_encoding_for_each():
+    words = prose(0, 300, "abZéяω字").split()
+    texts = [lead + word + mark for word in words for lead in ("", " ", "\n") for mark in ("", ",")]
+    vocabulary = load_vocabulary(queries.tokenizer_path(FILES[0]))
+    assert vocabulary.lengths(pa.array([], pa.string())).to_pylist() == []
+    vocabulary.tokenizer = watched = Mock(wraps=vocabulary.tokenizer)
+    assert vocabulary.lengths(pa.array(texts)).to_pylist() == library_counts(FILES[0], texts)
+    assert sum(len(call.args[0]) for call in watched.encode_batch_fast.call_args_list) < 10
+
+
+def test_the_pre_tokenizer_takes_all_plain_letters_for_letters():
+    letters = "".join(re.findall(f"[{LETTERS}]", "".join(map(chr, range(0x110000)))))
+    assert len(load_vocabulary(queries.tokenizer_path(FILES[0])).words(letters)) == 1
+
+
+@pytest.mark.parametrize(
+    ("steps", "added"),
+    [
+        ({}, []),
+        ({"normalizer": normalizers.Lowercase()}, []),
+        ({"pre_tokenizer": pre_tokenizers.ByteLevel(add_prefix_space=True)}, []),
+        ({"pre_tokenizer": pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)}, []),
+        ({}, ["Zs"]),
+        ({}, ["\na"]),
+        ({}, [AddedToken(".Z", single_word=True)]),
+        ({}, [AddedToken(".Z", lstrip=True, rstrip=True)]),
+    ],
+)
+def test_short_texts_count_like_the_library_whatever_the_tokenizer_does_first(steps, added):
+    tokenizer = Tokenizer.from_file(queries.tokenizer_path(FILES[0]))
+    tokenizer.add_tokens(added)
+    for name, step in steps.items():
+        setattr(tokenizer, name, step)
+    texts = [prose(seed, 1, "aZs1'.。é字ա\u0301😀 \n\t\u00a0\0") for seed in range(5000)]
+    texts += ODD_TEXTS[1:]
+    counts = JsonVocabulary(tokenizer.to_str().encode()).lengths(pa.array(texts)).to_pylist()
+    assert counts == [len(tokenizer.encode(text, add_special_tokens=False)) for text in texts]
+
+
 def test_batches_are_even_in_bytes_and_not_in_rows():
     texts = pa.array(["x" * 10] * 20 + ["y" * 500, "", "z"])
     assert [len(batch) for batch in by_bytes(texts, 100)] == [10, 10, 1, 2]
