@@ -30,6 +30,30 @@ def owners(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
+def places_within(offsets: np.ndarray) -> np.ndarray:
+    """For each element, its place in the stretch between ``offsets`` that it lies in."""
+    return np.arange(offsets[-1]) - np.repeat(offsets[:-1], np.diff(offsets))
+
+
+def runs_of(rising: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct numbers, and the offsets that delimit their repeats."""
+    is_edge = np.ones(len(rising) + 1, bool)
+    is_edge[1:-1] = rising[1:] != rising[:-1]
+    offsets = np.flatnonzero(is_edge)
+    return rising[offsets[:-1]], offsets
+
+
+def sorted_with_order(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Natural numbers in rising order, and their former places. As one, both sort much faster."""
+    bits = len(numbers).bit_length()
+    if int(numbers.max(initial=0)).bit_length() + bits > 63:
+        return np.sort(numbers), np.argsort(numbers, kind="stable")
+    both = numbers.astype(np.int64, copy=False) << bits
+    both |= np.arange(len(numbers))
+    both.sort()
+    return both >> bits, both & 2**bits - 1
+
+
 def by_bytes(texts: pa.Array, budget: int) -> Iterator[pa.Array]:
     """Consecutive slices, each of which holds under ``budget`` bytes before its last text."""
     _, offsets = utf8(texts)

@@ -16,6 +16,8 @@ _KEY_BYTES = 16
 _FILLERS = np.triu(np.full((_KEY_BYTES + 1, _KEY_BYTES), 0xFF, np.uint8)).view(np.uint64)
 # So many tokens keep their keys in the processor's cache.
 _CHUNK = 2**14
+# The search for a hash starts at the first that shares so many bits with it.
+_TOP_BITS = 18
 
 
 def tokens_and_gaps(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -32,7 +34,7 @@ def tokens_and_gaps(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return from_utf8(data, edges), offsets // 2
 
 
-def _hashes(tokens: pa.Array) -> np.ndarray:
+def token_hashes(tokens: pa.Array) -> np.ndarray:
     parts = map(word_hashes, by_bytes(tokens, _HASHING_BYTES))
     return np.concatenate([np.empty(0, np.uint64), *parts])
 
@@ -48,13 +50,13 @@ def _keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 @dataclass(frozen=True)
 class FrequentWords:
     rows: pa.RecordBatch
-    """Each ``token`` with its ``count`` and ``rank``, by ``hash``."""
+    """Each ``token`` with its ``count``, ``rank`` and ``hash``. The most used lie together."""
 
     @classmethod
     def of(cls, rows: pa.Table) -> "FrequentWords":
         rows = pa.record_batch([column.combine_chunks() for column in rows], rows.column_names)
-        rows = rows.append_column("hash", pa.array(_hashes(rows["token"])))
-        return cls(rows.sort_by([("hash", "ascending"), ("token", "ascending")]))
+        rows = rows.append_column("hash", pa.array(token_hashes(rows["token"])))
+        return cls(rows.sort_by([("count", "descending"), ("token", "ascending")]))
 
     def column(self, name: str) -> np.ndarray:
         return self.rows[name].to_numpy()
@@ -64,7 +66,7 @@ class FrequentWords:
         places = self._by_key(stretches)
         left = np.flatnonzero(places < 0)
         tokens = stretches.take(2 * left).cast(pa.string()).dictionary_encode()
-        hashes, indices = _hashes(tokens.dictionary), tokens.indices.to_numpy()
+        hashes, indices = token_hashes(tokens.dictionary), tokens.indices.to_numpy()
         places[left] = found = self._by_hash(tokens.dictionary, hashes).take(indices)
         rare = indices[found < 0]
         return places, tokens.dictionary.take(rare), hashes.take(rare)
@@ -102,11 +104,25 @@ class FrequentWords:
             places[chunk] += (at + 1) * is_same
         return places
 
+    @cached_property
+    def _rising_hashes(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The hashes and then the largest number, their rows, and where each top bits begin."""
+        rows = np.argsort(self.column("hash"), kind="stable").astype(np.int32)
+        hashes = np.append(self.column("hash")[rows], np.uint64(2**64 - 1))
+        starts = hashes.searchsorted(np.arange(2**_TOP_BITS, dtype=np.uint64) << 64 - _TOP_BITS)
+        return hashes, np.append(rows, rows[0]), starts.astype(np.int32)
+
     def _by_hash(self, tokens: pa.Array, hashes: np.ndarray) -> np.ndarray:
         """Each token's row, or -1. Of tokens with one hash, only the first is found."""
+        places = np.full(len(tokens), -1)
         if not len(self.rows):
-            return np.full(len(tokens), -1)
-        order, at = np.argsort(hashes), np.empty(len(hashes), np.int64)
-        at[order] = np.searchsorted(self.column("hash")[:-1], hashes[order])
-        is_same = pc.equal(self.rows["token"].take(at), tokens).to_numpy(zero_copy_only=False)
-        return np.where(is_same, at, -1)
+            return places
+        known, rows, starts = self._rising_hashes
+        at, early = starts[hashes >> 64 - _TOP_BITS], np.arange(len(hashes))
+        while len(early := early[known[at[early]] < hashes[early]]):
+            at[early] += 1
+        alike = np.flatnonzero(known[at] == hashes)
+        rows = rows[at[alike]]
+        is_same = pc.equal(self.rows["token"].take(rows), tokens.take(alike))
+        places[alike] = np.where(is_same.to_numpy(zero_copy_only=False), rows, -1)
+        return places

@@ -17,20 +17,25 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import by_bytes, from_utf8, offsets_of, owners, releasing, utf8
+from tallyhouse.frames import input_bytes
+from tallyhouse.llm.batches import by_bytes, offsets_of, releasing, scramble
+from tallyhouse.llm.bundles import bundled, numbers_in, packed, pooled, spaced, tokens_in
 from tallyhouse.llm.columns import text_or_empty
-from tallyhouse.llm.frequent_words import FrequentWords, tokens_and_gaps
+from tallyhouse.llm.frequent_words import FrequentWords, token_hashes, tokens_and_gaps
 from tallyhouse.llm.maxent import MAX_LOGIT, PREFIX_BYTES, Classes, Design, MaxEnt, expected_counts
-from tallyhouse.llm.workers import over_texts, ship_library
+from tallyhouse.llm.rare_words import RARE_COLUMNS, Found, ShardedVocabulary
+from tallyhouse.llm.workers import freeze_imports, over_texts, ship_library
 from tallyhouse.session import default_settings
 from tallyhouse.sources.scratch import materialize, scratch_path, scratch_scope
 
 _BATCH_BYTES = 2**21
 _COUNTING_BYTES = 2**24
-# About so many tokens are predicted together, and share the search for their classes.
-_POOLED_TOKENS = 2**19
-# Joined tokens are stored so many to a row, as sorting and writing cost by the row.
-_BUNDLED_TOKENS = 2**7
+_POOLED_BYTES = 2**22
+# The tasks' counts are summed in a group for so many stored bytes, and in some per shuffle task.
+_GROUP_BYTES = 2**23
+_GROUPS_PER_PARTITION = 4
+# The scores of rare tokens are summed for so many successive texts together.
+_SUMMED_TEXTS = 2**14
 # Only tokens up to this size are ever broadcast. Longer ones are joined, like rare ones.
 _SHORT_TOKEN_BYTES = 64
 # A run is numbered in parts of about so many tokens, since most of a vocabulary occurs just once.
@@ -42,14 +47,13 @@ _FAN_IN = 256
 _TOKENS_PER_WEIGHT = 0.5
 # Otherwise the shuffle files of all steps stay on disk until the driver collects its garbage.
 _PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-# Where Spark finds every partition of the vocabulary this small, it joins without sorting tokens.
+# Where Spark finds every partition of one side this small, it joins without sorting the tokens.
 _HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 # Packed numbers and rare tokens seldom repeat, so Parquet would build its dictionaries in vain.
 _WITHOUT_DICTIONARY = {"parquet.enable.dictionary": "false"}
 # Counts that every weight is taken to have seen already, which keeps rare features near zero.
 _DAMPING = 10
 _STEP = 1.5
-_RARE = "rare array<struct<token: string, history: binary>>"
 
 
 @dataclass(frozen=True)
@@ -61,6 +65,8 @@ class LanguageModel:
     n_tokens: int
     n_types: int
     maxent: MaxEnt
+    vocabulary: ShardedVocabulary
+    """``counts`` and ``unknown`` in the form in which rare tokens are joined with them."""
 
 
 def _prefix() -> Column:
@@ -106,7 +112,7 @@ def _most_frequent(counts: DataFrame, limit: int) -> FrequentWords:
 
 
 def _look_up(texts: pa.Array, frequent: FrequentWords, design: Design) -> pa.RecordBatch:
-    """Per text, its tokens' ``places`` in ``frequent``, and the ``rare`` ones with ``hashes``.
+    """Per text, its tokens' ``places`` in ``frequent``, and the rare ones as ``RARE_COLUMNS``.
 
     Those carry their histories with them, so they can be predicted wherever a join takes them.
     """
@@ -115,11 +121,11 @@ def _look_up(texts: pa.Array, frequent: FrequentWords, design: Design) -> pa.Rec
     at = np.flatnonzero(places < 0)
     rare_offsets = at.searchsorted(offsets)
     histories = design.histories(_all_hashes(places, frequent, hashes), offsets, at)
-    rare = pa.record_batch({"token": tokens, "history": _packed(histories, np.arange(len(at) + 1))})
     columns = {
-        "places": _packed(places, offsets),
-        "hashes": _packed(hashes, rare_offsets),
-        "rare": pa.ListArray.from_arrays(rare_offsets, rare.to_struct_array()),
+        "places": packed(places, offsets),
+        "tokens": spaced(tokens, rare_offsets),
+        "hashes": packed(hashes, rare_offsets),
+        "histories": packed(histories, rare_offsets),
     }
     return pa.record_batch(columns)
 
@@ -133,74 +139,12 @@ def _all_hashes(places: np.ndarray, frequent: FrequentWords, rare: np.ndarray) -
 
 def _frequent_tokens(coded: pa.RecordBatch, frequent: FrequentWords, design: Design) -> tuple:
     """The places, histories and offsets of the frequent tokens of texts from ``_look_up``."""
-    places, offsets = _numbers(coded["places"], np.int32)
-    rare, _ = _numbers(coded["hashes"], np.uint64)
+    places, offsets = numbers_in(coded["places"], np.int32)
+    rare, _ = numbers_in(coded["hashes"], np.uint64)
     hashes, at = _all_hashes(places, frequent, rare), np.flatnonzero(places >= 0)
     return places[at], design.histories(hashes, offsets, at), at.searchsorted(offsets)
 
 
-def _packed(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """The rows between ``offsets`` as bytes, which Spark moves whole and not number by number."""
-    data = numbers.ravel().view(np.uint8)
-    row_bytes = len(data) // max(1, len(numbers))
-    return from_utf8(data, offsets * row_bytes).view(pa.large_binary()).cast(pa.binary())
-
-
-def _numbers(packed: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers that ``_packed`` took, and the offsets that delimit each value's."""
-    data, offsets = utf8(packed.cast(pa.large_binary()).view(pa.large_string()))
-    return data.view(dtype), offsets // np.dtype(dtype).itemsize
-
-
-def _pooled(batches: Iterable[pa.RecordBatch], per_row: int = 1) -> Iterator[pa.RecordBatch]:
-    """Batches with ``per_row`` tokens to a row, put together until they hold ``_POOLED_TOKENS``."""
-    pool, n_tokens = [], 0
-    for batch in batches:
-        pool.append(batch)
-        n_tokens += len(batch) * per_row
-        if n_tokens >= _POOLED_TOKENS:
-            batch, pool, n_tokens = pa.concat_batches(pool), [], 0
-            yield batch
-    if pool:
-        yield pa.concat_batches(pool)
-
-
-def _joined(rows: DataFrame, key: str, model: LanguageModel) -> DataFrame:
-    """``key``, ``count``, ``rank`` and ``history`` for each token in the lists ``rare``."""
-    rare = rows.select(key, F.inline("rare")).join(model.counts, "token", "left")
-    rare = rare.withColumn("prefix", _prefix()).join(F.broadcast(model.unknown), "prefix", "left")
-    last_rank = int(model.maxent.classes.types.sum()) - 1
-    unseen_rank = last_rank - (F.col("token") == "").cast("long")
-    return rare.select(
-        key,
-        F.coalesce("count", F.lit(0)).alias("count"),
-        F.coalesce("rank", "unknown_rank", unseen_rank).alias("rank"),
-        "history",
-    )
-
-
-def _unpacked(batch: pa.RecordBatch, design: Design) -> tuple[np.ndarray, np.ndarray]:
-    """The ranks and histories of tokens that come from ``_joined``."""
-    histories, _ = _numbers(batch["history"], np.uint32)
-    return batch["rank"].to_numpy(), histories.reshape(-1, design.n_features)
-
-
-def _bundled(tokens: DataFrame, design: Design) -> DataFrame:
-    """Tokens from ``_joined``, several of a ``step`` to a row, as ``ranks`` and ``histories``."""
-
-    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in releasing(_pooled(batches)):
-            steps, columns = batch["step"].to_numpy(), _unpacked(batch, design)
-            for step in batch["step"].unique():
-                at = np.flatnonzero(steps == step.as_py())
-                offsets = np.append(np.arange(0, len(at), _BUNDLED_TOKENS), len(at))
-                ranks, histories = (_packed(column.take(at, axis=0), offsets) for column in columns)
-                bundles = pa.record_batch({"ranks": ranks, "histories": histories})
-                yield bundles.append_column("step", pa.repeat(step, len(bundles)))
-
-    return tokens.drop("count").mapInArrow(bundle, "ranks binary, histories binary, step long")
-
-
 def train_language_model(
     docs: DataFrame,
     text: str = "text",
@@ -222,20 +166,19 @@ def train_language_model(
     """
     ship_library(docs.sparkSession)
     texts = docs.select(text_or_empty(text).alias("text"))
-    with default_settings(docs.sparkSession, _PROMPT_CLEANUP | _HASH_JOINS):
+    with default_settings(docs.sparkSession, _PROMPT_CLEANUP | _HASH_JOINS | _WITHOUT_DICTIONARY):
         return _with_context(_unigram_model(texts, design), texts, steps, frequent_tokens)
 
 
 def _unigram_model(texts: DataFrame, design: Design) -> LanguageModel:
-    partial = texts.mapInArrow(_count_tokens, "token string, count long")
-    counts = materialize(partial.groupBy("token").agg(F.sum("count").alias("count")), "counts")
-    counts, unknown, classes = _ranked(counts)
+    counts, unknown, classes = _ranked(materialize(_token_counts(texts), "counts"))
     counts = materialize(counts, "vocabulary")
     n_tokens = int(classes.counts @ classes.types)
     n_types = int(classes.types[classes.counts > 0].sum())
 
     maxent = MaxEnt(design, classes, design.zeros(n_tokens))
-    return LanguageModel(counts, unknown, n_tokens, n_types, maxent)
+    vocabulary = ShardedVocabulary.of(counts, unknown, int(classes.types.sum()))
+    return LanguageModel(counts, unknown, n_tokens, n_types, maxent, vocabulary)
 
 
 def _with_context(
@@ -253,17 +196,21 @@ def _with_context(
                 yield coded.append_column("step", batch["step"].slice(at, len(part)))
                 at += len(part)
 
+    def by_step(rare: Found) -> pa.RecordBatch:
+        return bundled("step", rare.keys, ranks=rare.ranks, histories=rare.histories)
+
     # A rare token lies about twice as deep among the classes, so it is twice the work.
     per_task = steps * _TOKENS_PER_WEIGHT * len(maxent.weights)
     tasks = [max(1, ceil(n / per_task)) for n in (n_frequent, 2 * (model.n_tokens - n_frequent))]
     texts = texts.withColumn("step", F.pmod(F.xxhash64("text"), F.lit(steps)))
-    coded = texts.mapInArrow(look_up, f"places binary, hashes binary, {_RARE}, step long")
+    coded = texts.mapInArrow(look_up, f"places binary, {RARE_COLUMNS}, step long")
     largest = MAX_LOGIT / design.n_features
     with scratch_scope(spark):
         coded = _stored_by_step(coded, "coded")
-        rare = _stored_by_step(_bundled(_joined(coded, "step", model), design), "rare")
-        coded = coded.drop("rare")
-        for step in range(steps):
+        schema = "step long, ranks binary, histories binary"
+        rare = _stored_by_step(model.vocabulary.join(coded, "step", by_step, schema), "rare")
+        coded = coded.drop("tokens", "histories")
+        for step in releasing(range(steps)):
             shares = (rows.where(F.col("step") == step).drop("step") for rows in (coded, rare))
             weights = maxent.weights.reshape(_GRADIENT_SLICES, -1)
             for number, observed, expected in _feature_counts(*shares, frequent, maxent, tasks):
@@ -278,17 +225,38 @@ def _with_context(
 def _stored_by_step(rows: DataFrame, label: str) -> DataFrame:
     """Like ``materialize``, but so that each step reads only its own rows."""
     path = scratch_path(rows.sparkSession, label)
-    rows.write.partitionBy("step").options(**_WITHOUT_DICTIONARY).parquet(path)
+    rows.write.partitionBy("step").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in releasing(batches):
-        for texts in by_bytes(batch["text"], _COUNTING_BYTES):
-            parts = (tokens_and_gaps(part)[0] for part in by_bytes(texts, _BATCH_BYTES))
-            tokens = [part.take(np.arange(0, len(part), 2)).cast(pa.string()) for part in parts]
-            counts = pa.chunked_array(tokens).value_counts()
-            yield pa.record_batch(counts.flatten(), ["token", "count"])
+def _token_counts(texts: DataFrame) -> DataFrame:
+    """Each ``token`` with its ``count``. The tasks' counts are shuffled in bundles, by hash."""
+    n_partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_groups = max(_GROUPS_PER_PARTITION * n_partitions, input_bytes(texts) // _GROUP_BYTES)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        freeze_imports()
+        for batch in releasing(batches):
+            for share in by_bytes(batch["text"], _COUNTING_BYTES):
+                parts = (tokens_and_gaps(part)[0] for part in by_bytes(share, _BATCH_BYTES))
+                tokens = [part.take(np.arange(0, len(part), 2)).cast(pa.string()) for part in parts]
+                rows = pa.table({"token": pa.chunked_array(tokens)})
+                rows = rows.group_by("token", use_threads=False).aggregate([([], "count_all")])
+                tokens, counts = rows["token"].combine_chunks(), rows["count_all"].to_numpy()
+                groups = scramble(token_hashes(tokens)) % n_groups
+                yield bundled("group", groups, tokens=tokens, counts=counts)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = pa.table({"token": pa.array([], pa.string()), "count": pa.array([], pa.int64())})
+        for batch in pooled(batches, _POOLED_BYTES):
+            columns = [tokens_in(batch["tokens"]), numbers_in(batch["counts"], np.int64)[0]]
+            rows = pa.concat_tables([sums, pa.table(columns, schema=sums.schema)])
+            sums = rows.group_by("token", use_threads=False).aggregate([("count", "sum")])
+            sums = sums.rename_columns({"count_sum": "count"})
+        yield from sums.to_batches()
+
+    partial = texts.mapInArrow(count, "group long, tokens string, counts binary")
+    return partial.groupBy("group").applyInArrow(add_up, "token string, count long")
 
 
 def _compressed(counts: np.ndarray) -> bytes:
@@ -303,6 +271,15 @@ def _expanded(data: bytes, width: int) -> np.ndarray:
     return np.stack(np.frombuffer(planes, np.uint8).reshape(4, -1), axis=1).view(np.float32).ravel()
 
 
+def _by_size(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Slices that hold about ``_BATCH_BYTES`` of a packed column each."""
+    for batch in releasing(batches):
+        _, offsets = numbers_in(batch[column], np.uint8)
+        starts = np.flatnonzero(np.diff(offsets[:-1] // _BATCH_BYTES, prepend=-1))
+        for start, end in pairwise([*starts, len(batch)]):
+            yield batch[start:end]
+
+
 def _feature_counts(
     texts: DataFrame, rare: DataFrame, frequent: Broadcast, maxent: MaxEnt, tasks: list[int]
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -312,23 +289,21 @@ def _feature_counts(
     width = len(maxent.weights) // _GRADIENT_SLICES
 
     def in_texts(design: Design, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in releasing(batches):
-            _, offsets = _numbers(batch["places"], np.int32)
-            starts = np.flatnonzero(np.diff(offsets[:-1] // _POOLED_TOKENS, prepend=-1))
-            for start, end in pairwise([*starts, len(batch)]):
-                places, histories, _ = _frequent_tokens(batch[start:end], frequent.value, design)
-                yield frequent.value.column("rank").take(places), histories
+        for batch in _by_size(batches, "places"):
+            places, histories, _ = _frequent_tokens(batch, frequent.value, design)
+            yield frequent.value.column("rank").take(places), histories
 
     def in_rare(design: Design, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in releasing(_pooled(batches, _BUNDLED_TOKENS)):
-            ranks, _ = _numbers(batch["ranks"], np.int64)
-            histories, _ = _numbers(batch["histories"], np.uint32)
+        for batch in _by_size(pooled(batches, _POOLED_BYTES), "ranks"):
+            ranks, _ = numbers_in(batch["ranks"], np.int64)
+            histories, _ = numbers_in(batch["histories"], np.uint32)
             yield ranks, histories.reshape(-1, design.n_features)
 
-    def counted(rows: DataFrame, kind: str, tokens_in: Callable, n_tasks: int) -> DataFrame:
+    def counted(rows: DataFrame, kind: str, read: Callable, n_tasks: int) -> DataFrame:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            freeze_imports()
             model = shared.value[kind]
-            parts = tokens_in(model.design, batches)
+            parts = read(model.design, batches)
             tables = (np.split(table, _GRADIENT_SLICES) for table in model.choice_counts(parts))
             for number, part in enumerate(map(np.concatenate, zip(*tables))):
                 if part.any():
@@ -377,27 +352,23 @@ def score_texts(
     maxent = context.broadcast({"frequent": for_frequent, "rare": model.maxent})
     frequent = context.broadcast(top)
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in releasing(_pooled(batches)):
-            tokens = _unpacked(batch, maxent.value["rare"].design)
-            scores = pa.array(maxent.value["rare"].log10_probabilities(*tokens))
-            yield batch.select(["row", "count"]).append_column("score", scores)
+    def predict(rare: Found) -> pa.RecordBatch:
+        scores = maxent.value["rare"].log10_probabilities(rare.ranks, rare.histories)
+        groups = rare.keys // _SUMMED_TEXTS
+        return bundled("group", groups, rows=rare.keys, counts=rare.counts, scores=scores)
 
     rows = docs.select(
         F.monotonically_increasing_id().alias("row"),
         F.col(doc_id).alias("doc_id"),
         _partial_scores(docs, text, maxent, frequent).alias("partial"),
     )
-    rows = materialize(rows.select("row", "doc_id", "partial.*"), "scores")
-    rare = _joined(rows, "row", model)
-    rare = rare.mapInArrow(predict, "row long, count long, score double")
-    rare = rare.groupBy("row").agg(
-        F.count_if(F.col("count") > 0).alias("n_rare"),
-        F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"),
-        F.sum("score").alias("rare_score"),
-    )
-    with default_settings(docs.sparkSession, _PROMPT_CLEANUP | _HASH_JOINS):
-        rare = materialize(rare, "rare-scores")
+    with default_settings(docs.sparkSession, _WITHOUT_DICTIONARY):
+        rows = materialize(rows.select("row", "doc_id", "partial.*"), "scores")
+    schema = "group long, rows binary, counts binary, scores binary"
+    rare = model.vocabulary.join(rows, "row", predict, schema).groupBy("group")
+    sums = "row long, n_rare long, rare_logs double, rare_score double"
+    with default_settings(docs.sparkSession, _PROMPT_CLEANUP):
+        rare = materialize(rare.applyInArrow(_rare_sums, sums), "rare-scores")
 
     count_logs = F.col("frequent_logs") + F.coalesce("rare_logs", F.lit(0))
     smoothed_total = F.lit(model.n_tokens + model.n_types + 1)
@@ -412,24 +383,43 @@ def score_texts(
     )
 
 
+def _rare_sums(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For a group of successive texts, what the rare tokens add to each one's results."""
+    first, sums = key[0].as_py() * _SUMMED_TEXTS, np.zeros((4, _SUMMED_TEXTS))
+    for batch in batches:
+        rows, counts = (numbers_in(batch[name], np.int64)[0] for name in ("rows", "counts"))
+        terms = None, counts > 0, np.log10(counts + 1), numbers_in(batch["scores"], np.float64)[0]
+        sums += [np.bincount(rows - first, term, _SUMMED_TEXTS) for term in terms]
+    at = np.flatnonzero(sums[0])
+    _, n_known, logs, scores = sums[:, at]
+    columns = [first + at, n_known.astype(np.int64), logs, scores]
+    yield pa.record_batch(columns, ["row", "n_rare", "rare_logs", "rare_score"])
+
+
+def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    sums, filled = np.zeros(len(offsets) - 1), np.flatnonzero(np.diff(offsets))
+    sums[filled] = np.add.reduceat(values, offsets[filled])
+    return sums
+
+
 def _partial_scores(docs: DataFrame, text: str, maxent: Broadcast, frequent: Broadcast) -> Column:
     """All of a text's score that needs no join, and the tokens whose counts are still missing."""
 
     def score(texts: pa.Array) -> pa.Array:
+        freeze_imports()
         model, top = maxent.value["frequent"], frequent.value
         coded = _look_up(texts, top, model.design)
         places, histories, offsets = _frequent_tokens(coded, top, model.design)
-        counts, ranks = (top.column(name).take(places) for name in ("count", "rank"))
-        logs = model.log10_probabilities(ranks, histories)
-        rows = owners(offsets)
+        logs = model.log10_probabilities(top.column("rank").take(places), histories)
+        count_logs = np.log10(top.column("count").take(places) + 1)
         fields = {
-            "n_tokens": np.diff(offsets + coded["rare"].offsets.to_numpy()),
+            "n_tokens": np.diff(numbers_in(coded["places"], np.int32)[1]),
             "n_frequent": np.diff(offsets),
-            "frequent_logs": np.bincount(rows, np.log10(counts + 1), len(texts)).astype(float),
-            "frequent_score": np.bincount(rows, logs, len(texts)).astype(float),
-            "rare": coded["rare"],
+            "frequent_logs": _sums(count_logs, offsets),
+            "frequent_score": _sums(logs, offsets),
+            **{name: coded[name] for name in ("tokens", "hashes", "histories")},
         }
         return pa.record_batch(fields).to_struct_array()
 
     sums = "n_tokens long, n_frequent long, frequent_logs double, frequent_score double"
-    return over_texts(docs.sparkSession, score, text, f"{sums}, {_RARE}", _BATCH_BYTES)
+    return over_texts(docs.sparkSession, score, text, f"{sums}, {RARE_COLUMNS}", _BATCH_BYTES)

@@ -7,6 +7,7 @@ add to the log odds of the plain frequencies, so weights of zero give the unigra
 """
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 from itertools import pairwise
@@ -16,15 +17,20 @@ from operator import iadd
 import numpy as np
 import pyarrow as pa
 
-from tallyhouse.llm.batches import offsets_of, owners, scramble, utf8
-
-# A feature is applied to so many tokens at a time, while its common weights stay in the cache.
-_CHUNK = 2**14
+from tallyhouse.llm.batches import (
+    offsets_of,
+    owners,
+    places_within,
+    runs_of,
+    scramble,
+    sorted_with_order,
+    utf8,
+)
+
+# So many tokens pass the levels of a block together, while their weights stay in the cache.
+_CHUNK = 2**11
 # And so many keep the hashes of their histories there.
 _HASHING_CHUNK = 2**13
-# So many tokens pass all levels of a block together. That is enough to fetch their weights at once,
-# and so few that the processor still has their pages at hand for the next level.
-_TILE = 2**5
 # For one feature, the weights of so many successive choices lie side by side in memory.
 _BLOCK_LEVELS = 4
 _LEAST_WEIGHT_BITS = 21
@@ -33,17 +39,14 @@ MAX_LOGIT = 30
 # Words that begin alike share their upper classes, so rare ones gain from what the others teach.
 PREFIX_BYTES = 2
 _ALIGNMENT_BYTES = 256
-
-
-def _places(offsets: np.ndarray) -> np.ndarray:
-    return np.arange(offsets[-1]) - np.repeat(offsets[:-1], np.diff(offsets))
+_BUFFERED_NUMBERS = 2**10
 
 
 def word_hashes(tokens: pa.Array) -> np.ndarray:
     """For each token, 64 bits: a hash of all its bytes, and below that its prefix."""
     data, offsets = utf8(tokens)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(scramble((_places(offsets) + 1) << 8 | data), out=sums[1:])
+    np.cumsum(scramble((places_within(offsets) + 1) << 8 | data), out=sums[1:])
     hashes, data = np.diff(sums[offsets]), np.append(data, np.uint8(0))
     for place in range(PREFIX_BYTES):
         hashes = hashes << 8 | data[np.where(place < np.diff(offsets), offsets[:-1] + place, -1)]
@@ -70,18 +73,18 @@ class Design:
     def histories(
         self, words: np.ndarray, offsets: np.ndarray, at: np.ndarray | None = None
     ) -> np.ndarray:
-        """Per token (all, or those ``at``) and feature, a hash of the feature and its words."""
+        """Per token (all, or the rising ``at``) and feature, a hash of that and its words."""
         features, before_start = self.features + self.prefix_features, np.uint64(2**64 - 1)
         distances = {distance for feature in features for distance in feature}
-        reach = max(distances, default=0)
-        at = np.arange(len(words)) if at is None else at
-        at = at + reach * owners(offsets).take(at)
-        words = np.insert(words.astype(np.uint64), offsets[:-1].repeat(reach), before_start)
+        at, words = np.arange(len(words)) if at is None else at, words.astype(np.uint64, copy=False)
+        n_before = at - offsets[:-1].repeat(np.diff(at.searchsorted(offsets)))
         keys = np.empty((len(at), self.n_features), np.uint32)
         seeds = scramble(np.arange(self.n_features) + 1)
         for start in range(0, len(at), _HASHING_CHUNK):
             chunk = slice(start, start + _HASHING_CHUNK)
-            earlier = {distance: words[reach - distance :][at[chunk]] for distance in distances}
+            earlier = {n: words.take(at[chunk] - n, mode="clip") for n in distances}
+            for distance, word in earlier.items():
+                word[n_before[chunk] < distance] = before_start
             for number, feature in enumerate(features):
                 key = seeds[number]
                 for word in map(earlier.get, feature):
@@ -114,7 +117,7 @@ class Classes:
         """
         edges = offsets_of(self.types).astype(float)
         masses = offsets_of(self.types * (self.counts + 1)).astype(float)
-        (ranks, offsets), in_block = _runs(ranks), 2**_BLOCK_LEVELS - 1
+        (ranks, offsets), in_block = runs_of(ranks), 2**_BLOCK_LEVELS - 1
         # Both ends of each class, by rank, by mass and by place among ``ranks``.
         starts, ends = np.zeros((3, 1)), np.array([[edges[-1]], [masses[-1]], [len(ranks)]])
         while len(kept := np.flatnonzero((ends[0] - starts[0] > 1) & (ends[2] > starts[2]))):
@@ -161,7 +164,7 @@ class Shortlist:
         return list(self.classes.paths(self.ranks))
 
     def paths(self, ranks: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        (ranks, offsets), repeats = _runs(ranks), np.zeros(len(self.ranks), np.int64)
+        (ranks, offsets), repeats = runs_of(ranks), np.zeros(len(self.ranks), np.int64)
         repeats[self.ranks.searchsorted(ranks)] = np.diff(offsets)
         offsets = offsets_of(repeats)
         for words, n_words, *levels in self._paths:
@@ -170,14 +173,6 @@ class Shortlist:
             yield firsts[used], (lasts - firsts)[used], *(rows.take(used, 1) for rows in levels)
 
 
-def _runs(rising: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct numbers, and the offsets that delimit their repeats."""
-    is_edge = np.ones(len(rising) + 1, bool)
-    is_edge[1:-1] = rising[1:] != rising[:-1]
-    offsets = np.flatnonzero(is_edge)
-    return rising[offsets[:-1]], offsets
-
-
 def _first_from(
     least: np.ndarray, ranks: np.ndarray, starts: np.ndarray, ends: np.ndarray
 ) -> np.ndarray:
@@ -189,24 +184,10 @@ def _first_from(
     return places
 
 
-def _sorted(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rising ranks and their former places. As one number, both sort several times faster."""
-    bits = len(ranks).bit_length()
-    if int(ranks.max(initial=0)).bit_length() + bits > 63:
-        return np.sort(ranks), np.argsort(ranks, kind="stable")
-    both = ranks.astype(np.int64, copy=False) << bits
-    both |= np.arange(len(ranks))
-    both.sort()
-    return both >> bits, both & 2**bits - 1
-
-
 def _chunks(
     firsts: np.ndarray, sizes: np.ndarray, hashes: np.ndarray, priors: np.ndarray
 ) -> Iterator[tuple[np.ndarray, ...]]:
-    """The tokens on these paths in even chunks: their places, hashes and priors, in tiles.
-
-    The last tile is filled up with infinite priors, which count for nothing.
-    """
+    """The tokens on these paths in even chunks: their places, and per level hashes and priors."""
     offsets = offsets_of(sizes)
     shifts, edges = firsts - offsets[:-1], [*range(0, offsets[-1], _CHUNK), offsets[-1]]
     lows, highs = offsets.searchsorted(edges[:-1], "right") - 1, offsets.searchsorted(edges[1:])
@@ -214,18 +195,31 @@ def _chunks(
         shares = sizes[low:high].copy()
         shares[0] -= start - offsets[low]
         shares[-1] -= offsets[high] - end
-        yield (
-            _tiled(np.arange(start, end) + shifts[None, low:high].repeat(shares, axis=1), 0),
-            _tiled(hashes[:, low:high].repeat(shares, axis=1), 0),
-            _tiled(priors[:, low:high].repeat(shares, axis=1), np.inf),
-        )
+        at = np.arange(start, end) + shifts[low:high].repeat(shares)
+        yield at, *(rows[:, low:high].repeat(shares, axis=1) for rows in (hashes, priors))
+
+
+def _mixed(hashes: np.ndarray, keys: np.ndarray) -> Iterator[np.ndarray]:
+    """For each feature's keys, the places per level and token, always in the same array."""
+    hashes, places = hashes.astype(np.intp), np.empty(hashes.shape, np.intp)
+    for key in keys.astype(np.intp):
+        yield np.bitwise_xor(hashes, key, out=places)
 
 
-def _tiled(rows: np.ndarray, filler: float) -> np.ndarray:
-    """From values per row and token, the values per tile, row and token of the tile."""
-    if missing := -rows.shape[1] % _TILE:
-        rows = np.hstack([rows, np.full((len(rows), missing), filler, rows.dtype)])
-    return np.ascontiguousarray(rows.reshape(len(rows), -1, _TILE).swapaxes(0, 1))
+def _signed(values: np.ndarray, sign_bits: np.ndarray) -> np.ndarray:
+    bits = values.view(np.uint32)
+    bits ^= sign_bits
+    return values
+
+
+@contextmanager
+def _small_buffers() -> Iterator[None]:
+    """With buffers longer than a chunk, NumPy would copy each operand that it broadcasts."""
+    before = np.setbufsize(_BUFFERED_NUMBERS)
+    try:
+        yield
+    finally:
+        np.setbufsize(before)
 
 
 def _aligned_zeros(size: int, dtype: type) -> np.ndarray:
@@ -262,13 +256,13 @@ class MaxEnt:
         """The same model, made faster for these distinct words and unfit for all others."""
         return replace(self, classes=Shortlist(self.classes, np.sort(ranks)))
 
+    @_small_buffers()
     def log10_probabilities(self, ranks: np.ndarray, histories: np.ndarray) -> np.ndarray:
         """Of each word, given its history."""
-        ranks, order = _sorted(ranks)
+        ranks, order = sorted_with_order(ranks)
         sums, logs = np.zeros(len(ranks)), np.empty(len(ranks))
         for at, *_, odds in self._odds_against(ranks, histories, order):
-            of_all_levels = np.einsum("tlk->tk", np.log(1 + odds).astype(float))
-            np.add.at(sums, at.ravel(), of_all_levels.ravel())
+            np.add.at(sums, at, np.log(1 + odds).astype(float).sum(axis=0))
         logs[order] = sums / -np.log(10)
         return logs
 
@@ -277,19 +271,21 @@ class MaxEnt:
         observed, moved = self.choice_counts(batches)
         return np.stack([observed, expected_counts(observed, moved)])
 
+    @_small_buffers()
     def choice_counts(
         self, batches: Iterable[tuple[np.ndarray, np.ndarray]]
     ) -> tuple[np.ndarray, np.ndarray]:
         """Each weight's observed count, and how much more each choice expects of its first side."""
         # As complex numbers, a side's count and the probability that it lacked are summed at once.
         sums = _aligned_zeros(len(self.weights), np.complex64)
+        ones = np.ones(_BLOCK_LEVELS * _CHUNK, np.complex64)
         for ranks, histories in batches:
-            ranks, order = _sorted(ranks)
-            for _, slots, logits, odds in self._odds_against(ranks, histories, order):
-                terms = np.empty(odds.shape, np.complex64)
-                terms.real, terms.imag = logits < np.inf, odds / (1 + odds)
-                for of_feature in slots:
-                    np.add.at(sums, of_feature.astype(np.intp).ravel(), terms.ravel())
+            ranks, order = sorted_with_order(ranks)
+            for _, keys, sides, odds in self._odds_against(ranks, histories, order):
+                terms = ones[: odds.size]
+                terms.imag = (odds / (1 + odds)).ravel()
+                for slots in _mixed(sides, keys):
+                    np.add.at(sums, slots.ravel(), terms)
         return sums.real, sums.imag[1::2] - sums.imag[::2]
 
     @cached_property
@@ -305,24 +301,18 @@ class MaxEnt:
     def _odds_against(
         self, ranks: np.ndarray, histories: np.ndarray, order: np.ndarray
     ) -> Iterator[tuple]:
-        """Per block and chunk, in tiles: places in ``order``, features' slots, logits and odds."""
-        mask = len(self.weights) - 1
-        keys = np.empty(histories.shape[::-1], np.uint32)
-        for start in range(0, len(order), _HASHING_CHUNK):
-            chunk = slice(start, start + _HASHING_CHUNK)
-            keys[:, chunk] = (histories.take(order[chunk], axis=0) & mask).T
+        """Per block and chunk: places in ``order``, features' keys, and levels' sides and odds."""
+        mask, in_order = len(self.weights) - 1, histories.take(order, axis=0)
+        in_order &= mask
         for firsts, sizes, hashes, priors in self.classes.paths(ranks):
             for at, sides, logits in _chunks(firsts, sizes, hashes & mask, priors):
-                slots = keys.take(at, axis=1, mode="wrap").repeat(len(hashes), axis=2)
-                slots ^= sides
+                keys = np.ascontiguousarray(in_order.take(at, axis=0).T)
                 if not self._is_unigram:
-                    logits += reduce(iadd, map(self._lead_of, slots))
-                yield at, slots, logits, np.exp(-logits)
-
-    def _lead_of(self, slots: np.ndarray) -> np.ndarray:
-        """By how much each of these weights exceeds the other one of its pair."""
-        leads = self._leads.take(slots >> 1, mode="wrap")
-        # The second of a pair has an odd slot, and that bit turns the sign.
-        bits = leads.view(np.uint32)
-        bits ^= slots << 31
-        return leads
+                    logits += self._lead_of(sides, keys)
+                yield at, keys, sides, np.exp(-logits)
+
+    def _lead_of(self, sides: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """By how much all features' weights for these sides exceed those for the other sides."""
+        leads = (self._leads.take(at, mode="wrap") for at in _mixed(sides >> 1, keys >> 1))
+        # The second of a pair has an odd slot, so an odd key turns the sign, as does an odd side.
+        return _signed(reduce(iadd, map(_signed, leads, keys << 31)), sides << 31)

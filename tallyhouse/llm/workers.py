@@ -1,10 +1,12 @@
 """Running the package's array code in the executors' Python workers."""
 
+import gc
 import io
 import threading
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator
+from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -38,6 +40,13 @@ def ship_library(spark: SparkSession) -> None:
         _supplied.add(spark.sparkContext)
 
 
+@cache
+def freeze_imports() -> None:
+    """Once per worker, exempt its modules from the garbage collection that follows every task."""
+    gc.collect()
+    gc.freeze()
+
+
 def over_texts(
     spark: SparkSession,
     compute: Callable[[pa.Array], pa.Array],

@@ -207,6 +207,49 @@ def test_training_on_many_small_partitions_takes_little_disk(spark):
     assert weights.any() and most < 10 * weights.nbytes
 
 
+def test_rare_tokens_are_not_shuffled_one_by_one(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    def shuffled_rows():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None).take(200)
+        stages = [stages.apply(n) for n in range(stages.size())]
+        return {stage.stageId(): stage.shuffleWriteRecords() for stage in stages}
+
+    words = [f"w{n}" for n in range(500)]
+    docs = documents(spark, [" ".join(words[n:] + words[:n]) for n in range(200)])
+    last_stage = max(shuffled_rows(), default=-1)
+    model = train_language_model(docs, design=SMALL, steps=1, frequent_tokens=1)
+    rows = by_id(score_texts(docs, model, frequent_tokens=1))
+    n_shuffled = sum(n for stage, n in shuffled_rows().items() if stage > last_stage)
+    assert {row["n_known"] for row in rows} == {501}
+    assert 0 < n_shuffled < 200 * 501 / 10
+
+
+def test_many_shards_and_parts_give_the_scores_of_a_plain_lookup(spark, monkeypatch):
+    monkeypatch.setattr("tallyhouse.llm.rare_words._SHARD_TYPES", 16)
+    monkeypatch.setattr("tallyhouse.llm.rare_words._PART_TOKENS", 200)
+    long = "é" * 100
+    training = [prose(0, 400, "abc"), f"{long}a {long}a {long}b a\0 a\0b", ""]
+    texts = [*training, prose(1, 400, "abcd"), f"{long}c", "zzz " * 1000, f"{long}a " * 1000]
+    model = train_language_model(documents(spark, training), design=SMALL, steps=1)
+    rows = by_id(score_texts(documents(spark, texts), model, frequent_tokens=0))
+    assert_unigram_columns(rows, texts, training)
+
+    known = {row["token"].encode(): row["rank"] for row in model.counts.collect()}
+    unknown = {bytes(prefix): rank for prefix, rank in model.unknown.collect()}
+    last_rank = model.maxent.classes.types.sum() - 1
+    for row, text in zip(rows, texts, strict=True):
+        tokens = [token or b"" for token in tokens_of(text)]
+        ranks = np.array([known.get(token, unknown.get(token[:2], last_rank)) for token in tokens])
+        hashes = word_hashes(pa.array(tokens).cast(pa.string()))
+        histories = SMALL.histories(hashes, np.array([0, len(tokens)]))
+        logs = model.maxent.log10_probabilities(ranks, histories)
+        assert row["score"] == pytest.approx(logs.sum())
+
+
 def test_the_weights_grow_with_the_corpus():
     assert len(Design().zeros(10**6)) < len(Design().zeros(10**8)) < len(Design().zeros(10**9))
 
